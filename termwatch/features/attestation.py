@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.grades import credit_points, exam_points, is_exam, is_taken_credit
+from termwatch.functions.sql import expressions
 from termwatch.functions.text import look_up
 from termwatch.operators.joins import attach
 from termwatch.operators.point_in_time import WINDOW, assemble_features, distinct_windows, interval_join
@@ -21,15 +22,32 @@ from termwatch.vocabulary import CREDIT, GRADES, NO, TEST_TYPES, YES
 
 RESULT_COLUMNS = tuple(field.name for field in SOURCES["assessments"] if field.name != "src_file")
 
-# The features that count credits by a yes/no column.
+# An observation gets features only if each of these holds for some result in its window.
+REQUIREMENTS = {
+    "exams": "is_exam",
+    "graded_results": "grade IS NOT NULL",
+    "credits_with_has_choice": "is_credit AND has_choice IS NOT NULL",
+    "credits_with_chosen": "is_credit AND chosen IS NOT NULL",
+}
+
 _CREDIT_COUNTS = {
-    "chosen_subject_zachot": ("chosen", YES),
-    "not_chosen_subject_zachot": ("chosen", NO),
-    "optional_subject_zachot": ("has_choice", YES),
-    "not_optional_subject": ("has_choice", NO),
+    "chosen_subject_zachot": f"is_credit AND chosen = '{YES}'",
+    "not_chosen_subject_zachot": f"is_credit AND chosen = '{NO}'",
+    "optional_subject_zachot": f"is_credit AND has_choice = '{YES}'",
+    "not_optional_subject": f"is_credit AND has_choice = '{NO}'",
 }
-FEATURES = (*_CREDIT_COUNTS, "zachot_gpa", "gpa", *(grade.feature for grade in GRADES), *TEST_TYPES.values())
-COUNT_FEATURES = tuple(name for name in FEATURES if name not in ("zachot_gpa", "gpa"))
+_GRADE_COUNTS = {grade.feature: f"grade = '{grade.text}'" for grade in GRADES}
+_TYPE_COUNTS = {feature: f"test_type = '{text}'" for text, feature in TEST_TYPES.items()}
+_COUNTS = _CREDIT_COUNTS | _GRADE_COUNTS | _TYPE_COUNTS
+_TALLIES = {
+    **{name: f"count_if({condition})" for name, condition in (_COUNTS | REQUIREMENTS).items()},
+    "exam_points": "sum(as_exam) FILTER (WHERE is_exam)",
+    "credit_points": "sum(as_credit) FILTER (WHERE is_credit)",
+    "scored_credits": "count(as_credit) FILTER (WHERE is_credit)",
+}
+
+COUNT_FEATURES = tuple(_COUNTS)
+FEATURES = (*_CREDIT_COUNTS, "zachot_gpa", "gpa", *_GRADE_COUNTS, *_TYPE_COUNTS)
 
 
 def distinct_results(assessments: DataFrame) -> DataFrame:
@@ -53,49 +71,29 @@ def scored_results(assessments: DataFrame) -> DataFrame:
     return assessments.groupBy(*RESULT_COLUMNS).agg(F.count("*").alias("copies")).withColumns(points)
 
 
-def requirements() -> list[Column]:
-    """An observation gets features only if each of these holds for some result in its window."""
-    test_type, grade = F.col("test_type"), F.col("grade")
-    credit = is_taken_credit(test_type, grade)
-    return [
-        is_exam(test_type),
-        grade.isNotNull(),
-        credit & F.col("has_choice").isNotNull(),
-        credit & F.col("chosen").isNotNull(),
-    ]
+def with_kinds(results: DataFrame) -> DataFrame:
+    """Add ``is_exam`` and ``is_credit``, which the requirements and tallies are stated in."""
+    test_type = F.col("test_type")
+    return results.withColumns({"is_exam": is_exam(test_type), "is_credit": is_taken_credit(test_type, F.col("grade"))})
 
 
 def tally(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sums behind the features, per ``keys``, of results that are distinct already."""
-    test_type, grade = F.col("test_type"), F.col("grade")
-    credit = is_taken_credit(test_type, grade)
-    counted = {
-        **{name: credit & (F.col(column) == answer) for name, (column, answer) in _CREDIT_COUNTS.items()},
-        **{listed.feature: grade == listed.text for listed in GRADES},
-        **{name: test_type == text for text, name in TEST_TYPES.items()},
-        **{f"required_{index}": condition for index, condition in enumerate(requirements())},
-    }
-    points = F.when(credit, credit_points(grade))
-    return results.groupBy(*keys).agg(
-        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-        F.sum(F.when(is_exam(test_type), exam_points(grade))).alias("exam_points"),
-        F.sum(points).alias("credit_points"),
-        F.count(points).alias("scored_credits"),
-    )
+    grade = F.col("grade")
+    scored = with_kinds(results).withColumns({"as_exam": exam_points(grade), "as_credit": credit_points(grade)})
+    return scored.groupBy(*keys).agg(*expressions(_TALLIES))
 
 
 def features_of_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys`` and the features, for the tallies that meet all requirements."""
-    required = [name for name in tallies.columns if name.startswith("required_")]
     means = {"zachot_gpa": F.try_divide("credit_points", "scored_credits"), "gpa": F.try_divide("exam_points", "exam")}
-    return tallies.where(F.least(*required) > 0).withColumns(means).select(*keys, *FEATURES)
+    return tallies.where(" AND ".join(f"{name} > 0" for name in REQUIREMENTS)).withColumns(means).select(*keys, *FEATURES)
 
 
 def attestation_features(targets: DataFrame, assessments: DataFrame) -> DataFrame:
     """The observations with enough results in their window, and their 24 academic features."""
-    instant = ("student_id", "period")
-    per_instant = tally(distinct_results(assessments), instant)
-    sums = [F.sum(name).alias(name) for name in per_instant.columns if name not in instant]
+    per_instant = tally(distinct_results(assessments), ["student_id", "period"])
+    sums = expressions({name: f"sum({name})" for name in _TALLIES})
     per_window = interval_join(distinct_windows(targets), per_instant, F.col("period")).groupBy(*WINDOW).agg(*sums)
     return assemble_features(targets, features_of_tallies(per_window, WINDOW))
 

@@ -72,12 +72,10 @@ def feature_values(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
 
     def long_form(family: Family, table: DataFrame) -> DataFrame:
         values = {
-            name: {
-                "number_value": (F.lit(None) if name in family.text_features else F.col(name)).cast("double"),
-                "text_value": (F.col(name) if name in family.text_features else F.lit(None)).cast("string"),
-            }
+            name: ["double(NULL)", name] if name in family.text_features else [f"double({name})", "string(NULL)"]
             for name in family.features
         }
-        return table.select(F.lit(family.name).alias("family"), *columns, one_row_each("feature", values))
+        listed = one_row_each(values, "feature", "number_value", "text_value")
+        return table.select(F.lit(family.name).alias("family"), *columns, listed)
 
     return stack(long_form(FAMILIES[name], table) for name, table in tables.items())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.features.attestation import COUNT_FEATURES, FEATURES, attestation_features
-from termwatch.functions.text import named
+from termwatch.functions.sql import pick
 from termwatch.operators.point_in_time import with_history
 from termwatch.session import small_table
 from termwatch.sources.stored import StoredTable
@@ -53,7 +53,7 @@ class SavedAttestation:
         recomputed = attestation_features(targets, history.unionByName(delivered))
         saved = self.features.read().select("target_id", *COUNT_FEATURES)
         changed = recomputed.join(saved, saved.columns, "left_anti")
-        self.features.upsert(changed.select(*map(named, recomputed.columns)))
+        self.features.upsert(pick(changed, recomputed.columns))
         self.extracts.upsert(small_table(self.spark, [(extract,)], "src_file string"))
 
 

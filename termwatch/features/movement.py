@@ -10,11 +10,12 @@ across nights. It is worked out in three steps, so that no task ever sorts a stu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.buildings import type_code, type_name
 from termwatch.functions.dates import SECONDS_PER_HOUR, midnight, seconds_between
+from termwatch.functions.sql import expressions
 from termwatch.operators.ordered import in_order
 from termwatch.operators.point_in_time import WINDOW, assemble_features, distinct_windows, interval_join
 from termwatch.vocabulary import BUILDING_TYPES
@@ -64,16 +65,17 @@ def swipe_ticks(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
 
 def daily_presence(ticks: DataFrame) -> DataFrame:
     """Per student and date: swipes and dwell seconds by building type, and how the day began and ended."""
-    moment, code = F.col("swiped_at"), F.col("type_code")
+    moment = F.col("swiped_at")
     day = Window.partitionBy(*STUDENT_DAY).orderBy(moment.asc_nulls_last(), "last_swipe_id")
     timed = ticks.withColumn("dwell", seconds_between(moment, F.lead(moment).over(day)))
-    return timed.groupBy(*STUDENT_DAY).agg(
-        *(_sum_of_type(index, "type_code", "swipe_count").alias(name) for index, name in enumerate(COUNT_FEATURES)),
-        *(_sum_of_type(index, "type_code", "dwell").alias(name) for index, name in enumerate(DWELL_FEATURES)),
-        F.min(moment).alias("first_at"),
-        F.max(moment).alias("last_at"),
-        F.max(F.when(moment.isNotNull() & F.col("dwell").isNull(), code)).alias("last_type_code"),
-    )
+    summary = {
+        **{name: _sum_where(f"type_code = {code}", "swipe_count") for code, name in enumerate(COUNT_FEATURES)},
+        **{name: _sum_where(f"type_code = {code}", "dwell") for code, name in enumerate(DWELL_FEATURES)},
+        "first_at": "min(swiped_at)",
+        "last_at": "max(swiped_at)",
+        "last_type_code": "max(type_code) FILTER (WHERE swiped_at IS NOT NULL AND dwell IS NULL)",
+    }
+    return timed.groupBy(*STUDENT_DAY).agg(*expressions(summary))
 
 
 def features_of_days(targets: DataFrame, days: DataFrame, hostel_in_hours: bool = False) -> DataFrame:
@@ -81,13 +83,12 @@ def features_of_days(targets: DataFrame, days: DataFrame, hostel_in_hours: bool
     inside = interval_join(distinct_windows(targets), days, midnight(F.col("swipe_date")))
     by_time = Window.partitionBy(*WINDOW).orderBy(F.asc_nulls_last("first_at"))
     inside = inside.withColumn("night", seconds_between(F.col("last_at"), F.lead("first_at").over(by_time)))
-    dwell = {}
-    for index, kind in enumerate(BUILDING_TYPES):
+    sums = {name: f"sum({name})" for name in COUNT_FEATURES}
+    for code, kind in enumerate(BUILDING_TYPES):
         unit = 1 if kind.name == "Hostel" and not hostel_in_hours else SECONDS_PER_HOUR
-        dwell[kind.dwell_feature] = (F.sum(kind.dwell_feature) + _sum_of_type(index, "last_type_code", "night")) / unit
-    totals = inside.groupBy(*WINDOW).agg(
-        *(F.sum(name).alias(name) for name in COUNT_FEATURES), *(total.alias(name) for name, total in dwell.items())
-    )
+        nights = _sum_where(f"last_type_code = {code}", "night")
+        sums[kind.dwell_feature] = f"(sum({kind.dwell_feature}) + {nights}) / {unit}"
+    totals = inside.groupBy(*WINDOW).agg(*expressions(sums))
     most = F.greatest(*COUNT_FEATURES)
     favourite = {"most_visited": type_name(F.array_position(F.array(*COUNT_FEATURES), most) - 1), "most_visited_freq": most}
     return assemble_features(targets, totals.withColumns(favourite).select(*WINDOW, *FEATURES))
@@ -127,5 +128,5 @@ def dwell_timeline(targets: DataFrame, swipes: DataFrame, identity_map: DataFram
     )
 
 
-def _sum_of_type(code: int, code_column: str, amount: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col(code_column) == code, F.col(amount))), F.lit(0))
+def _sum_where(condition: str, amount: str) -> str:
+    return f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0)"

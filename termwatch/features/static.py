@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions.dates import periods_between
 from termwatch.functions.grades import mean_score
+from termwatch.functions.sql import expressions
 from termwatch.functions.text import blank_if_null, pad_and_concat
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
@@ -29,6 +30,9 @@ FEATURES = (
     "spec_name",
 )
 
+# An observation gets features only if this holds for some application up to its cut-off.
+REQUIREMENT = "enrolled IS NOT NULL"
+
 DECIDED_AT = "office_enrollment_date"
 _DAYS_PER_YEAR = 365
 
@@ -49,11 +53,6 @@ def latest_application(columns: Sequence[str]) -> Column:
     return F.max_by(F.struct(*columns), recency)
 
 
-def requirements() -> list[Column]:
-    """An observation gets features only if this holds for some application up to its cut-off."""
-    return [F.col("enrolled").isNotNull()]
-
-
 def static_features(targets: DataFrame, admissions: DataFrame) -> DataFrame:
     """The observations with a decided application by their cut-off, and their 11 admission features.
 
@@ -68,18 +67,18 @@ def static_features(targets: DataFrame, admissions: DataFrame) -> DataFrame:
     )
     applications = with_age_and_score(admissions).withColumn("texts", texts)
     known = cutoff_join(distinct_windows(targets, CUT_OFF), applications, F.col(DECIDED_AT))
-    (decided,) = requirements()
+    summary = {
+        "decided": f"bool_or({REQUIREMENT})",
+        "applications": "count(*)",
+        "num_unique_enrollment_year": "bigint(size(collect_set(year_enrollment)))",
+        "num_times_enrolled": f"count_if(enrolled = '{YES}')",
+        "num_times_not_enrolled": f"count_if(enrolled = '{NO}')",
+        "dates": f"sort_array(collect_set({DECIDED_AT}))",
+        "texts": "sort_array(collect_list(texts))",
+    }
+    latest = latest_application(["age_at_enrollment", "country", "enrolled", "mean_grade"]).alias("latest")
     # As one struct the key does not reuse the join's partitioning, so a hot student can be split.
-    history = known.groupBy(F.struct(*CUT_OFF).alias("cut_off")).agg(
-        F.bool_or(decided).alias("decided"),
-        F.count("*").alias("applications"),
-        F.size(F.collect_set("year_enrollment")).cast("long").alias("num_unique_enrollment_year"),
-        F.count_if(F.col("enrolled") == YES).alias("num_times_enrolled"),
-        F.count_if(F.col("enrolled") == NO).alias("num_times_not_enrolled"),
-        F.sort_array(F.collect_set(DECIDED_AT)).alias("dates"),
-        latest_application(["age_at_enrollment", "country", "enrolled", "mean_grade"]).alias("latest"),
-        F.sort_array(F.collect_list("texts")).alias("texts"),
-    )
+    history = known.groupBy(F.struct(*CUT_OFF).alias("cut_off")).agg(*expressions(summary), latest)
     waited = _whole_days_between(F.col("dates"))
     derived = {
         "total_time_spent_days": waited,

@@ -58,7 +58,7 @@ def readable_clock(text: Column) -> Column:
 
 def combine_date_time(date_text: Column, time_text: Column) -> Column:
     """A ``yyyy-MM-dd`` text and an ``H:mm:ss`` text as one timestamp."""
-    readable = has_form(date_text, _ISO_DATE) & has_form(time_text, _CLOCK)
+    readable = parse_iso_date(date_text).isNotNull() & has_form(time_text, _CLOCK)
     return F.when(readable, F.concat(date_text, F.lit(" "), time_text).try_cast("timestamp_ntz"))
 
 

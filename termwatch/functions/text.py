@@ -7,10 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def named(name: str) -> Column:
-    """The column called exactly ``name``, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+_PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,63}"
 
 
 def has_form(text: Column, pattern: str) -> Column:
@@ -59,6 +56,6 @@ def sorted_list(texts: Column) -> Column:
 
 def folder_name(text: Column) -> Column:
     """A name that any file system accepts: plain text as it is, other text cleaned and hashed."""
-    cleaned = F.substring(F.regexp_replace(text, "[^A-Za-z0-9_-]+", "-"), 1, 60)
-    hashed = F.concat(cleaned, F.lit("."), F.md5(text))
-    return F.when(has_form(text, "[A-Za-z0-9][A-Za-z0-9_-]{0,99}"), text).otherwise(hashed)
+    cleaned = F.regexp_extract(F.regexp_replace(text, "[^A-Za-z0-9_-]+", "-"), _PLAIN_NAME, 0)
+    hashed = F.concat(F.when(cleaned != "", cleaned).otherwise("name"), F.lit("."), F.md5(text))
+    return F.when(has_form(text, _PLAIN_NAME), text).otherwise(hashed)

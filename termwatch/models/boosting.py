@@ -25,7 +25,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.functions.labels import is_labelled
 from termwatch.functions.text import folder_name
 from termwatch.models import trees
 from termwatch.models.settings import ModelSettings
@@ -70,6 +69,11 @@ class Outcome:
     def has_both_classes(self) -> bool:
         return self.dropouts > 0 and self.stayers > 0
 
+    def weighted(self, vectors: Vectors) -> DataFrame:
+        """This set's vectors, with a ``weight`` of the larger class's size over the row's own class's."""
+        weight = f"{max(self.dropouts, self.stayers)} / if(label = 1, {self.dropouts}, {self.stayers})"
+        return vectors.of(self.name).withColumn("weight", F.expr(weight))
+
 
 def train_sets(train: DataFrame, label: str) -> list[Outcome]:
     """The size and class counts of each model's rows, not fitted yet."""
@@ -159,7 +163,7 @@ class ModelSet:
 
     def curves_on(self, rows: DataFrame, label: str) -> DataFrame:
         """The plain accuracy and log loss on other labelled ``rows`` after every round."""
-        vectors = Vectors.write(self.encoder.encode(self.with_model(rows), [label]).withColumnRenamed(label, "label"))
+        vectors = self.encoder.labelled_vectors(self.with_model(rows), label)
         models = self.classifiers
         return self._stack_curves(
             self._each(lambda name: trees.curve(models[name], self.nodes(name), vectors.of(name), balanced=False))
@@ -206,9 +210,8 @@ class TrainingData:
             train = train.withColumn(settings.label, F.lit(None).cast("int"))
         sets = train_sets(train, settings.label)
         usable = train.where(F.col(MODEL).isin([each.name for each in sets if each.has_both_classes]))
-        usable = usable.where(is_labelled(settings.label))
         encoder = Encoder.fit(usable, settings, encodings_path)
-        return cls(encoder, Vectors.write(encoder.encode_for_fitting(usable, settings)), sets)
+        return cls(encoder, encoder.labelled_vectors(usable, settings.label), sets)
 
     def fit(self, settings: ModelSettings, folder: str, with_curves: bool = False) -> ModelSet:
         """Fit and save every model in the new ``folder``. One failed fit does not stop the others."""
@@ -244,7 +247,7 @@ class TrainingData:
             minInstancesPerNode=max(1, min(settings.min_leaf_rows, small_leaf)),
             seed=settings.seed,
         )
-        vectors = self.vectors.of(train_set.name)
+        vectors = train_set.weighted(self.vectors)
         model = estimator.fit(vectors)
         model.save(f"{folder}/trees")
         if with_curve:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.labels import count_dropouts, is_labelled
-from termwatch.functions.text import distinct_tokens, named
+from termwatch.functions.sql import expressions, literal
+from termwatch.functions.text import distinct_tokens
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
 from termwatch.operators.reshape import melt
@@ -48,8 +49,8 @@ def _categories(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFram
 
 
 def _one_column_each(encoded: DataFrame, row_key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    picks = [F.max(F.when(F.col("column_name") == name, F.col("encoded"))).alias(f"{name}_encoded") for name in columns]
-    return encoded.groupBy(*row_key).agg(*picks)
+    picks = {f"{name}_encoded": f"max(encoded) FILTER (WHERE column_name = {literal(name)})" for name in columns}
+    return encoded.groupBy(*row_key).agg(*expressions(picks))
 
 
 def category_statistics(rows: DataFrame, groups: Sequence[str], columns: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -61,8 +62,21 @@ def category_statistics(rows: DataFrame, groups: Sequence[str], columns: Sequenc
     return counts.withColumn("encoded", smoothed_rate(F.col("dropouts"), F.col("row_count")))
 
 
+def reliable_rates(statistics: DataFrame, groups: Sequence[str], min_rows: int) -> DataFrame:
+    """Statistics that can encode the very rows they were counted from.
+
+    A rare category's rate would give away its rows' labels, so categories below ``min_rows`` are
+    left to the prior, like unseen ones. The other rates are shifted so that the prior stands for
+    the train set's average rather than for a high risk.
+    """
+    column = [*groups, "column_name"]
+    averages = statistics.groupBy(*column).agg((F.sum("dropouts") / F.sum("row_count")).alias("average"))
+    common = attach(statistics.where(F.col("row_count") >= min_rows), averages, column)
+    return common.withColumn("encoded", F.col("encoded") - F.col("average") + PRIOR_RATE).drop("average")
+
+
 def encode_categories(rows: DataFrame, statistics: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """``<column>_encoded`` for rows to be scored, by ``groups`` and ``target_id``."""
+    """``<column>_encoded`` from fitted ``statistics``, by ``groups`` and ``target_id``."""
     key = [*groups, "column_name", "category"]
     looked_up = attach(_categories(rows, columns, *groups, "target_id"), statistics.select(*key, "encoded"), key, "left")
     return _one_column_each(looked_up.fillna({"encoded": PRIOR_RATE}), ["target_id", *groups], columns)
@@ -102,10 +116,11 @@ def token_dictionary(rows: DataFrame, groups: Sequence[str], columns: Sequence[s
 
 def encode_text(rows: DataFrame, dictionary: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``<column>_tokens``, the sorted numbers of a row's known tokens, and its count of ``unseen_tokens``."""
-    key, index = [*groups, "column_name", "token"], F.col("token_index")
-    looked_up = attach(_tokens(rows, columns, *groups, "target_id"), dictionary.select(*key, index), key, "left")
-    known = {name: F.collect_list(F.when(F.col("column_name") == name, index)) for name in columns}
-    return looked_up.groupBy("target_id", *groups).agg(
-        *(F.sort_array(indexes).alias(f"{name}_tokens") for name, indexes in known.items()),
-        F.count_if(F.col("token").isNotNull() & index.isNull()).cast("int").alias("unseen_tokens"),
-    )
+    key = [*groups, "column_name", "token"]
+    tokens = attach(_tokens(rows, columns, *groups, "target_id"), dictionary.select(*key, "token_index"), key, "left")
+    known = {
+        f"{name}_tokens": f"sort_array(collect_list(token_index) FILTER (WHERE column_name = {literal(name)}))"
+        for name in columns
+    }
+    unseen = {"unseen_tokens": "int(count(token) - count(token_index))"}
+    return tokens.groupBy("target_id", *groups).agg(*expressions(known | unseen))

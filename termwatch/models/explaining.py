@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.labels import is_labelled
-from termwatch.functions.text import named
+from termwatch.functions.sql import quoted
 from termwatch.models import trees
 from termwatch.models.boosting import ModelSet
 from termwatch.models.metrics import log_loss
@@ -14,11 +14,15 @@ from termwatch.models.settings import ModelSettings
 from termwatch.models.vectors import MODEL, Vectors
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.ordered import first_per_group
+from termwatch.operators.reshape import one_row_each
 from termwatch.operators.splitting import shuffled
 from termwatch.session import checkpoint
 
 SHORTLIST_LENGTH = 20
 
+# Stands for the trial in which nothing is shuffled.
+_NO_INPUT = ""
+
 
 def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSettings) -> DataFrame:
     """Per model and input, the log loss on the labelled ``test`` rows before and after shuffling that input.
@@ -31,8 +35,8 @@ def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSet
     circle = shuffled(encoded, [MODEL], "target_id", settings.seed)
     lenders = circle.select(MODEL, ((F.col("draw") + 1) % F.col("group_rows")).alias("draw"), F.col("slots").alias("lent"))
 
-    spans = [(name, inputs.slots.index(name), inputs.slots.count(name)) for name in inputs.columns] + [(None, 0, 0)]
-    variants = F.inline(F.arrays_zip(*(F.lit(list(field)) for field in zip(*spans)))).alias("feature", "start", "width")
+    spans = {name: [str(inputs.slots.index(name)), str(inputs.slots.count(name))] for name in inputs.columns}
+    variants = one_row_each({**spans, _NO_INPUT: ["0", "0"]}, "feature", "start", "width")
     start, width = F.col("start"), F.col("width")
     mixed = F.concat(
         F.slice("slots", 1, start), F.slice("lent", start + 1, width), F.slice("slots", start + width + 1, len(inputs.slots))
@@ -44,9 +48,9 @@ def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSet
     loss = log_loss(F.col("probability"), F.col(label)).cast("decimal(18, 15)")
     losses = scores.groupBy(MODEL, "feature").agg((F.sum(loss).cast("double") / F.count("*")).alias("shuffled_logloss"))
     of_model = Window.partitionBy(MODEL)
-    base = F.max(F.when(F.col("feature").isNull(), F.col("shuffled_logloss"))).over(of_model)
+    base = F.max(F.when(F.col("feature") == _NO_INPUT, F.col("shuffled_logloss"))).over(of_model)
     rank = F.row_number().over(of_model.orderBy(F.desc("shuffled_logloss"), "feature"))
-    compared = losses.withColumn("base_logloss", base).where(F.col("feature").isNotNull())
+    compared = losses.withColumn("base_logloss", base).where(F.col("feature") != _NO_INPUT)
     return compared.select(MODEL, "feature", "base_logloss", "shuffled_logloss", rank.alias("importance_rank"))
 
 
@@ -65,7 +69,7 @@ def explain_scores(models: ModelSet, rows: DataFrame) -> DataFrame:
     ``influence_rank`` orders its inputs by the size of their contributions.
     """
     inputs = models.encoder.inputs
-    values = F.array(*(named(name).cast("string") for name in inputs.columns))
+    values = F.array(*(F.expr(f"string({quoted(name)})") for name in inputs.columns))
     shown = models.with_model(rows).withColumn("_values", values)
     vectors = Vectors.write(models.encoder.encode(shown, ["cohort", "student_id", "_values"]))
     input_of_slot = [inputs.columns.index(name) for name in inputs.slots]

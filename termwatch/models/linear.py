@@ -8,10 +8,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwatch.functions.labels import is_labelled
 from termwatch.models.boosting import Outcome, train_sets
-from termwatch.models.encodings import balance_classes
 from termwatch.models.vectors import MODEL, ROW_KEY, Vectors
-from termwatch.session import checkpoint, side_by_side, small_table
+from termwatch.session import side_by_side, small_table
 from termwatch.vocabulary import LABEL
 
 BASELINE_INPUTS = ("gpa", "zachot_gpa", "absent", "unsatisfactory", "not_passed")
@@ -26,17 +26,16 @@ def logistic_baseline(train: DataFrame, inputs: Sequence[str] = BASELINE_INPUTS,
     """
     spark = train.sparkSession
     slots = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in inputs))
-    rows = checkpoint(train.select(*ROW_KEY, LABEL, slots.alias("slots")))
-    vectors = Vectors.write(balance_classes(rows, [MODEL]))
+    labelled = train.where(is_labelled())
+    vectors = Vectors.write(labelled.select(*ROW_KEY, F.col(LABEL).alias("label"), slots.alias("slots")))
 
     def coefficients(train_set: Outcome) -> list[tuple]:
-        estimator = LogisticRegression(
-            labelCol=LABEL, weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500
-        )
-        model = estimator.fit(vectors.of(train_set.name))
+        estimator = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-13)
+        model = estimator.setMaxIter(500).fit(train_set.weighted(vectors))
         terms = zip(("intercept", *inputs), (model.intercept, *model.coefficients.toArray()))
         return [(train_set.name, term, float(value), train_set.labelled_rows) for term, value in terms]
 
-    fitted = side_by_side(spark, coefficients, [each for each in train_sets(rows, LABEL) if each.has_both_classes])
+    usable = [each for each in train_sets(vectors.rows, "label") if each.has_both_classes]
+    fitted = side_by_side(spark, coefficients, usable)
     terms = [term for model in fitted for term in model]
     return small_table(spark, terms, f"{MODEL} string, term string, coefficient double, train_rows bigint")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -25,18 +26,18 @@ def find_segments(movement: DataFrame, segments: int = 5, seed: int = SEED) -> t
     """
     total = sum(F.col(name) for name in COUNT_FEATURES)
     shares = [(F.col(count) / total).alias(share) for count, share in zip(COUNT_FEATURES, SHARES)]
-    rows = checkpoint(movement.select("target_id", "cohort", *shares)).withColumn("features", F.array(*SHARES))
+    rows = checkpoint(movement.select("target_id", "cohort", *shares))
     assigned = _cluster(rows, segments, seed)
 
     means = _means(assigned)
-    while len(means) < segments:
+    while 0 < len(means) < segments:
         # K-means can leave a cluster empty; the point farthest from its mean then founds one.
         distance = _distance(means)
         farthest = assigned.where(distance > 1e-12).orderBy(distance.desc(), "target_id").first()
         if farthest is None:
             break
         unused = max(mean.prediction for mean in means) + 1
-        founder = F.col("features") == F.lit(farthest.features)
+        founder = F.array(*SHARES) == F.lit([farthest[share] for share in SHARES])
         assigned = assigned.withColumn("prediction", F.when(founder, unused).otherwise(F.col("prediction")))
         means = _means(assigned)
 
@@ -47,18 +48,23 @@ def find_segments(movement: DataFrame, segments: int = 5, seed: int = SEED) -> t
 
 def _cluster(rows: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add ``prediction``, from the best of a few k-means runs on the distinct points."""
-    points = checkpoint(rows.groupBy("features").agg(F.count("*").alias("weight")))
+    points = checkpoint(rows.groupBy(*SHARES).agg(F.count("*").alias("weight")))
     distinct = points.count()
-    if min(distinct, segments) < 2:
+    clusters = min(distinct, segments)
+    if clusters < 2:
         return rows.withColumn("prediction", F.lit(0))
     # Seeding samples by partition and position, so both are made to depend on the points alone.
-    points = checkpoint(points.repartition(math.ceil(distinct / _POINTS_PER_TASK), "features").sortWithinPartitions("features"))
+    laid_out = points.repartition(math.ceil(distinct / _POINTS_PER_TASK), *SHARES).sortWithinPartitions(*SHARES)
+    vector = array_to_vector(F.array(*SHARES))
+    points = checkpoint(laid_out.select(vector.alias("features"), "weight"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", seed=seed + start, maxIter=200, tol=1e-5).fit(points)
+        # One seeding step per cluster finds enough centres even where a few outliers dominate.
+        estimator = KMeans(k=clusters, initSteps=clusters, weightCol="weight", seed=seed + start, maxIter=200, tol=1e-5)
+        return estimator.fit(points)
 
     models = side_by_side(rows.sparkSession, fit, range(_STARTS))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(rows)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(rows.withColumn("features", vector))
 
 
 def _means(assigned: DataFrame) -> list[Row]:

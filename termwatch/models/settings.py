@@ -19,6 +19,7 @@ class ModelSettings:
     drop_columns: tuple[str, ...] = ("target_id", "cohort", "student_id", "end_date", "file_id", "id")
     text_columns: tuple[str, ...] = TEXT_COLUMNS
     category_columns: tuple[str, ...] = ("edu_year",)
+    min_category_rows: int = 20
     words_per_text: int = 64
     rounds: int = 1000
     depth: int = 6

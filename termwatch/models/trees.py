@@ -16,12 +16,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SAVED_NODES = """
+    treeID int,
+    nodeData struct<id int, prediction double, leftChild int, rightChild int, split struct<featureIndex int>>
+"""
+
 
 def read_nodes(spark: SparkSession, model: GBTClassificationModel, path: str) -> pd.DataFrame:
     """The nodes of the ensemble saved at ``path`` in preorder, each with what it adds to the log odds."""
-    fields = ["nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild"]
-    saved = spark.read.parquet(f"{path}/data").select("treeID", *fields, "nodeData.split.featureIndex")
-    nodes = saved.toDF("tree", "node", "prediction", "left", "right", "slot").toArrow().to_pandas()
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").selectExpr("treeID", "nodeData.*")
+    nodes = saved.toDF("tree", "node", "prediction", "left", "right", "split").toArrow().flatten().to_pandas()
+    nodes = nodes.rename(columns={"split.featureIndex": "slot"})
     # Spark's margin is half the log odds.
     nodes["log_odds"] = 2 * nodes.prediction * np.array(model.treeWeights)[nodes.tree]
     nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
@@ -104,8 +109,11 @@ def first_rounds(spark: SparkSession, model: GBTClassificationModel, rounds: int
 
     PySpark does not expose this constructor of the model class, so it is called on the JVM.
     """
-    jvm, whole = spark._jvm, model._java_obj
-    trees = jvm.java.util.Arrays.copyOf(whole.trees(), rounds)
-    weights = jvm.java.util.Arrays.copyOf(whole.treeWeights(), rounds)
-    constructor = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(constructor(whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses()))
+    whole, gateway = model._java_obj, spark.sparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for index, tree, weight in zip(range(rounds), whole.trees(), whole.treeWeights()):
+        trees[index], weights[index] = tree, weight
+    shape = whole.numFeatures(), whole.numClasses()
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights, *shape))

@@ -5,18 +5,20 @@ Rows carry the name of their model in the column ``model``, so one pass serves a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
-from termwatch.functions.text import folder_name, named
+from termwatch.functions.labels import is_labelled
+from termwatch.functions.sql import quoted
+from termwatch.functions.text import folder_name
 from termwatch.models import encodings
 from termwatch.models.settings import ModelSettings
-from termwatch.session import new_folder, side_by_side
+from termwatch.session import new_folder, together
 
 MODEL = "model"
 ROW_KEY = ["target_id", MODEL]
@@ -87,7 +89,10 @@ class Vectors:
 
 @dataclass(frozen=True)
 class Encoder:
-    """The category rates and vocabularies of a set of models, saved under ``path``."""
+    """The category rates and vocabularies of a set of models, saved under ``path``.
+
+    Rows are encoded the same way for fitting and for scoring, so training curves describe the saved model.
+    """
 
     spark: SparkSession
     path: str
@@ -95,63 +100,49 @@ class Encoder:
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ModelSettings, path: str) -> Encoder:
+        """Learn the encodings from the labelled ``train`` rows and save them in the new folder ``path``."""
         inputs = Inputs.of(train.schema, settings)
-        parts = [
-            ("categories", encodings.category_statistics, inputs.categories),
-            ("tokens", encodings.token_dictionary, inputs.texts),
-        ]
 
-        def fit_part(part: tuple) -> None:
-            name, fit, columns = part
-            if columns:
-                fit(train, [MODEL], columns, settings.label).write.parquet(f"{path}/{name}")
+        def fit_categories() -> None:
+            if inputs.categories:
+                statistics = encodings.category_statistics(train, [MODEL], inputs.categories, settings.label)
+                encodings.reliable_rates(statistics, [MODEL], settings.min_category_rows).write.parquet(f"{path}/categories")
 
-        side_by_side(train.sparkSession, fit_part, parts)
+        def fit_tokens() -> None:
+            if inputs.texts:
+                encodings.token_dictionary(train, [MODEL], inputs.texts, settings.label).write.parquet(f"{path}/tokens")
+
+        together(train.sparkSession, fit_categories, fit_tokens)
         return cls(train.sparkSession, path, inputs)
 
     def encode(self, rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
-        """Rows to be scored: ``target_id``, ``model``, the ``kept`` columns and ``slots``."""
-        rates = None
+        """``target_id``, ``model``, the ``kept`` columns, and the inputs as the array ``slots``."""
+        numbers = _array(f"double({quoted(name)})" for name in self.inputs.numbers)
+        finite = f"transform({numbers}, x -> least(greatest(nanvl(x, NULL), {_MISSING}), {-_MISSING}))"
+        joined, parts = rows.selectExpr(*ROW_KEY, *map(quoted, kept), f"{finite} AS _numbers"), ["_numbers"]
         if self.inputs.categories:
             statistics = self.spark.read.schema(_CATEGORIES).parquet(f"{self.path}/categories")
             rates = encodings.encode_categories(rows, statistics, [MODEL], self.inputs.categories)
-        return self._assemble(rows, rates, [named(name) for name in kept])
-
-    def encode_for_fitting(self, train: DataFrame, settings: ModelSettings) -> DataFrame:
-        """Labelled rows with ``label``, ``weight`` and ``slots`` that never draw on the row's own label."""
-        rates = None
-        if self.inputs.categories:
-            columns = self.inputs.categories
-            rates = encodings.encode_categories_in_order(train, [MODEL], columns, settings.label, settings.seed)
-        labels = train.select(*ROW_KEY, F.col(settings.label).cast("double").alias("label"))
-        weights = encodings.balance_classes(labels, [MODEL], "label").drop("class_rows")
-        return self._assemble(train, rates, []).join(weights, ROW_KEY)
-
-    def _assemble(self, rows: DataFrame, rates: DataFrame | None, kept: Sequence[Column]) -> DataFrame:
-        numbers = F.transform(F.array(*map(_as_double, self.inputs.numbers)).cast("array<double>"), _finite)
-        joined, parts = rows.select(*ROW_KEY, *kept, numbers.alias("_numbers")), ["_numbers"]
-        if rates is not None:
-            in_slots = F.array(*(named(f"{name}_encoded") for name in self.inputs.categories))
-            joined = joined.join(rates.select(*ROW_KEY, in_slots.alias("_rates")), ROW_KEY)
+            in_slots = _array(quoted(f"{name}_encoded") for name in self.inputs.categories)
+            joined = joined.join(rates.selectExpr(*ROW_KEY, f"{in_slots} AS _rates"), ROW_KEY)
             parts.append("_rates")
         if self.inputs.texts:
             dictionary = self.spark.read.schema(_TOKENS).parquet(f"{self.path}/tokens")
             tokens = encodings.encode_text(rows, dictionary, [MODEL], self.inputs.texts)
-            in_slots = F.concat(*(self._word_slots(named(f"{name}_tokens")) for name in self.inputs.texts))
-            joined = joined.join(tokens.select(*ROW_KEY, in_slots.alias("_words")), ROW_KEY)
+            in_slots = " || ".join(self._word_slots(quoted(f"{name}_tokens")) for name in self.inputs.texts)
+            joined = joined.join(tokens.selectExpr(*ROW_KEY, f"{in_slots} AS _words"), ROW_KEY)
             parts.append("_words")
         return joined.withColumn("slots", F.concat(*parts)).drop(*parts)
 
-    def _word_slots(self, indexes: Column) -> Column:
-        words = self.inputs.words_per_text
-        present = F.transform(F.sequence(F.lit(0), F.lit(words - 1)), lambda word: F.array_contains(indexes, word))
-        rarer = F.size(F.filter(indexes, lambda index: index >= words))
-        return F.concat(present.cast("array<double>"), F.array(rarer.cast("double")))
-
+    def labelled_vectors(self, rows: DataFrame, label: str) -> Vectors:
+        """The encoded rows whose outcome is known, with that outcome as ``label``."""
+        return Vectors.write(self.encode(rows.where(is_labelled(label)), [label]).withColumnRenamed(label, "label"))
 
-def _as_double(name: str) -> Column:
-    return named(name).cast("double")
+    def _word_slots(self, indexes: str) -> str:
+        words = self.inputs.words_per_text
+        present = f"transform(sequence(0, {words - 1}), word -> double(array_contains({indexes}, word)))"
+        return f"{present} || array(double(size(filter({indexes}, word -> word >= {words}))))"
 
 
-def _finite(number: Column) -> Column:
-    return F.least(F.greatest(F.nanvl(number, F.lit(_MISSING)), F.lit(_MISSING)), F.lit(-_MISSING))
+def _array(numbers: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(numbers)}) AS array<double>)"

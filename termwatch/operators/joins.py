@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwatch.functions.sql import quoted
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a ``lookup`` with one row per key onto ``rows``; a null key matches a null key.
@@ -18,7 +20,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     otherwise spreads hot keys over many tasks.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_keys = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 

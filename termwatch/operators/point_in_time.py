@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.functions.text import blank_if_null, named
+from termwatch.functions.sql import pick
+from termwatch.functions.text import blank_if_null
 from termwatch.operators.joins import attach
 
 WINDOW = ("student_id", "global_start_date", "end_date")
@@ -68,4 +69,4 @@ def assemble_features(targets: DataFrame, features: DataFrame, bounds: Sequence[
     rows = calendar_parts(rows, ["start_date", "global_start_date"])
     rows = rows.withColumn("profile", blank_if_null(F.col("profile")))
     last = [name for name in features.columns if name not in bounds]
-    return rows.select(*map(named, [name for name in rows.columns if name not in last] + last))
+    return pick(rows, [name for name in rows.columns if name not in last] + last)

@@ -7,18 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termwatch.functions.text import named
+from termwatch.functions.sql import literal, quoted
 
 
-def one_row_each(name: str, entries: Mapping[str, Mapping[str, Column]]) -> Column:
-    """Generator: a row per entry, with its key in the column ``name`` and then its fields."""
-    rows = [
-        F.struct(F.lit(key).alias(name), *(value.alias(field) for field, value in fields.items()))
-        for key, fields in entries.items()
-    ]
-    return F.inline(F.array(*rows))
+def one_row_each(entries: Mapping[str, Sequence[str]], *names: str) -> Column:
+    """Generator: a row per entry, holding its key and then its SQL expressions, under ``names``."""
+    rows = (zip((literal(key), *values), names, strict=True) for key, values in entries.items())
+    structs = ("struct(" + ", ".join(f"{sql} AS {name}" for sql, name in row) + ")" for row in rows)
+    return F.expr(f"inline(array({', '.join(structs)}))")
 
 
 def melt(columns: Sequence[str], name: str, value: str, data_type: str) -> Column:
     """Generator: a row per column, with its name and its value cast to ``data_type``; nulls stay."""
-    return one_row_each(name, {column: {value: named(column).cast(data_type)} for column in columns})
+    return one_row_each({column: [f"CAST({quoted(column)} AS {data_type})"] for column in columns}, name, value)

@@ -1,6 +1,6 @@
 """Jobs that fit, test, apply and explain models.
 
-These are for a first look, so they boost for 20 rounds rather than the 1000 that the stages and
+These are for a first look, so they boost for 10 rounds rather than the 1000 that the stages and
 ``ModelSettings`` default to. The session setting ``spark.termwatch.rounds`` changes that.
 """
 
@@ -24,7 +24,7 @@ from termwatch.sources.tables import read_records
 from termwatch.vocabulary import LABEL
 
 ROUNDS_SETTING = "spark.termwatch.rounds"
-FIRST_LOOK_ROUNDS = 20
+FIRST_LOOK_ROUNDS = 10
 
 
 def session_settings(spark: SparkSession) -> ModelSettings:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,17 +45,18 @@ def _cohort_windows(targets: DataFrame) -> DataFrame:
 def coverage_funnel(records: Tables) -> DataFrame:
     """Per family and cohort, the observations that are kept and those that are lost, by reason."""
 
-    def evidence(family: str, rows: DataFrame, time: Column, required: Sequence[Column]) -> DataFrame:
+    def evidence(family: str, rows: DataFrame, time: Column, required: Iterable[str]) -> DataFrame:
         # One bit per requirement that the fact does not meet.
-        unmet = sum((F.when(met, 0).otherwise(1 << bit) for bit, met in enumerate(required)), F.lit(0))
+        unmet = F.expr(" + ".join(f"if({met}, 0, {1 << bit})" for bit, met in enumerate(required)) or "0")
         return rows.select(F.lit(family).alias("family"), "student_id", time.alias("time"), unmet.alias("unmet"))
 
+    results = attestation.with_kinds(records["assessments"])
     days = active_days(records["swipes"], records["identity_map"])
     facts = stack(
         [
-            evidence(ATTESTATION.name, records["assessments"], F.col("period"), attestation.requirements()),
+            evidence(ATTESTATION.name, results, F.col("period"), attestation.REQUIREMENTS.values()),
             evidence(MOVEMENT.name, days, midnight(F.col("swipe_date")), []),
-            evidence(STATIC.name, records["admissions"], F.col(static.DECIDED_AT), static.requirements()),
+            evidence(STATIC.name, records["admissions"], F.col(static.DECIDED_AT), [static.REQUIREMENT]),
         ]
     )
     instants = facts.groupBy("family", "student_id", "time").agg(F.bit_and("unmet").alias("unmet"))

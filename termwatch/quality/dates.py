@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.operators.joins import stack
@@ -28,16 +28,17 @@ def unreadable_dates(raw: Tables) -> DataFrame:
     return stack(_findings(source, rows) for source, rows in raw.items() if source in DATE_READERS)
 
 
+def _bad_texts(source: str) -> dict[str, Column]:
+    """Each date column's text where it is unreadable, else null."""
+    return {name: F.when(read(F.col(name)).isNull(), F.col(name)) for name, read in DATE_READERS[source].items()}
+
+
 def _findings(source: str, rows: DataFrame) -> DataFrame:
-    column, text = F.col("column_name"), F.col("bad_text")
-    readers = DATE_READERS[source]
-    texts = rows.select(melt(list(readers), "column_name", "bad_text", "string")).where(text.isNotNull())
-    counts = texts.groupBy(column, text).agg(F.count("*").alias("row_count"))
-    unreadable = F.coalesce(*(F.when(column == name, read(text).isNull()) for name, read in readers.items()))
-    # Tying the test to the count keeps it above the aggregate: each distinct text is parsed once.
-    return counts.where(F.when(unreadable, F.col("row_count")).isNotNull()).select(
-        F.lit(source).alias("source"), column, text, "row_count", (~column.isin(*LENIENT_COLUMNS)).alias("is_strict")
-    )
+    bad = _bad_texts(source)
+    offending = rows.withColumns(bad).dropna(how="all", subset=list(bad))
+    texts = offending.select(F.lit(source).alias("source"), melt(list(bad), "column_name", "bad_text", "string"))
+    counts = texts.dropna().groupBy(*texts.columns).agg(F.count("*").alias("row_count"))
+    return counts.withColumn("is_strict", ~F.col("column_name").isin(*LENIENT_COLUMNS))
 
 
 def report_unreadable_dates(raw: Tables, path: str, strict: bool = False) -> DataFrame:
@@ -62,8 +63,8 @@ def quarantine_unreadable_dates(raw: Tables, path: str, strict: bool = False) ->
     """Copy each source's rows with an unreadable date to ``path/quarantine/<source>``, and report on them."""
 
     def quarantine(source: str) -> DataFrame:
-        checks = [F.col(name).isNotNull() & read(F.col(name)).isNull() for name, read in DATE_READERS[source].items()]
-        return save(raw[source].where(F.array_contains(F.array(*checks), True)), f"{path}/quarantine/{source}")
+        offending = raw[source].where(F.coalesce(*_bad_texts(source).values()).isNotNull())
+        return save(offending, f"{path}/quarantine/{source}")
 
     sources = [source for source in raw if source in DATE_READERS]
     offending = side_by_side(raw[sources[0]].sparkSession, quarantine, sources)

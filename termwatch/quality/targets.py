@@ -33,9 +33,9 @@ def broken_rules(targets: DataFrame) -> DataFrame:
         "missing_category": _any_null(CATEGORY_COLUMNS),
         "repeated_student": F.col("target_id") > F.col("first_id"),
     }
-    verdicts = one_row_each("rule", {rule: {"broken": broken} for rule, broken in rules.items()})
-    checked = attach(targets, repeated, enrolment, "left").select("target_id", verdicts, "cohort")
-    return checked.where("broken").drop("broken")
+    checked = attach(targets, repeated, enrolment, "left").withColumns(rules)
+    verdicts = checked.select("target_id", melt(list(rules), "rule", "broken", "boolean"), "cohort")
+    return verdicts.where("broken").drop("broken")
 
 
 def _any_null(columns: Sequence[str]) -> Column:

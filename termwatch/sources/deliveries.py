@@ -143,13 +143,13 @@ def _unreadable_dates(decoded: DataFrame, source: str) -> DataFrame:
 
 
 def _spread_extras(rows: DataFrame) -> DataFrame:
-    """Give each unknown header a text column of its own, renamed only if the name is taken."""
+    """Give each unknown header a text column of its own, renamed only if the name is taken or unusable."""
     found = rows.select(F.explode(F.map_keys("extras"))).distinct().head(_MAX_EXTRA_COLUMNS + 1)
     if len(found) > _MAX_EXTRA_COLUMNS:
         return rows
     taken, columns = {name.lower() for name in (*rows.columns, *_ORIGIN_COLUMNS)}, {}
     for (header,) in sorted(found):
-        name = header
+        name = header.replace("${", "{")
         while name.lower() in taken:
             name += "_extra"
         taken.add(name.lower())

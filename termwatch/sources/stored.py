@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termwatch.functions.text import named
+from termwatch.functions.sql import pick
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.ordered import first_per_group
 from termwatch.sources import filesystem
@@ -75,17 +75,17 @@ class StoredTable:
         """The rows as of now; later writes do not change the returned DataFrame."""
         current = self._current()
         schema = StructType.fromJson(self._marker(current[-1])["schema"])
-        columns = [named(name) for name in schema.names if name != _REMOVED]
+        columns = [name for name in schema.names if name != _REMOVED]
         stored = StructType([field for field in schema if field.name != _REMOVED])
         stored.add(_REMOVED, "boolean").add(_VERSION, "string")
         reader = self.spark.read.schema(stored).options(basePath=self.path, **options)
         first, *later = (filesystem.literal_pattern(f"{self.path}/{version.folder}") for version in current)
         if not self.key or not later:
-            return reader.parquet(first, *later).select(*columns)
+            return pick(reader.parquet(first, *later), columns)
         changes = reader.parquet(*later)
         untouched = attach(reader.parquet(first), changes.select(*self.key), self.key, "left_anti")
         newest = first_per_group(changes, self.key, [F.desc(_VERSION)], 1, "_age")
-        return untouched.select(*columns).union(newest.where(F.col(_REMOVED).isNull()).select(*columns))
+        return pick(untouched, columns).union(pick(newest.where(F.col(_REMOVED).isNull()), columns))
 
     def replace(self, rows: DataFrame, note: Any = None) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
