@@ -60,10 +60,13 @@ def survival_curve(targets: DataFrame) -> DataFrame:
     start, end = F.col("global_start_date"), F.col("end_date")
     when_seen = F.when(F.col(LABEL) == 1, since_1900(end)).otherwise(-since_1900(end))
     preference = F.struct(-F.col(LABEL), when_seen, "target_id")
-    outcome = F.struct("level", periods_between(start, end, _DAYS_PER_STUDY_MONTH).cast("int").alias("study_month"), LABEL)
+    study_month = periods_between(start, end, _DAYS_PER_STUDY_MONTH).cast("int")
+    outcome = F.struct("level", study_month.alias("study_month"), LABEL)
     followed = targets.where(F.col("student_id").isNotNull() & is_labelled() & (start < end))
     students = followed.groupBy("student_id").agg(F.min_by(outcome, preference).alias("outcome")).select("outcome.*")
-    months = students.groupBy("level", "study_month").agg(F.count("*").alias("ended"), count_dropouts().alias("dropouts"))
+    months = students.groupBy("level", "study_month").agg(
+        F.count("*").alias("ended"), count_dropouts().alias("dropouts")
+    )
 
     level = Window.partitionBy("level")
     months = months.withColumn("at_risk", F.sum("ended").over(level.orderBy(F.desc("study_month"))))
@@ -81,7 +84,8 @@ def admission_outcomes(admissions: DataFrame, targets: DataFrame) -> DataFrame:
     """Each intake and speciality from applications through enrolment to later dropout."""
     intake = ["intake_year", "spec_code"]
     score = F.when(F.col("enrolled") == YES, F.col("mean_grade"))
-    applications = with_age_and_score(admissions).withColumns({"intake_year": F.year("year_enrollment"), "score": score})
+    scored = with_age_and_score(admissions)
+    applications = scored.withColumns({"intake_year": F.year("year_enrollment"), "score": score})
     applicants = applications.groupBy(*intake, "student_id").agg(
         F.count("*").alias("applications"),
         F.bool_or(F.col("enrolled") == YES).alias("enrolled"),
@@ -107,11 +111,13 @@ def label_correlations(tables: Mapping[str, DataFrame]) -> DataFrame:
     listed = [(family, feature) for family in tables for feature in FAMILIES[family].numeric_features]
     placeholders = small_table(values.sparkSession, listed, "family string, feature string")
     varies = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
+    # ``corr`` raises on a constant column in ANSI mode, even where its result is not used.
+    correlation = F.try_divide(F.covar_pop(value, label), F.stddev_pop(value) * F.stddev_pop(label))
     return stack([values, placeholders]).groupBy("family", "feature").agg(
         F.count(value).alias("row_count"),
         F.avg(F.when(label == 1, value)).alias("dropout_mean"),
         F.avg(F.when(label == 0, value)).alias("stayer_mean"),
-        F.when(varies, F.corr(value, label)).alias("correlation"),
+        F.when(varies, correlation).alias("correlation"),
     )
 
 

@@ -25,7 +25,8 @@ def exam_totals(assessments: DataFrame, *keys: str) -> DataFrame:
 def term_versus_history(targets: DataFrame, assessments: DataFrame) -> DataFrame:
     """Each observation's exam average in its own term beside the average before that term."""
     bounds = (*WINDOW, "start_date")
-    exams = interval_join(distinct_windows(targets, bounds), exam_totals(assessments, "student_id", "period"), F.col("period"))
+    per_instant = exam_totals(assessments, "student_id", "period")
+    exams = interval_join(distinct_windows(targets, bounds), per_instant, F.col("period"))
     earlier = F.col("period") < F.col("start_date")
     measures = []
     for part, condition in {"history": earlier, "term": ~earlier}.items():
@@ -54,7 +55,8 @@ def gpa_trajectory(assessments: DataFrame) -> DataFrame:
         }
     )
     steady_step = F.when(gpa < F.col("previous_gpa"), None).otherwise(F.col("step"))
-    return semesters.withColumn("falling_streak", F.col("step") - F.max(steady_step).over(by_semester)).drop("points", "step")
+    streak = F.col("step") - F.max(steady_step).over(by_semester)
+    return semesters.withColumn("falling_streak", streak).drop("points", "step")
 
 
 def academic_debts(targets: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -127,7 +129,9 @@ def adjust_for_difficulty(assessments: DataFrame, turns: int = 10) -> tuple[Data
     def mean_without(effect: str) -> Column:
         return F.sum(F.col("points") - F.col("exams") * F.col(effect)) / F.sum("exams")
 
-    students = taken.groupBy("student_id").agg(F.sum("exams").alias("exams"), (F.sum("points") / F.sum("exams")).alias("gpa"))
+    students = taken.groupBy("student_id").agg(
+        F.sum("exams").alias("exams"), (F.sum("points") / F.sum("exams")).alias("gpa")
+    )
     levels = students.select("student_id", F.col("gpa").alias("level"))
     for turn in range(1, turns + 1):
         ease = attach(taken, levels, ["student_id"]).groupBy("discipline").agg(mean_without("level").alias("ease"))

@@ -77,25 +77,30 @@ def with_kinds(results: DataFrame) -> DataFrame:
     return results.withColumns({"is_exam": is_exam(test_type), "is_credit": is_taken_credit(test_type, F.col("grade"))})
 
 
-def tally(results: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sums behind the features, per ``keys``, of results that are distinct already."""
+def window_tallies(targets: DataFrame, results: DataFrame) -> DataFrame:
+    """The sums behind the features for each distinct window, from results that are distinct already."""
     grade = F.col("grade")
     scored = with_kinds(results).withColumns({"as_exam": exam_points(grade), "as_credit": credit_points(grade)})
-    return scored.groupBy(*keys).agg(*expressions(_TALLIES))
+    per_instant = scored.groupBy("student_id", "period").agg(*expressions(_TALLIES))
+    return add_tallies(interval_join(distinct_windows(targets), per_instant, F.col("period")))
 
 
-def features_of_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys`` and the features, for the tallies that meet all requirements."""
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per window from any number of them."""
+    return tallies.groupBy(*WINDOW).agg(*expressions({name: f"sum({name})" for name in _TALLIES}))
+
+
+def features_of_tallies(tallies: DataFrame) -> DataFrame:
+    """The features of the windows whose tallies meet all requirements."""
     means = {"zachot_gpa": F.try_divide("credit_points", "scored_credits"), "gpa": F.try_divide("exam_points", "exam")}
-    return tallies.where(" AND ".join(f"{name} > 0" for name in REQUIREMENTS)).withColumns(means).select(*keys, *FEATURES)
+    complete = tallies.where(" AND ".join(f"{name} > 0" for name in REQUIREMENTS))
+    return complete.withColumns(means).select(*WINDOW, *FEATURES)
 
 
 def attestation_features(targets: DataFrame, assessments: DataFrame) -> DataFrame:
     """The observations with enough results in their window, and their 24 academic features."""
-    per_instant = tally(distinct_results(assessments), ["student_id", "period"])
-    sums = expressions({name: f"sum({name})" for name in _TALLIES})
-    per_window = interval_join(distinct_windows(targets), per_instant, F.col("period")).groupBy(*WINDOW).agg(*sums)
-    return assemble_features(targets, features_of_tallies(per_window, WINDOW))
+    tallies = window_tallies(targets, distinct_results(assessments))
+    return assemble_features(targets, features_of_tallies(tallies))
 
 
 def results_in_window(targets: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -122,7 +127,8 @@ def discovered_type_counts(targets: DataFrame, assessments: DataFrame) -> DataFr
     typed = assessments.where(F.col("test_type").isNotNull())
     per_window = results_per_window(targets, typed, ["test_type"], F.count("*").alias("results"))
     counts = checkpoint(attach(targets.select("target_id", "cohort", *WINDOW), per_window, WINDOW).drop(*WINDOW))
-    cells = counts.select("target_id", "cohort").distinct().join(counts.select("cohort", "test_type").distinct(), "cohort")
+    cohort_types = counts.select("cohort", "test_type").distinct()
+    cells = counts.select("target_id", "cohort").distinct().join(cohort_types, "cohort")
     listed_as = look_up(F.col("test_type"), TEST_TYPES)
     return attach(cells, counts.drop("cohort"), ["target_id", "test_type"], "left").select(
         "target_id",

@@ -65,6 +65,8 @@ def _facts_per_instant(records: Tables) -> DataFrame:
     timed = stack([results, swipes]).withColumn("as_of", next_month_start(F.col("time")))
     # An application decided exactly at a cut-off counts there already.
     counts_from = next_month_start(F.col(DECIDED_AT) - F.expr("INTERVAL 1 MICROSECOND"))
-    applications = records["admissions"].select("student_id", counts_from.alias("as_of"), F.lit(1).alias("applications"))
+    applications = records["admissions"].select(
+        "student_id", counts_from.alias("as_of"), F.lit(1).alias("applications")
+    )
     dated = stack([timed, applications]).where(F.col("as_of").isNotNull())
     return dated.groupBy("student_id", "as_of", "time").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))

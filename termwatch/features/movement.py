@@ -90,7 +90,8 @@ def features_of_days(targets: DataFrame, days: DataFrame, hostel_in_hours: bool
         sums[kind.dwell_feature] = f"(sum({kind.dwell_feature}) + {nights}) / {unit}"
     totals = inside.groupBy(*WINDOW).agg(*expressions(sums))
     most = F.greatest(*COUNT_FEATURES)
-    favourite = {"most_visited": type_name(F.array_position(F.array(*COUNT_FEATURES), most) - 1), "most_visited_freq": most}
+    first_with_most = F.array_position(F.array(*COUNT_FEATURES), most) - 1
+    favourite = {"most_visited": type_name(first_with_most), "most_visited_freq": most}
     return assemble_features(targets, totals.withColumns(favourite).select(*WINDOW, *FEATURES))
 
 

@@ -107,7 +107,9 @@ class ModelSet:
     def commit(self) -> ModelSet:
         """Write the manifest, which makes this run the one that ``load`` finds."""
         elsewhere = None if self.encoder.path == f"{self.folder}/encodings" else self.encoder.path
-        manifest = {"inputs": asdict(self.encoder.inputs), "encodings": elsewhere, "models": list(map(asdict, self.outcomes))}
+        manifest = {
+            "inputs": asdict(self.encoder.inputs), "encodings": elsewhere, "models": list(map(asdict, self.outcomes))
+        }
         filesystem.write_json(self.spark, f"{self.folder}/{_MANIFEST}", manifest)
         return self
 
@@ -135,7 +137,9 @@ class ModelSet:
     def report(self) -> DataFrame:
         """One row per train set: its size, its status, the reason if untrained, and the rounds run."""
         rows = [(each.name, each.train_rows, each.status, each.reason, each.rounds) for each in self.outcomes]
-        return small_table(self.spark, rows, f"{MODEL} string, train_rows bigint, status string, reason string, rounds int")
+        return small_table(
+            self.spark, rows, f"{MODEL} string, train_rows bigint, status string, reason string, rounds int"
+        )
 
     def with_model(self, rows: DataFrame) -> DataFrame:
         """The rows whose model is trained."""
@@ -174,7 +178,11 @@ class ModelSet:
         outcomes = [replace(each, rounds=rounds.get(each.name, each.rounds)) for each in self.outcomes]
         shorter, models = ModelSet(self.spark, _new_run(self.spark, path), self.encoder, outcomes), self.classifiers
         kept = {each.name: each.rounds for each in outcomes}
-        self._each(lambda name: trees.first_rounds(self.spark, models[name], kept[name]).save(f"{shorter.folders[name]}/trees"))
+
+        def save_cut(name: str) -> None:
+            trees.first_rounds(self.spark, models[name], kept[name]).save(f"{shorter.folders[name]}/trees")
+
+        self._each(save_cut)
         return shorter.commit()
 
     def _each(self, job: Callable[[str], object]) -> dict:

@@ -53,7 +53,9 @@ def _one_column_each(encoded: DataFrame, row_key: Sequence[str], columns: Sequen
     return encoded.groupBy(*row_key).agg(*expressions(picks))
 
 
-def category_statistics(rows: DataFrame, groups: Sequence[str], columns: Sequence[str], label: str = LABEL) -> DataFrame:
+def category_statistics(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], label: str = LABEL
+) -> DataFrame:
     """Each category's labelled rows, dropouts and ``encoded`` rate; null is a category too."""
     values = _categories(rows.where(is_labelled(label)), columns, *groups, label)
     counts = values.groupBy(*groups, "column_name", "category").agg(
@@ -75,10 +77,13 @@ def reliable_rates(statistics: DataFrame, groups: Sequence[str], min_rows: int)
     return common.withColumn("encoded", F.col("encoded") - F.col("average") + PRIOR_RATE).drop("average")
 
 
-def encode_categories(rows: DataFrame, statistics: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def encode_categories(
+    rows: DataFrame, statistics: DataFrame, groups: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """``<column>_encoded`` from fitted ``statistics``, by ``groups`` and ``target_id``."""
     key = [*groups, "column_name", "category"]
-    looked_up = attach(_categories(rows, columns, *groups, "target_id"), statistics.select(*key, "encoded"), key, "left")
+    values = _categories(rows, columns, *groups, "target_id")
+    looked_up = attach(values, statistics.select(*key, "encoded"), key, "left")
     return _one_column_each(looked_up.fillna({"encoded": PRIOR_RATE}), ["target_id", *groups], columns)
 
 

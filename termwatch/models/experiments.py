@@ -100,9 +100,11 @@ def tune(
     spark, label = features.sparkSession, settings.label
     labelled = features.where(is_labelled(label))
     students = deal_folds(checkpoint(labelled.select("student_id").distinct()), "student_id", folds, settings.seed)
-    rows = checkpoint(attach(labelled, students.select("student_id", F.col("fold").cast("string").alias(MODEL)), ["student_id"]))
+    own_fold = students.select("student_id", F.col("fold").cast("string").alias(MODEL))
+    rows = checkpoint(attach(labelled, own_fold, ["student_id"]))
     other_folds = F.array_remove(F.lit([str(fold) for fold in range(folds)]), F.col(MODEL))
-    training = TrainingData.prepare(rows.withColumn(MODEL, F.explode(other_folds)), settings, new_folder(spark, "encodings"))
+    train = rows.withColumn(MODEL, F.explode(other_folds))
+    training = TrainingData.prepare(train, settings, new_folder(spark, "encodings"))
     held_out = Vectors.write(training.encoder.encode(rows, [label]))
 
     def scores_of(candidate: tuple[int, float]) -> DataFrame:
@@ -113,9 +115,11 @@ def tune(
     grid, candidate = list(product(depths, learning_rates)), ["depth", "learning_rate"]
     by_fold = classification_metrics(stack(side_by_side(spark, scores_of, grid)), [*candidate, MODEL], label)
     measured = by_fold.groupBy(*candidate).agg(F.avg("auc").alias("mean_auc"), F.min("auc").alias("min_auc"))
-    candidates = small_table(spark, grid, "depth int, learning_rate double").withColumn("scored_rows", F.lit(rows.count()).cast("long"))
+    scored_rows = F.lit(rows.count()).cast("long")
+    candidates = small_table(spark, grid, "depth int, learning_rate double").withColumn("scored_rows", scored_rows)
     results = checkpoint(candidates.join(measured, candidate, "left"))
 
     best = results.orderBy(F.desc_nulls_last("mean_auc"), *candidate).select(*candidate).first()
     fit_models(pooled(labelled), replace(settings, **best.asDict()), path).raise_on_error()
-    return results.withColumn("is_best", (F.col("depth") == best.depth) & (F.col("learning_rate") == best.learning_rate))
+    is_best = (F.col("depth") == best.depth) & (F.col("learning_rate") == best.learning_rate)
+    return results.withColumn("is_best", is_best)

@@ -33,13 +33,16 @@ def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSet
     inputs, label = models.encoder.inputs, settings.label
     encoded = checkpoint(models.encoder.encode(models.with_model(test.where(is_labelled(label))), [label]))
     circle = shuffled(encoded, [MODEL], "target_id", settings.seed)
-    lenders = circle.select(MODEL, ((F.col("draw") + 1) % F.col("group_rows")).alias("draw"), F.col("slots").alias("lent"))
+    neighbour = (F.col("draw") + 1) % F.col("group_rows")
+    lenders = circle.select(MODEL, neighbour.alias("draw"), F.col("slots").alias("lent"))
 
     spans = {name: [str(inputs.slots.index(name)), str(inputs.slots.count(name))] for name in inputs.columns}
     variants = one_row_each({**spans, _NO_INPUT: ["0", "0"]}, "feature", "start", "width")
     start, width = F.col("start"), F.col("width")
     mixed = F.concat(
-        F.slice("slots", 1, start), F.slice("lent", start + 1, width), F.slice("slots", start + width + 1, len(inputs.slots))
+        F.slice("slots", 1, start),
+        F.slice("lent", start + 1, width),
+        F.slice("slots", start + width + 1, len(inputs.slots)),
     )
     trials = circle.join(lenders, [MODEL, "draw"]).select("*", variants)
     scores = models.predict(Vectors.write(trials.select("target_id", MODEL, label, "feature", mixed.alias("slots"))))

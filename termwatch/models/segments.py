@@ -41,9 +41,10 @@ def find_segments(movement: DataFrame, segments: int = 5, seed: int = SEED) -> t
         assigned = assigned.withColumn("prediction", F.when(founder, unused).otherwise(F.col("prediction")))
         means = _means(assigned)
 
-    result = assigned.select("target_id", "cohort", *SHARES, _segment(means).alias("segment"), _distance(means).alias("distance"))
+    placed = assigned.withColumns({"segment": _segment(means), "distance": _distance(means)})
     schema = ", ".join(["segment int", "observations bigint", *(f"{share} double" for share in SHARES)])
-    return result, small_table(rows.sparkSession, [(number, mean.size, *mean.point) for number, mean in enumerate(means)], schema)
+    centres = [(number, mean.size, *mean.point) for number, mean in enumerate(means)]
+    return placed.select(*rows.columns, "segment", "distance"), small_table(rows.sparkSession, centres, schema)
 
 
 def _cluster(rows: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -81,5 +82,5 @@ def _segment(means: list[Row]) -> Column:
 
 
 def _distance(means: list[Row]) -> Column:
-    mean = F.lit([mean.point for mean in means]).cast("array<array<double>>")[_segment(means)]
+    mean = F.get(F.lit([mean.point for mean in means]).cast("array<array<double>>"), _segment(means))
     return F.sqrt(sum((F.col(share) - mean[axis]) ** 2 for axis, share in enumerate(SHARES)))

@@ -24,6 +24,6 @@ class ModelSettings:
     rounds: int = 1000
     depth: int = 6
     learning_rate: float = 0.1
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 50
     seed: int = SEED
     fits_at_once: int = 8

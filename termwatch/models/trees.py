@@ -36,9 +36,9 @@ def read_nodes(spark: SparkSession, model: GBTClassificationModel, path: str) ->
 
 def with_leaves(model: GBTClassificationModel, vectors: DataFrame) -> DataFrame:
     """Replace ``features`` by ``leaves``: the leaf that the row reaches in each tree."""
-    outputs = {model.leafCol: "leaves", model.predictionCol: "", model.probabilityCol: "", model.rawPredictionCol: "_raw"}
+    outputs = {model.leafCol: "leaves", model.predictionCol: "", model.probabilityCol: ""}
     routed = model.transform(vectors, outputs)
-    return routed.withColumn("leaves", vector_to_array("leaves").cast("array<int>")).drop("features", "_raw")
+    return routed.withColumn("leaves", vector_to_array("leaves").cast("array<int>")).drop("features", "rawPrediction")
 
 
 def curve(model: GBTClassificationModel, nodes: pd.DataFrame, vectors: DataFrame, balanced: bool) -> DataFrame:

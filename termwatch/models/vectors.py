@@ -106,7 +106,8 @@ class Encoder:
         def fit_categories() -> None:
             if inputs.categories:
                 statistics = encodings.category_statistics(train, [MODEL], inputs.categories, settings.label)
-                encodings.reliable_rates(statistics, [MODEL], settings.min_category_rows).write.parquet(f"{path}/categories")
+                rates = encodings.reliable_rates(statistics, [MODEL], settings.min_category_rows)
+                rates.write.parquet(f"{path}/categories")
 
         def fit_tokens() -> None:
             if inputs.texts:

@@ -69,13 +69,12 @@ def in_order(
         following=following or {},
     )
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
+    large = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))
     rows = rows.withColumn("_one", F.lit(1))
     in_one_task = measures.over(Window.partitionBy(*keys).orderBy(*order))
     if large.isEmpty():
         return rows.withColumns(in_one_task).drop("_one")
 
-    large = checkpoint(large)
     block_count = math.ceil(large.agg(F.sum("_rows")).first()[0] / limit)
     blocks = _cut_into_blocks(attach(rows, large, keys, "left_semi"), [*keys, *order], block_count)
     small = attach(rows, large, keys, "left_anti").withColumns(in_one_task)

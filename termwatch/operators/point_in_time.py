@@ -20,6 +20,9 @@ from termwatch.operators.joins import attach
 WINDOW = ("student_id", "global_start_date", "end_date")
 CUT_OFF = ("student_id", "end_date")
 
+# Columns that splitting and training add to a feature table.
+_ADDED_LATER = ("split", "draw", "group_rows", "model")
+
 
 def distinct_windows(targets: DataFrame, bounds: Sequence[str] = WINDOW) -> DataFrame:
     """Each combination of student and bounds once, leaving out those that can match nothing."""
@@ -61,9 +64,9 @@ def calendar_parts(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
 def assemble_features(targets: DataFrame, features: DataFrame, bounds: Sequence[str] = WINDOW) -> DataFrame:
     """The observations that have features: all their own columns, made ready for a model, then those.
 
-    A column of ``targets`` that is named like a feature is kept with the suffix ``_target``.
+    A column of ``targets`` whose name is needed for another is kept with the suffix ``_target``.
     """
-    added = {name.lower() for name in features.columns} - set(bounds)
+    added = {name.lower() for name in (*features.columns, *_ADDED_LATER)} - set(bounds)
     clashes = {name: f"{name}_target" for name in targets.columns if name.lower() in added}
     rows = attach(targets.withColumnsRenamed(clashes), features, bounds)
     rows = calendar_parts(rows, ["start_date", "global_start_date"])

@@ -16,4 +16,5 @@ def merge_spells(spans: DataFrame, key: str, start: str, end: str, max_gap: Colu
     reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("_opens", F.col(start) - reach > max_gap)
     numbered = marked.withColumn("_spell", F.count_if("_opens").over(by_start))
-    return numbered.groupBy(key, "_spell").agg(F.min(start).alias(start), F.max(end).alias(end), *measures).drop("_spell")
+    spells = numbered.groupBy(key, "_spell").agg(F.min(start).alias(start), F.max(end).alias(end), *measures)
+    return spells.drop("_spell")

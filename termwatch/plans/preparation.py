@@ -19,7 +19,8 @@ def split_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that make dropouts and stayers count equally within each cohort."""
-    return encodings.balance_classes(read_records(spark, data_dir, "targets").select("target_id", "cohort", LABEL), ["cohort"])
+    labels = read_records(spark, data_dir, "targets").select("target_id", "cohort", LABEL)
+    return encodings.balance_classes(labels, ["cohort"])
 
 
 def category_label_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

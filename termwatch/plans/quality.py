@@ -24,7 +24,8 @@ def target_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's position in its cohort, from zero."""
-    numbered = targets.number_cohort_rows(read_records(spark, data_dir, "targets").select("target_id", "cohort", "student_id"))
+    rows = read_records(spark, data_dir, "targets").select("target_id", "cohort", "student_id")
+    numbered = targets.number_cohort_rows(rows)
     return numbered.select("target_id", "cohort", "id", "student_id")
 
 

@@ -34,7 +34,8 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attestation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the academic features current, counting a result once however often it is delivered."""
-    job = features.AttestationFeatures(spark, new_folder(spark, "attestation"), read_records(spark, data_dir, "targets"))
+    targets = read_records(spark, data_dir, "targets")
+    job = features.AttestationFeatures(spark, new_folder(spark, "attestation"), targets)
     return job.catch_up(_stream(spark, data_dir, "assessments"))
 
 
@@ -74,6 +75,8 @@ def stream_dropout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_models(rows, session_settings(spark), f"{path}/model").raise_on_error()
     models = ModelSet.load(spark, f"{path}/model")
     job = features.DropoutScoring(spark, path, read_records(spark, data_dir, "admissions"), models)
-    streamed = job.catch_up(_stream(spark, data_dir, "targets"))
+    # Columns beyond the declared ones are model inputs too, so the stream must carry them.
+    schema = read_records(spark, data_dir, "targets").schema
+    streamed = job.catch_up(stream_records(spark, table_path(data_dir, "targets"), "targets", schema=schema))
     in_batch = models.score(rows).select("target_id", F.col("probability").alias("batch_probability"))
     return streamed.join(in_batch, "target_id", "left")

@@ -19,10 +19,10 @@ from termwatch.sources.tables import Tables
 
 def students_with_history(records: Tables) -> DataFrame:
     """Each ``family`` with the students who occur in its source at any date."""
-    used_passes = records["swipes"].select("guid").distinct()
+    used_passes = records["swipes"].select("guid").dropna().distinct()
     sources = {
         ATTESTATION.name: records["assessments"],
-        MOVEMENT.name: records["identity_map"].select("guid", "student_id").distinct().join(used_passes, "guid", "left_semi"),
+        MOVEMENT.name: attach(records["identity_map"], used_passes, ["guid"], "left_semi"),
         STATIC.name: records["admissions"],
     }
     students = stack(rows.select(F.lit(family).alias("family"), "student_id") for family, rows in sources.items())
@@ -70,11 +70,13 @@ def coverage_funnel(records: Tables) -> DataFrame:
         .when(never_met != 0, "incomplete")
         .otherwise("kept")
     )
-    judged = windows.join(instants, ["family", "student_id"], "left").groupBy(*windows.columns).agg(outcome.alias("outcome"))
+    pairs = windows.join(instants, ["family", "student_id"], "left")
+    judged = pairs.groupBy(*windows.columns).agg(outcome.alias("outcome"))
     funnel = judged.groupBy("family", "cohort", "outcome").agg(
         F.sum("target_rows").alias("target_rows"), F.sum("dropouts").alias("dropouts")
     )
-    return funnel.withColumn("share", F.col("target_rows") / F.sum("target_rows").over(Window.partitionBy("family", "cohort")))
+    cohort_rows = F.sum("target_rows").over(Window.partitionBy("family", "cohort"))
+    return funnel.withColumn("share", F.col("target_rows") / cohort_rows)
 
 
 def boundary_audit(records: Tables) -> DataFrame:

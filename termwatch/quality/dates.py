@@ -44,13 +44,13 @@ def _findings(source: str, rows: DataFrame) -> DataFrame:
 def report_unreadable_dates(raw: Tables, path: str, strict: bool = False) -> DataFrame:
     """Save the unreadable texts and warn of them, or fail if ``strict`` and a strict column has any."""
     findings = save(unreadable_dates(raw), path)
-    raise_or_warn(findings.where("is_strict"), path, strict)
+    raise_or_warn(findings, path, strict)
     return findings
 
 
 def raise_or_warn(findings: DataFrame, path: str, strict: bool) -> None:
-    """Name an example of the ``findings`` saved under ``path``, in an error if ``strict``."""
-    example = findings.select("column_name", "bad_text").first()
+    """Name one of the saved ``findings`` outside the lenient columns: in an error if ``strict``, else a warning."""
+    example = findings.where(~F.col("column_name").isin(*LENIENT_COLUMNS)).select("column_name", "bad_text").first()
     if example is None:
         return
     message = f"unreadable dates, such as {example.bad_text!r} in {example.column_name}, are listed in {path}"

@@ -52,7 +52,11 @@ def cluster_students(identity_map: DataFrame) -> DataFrame:
     components = lowest_reachable(holders).withColumnRenamed("node", "student_id")
 
     # Each pass is counted at its lowest holder, so the counts add up over a cluster.
-    students = holders.groupBy("student_id").agg(F.count_if(F.col("student_id") == F.col("lowest_holder")).alias("passes"))
-    members = students.join(components, "student_id", "left").withColumn("cluster_id", F.coalesce("component", "student_id"))
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_students"), F.sum("passes").alias("cluster_passes"))
+    own_passes = F.count_if(F.col("student_id") == F.col("lowest_holder"))
+    students = holders.groupBy("student_id").agg(own_passes.alias("passes"))
+    cluster_id = F.coalesce("component", "student_id")
+    members = students.join(components, "student_id", "left").withColumn("cluster_id", cluster_id)
+    sizes = members.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_students"), F.sum("passes").alias("cluster_passes")
+    )
     return attach(members.select("student_id", "cluster_id"), sizes, ["cluster_id"])

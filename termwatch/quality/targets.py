@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termwatch.functions.labels import is_labelled
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
-from termwatch.operators.reshape import melt, one_row_each
+from termwatch.operators.reshape import melt
 from termwatch.session import checkpoint
 from termwatch.vocabulary import CATEGORY_COLUMNS
 
@@ -51,7 +51,9 @@ def category_drift(targets: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
     """
     values = targets.select("cohort", melt(columns, "column_name", "value", "string"))
     counts = checkpoint(values.groupBy("cohort", "column_name", "value").agg(F.count("*").alias("rows")))
-    totals = counts.groupBy("cohort", "column_name").agg(F.sum("rows").alias("all_rows"), F.count("*").alias("all_values"))
+    totals = counts.groupBy("cohort", "column_name").agg(
+        F.sum("rows").alias("all_rows"), F.count("*").alias("all_values")
+    )
     shares = attach(counts, totals, ["cohort", "column_name"]).withColumn("share", F.col("rows") / F.col("all_rows"))
 
     base = F.col("cohort").alias("base_cohort")
@@ -62,7 +64,7 @@ def category_drift(targets: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
         F.count("*").alias("seen_values"),
         F.sum("rows").alias("seen_rows"),
     )
-    pairs = totals.join(totals.select(base, "column_name"), "column_name").where(F.col("base_cohort") != F.col("cohort"))
+    pairs = totals.join(totals.select(base, "column_name"), "column_name").where("base_cohort <> cohort")
     unseen_rows = F.col("all_rows") - F.col("seen_rows")
     return pairs.join(common, pair, "left").fillna(0).select(
         *pair,

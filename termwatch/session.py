@@ -73,6 +73,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over when its cost does not show in its size."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows, such as a job's report, as a table that needs no Python worker to be read."""
     columns = StructType.fromDDL(schema)

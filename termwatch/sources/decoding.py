@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termwatch.functions.text import sorted_list
+from termwatch.session import task_count
 from termwatch.sources import csv_text, xlsx_sheet
 
 # These small modules travel with the tasks, so executors need no copy of the package.
@@ -118,10 +119,9 @@ def decode(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool = Tr
 
     whole_file = {"size_bytes": F.length("content"), "first_record": F.lit(0), "problem": F.lit(None).cast("string")}
     pieces = files.withColumns({name: value for name, value in whole_file.items() if name not in files.columns})
+    pieces = pieces.select("file_id", "folder", "file_name", "content", *whole_file)
     # Decoding costs far more than moving the bytes, so the files are dealt out evenly first.
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = pieces.select("file_id", "folder", "file_name", "content", *whole_file).repartition(tasks, "file_id", "first_record")
+    dealt = pieces.repartition(task_count(files.sparkSession), "file_id", "first_record")
     return dealt.mapInArrow(decode_batches, schema)
 
 

@@ -6,6 +6,7 @@ nothing. Each ingest saves its rows together with a report of what it had to lea
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from termwatch.functions.dates import combine_date_time, from_serial_days, parse_iso_timestamp
 from termwatch.functions.text import normalize_key, parse_integer, sorted_list
 from termwatch.operators.joins import stack
-from termwatch.quality.dates import LENIENT_COLUMNS, raise_or_warn
-from termwatch.session import side_by_side
+from termwatch.quality.dates import raise_or_warn
+from termwatch.session import side_by_side, together
 from termwatch.sources import xlsx_sheet
 from termwatch.sources.decoding import CsvLayout, Layout, WorkbookLayout, decode, file_report
 from termwatch.sources.folders import PIECE_BYTES, read_folder
@@ -24,9 +25,13 @@ from termwatch.sources.schemas import RECORD_SOURCES, SOURCES
 from termwatch.sources.stored import save
 from termwatch.sources.tables import DATE_READERS
 
+log = logging.getLogger(__name__)
+
 # Columns that describe a row's origin rather than stand in its file.
 _ORIGIN_COLUMNS = ("target_id", "cohort", "src_file", "swipe_id", "admission_id")
-FIELDS = {source: [field for field in SOURCES[source] if field.name not in _ORIGIN_COLUMNS] for source in RECORD_SOURCES}
+FIELDS = {
+    source: [field for field in SOURCES[source] if field.name not in _ORIGIN_COLUMNS] for source in RECORD_SOURCES
+}
 _HEADERS = {source: tuple(field.header or field.name for field in fields) for source, fields in FIELDS.items()}
 
 LAYOUTS: dict[str, Layout] = {
@@ -73,73 +78,82 @@ def ingest(files: DataFrame, source: str, path: str, strict: bool = False) -> In
     """
     decoded = decode_source(files, source).persist()
     try:
-        file_statuses = save(file_report(decoded), f"{path}/files")
-        surplus = decoded.where(F.col("surplus").isNotNull())
-        reports = {
-            "set_aside": surplus.select("file_id", "file_name", "row_no", F.col("surplus").alias("fields")),
-            "unreadable_dates": _unreadable_dates(decoded, source),
-        }
-        set_aside, dates = side_by_side(files.sparkSession, lambda name: save(reports[name], f"{path}/{name}"), reports)
-        raise_or_warn(dates.where(~F.col("column_name").isin(*LENIENT_COLUMNS)), f"{path}/unreadable_dates", strict)
-        rows = typed_rows(decoded, source)
+        statuses = save(file_report(decoded), f"{path}/files")
+        if skipped := statuses.where(F.col("status") != "ok").count():
+            log.warning("%d %s files were skipped; they are listed in %s/files", skipped, source, path)
+        cells = _typed_cells(decoded, source)
+        surplus = decoded.select("file_id", "file_name", "row_no", F.col("surplus").alias("fields")).dropna()
+        set_aside, dates = together(
+            files.sparkSession,
+            lambda: save(surplus, f"{path}/set_aside"),
+            lambda: save(_unreadable_dates(cells, source), f"{path}/unreadable_dates"),
+        )
+        raise_or_warn(dates, f"{path}/unreadable_dates", strict)
+        rows = _identified(cells, source)
         rows = save(_spread_extras(rows) if source == "targets" else rows, f"{path}/rows")
-        return Ingested(rows, file_statuses, set_aside, dates)
+        return Ingested(rows, statuses, set_aside, dates)
     finally:
         decoded.unpersist()
 
 
-def _texts(source: str) -> dict[str, Column]:
-    return {field.name: F.nullif(F.col("cells")[index], F.lit("")) for index, field in enumerate(FIELDS[source])}
+def typed_rows(decoded: DataFrame, source: str) -> DataFrame:
+    """The data rows with their types, each identified by its file and its number there."""
+    return _identified(_typed_cells(decoded, source), source)
 
 
-def _values(source: str) -> dict[str, Column]:
-    """Each field's typed value, null where its cell cannot be read as that type."""
-    texts, values = _texts(source), {}
-    for index, (name, data_type, _) in enumerate(FIELDS[source]):
-        text, kind = texts[name], F.substring("kinds", index + 1, 1)
-        if read := _date_readers(source).get(name):
-            values[name] = read(text)
-            if isinstance(LAYOUTS[source], WorkbookLayout):
-                values[name] = F.when(kind == xlsx_sheet.DATE, from_serial_days(text.try_cast("double"))).otherwise(read(text))
+def _date_readers(source: str) -> Mapping[str, Callable[[Column], Column]]:
+    timestamps = {field.name: parse_iso_timestamp for field in FIELDS[source] if field.data_type == "timestamp_ntz"}
+    return DATE_READERS.get(source, timestamps)
+
+
+def _typed_cells(decoded: DataFrame, source: str) -> DataFrame:
+    """A column per field, null where its cell cannot be read as its type; ``texts`` keeps the cells."""
+    cells = ", ".join(f"nullif(cells[{index}], '') AS {field.name}" for index, field in enumerate(FIELDS[source]))
+    texts = decoded.where("cells IS NOT NULL").withColumn("texts", F.expr(f"struct({cells})")).select("*", "texts.*")
+    values, readers = {}, _date_readers(source)
+    for position, (name, data_type, _) in enumerate(FIELDS[source], start=1):
+        if name == "guid":
+            values[name] = normalize_key(F.col(name))
         elif data_type in ("int", "bigint"):
-            values[name] = parse_integer(text, data_type)
+            values[name] = parse_integer(F.col(name), data_type)
         elif data_type == "double":
-            values[name] = F.when(kind != xlsx_sheet.TEXT, F.nanvl(text.try_cast("double"), F.lit(None)))
-        else:
-            values[name] = normalize_key(text) if name == "guid" else text
-    return values
+            values[name] = _number_in(name, position, xlsx_sheet.NUMBER, xlsx_sheet.DATE)
+        elif name in readers:
+            values[name] = readers[name](F.col(name))
+            if isinstance(LAYOUTS[source], WorkbookLayout):
+                days = _number_in(name, position, xlsx_sheet.DATE)
+                values[name] = F.when(days.isNull(), values[name]).otherwise(from_serial_days(days))
+    return texts.withColumns(values)
 
 
-def _date_readers(source: str) -> Mapping[str, Callable[[Column], Column]]:
-    timestamps = {field.name: parse_iso_timestamp for field in FIELDS[source] if field.data_type == "timestamp_ntz"}
-    return DATE_READERS.get(source, timestamps)
+def _number_in(name: str, position: int, *kinds: str) -> Column:
+    """The value of a workbook cell if it is stored as one of these kinds, else null."""
+    number = F.nanvl(F.col(name).try_cast("double"), F.lit(None))
+    return F.when(F.substring("kinds", position, 1).isin(*kinds), number)
 
 
-def typed_rows(decoded: DataFrame, source: str) -> DataFrame:
-    """The data rows with their types, each identified by its file and its number there."""
-    values, number = _values(source), F.col("row_no")
+def _identified(cells: DataFrame, source: str) -> DataFrame:
+    names, number = [field.name for field in FIELDS[source]], F.col("row_no")
     if source == "targets":
-        cohort = F.left("file_name", F.length("file_name") - len(LAYOUTS[source].suffix))
         extras = F.map_filter("extras", lambda header, _: header != "id")
-        values = {"id": number, "cohort": cohort, **values, "extra_columns": sorted_list(F.map_keys(extras))}
-        values["extras"] = F.transform_values(extras, lambda _, text: F.when(text != "", text))
-    elif source == "swipes":
-        texts = _texts(source)
-        values["swipe_time"] = combine_date_time(texts["swipe_date"], texts["swipe_time"])
-        values = {"record_no": number, **values}
-    else:
-        values = {"sheet_row": number.try_cast("int"), **values}
-    rows = decoded.where(F.col("cells").isNotNull()).select("file_id", *(value.alias(name) for name, value in values.items()))
-    return rows.withColumnRenamed("swipe_time", "swiped_at")
-
-
-def _unreadable_dates(decoded: DataFrame, source: str) -> DataFrame:
-    texts, values = _texts(source), _values(source)
-    names = list(_date_readers(source))
-    unread = F.array(*(F.when(values[name].isNull(), texts[name]) for name in names))
-    by_column = F.map_from_arrays(F.lit(names).cast("array<string>"), unread.cast("array<string>"))
-    found = decoded.select("file_id", "file_name", "row_no", F.explode(by_column).alias("column_name", "bad_text"))
-    return found.where(F.col("bad_text").isNotNull())
+        return cells.select(
+            "file_id",
+            number.alias("id"),
+            F.left("file_name", F.length("file_name") - len(LAYOUTS[source].suffix)).alias("cohort"),
+            *names,
+            sorted_list(F.map_keys(extras)).alias("extra_columns"),
+            F.transform_values(extras, lambda _, text: F.when(text != "", text)).alias("extras"),
+        )
+    if source == "swipes":
+        timed = cells.withColumn("swipe_time", combine_date_time(F.col("texts.swipe_date"), F.col("texts.swipe_time")))
+        return timed.select("file_id", number.alias("record_no"), *names).withColumnRenamed("swipe_time", "swiped_at")
+    return cells.select("file_id", number.try_cast("int").alias("sheet_row"), *names)
+
+
+def _unreadable_dates(cells: DataFrame, source: str) -> DataFrame:
+    unread = ", ".join(f"'{name}', if({name} IS NULL, texts.{name}, NULL)" for name in _date_readers(source))
+    listed = F.explode(F.expr(f"map({unread})").cast("map<string, string>")).alias("column_name", "bad_text")
+    return cells.select("file_id", "file_name", "row_no", listed).dropna()
 
 
 def _spread_extras(rows: DataFrame) -> DataFrame:
@@ -163,7 +177,9 @@ def as_source_records(rows: DataFrame, source: str) -> DataFrame:
     Where a source has an id, it is built from the file's id and the row's number, in that order.
     It is a decimal, because each of the two may need 64 bits.
     """
-    ids = {"targets": ("target_id", "id"), "swipes": ("swipe_id", "record_no"), "admissions": ("admission_id", "sheet_row")}
+    ids = {
+        "targets": ("target_id", "id"), "swipes": ("swipe_id", "record_no"), "admissions": ("admission_id", "sheet_row")
+    }
     if source not in ids:
         return rows
     name, number = ids[source]

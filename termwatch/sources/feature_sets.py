@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,21 @@ _CSV_OPTIONS = {
 }
 
 
+def _by_set(rows: DataFrame) -> DataFrame:
+    """Rebalancing gathers a small cohort into one file and spreads a large one over many tasks."""
+    return rows.withColumn(_SET, folder_name(F.col("cohort"))).hint("rebalance", _SET)
+
+
 @dataclass(frozen=True)
 class CohortSets:
-    """The sets of all cohorts under ``path``, replaced together or not at all."""
+    """The sets of all cohorts under ``path``, replaced together or not at all.
+
+    With ``csv_copies``, every version is also exported to a folder of the same name under ``path/csv``.
+    """
 
     spark: SparkSession
     path: str
+    csv_copies: bool = False
 
     @property
     def table(self) -> StoredTable:
@@ -43,7 +53,10 @@ class CohortSets:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the sets by those of ``rows``, and return them as read back."""
-        return self.table.replace(rows.withColumn(_SET, folder_name(F.col("cohort")))).drop(_SET)
+        saved = self.table.replace(_by_set(rows)).drop(_SET)
+        if self.csv_copies:
+            export_csv_sets(saved, f"{self.path}/csv/{posixpath.basename(self.table.location())}")
+        return saved
 
     def read(self, cohort: str | None = None, skip_damaged: bool = False) -> DataFrame:
         """All sets, or one cohort's without opening the others."""
@@ -53,8 +66,7 @@ class CohortSets:
 
 def export_csv_sets(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV files with a header to the new folder ``path``, one subfolder per cohort."""
-    sets = rows.withColumn(_SET, folder_name(F.col("cohort"))).hint("rebalance", _SET)
-    sets.write.options(**_CSV_OPTIONS).partitionBy(_SET).csv(path)
+    _by_set(rows).write.options(**_CSV_OPTIONS).partitionBy(_SET).csv(path)
 
 
 def import_csv_sets(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:

@@ -38,7 +38,10 @@ class _Version(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table under ``path`` with one writer at a time. Only ``upsert`` needs a ``key``."""
+    """A table under ``path`` with one writer at a time. Only ``upsert`` needs a ``key``.
+
+    Rows are written as they are partitioned, so gather them by ``partition_by`` to avoid small files.
+    """
 
     spark: SparkSession
     path: str
@@ -116,9 +119,6 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, whole: bool, note: Any = None) -> None:
         folder = f"{self.path}/{_VERSION}={number:010d}-{'whole' if whole else 'change'}-{uuid.uuid4().hex[:12]}"
-        if self.partition_by:
-            # Gathers small partitions into one file each and spreads large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         filesystem.write_json(self.spark, f"{folder}/{_MARKER}", {"schema": rows.schema.jsonValue(), "note": note})
 

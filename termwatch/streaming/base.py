@@ -14,6 +14,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from termwatch.operators.joins import attach
 from termwatch.session import checkpoint
@@ -25,14 +26,23 @@ from termwatch.sources.tables import as_records
 FILES_PER_BATCH = 1_000
 
 
-def stream_records(spark: SparkSession, path: str, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The typed records of the Parquet files that arrive in a folder, or of a single file."""
+def stream_records(
+    spark: SparkSession,
+    path: str,
+    source: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """The typed records of the Parquet files that arrive in a folder, or of a single file.
+
+    The files are read with the source's declared schema, unless a wider ``schema`` is given.
+    """
     pattern = filesystem.literal_pattern(path)
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a glob, so one file is named by a glob with one choice.
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(declared_schema(source)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema or declared_schema(source)).option("maxFilesPerTrigger", files_per_batch)
     return as_records(reader.parquet(pattern), source)
 
 

@@ -107,7 +107,8 @@ class AbsenceAlerts(StreamJob):
                 spells, before = with_history(spells, days), with_history(before, days)
         returned_on = F.lead("first_seen").over(Window.partitionBy("student_id").orderBy("first_seen"))
         gaps = spells.select("student_id", "last_seen", returned_on.alias("returned_on"))
-        gaps = gaps.withColumn("gap_days", F.datediff(F.coalesce("returned_on", F.lit(today).cast("date")), "last_seen"))
+        gap_end = F.coalesce("returned_on", F.lit(today).cast("date"))
+        gaps = gaps.withColumn("gap_days", F.datediff(gap_end, "last_seen"))
         store_difference(self.alerts, before, gaps.where(F.col("gap_days") > self.max_days), batch_id, note=today)
 
     def _store_spells(self, days: DataFrame, today: str | None, batch_id: int) -> None:

@@ -13,28 +13,48 @@ from termwatch.models.boosting import ModelSet
 from termwatch.models.experiments import pooled
 from termwatch.models.vectors import MODEL
 from termwatch.operators.joins import attach
-from termwatch.operators.point_in_time import WINDOW, distinct_windows, interval_join, with_history
+from termwatch.operators.point_in_time import WINDOW, assemble_features, distinct_windows, interval_join, with_history
 from termwatch.session import checkpoint
+from termwatch.sources.stored import StoredTable
 from termwatch.streaming.base import AggregateJob, StreamJob
 from termwatch.vocabulary import LABEL
 
 
 @dataclass(frozen=True)
-class AttestationFeatures(AggregateJob):
+class _FeatureJob(StreamJob):
+    """Keeps one row of features per target in the table ``current``."""
+
+    targets: DataFrame
+
+    @property
+    def current(self) -> StoredTable:
+        return self.table("current", ["target_id"])
+
+    def result(self) -> DataFrame:
+        return self.current.read()
+
+
+class AttestationFeatures(_FeatureJob):
     """The academic features of fixed ``targets`` over a stream of assessments.
 
-    The state holds every distinct result, since a repeat may come any time, and one tally per target.
+    Spark's state store remembers every distinct result, since a repeat may come at any time. The
+    new results of a batch are tallied as in the batch job and added to the stored tallies.
     """
 
-    targets: DataFrame
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return attestation.distinct_results(stream.dropna(subset=["student_id", "period"]))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        tallies = self.table("tallies", WINDOW)
+        arrived = checkpoint(attestation.window_tallies(self.targets, batch))
 
-    key = ("target_id",)
+        def touched() -> DataFrame:
+            return attach(tallies.read(), arrived.select(*WINDOW), WINDOW, "left_semi")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        results = attestation.distinct_results(stream.dropna(subset=["student_id", "period"]))
-        observation = ["target_id", "cohort"]
-        pairs = interval_join(self.targets.select(*observation, *WINDOW), results, F.col("period"))
-        return attestation.features_of_tallies(attestation.tally(pairs, observation), observation)
+        added = attestation.add_tallies(touched().unionByName(arrived)) if tallies.exists() else arrived
+        tallies.upsert(added, batch_id)
+        features = assemble_features(self.targets, attestation.features_of_tallies(touched()))
+        self.current.upsert(features.select("target_id", "cohort", *attestation.FEATURES), batch_id)
 
 
 class LatestApplication(AggregateJob):
@@ -50,7 +70,7 @@ class LatestApplication(AggregateJob):
 
 
 @dataclass(frozen=True)
-class MovementFeatures(StreamJob):
+class MovementFeatures(_FeatureJob):
     """The presence features of fixed ``targets`` over a stream of swipes.
 
     A late swipe can split any earlier dwell, so the three steps of the batch job are all stored.
@@ -58,7 +78,6 @@ class MovementFeatures(StreamJob):
     whose windows hold such a day.
     """
 
-    targets: DataFrame
     identity_map: DataFrame
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +85,7 @@ class MovementFeatures(StreamJob):
         ticks, days = self.table("ticks", partition_by=["month"]), self.table("days", day)
         arrived = movement.swipe_ticks(batch.dropna(subset=["swipe_date"]), self.identity_map)
         arrived = checkpoint(arrived.withColumn("month", F.trunc("swipe_date", "month")))
-        ticks.append(arrived, batch_id)
+        ticks.append(arrived.hint("rebalance", "month"), batch_id)
 
         touched = checkpoint(arrived.select(*day, "month").distinct())
         months = [row.month for row in touched.select("month").distinct().collect()]
@@ -76,10 +95,7 @@ class MovementFeatures(StreamJob):
         windows = interval_join(distinct_windows(self.targets), touched, midnight(F.col("swipe_date")))
         affected = attach(self.targets, windows.select(*WINDOW).distinct(), WINDOW, "left_semi")
         features = movement.features_of_days(affected, with_history(days.read(), touched))
-        self.table("current", ["target_id"]).upsert(features.select("target_id", "cohort", *movement.FEATURES), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table("current", ["target_id"]).read()
+        self.current.upsert(features.select("target_id", "cohort", *movement.FEATURES), batch_id)
 
 
 @dataclass(frozen=True)

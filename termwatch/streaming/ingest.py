@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termwatch.features.attestation import RESULT_COLUMNS
 from termwatch.operators.joins import attach, stack
-from termwatch.session import checkpoint, together
+from termwatch.session import checkpoint, task_count, together
 from termwatch.sources.decoding import file_report
 from termwatch.sources.deliveries import decode_source, typed_rows
 from termwatch.sources.stored import StoredTable
@@ -41,11 +41,14 @@ class SwipeIngest(StreamJob):
             .when(F.col("mapped").isNull(), "unmapped")
             .otherwise(ACCEPTED)
         )
-        judged = checkpoint(attach(batch, passes.distinct(), ["guid"], "left").withColumn("outcome", outcome).drop("mapped"))
+        looked_up = attach(batch, passes.distinct(), ["guid"], "left")
+        judged = checkpoint(looked_up.withColumn("outcome", outcome).drop("mapped"))
         sound = F.col("outcome") == ACCEPTED
+        # Ranges keep each date in few files, yet spread a batch that is all of one date.
+        by_date = judged.where(sound).repartitionByRange(task_count(self.spark), "swipe_date", "swipe_id")
         together(
             self.spark,
-            lambda: self.accepted.append(judged.where(sound), batch_id),
+            lambda: self.accepted.append(by_date, batch_id),
             lambda: self.quarantine.append(judged.where(~sound), batch_id),
         )
 
@@ -71,13 +74,17 @@ class WorkbookIngest(StreamJob):
         decoded = checkpoint(decode_source(batch, "assessments"))
         broken = file_report(decoded).where(F.col("status") == "broken").select("file_id", "problem")
         found = typed_rows(decoded, "assessments").groupBy(*RESULT_COLUMNS).agg(
-            F.min("file_id").alias("first_file_id"), F.count_distinct("file_id").alias("files"), F.count("*").alias("copies")
+            F.min("file_id").alias("first_file_id"),
+            F.count_distinct("file_id").alias("files"),
+            F.count("*").alias("copies"),
         )
         if self.results.exists():
             # A file arrives in one batch only, so counts of distinct files add up across batches.
             known = attach(self.results.read(), found.select(*RESULT_COLUMNS), RESULT_COLUMNS, "left_semi")
             found = known.unionByName(found).groupBy(*RESULT_COLUMNS).agg(
-                F.min("first_file_id").alias("first_file_id"), F.sum("files").alias("files"), F.sum("copies").alias("copies")
+                F.min("first_file_id").alias("first_file_id"),
+                F.sum("files").alias("files"),
+                F.sum("copies").alias("copies"),
             )
         together(
             self.spark,

@@ -14,7 +14,7 @@ from termwatch.vocabulary import GRADES, TEST_TYPES
 _STUDENTS = [2**40] * 5 + [-7, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9]
 _COHORTS = ["2023_spring"] * 4 + ["2023_Spring", "осень 2023/24 %=*", "007", ""]
 _YES_NO = ["Да", "Да", "Нет", "Нет", "да"]
-_TEXTS = ["a b  a", "b\tc\r\nd", " ", "", "ё е е", 'x, "y" \\ z', "😀 ￿ a"]
+_TEXTS = ["a b  a", "b\tc\r\nd", " ", "", "ё е\u00a0е", 'x, "y" \\ z', "😀 \uffff a"]
 _UNREADABLE = ["31.02.2023", "", " 1.3.2023", "1.3.2023\n", "1.3.23", "1.1.1899", "1.3.2023 24:00:00", "2023-03-01"]
 _DAYS = ["1.9.2022", "01.09.2022 0:00:00", "1.09.2022 0:00:01", "7.2.2023", "1.3.2023", "12.3.2023 2:30:00"]
 _DAYS += ["13.3.2023 2:29:59", "1.4.2023 10:00:00", "30.06.2023 23:59:59", "1.7.2023", "2.7.2023", "29.2.2020"]
@@ -22,16 +22,20 @@ _DAYS += ["13.3.2023 2:29:59", "1.4.2023 10:00:00", "30.06.2023 23:59:59", "1.7.
 _CHOICES = {
     "targets": {
         "student_id": [*_STUDENTS, 99],
-        "global_start_date": [datetime(2022, 9, 1)] * 4 + [datetime(2023, 3, 1), datetime(2023, 3, 11, 12), datetime(2024, 1, 1)],
-        "start_date": [datetime(2023, 2, 7), datetime(2023, 3, 1), datetime(2022, 12, 31, 23, 59, 59, 5), datetime(2025, 1, 1)],
-        "end_date": [datetime(2023, 7, 1)] * 3 + [datetime(2023, 7, 1, 0, 0, 0, 1), datetime(2023, 3, 13), datetime(2023, 3, 1)],
+        "global_start_date": [datetime(2022, 9, 1)] * 4
+        + [datetime(2023, 3, 1), datetime(2023, 3, 11, 12), datetime(2024, 1, 1)],
+        "start_date": [
+            datetime(2023, 2, 7), datetime(2023, 3, 1), datetime(2022, 12, 31, 23, 59, 59, 5), datetime(2025, 1, 1)
+        ],
+        "end_date": [datetime(2023, 7, 1)] * 3
+        + [datetime(2023, 7, 1, 0, 0, 0, 1), datetime(2023, 3, 13), datetime(2023, 3, 1)],
         "level": ["a", "a", "A", ""],
         "department": ["d1", "d2", "d2 "],
         "education_form": ["day"],
         "spec_code": ["01.03", "1.3"],
         "financing": ["budget", "contract"],
         "edu_year": [1, 2, 10],
-        "last_event": ["in", "out", "😀", "￿"],
+        "last_event": ["in", "out", "😀", "\uffff"],
         "profile": _TEXTS,
         "events": _TEXTS,
         "is_dropout": [0, 0, 0, 1, 1, 2],
@@ -55,7 +59,8 @@ _CHOICES = {
         + ["2023-02-30", "2023-3-1", "2023-03-01 ", "0000-00-00"],
         "swipe_time": ["0:00:00", "2:30:00", "02:30:00", "6:30:00", "10:30:01", "11:00:00", "23:59:59"] * 3
         + ["24:00:00", "10:00", "23:59:60"],
-        "building": ["Общежитие"] * 4 + ["Главный корпус", "Научная Библиотека", "Центр Культуры", "Спорт.Корпус", "Общежитие "],
+        "building": ["Общежитие"] * 4
+        + ["Главный корпус", "Научная Библиотека", "Центр Культуры", "Спорт.Корпус", "Общежитие "],
         "direction": ["Вход", "Выход"],
         "access": ["Разрешён"] * 5 + ["Запрещён", "Разрешен"],
     },

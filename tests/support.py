@@ -28,7 +28,9 @@ _ARROW_TYPES = {
 
 def arrow_table(source: str, rows: Sequence[Mapping]) -> pa.Table:
     """A raw source table; the columns that a row does not give are null."""
-    return pa.Table.from_pylist(rows, pa.schema((field.name, _ARROW_TYPES[field.data_type]) for field in SOURCES[source]))
+    return pa.Table.from_pylist(
+        rows, pa.schema((field.name, _ARROW_TYPES[field.data_type]) for field in SOURCES[source])
+    )
 
 
 def raw_table(spark: SparkSession, source: str, rows: Sequence[Mapping]) -> DataFrame:
@@ -85,7 +87,9 @@ def assert_same_rows(actual: DataFrame | Sequence[Mapping], expected: DataFrame
 
 def roc_auc(rows: Sequence[Mapping]) -> float:
     """By definition: the share of pairs of a dropout and a stayer that are in the right order."""
-    dropouts, stayers = (np.array([row["probability"] for row in rows if row["is_dropout"] == label]) for label in (1, 0))
+    dropouts, stayers = (
+        np.array([row["probability"] for row in rows if row["is_dropout"] == label]) for label in (1, 0)
+    )
     return float((np.sign(dropouts[:, None] - stayers[None, :]).mean() + 1) / 2)
 
 

@@ -41,7 +41,9 @@ def test_visitors(spark, data_dir):
     rows = rows_of(reports.approx_building_visitors(spark, data_dir))
     assert len(rows) == len(passes)
     sketches = daily_visitor_sketches(read_records(spark, data_dir, "swipes"))
-    march = [row | {"span": "2023-03"} for row in rows_of(visitors_between(sketches, date(2023, 3, 1), date(2023, 3, 31)))]
+    march = [
+        row | {"span": "2023-03"} for row in rows_of(visitors_between(sketches, date(2023, 3, 1), date(2023, 3, 31)))
+    ]
     assert march
     for row in rows + march:
         seen = passes[row["building_type"], row["span"]]
@@ -77,7 +79,9 @@ def test_feature_deciles(spark, data_dir):
 
 
 def test_source_profile(spark, data_dir):
-    profile = {(row["source"], row["column_name"]): row for row in rows_of(quality.approx_source_profile(spark, data_dir))}
+    profile = {
+        (row["source"], row["column_name"]): row for row in rows_of(quality.approx_source_profile(spark, data_dir))
+    }
     for source in RECORD_SOURCES:
         rows = run_sql(data_dir, f"FROM {source}")
         for name, data_type, _ in SOURCES[source]:
@@ -86,7 +90,8 @@ def test_source_profile(spark, data_dir):
             values = [value for value in values if data_type != "double" or not math.isnan(value)]
             blank = sum(not value.strip(" ") for value in values) if data_type == "string" else None
             longest = max(map(len, values), default=None) if data_type == "string" else None
-            assert [found[measure] for measure in ("row_count", "non_null", "blank", "max_length")] == [len(rows), len(values), blank, longest]
+            exact = {"row_count": len(rows), "non_null": len(values), "blank": blank, "max_length": longest}
+            assert {measure: found[measure] for measure in exact} == exact
             assert_near(found["distinct_values"], len(set(values)))
     assert not profile
 
@@ -100,7 +105,7 @@ def test_feature_set_profile(spark, odd_dir):
             expected.append({"family": family, "column_name": name, "row_count": len(rows), "non_null": filled})
     profile = rows_of(quality.feature_set_profile(spark, odd_dir))
     types = {row["column_name"]: row.pop("data_type") for row in profile}
-    assert [types[name] for name in ("end_date", "edu_year", "exam", "gpa")] == ["timestamp_ntz", "int", "bigint", "double"]
+    assert {"end_date": "timestamp_ntz", "edu_year": "int", "exam": "bigint", "gpa": "double"}.items() <= types.items()
     assert_same_rows(profile, expected)
 
 
@@ -127,6 +132,9 @@ def test_difficulty_adjusted_gpa(spark, odd_dir):
 def test_only_strict_columns_stop_a_strict_date_check(spark, tmp_path):
     results = raw_table(spark, "assessments", [{"period": "soon", "grade": "kept"}, {"period": "1.2.2023"}, {}])
     quarantine_unreadable_dates({"assessments": results}, str(tmp_path), strict=True)
-    assert [row["grade"] for row in rows_of(StoredTable(spark, f"{tmp_path}/quarantine/assessments").read())] == ["kept"]
+    quarantined = StoredTable(spark, f"{tmp_path}/quarantine/assessments").read()
+    assert [row["grade"] for row in rows_of(quarantined)] == ["kept"]
     with pytest.raises(UnreadableDateError, match="noon"):
-        quarantine_unreadable_dates({"swipes": raw_table(spark, "swipes", [{"swipe_time": "noon"}])}, str(tmp_path), strict=True)
+        quarantine_unreadable_dates(
+            {"swipes": raw_table(spark, "swipes", [{"swipe_time": "noon"}])}, str(tmp_path), strict=True
+        )

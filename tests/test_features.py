@@ -50,7 +50,9 @@ def test_attestation_counts_distinct_results_strictly_inside_the_window(targets,
     expected = dict.fromkeys(attestation.FEATURES, 0) | dict.fromkeys(ones, 1)
     expected |= {"gpa": 3.0, "zachot_gpa": 0.5, "exam": 3, "zachot": 4}
     expected |= {"not_optional_subject": 2, "not_chosen_subject_zachot": 2}
-    expected |= {"target_id": 1, "profile": " ", "start_date_month": 2, "start_date_day": 6, "global_start_date_month": 9}
+    expected |= {
+        "target_id": 1, "profile": " ", "start_date_month": 2, "start_date_day": 6, "global_start_date_month": 9
+    }
     assert only(row, expected) == expected
     assert "start_date" not in row
 

@@ -69,12 +69,19 @@ def test_elapsed_time_ignores_daylight_saving_and_rounds_down(spark):
 
 
 def test_slots_start_on_their_first_instant(spark):
-    cases = {datetime(1950, 1, 1, 7, 59, 59): datetime(1950, 1, 1, 4), datetime(2023, 3, 12, 8): datetime(2023, 3, 12, 8)}
+    cases = {
+        datetime(1950, 1, 1, 7, 59, 59): datetime(1950, 1, 1, 4), datetime(2023, 3, 12, 8): datetime(2023, 3, 12, 8)
+    }
     check(spark, lambda moment: dates.slot_start(moment, timedelta(hours=4)), "moment timestamp_ntz", cases)
 
 
 def test_points(any_mode):
-    check(any_mode, grades.exam_points, "grade string", {"отлично": 5, "неудовлетворительно": 2, "Неявка": 0, "5": 0, None: 0})
+    check(
+        any_mode,
+        grades.exam_points,
+        "grade string",
+        {"отлично": 5, "неудовлетворительно": 2, "Неявка": 0, "5": 0, None: 0},
+    )
     credits = {"зачтено": 1.0, "хорошо": 1.0, "Неявка": 0.0, "-4.5": -4.5, "4,5": None, "NaN": None, "Не выбрал": None}
     check(any_mode, grades.credit_points, "grade string", credits)
 
@@ -85,13 +92,18 @@ def test_mean_score_skips_null_and_nan(any_mode):
 
 
 def test_unlisted_buildings_are_academic(spark):
-    cases = {"Общежитие": "Hostel", "Спорт.Корпус": "Sport Complex", "Общежитие ": "Academic Building", None: "Academic Building"}
+    cases = {
+        "Общежитие": "Hostel",
+        "Спорт.Корпус": "Sport Complex",
+        "Общежитие ": "Academic Building",
+        None: "Academic Building",
+    }
     check(spark, lambda building: buildings.type_name(buildings.type_code(building)), "building string", cases)
 
 
 def test_text_functions(any_mode):
     check(any_mode, text.pad_and_concat, "a string, b string", {("x", None): "x  ", (None, None): "  "})
-    check(any_mode, text.distinct_tokens, "a string", {"b a\tb\r\nA c": ["b", "a", "A c"], " ": [], None: []})
+    check(any_mode, text.distinct_tokens, "a string", {"b a\tb\r\nA\u00a0c": ["b", "a", "A\u00a0c"], " ": [], None: []})
     integers = {"-12": -12, "007": 7, "2147483648": None, "+1": None, " 1": None, "1.0": None}
     check(any_mode, lambda value: text.parse_integer(value, "int"), "a string", integers)
 

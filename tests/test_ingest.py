@@ -58,16 +58,19 @@ def test_a_quote_inside_a_field_is_plain_text():
 
 def test_cohort_files_bind_by_header_and_number_their_records(spark, tmp_path):
     first = (
-        "﻿events,student_id,id,zone,end_date,Stream,edu_year\r\n"
+        "\ufeffevents,student_id,id,zone,end_date,Stream,edu_year\r\n"
         '"a,""b""\r\n\\",1,77,z,2023-07-01, x ,2\r\n'
         "\r\n"
         "too,2,many,fields,in,this,one,record\r\n"
         '"",1.0,,,2023-02-30,,2147483648\n'
         "short,4"
     )
-    files = delivered(spark, ("targets", "осень 1.csv", first.encode()), ("targets", "b.csv", b"student_id,cohort\n5,old\n"))
+    files = delivered(
+        spark, ("targets", "осень 1.csv", first.encode()), ("targets", "b.csv", b"student_id,cohort\n5,old\n")
+    )
     saved = ingest(files, "targets", str(tmp_path))
-    assert values(saved.rows, "id", "cohort", "student_id", "events", "end_date", "edu_year", "extra_columns", "Stream") == [
+    names = ["id", "cohort", "student_id", "events", "end_date", "edu_year", "extra_columns", "Stream"]
+    assert values(saved.rows, *names) == [
         (0, "осень 1", 1, 'a,"b"\r\n\\', datetime(2023, 7, 1), 2, "Stream,zone", " x "),
         (2, "осень 1", None, None, None, None, "Stream,zone", None),
         (3, "осень 1", 4, "short", None, None, "Stream,zone", None),
@@ -98,7 +101,9 @@ def test_assessment_workbooks_read_the_same_however_cells_are_stored(spark, tmp_
         5: [None] * 24 + [5.0, "-7", "10.1.2023", "a\r\n<b>"],
         6: [None] * 24 + [1e-7, 1.5, 44936, ""],
     }
-    saved = ingest(delivered(spark, ("assessments", "a.xlsx", workbook(sheet, shared, from_1904))), "assessments", str(tmp_path))
+    saved = ingest(
+        delivered(spark, ("assessments", "a.xlsx", workbook(sheet, shared, from_1904))), "assessments", str(tmp_path)
+    )
     assert values(saved.rows, "sheet_row", "grade", "student_id", "period", "discipline", "semester") == [
         (2, "4.5", 2**62 + 1, datetime(2023, 1, 10, 9, 30, 1), "algebra ", None),
         (5, "5", -7, datetime(2023, 1, 10), "a\r\n<b>", None),
@@ -114,7 +119,8 @@ def test_admission_workbooks_and_strict_dates(spark, tmp_path):
         5: ["2022", "85", "31.11.2002"],
     }
     files = delivered(spark, ("admissions", "a.xlsx", workbook(sheet)))
-    assert values(ingest(files, "admissions", str(tmp_path / "a")).rows, "sheet_row", "year_enrollment", "grade_1", "dob") == [
+    saved = ingest(files, "admissions", str(tmp_path / "a"))
+    assert values(saved.rows, "sheet_row", "year_enrollment", "grade_1", "dob") == [
         (4, datetime(2021, 1, 1), 85.5, datetime(2002, 8, 20)),
         (5, datetime(2022, 1, 1), None, None),
     ]
@@ -138,15 +144,22 @@ def test_the_audit_gives_every_file_a_status(spark):
         ("targets", "legacy.csv", "имя\n1".encode("windows-1251")): ("broken", None, None),
         ("swipes", "open.csv", b'GUID\n"a\n'): ("broken", None, None),
         ("swipes", "undefined.csv", b"GUID\n\x98\n"): ("broken", None, None),
-        ("swipes", "wide.csv", "Дата;Время;Корпус;Допуск\n;;;;;\n;".encode("windows-1251")): ("ok", 2, "GUID,Направление"),
+        ("swipes", "wide.csv", "Дата;Время;Корпус;Допуск\n;;;;;\n;".encode("windows-1251")): (
+            "ok", 2, "GUID,Направление"
+        ),
     }
-    assert values(audit_files(delivered(spark, *cases)), "status", "data_rows", "missing_headers") == list(cases.values())
+    audit = audit_files(delivered(spark, *cases))
+    assert values(audit, "status", "data_rows", "missing_headers") == list(cases.values())
 
 
 def test_large_logs_read_in_pieces_equal_whole_ones(spark, tmp_path):
     generator = random.Random(11)
-    buildings = ["Корпус", '"two\nlines"', '"a;""b""\r\n\n"', '5" gate', '"' + "long\n" * 90 + '"', "x;surplus", '"\n""\n"']
-    lines = [f"G{number};{generator.choice(buildings)}" + generator.choice(["\n", "\r\n", "\n\n"]) for number in range(150)]
+    buildings = [
+        "Корпус", '"two\nlines"', '"a;""b""\r\n\n"', '5" gate', '"' + "long\n" * 90 + '"', "x;surplus", '"\n""\n"'
+    ]
+    lines = [
+        f"G{number};{generator.choice(buildings)}" + generator.choice(["\n", "\r\n", "\n\n"]) for number in range(150)
+    ]
     log = ("\nGUID;Корпус\r\n" + "".join(lines) + "last;unended").encode("windows-1251")
     contents = {
         "a log+1 %.csv": log,
@@ -161,7 +174,9 @@ def test_large_logs_read_in_pieces_equal_whole_ones(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / "logs" / name).write_bytes(content)
 
-    whole = ingest(delivered(spark, *(("swipes", *file) for file in contents.items())), "swipes", str(tmp_path / "whole"))
+    whole = ingest(
+        delivered(spark, *(("swipes", *file) for file in contents.items())), "swipes", str(tmp_path / "whole")
+    )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5_000}):
         pieces = read_folders(spark, {"swipes": str(tmp_path / "logs")}, piece_bytes=130)
     cut = ingest(pieces, "swipes", str(tmp_path / "cut"))
@@ -174,7 +189,8 @@ def test_large_logs_read_in_pieces_equal_whole_ones(spark, tmp_path):
 def test_a_single_workbook_can_stand_for_a_folder(spark, tmp_path):
     (tmp_path / "passes.xlsx").write_bytes(workbook({1: ["НСИ_ИД", "ФизическоеЛицо"], 2: [1, "AB "], 3: ["x"]}))
     files = read_folders(spark, {"identity_map": str(tmp_path / "passes.xlsx")}, piece_bytes=10)
-    assert values(ingest(files, "identity_map", str(tmp_path / "out")).rows, "guid", "student_id") == [("ab ", 1), (None, None)]
+    saved = ingest(files, "identity_map", str(tmp_path / "out"))
+    assert values(saved.rows, "guid", "student_id") == [("ab ", 1), (None, None)]
 
 
 @pytest.mark.parametrize(
@@ -221,7 +237,9 @@ def test_files_give_the_same_features_as_tables(spark, tmp_path):
 
 
 def test_csv_sets_come_back_unchanged_and_bad_files_are_reported(spark, tmp_path):
-    texts = [None, "", " ", "  a  ", '"', '""', "\\", '\\"', "a,b", "\n", "\r", "a\r\nb", "007", "#", "\0", "﻿", "😀 "]
+    texts = [
+        None, "", " ", "  a  ", '"', '""', "\\", '\\"', "a,b", "\n", "\r", "a\r\nb", "007", "#", "\0", "\ufeff", "😀 "
+    ]
     numbers = [None, 0.1 + 0.2, 1e-300, -1e22]
     rows = [
         (text, number, texts[1 + number % 5], numbers[number % 4], datetime(2023, 3, 12, 2, 30, 0, number))
@@ -243,7 +261,9 @@ def test_csv_sets_come_back_unchanged_and_bad_files_are_reported(spark, tmp_path
 
     read, skipped = import_csv_sets(spark, str(folder), original.schema)
     assert read.dtypes == original.dtypes
-    assert_same_rows(read, [*rows_of(original), {"words": "x", "target_id": 99, "cohort": "c", "amount": None, "at": None}])
+    assert_same_rows(
+        read, [*rows_of(original), {"words": "x", "target_id": 99, "cohort": "c", "amount": None, "at": None}]
+    )
     assert {row["file_name"]: row["reason"].split(":")[0] for row in rows_of(skipped)} == {
         "empty.csv": "no bytes",
         "header.csv": "no rows",

@@ -68,7 +68,9 @@ def subset(rows, **wanted):
 def test_models_predict_held_out_rows_and_drop_none(fitted):
     models, _, scores = fitted
     outcomes = {each.name: (each.status, each.rounds) for each in models.outcomes}
-    assert outcomes == {"early": ("trained", 4), "поздний": ("trained", 4), "open": ("skipped", None), "stayers": ("failed", None)}
+    assert outcomes == {
+        "early": ("trained", 4), "поздний": ("trained", 4), "open": ("skipped", None), "stayers": ("failed", None)
+    }
     assert sorted(row["target_id"] for row in scores) == list(range(1_000))
     assert roc_auc(subset(scores, split="test")) > 0.8
     # A category that is unique to each row must not let the trees read the row's own label.
@@ -79,7 +81,9 @@ def test_test_labels_and_partitioning_do_not_reach_the_model(spark, fitted, tmp_
     _, rows, scores = fitted
     label = F.col("is_dropout")
     flipped = rows.withColumn("is_dropout", F.when(F.col("split") == "test", 1 - label).otherwise(label))
-    models, again = experiments.fit_cohort_models(flipped.drop("split", "model").repartition(3), SETTINGS, str(tmp_path))
+    models, again = experiments.fit_cohort_models(
+        flipped.drop("split", "model").repartition(3), SETTINGS, str(tmp_path)
+    )
     expected = [{name: row[name] for name in ("target_id", "model", "probability")} for row in scores]
     assert_same_rows(models.score(again), expected)
 
@@ -102,17 +106,23 @@ def test_a_cut_model_scores_as_its_curve_says(spark, fitted, tmp_path):
     (point,) = rows_of(models.curves_on(test, "is_dropout").where("model = 'early' AND iteration = 1"))
     models.cut({"early": 2}, str(tmp_path))
     scores = subset(rows_of(ModelSet.load(spark, str(tmp_path)).score(test, ["is_dropout"])), model="early")
-    assert (fmean(map(loss, scores)), fmean(map(is_right, scores))) == pytest.approx((point["logloss"], point["accuracy"]))
+    assert (fmean(map(loss, scores)), fmean(map(is_right, scores))) == pytest.approx(
+        (point["logloss"], point["accuracy"])
+    )
 
 
 def test_shuffling_matters_only_for_inputs_that_carry_signal(fitted):
     models, rows, scores = fitted
-    importance = rows_of(explaining.permutation_importance(models, part(rows, "test"), SETTINGS).where("model = 'early'"))
+    importance = rows_of(
+        explaining.permutation_importance(models, part(rows, "test"), SETTINGS).where("model = 'early'")
+    )
     by_name = {row["feature"]: row for row in importance}
     assert sorted(row["importance_rank"] for row in importance) == list(range(1, 8))
     assert {by_name["gpa"]["importance_rank"], by_name["events"]["importance_rank"]} <= {1, 2, 3}
     assert by_name["constant"]["shuffled_logloss"] == by_name["constant"]["base_logloss"]
-    assert by_name["gpa"]["base_logloss"] == pytest.approx(fmean(map(loss, subset(scores, model="early", split="test"))))
+    assert by_name["gpa"]["base_logloss"] == pytest.approx(
+        fmean(map(loss, subset(scores, model="early", split="test")))
+    )
 
 
 def test_contributions_add_up_to_the_score(fitted):
@@ -154,7 +164,8 @@ def test_a_set_without_the_label_is_skipped(features, tmp_path):
 
 def test_a_student_is_in_one_split_only(features, tmp_path):
     scores = rows_of(experiments.score_unseen_students(features, SETTINGS, str(tmp_path)))
-    assert Counter(split for _, split in {(row["student_id"], row["split"]) for row in scores}) == {"train": 400, "test": 100}
+    students = {(row["student_id"], row["split"]) for row in scores}
+    assert Counter(split for _, split in students) == {"train": 400, "test": 100}
     assert len(scores) == features.count()
     assert roc_auc(subset(scores, split="test")) > 0.8
 
@@ -176,15 +187,21 @@ def test_the_most_accurate_number_of_trees_is_saved(spark, features, tmp_path):
 
 
 def test_tuning_prefers_trees_that_can_use_several_inputs(spark, features, tmp_path):
-    results = rows_of(experiments.tune(features, replace(SETTINGS, rounds=1), str(tmp_path), (1, 4), (0.1,)).orderBy("depth"))
-    assert [(row["depth"], row["scored_rows"], row["is_best"]) for row in results] == [(1, 1_003, False), (4, 1_003, True)]
+    results = rows_of(
+        experiments.tune(features, replace(SETTINGS, rounds=1), str(tmp_path), (1, 4), (0.1,)).orderBy("depth")
+    )
+    assert [(row["depth"], row["scored_rows"], row["is_best"]) for row in results] == [
+        (1, 1_003, False), (4, 1_003, True)
+    ]
     assert results[1]["mean_auc"] >= results[1]["min_auc"] > 0.8
     assert ModelSet.load(spark, str(tmp_path)).classifiers[experiments.POOLED].getMaxDepth() == 4
 
 
 def test_metrics_match_their_definitions(spark):
     generator = random.Random(4)
-    rows = [("mixed", generator.choice([0, 1, None]), generator.randrange(1, 40) / 40) for _ in range(300)] + [("one", 0, 0.2)]
+    rows = [("mixed", generator.choice([0, 1, None]), generator.randrange(1, 40) / 40) for _ in range(300)] + [
+        ("one", 0, 0.2)
+    ]
     scores = small_table(spark, rows, "name string, is_dropout int, probability double")
     with session_settings(spark, {GROUP_ROWS_SETTING: 10}):
         mixed, one = rows_of(classification_metrics(scores, ["name"]).orderBy("name"))
@@ -198,8 +215,12 @@ def test_metrics_match_their_definitions(spark):
 
 def test_the_shortlist_ranks_by_risk_then_id(spark):
     rows = [(number, "c", None, number, min(number, 3) / 10) for number in range(6)] + [(9, "c", "law", 9, 0.1)]
-    scores = small_table(spark, rows, "target_id long, cohort string, department string, student_id long, probability double")
-    listed = {row["target_id"]: (row["risk_rank"], row["candidates"]) for row in rows_of(explaining.shortlist(scores, 2))}
+    scores = small_table(
+        spark, rows, "target_id long, cohort string, department string, student_id long, probability double"
+    )
+    listed = {
+        row["target_id"]: (row["risk_rank"], row["candidates"]) for row in rows_of(explaining.shortlist(scores, 2))
+    }
     assert listed == {3: (1, 6), 4: (2, 6), 9: (1, 1)}
 
 
@@ -221,13 +242,17 @@ def test_the_logistic_baseline_is_at_the_minimum(features):
 
 def presence(spark, counts):
     rows = [(number, "c", *point) for number, point in enumerate(counts)]
-    return small_table(spark, rows, ", ".join(["target_id long, cohort string", *(f"{name} long" for name in COUNT_FEATURES)]))
+    return small_table(
+        spark, rows, ", ".join(["target_id long, cohort string", *(f"{name} long" for name in COUNT_FEATURES)])
+    )
 
 
 def test_segments_recover_planted_patterns_and_repeat(spark):
     generator = random.Random(6)
     planted = [pattern for pattern, size in enumerate([60, 50, 40, 30, 20]) for _ in range(size)]
-    table = presence(spark, [[generator.randrange(5) + 50 * (axis == pattern) for axis in range(6)] for pattern in planted])
+    table = presence(
+        spark, [[generator.randrange(5) + 50 * (axis == pattern) for axis in range(6)] for pattern in planted]
+    )
     found, means = segments.find_segments(table)
     rows = rows_of(found.orderBy("target_id"))
     assert [row["segment"] for row in rows] == planted

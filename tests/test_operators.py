@@ -20,7 +20,9 @@ from tests.support import assert_same_rows, rows_of, session_settings
 def test_in_order_equals_a_sort_whether_or_not_groups_are_split(spark, group_rows):
     generator = random.Random(3)
     keys = ["hot"] * 6 + [None] * 4 + ["warm"] * 3 + list("abcdefg")
-    rows = [(generator.choice(keys), at, generator.randrange(9), generator.choice(["x", "y", None])) for at in range(300)]
+    rows = [
+        (generator.choice(keys), at, generator.randrange(9), generator.choice(["x", "y", None])) for at in range(300)
+    ]
     groups, expected = defaultdict(list), []
     for row in reversed(rows):
         groups[row[0]].append(row)
@@ -48,7 +50,8 @@ def test_in_order_equals_a_sort_whether_or_not_groups_are_split(spark, group_row
 def test_attach_matches_null_keys(spark):
     rows = small_table(spark, [(1, "a"), (2, None), (3, "z")], "id int, key string")
     lookup = small_table(spark, [("a", 10), (None, 20)], "key string, value int")
-    assert {row["id"]: row["value"] for row in rows_of(attach(rows, lookup, ["key"], "left"))} == {1: 10, 2: 20, 3: None}
+    attached = rows_of(attach(rows, lookup, ["key"], "left"))
+    assert {row["id"]: row["value"] for row in attached} == {1: 10, 2: 20, 3: None}
 
 
 def test_stack_aligns_by_name_and_keeps_repeats(spark):
@@ -57,7 +60,9 @@ def test_stack_aligns_by_name_and_keeps_repeats(spark):
 
 
 def cohorts(spark, sizes):
-    return small_table(spark, [(f"n{size}", row) for size in sizes for row in range(size)], "cohort string, target_id long")
+    return small_table(
+        spark, [(f"n{size}", row) for size in sizes for row in range(size)], "cohort string, target_id long"
+    )
 
 
 def held_out(rows):
@@ -119,6 +124,8 @@ def test_medians_are_exact(spark):
 
 
 def test_spells_merge_across_contained_spans_and_exact_gaps(spark):
-    spans = small_table(spark, [("a", 0, 20), ("a", 2, 3), ("a", 24, 24), ("a", 29, 30), ("b", 21, 22)], "key string, lo int, hi int")
+    spans = small_table(
+        spark, [("a", 0, 20), ("a", 2, 3), ("a", 24, 24), ("a", 29, 30), ("b", 21, 22)], "key string, lo int, hi int"
+    )
     merged = merge_spells(spans, "key", "lo", "hi", F.lit(4), F.count("*").alias("spans"))
     assert {tuple(row.values()) for row in rows_of(merged)} == {("a", 0, 24, 3), ("a", 29, 30, 1), ("b", 21, 22, 1)}

@@ -12,6 +12,7 @@ from termwatch.models.boosting import ModelSet
 from termwatch.models.settings import ModelSettings
 from termwatch.plans import sql
 from termwatch.quality.dates import UnreadableDateError
+from termwatch.sources.feature_sets import import_csv_sets
 from termwatch.stages import workflow
 from termwatch.stages.config import Config
 from termwatch.stages.featurize import featurize
@@ -51,7 +52,9 @@ def test_the_stages_resume_and_report_what_they_saved(spark, odd_dir, tmp_path):
         assert_same_rows(train_rows + test_rows, [row for row in features if set_sizes[row["cohort"]] > 1])
         for cohort, size in cohorts.items():
             key, own = (family, cohort), [row for row in features if row["cohort"] == cohort]
-            counts = [size, len(own), len({row["student_id"] for row in own}), sum(row["is_dropout"] == 1 for row in own)]
+            counts = [
+                size, len(own), len({row["student_id"] for row in own}), sum(row["is_dropout"] == 1 for row in own)
+            ]
             assert [built[key][name] for name in ("target_rows", "feature_rows", "students", "dropouts")] == counts
             held_out = math.ceil(len(own) / 5) if len(own) > 1 else 0
             assert divided[key]["test_rows"] == saved[key]["test_rows"] == held_out
@@ -68,10 +71,11 @@ def test_the_stages_resume_and_report_what_they_saved(spark, odd_dir, tmp_path):
 
 
 def test_a_rerun_replaces_the_sets_and_outdates_later_stages(spark, small_dir, tmp_path):
-    config = Config(str(tmp_path), tables=small_dir, families=("static",))
+    config = Config(str(tmp_path), tables=small_dir, families=("static",), csv_copies=True)
     outputs = Outputs(spark, config)
     workflow.run(spark, config, until="split")
-    first = rows_of(outputs.sets("features", "static").read())
+    first = outputs.sets("features", "static").read()
+    assert_same_rows(import_csv_sets(spark, f"{tmp_path}/features/static/csv", first.schema)[0], first)
     assert workflow.run(spark, replace(config, seed=1), until="split") == ["split"]
     featurize(spark, config)
     assert_same_rows(outputs.sets("features", "static").read(), first)
@@ -126,7 +130,8 @@ def test_the_example_configuration_shows_the_defaults():
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"tables": "a", "file_table": "b"}, {"tables": "a", "families": ("x",)}, {"folders": {"targets": "a"}}]
+    "options",
+    [{}, {"tables": "a", "file_table": "b"}, {"tables": "a", "families": ("x",)}, {"folders": {"targets": "a"}}],
 )
 def test_impossible_configurations_are_refused(options):
     with pytest.raises(ValueError):

@@ -27,7 +27,9 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
         table.read()
     first = table.replace(pairs(spark, [("a", 1)]))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stop")).otherwise("b").alias("key")))
+        table.replace(
+            spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stop")).otherwise("b").alias("key"))
+        )
     assert content(table.read()) == {"a": 1}
 
     assert content(table.replace(pairs(spark, []))) == {}

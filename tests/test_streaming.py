@@ -73,7 +73,9 @@ def test_order_batches_and_stops_do_not_matter(spark, odd_dir, tmp_path, feed, n
 
 
 def test_an_alert_opens_grows_closes_and_is_withdrawn(spark, tmp_path):
-    job = campus.AbsenceAlerts(spark, str(tmp_path / "job"), records(spark, "identity_map", [{"guid": "A", "student_id": 1}]))
+    job = campus.AbsenceAlerts(
+        spark, str(tmp_path / "job"), records(spark, "identity_map", [{"guid": "A", "student_id": 1}])
+    )
     steps = [
         ([("a", "01"), ("staff", "15")], []),
         ([("staff", "16")], [(False, 15)]),
@@ -98,7 +100,11 @@ def test_workbooks_merge_into_distinct_results(spark, medium_dir, tmp_path, feed
     files = pq.read_table(f"{medium_dir}/export_files.parquet").to_pylist()
     job = ingest.WorkbookIngest(spark, str(tmp_path / "job"))
     assert_same_rows(feed(job, "export_files", files), expected)
-    broken = [file for file in files if file["folder"] == "assessments" and not zipfile.is_zipfile(io.BytesIO(file["content"]))]
+    broken = [
+        file
+        for file in files
+        if file["folder"] == "assessments" and not zipfile.is_zipfile(io.BytesIO(file["content"]))
+    ]
     assert_same_rows(job.quarantine.read().drop("problem"), broken)
 
 
@@ -106,4 +112,6 @@ def test_streamed_scores_equal_batch_scores(spark, odd_dir, tmp_path, feed):
     rows = checkpoint(pooled(family_table(spark, odd_dir, STATIC)))
     models = fit_models(rows, ModelSettings(rounds=2), str(tmp_path / "model"))
     job = features.DropoutScoring(spark, str(tmp_path / "job"), *read_each(spark, odd_dir, "admissions"), models)
-    assert_same_rows(feed(job, "targets", odd_tables()["targets"]), models.score(rows, ["cohort", "is_dropout"]).drop("model"))
+    assert_same_rows(
+        feed(job, "targets", odd_tables()["targets"]), models.score(rows, ["cohort", "is_dropout"]).drop("model")
+    )

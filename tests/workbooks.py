@@ -11,7 +11,8 @@ from zipfile import ZipFile
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _STYLES = f"""<styleSheet {_MAIN}>
-    <numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/><numFmt numFmtId="165" formatCode='0" days"'/></numFmts>
+    <numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/>
+             <numFmt numFmtId="165" formatCode='0" days"'/></numFmts>
     <cellXfs><xf numFmtId="165"/><xf numFmtId="14"/><xf numFmtId="164"/></cellXfs></styleSheet>"""
 
 
@@ -20,8 +21,10 @@ class Markup(str):
 
 
 def _relations(links: Mapping[str, tuple[str, str]]) -> str:
-    items = "".join(f'<Relationship Id="{key}" Type="{_KINDS}/{kind}" Target="{to}"/>' for key, (kind, to) in links.items())
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    items = "".join(
+        f'<Relationship Id="{key}" Type="{_KINDS}/{kind}" Target="{to}"/>' for key, (kind, to) in links.items()
+    )
+    return f"<Relationships {_PACKAGE}>{items}</Relationships>"
 
 
 def workbook(rows: Mapping[int, Sequence], shared: bool = True, from_1904: bool = False) -> bytes:
@@ -34,19 +37,21 @@ def workbook(rows: Mapping[int, Sequence], shared: bool = True, from_1904: bool
             return f'<c r="{address}" s="{1 + row % 2}"><v>{(value - epoch) / timedelta(days=1)}</v></c>'
         if not isinstance(value, str):
             return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
-        item = value if isinstance(value, Markup) else f"<t>{escape(value, {chr(13): '_x000D_', chr(0xFFFF): '_xFFFF_'})}</t>"
+        item = value if isinstance(value, Markup) else f"<t>{escape(value, _ESCAPES)}</t>"
         if not shared:
             return f'<c r="{address}" t="inlineStr"><is>{item}</is></c>'
         strings.append(f"<si>{item}</si>")
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     data = "".join(
-        f'<row r="{row}">{"".join(cell(row, *each) for each in enumerate(values))}</row>' for row, values in rows.items()
+        f'<row r="{row}">{"".join(cell(row, *each) for each in enumerate(values))}</row>'
+        for row, values in rows.items()
     )
     parts = {
         "_rels/.rels": _relations({"book": ("officeDocument", "xl/workbook.xml")}),
         "xl/workbook.xml": f"""<workbook {_MAIN} xmlns:r="{_KINDS}"><workbookPr date1904="{int(from_1904)}"/><sheets>
-            <sheet name="data" sheetId="2" r:id="data"/><sheet name="notes" sheetId="1" r:id="notes"/></sheets></workbook>""",
+            <sheet name="data" sheetId="2" r:id="data"/><sheet name="notes" sheetId="1" r:id="notes"/>
+            </sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": _relations(
             {
                 "notes": ("worksheet", "worksheets/sheet1.xml"),
