@@ -9,6 +9,8 @@ from xml.sax.saxutils import escape
 from zipfile import ZipFile
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
+_ESCAPES = {"\r": "_x000D_", "\uffff": "_xFFFF_"}
 _KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _STYLES = f"""<styleSheet {_MAIN}>
     <numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/>
