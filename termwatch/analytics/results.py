@@ -10,10 +10,11 @@ from termwatch.functions.grades import is_failing, is_passing
 from termwatch.operators.joins import attach
 from termwatch.operators.point_in_time import WINDOW, distinct_windows, interval_join
 from termwatch.operators.ranking import distribution
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 from termwatch.vocabulary import ABSENT
 
-_TURNS_PER_CHECKPOINT = 2
+# Turns within one plan share their shuffles of the exams; a cut after this many keeps plans small.
+_TURNS_PER_PLAN = 5
 
 
 def exam_totals(assessments: DataFrame, *keys: str) -> DataFrame:
@@ -85,7 +86,7 @@ def academic_debts(targets: DataFrame, assessments: DataFrame) -> DataFrame:
 def peer_ranks(attestation: DataFrame) -> DataFrame:
     """Rank the ``gpa`` of academic feature rows among those of the same cohort, speciality and year."""
     peers = ["cohort", "spec_code", "edu_year"]
-    rows = checkpoint(attestation.select("target_id", *peers, "gpa"))
+    rows = materialize(attestation.select("target_id", *peers, "gpa"))
     ranks = distribution(rows, peers, "gpa").select(
         *peers,
         "gpa",
@@ -111,7 +112,7 @@ def discipline_failure_rates(assessments: DataFrame) -> DataFrame:
         F.count("student_id").alias("students"),
         F.count(F.when(F.col("failures") > 0, F.col("student_id"))).alias("failing_students"),
     )
-    rates = checkpoint(totals.withColumn("failure_rate", F.col("failures") / F.col("results")))
+    rates = materialize(totals.withColumn("failure_rate", F.col("failures") / F.col("results")))
     ranks = distribution(rates, ["study_year"], "failure_rate")
     ranks = ranks.select("study_year", "failure_rate", (F.col("above") + 1).alias("failure_rank"))
     return attach(rates, ranks, ["study_year", "failure_rate"])
@@ -124,7 +125,7 @@ def adjust_for_difficulty(assessments: DataFrame, turns: int = 10) -> tuple[Data
     """
     if turns < 1:
         raise ValueError("turns must be at least 1")
-    taken = checkpoint(exam_totals(assessments, "student_id", "discipline"))
+    taken = materialize(exam_totals(assessments, "student_id", "discipline"))
 
     def mean_without(effect: str) -> Column:
         return F.sum(F.col("points") - F.col("exams") * F.col(effect)) / F.sum("exams")
@@ -135,7 +136,7 @@ def adjust_for_difficulty(assessments: DataFrame, turns: int = 10) -> tuple[Data
     levels = students.select("student_id", F.col("gpa").alias("level"))
     for turn in range(1, turns + 1):
         ease = attach(taken, levels, ["student_id"]).groupBy("discipline").agg(mean_without("level").alias("ease"))
-        if turn % _TURNS_PER_CHECKPOINT == 0 or turn == turns:
-            ease = checkpoint(ease)
+        if turn % _TURNS_PER_PLAN == 0 or turn == turns:
+            ease = materialize(ease)
         levels = attach(taken, ease, ["discipline"]).groupBy("student_id").agg(mean_without("ease").alias("level"))
     return students.join(levels.withColumnRenamed("level", "adjusted_gpa"), "student_id"), ease

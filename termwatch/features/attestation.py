@@ -16,7 +16,7 @@ from termwatch.functions.sql import expressions
 from termwatch.functions.text import look_up
 from termwatch.operators.joins import attach
 from termwatch.operators.point_in_time import WINDOW, assemble_features, distinct_windows, interval_join
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 from termwatch.sources.schemas import SOURCES
 from termwatch.vocabulary import CREDIT, GRADES, NO, TEST_TYPES, YES
 
@@ -126,7 +126,7 @@ def discovered_type_counts(targets: DataFrame, assessments: DataFrame) -> DataFr
     """Results per observation for every type that its cohort has, listed or not; 0 where none."""
     typed = assessments.where(F.col("test_type").isNotNull())
     per_window = results_per_window(targets, typed, ["test_type"], F.count("*").alias("results"))
-    counts = checkpoint(attach(targets.select("target_id", "cohort", *WINDOW), per_window, WINDOW).drop(*WINDOW))
+    counts = materialize(attach(targets.select("target_id", "cohort", *WINDOW), per_window, WINDOW).drop(*WINDOW))
     cohort_types = counts.select("cohort", "test_type").distinct()
     cells = counts.select("target_id", "cohort").distinct().join(cohort_types, "cohort")
     listed_as = look_up(F.col("test_type"), TEST_TYPES)

@@ -1,222 +1,46 @@
-"""Fitting, saving, loading and applying sets of class-balanced boosted-tree classifiers.
+"""Fitting sets of class-balanced boosted-tree classifiers.
 
-A set has one model per value of the column ``model``: a cohort, a fold, or one name for all rows.
 Encodings for the whole set come from the same few passes over the data. Each model is then a
 distributed ``pyspark.ml`` fit of its own, and several fits run side by side.
-
-On disk, every run has a folder of its own that counts once its manifest is written::
-
-    <path>/run-000000-<id>/manifest.json
-                           encodings/categories, encodings/tokens
-                           models/<name>/trees, models/<name>/curve
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.functions.text import folder_name
 from termwatch.models import trees
+from termwatch.models.saved import CURVE_FORMAT, ModelSet, new_run
 from termwatch.models.settings import ModelSettings
-from termwatch.models.vectors import MODEL, Encoder, Inputs, Vectors
-from termwatch.operators.joins import stack
-from termwatch.session import shared_folder, side_by_side, small_table
-from termwatch.sources import filesystem
+from termwatch.models.train_sets import FAILED, TRAINED, TrainSet, list_train_sets
+from termwatch.models.vectors import MODEL, Encoder, Vectors
+from termwatch.session import shared_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
-TRAINED, SKIPPED, FAILED = "trained", "skipped", "failed"
-
-# Every model is a Spark job of its own; more than this many call for pooling the cohorts instead.
-MAX_MODELS = 10_000
-
-_MANIFEST = "manifest.json"
-_CURVE = "iteration int, accuracy double, logloss double"
-_TSV = {"sep": "\t", "header": "true", "extension": "tsv"}
-
 # A small train set lowers the least size of a leaf, so that it can still have this many leaves.
 _LEAVES_OF_SMALL_SETS = 10
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """One train set and what became of its model."""
-
-    name: str
-    folder: str
-    train_rows: int
-    dropouts: int
-    stayers: int
-    status: str = SKIPPED
-    reason: str | None = "no labelled rows"
-    rounds: int | None = None
-
-    @property
-    def labelled_rows(self) -> int:
-        return self.dropouts + self.stayers
-
-    @property
-    def has_both_classes(self) -> bool:
-        return self.dropouts > 0 and self.stayers > 0
-
-    def weighted(self, vectors: Vectors) -> DataFrame:
-        """This set's vectors, with a ``weight`` of the larger class's size over the row's own class's."""
-        weight = f"{max(self.dropouts, self.stayers)} / if(label = 1, {self.dropouts}, {self.stayers})"
-        return vectors.of(self.name).withColumn("weight", F.expr(weight))
-
-
-def train_sets(train: DataFrame, label: str) -> list[Outcome]:
-    """The size and class counts of each model's rows, not fitted yet."""
-    counts = F.count("*"), F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)
-    sizes = train.groupBy(MODEL).agg(folder_name(F.col(MODEL)), *counts).orderBy(MODEL).head(MAX_MODELS + 1)
-    if len(sizes) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} train sets; pool them into fewer models")
-    return [Outcome(*size) for size in sizes]
-
-
-@dataclass(frozen=True)
-class ModelSet:
-    """Saved models that share one encoder."""
-
-    spark: SparkSession
-    folder: str
-    encoder: Encoder
-    outcomes: Sequence[Outcome]
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ModelSet:
-        """The newest finished run under ``path``."""
-        run = latest_run(spark, path)
-        if run is None:
-            raise FileNotFoundError(f"no models have been saved under {path}")
-        folder = f"{path}/{run}"
-        manifest = filesystem.read_json(spark, f"{folder}/{_MANIFEST}")
-        encoder = Encoder(spark, manifest["encodings"] or f"{folder}/encodings", Inputs(**manifest["inputs"]))
-        return cls(spark, folder, encoder, [Outcome(**outcome) for outcome in manifest["models"]])
-
-    def commit(self) -> ModelSet:
-        """Write the manifest, which makes this run the one that ``load`` finds."""
-        elsewhere = None if self.encoder.path == f"{self.folder}/encodings" else self.encoder.path
-        manifest = {
-            "inputs": asdict(self.encoder.inputs), "encodings": elsewhere, "models": list(map(asdict, self.outcomes))
-        }
-        filesystem.write_json(self.spark, f"{self.folder}/{_MANIFEST}", manifest)
-        return self
-
-    def raise_on_error(self) -> ModelSet:
-        """Fail if a fit broke down, for callers whose result would otherwise silently lack its rows."""
-        for each in self.outcomes:
-            if each.status == FAILED and each.has_both_classes:
-                raise RuntimeError(f"fitting the model {each.name!r} failed: {each.reason}")
-        return self
-
-    @cached_property
-    def folders(self) -> dict[str, str]:
-        """The folder of each trained model, by name."""
-        return {each.name: f"{self.folder}/models/{each.folder}" for each in self.outcomes if each.status == TRAINED}
-
-    @cached_property
-    def classifiers(self) -> dict[str, GBTClassificationModel]:
-        """The trained models, always as read back from disk."""
-        return self._each(lambda name: GBTClassificationModel.load(f"{self.folders[name]}/trees"))
-
-    def nodes(self, name: str) -> pd.DataFrame:
-        """The nodes of one model's trees."""
-        return trees.read_nodes(self.spark, self.classifiers[name], f"{self.folders[name]}/trees")
-
-    def report(self) -> DataFrame:
-        """One row per train set: its size, its status, the reason if untrained, and the rounds run."""
-        rows = [(each.name, each.train_rows, each.status, each.reason, each.rounds) for each in self.outcomes]
-        return small_table(
-            self.spark, rows, f"{MODEL} string, train_rows bigint, status string, reason string, rounds int"
-        )
-
-    def with_model(self, rows: DataFrame) -> DataFrame:
-        """The rows whose model is trained."""
-        return rows.where(F.col(MODEL).isin(list(self.folders)))
-
-    def score(self, rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
-        """``target_id``, ``model``, the ``kept`` columns and the ``probability`` of dropout.
-
-        Rows whose model is not trained are left out; nulls and unseen values drop no row.
-        """
-        return self.predict(Vectors.write(self.encoder.encode(self.with_model(rows), kept)))
-
-    def predict(self, vectors: Vectors) -> DataFrame:
-        """Replace the vectors by the ``probability`` that each row's own model gives."""
-        if not self.classifiers:
-            return vectors.of("").limit(0).drop("features").withColumn("probability", F.lit(None).cast("double"))
-        scored = stack(model.transform(vectors.of(name)) for name, model in self.classifiers.items())
-        probability = vector_to_array("probability")[1]
-        return scored.withColumn("probability", probability).drop("features", "rawPrediction", "prediction")
-
-    def training_curves(self) -> DataFrame:
-        """The class-balanced accuracy and log loss after every round, as saved beside the models."""
-        reader = self.spark.read.schema(_CURVE).options(**_TSV)
-        return self._stack_curves({name: reader.csv(f"{folder}/curve") for name, folder in self.folders.items()})
-
-    def curves_on(self, rows: DataFrame, label: str) -> DataFrame:
-        """The plain accuracy and log loss on other labelled ``rows`` after every round."""
-        vectors = self.encoder.labelled_vectors(self.with_model(rows), label)
-        models = self.classifiers
-        return self._stack_curves(
-            self._each(lambda name: trees.curve(models[name], self.nodes(name), vectors.of(name), balanced=False))
-        )
-
-    def cut(self, rounds: Mapping[str, int], path: str) -> ModelSet:
-        """Save a new run under ``path`` in which each model keeps only its first ``rounds`` trees."""
-        outcomes = [replace(each, rounds=rounds.get(each.name, each.rounds)) for each in self.outcomes]
-        shorter, models = ModelSet(self.spark, _new_run(self.spark, path), self.encoder, outcomes), self.classifiers
-        kept = {each.name: each.rounds for each in outcomes}
-
-        def save_cut(name: str) -> None:
-            trees.first_rounds(self.spark, models[name], kept[name]).save(f"{shorter.folders[name]}/trees")
-
-        self._each(save_cut)
-        return shorter.commit()
-
-    def _each(self, job: Callable[[str], object]) -> dict:
-        return dict(zip(self.folders, side_by_side(self.spark, job, self.folders)))
-
-    def _stack_curves(self, curves: Mapping[str, DataFrame]) -> DataFrame:
-        none = small_table(self.spark, [], f"{MODEL} string, {_CURVE}")
-        return stack([none, *(curve.withColumn(MODEL, F.lit(name)) for name, curve in curves.items())])
-
-
-def latest_run(spark: SparkSession, path: str) -> str | None:
-    """The name of the newest finished run under ``path``."""
-    return max(filesystem.folders_holding(spark, path, _MANIFEST), default=None)
-
-
-def _new_run(spark: SparkSession, path: str) -> str:
-    latest = latest_run(spark, path)
-    number = int(latest.split("-")[1]) + 1 if latest else 0
-    return f"{path}/run-{number:06d}-{uuid.uuid4().hex[:12]}"
-
-
 @dataclass(frozen=True)
 class TrainingData:
     """Encoded train sets, on which any number of tree settings can be tried."""
 
     encoder: Encoder
     vectors: Vectors
-    sets: Sequence[Outcome]
+    sets: Sequence[TrainSet]
 
     @classmethod
     def prepare(cls, train: DataFrame, settings: ModelSettings, encodings_path: str) -> TrainingData:
+        """Fit and save the encodings of the sets that hold both labels, and encode their labelled rows."""
         if settings.label not in train.columns:
             train = train.withColumn(settings.label, F.lit(None).cast("int"))
-        sets = train_sets(train, settings.label)
+        sets = list_train_sets(train, settings.label)
         usable = train.where(F.col(MODEL).isin([each.name for each in sets if each.has_both_classes]))
         encoder = Encoder.fit(usable, settings, encodings_path)
         return cls(encoder, encoder.labelled_vectors(usable, settings.label), sets)
@@ -227,7 +51,7 @@ class TrainingData:
         # Long fits cut their lineage in the session's checkpoint folder.
         shared_folder(spark)
 
-        def attempt(train_set: Outcome) -> Outcome:
+        def attempt(train_set: TrainSet) -> TrainSet:
             if train_set.labelled_rows == 0:
                 return train_set
             if not train_set.has_both_classes:
@@ -244,7 +68,7 @@ class TrainingData:
             log.info("model %r: %s (%s)", each.name, each.status, each.reason or f"{each.rounds} rounds")
         return ModelSet(spark, folder, self.encoder, outcomes).commit()
 
-    def _fit_one(self, train_set: Outcome, settings: ModelSettings, folder: str, with_curve: bool) -> int:
+    def _fit_one(self, train_set: TrainSet, settings: ModelSettings, folder: str, with_curve: bool) -> int:
         small_leaf = train_set.labelled_rows // _LEAVES_OF_SMALL_SETS
         estimator = GBTClassifier(
             weightCol="weight",
@@ -261,7 +85,7 @@ class TrainingData:
         if with_curve:
             nodes = trees.read_nodes(self.encoder.spark, model, f"{folder}/trees")
             curve = trees.curve(model, nodes, vectors, balanced=True)
-            curve.coalesce(1).sortWithinPartitions("iteration").write.options(**_TSV).csv(f"{folder}/curve")
+            curve.coalesce(1).sortWithinPartitions("iteration").write.options(**CURVE_FORMAT).csv(f"{folder}/curve")
         return model.getNumTrees
 
 
@@ -270,5 +94,5 @@ def fit_models(train: DataFrame, settings: ModelSettings, path: str, with_curves
 
     ``target_id`` must be unique within a model's rows.
     """
-    folder = _new_run(train.sparkSession, path)
+    folder = new_run(train.sparkSession, path)
     return TrainingData.prepare(train, settings, f"{folder}/encodings").fit(settings, folder, with_curves)

@@ -17,7 +17,7 @@ from termwatch.functions.text import distinct_tokens
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
 from termwatch.operators.reshape import melt
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 from termwatch.vocabulary import LABEL
 
 # The dropout rate assumed for a category never seen. It weighs as much as one row.
@@ -34,13 +34,13 @@ def balance_classes(rows: DataFrame, groups: Sequence[str], label: str = LABEL)
     labelled = rows.where(is_labelled(label))
     classes = labelled.groupBy(*groups, label).agg(F.count("*").alias("class_rows"))
     weight = F.max("class_rows").over(Window.partitionBy(*groups)) / F.col("class_rows")
-    return attach(labelled, classes.withColumn("weight", weight), [*groups, label])
+    return attach(labelled, materialize(classes.withColumn("weight", weight)), [*groups, label])
 
 
 def number_by_frequency(counts: DataFrame, groups: Sequence[str], value: str, index: str) -> DataFrame:
     """Number each column's values from 0: the commonest first, then by code point, null last."""
     order = [F.desc("row_count"), F.asc_nulls_last(value)]
-    numbered = in_order(checkpoint(counts), [*groups, "column_name"], order, position=index)
+    numbered = in_order(materialize(counts), [*groups, "column_name"], order, position=index)
     return numbered.withColumn(index, F.col(index).cast("int"))
 
 

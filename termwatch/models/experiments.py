@@ -1,6 +1,6 @@
 """Ways of training and testing a dropout model on a feature table.
 
-Each takes a table that is saved or checkpointed already, because it reads it several times.
+Each takes a table that is saved or materialized already, because it reads it several times.
 """
 
 from __future__ import annotations
@@ -13,32 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.labels import is_labelled
-from termwatch.models.boosting import MAX_MODELS, ModelSet, TrainingData, fit_models
+from termwatch.models.boosting import TrainingData, fit_models
 from termwatch.models.metrics import classification_metrics, predicts_dropout
+from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
+from termwatch.models.train_sets import MAX_MODELS, per_cohort, pooled
 from termwatch.models.vectors import MODEL, Vectors
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.splitting import deal_folds, part, split_rows
-from termwatch.session import checkpoint, new_folder, side_by_side, small_table
-
-POOLED = "all_cohorts"
-
-
-def per_cohort(rows: DataFrame) -> DataFrame:
-    """Assign each row to the model of its cohort."""
-    return rows.withColumn(MODEL, F.col("cohort"))
-
-
-def pooled(rows: DataFrame) -> DataFrame:
-    """Assign all rows to one model."""
-    return rows.withColumn(MODEL, F.lit(POOLED))
+from termwatch.session import materialize, new_folder, side_by_side, small_table
 
 
 def fit_cohort_models(
     features: DataFrame, settings: ModelSettings, path: str, with_curves: bool = False
 ) -> tuple[ModelSet, DataFrame]:
     """Split every cohort and fit a model on its train rows. Returns the models and the split rows."""
-    rows = checkpoint(per_cohort(split_rows(features, seed=settings.seed)))
+    rows = materialize(per_cohort(split_rows(features, seed=settings.seed)))
     return fit_models(part(rows, "train"), settings, path, with_curves).raise_on_error(), rows
 
 
@@ -51,8 +41,8 @@ def score_cohort_splits(features: DataFrame, settings: ModelSettings, path: str)
 
 def score_unseen_students(features: DataFrame, settings: ModelSettings, path: str) -> DataFrame:
     """Fit one model on all cohorts and score every row; all rows of a student share one split."""
-    students = split_rows(checkpoint(features.select("student_id").distinct()), (), "student_id", seed=settings.seed)
-    rows = checkpoint(pooled(attach(features, students, ["student_id"])))
+    students = split_rows(materialize(features.select("student_id").distinct()), (), "student_id", seed=settings.seed)
+    rows = materialize(pooled(attach(features, students, ["student_id"])))
     models = fit_models(part(rows, "train"), settings, path).raise_on_error()
     return models.score(rows, ["cohort", "student_id", settings.label, "split"]).drop(MODEL)
 
@@ -80,7 +70,7 @@ def select_rounds(features: DataFrame, settings: ModelSettings, path: str) -> Da
     held_out = part(rows, "test")
     sizes = held_out.groupBy(MODEL).agg(F.count("*").alias("validation_rows"))
     is_best = F.row_number().over(Window.partitionBy(MODEL).orderBy(F.desc("accuracy"), "iteration")) == 1
-    curves = checkpoint(models.curves_on(held_out, settings.label).join(sizes, MODEL).withColumn("is_best", is_best))
+    curves = materialize(models.curves_on(held_out, settings.label).join(sizes, MODEL).withColumn("is_best", is_best))
     models.cut(dict(curves.where("is_best").select(MODEL, F.col("iteration") + 1).collect()), path)
     return curves.select(F.col(MODEL).alias("cohort"), "iteration", "validation_rows", "accuracy", "logloss", "is_best")
 
@@ -99,9 +89,9 @@ def tune(
     """
     spark, label = features.sparkSession, settings.label
     labelled = features.where(is_labelled(label))
-    students = deal_folds(checkpoint(labelled.select("student_id").distinct()), "student_id", folds, settings.seed)
+    students = deal_folds(materialize(labelled.select("student_id").distinct()), "student_id", folds, settings.seed)
     own_fold = students.select("student_id", F.col("fold").cast("string").alias(MODEL))
-    rows = checkpoint(attach(labelled, own_fold, ["student_id"]))
+    rows = materialize(attach(labelled, own_fold, ["student_id"]))
     other_folds = F.array_remove(F.lit([str(fold) for fold in range(folds)]), F.col(MODEL))
     train = rows.withColumn(MODEL, F.explode(other_folds))
     training = TrainingData.prepare(train, settings, new_folder(spark, "encodings"))
@@ -117,7 +107,7 @@ def tune(
     measured = by_fold.groupBy(*candidate).agg(F.avg("auc").alias("mean_auc"), F.min("auc").alias("min_auc"))
     scored_rows = F.lit(rows.count()).cast("long")
     candidates = small_table(spark, grid, "depth int, learning_rate double").withColumn("scored_rows", scored_rows)
-    results = checkpoint(candidates.join(measured, candidate, "left"))
+    results = materialize(candidates.join(measured, candidate, "left"))
 
     best = results.orderBy(F.desc_nulls_last("mean_auc"), *candidate).select(*candidate).first()
     fit_models(pooled(labelled), replace(settings, **best.asDict()), path).raise_on_error()

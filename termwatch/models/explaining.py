@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from termwatch.functions.labels import is_labelled
 from termwatch.functions.sql import quoted
 from termwatch.models import trees
-from termwatch.models.boosting import ModelSet
 from termwatch.models.metrics import log_loss
+from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
 from termwatch.models.vectors import MODEL, Vectors
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.ordered import first_per_group
 from termwatch.operators.reshape import one_row_each
 from termwatch.operators.splitting import shuffled
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 
 SHORTLIST_LENGTH = 20
 
@@ -31,7 +31,7 @@ def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSet
     neighbour, which equals shuffling the column because every input has slots of its own.
     """
     inputs, label = models.encoder.inputs, settings.label
-    encoded = checkpoint(models.encoder.encode(models.with_model(test.where(is_labelled(label))), [label]))
+    encoded = materialize(models.encoder.encode(models.with_model(test.where(is_labelled(label))), [label]))
     circle = shuffled(encoded, [MODEL], "target_id", settings.seed)
     neighbour = (F.col("draw") + 1) % F.col("group_rows")
     lenders = circle.select(MODEL, neighbour.alias("draw"), F.col("slots").alias("lent"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.labels import is_labelled
-from termwatch.models.boosting import Outcome, train_sets
+from termwatch.models.train_sets import TrainSet, list_train_sets
 from termwatch.models.vectors import MODEL, ROW_KEY, Vectors
 from termwatch.session import side_by_side, small_table
 from termwatch.vocabulary import LABEL
@@ -29,13 +29,13 @@ def logistic_baseline(train: DataFrame, inputs: Sequence[str] = BASELINE_INPUTS,
     labelled = train.where(is_labelled())
     vectors = Vectors.write(labelled.select(*ROW_KEY, F.col(LABEL).alias("label"), slots.alias("slots")))
 
-    def coefficients(train_set: Outcome) -> list[tuple]:
+    def coefficients(train_set: TrainSet) -> list[tuple]:
         estimator = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-13)
         model = estimator.setMaxIter(500).fit(train_set.weighted(vectors))
         terms = zip(("intercept", *inputs), (model.intercept, *model.coefficients.toArray()))
         return [(train_set.name, term, float(value), train_set.labelled_rows) for term, value in terms]
 
-    usable = [each for each in train_sets(vectors.rows, "label") if each.has_both_classes]
+    usable = [each for each in list_train_sets(vectors.rows, "label") if each.has_both_classes]
     fitted = side_by_side(spark, coefficients, usable)
     terms = [term for model in fitted for term in model]
     return small_table(spark, terms, f"{MODEL} string, term string, coefficient double, train_rows bigint")

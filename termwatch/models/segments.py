@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termwatch.features.movement import COUNT_FEATURES
 from termwatch.operators.splitting import SEED
-from termwatch.session import checkpoint, side_by_side, small_table
+from termwatch.session import materialize, side_by_side, small_table
 
 SHARES = tuple(name.replace("freq_", "share_") for name in COUNT_FEATURES)
 
@@ -26,7 +26,7 @@ def find_segments(movement: DataFrame, segments: int = 5, seed: int = SEED) -> t
     """
     total = sum(F.col(name) for name in COUNT_FEATURES)
     shares = [(F.col(count) / total).alias(share) for count, share in zip(COUNT_FEATURES, SHARES)]
-    rows = checkpoint(movement.select("target_id", "cohort", *shares))
+    rows = materialize(movement.select("target_id", "cohort", *shares))
     assigned = _cluster(rows, segments, seed)
 
     means = _means(assigned)
@@ -49,7 +49,7 @@ def find_segments(movement: DataFrame, segments: int = 5, seed: int = SEED) -> t
 
 def _cluster(rows: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add ``prediction``, from the best of a few k-means runs on the distinct points."""
-    points = checkpoint(rows.groupBy(*SHARES).agg(F.count("*").alias("weight")))
+    points = materialize(rows.groupBy(*SHARES).agg(F.count("*").alias("weight")))
     distinct = points.count()
     clusters = min(distinct, segments)
     if clusters < 2:
@@ -57,7 +57,7 @@ def _cluster(rows: DataFrame, segments: int, seed: int) -> DataFrame:
     # Seeding samples by partition and position, so both are made to depend on the points alone.
     laid_out = points.repartition(math.ceil(distinct / _POINTS_PER_TASK), *SHARES).sortWithinPartitions(*SHARES)
     vector = array_to_vector(F.array(*SHARES))
-    points = checkpoint(laid_out.select(vector.alias("features"), "weight"))
+    points = materialize(laid_out.select(vector.alias("features"), "weight"))
 
     def fit(start: int) -> KMeansModel:
         # One seeding step per cluster finds enough centres even where a few outliers dominate.

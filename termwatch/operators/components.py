@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.operators.joins import attach
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 
 
 def lowest_reachable(links: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = checkpoint(links.where(F.col("high") > F.col("low")).distinct())
+    links = materialize(links.where(F.col("high") > F.col("low")).distinct())
     while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termwatch.operators.joins import attach
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 
 GROUP_ROWS_SETTING = "spark.termwatch.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
@@ -60,7 +60,7 @@ def in_order(
     group. The other arguments map a new name to an existing column: its sum over the earlier rows,
     its sum over the group, and its value in the previous or the following row.
 
-    Counting the groups evaluates ``rows`` once more, so checkpoint an expensive input first.
+    Counting the groups evaluates ``rows`` once more, so materialize an expensive input first.
     """
     measures = _Measures(
         sum_before={**(sum_before or {}), **({position: "_one"} if position else {})},
@@ -69,7 +69,7 @@ def in_order(
         following=following or {},
     )
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    large = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))
+    large = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))
     rows = rows.withColumn("_one", F.lit(1))
     in_one_task = measures.over(Window.partitionBy(*keys).orderBy(*order))
     if large.isEmpty():
@@ -84,10 +84,12 @@ def in_order(
 def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str], block_count: int) -> DataFrame:
     """Sorted rows with their ``_block`` and a rising ``_place``.
 
-    Range bounds come from a sample; the checkpoint makes every reader and retry see the same ones.
+    Range bounds come from a sample; writing the blocks out makes every reader and retry see the same ones.
     """
     ranges = rows.repartitionByRange(block_count, *order).sortWithinPartitions(*order)
-    return checkpoint(ranges.withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    return materialize(
+        ranges.withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
 
 
 def _across_blocks(blocks: DataFrame, keys: Sequence[str], measures: _Measures) -> DataFrame:
@@ -111,7 +113,7 @@ def _across_blocks(blocks: DataFrame, keys: Sequence[str], measures: _Measures)
         **{name: F.when(is_first, F.col(_outer(name))).otherwise(F.col(name)) for name in measures.previous},
         **{name: F.when(is_last, F.col(_outer(name))).otherwise(F.col(name)) for name in measures.following},
     }
-    joined = attach(blocks.withColumns(inner), summaries.withColumns(outer), block)
+    joined = attach(blocks.withColumns(inner), materialize(summaries.withColumns(outer)), block)
     return joined.withColumns(corrected).drop("_block", "_place", "_first", "_last", *outer)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.operators.ordered import in_order
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -17,7 +17,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ``group_rows`` and ``group_mean`` describe the whole group. Null values are left out.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    counts = checkpoint(counts).withColumn("_mass", F.col("equal") * F.col(value))
+    counts = materialize(counts).withColumn("_mass", F.col("equal") * F.col(value))
     totals = {"group_rows": "equal", "_group_mass": "_mass"}
     ranked = in_order(counts, keys, [value], sum_before={"below": "equal"}, total=totals)
     derived = {

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from termwatch.features.families import ATTESTATION, MOVEMENT, STATIC, Family
 from termwatch.models import experiments, explaining
-from termwatch.models.boosting import ModelSet, fit_models
+from termwatch.models.boosting import fit_models
 from termwatch.models.linear import logistic_baseline
+from termwatch.models.saved import ModelSet
 from termwatch.models.segments import find_segments
 from termwatch.models.settings import ModelSettings
+from termwatch.models.train_sets import per_cohort, pooled
 from termwatch.models.vectors import MODEL
 from termwatch.operators.splitting import part
 from termwatch.plans.features import family_table, student_feature_table
-from termwatch.session import checkpoint, new_folder
+from termwatch.session import materialize, new_folder
 from termwatch.sources.stored import save
 from termwatch.sources.tables import read_records
 from termwatch.vocabulary import LABEL
@@ -34,7 +36,7 @@ def session_settings(spark: SparkSession) -> ModelSettings:
 
 def _experiment(spark: SparkSession, data_dir: str, family: Family) -> tuple[DataFrame, ModelSettings, str]:
     """What every experiment takes: a computed feature table, settings, and a place for its models."""
-    features = checkpoint(family_table(spark, data_dir, family))
+    features = materialize(family_table(spark, data_dir, family))
     return features, session_settings(spark), new_folder(spark, f"{family.name}-models")
 
 
@@ -83,18 +85,18 @@ def forward_cohort_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropout_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a small logistic regression per cohort on academic features."""
-    features = experiments.per_cohort(family_table(spark, data_dir, ATTESTATION))
+    features = per_cohort(family_table(spark, data_dir, ATTESTATION))
     return logistic_baseline(features).withColumnRenamed(MODEL, "cohort")
 
 
 def combined_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model on all families and cohorts, with a test set of students it has never seen."""
-    features = checkpoint(student_feature_table(spark, data_dir))
+    features = materialize(student_feature_table(spark, data_dir))
     return experiments.score_unseen_students(features, session_settings(spark), new_folder(spark, "combined-model"))
 
 
 def _model_and_open_cases(spark: SparkSession, data_dir: str) -> tuple[ModelSet, DataFrame]:
-    features = checkpoint(experiments.pooled(student_feature_table(spark, data_dir)))
+    features = materialize(pooled(student_feature_table(spark, data_dir)))
     models = fit_models(features, session_settings(spark), new_folder(spark, "combined-model")).raise_on_error()
     return models, features.where(F.col(LABEL).isNull())
 

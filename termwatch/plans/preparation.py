@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.models import encodings
 from termwatch.operators.splitting import split_rows
-from termwatch.session import new_folder
+from termwatch.session import materialize, new_folder
 from termwatch.sources.stored import save
 from termwatch.sources.tables import read_records
 from termwatch.vocabulary import CATEGORY_COLUMNS, LABEL, TEXT_COLUMNS
@@ -46,4 +46,5 @@ def text_token_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free texts of all observations as word numbers, from a vocabulary of the labelled ones."""
     targets = read_records(spark, data_dir, "targets")
-    return encodings.encode_text(targets, encodings.token_dictionary(targets, [], TEXT_COLUMNS), [], TEXT_COLUMNS)
+    dictionary = materialize(encodings.token_dictionary(targets, [], TEXT_COLUMNS))
+    return encodings.encode_text(targets, dictionary, [], TEXT_COLUMNS)

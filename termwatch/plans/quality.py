@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.features.families import build_all
-from termwatch.quality import coverage, dates, identity, profiles, targets
+from termwatch.operators.splitting import split_rows
+from termwatch.quality import coverage, dates, identity, profiles, targets, unlisted
 from termwatch.session import new_folder
 from termwatch.sources.schemas import RECORD_SOURCES
 from termwatch.sources.tables import DATE_READERS, read_each, read_raw, read_records, read_sources
@@ -17,6 +18,11 @@ def date_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.quarantine_unreadable_dates(raw, new_folder(spark, "dates"))
 
 
+def unlisted_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grades, types, buildings and answers that the features do not recognise, misspellings marked."""
+    return unlisted.unlisted_values(read_sources(spark, data_dir, unlisted.CHECKED_SOURCES))
+
+
 def target_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that would vanish from the features or spoil training, and why."""
     return targets.broken_rules(read_records(spark, data_dir, "targets"))
@@ -29,6 +35,12 @@ def cohort_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("target_id", "cohort", "id", "student_id")
 
 
+def split_student_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the split puts one student in both the train and the test rows of a cohort."""
+    rows = read_records(spark, data_dir, "targets").select("target_id", "cohort", "student_id")
+    return targets.split_overlap(split_rows(rows))
+
+
 def cohort_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the categories differ between cohorts, before one's model is used on another."""
     return targets.category_drift(read_records(spark, data_dir, "targets"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termwatch.operators.components import lowest_reachable
 from termwatch.operators.joins import attach
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 
 
 def audit_passes(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def cluster_students(identity_map: DataFrame) -> DataFrame:
     """
     holders = identity_map.select("guid", "student_id").dropna().distinct()
     lowest = holders.groupBy("guid").agg(F.min("student_id").alias("lowest_holder"))
-    holders = checkpoint(attach(holders, lowest, ["guid"]).drop("guid"))
+    holders = materialize(attach(holders, lowest, ["guid"]).drop("guid"))
     components = lowest_reachable(holders).withColumnRenamed("node", "student_id")
 
     # Each pass is counted at its lowest holder, so the counts add up over a cluster.

@@ -11,7 +11,7 @@ from termwatch.functions.labels import is_labelled
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
 from termwatch.operators.reshape import melt
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 from termwatch.vocabulary import CATEGORY_COLUMNS
 
 
@@ -42,6 +42,20 @@ def _any_null(columns: Sequence[str]) -> Column:
     return F.greatest(*(F.col(name).isNull() for name in columns))
 
 
+def split_overlap(split: DataFrame) -> DataFrame:
+    """Per cohort, the test rows whose student is also among the train rows, which flatters test scores."""
+    is_test = F.col("split") == "test"
+    students = split.groupBy("cohort", "student_id").agg(
+        F.count_if(is_test).alias("test_rows"), F.count_if(~is_test).alias("train_rows")
+    )
+    in_both = F.col("student_id").isNotNull() & (F.col("test_rows") > 0) & (F.col("train_rows") > 0)
+    return students.groupBy("cohort").agg(
+        F.sum("test_rows").alias("test_rows"),
+        F.count_if(in_both).alias("students_in_both"),
+        F.sum(F.when(in_both, F.col("test_rows")).otherwise(0)).alias("test_rows_seen_in_training"),
+    )
+
+
 def category_drift(targets: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """How far each categorical column differs between any two cohorts.
 
@@ -50,25 +64,28 @@ def category_drift(targets: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
     per value first; only those counts are paired, and only for the values that two cohorts share.
     """
     values = targets.select("cohort", melt(columns, "column_name", "value", "string"))
-    counts = checkpoint(values.groupBy("cohort", "column_name", "value").agg(F.count("*").alias("rows")))
+    counts = materialize(values.groupBy("cohort", "column_name", "value").agg(F.count("*").alias("rows")))
     totals = counts.groupBy("cohort", "column_name").agg(
         F.sum("rows").alias("all_rows"), F.count("*").alias("all_values")
     )
-    shares = attach(counts, totals, ["cohort", "column_name"]).withColumn("share", F.col("rows") / F.col("all_rows"))
+    sized = attach(counts, totals, ["cohort", "column_name"])
+
+    def as_base(rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.withColumnsRenamed({name: f"base_{name}" for name in rows.columns if name not in kept})
 
-    base = F.col("cohort").alias("base_cohort")
+    # Shares are compared over a common denominator, so both directions give the very same distance.
+    size, base_size = (F.col(name).cast("decimal(18, 0)") for name in ("all_rows", "base_all_rows"))
     pair = ["base_cohort", "cohort", "column_name"]
-    base_shares = shares.select(base, "column_name", "value", F.col("share").alias("base_share"))
-    common = attach(shares, base_shares, ["column_name", "value"]).groupBy(*pair).agg(
-        F.sum(F.greatest(F.col("share") - F.col("base_share"), F.lit(0.0))).alias("excess"),
+    shared_values = attach(sized, as_base(sized, "column_name", "value"), ["column_name", "value"])
+    common = shared_values.groupBy(*pair).agg(
+        F.sum(F.least(F.col("rows") * base_size, F.col("base_rows") * size)).alias("overlap"),
         F.count("*").alias("seen_values"),
         F.sum("rows").alias("seen_rows"),
     )
-    pairs = totals.join(totals.select(base, "column_name"), "column_name").where("base_cohort <> cohort")
-    unseen_rows = F.col("all_rows") - F.col("seen_rows")
+    pairs = totals.join(as_base(totals, "column_name"), "column_name").where("base_cohort <> cohort")
     return pairs.join(common, pair, "left").fillna(0).select(
         *pair,
-        F.least(F.col("excess") + unseen_rows / F.col("all_rows"), F.lit(1.0)).alias("distance"),
+        ((size * base_size - F.col("overlap")).cast("double") / (size * base_size)).alias("distance"),
         (F.col("all_values") - F.col("seen_values")).alias("unseen_values"),
-        unseen_rows.alias("unseen_rows"),
+        (F.col("all_rows") - F.col("seen_rows")).alias("unseen_rows"),
     )

@@ -67,10 +67,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Unlike ``DataFrame.checkpoint`` this writes Parquet. Later steps then read only the columns they
+    need, and Spark plans their joins knowing the true size, without first shuffling both sides.
+    """
+    path = new_folder(rows.sparkSession, "rows")
+    rows.write.options(**(write_options or {})).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def task_count(spark: SparkSession) -> int:

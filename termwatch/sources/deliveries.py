@@ -17,7 +17,7 @@ from termwatch.functions.dates import combine_date_time, from_serial_days, parse
 from termwatch.functions.text import normalize_key, parse_integer, sorted_list
 from termwatch.operators.joins import stack
 from termwatch.quality.dates import raise_or_warn
-from termwatch.session import side_by_side, together
+from termwatch.session import materialize, side_by_side, together
 from termwatch.sources import xlsx_sheet
 from termwatch.sources.decoding import CsvLayout, Layout, WorkbookLayout, decode, file_report
 from termwatch.sources.folders import PIECE_BYTES, read_folder
@@ -76,24 +76,21 @@ def ingest(files: DataFrame, source: str, path: str, strict: bool = False) -> In
 
     With ``strict``, an unreadable date stops the job after the reports and before the rows are saved.
     """
-    decoded = decode_source(files, source).persist()
-    try:
-        statuses = save(file_report(decoded), f"{path}/files")
-        if skipped := statuses.where(F.col("status") != "ok").count():
-            log.warning("%d %s files were skipped; they are listed in %s/files", skipped, source, path)
-        cells = _typed_cells(decoded, source)
-        surplus = decoded.select("file_id", "file_name", "row_no", F.col("surplus").alias("fields")).dropna()
-        set_aside, dates = together(
-            files.sparkSession,
-            lambda: save(surplus, f"{path}/set_aside"),
-            lambda: save(_unreadable_dates(cells, source), f"{path}/unreadable_dates"),
-        )
-        raise_or_warn(dates, f"{path}/unreadable_dates", strict)
-        rows = _identified(cells, source)
-        rows = save(_spread_extras(rows) if source == "targets" else rows, f"{path}/rows")
-        return Ingested(rows, statuses, set_aside, dates)
-    finally:
-        decoded.unpersist()
+    decoded = materialize(decode_source(files, source))
+    statuses = save(file_report(decoded), f"{path}/files")
+    if skipped := statuses.where(F.col("status") != "ok").count():
+        log.warning("%d %s files were skipped; they are listed in %s/files", skipped, source, path)
+    cells = _typed_cells(decoded, source)
+    surplus = decoded.select("file_id", "file_name", "row_no", F.col("surplus").alias("fields")).dropna()
+    set_aside, dates = together(
+        files.sparkSession,
+        lambda: save(surplus, f"{path}/set_aside"),
+        lambda: save(_unreadable_dates(cells, source), f"{path}/unreadable_dates"),
+    )
+    raise_or_warn(dates, f"{path}/unreadable_dates", strict)
+    rows = _identified(cells, source)
+    rows = save(_spread_extras(rows) if source == "targets" else rows, f"{path}/rows")
+    return Ingested(rows, statuses, set_aside, dates)
 
 
 def typed_rows(decoded: DataFrame, source: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from termwatch.functions.text import folder_name
 from termwatch.operators.joins import attach
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 from termwatch.sources.decoding import CsvLayout, decode, file_report
 from termwatch.sources.folders import read_folder
 from termwatch.sources.stored import StoredTable
@@ -76,7 +76,7 @@ def import_csv_sets(spark: SparkSession, path: str, schema: StructType) -> tuple
     empty or broken, lacks a column, or has a record that does not fit the schema.
     """
     layout = CsvLayout(tuple(schema.names))
-    decoded = checkpoint(decode(read_folder(spark, path, "sets", layout), {"sets": layout}))
+    decoded = materialize(decode(read_folder(spark, path, "sets", layout), {"sets": layout}))
     texts = [F.col("cells")[index] for index in range(len(schema))]
     values = [text.try_cast(field.dataType) for text, field in zip(texts, schema)]
     lost = F.array_contains(F.array(*(text.isNotNull() & value.isNull() for text, value in zip(texts, values))), True)
@@ -90,6 +90,6 @@ def import_csv_sets(spark: SparkSession, path: str, schema: StructType) -> tuple
         .when(F.col("misfit").isNotNull(), F.format_string("record %d does not fit the schema", "misfit"))
     )
     files = file_report(decoded).join(misfits, "file_id", "left")
-    skipped = checkpoint(files.select("file_id", "file_name", reason.alias("reason")).dropna())
+    skipped = materialize(files.select("file_id", "file_name", reason.alias("reason")).dropna())
     kept = attach(decoded.where(F.col("cells").isNotNull()), skipped.select("file_id"), ["file_id"], "left_anti")
     return kept.select(*(value.alias(name) for name, value in zip(schema.names, values))), skipped

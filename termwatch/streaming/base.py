@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from termwatch.operators.joins import attach
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 from termwatch.sources import filesystem
 from termwatch.sources.schemas import declared_schema
 from termwatch.sources.stored import StoredTable
@@ -108,6 +108,6 @@ def store_difference(
     if before is None:
         table.upsert(after, batch_id, note=note)
         return
-    after = checkpoint(after)
+    after = materialize(after)
     changed = attach(after, before, after.columns, "left_anti")
     table.upsert(changed, batch_id, removed=attach(before, after.select(*table.key), table.key, "left_anti"), note=note)

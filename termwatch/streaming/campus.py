@@ -14,7 +14,7 @@ from termwatch.functions.dates import slot_start
 from termwatch.operators.joins import attach
 from termwatch.operators.point_in_time import with_history
 from termwatch.operators.spells import merge_spells
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 from termwatch.sources.stored import StoredTable
 from termwatch.streaming.base import AggregateJob, StreamJob, store_difference
 from termwatch.vocabulary import DENIED, ENTRY, EXIT
@@ -66,7 +66,7 @@ class CampusSessions(StreamJob):
         ).drop("slot")
         before = None
         if self.sessions.exists():
-            before = checkpoint(attach(self.sessions.read(), batch.select("guid").distinct(), ["guid"], "left_semi"))
+            before = materialize(attach(self.sessions.read(), batch.select("guid").distinct(), ["guid"], "left_semi"))
             spans = before.unionByName(spans)
         measures = F.sum("swipe_count").alias("swipe_count"), F.bit_or("type_bits").alias("type_bits")
         after = merge_spells(spans, "guid", "first_at", "last_at", F.lit(self.max_gap), *measures)
@@ -96,7 +96,7 @@ class AbsenceAlerts(StreamJob):
         return self.table("alerts", ["student_id", "last_seen"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = checkpoint(active_days(batch, self.identity_map).dropna())
+        days = materialize(active_days(batch, self.identity_map).dropna())
         self._store_spells(days, batch.agg(F.max("swipe_date").cast("string")).first()[0], batch_id)
 
         today, spells, before = self.spells.note(), self.spells.read(), None
@@ -116,7 +116,7 @@ class AbsenceAlerts(StreamJob):
         spans = days.select("student_id", day.alias("first_seen"), day.alias("last_seen"))
         if self.spells.exists():
             today = max(filter(None, (today, self.spells.note())), default=None)
-            before = checkpoint(with_history(self.spells.read(), days))
+            before = materialize(with_history(self.spells.read(), days))
             spans = before.unionByName(spans)
         after = merge_spells(spans, "student_id", "first_seen", "last_seen", F.lit(timedelta(days=self.max_days)))
         store_difference(self.spells, before, after, batch_id, note=today)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from termwatch.features import attestation, movement, static
 from termwatch.functions.dates import midnight
-from termwatch.models.boosting import ModelSet
-from termwatch.models.experiments import pooled
+from termwatch.models.saved import ModelSet
+from termwatch.models.train_sets import pooled
 from termwatch.models.vectors import MODEL
 from termwatch.operators.joins import attach
 from termwatch.operators.point_in_time import WINDOW, assemble_features, distinct_windows, interval_join, with_history
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 from termwatch.sources.stored import StoredTable
 from termwatch.streaming.base import AggregateJob, StreamJob
 from termwatch.vocabulary import LABEL
@@ -46,7 +46,7 @@ class AttestationFeatures(_FeatureJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         tallies = self.table("tallies", WINDOW)
-        arrived = checkpoint(attestation.window_tallies(self.targets, batch))
+        arrived = materialize(attestation.window_tallies(self.targets, batch))
 
         def touched() -> DataFrame:
             return attach(tallies.read(), arrived.select(*WINDOW), WINDOW, "left_semi")
@@ -84,10 +84,10 @@ class MovementFeatures(_FeatureJob):
         day = movement.STUDENT_DAY
         ticks, days = self.table("ticks", partition_by=["month"]), self.table("days", day)
         arrived = movement.swipe_ticks(batch.dropna(subset=["swipe_date"]), self.identity_map)
-        arrived = checkpoint(arrived.withColumn("month", F.trunc("swipe_date", "month")))
+        arrived = materialize(arrived.withColumn("month", F.trunc("swipe_date", "month")))
         ticks.append(arrived.hint("rebalance", "month"), batch_id)
 
-        touched = checkpoint(arrived.select(*day, "month").distinct())
+        touched = materialize(arrived.select(*day, "month").distinct())
         months = [row.month for row in touched.select("month").distinct().collect()]
         history = attach(ticks.read().where(F.col("month").isin(months)), touched.select(*day), day, "left_semi")
         days.upsert(movement.daily_presence(history), batch_id)
@@ -106,7 +106,7 @@ class DropoutScoring(StreamJob):
     models: ModelSet
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        features = checkpoint(pooled(static.static_features(batch, self.admissions)))
+        features = materialize(pooled(static.static_features(batch, self.admissions)))
         self.table("scores").append(self.models.score(features, ["cohort", LABEL]).drop(MODEL), batch_id)
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termwatch.features.attestation import RESULT_COLUMNS
 from termwatch.operators.joins import attach, stack
-from termwatch.session import checkpoint, task_count, together
+from termwatch.session import materialize, task_count, together
 from termwatch.sources.decoding import file_report
 from termwatch.sources.deliveries import decode_source, typed_rows
 from termwatch.sources.stored import StoredTable
@@ -42,7 +42,7 @@ class SwipeIngest(StreamJob):
             .otherwise(ACCEPTED)
         )
         looked_up = attach(batch, passes.distinct(), ["guid"], "left")
-        judged = checkpoint(looked_up.withColumn("outcome", outcome).drop("mapped"))
+        judged = materialize(looked_up.withColumn("outcome", outcome).drop("mapped"))
         sound = F.col("outcome") == ACCEPTED
         # Ranges keep each date in few files, yet spread a batch that is all of one date.
         by_date = judged.where(sound).repartitionByRange(task_count(self.spark), "swipe_date", "swipe_id")
@@ -71,7 +71,7 @@ class WorkbookIngest(StreamJob):
         return self.table("quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = checkpoint(decode_source(batch, "assessments"))
+        decoded = materialize(decode_source(batch, "assessments"))
         broken = file_report(decoded).where(F.col("status") == "broken").select("file_id", "problem")
         found = typed_rows(decoded, "assessments").groupBy(*RESULT_COLUMNS).agg(
             F.min("file_id").alias("first_file_id"),

@@ -10,8 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termwatch.features.families import FAMILIES
-from termwatch.plans import ingest as ingest_jobs
-from termwatch.plans import sql
+from termwatch.plans import ingest as ingest_jobs, sql
 from termwatch.plans.stages import featurize_export_files
 from termwatch.quality.dates import UnreadableDateError
 from termwatch.session import small_table

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from termwatch.features.movement import COUNT_FEATURES
 from termwatch.models import experiments, explaining, segments
-from termwatch.models.boosting import ModelSet, TrainingData, fit_models
+from termwatch.models.boosting import TrainingData, fit_models
 from termwatch.models.linear import PENALTY, logistic_baseline
 from termwatch.models.metrics import classification_metrics
+from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
+from termwatch.models.train_sets import POOLED, per_cohort, pooled
 from termwatch.operators.ordered import GROUP_ROWS_SETTING
 from termwatch.operators.splitting import part
-from termwatch.session import checkpoint, small_table
+from termwatch.session import materialize, small_table
 from tests.support import assert_same_rows, roc_auc, rows_of, session_settings
 
 SETTINGS = ModelSettings(rounds=4, depth=3)
@@ -42,7 +44,7 @@ def features(spark):
             events = f"order{len(rows)} warned" if warned else generator.choice([None, "", "enrolled"])
             inputs = (gpa, 7, student % 2 == 0, student % 4, level, f"unique{len(rows)}", events)
             rows.append((len(rows), cohort, student, datetime(year, 7, 1), None if student == 9 else label, *inputs))
-    return checkpoint(small_table(spark, rows, SCHEMA).coalesce(2))
+    return materialize(small_table(spark, rows, SCHEMA).coalesce(2))
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +150,7 @@ def test_one_failed_fit_does_not_stop_the_others(features, tmp_path, monkeypatch
         return fit_one(self, train_set, *arguments)
 
     monkeypatch.setattr(TrainingData, "_fit_one", fail_early)
-    numbers_only = experiments.per_cohort(features.select("target_id", "cohort", "is_dropout", "gpa"))
+    numbers_only = per_cohort(features.select("target_id", "cohort", "is_dropout", "gpa"))
     models = fit_models(numbers_only, replace(SETTINGS, rounds=1), str(tmp_path))
     assert list(models.folders) == ["поздний"]
     with pytest.raises(RuntimeError, match="made up"):
@@ -156,7 +158,7 @@ def test_one_failed_fit_does_not_stop_the_others(features, tmp_path, monkeypatch
 
 
 def test_a_set_without_the_label_is_skipped(features, tmp_path):
-    rows = experiments.pooled(features.drop("is_dropout"))
+    rows = pooled(features.drop("is_dropout"))
     models = fit_models(rows, SETTINGS, str(tmp_path))
     assert [each.status for each in models.outcomes] == ["skipped"]
     assert models.score(rows).count() == explaining.explain_scores(models, rows).count() == 0
@@ -194,7 +196,7 @@ def test_tuning_prefers_trees_that_can_use_several_inputs(spark, features, tmp_p
         (1, 1_003, False), (4, 1_003, True)
     ]
     assert results[1]["mean_auc"] >= results[1]["min_auc"] > 0.8
-    assert ModelSet.load(spark, str(tmp_path)).classifiers[experiments.POOLED].getMaxDepth() == 4
+    assert ModelSet.load(spark, str(tmp_path)).classifiers[POOLED].getMaxDepth() == 4
 
 
 def test_metrics_match_their_definitions(spark):
@@ -225,7 +227,7 @@ def test_the_shortlist_ranks_by_risk_then_id(spark):
 
 
 def test_the_logistic_baseline_is_at_the_minimum(features):
-    rows = experiments.per_cohort(features.where("student_id NOT IN (2, 3)"))
+    rows = per_cohort(features.where("student_id NOT IN (2, 3)"))
     inputs = ["gpa", "edu_year", "constant"]
     found = {(row["model"], row["term"]): row["coefficient"] for row in rows_of(logistic_baseline(rows, inputs))}
     assert {model for model, _ in found} == {"early", "поздний"}

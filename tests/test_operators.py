@@ -12,6 +12,7 @@ from termwatch.operators.ordered import GROUP_ROWS_SETTING, in_order
 from termwatch.operators.ranking import medians
 from termwatch.operators.spells import merge_spells
 from termwatch.operators.splitting import deal_folds, split_rows
+from termwatch.quality.targets import split_overlap
 from termwatch.session import small_table
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -91,6 +92,15 @@ def test_split_rejects_impossible_shares(spark, share):
         split_rows(cohorts(spark, [5]), test_share=share)
 
 
+def test_overlap_counts_known_students_on_both_sides_of_a_cohort(spark):
+    sides = {
+        ("a", 1): ["train", "test", "test"], ("a", 2): ["test"], ("b", 2): ["train"], ("a", None): ["train", "test"]
+    }
+    rows = [(*student, split) for student, splits in sides.items() for split in splits]
+    overlap = split_overlap(small_table(spark, rows, "cohort string, student_id long, split string"))
+    assert {tuple(row.values()) for row in rows_of(overlap)} == {("a", 4, 1, 2), ("b", 0, 0, 0)}
+
+
 def test_folds_are_as_equal_as_possible(spark):
     folds = Counter(row["fold"] for row in rows_of(deal_folds(cohorts(spark, [20]), "target_id", 3)))
     assert folds == {0: 7, 1: 7, 2: 6}

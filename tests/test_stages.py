@@ -8,7 +8,7 @@ import pytest
 
 from termwatch import cli
 from termwatch.features.families import FAMILIES
-from termwatch.models.boosting import ModelSet
+from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
 from termwatch.plans import sql
 from termwatch.quality.dates import UnreadableDateError

@@ -12,12 +12,12 @@ from pyspark.errors import StreamingQueryException
 from termwatch.features.attestation import RESULT_COLUMNS
 from termwatch.features.families import STATIC
 from termwatch.models.boosting import fit_models
-from termwatch.models.experiments import pooled
 from termwatch.models.settings import ModelSettings
+from termwatch.models.train_sets import pooled
 from termwatch.plans import sql
 from termwatch.plans.features import family_table
 from termwatch.plans.ingest import ingest_assessment_workbooks
-from termwatch.session import checkpoint
+from termwatch.session import materialize
 from termwatch.sources.stored import StoredTable
 from termwatch.sources.tables import read_each
 from termwatch.streaming import campus, features, ingest
@@ -109,7 +109,7 @@ def test_workbooks_merge_into_distinct_results(spark, medium_dir, tmp_path, feed
 
 
 def test_streamed_scores_equal_batch_scores(spark, odd_dir, tmp_path, feed):
-    rows = checkpoint(pooled(family_table(spark, odd_dir, STATIC)))
+    rows = materialize(pooled(family_table(spark, odd_dir, STATIC)))
     models = fit_models(rows, ModelSettings(rounds=2), str(tmp_path / "model"))
     job = features.DropoutScoring(spark, str(tmp_path / "job"), *read_each(spark, odd_dir, "admissions"), models)
     assert_same_rows(
