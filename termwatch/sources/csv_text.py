@@ -8,38 +8,56 @@ from __future__ import annotations
 
 import re
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_LINE_ENDS = ("\n", "\r\n")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+EMPTY_LINES = ("\n", "\r\n")
+
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
 
 def split_records(text: str, separator: str) -> tuple[list[str], str]:
-    """The records of ``text`` with their line ends, and the rest from where a quote stays open."""
-    field = rf'(?:{_QUOTED}|(?!"))[^{re.escape(separator)}\n]*+'
-    next_record = re.compile(rf"{field}(?:{re.escape(separator)}{field})*(?:\n|\Z)").match
-    records, start = [], 0
-    while start < len(text) and (found := next_record(text, start)):
-        records.append(found.group())
-        start = found.end()
-    return records, text[start:]
-
-
-def is_empty_line(record: str) -> bool:
-    """Empty lines are not data and take no record number."""
-    return record in _LINE_ENDS
-
-
-def split_fields(record: str, separator: str) -> list[str | None]:
-    """The fields of a record. An empty field is None, unless it is written as two quotes."""
-    line = record[:-2] if record.endswith("\r\n") else record.removesuffix("\n")
-    if '"' not in line:
-        return [field or None for field in line.split(separator)]
-    fields = re.finditer(rf"(?:{_QUOTED})?([^{re.escape(separator)}]*){re.escape(separator)}", line + separator)
-    return [(field[2] or None) if field[1] is None else field[1].replace('""', '"') + field[2] for field in fields]
+    """The records of ``text`` with their line ends, and the rest from the record whose quote stays open.
 
+    A quote opens only at the start of a field; elsewhere it is plain text.
+    """
+    in_field = rf"[^{re.escape(separator)}\n]"
+    record = rf'(?:[^"\n]++|(?<!{in_field})"{_INSIDE_QUOTES}"|(?<={in_field})")*+(?:\n|\Z)'
+    *records, _ = re.findall(rf"{record}|(?s:.+)", text)
+    rest = records.pop() if records and not re.fullmatch(record, records[-1]) else ""
+    return records, rest
 
-def read_csv(content: bytes, encoding: str, separator: str) -> list[list[str | None]]:
-    """The fields of every record, the header first. Raises ValueError if the file is broken."""
+
+def read_csv(content: bytes, encoding: str, separator: str) -> pa.ListArray:
+    """The fields of every record, the header first. Raises ValueError if the file is broken.
+
+    Empty lines are not records. An empty field is null, unless it is written as two quotes.
+    """
     records, rest = split_records(content.decode(encoding), separator)
     if rest:
         raise ValueError("a quote is never closed")
-    return [split_fields(record, separator) for record in records if not is_empty_line(record)]
+    without_ends = [record[:-2] if record.endswith("\r\n") else record.removesuffix("\n") for record in records]
+    lines = pa.array(list(filter(None, without_ends)), pa.string())
+
+    # Arrow splits all lines at once; only those with a quote are then redone one by one.
+    split = pc.split_pattern(lines, separator)
+    plain = pa.ListArray.from_arrays(split.offsets, pc.if_else(pc.equal(split.values, ""), None, split.values))
+    has_quote = pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)
+    quoted = pa.array([_split_quoted(line, separator) for line in lines.filter(has_quote).to_pylist()], plain.type)
+    chosen = np.where(has_quote, len(lines) + has_quote.cumsum() - 1, np.arange(len(lines)))
+    return pa.concat_arrays([plain, quoted]).take(chosen)
+
+
+def _split_quoted(line: str, separator: str) -> list[str | None]:
+    end = re.escape(separator)
+    fields = re.finditer(rf'(?:"({_INSIDE_QUOTES})")?([^{end}]*){end}', line + separator)
+    return [(field[2] or None) if field[1] is None else field[1].replace('""', '"') + field[2] for field in fields]
+
+
+def fields_at(records: pa.ListArray, places: list[int]) -> pa.ListArray:
+    """Each record's fields at ``places``, with null where the record is too short."""
+    offsets = records.offsets.to_numpy()
+    wanted = offsets[:-1, None] + np.array(places, int)
+    values = records.values.take(pa.array(wanted.ravel(), mask=(wanted >= offsets[1:, None]).ravel()))
+    return pa.ListArray.from_arrays(np.arange(len(records) + 1) * len(places), values)

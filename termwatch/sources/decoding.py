@@ -8,8 +8,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -45,20 +45,22 @@ class CsvLayout:
     separator: str = ","
     suffix: str = ".csv"
 
-    def read(self, content: bytes) -> tuple[list[str | None], list[tuple]]:
-        header, *records = csv_text.read_csv(content, self.encoding, self.separator) or [[]]
-        width = len(header)
-        places = [header.index(name) if name in header else width for name in self.headers]
-        others = {name: header.index(name) for name in header if name and name not in self.headers}
-        rows = []
-        for number, fields in enumerate(records):
-            if len(fields) > width:
-                rows.append((number, None, None, None, fields))
-            else:
-                fields += [None] * (width + 1 - len(fields))
-                extras = [(name, fields[place]) for name, place in others.items()]
-                rows.append((number, [fields[place] for place in places], None, extras, None))
-        return header, rows
+    def read(self, content: bytes) -> tuple[list[str | None], pa.Table]:
+        """The file's header, and its data records bound to the expected headers."""
+        lines = csv_text.read_csv(content, self.encoding, self.separator)
+        header, records = lines[:1].flatten().to_pylist(), lines[1:]
+        too_wide = records.value_lengths().to_numpy() > len(header)
+        fitting = records.filter(~too_wide)
+        places = [header.index(name) if name in header else len(header) for name in self.headers]
+        others = [name for name in dict.fromkeys(header) if name and name not in self.headers]
+        extras = csv_text.fields_at(fitting, list(map(header.index, others)))
+        bound = {
+            "row_no": np.flatnonzero(~too_wide),
+            "cells": csv_text.fields_at(fitting, places),
+            "extras": pa.MapArray.from_arrays(extras.offsets, pa.array(others * len(fitting), "string"), extras.values),
+        }
+        set_aside = {"row_no": np.flatnonzero(too_wide), "surplus": records.filter(too_wide)}
+        return header, pa.concat_tables([pa.table(bound), pa.table(set_aside)], promote_options="default")
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,8 @@ class WorkbookLayout:
     header_row: int = 1
     suffix: str = ".xlsx"
 
-    def read(self, content: bytes) -> tuple[list[str], list[tuple]]:
+    def read(self, content: bytes) -> tuple[list[str], pa.Table]:
+        """The sheet's header, and the rows below it that have a value under an expected header."""
         columns, rows = {}, []
         for number, cells in xlsx_sheet.read_first_sheet(content):
             if number == self.header_row:
@@ -77,14 +80,14 @@ class WorkbookLayout:
             elif number > self.header_row:
                 texts, kinds = zip(*(cells.get(columns.get(name), (None, xlsx_sheet.TEXT)) for name in self.headers))
                 if any(texts):
-                    rows.append((number, texts, "".join(kinds), None, None))
-        return list(columns), rows
+                    rows.append({"row_no": number, "cells": texts, "kinds": "".join(kinds)})
+        return list(columns), pa.Table.from_pylist(rows)
 
 
 Layout = CsvLayout | WorkbookLayout
 
 
-def _decode_file(file: dict, layout: Layout | None, with_rows: bool) -> Iterator[tuple]:
+def _decode_file(file: dict, layout: Layout | None, with_rows: bool) -> Iterator[pa.Table]:
     ignored = layout is None or not file["file_name"].endswith(layout.suffix)
     problem, rows, missing = file["problem"], [], None
     if not ignored and file["content"]:
@@ -96,11 +99,13 @@ def _decode_file(file: dict, layout: Layout | None, with_rows: bool) -> Iterator
         except Exception as error:
             # Damaged bytes fail in many ways in the zip, XML and text decoders; none may stop the job.
             problem = f"{type(error).__name__}: {error}"
-    identity = (file["file_id"], file["file_name"])
-    yield *identity, *[None] * 5, (file["folder"], file["size_bytes"], ignored, problem, len(rows), missing)
-    if with_rows:
-        for number, *values in rows:
-            yield *identity, file["first_record"] + number, *values, None
+    identity = {name: file[name] for name in ("file_id", "file_name")}
+    findings = {"ignored": ignored, "problem": problem, "data_rows": len(rows), "missing": missing}
+    summary = {"folder": file["folder"], "size_bytes": file["size_bytes"], **findings}
+    yield pa.Table.from_pylist([{**identity, "summary": summary}])
+    if with_rows and len(rows):
+        columns = dict(zip(rows.column_names, rows.columns), row_no=rows["row_no"].to_numpy() + file["first_record"])
+        yield pa.table(columns | {name: pa.repeat(value, len(rows)) for name, value in identity.items()})
 
 
 def decode(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool = True) -> DataFrame:
@@ -112,10 +117,12 @@ def decode(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool = Tr
     arrow_schema = to_arrow_schema(schema)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        no_rows = arrow_schema.empty_table()
         each_file = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
-        rows = (row for file in each_file for row in _decode_file(file, layouts.get(file["folder"]), with_rows))
-        for chunk in batched(rows, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        for file in each_file:
+            for table in _decode_file(file, layouts.get(file["folder"]), with_rows):
+                widened = pa.concat_tables([no_rows, table], promote_options="default")
+                yield from filter(len, widened.to_batches(_ROWS_PER_BATCH))
 
     whole_file = {"size_bytes": F.length("content"), "first_record": F.lit(0), "problem": F.lit(None).cast("string")}
     pieces = files.withColumns({name: value for name, value in whole_file.items() if name not in files.columns})

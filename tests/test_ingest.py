@@ -3,8 +3,10 @@
 import csv
 import io
 import random
+from contextlib import suppress
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,12 +47,25 @@ def as_csv(rows, encoding="utf-8", **dialect):
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text('aё;,"\\ \r\n'), min_size=1, max_size=4), max_size=5))
 def test_csv_written_by_the_standard_library_reads_back(rows):
-    read = read_csv(as_csv(rows, "windows-1251", delimiter=";"), "windows-1251", ";")
+    read = read_csv(as_csv(rows, "windows-1251", delimiter=";"), "windows-1251", ";").to_pylist()
     assert [[field or "" for field in row] for row in read] == rows
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.text('a,"\n', max_size=14))
+def test_any_text_splits_as_in_the_standard_library(text):
+    *expected, last = csv.reader(io.StringIO(text + "\nend"))
+    if last != ["end"]:
+        with pytest.raises(ValueError, match="never closed"):
+            read_csv(text.encode(), "utf-8", ",")
+    else:
+        read = read_csv(text.encode(), "utf-8", ",").to_pylist()
+        assert [[field or "" for field in row] for row in read] == list(filter(None, expected))
+
+
 def test_a_quote_inside_a_field_is_plain_text():
-    assert read_csv(b'5" disk,"a"b,"",\n\r\nlast', "utf-8", ",") == [['5" disk', "ab", "", None], ["last"]]
+    read = read_csv(b'5" disk,"a"b,"",\n\r\nlast', "utf-8", ",")
+    assert read.to_pylist() == [['5" disk', "ab", "", None], ["last"]]
     with pytest.raises(ValueError, match="never closed"):
         read_csv(b'a\n"b""\n', "utf-8", ",")
 
@@ -192,6 +207,24 @@ def test_a_single_workbook_can_stand_for_a_folder(spark, tmp_path):
     assert values(saved.rows, "guid", "student_id") == [("ab ", 1), (None, None)]
 
 
+@pytest.mark.parametrize(
+    ("job", "folder", "number", "column", "header"),
+    [
+        (ingest_jobs.ingest_cohort_files, "targets", "id", "events", "events"),
+        (ingest_jobs.ingest_swipe_logs, "swipes", "record_no", "building", "Корпус"),
+    ],
+)
+def test_sample_csv_files_read_as_with_the_standard_library(spark, medium_dir, job, folder, number, column, header):
+    layout, expected = LAYOUTS[folder], []
+    for file in pq.read_table(f"{medium_dir}/export_files.parquet").sort_by("file_id").to_pylist():
+        if file["folder"] == folder and file["file_name"].endswith(".csv"):
+            with suppress(UnicodeDecodeError):
+                text = io.StringIO(file["content"].decode(layout.encoding), newline="")
+                rows = enumerate(csv.DictReader(text, delimiter=layout.separator, restkey="surplus"))
+                expected += [(file["file_id"], at, row[header] or None) for at, row in rows if "surplus" not in row]
+    assert values(job(spark, medium_dir), "file_id", number, column) == expected
+
+
 @pytest.mark.parametrize(
     ("job", "folder"),
     [
