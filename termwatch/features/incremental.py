@@ -18,8 +18,8 @@ from termwatch.sources.stored import StoredTable
 class SavedAttestation:
     """The features under ``path``, and the names of the extracts that they include.
 
-    A merge commits the features first and the extract's name second. A stop between the two is
-    harmless: merging the extract again finds nothing to change.
+    A merge commits the features together with the extract's name, and then adds that name to the
+    list. If it stops between the two, the next merge completes the list first.
     """
 
     spark: SparkSession
@@ -44,16 +44,22 @@ class SavedAttestation:
         Only the extract's students are recomputed, from it and the extracts merged before, and
         only the rows that come out different are written.
         """
-        merged = self.extracts.read()
-        in_extract = F.col("src_file") == extract
-        if not merged.where(in_extract).isEmpty():
+        if (last := self.features.note()) is not None and not self._is_listed(last):
+            self._add_to_list(last)
+        if self._is_listed(extract):
             return
-        delivered = assessments.where(in_extract)
-        history = with_history(assessments, delivered).join(merged, "src_file", "left_semi")
+        delivered = assessments.where(F.col("src_file") == extract)
+        history = with_history(assessments, delivered).join(self.extracts.read(), "src_file", "left_semi")
         recomputed = attestation_features(targets, history.unionByName(delivered))
         saved = self.features.read().select("target_id", *COUNT_FEATURES)
         changed = recomputed.join(saved, saved.columns, "left_anti")
-        self.features.upsert(pick(changed, recomputed.columns))
+        self.features.upsert(pick(changed, recomputed.columns), note=extract)
+        self._add_to_list(extract)
+
+    def _is_listed(self, extract: str) -> bool:
+        return not self.extracts.read().where(F.col("src_file") == extract).isEmpty()
+
+    def _add_to_list(self, extract: str) -> None:
         self.extracts.upsert(small_table(self.spark, [(extract,)], "src_file string"))
 
 

@@ -21,7 +21,7 @@ from termwatch.models.train_sets import MAX_MODELS, per_cohort, pooled
 from termwatch.models.vectors import MODEL, Vectors
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.splitting import deal_folds, part, split_rows
-from termwatch.session import materialize, new_folder, side_by_side, small_table
+from termwatch.session import materialize, scratch_folder, side_by_side, small_table
 
 
 def fit_cohort_models(
@@ -49,10 +49,10 @@ def score_unseen_students(features: DataFrame, settings: ModelSettings, path: st
 
 def backtest(targets: DataFrame, features: DataFrame, settings: ModelSettings, path: str) -> DataFrame:
     """Score each cohort with a model of the outcomes that other cohorts had reached when it started."""
-    spark = features.sparkSession
     starts = targets.groupBy("cohort").agg(F.min("start_date").cast("string")).dropna().head(MAX_MODELS + 1)
     if len(starts) > MAX_MODELS:
         raise ValueError(f"more than {MAX_MODELS} cohorts; pool them into fewer")
+    # A row joins the train set of every other cohort that starts once its outcome is known.
     names = F.lit([name for name, _ in starts]).cast("array<string>")
     times = F.lit([start for _, start in starts]).cast("array<timestamp_ntz>")
     later_cohorts = F.filter(names, lambda name, index: (name != F.col("cohort")) & (F.col("end_date") <= times[index]))
@@ -94,12 +94,12 @@ def tune(
     rows = materialize(attach(labelled, own_fold, ["student_id"]))
     other_folds = F.array_remove(F.lit([str(fold) for fold in range(folds)]), F.col(MODEL))
     train = rows.withColumn(MODEL, F.explode(other_folds))
-    training = TrainingData.prepare(train, settings, new_folder(spark, "encodings"))
+    training = TrainingData.prepare(train, settings, scratch_folder(spark))
     held_out = Vectors.write(training.encoder.encode(rows, [label]))
 
     def scores_of(candidate: tuple[int, float]) -> DataFrame:
         choice = dict(zip(("depth", "learning_rate"), candidate))
-        models = training.fit(replace(settings, **choice), new_folder(spark, "candidate")).raise_on_error()
+        models = training.fit(replace(settings, **choice), scratch_folder(spark)).raise_on_error()
         return models.predict(held_out).withColumns({name: F.lit(value) for name, value in choice.items()})
 
     grid, candidate = list(product(depths, learning_rates)), ["depth", "learning_rate"]

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from termwatch.features.movement import COUNT_FEATURES
+from termwatch.models.vectors import lay_out_for_fitting
 from termwatch.operators.splitting import SEED
 from termwatch.session import materialize, side_by_side, small_table
 
 SHARES = tuple(name.replace("freq_", "share_") for name in COUNT_FEATURES)
 
-_POINTS_PER_TASK = 200_000
 _STARTS = 3
 
 
@@ -54,10 +52,8 @@ def _cluster(rows: DataFrame, segments: int, seed: int) -> DataFrame:
     clusters = min(distinct, segments)
     if clusters < 2:
         return rows.withColumn("prediction", F.lit(0))
-    # Seeding samples by partition and position, so both are made to depend on the points alone.
-    laid_out = points.repartition(math.ceil(distinct / _POINTS_PER_TASK), *SHARES).sortWithinPartitions(*SHARES)
     vector = array_to_vector(F.array(*SHARES))
-    points = materialize(laid_out.select(vector.alias("features"), "weight"))
+    points = lay_out_for_fitting(points, distinct, SHARES).select(vector.alias("features"), "weight")
 
     def fit(start: int) -> KMeansModel:
         # One seeding step per cluster finds enough centres even where a few outliers dominate.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.text import folder_name
-from termwatch.models.vectors import MODEL, Vectors
+from termwatch.models.vectors import MODEL, Vectors, lay_out_for_fitting
 
 POOLED = "all_cohorts"
 TRAINED, SKIPPED, FAILED = "trained", "skipped", "failed"
@@ -50,8 +50,9 @@ class TrainSet:
 
     def weighted(self, vectors: Vectors) -> DataFrame:
         """This set's vectors, with a ``weight`` of the larger class's size over the row's own class's."""
-        weight = f"{max(self.dropouts, self.stayers)} / if(label = 1, {self.dropouts}, {self.stayers})"
-        return vectors.of(self.name).withColumn("weight", F.expr(weight))
+        weight = F.expr(f"{max(self.dropouts, self.stayers)} / if(label = 1, {self.dropouts}, {self.stayers})")
+        rows = lay_out_for_fitting(vectors.of(self.name), self.labelled_rows, ["target_id"])
+        return rows.withColumn("weight", weight)
 
 
 def list_train_sets(train: DataFrame, label: str) -> list[TrainSet]:

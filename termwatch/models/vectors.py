@@ -5,6 +5,7 @@ Rows carry the name of their model in the column ``model``, so one pass serves a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from termwatch.functions.sql import quoted
 from termwatch.functions.text import folder_name
 from termwatch.models import encodings
 from termwatch.models.settings import ModelSettings
-from termwatch.session import new_folder, together
+from termwatch.session import scratch_folder, task_count, together
 
 MODEL = "model"
 ROW_KEY = ["target_id", MODEL]
@@ -30,6 +31,20 @@ _TOKENS = f"{MODEL} string, column_name string, token string, token_index int"
 # Trees take no nulls, so a missing number is put below all others, where one split can single it out.
 _MISSING = -1e30
 
+# A fit is many short passes: a smaller task costs more to start than to run, a larger one strains memory.
+_LEAST_ROWS_PER_TASK = 10_000
+_MOST_ROWS_PER_TASK = 500_000
+
+
+def lay_out_for_fitting(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
+    """Spread ``count`` rows over a suitable number of tasks, in an order that depends on ``key`` alone.
+
+    The order decides what ``pyspark.ml`` samples and how its sums round, so this makes fits repeatable.
+    """
+    worthwhile = min(math.ceil(count / _LEAST_ROWS_PER_TASK), task_count(rows.sparkSession))
+    tasks = max(worthwhile, math.ceil(count / _MOST_ROWS_PER_TASK))
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -45,6 +60,7 @@ class Inputs:
 
     @classmethod
     def of(cls, schema: StructType, settings: ModelSettings) -> Inputs:
+        """Sort a feature table's columns by their types and the settings."""
         numbers, categories, texts = [], [], []
         for field in schema:
             if field.name in (*settings.drop_columns, settings.label, *ROW_KEY):
@@ -75,10 +91,10 @@ class Vectors:
 
     @classmethod
     def write(cls, rows: DataFrame) -> Vectors:
-        path = new_folder(rows.sparkSession, "vectors")
-        laid_out = rows.withColumn(_FOLDER, folder_name(F.col(MODEL))).hint("rebalance", _FOLDER)
-        # A fixed order keeps sums, and with them the choice between equally good splits, repeatable.
-        laid_out.sortWithinPartitions(_FOLDER, "target_id").write.partitionBy(_FOLDER).parquet(path)
+        """Save encoded rows in the shared folder, one subfolder per model."""
+        path = scratch_folder(rows.sparkSession)
+        laid_out = rows.withColumn(_FOLDER, folder_name(F.col(MODEL)))
+        laid_out.write.partitionBy(_FOLDER).parquet(path)
         return cls(rows.sparkSession.read.schema(laid_out.schema).parquet(path))
 
     def of(self, model: str) -> DataFrame:

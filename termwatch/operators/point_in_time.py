@@ -31,7 +31,8 @@ def distinct_windows(targets: DataFrame, bounds: Sequence[str] = WINDOW) -> Data
 
 def inside_window(time: Column) -> Column:
     """After the start of studies and before the cut-off; both bounds are excluded."""
-    return (time > F.col("global_start_date")) & (time < F.col("end_date"))
+    # Without the coalesce, Spark infers "time is not null" at the scan and so parses every date twice.
+    return F.coalesce((time > F.col("global_start_date")) & (time < F.col("end_date")), F.lit(False))
 
 
 def by_cut_off(time: Column) -> Column:

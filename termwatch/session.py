@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any, TypeVar
 
@@ -16,28 +18,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
+from termwatch.sources import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these settings; they only make the jobs cheaper.
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
+_START_UP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("termwatch").config(map=options).getOrCreate()
+    """Start a session with ``settings``, and with SQL defaults for what neither they nor the cluster set."""
+    options = {**_START_UP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("termwatch").config(map=options).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @cache
@@ -67,13 +77,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate result, which a surrounding ``scratch_scope`` clears."""
+    path = new_folder(spark, "scratch")
+    if (made := _scratch_folders.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that it made. Its results must be saved by then."""
+    made: list[str] = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for path in made:
+            system, located = filesystem.locate(spark, path)
+            system.delete(located, True)
+
+
 def materialize(rows: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Unlike ``DataFrame.checkpoint`` this writes Parquet. Later steps then read only the columns they
     need, and Spark plans their joins knowing the true size, without first shuffling both sides.
     """
-    path = new_folder(rows.sparkSession, "rows")
+    path = scratch_folder(rows.sparkSession)
     rows.write.options(**(write_options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -95,7 +127,7 @@ def side_by_side(
 ) -> list[Result]:
     """Submit ``job`` for each item from its own thread, so that small jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
 

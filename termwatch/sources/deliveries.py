@@ -17,7 +17,7 @@ from termwatch.functions.dates import combine_date_time, from_serial_days, parse
 from termwatch.functions.text import normalize_key, parse_integer, sorted_list
 from termwatch.operators.joins import stack
 from termwatch.quality.dates import raise_or_warn
-from termwatch.session import materialize, side_by_side, together
+from termwatch.session import materialize, scratch_scope, side_by_side, together
 from termwatch.sources import xlsx_sheet
 from termwatch.sources.decoding import CsvLayout, Layout, WorkbookLayout, decode, file_report
 from termwatch.sources.folders import PIECE_BYTES, read_folder
@@ -42,6 +42,13 @@ LAYOUTS: dict[str, Layout] = {
     "admissions": WorkbookLayout(_HEADERS["admissions"], header_row=3),
 }
 
+# Each source's id, and the column that numbers its rows within a file.
+_ID_COLUMNS = {
+    "targets": ("target_id", "id"),
+    "swipes": ("swipe_id", "record_no"),
+    "admissions": ("admission_id", "sheet_row"),
+}
+
 # Beyond this many different unknown headers, their values stay in the map column ``extras``.
 _MAX_EXTRA_COLUMNS = 500
 
@@ -76,14 +83,18 @@ def ingest(files: DataFrame, source: str, path: str, strict: bool = False) -> In
 
     With ``strict``, an unreadable date stops the job after the reports and before the rows are saved.
     """
-    decoded = materialize(decode_source(files, source))
+    with scratch_scope(files.sparkSession):
+        return _save_decoded(materialize(decode_source(files, source)), source, path, strict)
+
+
+def _save_decoded(decoded: DataFrame, source: str, path: str, strict: bool) -> Ingested:
     statuses = save(file_report(decoded), f"{path}/files")
     if skipped := statuses.where(F.col("status") != "ok").count():
         log.warning("%d %s files were skipped; they are listed in %s/files", skipped, source, path)
     cells = _typed_cells(decoded, source)
     surplus = decoded.select("file_id", "file_name", "row_no", F.col("surplus").alias("fields")).dropna()
     set_aside, dates = together(
-        files.sparkSession,
+        decoded.sparkSession,
         lambda: save(surplus, f"{path}/set_aside"),
         lambda: save(_unreadable_dates(cells, source), f"{path}/unreadable_dates"),
     )
@@ -174,12 +185,9 @@ def as_source_records(rows: DataFrame, source: str) -> DataFrame:
     Where a source has an id, it is built from the file's id and the row's number, in that order.
     It is a decimal, because each of the two may need 64 bits.
     """
-    ids = {
-        "targets": ("target_id", "id"), "swipes": ("swipe_id", "record_no"), "admissions": ("admission_id", "sheet_row")
-    }
-    if source not in ids:
+    if source not in _ID_COLUMNS:
         return rows
-    name, number = ids[source]
+    name, number = _ID_COLUMNS[source]
     ordinal = F.col("file_id").cast("decimal(19, 0)") * F.lit(2**63 - 1) + F.col(number)
     return rows.withColumn(name, ordinal).drop("extra_columns")
 

@@ -7,10 +7,12 @@ import re
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path as Hadoop takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
@@ -22,19 +24,19 @@ def literal_pattern(path: str) -> str:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file rather than a folder or nothing."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.isFile(located)
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders directly under ``parent`` that hold such a file."""
-    system, pattern = _locate(spark, f"{literal_pattern(parent)}/*/{file_name}")
+    system, pattern = locate(spark, f"{literal_pattern(parent)}/*/{file_name}")
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     draft = located.suffix(f".{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
@@ -52,7 +54,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.open(located)
     try:
         return json.loads(stream.readAllBytes())

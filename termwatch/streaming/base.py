@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from termwatch.operators.joins import attach
-from termwatch.session import materialize
+from termwatch.session import materialize, scratch_scope
 from termwatch.sources import filesystem
 from termwatch.sources.schemas import declared_schema
 from termwatch.sources.stored import StoredTable
@@ -69,7 +69,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, batch_id)
+
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(store_batch)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

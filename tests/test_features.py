@@ -115,11 +115,13 @@ def test_schema_check_names_every_problem_and_widens_what_it_can(spark):
     assert conform(narrow, "targets").dtypes == rows.dtypes
 
 
-def test_extracts_merge_one_at_a_time_and_only_once(spark, odd_dir, tmp_path):
+def test_extracts_merge_one_at_a_time_and_only_once(spark, odd_dir, tmp_path, monkeypatch):
     targets, assessments = read_each(spark, odd_dir, "targets", "assessments")
     saved = SavedAttestation(spark, str(tmp_path))
     saved.rebuild(targets, assessments.where("src_file = 'a.xlsx'"))
-    saved.merge(targets, assessments, "B.xlsx")
+    with monkeypatch.context() as stopped_early:
+        stopped_early.setattr(SavedAttestation, "_add_to_list", lambda *_: None)
+        saved.merge(targets, assessments, "B.xlsx")
     version = saved.features.last_version()
     saved.merge(targets, assessments, "B.xlsx")
 

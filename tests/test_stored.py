@@ -68,6 +68,18 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert session.new_folder(spark, "work").startswith(spark.conf.get(session.SHARED_FOLDER_SETTING))
 
 
+def test_a_scope_clears_only_the_scratch_that_it_made(spark):
+    shared, rows = Path(session.shared_folder(spark)), pairs(spark, [("a", 1)])
+    earlier = session.materialize(rows)
+    before = set(shared.iterdir())
+    with session.scratch_scope(spark):
+        (inner,) = session.together(spark, lambda: session.materialize(rows))
+        path = session.new_folder(spark, "result")
+        saved = stored.save(inner, path)
+    assert set(shared.iterdir()) == before | {Path(path)}
+    assert content(earlier) == content(saved) == {"a": 1}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
