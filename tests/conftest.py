@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests are many tiny jobs, on which the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, so that anything that depends on the zone shows.
