@@ -15,6 +15,7 @@ from termwatch.session import materialize, side_by_side, small_table
 SHARES = tuple(name.replace("freq_", "share_") for name in COUNT_FEATURES)
 
 _STARTS = 3
+_ROUNDING_ERROR = 1e-12
 
 
 def find_segments(movement: DataFrame, segments: int = 5, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
@@ -31,7 +32,7 @@ def find_segments(movement: DataFrame, segments: int = 5, seed: int = SEED) -> t
     while 0 < len(means) < segments:
         # K-means can leave a cluster empty; the point farthest from its mean then founds one.
         distance = _distance(means)
-        farthest = assigned.where(distance > 1e-12).orderBy(distance.desc(), "target_id").first()
+        farthest = assigned.where(distance > _ROUNDING_ERROR).orderBy(distance.desc(), "target_id").first()
         if farthest is None:
             break
         unused = max(mean.prediction for mean in means) + 1

@@ -92,6 +92,7 @@ def contributions(
             on_path[children, input_of_slot[split.slot]] += log_odds[children] - log_odds[split.node]
         ends = on_path[its_nodes.left < 0]
         by_leaf[tree, : len(ends)] = ends
+    # Its size is trees x leaves x inputs, which the settings fix: 32 MB for 1000 trees and 62 inputs.
     shared = vectors.sparkSession.sparkContext.broadcast(by_leaf)
 
     @F.pandas_udf("array<double>")

@@ -88,6 +88,7 @@ class MovementFeatures(_FeatureJob):
         ticks.append(arrived.hint("rebalance", "month"), batch_id)
 
         touched = materialize(arrived.select(*day, "month").distinct())
+        # Naming the few months of the batch keeps the scan away from the rest of the history.
         months = [row.month for row in touched.select("month").distinct().collect()]
         history = attach(ticks.read().where(F.col("month").isin(months)), touched.select(*day), day, "left_semi")
         days.upsert(movement.daily_presence(history), batch_id)
