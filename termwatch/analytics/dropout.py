@@ -29,15 +29,18 @@ _DECILE_ACCURACY = 1_000
 def rate_rollup(targets: DataFrame) -> DataFrame:
     """Dropout rates with subtotals; ``depth`` tells how many of the levels a row is grouped by."""
     depth = len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())
-    groups = targets.rollup(*ROLLUP_LEVELS).agg(
+    # Spark's rollup of no rows has no grand total, so a row that counts nowhere is added.
+    uncounted = small_table(targets.sparkSession, [(None,)], "target_id bigint")
+    groups = stack([targets, uncounted]).rollup(*ROLLUP_LEVELS).agg(
         depth.alias("depth"),
-        F.count("*").alias("target_rows"),
+        F.count("target_id").alias("target_rows"),
         F.count_distinct("student_id").alias("students"),
         F.count_if(is_labelled()).alias("labelled"),
         count_dropouts().alias("dropouts"),
     )
     rate = F.try_divide("dropouts", "labelled").alias("dropout_rate")
-    return groups.select("depth", *ROLLUP_LEVELS, "target_rows", "students", "labelled", "dropouts", rate)
+    real = groups.where("depth = 0 OR target_rows > 0")
+    return real.select("depth", *ROLLUP_LEVELS, "target_rows", "students", "labelled", "dropouts", rate)
 
 
 def rate_by_gpa_and_presence(targets: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from termwatch.cli import jobs
 from termwatch.operators.ordered import GROUP_ROWS_SETTING
 from termwatch.plans import sql
-from tests.support import assert_same_rows, run_sql, session_settings
+from tests.support import assert_same_rows, run_sql, session_settings, write_tables
 
 
 @pytest.mark.parametrize("name", sql.stated_jobs())
@@ -19,3 +19,11 @@ def test_on_odd_rows_with_large_groups_split(spark, odd_dir, name):
     assert expected
     with session_settings(spark, {GROUP_ROWS_SETTING: 400 if name == "swipe_dwell_timeline" else 12}):
         assert_same_rows(jobs()[name](spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["movement_features", "dropout_rate_rollup", "feature_label_correlation", "stream_attestation_features"]
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, {})
+    assert_same_rows(jobs()[name](spark, data_dir), run_sql(data_dir, sql.statement(name)))
