@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import combinations
 
 import ahocorasick
 
@@ -21,27 +22,30 @@ _HOMOGLYPHS = dict(
         """.split(),
     )
 )
-# Digits and signs that are typed for letters, and those letters.
+# Digits and signs that are typed for letters, and those letters. The digit 1 stands for either i or l.
 _SIGNS = "@$!"
-_SUBSTITUTES = str.maketrans("01345789" + _SIGNS, "oieastbg" + "asi")
+_SUBSTITUTES = str.maketrans("0345789" + _SIGNS, "oeastbg" + "asi")
+_LIKE_ONE = "il"
+_MAX_ONES = 3
 _DISGUISE = re.compile(rf"[0-9{_SIGNS}]")
+# The combining marks that are left over once letters are composed, as in struck-through text.
+_STRAY_ACCENTS = range(0x300, 0x370)
 
 
 class _FoldedCharacters(dict):
     """A table for ``str.translate`` that works out each character when it first meets it."""
 
     def __missing__(self, point: int) -> str:
-        self[point] = "".join(map(self._fold, unicodedata.normalize("NFKD", chr(point))))
+        character = chr(point)
+        category, lower = unicodedata.category(character), character.casefold()
+        if category == "Cf" or point in _STRAY_ACCENTS:
+            self[point] = ""
+        elif category[0] in "LMN" or character in _SIGNS:
+            self[point] = _HOMOGLYPHS.get(character) or _HOMOGLYPHS.get(lower, lower)
+        else:
+            self[point] = " "
         return self[point]
 
-    @staticmethod
-    def _fold(character: str) -> str:
-        if unicodedata.combining(character) or unicodedata.category(character) == "Cf":
-            return ""
-        if unicodedata.category(character)[0] not in "LMN" and character not in _SIGNS:
-            return " "
-        return _HOMOGLYPHS.get(character) or _HOMOGLYPHS.get(character.casefold(), character.casefold())
-
 
 _FOLDED = _FoldedCharacters()
 
@@ -49,10 +53,11 @@ _FOLDED = _FoldedCharacters()
 def folded_words(text: str) -> list[str]:
     """The words of a text in plain lower-case letters.
 
-    Accents and invisible characters go, and styled letters and homoglyphs become Latin ones. Digits and signs
-    become letters inside a word that has a letter, so numbers and closing exclamation marks stay what they are.
+    Invisible characters go, and styled letters and homoglyphs become Latin ones. Accented letters stay, because
+    most languages tell words apart by them. Digits and signs become letters inside a word that has a letter, so
+    numbers and closing exclamation marks stay what they are.
     """
-    text = text.translate(_FOLDED)
+    text = unicodedata.normalize("NFKC", text).translate(_FOLDED)
     if not _DISGUISE.search(text):
         return text.split()
     return [plain for word in text.split() if (plain := word if word.isalpha() else _without_substitutes(word))]
@@ -96,13 +101,20 @@ def _automaton(terms: Iterable[str]) -> ahocorasick.Automaton:
     for term in terms:
         if words := folded_words(term):
             pattern = " " + " ".join(words) + ("" if term.endswith(STEM_MARK) else " ")
-            # The digit 1 is folded to i, but is just as often typed for l.
-            for spelling in (pattern.replace("l", "i"), pattern):
+            for spelling in _spellings(pattern):
                 automaton.add_word(spelling, (len(spelling), term))
     automaton.make_automaton()
     return automaton
 
 
+def _spellings(pattern: str) -> Iterator[str]:
+    """The pattern with up to three of its letters typed as 1, which folding cannot undo."""
+    places = [place for place, letter in enumerate(pattern) if letter in _LIKE_ONE]
+    for count in range(_MAX_ONES + 1):
+        for typed in combinations(places, count):
+            yield "".join("1" if place in typed else letter for place, letter in enumerate(pattern))
+
+
 def _spans(automaton: ahocorasick.Automaton, text: str) -> list[tuple[int, int, str]]:
     """The start, stop and term of all matches, by ascending stop."""
     matches = automaton.iter(text) if len(automaton) else ()

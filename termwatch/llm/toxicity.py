@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon, normalised by the length of the text.
 
-A text's *density* is the weight of its lexicon hits per word. Its score is ``density / (density + threshold)``:
-0 without a hit, one half at the threshold, and nearing 1 above it. ``fit_lexicon`` learns terms, weights and the
-threshold from labelled documents, so the lexicon follows the languages of the corpus.
+A text's *density* is the weight of its lexicon hits over its number of words plus some padding, which keeps one hit
+in a very short text from looking dense. Its score is ``density / (density + threshold)``: 0 without a hit, one half
+at the threshold, and nearing 1 above it. ``fit_lexicon`` learns terms, weights, padding and threshold from labelled
+documents, so the lexicon follows the languages of the corpus.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,32 +61,34 @@ EXCEPTION_PHRASES = (
 )
 
 MAX_TERMS = 100_000
-# Added to a text's words, so that the density of a very short text stays moderate.
-_SMOOTHING_WORDS = 20
-_STEM_LENGTHS = (4, 5, 6)
+_PADDINGS = (20, 60, 200)
+_STEM_LENGTHS = range(4, 9)
 _LONGEST_TERM = 40
-_MIN_EVIDENCE = 2
+_MIN_DOCUMENTS = 2
+# While learning, a term counts at most this often per document, so that one repetitive text cannot decide.
+_MAX_USES = 5
 _HITS = "n_words long, n_hits long, weight double, terms array<string>"
 _HIT_FIELDS = {"n_words": pa.int64(), "n_hits": pa.int64(), "weight": pa.float64(), "terms": pa.list_(pa.string())}
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with their weights, exception phrases, and the density from which a text is toxic."""
+    """Terms with their weights, exception phrases, the padding in words, and the density that is toxic."""
 
     weights: Mapping[str, float] = field(default_factory=STARTING_TERMS.copy)
     exceptions: Sequence[str] = EXCEPTION_PHRASES
+    padding: int = _PADDINGS[0]
     threshold: float = 0.005
 
     def __post_init__(self) -> None:
         if len(self.weights) + len(self.exceptions) > MAX_TERMS:
             raise ValueError(f"a lexicon goes to every task and may hold {MAX_TERMS} entries")
-        if min([self.threshold, *self.weights.values()]) <= 0:
-            raise ValueError("weights and the threshold must be positive")
+        if min([self.padding, self.threshold, *self.weights.values()]) <= 0:
+            raise ValueError("weights, padding and threshold must be positive")
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, output: str = "toxicity") -> DataFrame:
-    """Add a struct of ``score``, ``is_toxic``, ``density``, ``n_words``, ``n_hits`` and the sorted ``terms`` found.
+    """Add a struct of ``score``, ``is_toxic``, ``n_words``, ``n_hits``, their ``weight`` and the sorted ``terms``.
 
     Only the text is looked at. A null or empty text scores 0, and a score of exactly one half is toxic.
     """
@@ -98,14 +102,9 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, output: str = "toxicity") -
         return pa.array(rows, pa.struct(_HIT_FIELDS))
 
     found = F.col(output)
-    density = found["weight"] / (found["n_words"] + _SMOOTHING_WORDS)
+    density = found["weight"] / (found["n_words"] + lexicon.padding)
     score = density / (density + lexicon.threshold)
-    verdict = F.struct(
-        score.alias("score"),
-        (score >= 0.5).alias("is_toxic"),
-        density.alias("density"),
-        *(found[name].alias(name) for name in ("n_words", "n_hits", "terms")),
-    )
+    verdict = found.withField("score", score).withField("is_toxic", score >= 0.5)
     return docs.withColumn(output, from_texts(docs.sparkSession, match, _HITS)).withColumn(output, verdict)
 
 
@@ -121,14 +120,14 @@ def fit_lexicon(
     start: Lexicon = Lexicon(),
     max_labelled: int = 10_000,
     max_candidates: int = 5_000,
-    min_precision: float = 0.8,
+    min_precision: float = 0.75,
 ) -> Lexicon:
     """Extend ``start`` by the words and stems that mark the documents with ``labels.toxic`` 1, and set its threshold.
 
     It learns from a repeatable sample of at most ``max_labelled`` labelled documents, in which equal texts count
-    once. Candidates are the ``max_candidates`` commonest terms of which at least ``min_precision`` of the
-    documents are toxic, and a term's weight is that share, smoothed. Null labels are ignored, and without a toxic
-    example the result is ``start``.
+    once. Candidates are the ``max_candidates`` commonest terms that have at least ``min_precision`` of their
+    uses in toxic documents, and a term's weight is that share, smoothed. Null labels are ignored, and without a
+    toxic example the result is ``start``.
     """
     chosen = bounded_sample(known_labels(labels, "toxic"), max_labelled)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
@@ -138,71 +137,67 @@ def fit_lexicon(
 
     candidates = _candidates(sample, max_candidates, min_precision)
     terms = _covering_terms(sample.where(F.col("label") == 1), candidates, start.exceptions)
-    learnt = {term: candidates[term].toxic / (candidates[term].toxic + candidates[term].clean + 1) for term in terms}
-    lexicon = replace(start, weights={**start.weights, **learnt})
+    lexicon = replace(start, weights={**start.weights, **{term: candidates[term] for term in terms}})
 
-    densities = with_toxicity(sample, lexicon).select("toxicity.density", "label").where(F.col("density") > 0)
-    return replace(lexicon, threshold=_best_threshold(densities.collect()) or start.threshold)
+    scored = with_toxicity(sample, lexicon).select("toxicity.weight", "toxicity.n_words", "label")
+    return _with_best_threshold(lexicon, scored.where(F.col("weight") > 0).collect())
 
 
-@dataclass(frozen=True)
-class _Support:
-    toxic: int
-    clean: int
-
-
-def _words_and_stems(texts: pa.Array) -> pa.ListArray:
+def _term_uses(texts: pa.Array) -> pa.MapArray:
+    """Per text, how often it uses each word and each stem."""
     rows = []
     for text in strings(texts):
-        words = {word for word in folded_words(text) if len(word) <= _LONGEST_TERM}
-        stems = {word[:length] + STEM_MARK for length in _STEM_LENGTHS for word in words if len(word) >= length}
-        rows.append([*words, *stems])
-    return pa.array(rows, pa.list_(pa.string()))
+        words = [word for word in folded_words(text) if len(word) <= _LONGEST_TERM]
+        stems = [word[:length] + STEM_MARK for length in _STEM_LENGTHS for word in words if len(word) >= length]
+        rows.append(list(Counter(words + stems).items()))
+    return pa.array(rows, pa.map_(pa.string(), pa.int32()))
 
 
-def _candidates(sample: DataFrame, limit: int, min_precision: float) -> dict[str, _Support]:
-    terms = sample.select("label", from_texts(sample.sparkSession, _words_and_stems, "array<string>").alias("terms"))
-    counts = terms.select("label", F.explode("terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    toxic = F.col("toxic")
-    telling = counts.where((toxic >= _MIN_EVIDENCE) & (toxic >= min_precision * (toxic + F.col("clean"))))
-    commonest = telling.orderBy(toxic.desc(), "term").limit(limit).collect()
-    return {row["term"]: _Support(row["toxic"], row["clean"]) for row in commonest}
+def _candidates(sample: DataFrame, limit: int, min_precision: float) -> dict[str, float]:
+    """The weight of each term that may enter the lexicon."""
+    terms = sample.select("label", from_texts(sample.sparkSession, _term_uses, "map<string, int>").alias("terms"))
+    label, uses = F.col("label"), F.least("uses", F.lit(_MAX_USES))
+    counts = terms.select(label, F.explode("terms").alias("term", "uses")).groupBy("term")
+    counts = counts.agg(F.sum(label).alias("documents"), F.sum(label * uses).alias("toxic"), F.sum(uses).alias("all"))
+    telling = counts.where((F.col("documents") >= _MIN_DOCUMENTS) & (F.col("toxic") >= min_precision * F.col("all")))
+    commonest = telling.orderBy(F.desc("toxic"), "term").limit(limit)
+    return dict(commonest.select("term", F.col("toxic") / (F.col("all") + _MAX_USES)).collect())
 
 
-def _covering_terms(toxic_docs: DataFrame, candidates: Mapping[str, _Support], exceptions: Sequence[str]) -> list[str]:
-    """Pick, one by one, the term that explains most toxic documents, less the clean ones that it would hit.
-
-    A document's worth halves with every picked term that it holds. The rare but innocent words of a much copied
-    toxic document therefore stay out: the terms that it shares with other toxic documents come first.
-    """
+def _covering_terms(toxic_docs: DataFrame, candidates: Mapping[str, float], exceptions: Sequence[str]) -> list[str]:
     terms = sorted(candidates)
     numbers = {term: number for number, term in enumerate(terms)}
-    matcher = Matcher(dict.fromkeys(terms, 1.0), exceptions)
-
-    def uses(texts: pa.Array) -> pa.MapArray:
-        found = (matcher.occurrences(folded_words(text)) for text in strings(texts))
-        counts = [list(Counter(numbers[term] for _, term in places).items()) for places in found]
-        return pa.array(counts, pa.map_(pa.int32(), pa.int32()))
-
-    used = toxic_docs.select(from_texts(toxic_docs.sparkSession, uses, "map<int, int>")).toArrow().column(0)
-    holds, occurrences = np.zeros((len(used), len(terms)), bool), np.zeros(len(terms))
-    for document, counts in enumerate(used):
-        for number, count in counts.as_py():
-            holds[document, number] = True
-            occurrences[number] += count
-
-    worth = np.ones(len(used))
-    gains = holds.sum(axis=0) - np.array([candidates[term].clean for term in terms], float)
+    matcher = Matcher(candidates, exceptions)
+
+    def count_uses(texts: pa.Array) -> pa.Array:
+        found = ([numbers[term] for _, term in matcher.occurrences(folded_words(text))] for text in strings(texts))
+        counts = (np.bincount(np.array(some, int), minlength=len(terms)).clip(max=_MAX_USES) for some in found)
+        return pa.array([some.astype(np.uint8).tobytes() for some in counts], pa.binary())
+
+    rows = toxic_docs.select(from_texts(toxic_docs.sparkSession, count_uses, "binary")).collect()
+    uses = np.frombuffer(b"".join(row[0] for row in rows), np.uint8).reshape(len(rows), len(terms))
+    return _cover(terms, np.array([candidates[term] for term in terms]), uses)
+
+
+def _cover(terms: Sequence[str], weights: np.ndarray, uses: np.ndarray) -> list[str]:
+    """Pick, one by one, the term that explains most, given the ``uses`` of each term by each toxic document.
+
+    A document's worth halves with every picked term that it holds, and a term needs documents worth two whole
+    ones. The rare but innocent words of a much copied toxic document therefore stay out: the terms that it shares
+    with other toxic documents come first. Of equally good terms the most specific wins.
+    """
+    worth = np.ones(len(uses))
+    documents, explained = np.count_nonzero(uses, axis=0).astype(float), uses.sum(axis=0, dtype=float)
     specificity = [len(term) - 1.5 * term.endswith(STEM_MARK) for term in terms]
     picked: list[str] = []
-    while gains.max(initial=0) >= _MIN_EVIDENCE:
-        best = np.lexsort((specificity, occurrences, gains))[-1]
+    while (is_eligible := documents >= _MIN_DOCUMENTS).any():
+        best = np.lexsort((specificity, weights * explained, is_eligible))[-1]
         picked.append(terms[best])
-        for document in np.flatnonzero(holds[:, best]):
+        for document in np.flatnonzero(uses[:, best]):
             worth[document] /= 2
-            gains -= worth[document] * holds[document]
-        gains[[_overlap(terms[best], term) for term in terms]] = 0
+            documents -= worth[document] * (uses[document] > 0)
+            explained -= worth[document] * uses[document]
+        documents[[_overlap(terms[best], term) for term in terms]] = 0
     return picked
 
 
@@ -212,15 +207,17 @@ def _overlap(one: str, other: str) -> bool:
     return one == other or any(term.startswith(stem) for stem, term in stems)
 
 
-def _best_threshold(densities: Sequence[tuple[float, int]]) -> float | None:
-    """The cut between positive densities that makes the fewest errors, or None if no cut beats flagging nothing."""
-    gains: Counter[float] = Counter()
-    for density, label in densities:
-        gains[density] += 1 if label else -1
-    levels = sorted(gains, reverse=True)
-    running = np.cumsum([gains[level] for level in levels])
-    if running.max(initial=0) <= 0:
-        return None
-    lowest_flagged = int(running.argmax())
-    highest_spared = levels[lowest_flagged + 1] if lowest_flagged + 1 < len(levels) else 0.0
-    return math.sqrt(levels[lowest_flagged] * max(highest_spared, levels[lowest_flagged] / 9))
+def _with_best_threshold(lexicon: Lexicon, with_hits: Sequence[tuple[float, int, int]]) -> Lexicon:
+    """Choose the padding and threshold that misjudge the fewest documents, given their weight, words and label."""
+    best, most_gained = lexicon, 0
+    for padding in _PADDINGS:
+        gains: Counter[float] = Counter()
+        for weight, n_words, label in with_hits:
+            gains[weight / (n_words + padding)] += 1 if label else -1
+        densities = sorted(gains, reverse=True)
+        for gained, (flagged, spared) in zip(accumulate(map(gains.get, densities)), pairwise([*densities, 0.0])):
+            if gained > most_gained:
+                # Midway between the two on a log scale, but no lower than a third of the last flagged density.
+                threshold = max(math.sqrt(flagged * spared), flagged / 3)
+                best, most_gained = replace(lexicon, padding=padding, threshold=threshold), gained
+    return best
