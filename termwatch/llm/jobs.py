@@ -60,9 +60,8 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 16 shards, decided by its id, and its shard once a 17th is added."""
     topology = Topology.even(SHARDS)
-    described = _texts(spark, data_dir).select(
-        "doc_id", (F.octet_length(whole_text()).cast("long") + 1).alias("size"), F.crc32(whole_text()).alias("text_crc32")
-    )
+    size = F.octet_length(whole_text()).cast("long") + 1
+    described = _texts(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(whole_text()).alias("text_crc32"))
     return with_placement(with_slots(described, topology), topology.grown(), output="grown").select(
         *described.columns,
         F.lit("key").alias("law"),

@@ -175,7 +175,7 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
 
 
 def _small_cells(distinct: DataFrame, max_distance: int, max_cell_size: int) -> DataFrame:
-    """Copies of each ``fingerprint`` in cells of at most ``max_cell_size`` that have the same ``bits`` under a ``mask``.
+    """Copies of each ``fingerprint`` in cells of at most ``max_cell_size`` with the same ``bits`` under a ``mask``.
 
     Differing bits spoil at most ``max_distance`` blocks, so with three blocks more a close pair agrees on three.
     """

@@ -20,13 +20,13 @@ from termwatch.llm.vocabularies import BYTE_FALLBACK_MODEL, MULTILINGUAL_RANKS
 from termwatch.operators.joins import attach
 from termwatch.session import materialize
 
-# Entropy grows with length until a text has about this many tokens, and only slowly beyond.
-_ENTROPY_HORIZON = 512
+# Entropy grows with length, but ever more slowly once a text has about this many tokens.
+_ENTROPY_HORIZON = 256
 
 
 @dataclass(frozen=True)
 class Band:
-    """The accepted fertility, ends included. Entropy is a share of the most that a text of that length can have."""
+    """The accepted fertility, ends included. Entropy is a share of what varied text of that length has."""
 
     min_chars_per_token: float
     max_chars_per_token: float
@@ -53,17 +53,17 @@ _BAND = "struct<" + ", ".join(f"{limit.name} double" for limit in fields(Band))
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules, the vocabularies, and how far from its language's medians a document may lie."""
+    """The base rules, the vocabularies, and how far a document may lie from medians of ``min_documents`` or more."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
     piece_model: str = BYTE_FALLBACK_MODEL
     rank_file: str = MULTILINGUAL_RANKS
     script_bands: Mapping[str, Band] = field(default_factory=SCRIPT_BANDS.copy)
-    min_language_documents: int = 20
-    chars_per_token_ratios: tuple[float, float] = (0.85, 2.0)
+    min_documents: int = 20
+    chars_per_token_ratios: tuple[float, float] = (0.86, 2.0)
     fallback_share_margin: float = 0.15
-    entropy_ratio: float = 0.8
+    entropy_ratio: float = 0.93
 
 
 def with_quality_verdict(
@@ -91,7 +91,9 @@ def with_quality_verdict(
     bands = language_bands(measured.select(F.col(group).alias("language"), measures.alias("measures")), rules)
     script_bands = {script: asdict(limits) for script, limits in rules.script_bands.items()}
     of_script = F.try_element_at(nested_literal(script_bands, f"map<string, {_BAND}>"), measures["script"])
-    faults = _faults(measures, F.coalesce(band, of_script))
+    of_length = F.try_element_at(F.col(band)["min_entropy_share"], _length_class(measures["n_words"]))
+    of_language = F.col(band).withField("min_entropy_share", F.coalesce(of_length, of_script["min_entropy_share"]))
+    faults = _faults(measures, F.coalesce(of_language, of_script))
     verdict = measures.withField("faults", faults).withField("kept", ~measures["base_failed"] & (F.size(faults) == 0))
     banded = attach(measured, materialize(bands.toDF(group, band)), [group], "left")
     return banded.withColumn(output, verdict.dropFields("min_hash")).drop(group, band)
@@ -107,32 +109,44 @@ def language_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``band`` of each ``language`` with enough documents, from the ``measures`` of all that pass the base rules.
 
     Texts with the same ``min_hash`` count as one, so that a much copied text cannot become its language's norm.
-    The medians are exact to two decimals, which bounds what is gathered for a language of any size.
+    Entropy depends on length, so its limit is a map with an entry per doubling of the number of words. The medians
+    are exact to two decimals, which bounds what is gathered for a language of any size.
     """
     ratios = ("chars_per_token", "fallback_share", "entropy_share")
     passing = measured.select("language", "measures.*").where(~F.col("base_failed"))
-    originals = passing.groupBy("language", "min_hash").agg(*(F.max(F.round(name, 2)).alias(name) for name in ratios))
-    medians = originals.groupBy("language").agg(F.count("*").alias("texts"), *(F.median(n).alias(n) for n in ratios))
+    described = F.struct(_length_class(F.col("n_words")).alias("length"), *(F.round(n, 2).alias(n) for n in ratios))
+    originals = passing.groupBy("language", "min_hash").agg(F.min(described).alias("text")).select("language", "text.*")
+
+    def medians(*keys: str) -> DataFrame:
+        grouped = originals.groupBy(*keys).agg(F.count("*").alias("texts"), *(F.median(n).alias(n) for n in ratios))
+        return grouped.where(F.col("texts") >= rules.min_documents)
+
+    floors = F.collect_list(F.struct("length", F.col("entropy_share") * rules.entropy_ratio))
+    by_length = medians("language", "length").groupBy("language").agg(F.map_from_entries(floors).alias("floors"))
     lowest, highest = rules.chars_per_token_ratios
     band = F.struct(
         (F.col("chars_per_token") * lowest).alias("min_chars_per_token"),
         (F.col("chars_per_token") * highest).alias("max_chars_per_token"),
         (F.col("fallback_share") + rules.fallback_share_margin).alias("max_fallback_share"),
-        (F.col("entropy_share") * rules.entropy_ratio).alias("min_entropy_share"),
+        F.col("floors").alias("min_entropy_share"),
     )
-    return medians.where(F.col("texts") >= rules.min_language_documents).select("language", band.alias("band"))
+    return medians("language").join(by_length, "language", "left").select("language", band.alias("band"))
+
+
+def _length_class(n_words: Column) -> Column:
+    return F.length(F.bin(n_words))
 
 
 def _with_ratios(measures: Column, rules: QualityRules) -> Column:
     n_words, n_tokens = measures["n_words"], measures["n_piece_tokens"]
     is_repetitive = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words
     mean_tokens = (n_tokens + measures["n_byte_level_tokens"]) / 2
-    most_entropy = F.log2(F.least(n_tokens, F.lit(_ENTROPY_HORIZON)) + 1)
+    varied_entropy = F.log2(1 + _ENTROPY_HORIZON * n_tokens / (_ENTROPY_HORIZON + n_tokens))
     return (
         measures.withField("base_failed", (n_words < rules.min_words) | is_repetitive)
         .withField("chars_per_token", F.try_divide(measures["word_chars"], mean_tokens))
         .withField("fallback_share", F.try_divide(measures["n_fallback_tokens"], n_tokens))
-        .withField("entropy_share", F.try_divide(measures["token_entropy"], most_entropy))
+        .withField("entropy_share", F.try_divide(measures["token_entropy"], varied_entropy))
     )
 
 

@@ -139,4 +139,5 @@ def _entropy(tokens: np.ndarray) -> float:
 
 def _min_hashes(words: Pieces, hashes: np.ndarray) -> np.ndarray:
     pairs = pair_hashes(hashes[words.codes]).view(np.int64)
-    return np.array([pairs[start : stop - 1].min() if stop - start > 1 else 0 for start, stop in pairwise(words.bounds)])
+    lowest = [pairs[start : stop - 1].min() if stop - start > 1 else 0 for start, stop in pairwise(words.bounds)]
+    return np.array(lowest, np.int64)
