@@ -17,6 +17,7 @@ _NAMES = {
     "CC-BY-ND": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "GPL": (
+        "the GNU General Public License",
         "the GNU General Public License, version 2",
         "the GNU General Public License, version 3",
         "the GNU GPL",

@@ -11,7 +11,9 @@ size does not depend on the corpus. It becomes a constant of the plan, and the s
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -37,6 +39,7 @@ _FUNCTION_WORDS = """
 _COPIES_PER_WORDING = 12
 _MAX_WORD_LOSS = 0.2
 _BACKGROUND_PER_DOCUMENT = 4
+_TEMPLATES = "array<struct<text string, pairs map<string, int>, weight int>>"
 
 
 @dataclass(frozen=True)
@@ -71,11 +74,12 @@ def with_licences(
 
     An entry has the ``paragraph`` number from 0, its ``text``, the ``family`` with its ``probability``, the
     ``unknown_probability``, and the family's closest ``template``. ``similarity`` is the share of that template's
-    word pairs that the paragraph has, and ``confirmed`` means that it reaches ``min_similarity``. A paragraph gets
-    one family, and of equally likely ones the first by name. Null and empty texts get an empty array.
+    word pairs that the paragraph has, where a pair weighs the less the more families use it, and ``confirmed`` means
+    that it reaches ``min_similarity``. A paragraph gets one family, and of equally likely ones the first by name.
+    Null and empty texts get an empty array.
     """
     lookup = model.weight_lookup()
-    templates = nested_literal(model.templates, "map<string, array<struct<text string, pairs array<string>>>>")
+    templates = nested_literal(model.templates, f"map<string, {_TEMPLATES}>")
 
     def read(text: Column, number: Column) -> Column:
         return F.struct(number.alias("paragraph"), text.alias("text"), _words(text).alias("words"))
@@ -129,10 +133,7 @@ def fit_licence_model(
     vocabulary = sorted({gram for *_, grams in described for gram in grams})
     if len(vocabulary) > MAX_VOCABULARY or not all(pairs for label, _, pairs, _ in described if label):
         raise ValueError(f"templates need two words each, and all wordings at most {MAX_VOCABULARY} n-grams")
-    by_family = {
-        family: [{"text": text, "pairs": pairs} for label, text, pairs, _ in described if label == number]
-        for number, family in enumerate(families, 1)
-    }
+    by_family = _weighted_templates([(families[n - 1], text, pairs) for n, text, pairs, _ in described if n])
 
     background = _background(docs, max_background_documents, [form for some in by_family.values() for form in some])
     examples = materialize(_damaged_copies(wordings).unionByName(background).repartition(1))
@@ -155,12 +156,31 @@ def _wordings(spark: SparkSession, labelled: Sequence[tuple[int, str]]) -> DataF
     return table.withColumn("words", _words(F.col("text")))
 
 
+def _weighted_templates(templates: Sequence[tuple[str, str, Sequence[str]]]) -> dict[str, list[dict]]:
+    """Each family's templates, with whole-number weights that favour the pairs which tell the families apart."""
+    families_using = Counter(pair for _, pair in {(family, pair) for family, _, pairs in templates for pair in pairs})
+    by_family: dict[str, list[dict]] = {}
+    for family, text, pairs in templates:
+        weights = {pair: math.ceil(100 / families_using[pair]) for pair in pairs}
+        by_family.setdefault(family, []).append({"text": text, "pairs": weights, "weight": sum(weights.values())})
+    return by_family
+
+
 def _damaged_copies(wordings: DataFrame) -> DataFrame:
-    """Copies of each wording that lack from none to a fifth of its words, each with a repeatable random ``draw``."""
+    """Copies of each wording that lack up to a fifth of its words, each with a repeatable random ``draw``.
+
+    A word that only one family uses always stays, or a damaged notice could be a perfect one of a sister licence.
+    """
+    uses = wordings.where(F.col("label") > 0).select("label", F.explode("words").alias("word")).distinct()
+    decisive = [row["word"] for row in uses.groupBy("word").count().where(F.col("count") == 1).collect()]
     copies = wordings.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(_COPIES_PER_WORDING - 1))))
     draw, loss = F.xxhash64("text", "copy"), _MAX_WORD_LOSS * F.col("copy") / _COPIES_PER_WORDING
-    remaining = F.filter("words", lambda _, place: F.pmod(F.xxhash64(draw, place), F.lit(1000)) >= 1000 * loss)
-    return copies.select("label", remaining.alias("words"), draw.alias("draw"))
+
+    def stays(word: Column, place: Column) -> Column:
+        is_spared = F.pmod(F.xxhash64(draw, place), F.lit(1000)) >= 1000 * loss
+        return is_spared | F.array_contains(nested_literal(decisive, "array<string>"), word)
+
+    return copies.select("label", F.filter("words", stays).alias("words"), draw.alias("draw"))
 
 
 def _background(docs: DataFrame, max_documents: int, templates: Sequence[Mapping]) -> DataFrame:
@@ -170,7 +190,7 @@ def _background(docs: DataFrame, max_documents: int, templates: Sequence[Mapping
     some = F.min(F.slice(F.sort_array(drawn), 1, _BACKGROUND_PER_DOCUMENT)).alias("some")
     paragraphs = texts.groupBy("doc_id").agg(some).select(F.inline("some").alias("draw", "text"))
     paragraphs = paragraphs.select("draw", F.lit(0).alias("label"), _words(F.col("text")).alias("words"))
-    closest = _closest(F.col("words"), nested_literal(templates, "array<struct<text string, pairs array<string>>>"))
+    closest = _closest(F.col("words"), nested_literal(templates, _TEMPLATES))
     return paragraphs.where(closest["similarity"] < 0.5)
 
 
@@ -202,12 +222,13 @@ def _telling_grams(words: Column) -> Column:
 
 
 def _closest(words: Column, templates: Column) -> Column:
-    """The ``similarity`` and ``text`` of the most similar template, and of equally similar ones the longest."""
+    """The ``similarity`` and ``text`` of the most similar template, and of equally similar ones the heaviest."""
 
     def compared(pairs: Column, template: Column) -> Column:
-        size = F.size(template["pairs"])
-        similarity = F.size(F.array_intersect(pairs, template["pairs"])) / size
-        return F.struct(similarity.alias("similarity"), size.alias("size"), template["text"].alias("text"))
+        shared = F.array_intersect(pairs, F.map_keys(template["pairs"]))
+        found = F.aggregate(shared, F.lit(0), lambda total, pair: total + template["pairs"][pair])
+        similarity = (found / template["weight"]).alias("similarity")
+        return F.struct(similarity, template["weight"].alias("weight"), template["text"].alias("text"))
 
     return _let(_pairs(words), lambda pairs: F.array_max(F.transform(templates, lambda one: compared(pairs, one))))
 
