@@ -75,6 +75,7 @@ _GRANTS = {
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
+        "Redistribution and use in source and binary forms are permitted",
     ),
     "GPL": (_GNU_GRANT.format("General Public License"),),
     "LGPL": (_GNU_GRANT.format("Lesser General Public License"),),

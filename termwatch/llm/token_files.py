@@ -48,8 +48,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     check_widths(widths)
-    system, located = filesystem.locate(spark, folder)
-    if system.exists(located):
+    if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
     ship_package(spark)
     tokenizer = PerWorker(spark, LibraryTokenizer, vocabulary_path(tokenizer_file))
