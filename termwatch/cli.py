@@ -10,12 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.plans import features, ingest, modelling, preparation, quality, reports, stages, streams
-from termwatch.session import build_session
-from termwatch.stages import workflow
+from termwatch.session import build_session, scratch_scope
+from termwatch.stages import transfer, workflow
 from termwatch.stages.config import Config
 from termwatch.stages.record import Outputs
 
 _SHOWN_ROWS = 100
+_POOLED_COMMANDS = {"train-pooled": transfer.train_pooled, "score": transfer.score_input}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -36,6 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--until", choices=list(workflow.STAGES), default="train", help="the last stage to run")
     for name in workflow.STAGES:
         commands.add_parser(name, help=f"run the {name} stage alone").add_argument("config", help="a TOML file")
+    for name, command in _POOLED_COMMANDS.items():
+        summary = inspect.getdoc(command).partition(".")[0]
+        commands.add_parser(name, help=summary).add_argument("config", help="a TOML file")
     commands.add_parser("jobs", help="list the ready-made jobs")
     job = commands.add_parser("job", help="run one ready-made job")
     job.add_argument("name", choices=list(jobs()), metavar="name")
@@ -56,10 +60,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("termwatch").setLevel(logging.INFO)
     spark = build_session()
     if options.command == "job":
-        result = jobs()[options.name](spark, options.data_dir)
-        if options.output:
-            result.write.parquet(options.output)
-            return
+        with scratch_scope(spark):
+            result = jobs()[options.name](spark, options.data_dir)
+            if options.output:
+                result.write.parquet(options.output)
+            else:
+                result.show(_SHOWN_ROWS, truncate=40)
+        return
+    if options.command in _POOLED_COMMANDS:
+        result = _POOLED_COMMANDS[options.command](spark, Config.from_toml(options.config))
     elif options.command == "run":
         config = Config.from_toml(options.config)
         workflow.run(spark, config, options.until)

@@ -6,16 +6,23 @@ added up in any grouping: per instant, per window, or across the batches of a st
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.grades import credit_points, exam_points, is_exam, is_taken_credit
-from termwatch.functions.sql import expressions
+from termwatch.functions.sql import expressions, literal
 from termwatch.functions.text import look_up
 from termwatch.operators.joins import attach
-from termwatch.operators.point_in_time import WINDOW, assemble_features, distinct_windows, interval_join
+from termwatch.operators.point_in_time import (
+    WINDOW,
+    assemble_features,
+    distinct_windows,
+    interval_join,
+    sums_in_windows,
+)
 from termwatch.session import materialize
 from termwatch.sources.schemas import SOURCES
 from termwatch.vocabulary import CREDIT, GRADES, NO, TEST_TYPES, YES
@@ -42,10 +49,14 @@ _COUNTS = _CREDIT_COUNTS | _GRADE_COUNTS | _TYPE_COUNTS
 _TALLIES = {
     **{name: f"count_if({condition})" for name, condition in (_COUNTS | REQUIREMENTS).items()},
     "exam_points": "sum(as_exam) FILTER (WHERE is_exam)",
-    "credit_points": "sum(as_credit) FILTER (WHERE is_credit)",
+    # Decimals subtract exactly. A numeral too large for them is kept apart, so that it cannot blur other windows.
+    "credit_points": "sum(try_cast(as_credit AS decimal(18, 14))) FILTER (WHERE is_credit AND abs(as_credit) < 1000)",
+    "outsized_credit_points": "sum(as_credit) FILTER (WHERE is_credit AND abs(as_credit) >= 1000)",
     "scored_credits": "count(as_credit) FILTER (WHERE is_credit)",
 }
 
+_UNLISTED_PREFIX = "unlisted_type_"
+
 COUNT_FEATURES = tuple(_COUNTS)
 FEATURES = (*_CREDIT_COUNTS, "zachot_gpa", "gpa", *_GRADE_COUNTS, *_TYPE_COUNTS)
 
@@ -77,12 +88,31 @@ def with_kinds(results: DataFrame) -> DataFrame:
     return results.withColumns({"is_exam": is_exam(test_type), "is_credit": is_taken_credit(test_type, F.col("grade"))})
 
 
-def window_tallies(targets: DataFrame, results: DataFrame) -> DataFrame:
-    """The sums behind the features for each distinct window, from results that are distinct already."""
+def window_tallies(targets: DataFrame, assessments: DataFrame, more_types: Sequence[str] = ()) -> DataFrame:
+    """The sums behind the features for each distinct window, and a count for each of ``more_types``."""
     grade = F.col("grade")
-    scored = with_kinds(results).withColumns({"as_exam": exam_points(grade), "as_credit": credit_points(grade)})
-    per_instant = scored.groupBy("student_id", "period").agg(*expressions(_TALLIES))
-    return add_tallies(interval_join(distinct_windows(targets), per_instant, F.col("period")))
+    tallies = _TALLIES | {type_feature(text): f"count_if(test_type = {literal(text)})" for text in more_types}
+    results = with_kinds(distinct_results(assessments))
+    scored = results.withColumns({"as_exam": exam_points(grade), "as_credit": credit_points(grade)})
+    per_instant = scored.groupBy("student_id", "period").agg(*expressions(tallies))
+    return sums_in_windows(targets, per_instant, F.col("period"), list(tallies), fact_source=assessments)
+
+
+def unlisted_types(assessments: DataFrame) -> list[str]:
+    """The assessment types that occur but have no feature of their own, sorted by code point."""
+    found = assessments.select("test_type").where(~F.col("test_type").isin(*TEST_TYPES)).distinct()
+    return sorted(row.test_type for row in found.collect())
+
+
+def type_feature(text: str) -> str:
+    """The column that counts an unlisted type. Spark ignores the case of names, so this spells its UTF-8 in hex."""
+    return _UNLISTED_PREFIX + text.encode().hex()
+
+
+def counted_types(columns: Sequence[str]) -> dict[str, str]:
+    """The unlisted types that some of ``columns`` count, each with its column."""
+    found = (re.fullmatch(f"{_UNLISTED_PREFIX}((?:[0-9a-f]{{2}})*)", name) for name in columns)
+    return {bytes.fromhex(match[1]).decode(): match[0] for match in found if match}
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:
@@ -92,14 +122,18 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
 
 def features_of_tallies(tallies: DataFrame) -> DataFrame:
     """The features of the windows whose tallies meet all requirements."""
-    means = {"zachot_gpa": F.try_divide("credit_points", "scored_credits"), "gpa": F.try_divide("exam_points", "exam")}
+    credits = F.col("credit_points").cast("double") + F.col("outsized_credit_points")
+    means = {"zachot_gpa": F.try_divide(credits, "scored_credits"), "gpa": F.try_divide("exam_points", "exam")}
     complete = tallies.where(" AND ".join(f"{name} > 0" for name in REQUIREMENTS))
-    return complete.withColumns(means).select(*WINDOW, *FEATURES)
+    return complete.withColumns(means).select(*WINDOW, *FEATURES, *counted_types(tallies.columns).values())
+
 
+def attestation_features(targets: DataFrame, assessments: DataFrame, discover: bool = False) -> DataFrame:
+    """The observations with enough results in their window, and their 24 academic features.
 
-def attestation_features(targets: DataFrame, assessments: DataFrame) -> DataFrame:
-    """The observations with enough results in their window, and their 24 academic features."""
-    tallies = window_tallies(targets, distinct_results(assessments))
+    With ``discover``, every unlisted assessment type gets a count too, in the column that ``type_feature`` names.
+    """
+    tallies = window_tallies(targets, assessments, unlisted_types(assessments) if discover else ())
     return assemble_features(targets, features_of_tallies(tallies))
 
 
@@ -138,3 +172,15 @@ def discovered_type_counts(targets: DataFrame, assessments: DataFrame) -> DataFr
         listed_as.isNotNull().alias("is_listed"),
         F.coalesce("results", F.lit(0)).alias("results"),
     )
+
+
+def with_unlisted_counts(features: DataFrame, targets: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Add to discovered ``features`` their cohort's sorted ``unlisted_types`` and the row's ``unlisted_counts``."""
+    unlisted = assessments.where(~F.col("test_type").isin(*TEST_TYPES))
+    found = results_in_window(targets, unlisted).groupBy("cohort")
+    types = found.agg(F.sort_array(F.collect_set("test_type")).alias("unlisted_types"))
+    pairs = ", ".join(f"{literal(text)}, {column}" for text, column in counted_types(features.columns).items())
+    counts = F.expr(f"map({pairs})").cast("map<string, bigint>")
+    listed = F.coalesce("unlisted_types", F.array().cast("array<string>"))
+    columns = {"unlisted_types": listed, "unlisted_counts": F.transform(listed, lambda text: counts[text])}
+    return attach(features, types, ["cohort"], "left").withColumns(columns)

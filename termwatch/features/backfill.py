@@ -11,6 +11,7 @@ from termwatch.features.static import DECIDED_AT
 from termwatch.functions.dates import midnight, next_month_start
 from termwatch.functions.grades import exam_points, is_exam, is_failing
 from termwatch.operators.joins import attach, stack
+from termwatch.operators.point_in_time import join_by_student
 from termwatch.sources.tables import Tables
 
 _AMOUNTS = ("exams", "points", "failures", "swipe_count", "applications")
@@ -29,7 +30,7 @@ def monthly_features(records: Tables) -> DataFrame:
     month_starts = F.transform(steps, lambda step: F.add_months(first, step))
     cut_offs = targets.select("target_id", F.explode(month_starts).alias("as_of"), "cohort", *_STUDIES)
 
-    facts = targets.select(*_STUDIES).distinct().join(_facts_per_instant(records), "student_id")
+    facts = join_by_student(targets.select(*_STUDIES).distinct(), _facts_per_instant(records))
     counted = facts.where(F.col("time").isNull() | (F.col("time") > F.col("global_start_date")))
     months = stack([counted.drop("time"), cut_offs.select(*_STUDIES, "as_of", F.lit(True).alias("wanted"))])
     booked = months.groupBy(*_STUDIES, "as_of").agg(

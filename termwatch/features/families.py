@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termwatch.features import attestation, movement, static
 from termwatch.operators.joins import stack
 from termwatch.operators.point_in_time import assemble_features
 from termwatch.operators.reshape import melt, one_row_each
-from termwatch.sources.tables import Tables
+from termwatch.session import small_table
+from termwatch.sources.schemas import declared_schema
+from termwatch.sources.tables import Tables, as_records
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,11 @@ class Family:
         """The family's table for all cohorts, from typed records."""
         return self.builder(records["targets"], *(records[source] for source in self.sources), **options)
 
+    def schema(self, spark: SparkSession) -> StructType:
+        """The columns of the family's table when the targets have no extra ones."""
+        empty = {name: small_table(spark, [], declared_schema(name)) for name in ("targets", *self.sources)}
+        return self.build({name: as_records(rows, name) for name, rows in empty.items()}).schema
+
 
 ATTESTATION = Family("attestation", ("assessments",), attestation.attestation_features, attestation.FEATURES)
 MOVEMENT = Family(

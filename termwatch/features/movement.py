@@ -5,7 +5,7 @@ across nights. It is worked out in three steps, so that no task ever sorts a stu
 
 1. *ticks*: swipes of one student, second and building type, added up before the shuffle;
 2. *days*: one row per student and date, from at most 6 x 86,401 ticks;
-3. *windows*: the days inside an observation's window, plus the nights between them.
+3. *windows*: the days inside an observation's window, plus the nights between them, from running totals.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from termwatch.functions.buildings import type_code, type_name
 from termwatch.functions.dates import SECONDS_PER_HOUR, midnight, seconds_between
 from termwatch.functions.sql import expressions
+from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
-from termwatch.operators.point_in_time import WINDOW, assemble_features, distinct_windows, interval_join
+from termwatch.operators.point_in_time import WINDOW, assemble_features, interval_join, sums_in_windows
 from termwatch.vocabulary import BUILDING_TYPES
 
 COUNT_FEATURES = tuple(kind.count_feature for kind in BUILDING_TYPES)
@@ -80,16 +81,26 @@ def daily_presence(ticks: DataFrame) -> DataFrame:
 
 def features_of_days(targets: DataFrame, days: DataFrame, hostel_in_hours: bool = False) -> DataFrame:
     """The observations with a day of presence in their window, and their 14 features."""
-    inside = interval_join(distinct_windows(targets), days, midnight(F.col("swipe_date")))
-    by_time = Window.partitionBy(*WINDOW).orderBy(F.asc_nulls_last("first_at"))
-    inside = inside.withColumn("night", seconds_between(F.col("last_at"), F.lead("first_at").over(by_time)))
-    sums = {name: f"sum({name})" for name in COUNT_FEATURES}
+    by_time = Window.partitionBy("student_id").orderBy(F.asc_nulls_last("first_at"))
+    nights = {
+        "night_after": seconds_between(F.col("last_at"), F.lead("first_at").over(by_time)),
+        "night_before": seconds_between(F.lag("last_at").over(by_time), F.col("first_at")),
+        "type_before": F.lag("last_type_code").over(by_time),
+    }
+    # Totals that take each day with the night before it stop at a last swipe, and those with the night
+    # after it at the next first swipe. Their difference spans exactly the swipes of the window.
+    seconds, at_start, dwell = {}, {}, {}
     for code, kind in enumerate(BUILDING_TYPES):
+        name = kind.dwell_feature
+        at_start[name] = f"{name}_until_morning"
+        seconds[name] = f"{name} + coalesce(if(type_before = {code}, night_before, 0), 0)"
+        seconds[at_start[name]] = f"{name} + coalesce(if(last_type_code = {code}, night_after, 0), 0)"
         unit = 1 if kind.name == "Hostel" and not hostel_in_hours else SECONDS_PER_HOUR
-        nights = _sum_where(f"last_type_code = {code}", "night")
-        sums[kind.dwell_feature] = f"(sum({kind.dwell_feature}) + {nights}) / {unit}"
-    totals = inside.groupBy(*WINDOW).agg(*expressions(sums))
+        dwell[name] = F.expr(f"greatest({name}, 0) / {unit}")
+    amounts = days.withColumns(nights).select(*STUDENT_DAY, *COUNT_FEATURES, *expressions(seconds))
+    sums = sums_in_windows(targets, amounts, midnight(F.col("swipe_date")), COUNT_FEATURES + DWELL_FEATURES, at_start)
     most = F.greatest(*COUNT_FEATURES)
+    totals = sums.where(most > 0).withColumns(dwell)
     first_with_most = F.array_position(F.array(*COUNT_FEATURES), most) - 1
     favourite = {"most_visited": type_name(first_with_most), "most_visited_freq": most}
     return assemble_features(targets, totals.withColumns(favourite).select(*WINDOW, *FEATURES))
@@ -111,12 +122,15 @@ def dwell_timeline(targets: DataFrame, swipes: DataFrame, identity_map: DataFram
     resolved = swipes.join(identity_map.select("guid", "student_id"), "guid")
     resolved = resolved.select(*STUDENT_DAY, "swipe_id", "swiped_at", type_code(F.col("building")).alias("type_code"))
     pairs = interval_join(targets.select("target_id", "cohort", *WINDOW), resolved, midnight(F.col("swipe_date")))
+    per_pass = student_swipes(swipes.groupBy("guid").count(), identity_map)
+    per_student = per_pass.groupBy("student_id").agg(F.sum(F.col("count") * F.col("copies")).alias("rows"))
     timeline = in_order(
         pairs.drop("swipe_date", *WINDOW),
         ["target_id"],
         [F.asc_nulls_last("swiped_at"), "swipe_id"],
         position="earlier",
         following={"next_at": "swiped_at"},
+        most_rows=attach(targets.select("target_id", "student_id"), per_student, ["student_id"]),
     )
     return timeline.select(
         "target_id",

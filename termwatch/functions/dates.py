@@ -7,6 +7,8 @@ the session's time zone or ANSI mode.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -23,6 +25,20 @@ _DAY_FIRST_DATE = r"[0-9]{1,2}\.[0-9]{1,2}\." + _YEAR
 _CLOCK = "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _PADDED_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# The letters of a date format: the part of a moment that each names, and the digits that it takes.
+_FORMAT_FIELDS = {
+    "yyyy": ("year", _YEAR),
+    "MM": ("month", "[0-9]{2}"),
+    "M": ("month", "[0-9]{1,2}"),
+    "dd": ("day", "[0-9]{2}"),
+    "d": ("day", "[0-9]{1,2}"),
+    "HH": ("hour", "[01][0-9]|2[0-3]"),
+    "H": ("hour", "[01]?[0-9]|2[0-3]"),
+    "mm": ("minute", "[0-5][0-9]"),
+    "ss": ("second", "[0-5][0-9]"),
+}
+_FIRST_VALUES = {"year": None, "month": 1, "day": 1, "hour": 0, "minute": 0, "second": 0}
+
 _START_OF_1900 = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
 
 # Spreadsheet day numbers of 1900-01-01 and 2200-01-01, counted from 1899-12-30.
@@ -51,6 +67,38 @@ def parse_iso_timestamp(text: Column) -> Column:
     return F.when(has_form(text, f"{_ISO_DATE}(?: {_PADDED_CLOCK})?"), text.try_cast("timestamp_ntz"))
 
 
+def parse_format(text: Column, date_format: str) -> Column:
+    """Text in a format such as ``dd.MM.yyyy[ HH:mm:ss]`` as a timestamp.
+
+    The letters are ``yyyy``, ``MM``, ``M``, ``dd``, ``d``, ``HH``, ``H``, ``mm`` and ``ss``. Brackets mark an
+    optional part, and other signs and ``T`` stand for themselves.
+    """
+    pattern, groups = "", {}
+    for token in re.findall("|".join([*_FORMAT_FIELDS, "."]), date_format):
+        if token in _FORMAT_FIELDS and _FORMAT_FIELDS[token][0] not in groups:
+            part, digits = _FORMAT_FIELDS[token]
+            groups[part] = len(groups) + 1
+            pattern += f"({digits})"
+        elif token.isascii() and token.isalpha() and token != "T":
+            raise ValueError(f"{token!r} is unknown or repeated in the date format {date_format!r}")
+        else:
+            pattern += {"[": "(?:", "]": ")?"}.get(token) or re.escape(token)
+    if "year" not in groups or date_format.count("[") != date_format.count("]"):
+        raise ValueError(f"the date format {date_format!r} needs yyyy and matching brackets")
+
+    def value_of(part: str, first: int | None) -> Column:
+        found = F.regexp_extract(text, rf"\A{pattern}\z", groups[part]) if part in groups else F.lit("")
+        return F.coalesce(found.try_cast("int"), F.lit(first))
+
+    parts = (value_of(part, first) for part, first in _FIRST_VALUES.items())
+    return F.when(has_form(text, pattern), F.try_make_timestamp_ntz(*parts))
+
+
+def parse_formats(text: Column, formats: Sequence[str]) -> Column:
+    """Text as a timestamp, by the first of ``formats`` under which it names a real moment."""
+    return F.coalesce(*(parse_format(text, date_format) for date_format in formats))
+
+
 def readable_clock(text: Column) -> Column:
     """The text itself if it is a time of day in the form ``H:mm:ss``."""
     return F.when(has_form(text, _CLOCK), text)

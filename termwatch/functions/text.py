@@ -34,6 +34,13 @@ def parse_integer(text: Column, data_type: str) -> Column:
     return F.when(has_form(text, "-?[0-9]+"), text.try_cast(data_type))
 
 
+def parse_as(text: Column, data_type: str) -> Column:
+    """Text as ``data_type``, or null if it is unreadable. A whole number may be written as ``3.0``."""
+    if data_type in ("tinyint", "smallint", "int", "bigint"):
+        text = F.regexp_replace(text, r"\.0*\z", "")
+    return text.try_cast(data_type)
+
+
 def blank_if_null(text: Column) -> Column:
     """One space in place of null."""
     return F.coalesce(text, F.lit(" "))

@@ -1,30 +1,40 @@
 """Fitting sets of class-balanced boosted-tree classifiers.
 
 Encodings for the whole set come from the same few passes over the data. Each model is then a
-distributed ``pyspark.ml`` fit of its own, and several fits run side by side.
+distributed ``pyspark.ml`` fit of its own, and several fits run side by side. Models are taken in
+groups of bounded size, so there can be any number of them.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.models import trees
+from termwatch.models.finished_fits import fit_anew, fit_once
 from termwatch.models.saved import CURVE_FORMAT, ModelSet, new_run
 from termwatch.models.settings import ModelSettings
-from termwatch.models.train_sets import FAILED, TRAINED, TrainSet, list_train_sets
-from termwatch.models.vectors import MODEL, Encoder, Vectors
-from termwatch.session import shared_folder, side_by_side
+from termwatch.models.train_sets import (
+    FAILED,
+    HAS_BOTH_CLASSES,
+    TRAIN_SETS,
+    TRAINED,
+    TrainSet,
+    count_train_sets,
+    in_groups,
+)
+from termwatch.models.vectors import MODEL, Encoder, Vectors, with_features
+from termwatch.operators.joins import attach
+from termwatch.session import materialize, materialize_parts, side_by_side, small_table
 
 log = logging.getLogger(__name__)
 
-# A small train set lowers the least size of a leaf, so that it can still have this many leaves.
-_LEAVES_OF_SMALL_SETS = 10
+# Trees between two checkpoints. A longer lineage slows every job down, and a checkpoint is a job of its own.
+_CHECKPOINT_INTERVAL = 5
 
 
 @dataclass(frozen=True)
@@ -33,23 +43,25 @@ class TrainingData:
 
     encoder: Encoder
     vectors: Vectors
-    sets: Sequence[TrainSet]
+    sets: DataFrame
+    rows: DataFrame
 
     @classmethod
     def prepare(cls, train: DataFrame, settings: ModelSettings, encodings_path: str) -> TrainingData:
         """Fit and save the encodings of the sets that hold both labels, and encode their labelled rows."""
         if settings.label not in train.columns:
             train = train.withColumn(settings.label, F.lit(None).cast("int"))
-        sets = list_train_sets(train, settings.label)
-        usable = train.where(F.col(MODEL).isin([each.name for each in sets if each.has_both_classes]))
+        sets = materialize(count_train_sets(train, settings.label))
+        usable = attach(train, sets.where(HAS_BOTH_CLASSES).select(MODEL), [MODEL], "left_semi")
         encoder = Encoder.fit(usable, settings, encodings_path)
-        return cls(encoder, encoder.labelled_vectors(usable, settings.label), sets)
+        vectors = encoder.labelled_vectors(usable, settings.label, out_of_fold=True)
+        return cls(encoder, vectors, materialize(sets.join(vectors.varying_slots(), MODEL, "left")), usable)
 
     def fit(self, settings: ModelSettings, folder: str, with_curves: bool = False) -> ModelSet:
         """Fit and save every model in the new ``folder``. One failed fit does not stop the others."""
         spark = self.encoder.spark
-        # Long fits cut their lineage in the session's checkpoint folder.
-        shared_folder(spark)
+        # A curve describes the saved model, so its rows are encoded as they are for scoring.
+        as_scored = self.encoder.labelled_vectors(self.rows, settings.label) if with_curves else None
 
         def attempt(train_set: TrainSet) -> TrainSet:
             if train_set.labelled_rows == 0:
@@ -57,33 +69,39 @@ class TrainingData:
             if not train_set.has_both_classes:
                 return replace(train_set, status=FAILED, reason="only one class")
             try:
-                rounds = self._fit_one(train_set, settings, f"{folder}/models/{train_set.folder}", with_curves)
+                rounds = self._fit_one(train_set, settings, f"{folder}/models/{train_set.folder}", as_scored)
             except Exception as error:
                 log.exception("fitting the model %r failed", train_set.name)
                 return replace(train_set, status=FAILED, reason=f"{type(error).__name__}: {error}")
             return replace(train_set, status=TRAINED, reason=None, rounds=rounds)
 
-        outcomes = side_by_side(spark, attempt, self.sets, settings.fits_at_once)
-        for each in outcomes:
-            log.info("model %r: %s (%s)", each.name, each.status, each.reason or f"{each.rounds} rounds")
-        return ModelSet(spark, folder, self.encoder, outcomes).commit()
+        def fit_group(group: tuple[TrainSet, ...]) -> DataFrame:
+            outcomes = side_by_side(spark, attempt, group, settings.fits_at_once)
+            for each in outcomes:
+                log.info("model %r: %s (%s)", each.name, each.status, each.reason or f"{each.rounds} rounds")
+            return small_table(spark, map(astuple, outcomes), TRAIN_SETS).coalesce(1)
 
-    def _fit_one(self, train_set: TrainSet, settings: ModelSettings, folder: str, with_curve: bool) -> int:
-        small_leaf = train_set.labelled_rows // _LEAVES_OF_SMALL_SETS
+        groups = in_groups(self.sets, settings.models_per_group)
+        outcomes = materialize_parts(map(fit_group, groups), small_table(spark, [], TRAIN_SETS))
+        return ModelSet(spark, folder, self.encoder, settings.models_per_group).commit(outcomes)
+
+    def _fit_one(self, train_set: TrainSet, settings: ModelSettings, folder: str, for_curve: Vectors | None) -> int:
         estimator = GBTClassifier(
             weightCol="weight",
             lossType="logistic",
             maxIter=settings.rounds,
             maxDepth=settings.depth,
             stepSize=settings.learning_rate,
-            minInstancesPerNode=max(1, min(settings.min_leaf_rows, small_leaf)),
+            minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=settings.min_split_gain,
+            checkpointInterval=_CHECKPOINT_INTERVAL,
             seed=settings.seed,
         )
-        vectors = train_set.weighted(self.vectors)
-        model = estimator.fit(vectors)
+        model = (fit_once if settings.reuse_fits else fit_anew)(estimator, train_set.weighted(self.vectors))
         model.save(f"{folder}/trees")
-        if with_curve:
+        if for_curve:
             nodes = trees.read_nodes(self.encoder.spark, model, f"{folder}/trees")
+            vectors = with_features(for_curve.of(train_set.name), train_set.used_slots)
             curve = trees.curve(model, nodes, vectors, balanced=True)
             curve.coalesce(1).sortWithinPartitions("iteration").write.options(**CURVE_FORMAT).csv(f"{folder}/curve")
         return model.getNumTrees

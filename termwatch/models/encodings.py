@@ -23,6 +23,9 @@ from termwatch.vocabulary import LABEL
 # The dropout rate assumed for a category never seen. It weighs as much as one row.
 PRIOR_RATE = 0.5
 
+# A value with this many rows is credited with half of the effect that they show.
+_SHRINKAGE_ROWS = 5
+
 
 def smoothed_rate(dropouts: Column, rows: Column) -> Column:
     """A dropout rate pulled towards the prior, the more so the fewer the rows."""
@@ -64,29 +67,6 @@ def category_statistics(
     return counts.withColumn("encoded", smoothed_rate(F.col("dropouts"), F.col("row_count")))
 
 
-def reliable_rates(statistics: DataFrame, groups: Sequence[str], min_rows: int) -> DataFrame:
-    """Statistics that can encode the very rows they were counted from.
-
-    A rare category's rate would give away its rows' labels, so categories below ``min_rows`` are
-    left to the prior, like unseen ones. The other rates are shifted so that the prior stands for
-    the train set's average rather than for a high risk.
-    """
-    column = [*groups, "column_name"]
-    averages = statistics.groupBy(*column).agg((F.sum("dropouts") / F.sum("row_count")).alias("average"))
-    common = attach(statistics.where(F.col("row_count") >= min_rows), averages, column)
-    return common.withColumn("encoded", F.col("encoded") - F.col("average") + PRIOR_RATE).drop("average")
-
-
-def encode_categories(
-    rows: DataFrame, statistics: DataFrame, groups: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """``<column>_encoded`` from fitted ``statistics``, by ``groups`` and ``target_id``."""
-    key = [*groups, "column_name", "category"]
-    values = _categories(rows, columns, *groups, "target_id")
-    looked_up = attach(values, statistics.select(*key, "encoded"), key, "left")
-    return _one_column_each(looked_up.fillna({"encoded": PRIOR_RATE}), ["target_id", *groups], columns)
-
-
 def encode_categories_in_order(
     rows: DataFrame, groups: Sequence[str], columns: Sequence[str], label: str = LABEL, seed: int | None = None
 ) -> DataFrame:
@@ -129,3 +109,24 @@ def encode_text(rows: DataFrame, dictionary: DataFrame, groups: Sequence[str], c
     }
     unseen = {"unseen_tokens": "int(count(token) - count(token_index))"}
     return tokens.groupBy("target_id", *groups).agg(*expressions(known | unseen))
+
+
+def value_rows(rows: DataFrame, categories: Sequence[str], texts: Sequence[str], *kept: str) -> DataFrame:
+    """A row per column and ``value``: a category's own, or each distinct token of a text. Null is a value too."""
+    cells = rows.select(*kept, melt([*categories, *texts], "column_name", "cell", "string"))
+    values = F.when(F.col("column_name").isin(list(texts)), distinct_tokens(F.col("cell"))).otherwise(F.array("cell"))
+    return cells.select(*kept, "column_name", F.explode_outer(values).alias("value"))
+
+
+def label_effects(values: DataFrame, averages: DataFrame, groups: Sequence[str], folds: int) -> DataFrame:
+    """How far each value raises the dropout rate above its group's ``average``, shrunk towards 0 if it is rare.
+
+    ``values`` are value rows with a ``label`` and a ``fold``. Entry ``k`` of the array ``effects`` leaves out
+    the rows of fold ``k``, and so can encode those rows without giving away their labels. Entry ``folds``
+    counts all rows.
+    """
+    parts = [f"FILTER (WHERE fold <> {fold})" for fold in range(folds + 1)]
+    counts = ", ".join(f"struct(count(*) {part} AS rows, count_if(label = 1) {part} AS dropouts)" for part in parts)
+    counted = values.groupBy(*groups, "column_name", "value").agg(F.expr(f"array({counts})").alias("counts"))
+    effects = f"transform(counts, seen -> (seen.dropouts - average * seen.rows) / (seen.rows + {_SHRINKAGE_ROWS}))"
+    return attach(counted, averages, groups).select(*groups, "column_name", "value", F.expr(effects).alias("effects"))

@@ -7,21 +7,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
+from itertools import batched, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.labels import is_labelled
+from termwatch.functions.sql import quoted
 from termwatch.models.boosting import TrainingData, fit_models
 from termwatch.models.metrics import classification_metrics, predicts_dropout
 from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
-from termwatch.models.train_sets import MAX_MODELS, per_cohort, pooled
+from termwatch.models.train_sets import per_cohort, pooled
 from termwatch.models.vectors import MODEL, Vectors
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.splitting import deal_folds, part, split_rows
-from termwatch.session import materialize, scratch_folder, side_by_side, small_table
+from termwatch.session import materialize, materialize_parts, scratch_folder, side_by_side, small_table
 
 
 def fit_cohort_models(
@@ -48,20 +49,24 @@ def score_unseen_students(features: DataFrame, settings: ModelSettings, path: st
 
 
 def backtest(targets: DataFrame, features: DataFrame, settings: ModelSettings, path: str) -> DataFrame:
-    """Score each cohort with a model of the outcomes that other cohorts had reached when it started."""
-    starts = targets.groupBy("cohort").agg(F.min("start_date").cast("string")).dropna().head(MAX_MODELS + 1)
-    if len(starts) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} cohorts; pool them into fewer")
-    # A row joins the train set of every other cohort that starts once its outcome is known.
-    names = F.lit([name for name, _ in starts]).cast("array<string>")
-    times = F.lit([start for _, start in starts]).cast("array<timestamp_ntz>")
-    later_cohorts = F.filter(names, lambda name, index: (name != F.col("cohort")) & (F.col("end_date") <= times[index]))
-    pasts = features.where(is_labelled(settings.label)).withColumn(MODEL, F.explode(later_cohorts))
-
-    models = fit_models(pasts, settings, path).raise_on_error()
-    sizes = models.report().select(MODEL, F.col("train_rows").alias("past_rows"))
-    scores = models.score(per_cohort(features), ["cohort", settings.label]).join(sizes, MODEL)
-    return scores.select("target_id", "cohort", settings.label, "past_rows", "probability")
+    """Score each cohort with a model of the outcomes that other cohorts had reached when it started.
+
+    Cohorts are taken in groups, so a row is copied for one group's models at a time. Each group is a run of its own.
+    """
+    label = settings.label
+
+    def score_group(starts: Sequence[tuple[str, str]]) -> DataFrame:
+        # A row joins the train set of every other cohort that starts once its outcome is known.
+        names = F.lit([name for name, _ in starts])
+        times = F.lit([start for _, start in starts]).cast("array<timestamp_ntz>")
+        later = F.filter(names, lambda name, index: (name != F.col("cohort")) & (F.col("end_date") <= times[index]))
+        models = fit_models(features.where(is_labelled(label)).withColumn(MODEL, F.explode(later)), settings, path)
+        sizes = models.raise_on_error().report().select(MODEL, F.col("train_rows").alias("past_rows"))
+        return models.score(per_cohort(features), ["cohort", label]).join(sizes, MODEL).drop(MODEL)
+
+    cohorts = targets.groupBy("cohort").agg(F.min("start_date").cast("string")).dropna().toLocalIterator()
+    none = features.selectExpr("target_id", "cohort", quoted(label), "0L AS past_rows", "0D AS probability").limit(0)
+    return materialize_parts(map(score_group, batched(cohorts, settings.models_per_group)), none)
 
 
 def select_rounds(features: DataFrame, settings: ModelSettings, path: str) -> DataFrame:
@@ -71,7 +76,7 @@ def select_rounds(features: DataFrame, settings: ModelSettings, path: str) -> Da
     sizes = held_out.groupBy(MODEL).agg(F.count("*").alias("validation_rows"))
     is_best = F.row_number().over(Window.partitionBy(MODEL).orderBy(F.desc("accuracy"), "iteration")) == 1
     curves = materialize(models.curves_on(held_out, settings.label).join(sizes, MODEL).withColumn("is_best", is_best))
-    models.cut(dict(curves.where("is_best").select(MODEL, F.col("iteration") + 1).collect()), path)
+    models.cut(curves.where("is_best").withColumn("rounds", F.col("iteration") + 1), path)
     return curves.select(F.col(MODEL).alias("cohort"), "iteration", "validation_rows", "accuracy", "logloss", "is_best")
 
 

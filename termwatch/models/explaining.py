@@ -11,12 +11,13 @@ from termwatch.models import trees
 from termwatch.models.metrics import log_loss
 from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
-from termwatch.models.vectors import MODEL, Vectors
-from termwatch.operators.joins import attach, stack
+from termwatch.models.train_sets import TrainSet
+from termwatch.models.vectors import MODEL, Vectors, with_features
+from termwatch.operators.joins import attach
 from termwatch.operators.ordered import first_per_group
 from termwatch.operators.reshape import one_row_each
 from termwatch.operators.splitting import shuffled
-from termwatch.session import materialize
+from termwatch.session import materialize, small_table
 
 SHORTLIST_LENGTH = 20
 
@@ -44,12 +45,17 @@ def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSet
         F.slice("lent", start + 1, width),
         F.slice("slots", start + width + 1, len(inputs.slots)),
     )
-    trials = circle.join(lenders, [MODEL, "draw"]).select("*", variants)
-    scores = models.predict(Vectors.write(trials.select("target_id", MODEL, label, "feature", mixed.alias("slots"))))
-
+    pairs = Vectors.write(circle.join(lenders, [MODEL, "draw"]).select(MODEL, label, "slots", "lent"))
     # Decimals add up the same in any order, so an input without effect ties with the base exactly.
     loss = log_loss(F.col("probability"), F.col(label)).cast("decimal(18, 15)")
-    losses = scores.groupBy(MODEL, "feature").agg((F.sum(loss).cast("double") / F.count("*")).alias("shuffled_logloss"))
+    mean_loss = (F.sum(loss).cast("double") / F.count("*")).alias("shuffled_logloss")
+
+    def losses_of(each: TrainSet) -> DataFrame:
+        trials = pairs.of(each.name).select("*", variants).withColumn("slots", mixed)
+        return models.apply(each, trials).groupBy(MODEL, "feature").agg(mean_loss)
+
+    none = small_table(models.spark, [], f"{MODEL} string, feature string, shuffled_logloss double")
+    losses = models.gather(losses_of, none)
     of_model = Window.partitionBy(MODEL)
     base = F.max(F.when(F.col("feature") == _NO_INPUT, F.col("shuffled_logloss"))).over(of_model)
     rank = F.row_number().over(of_model.orderBy(F.desc("shuffled_logloss"), "feature"))
@@ -76,12 +82,14 @@ def explain_scores(models: ModelSet, rows: DataFrame) -> DataFrame:
     shown = models.with_model(rows).withColumn("_values", values)
     vectors = Vectors.write(models.encoder.encode(shown, ["cohort", "student_id", "_values"]))
     input_of_slot = [inputs.columns.index(name) for name in inputs.slots]
-    nothing = {"base_log_odds": F.lit(0.0), "contributions": F.array(F.lit(0.0))}
-    parts = [
-        trees.contributions(model, models.nodes(name), vectors.of(name), input_of_slot)
-        for name, model in models.classifiers.items()
-    ]
-    explained = stack(parts or [vectors.of("").limit(0).withColumns(nothing)])
+
+    def contributions_of(each: TrainSet) -> DataFrame:
+        model, own = models.classifier(each), with_features(vectors.of(each.name), each.used_slots)
+        credited = [input_of_slot[slot] for slot in each.used_slots or range(len(input_of_slot))]
+        return trees.contributions(model, models.nodes(each, model), own, credited, len(inputs.columns))
+
+    nothing = {"base_log_odds": F.lit(0.0), "contributions": F.lit(None).cast("array<double>")}
+    explained = models.gather(contributions_of, vectors.of("").drop("slots").withColumns(nothing))
 
     log_odds = F.aggregate("contributions", F.col("base_log_odds"), lambda total, share: total + share)
     by_influence = F.sort_array(

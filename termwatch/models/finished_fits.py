@@ -1,0 +1,44 @@
+"""Keeping every finished fit, so that a run that was stopped or is repeated fits only what has changed.
+
+A fit takes minutes, and a new term leaves the train sets of all earlier cohorts as they were. Fits repeat exactly,
+so one is filed in the shared folder under a digest of all that decides it: its rows, its settings and Spark's version.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termwatch.session import shared_folder
+from termwatch.sources import filesystem
+
+_MARKER = "_FINISHED"
+
+
+def fit_anew(estimator: GBTClassifier, rows: DataFrame) -> GBTClassificationModel:
+    """Fit on a checkpoint of ``rows``: each of the fit's thousands of jobs would otherwise carry their whole plan."""
+    shared_folder(rows.sparkSession)
+    return estimator.fit(rows.checkpoint())
+
+
+def fit_once(estimator: GBTClassifier, rows: DataFrame) -> GBTClassificationModel:
+    """The result of ``fit_anew``, read back if the same fit has finished before."""
+    spark = rows.sparkSession
+    place = f"{shared_folder(spark)}/finished-fits/{_digest(estimator, rows)}"
+    if finished := filesystem.folders_holding(spark, place, _MARKER):
+        return GBTClassificationModel.load(f"{place}/{finished[0]}/trees")
+    model, folder = fit_anew(estimator, rows), f"{place}/{uuid.uuid4().hex}"
+    model.save(f"{folder}/trees")
+    filesystem.write_bytes(spark, f"{folder}/{_MARKER}", b"")
+    return model
+
+
+def _digest(estimator: GBTClassifier, rows: DataFrame) -> str:
+    hashes = (F.xxhash64(F.lit(seed), "target_id", "label", "weight", "features") for seed in range(2))
+    content = rows.agg(*(F.sum(value.cast("decimal(38, 0)")) for value in hashes)).first()
+    settings = sorted((parameter.name, value) for parameter, value in estimator.extractParamMap().items())
+    return hashlib.sha256(repr((rows.sparkSession.version, settings, tuple(content))).encode()).hexdigest()

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.labels import is_labelled
-from termwatch.models.train_sets import TrainSet, list_train_sets
+from termwatch.models.train_sets import HAS_BOTH_CLASSES, TrainSet, count_train_sets, in_groups
 from termwatch.models.vectors import MODEL, ROW_KEY, Vectors
-from termwatch.session import side_by_side, small_table
+from termwatch.session import materialize_parts, side_by_side, small_table
 from termwatch.vocabulary import LABEL
 
 BASELINE_INPUTS = ("gpa", "zachot_gpa", "absent", "unsatisfactory", "not_passed")
 PENALTY = 0.005
 
+_TERMS = f"{MODEL} string, term string, coefficient double, train_rows bigint"
+_MODELS_PER_GROUP = 1_000
+
 
 def logistic_baseline(train: DataFrame, inputs: Sequence[str] = BASELINE_INPUTS, penalty: float = PENALTY) -> DataFrame:
     """The coefficients of one class-balanced logistic regression per ``model`` that has both labels.
@@ -35,7 +39,8 @@ def logistic_baseline(train: DataFrame, inputs: Sequence[str] = BASELINE_INPUTS,
         terms = zip(("intercept", *inputs), (model.intercept, *model.coefficients.toArray()))
         return [(train_set.name, term, float(value), train_set.labelled_rows) for term, value in terms]
 
-    usable = [each for each in list_train_sets(vectors.rows, "label") if each.has_both_classes]
-    fitted = side_by_side(spark, coefficients, usable)
-    terms = [term for model in fitted for term in model]
-    return small_table(spark, terms, f"{MODEL} string, term string, coefficient double, train_rows bigint")
+    def fit_group(group: tuple[TrainSet, ...]) -> DataFrame:
+        return small_table(spark, chain.from_iterable(side_by_side(spark, coefficients, group)), _TERMS)
+
+    groups = in_groups(count_train_sets(vectors.rows, "label").where(HAS_BOTH_CLASSES), _MODELS_PER_GROUP)
+    return materialize_parts(map(fit_group, groups), small_table(spark, [], _TERMS))

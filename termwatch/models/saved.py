@@ -4,16 +4,15 @@ A set has one model per value of the column ``model``: a cohort, a fold, or one
 On disk, every run has a folder of its own that counts once its manifest is written::
 
     <path>/run-000000-<id>/manifest.json
-                           encodings/categories, encodings/tokens
+                           encodings, outcomes
                            models/<name>/trees, models/<name>/curve
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel
@@ -22,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.models import trees
-from termwatch.models.train_sets import FAILED, TRAINED, TrainSet
-from termwatch.models.vectors import MODEL, Encoder, Inputs, Vectors
-from termwatch.operators.joins import stack
-from termwatch.session import side_by_side, small_table
+from termwatch.models.train_sets import FAILED, HAS_BOTH_CLASSES, TRAIN_SETS, TRAINED, TrainSet, in_groups
+from termwatch.models.vectors import MODEL, Encoder, Inputs, Vectors, with_features
+from termwatch.operators.joins import attach, stack
+from termwatch.session import materialize, materialize_parts, side_by_side, small_table
 from termwatch.sources import filesystem
 
 CURVE_FORMAT = {"sep": "\t", "header": "true", "extension": "tsv"}
@@ -36,12 +35,12 @@ _CURVE = "iteration int, accuracy double, logloss double"
 
 @dataclass(frozen=True)
 class ModelSet:
-    """Saved models that share one encoder."""
+    """Saved models that share one encoder. At most ``group_size`` of them are loaded at a time."""
 
     spark: SparkSession
     folder: str
     encoder: Encoder
-    outcomes: Sequence[TrainSet]
+    group_size: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ModelSet:
@@ -52,48 +51,56 @@ class ModelSet:
         folder = f"{path}/{run}"
         manifest = filesystem.read_json(spark, f"{folder}/{_MANIFEST}")
         encoder = Encoder(spark, manifest["encodings"] or f"{folder}/encodings", Inputs(**manifest["inputs"]))
-        return cls(spark, folder, encoder, [TrainSet(**outcome) for outcome in manifest["models"]])
+        return cls(spark, folder, encoder, manifest["group_size"])
 
-    def commit(self) -> ModelSet:
-        """Write the manifest, which makes this run the one that ``load`` finds."""
+    def commit(self, outcomes: DataFrame) -> ModelSet:
+        """Save the table of train sets, and then the manifest, which makes this run the one that ``load`` finds."""
+        outcomes.write.parquet(f"{self.folder}/outcomes")
         elsewhere = None if self.encoder.path == f"{self.folder}/encodings" else self.encoder.path
-        manifest = {
-            "inputs": asdict(self.encoder.inputs), "encodings": elsewhere, "models": list(map(asdict, self.outcomes))
-        }
+        manifest = {"inputs": asdict(self.encoder.inputs), "encodings": elsewhere, "group_size": self.group_size}
         filesystem.write_json(self.spark, f"{self.folder}/{_MANIFEST}", manifest)
         return self
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """The table of train sets, with what became of each."""
+        return self.spark.read.schema(TRAIN_SETS).parquet(f"{self.folder}/outcomes")
+
     def raise_on_error(self) -> ModelSet:
         """Fail if a fit broke down, for callers whose result would otherwise silently lack its rows."""
-        for each in self.outcomes:
-            if each.status == FAILED and each.has_both_classes:
-                raise RuntimeError(f"fitting the model {each.name!r} failed: {each.reason}")
+        if broken := self.outcomes.where(F.col("status") == FAILED).where(HAS_BOTH_CLASSES).first():
+            raise RuntimeError(f"fitting the model {broken[MODEL]!r} failed: {broken.reason}")
         return self
 
-    @cached_property
-    def folders(self) -> dict[str, str]:
-        """The folder of each trained model, by name."""
-        return {each.name: f"{self.folder}/models/{each.folder}" for each in self.outcomes if each.status == TRAINED}
+    def report(self) -> DataFrame:
+        """One row per train set: its size, its status, the reason if untrained, and the rounds run."""
+        return self.outcomes.select(MODEL, "train_rows", "status", "reason", "rounds")
+
+    def train_set(self, name: str) -> TrainSet:
+        """One train set by its name."""
+        ((found,),) = in_groups(self.outcomes.where(F.col(MODEL) == name), 1)
+        return found
 
-    @cached_property
-    def classifiers(self) -> dict[str, GBTClassificationModel]:
-        """The trained models, always as read back from disk."""
-        return self._each(lambda name: GBTClassificationModel.load(f"{self.folders[name]}/trees"))
+    def folder_of(self, train_set: TrainSet) -> str:
+        """Where one model is saved."""
+        return f"{self.folder}/models/{train_set.folder}"
 
-    def nodes(self, name: str) -> pd.DataFrame:
+    def classifier(self, train_set: TrainSet) -> GBTClassificationModel:
+        """One trained model, always as read back from disk."""
+        return GBTClassificationModel.load(f"{self.folder_of(train_set)}/trees")
+
+    def nodes(self, train_set: TrainSet, classifier: GBTClassificationModel) -> pd.DataFrame:
         """The nodes of one model's trees."""
-        return trees.read_nodes(self.spark, self.classifiers[name], f"{self.folders[name]}/trees")
+        return trees.read_nodes(self.spark, classifier, f"{self.folder_of(train_set)}/trees")
 
-    def report(self) -> DataFrame:
-        """One row per train set: its size, its status, the reason if untrained, and the rounds run."""
-        rows = [(each.name, each.train_rows, each.status, each.reason, each.rounds) for each in self.outcomes]
-        return small_table(
-            self.spark, rows, f"{MODEL} string, train_rows bigint, status string, reason string, rounds int"
-        )
+    def gather(self, rows_of: Callable[[TrainSet], DataFrame], none: DataFrame) -> DataFrame:
+        """The rows that every trained model gives, with the columns of ``none``, written out group by group."""
+        groups = in_groups(self.outcomes.where(F.col("status") == TRAINED), self.group_size)
+        return materialize_parts((stack(side_by_side(self.spark, rows_of, group)) for group in groups), none.limit(0))
 
     def with_model(self, rows: DataFrame) -> DataFrame:
         """The rows whose model is trained."""
-        return rows.where(F.col(MODEL).isin(list(self.folders)))
+        return attach(rows, self.outcomes.where(F.col("status") == TRAINED).select(MODEL), [MODEL], "left_semi")
 
     def score(self, rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
         """``target_id``, ``model``, the ``kept`` columns and the ``probability`` of dropout.
@@ -104,46 +111,50 @@ class ModelSet:
 
     def predict(self, vectors: Vectors) -> DataFrame:
         """Replace the vectors by the ``probability`` that each row's own model gives."""
-        if not self.classifiers:
-            return vectors.of("").limit(0).drop("features").withColumn("probability", F.lit(None).cast("double"))
-        scored = stack(model.transform(vectors.of(name)) for name, model in self.classifiers.items())
+        none = vectors.of("").drop("slots").withColumn("probability", F.lit(0.0))
+        return self.gather(lambda each: self.apply(each, vectors.of(each.name)), none)
+
+    def apply(self, train_set: TrainSet, rows: DataFrame) -> DataFrame:
+        """Replace the ``slots`` of ``rows`` by the ``probability`` that one model gives."""
+        scored = self.classifier(train_set).transform(with_features(rows, train_set.used_slots))
         probability = vector_to_array("probability")[1]
         return scored.withColumn("probability", probability).drop("features", "rawPrediction", "prediction")
 
     def training_curves(self) -> DataFrame:
         """The class-balanced accuracy and log loss after every round, as saved beside the models."""
-        reader = self.spark.read.schema(_CURVE).options(**CURVE_FORMAT)
-        return self._stack_curves({name: reader.csv(f"{folder}/curve") for name, folder in self.folders.items()})
+        return self._curves(
+            lambda each: self.spark.read.schema(_CURVE).options(**CURVE_FORMAT).csv(f"{self.folder_of(each)}/curve")
+        )
 
     def curves_on(self, rows: DataFrame, label: str) -> DataFrame:
         """The plain accuracy and log loss on other labelled ``rows`` after every round."""
         vectors = self.encoder.labelled_vectors(self.with_model(rows), label)
-        models = self.classifiers
-        return self._stack_curves(
-            self._each(lambda name: trees.curve(models[name], self.nodes(name), vectors.of(name), balanced=False))
-        )
 
-    def cut(self, rounds: Mapping[str, int], path: str) -> ModelSet:
-        """Save a new run under ``path`` in which each model keeps only its first ``rounds`` trees.
+        def curve_of(each: TrainSet) -> DataFrame:
+            model, own = self.classifier(each), with_features(vectors.of(each.name), each.used_slots)
+            return trees.curve(model, self.nodes(each, model), own, balanced=False)
+
+        return self._curves(curve_of)
+
+    def cut(self, rounds: DataFrame, path: str) -> ModelSet:
+        """Save a new run under ``path`` in which each ``model`` of the table keeps only its first ``rounds`` trees.
 
         The new run points to the encodings of this one.
         """
-        outcomes = [replace(each, rounds=rounds.get(each.name, each.rounds)) for each in self.outcomes]
-        shorter, models = ModelSet(self.spark, new_run(self.spark, path), self.encoder, outcomes), self.classifiers
-        kept = {each.name: each.rounds for each in outcomes}
-
-        def save_cut(name: str) -> None:
-            trees.first_rounds(self.spark, models[name], kept[name]).save(f"{shorter.folders[name]}/trees")
+        shorter = replace(self, folder=new_run(self.spark, path))
+        outcomes = self.outcomes.join(rounds.select(MODEL, F.col("rounds").cast("int").alias("kept")), MODEL, "left")
+        outcomes = materialize(outcomes.withColumn("rounds", F.coalesce("kept", "rounds")).drop("kept"))
 
-        self._each(save_cut)
-        return shorter.commit()
+        def save_cut(each: TrainSet) -> None:
+            trees.first_rounds(self.spark, self.classifier(each), each.rounds).save(f"{shorter.folder_of(each)}/trees")
 
-    def _each(self, job: Callable[[str], object]) -> dict:
-        return dict(zip(self.folders, side_by_side(self.spark, job, self.folders)))
+        for group in in_groups(outcomes.where(F.col("status") == TRAINED), self.group_size):
+            side_by_side(self.spark, save_cut, group)
+        return shorter.commit(outcomes)
 
-    def _stack_curves(self, curves: Mapping[str, DataFrame]) -> DataFrame:
+    def _curves(self, curve_of: Callable[[TrainSet], DataFrame]) -> DataFrame:
         none = small_table(self.spark, [], f"{MODEL} string, {_CURVE}")
-        return stack([none, *(curve.withColumn(MODEL, F.lit(name)) for name, curve in curves.items())])
+        return self.gather(lambda each: curve_of(each).withColumn(MODEL, F.lit(each.name)), none)
 
 
 def latest_run(spark: SparkSession, path: str) -> str | None:

@@ -13,17 +13,21 @@ class ModelSettings:
     """Every column but the label and ``drop_columns`` is an input.
 
     ``text_columns`` are read as sets of words. Other strings and ``category_columns`` are categories.
+    A node is split only if both sides get ``min_leaf_rows`` rows and the variance of its residuals falls by
+    ``min_split_gain``. Models are fitted, loaded and scored in groups of ``models_per_group``. With
+    ``reuse_fits``, a fit that has finished before on the same rows and settings is not repeated.
     """
 
     label: str = LABEL
     drop_columns: tuple[str, ...] = ("target_id", "cohort", "student_id", "end_date", "file_id", "id")
     text_columns: tuple[str, ...] = TEXT_COLUMNS
     category_columns: tuple[str, ...] = ("edu_year",)
-    min_category_rows: int = 20
-    words_per_text: int = 64
     rounds: int = 1000
     depth: int = 6
     learning_rate: float = 0.1
     min_leaf_rows: int = 50
+    min_split_gain: float = 0.0
     seed: int = SEED
     fits_at_once: int = 8
+    models_per_group: int = 32
+    reuse_fits: bool = True

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.text import folder_name
-from termwatch.models.vectors import MODEL, Vectors, lay_out_for_fitting
+from termwatch.models.vectors import MODEL, Vectors, lay_out_for_fitting, with_features
 
 POOLED = "all_cohorts"
 TRAINED, SKIPPED, FAILED = "trained", "skipped", "failed"
 
-# Every model is a Spark job of its own; more than this many call for pooling the cohorts instead.
-MAX_MODELS = 10_000
+# A table of train sets has the fields of ``TrainSet``.
+TRAIN_SETS = f"""
+    {MODEL} string, folder string, train_rows bigint, dropouts bigint, stayers bigint,
+    used_slots array<int>, status string, reason string, rounds int
+"""
+HAS_BOTH_CLASSES = "dropouts > 0 AND stayers > 0"
 
 
 def per_cohort(rows: DataFrame) -> DataFrame:
@@ -29,13 +35,14 @@ def pooled(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainSet:
-    """One train set and what became of its model."""
+    """One train set and what became of its model, whose own inputs are the ``used_slots`` of a vector."""
 
     name: str
     folder: str
     train_rows: int
     dropouts: int
     stayers: int
+    used_slots: Sequence[int] | None = None
     status: str = SKIPPED
     reason: str | None = "no labelled rows"
     rounds: int | None = None
@@ -52,13 +59,20 @@ class TrainSet:
         """This set's vectors, with a ``weight`` of the larger class's size over the row's own class's."""
         weight = F.expr(f"{max(self.dropouts, self.stayers)} / if(label = 1, {self.dropouts}, {self.stayers})")
         rows = lay_out_for_fitting(vectors.of(self.name), self.labelled_rows, ["target_id"])
-        return rows.withColumn("weight", weight)
+        return with_features(rows, self.used_slots).withColumn("weight", weight)
 
 
-def list_train_sets(train: DataFrame, label: str) -> list[TrainSet]:
-    """The size and class counts of each model's rows, not fitted yet."""
-    counts = F.count("*"), F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)
-    sizes = train.groupBy(MODEL).agg(folder_name(F.col(MODEL)), *counts).orderBy(MODEL).head(MAX_MODELS + 1)
-    if len(sizes) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} train sets; pool them into fewer models")
-    return [TrainSet(*size) for size in sizes]
+def count_train_sets(train: DataFrame, label: str) -> DataFrame:
+    """A table of train sets with the size and class counts of each model's rows, not fitted yet."""
+    return train.groupBy(MODEL).agg(
+        folder_name(F.col(MODEL)).alias("folder"),
+        F.count("*").alias("train_rows"),
+        F.count_if(F.col(label) == 1).alias("dropouts"),
+        F.count_if(F.col(label) == 0).alias("stayers"),
+    )
+
+
+def in_groups(sets: DataFrame, size: int) -> Iterator[tuple[TrainSet, ...]]:
+    """The rows of a table of train sets, ``size`` at a time. Cohorts grow with the data, so none holds them all."""
+    rows = sets.withColumnRenamed(MODEL, "name").toLocalIterator()
+    return batched((TrainSet(**row.asDict()) for row in rows), size)

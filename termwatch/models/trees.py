@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_MAX_BROADCAST_BYTES = 512 << 20
+
 _SAVED_NODES = """
     treeID int,
     nodeData struct<id int, prediction double, leftChild int, rightChild int, split struct<featureIndex int>>
@@ -75,30 +77,33 @@ def curve(model: GBTClassificationModel, nodes: pd.DataFrame, vectors: DataFrame
 
 
 def contributions(
-    model: GBTClassificationModel, nodes: pd.DataFrame, vectors: DataFrame, input_of_slot: Sequence[int]
+    model: GBTClassificationModel, nodes: pd.DataFrame, vectors: DataFrame, input_of_slot: Sequence[int], inputs: int
 ) -> DataFrame:
     """Replace ``features`` by ``base_log_odds`` and ``contributions``, one per input, that add up to the log odds.
 
     Each split on a row's path changes the expected outcome; the change is credited to the input
     that was split on.
     """
-    inputs = max(input_of_slot) + 1
-    by_leaf = np.zeros((nodes.tree.max() + 1, nodes.leaf.max() + 1, inputs))
-    for tree, its_nodes in nodes.groupby("tree"):
+    paths = []
+    for _, its_nodes in nodes.groupby("tree"):
         log_odds, on_path = its_nodes.log_odds.to_numpy(), np.zeros((len(its_nodes), inputs))
         for split in its_nodes[its_nodes.left >= 0].itertuples():
             children = [split.left, split.right]
             on_path[children] = on_path[split.node]
             on_path[children, input_of_slot[split.slot]] += log_odds[children] - log_odds[split.node]
-        ends = on_path[its_nodes.left < 0]
-        by_leaf[tree, : len(ends)] = ends
-    # Its size is trees x leaves x inputs, which the settings fix: 32 MB for 1000 trees and 62 inputs.
-    shared = vectors.sparkSession.sparkContext.broadcast(by_leaf)
+        credited = np.flatnonzero(on_path.any(axis=0))
+        paths.append((credited, on_path[its_nodes.left < 0][:, credited]))
+    # A tree has a column only for the inputs that it splits on: at most 32 MB for 1000 trees of depth 6.
+    if sum(by_leaf.nbytes for _, by_leaf in paths) > _MAX_BROADCAST_BYTES:
+        raise ValueError("these trees are too many or too deep to explain")
+    shared = vectors.sparkSession.sparkContext.broadcast(paths)
 
     @F.pandas_udf("array<double>")
     def along_paths(leaves: pd.Series) -> pd.Series:
-        reached = np.stack(leaves.to_numpy())
-        return pd.Series(list(sum(table[reached[:, tree]] for tree, table in enumerate(shared.value))))
+        reached, sums = np.stack(leaves.to_numpy()), np.zeros((len(leaves), inputs))
+        for tree, (credited, by_leaf) in enumerate(shared.value):
+            sums[:, credited] += by_leaf[reached[:, tree]]
+        return pd.Series(list(sums))
 
     base = float(nodes.log_odds[nodes.node == 0].sum())
     columns = {"base_log_odds": F.lit(base), "contributions": along_paths("leaves")}

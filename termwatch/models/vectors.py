@@ -10,60 +10,61 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from termwatch.functions.labels import is_labelled
-from termwatch.functions.sql import quoted
+from termwatch.functions.sql import literal, quoted
 from termwatch.functions.text import folder_name
 from termwatch.models import encodings
 from termwatch.models.settings import ModelSettings
-from termwatch.session import scratch_folder, task_count, together
+from termwatch.operators.joins import attach
+from termwatch.session import scratch_folder
+from termwatch.sources.feature_sets import SET_NAME
 
 MODEL = "model"
 ROW_KEY = ["target_id", MODEL]
 
 _FOLDER = "model_folder"
-_CATEGORIES = f"{MODEL} string, column_name string, category string, encoded double"
-_TOKENS = f"{MODEL} string, column_name string, token string, token_index int"
+_EFFECTS = f"{MODEL} string, column_name string, value string, effects array<double>"
+_FOLDS = 5
+
+# How the effects of a row's values fill a column's slots. A category has one value, and a text one per word.
+_CATEGORY_SLOTS = ("max(effect)",)
+_TEXT_SLOTS = ("sum(effect)", "max(effect)", "min(effect)", "count(value)")
+# Effects become whole numbers of this unit, so that their sum does not depend on the order of adding.
+_EFFECT_UNIT = 1e-6
 
 # Trees take no nulls, so a missing number is put below all others, where one split can single it out.
 _MISSING = -1e30
 
 # A fit is many short passes: a smaller task costs more to start than to run, a larger one strains memory.
-_LEAST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 500_000
+_ROWS_PER_TASK = 100_000
 
 
 def lay_out_for_fitting(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
-    """Spread ``count`` rows over a suitable number of tasks, in an order that depends on ``key`` alone.
+    """Spread ``count`` rows over tasks, in a layout that depends on their number and ``key`` alone.
 
-    The order decides what ``pyspark.ml`` samples and how its sums round, so this makes fits repeatable.
+    The layout decides what ``pyspark.ml`` samples and how its sums round, so fits repeat on any cluster.
     """
-    worthwhile = min(math.ceil(count / _LEAST_ROWS_PER_TASK), task_count(rows.sparkSession))
-    tasks = max(worthwhile, math.ceil(count / _MOST_ROWS_PER_TASK))
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    return rows.repartition(max(1, math.ceil(count / _ROWS_PER_TASK)), *key).sortWithinPartitions(*key)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The input columns by kind. A vector holds the numbers, then the categories, then the texts.
-
-    A text has a slot for each of its ``words_per_text`` commonest words and one that counts the rest.
-    """
+    """The input columns by kind. A vector holds the numbers, then the categories, then the texts."""
 
     numbers: Sequence[str]
     categories: Sequence[str]
     texts: Sequence[str]
-    words_per_text: int
 
     @classmethod
     def of(cls, schema: StructType, settings: ModelSettings) -> Inputs:
         """Sort a feature table's columns by their types and the settings."""
         numbers, categories, texts = [], [], []
         for field in schema:
-            if field.name in (*settings.drop_columns, settings.label, *ROW_KEY):
+            if field.name in (*settings.drop_columns, settings.label, SET_NAME, *ROW_KEY):
                 continue
             if field.name in settings.text_columns:
                 texts.append(field.name)
@@ -71,7 +72,7 @@ class Inputs:
                 numbers.append(field.name)
             else:
                 categories.append(field.name)
-        return cls(numbers, categories, texts, settings.words_per_text)
+        return cls(numbers, categories, texts)
 
     @property
     def columns(self) -> list[str]:
@@ -80,7 +81,7 @@ class Inputs:
     @property
     def slots(self) -> list[str]:
         """The input column behind each place in a vector."""
-        return [*self.numbers, *self.categories, *(name for name in self.texts for _ in range(self.words_per_text + 1))]
+        return [*self.numbers, *self.categories, *(name for name in self.texts for _ in _TEXT_SLOTS)]
 
 
 @dataclass(frozen=True)
@@ -94,20 +95,32 @@ class Vectors:
         """Save encoded rows in the shared folder, one subfolder per model."""
         path = scratch_folder(rows.sparkSession)
         laid_out = rows.withColumn(_FOLDER, folder_name(F.col(MODEL)))
-        laid_out.write.partitionBy(_FOLDER).parquet(path)
+        laid_out.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).parquet(path)
         return cls(rows.sparkSession.read.schema(laid_out.schema).parquet(path))
 
     def of(self, model: str) -> DataFrame:
-        """One model's rows, with the vector in ``features``."""
-        own = self.rows.where(F.col(_FOLDER) == folder_name(F.lit(model)))
-        return own.withColumn("features", array_to_vector("slots")).drop(_FOLDER, "slots")
+        """One model's rows."""
+        return self.rows.where(F.col(_FOLDER) == folder_name(F.lit(model))).drop(_FOLDER)
+
+    def varying_slots(self) -> DataFrame:
+        """Per ``model``, the places in the vector at which its rows differ, as ``used_slots``."""
+        values = self.rows.select(MODEL, F.posexplode("slots").alias("slot", "value"))
+        varying = values.groupBy(MODEL, "slot").agg((F.min("value") < F.max("value")).alias("varies")).where("varies")
+        return varying.groupBy(MODEL).agg(F.sort_array(F.collect_list("slot")).alias("used_slots"))
+
+
+def with_features(rows: DataFrame, used_slots: Sequence[int] | None = None) -> DataFrame:
+    """Replace ``slots`` by the vector ``features`` of those that a model uses, or of all."""
+    used = f"array({', '.join(f'slots[{slot}]' for slot in used_slots)})" if used_slots else "slots"
+    return rows.withColumn("features", array_to_vector(F.expr(used))).drop("slots")
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """The category rates and vocabularies of a set of models, saved under ``path``.
+    """The effect of every category and word on the dropout rate, for a set of models, saved under ``path``.
 
-    Rows are encoded the same way for fitting and for scoring, so training curves describe the saved model.
+    No category or word is left out, however rare. Rows to fit on get effects from the other folds
+    only, so a value that is unique to a row says nothing. Rows to score get those of all train rows.
     """
 
     spark: SparkSession
@@ -118,47 +131,45 @@ class Encoder:
     def fit(cls, train: DataFrame, settings: ModelSettings, path: str) -> Encoder:
         """Learn the encodings from the labelled ``train`` rows and save them in the new folder ``path``."""
         inputs = Inputs.of(train.schema, settings)
-
-        def fit_categories() -> None:
-            if inputs.categories:
-                statistics = encodings.category_statistics(train, [MODEL], inputs.categories, settings.label)
-                rates = encodings.reliable_rates(statistics, [MODEL], settings.min_category_rows)
-                rates.write.parquet(f"{path}/categories")
-
-        def fit_tokens() -> None:
-            if inputs.texts:
-                encodings.token_dictionary(train, [MODEL], inputs.texts, settings.label).write.parquet(f"{path}/tokens")
-
-        together(train.sparkSession, fit_categories, fit_tokens)
+        if inputs.categories or inputs.texts:
+            outcome = F.struct(F.col(settings.label).alias("label"), _own_fold().alias("fold"))
+            labelled = train.where(is_labelled(settings.label)).withColumn("_outcome", outcome)
+            values = encodings.value_rows(labelled, inputs.categories, inputs.texts, MODEL, "_outcome")
+            averages = labelled.groupBy(MODEL).agg(F.avg(settings.label).alias("average"))
+            encodings.label_effects(values.select("*", "_outcome.*"), averages, [MODEL], _FOLDS).write.parquet(path)
         return cls(train.sparkSession, path, inputs)
 
-    def encode(self, rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    def encode(self, rows: DataFrame, kept: Sequence[str] = (), out_of_fold: bool = False) -> DataFrame:
         """``target_id``, ``model``, the ``kept`` columns, and the inputs as the array ``slots``."""
-        numbers = _array(f"double({quoted(name)})" for name in self.inputs.numbers)
+        inputs = self.inputs
+        numbers = _array(f"double({quoted(name)})" for name in inputs.numbers)
         finite = f"transform({numbers}, x -> least(greatest(nanvl(x, NULL), {_MISSING}), {-_MISSING}))"
-        joined, parts = rows.selectExpr(*ROW_KEY, *map(quoted, kept), f"{finite} AS _numbers"), ["_numbers"]
-        if self.inputs.categories:
-            statistics = self.spark.read.schema(_CATEGORIES).parquet(f"{self.path}/categories")
-            rates = encodings.encode_categories(rows, statistics, [MODEL], self.inputs.categories)
-            in_slots = _array(quoted(f"{name}_encoded") for name in self.inputs.categories)
-            joined = joined.join(rates.selectExpr(*ROW_KEY, f"{in_slots} AS _rates"), ROW_KEY)
-            parts.append("_rates")
-        if self.inputs.texts:
-            dictionary = self.spark.read.schema(_TOKENS).parquet(f"{self.path}/tokens")
-            tokens = encodings.encode_text(rows, dictionary, [MODEL], self.inputs.texts)
-            in_slots = " || ".join(self._word_slots(quoted(f"{name}_tokens")) for name in self.inputs.texts)
-            joined = joined.join(tokens.selectExpr(*ROW_KEY, f"{in_slots} AS _words"), ROW_KEY)
-            parts.append("_words")
-        return joined.withColumn("slots", F.concat(*parts)).drop(*parts)
-
-    def labelled_vectors(self, rows: DataFrame, label: str) -> Vectors:
+        encoded = rows.selectExpr(*ROW_KEY, *map(quoted, kept), f"{finite} AS slots")
+        if not (inputs.categories or inputs.texts):
+            return encoded
+
+        effects = self.spark.read.schema(_EFFECTS).parquet(self.path)
+        effect = F.get("effects", _own_fold() if out_of_fold else F.lit(_FOLDS))
+        values = encodings.value_rows(rows, inputs.categories, inputs.texts, *ROW_KEY)
+        values = attach(values, effects, [MODEL, "column_name", "value"], "left")
+        values = values.withColumn("effect", F.coalesce((effect / _EFFECT_UNIT).cast("long"), F.lit(0)))
+        summaries = _array(
+            f"{summary} FILTER (WHERE column_name = {literal(name)})"
+            for names, slots in ((inputs.categories, _CATEGORY_SLOTS), (inputs.texts, _TEXT_SLOTS))
+            for name in names
+            for summary in slots
+        )
+        summed_up = values.groupBy(*ROW_KEY).agg(F.expr(summaries).alias("_effects"))
+        return encoded.join(summed_up, ROW_KEY).withColumn("slots", F.concat("slots", "_effects")).drop("_effects")
+
+    def labelled_vectors(self, rows: DataFrame, label: str, out_of_fold: bool = False) -> Vectors:
         """The encoded rows whose outcome is known, with that outcome as ``label``."""
-        return Vectors.write(self.encode(rows.where(is_labelled(label)), [label]).withColumnRenamed(label, "label"))
+        encoded = self.encode(rows.where(is_labelled(label)), [label], out_of_fold)
+        return Vectors.write(encoded.withColumnRenamed(label, "label"))
+
 
-    def _word_slots(self, indexes: str) -> str:
-        words = self.inputs.words_per_text
-        present = f"transform(sequence(0, {words - 1}), word -> double(array_contains({indexes}, word)))"
-        return f"{present} || array(double(size(filter({indexes}, word -> word >= {words}))))"
+def _own_fold() -> Column:
+    return F.pmod(F.xxhash64(F.lit("fold"), "target_id"), F.lit(_FOLDS)).cast("int")
 
 
 def _array(numbers: Iterable[str]) -> str:

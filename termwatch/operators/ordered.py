@@ -53,6 +53,7 @@ def in_order(
     total: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    most_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group of equal ``keys``, sorted by ``order``.
 
@@ -60,7 +61,8 @@ def in_order(
     group. The other arguments map a new name to an existing column: its sum over the earlier rows,
     its sum over the group, and its value in the previous or the following row.
 
-    Counting the groups evaluates ``rows`` once more, so materialize an expensive input first.
+    Counting the groups evaluates ``rows`` once more. For an expensive input, materialize it or give
+    ``most_rows``: a cheaper table of the ``keys`` and ``rows``, whose sum per group is at least its size.
     """
     measures = _Measures(
         sum_before={**(sum_before or {}), **({position: "_one"} if position else {})},
@@ -69,7 +71,8 @@ def in_order(
         following=following or {},
     )
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    large = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))
+    counted = rows.select(*keys, F.lit(1).alias("rows")) if most_rows is None else most_rows
+    large = materialize(counted.groupBy(*keys).agg(F.sum("rows").alias("_rows")).where(F.col("_rows") > limit))
     rows = rows.withColumn("_one", F.lit(1))
     in_one_task = measures.over(Window.partitionBy(*keys).orderBy(*order))
     if large.isEmpty():

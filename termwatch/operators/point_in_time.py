@@ -1,27 +1,34 @@
 """Joining observations to the facts that were known at their time.
 
 A feature depends only on the student and the bounds of the observation, so features are
-computed once per distinct window and then attached to every observation that has it. Callers
-first add up a student's facts per instant. The join is then bounded by the calendar on both
-sides, however many rows one student has.
+computed once per distinct window and then attached to every observation that has it.
+
+One student may have very many windows and very many facts. Sums therefore come from running
+totals, which build no pairs at all. Where the pairs themselves are needed, such a student's
+windows are dealt into slices that different tasks join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.functions.sql import pick
+from termwatch.functions.sql import expressions, pick
 from termwatch.functions.text import blank_if_null
-from termwatch.operators.joins import attach
+from termwatch.operators.joins import attach, stack
+from termwatch.operators.ordered import in_order
+from termwatch.session import materialize
 
 WINDOW = ("student_id", "global_start_date", "end_date")
 CUT_OFF = ("student_id", "end_date")
 
+SLICE_WINDOWS_SETTING = "spark.termwatch.windowsPerSlice"
+DEFAULT_SLICE_WINDOWS = 64
+
 # Columns that splitting and training add to a feature table.
-_ADDED_LATER = ("split", "draw", "group_rows", "model")
+_ADDED_LATER = ("split", "draw", "group_rows", "model", "set_name")
 
 
 def distinct_windows(targets: DataFrame, bounds: Sequence[str] = WINDOW) -> DataFrame:
@@ -40,14 +47,64 @@ def by_cut_off(time: Column) -> Column:
     return time <= F.col("end_date")
 
 
+def join_by_student(windows: DataFrame, facts: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
+    """An inner or left join on ``student_id`` in which no task pairs all windows and facts of a busy student.
+
+    Such a student's windows are dealt into slices by a hash, and each slice gets a copy of the facts.
+    """
+    limit = int(windows.sparkSession.conf.get(SLICE_WINDOWS_SETTING, str(DEFAULT_SLICE_WINDOWS)))
+    students = windows.groupBy("student_id").agg(F.ceil(F.count("student_id") / limit).alias("_slice"))
+    busy, keys = students.where(F.col("_slice") > 1), ["student_id", *also_on]
+    if busy.isEmpty():
+        return windows.join(facts, keys, how)
+    busy, slices = materialize(busy), F.coalesce("_slice", F.lit(1))
+    own_slice, every_slice = F.pmod(F.xxhash64(*windows.columns), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    dealt = attach(windows, busy, ["student_id"], "left").withColumn("_slice", own_slice)
+    copied = attach(facts, busy, ["student_id"], "left").withColumn("_slice", every_slice)
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+
+
 def interval_join(windows: DataFrame, facts: DataFrame, time: Column) -> DataFrame:
     """Each window with its student's facts that lie strictly inside it."""
-    return windows.join(facts, "student_id").where(inside_window(time))
+    return join_by_student(windows, facts).where(inside_window(time))
 
 
 def cutoff_join(cut_offs: DataFrame, facts: DataFrame, time: Column) -> DataFrame:
     """Each cut-off with all its student's facts up to and including it."""
-    return cut_offs.join(facts, "student_id").where(by_cut_off(time))
+    return join_by_student(cut_offs, facts).where(by_cut_off(time))
+
+
+def sums_in_windows(
+    targets: DataFrame,
+    facts: DataFrame,
+    time: Column,
+    amounts: Sequence[str],
+    at_start: Mapping[str, str] | None = None,
+    fact_source: DataFrame | None = None,
+) -> DataFrame:
+    """Per distinct window that ends after it starts, the sums of ``amounts`` over the facts strictly inside it.
+
+    The bounds are sorted in among their student's facts. A sum is the running total at the end minus
+    that at the start, so amounts must add up exactly, as integers and decimals do. ``at_start`` names,
+    for an amount, another column whose total is subtracted instead of its own.
+
+    ``fact_source`` is a cheap table with at least as many rows per student as ``facts``. Leave it out
+    only if a student's facts always fit one task.
+    """
+    subtracted = {name: name for name in amounts} | dict(at_start or {})
+    totals = {f"_total_{name}": name for name in (*amounts, *subtracted.values())}
+    # At equal times an end comes before the facts and a start after them, which leaves those facts out.
+    bounds = F.expr("inline(array(struct(end_date AS _time, -1 AS _side), (global_start_date AS _time, 1 AS _side)))")
+    events = [
+        distinct_windows(targets).where("global_start_date < end_date").select("*", bounds),
+        facts.dropna(subset=["student_id"]).select("student_id", *totals.values(), time.alias("_time")),
+    ]
+    sizes = [targets.select("student_id", F.lit(2).alias("rows"))]
+    sizes += [] if fact_source is None else [fact_source.select("student_id", F.lit(1).alias("rows"))]
+    order = [F.asc_nulls_last("_time"), F.coalesce("_side", F.lit(0))]
+    running = in_order(stack(events), ["student_id"], order, sum_before=totals, most_rows=stack(sizes).dropna())
+    sums = {name: f"sum(if(_side < 0, _total_{name}, -_total_{other}))" for name, other in subtracted.items()}
+    return running.where("_side IS NOT NULL").groupBy(*WINDOW).agg(*expressions(sums))
 
 
 def with_history(targets: DataFrame, facts: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
+from termwatch.session import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -21,7 +23,7 @@ def shuffled(rows: DataFrame, groups: Sequence[str], key: str, seed: int = SEED)
     The order is that of a seeded hash of ``key``, which must be unique in a group. Without
     ``groups`` the whole table is one group.
     """
-    hashed = rows.withColumns({"_seed": F.lit(seed), "_hash": F.xxhash64(F.lit(seed), key)})
+    hashed = rows.withColumns({"_seed": F.lit(seed), "_hash": _hash(key, seed)})
     drawn = in_order(hashed, groups or ["_seed"], ["_hash", key], position="draw", size="group_rows")
     return drawn.drop("_seed", "_hash")
 
@@ -37,14 +39,23 @@ def split_rows(
 ) -> DataFrame:
     """Add ``split``: ``test`` for exactly ``ceil(test_share * n)`` of a group's n rows, else ``train``.
 
-    Labels play no part. Groups with fewer than ``min_rows`` rows are left out.
+    Labels play no part. Groups with fewer than ``min_rows`` rows are left out. Only the keys are
+    ranked, to find each group's last test row; whole rows are just compared with it.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
     # Decimal arithmetic, because 0.07 * 100 is a little over 7 in floating point.
-    is_test = F.col("draw") < F.col("group_rows") * F.lit(Decimal(str(test_share)))
-    drawn = shuffled(rows, groups, key, seed).where(F.col("group_rows") >= min_rows)
-    return drawn.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("draw", "group_rows")
+    is_last_test = F.col("draw") + 1 == F.ceil(F.col("group_rows") * F.lit(Decimal(str(test_share))))
+    group, place = F.struct(F.lit(0), *groups), F.struct(_hash(key, seed), key)
+    drawn = shuffled(rows.select(*groups, key), groups, key, seed).where(F.col("group_rows") >= min_rows)
+    borders = materialize(drawn.where(is_last_test).select(group.alias("_group"), place.alias("_last_test")))
+    split = F.when(place <= F.col("_last_test"), "test").otherwise("train")
+    compared = attach(rows.withColumn("_group", group), borders, ["_group"])
+    return compared.withColumn("split", split).drop(*borders.columns)
+
+
+def _hash(key: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), key)
 
 
 def part(rows: DataFrame, split: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that fit, test, apply and explain models.
 
-These are for a first look, so they boost for 10 rounds rather than the 1000 that the stages and
-``ModelSettings`` default to. The session setting ``spark.termwatch.rounds`` changes that.
+Models per cohort are boosted for the 1000 rounds of ``ModelSettings``. Models that pool the cohorts exist
+to score unseen rows, which further rounds do not help, so they stop at 100. The session setting
+``spark.termwatch.rounds`` overrides both.
 """
 
 from __future__ import annotations
@@ -26,18 +27,20 @@ from termwatch.sources.tables import read_records
 from termwatch.vocabulary import LABEL
 
 ROUNDS_SETTING = "spark.termwatch.rounds"
-FIRST_LOOK_ROUNDS = 10
+POOLED_ROUNDS = 100
 
 
-def session_settings(spark: SparkSession) -> ModelSettings:
-    """The default model settings, with the number of boosting rounds that the session asks for."""
-    return ModelSettings(rounds=int(spark.conf.get(ROUNDS_SETTING, str(FIRST_LOOK_ROUNDS))))
+def session_settings(spark: SparkSession, rounds: int = ModelSettings.rounds) -> ModelSettings:
+    """The default model settings with ``rounds``, unless the session asks for another number."""
+    return ModelSettings(rounds=int(spark.conf.get(ROUNDS_SETTING, str(rounds))))
 
 
-def _experiment(spark: SparkSession, data_dir: str, family: Family) -> tuple[DataFrame, ModelSettings, str]:
+def _experiment(
+    spark: SparkSession, data_dir: str, family: Family, rounds: int = ModelSettings.rounds
+) -> tuple[DataFrame, ModelSettings, str]:
     """What every experiment takes: a computed feature table, settings, and a place for its models."""
     features = materialize(family_table(spark, data_dir, family))
-    return features, session_settings(spark), new_folder(spark, f"{family.name}-models")
+    return features, session_settings(spark, rounds), new_folder(spark, f"{family.name}-models")
 
 
 def attestation_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +78,13 @@ def validated_round_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropout_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare depths and learning rates by cross-validation, and save the best academic model."""
-    return experiments.tune(*_experiment(spark, data_dir, ATTESTATION))
+    return experiments.tune(*_experiment(spark, data_dir, ATTESTATION, POOLED_ROUNDS))
 
 
 def forward_cohort_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each cohort as it could have been scored: from the outcomes known before it started."""
-    return experiments.backtest(read_records(spark, data_dir, "targets"), *_experiment(spark, data_dir, ATTESTATION))
+    targets = read_records(spark, data_dir, "targets")
+    return experiments.backtest(targets, *_experiment(spark, data_dir, ATTESTATION, POOLED_ROUNDS))
 
 
 def dropout_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +96,14 @@ def dropout_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model on all families and cohorts, with a test set of students it has never seen."""
     features = materialize(student_feature_table(spark, data_dir))
-    return experiments.score_unseen_students(features, session_settings(spark), new_folder(spark, "combined-model"))
+    settings = session_settings(spark, POOLED_ROUNDS)
+    return experiments.score_unseen_students(features, settings, new_folder(spark, "combined-model"))
 
 
 def _model_and_open_cases(spark: SparkSession, data_dir: str) -> tuple[ModelSet, DataFrame]:
     features = materialize(pooled(student_feature_table(spark, data_dir)))
-    models = fit_models(features, session_settings(spark), new_folder(spark, "combined-model")).raise_on_error()
-    return models, features.where(F.col(LABEL).isNull())
+    models = fit_models(features, session_settings(spark, POOLED_ROUNDS), new_folder(spark, "combined-model"))
+    return models.raise_on_error(), features.where(F.col(LABEL).isNull())
 
 
 def at_risk_students(spark: SparkSession, data_dir: str) -> DataFrame:

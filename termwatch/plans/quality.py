@@ -9,12 +9,12 @@ from termwatch.operators.splitting import split_rows
 from termwatch.quality import coverage, dates, identity, profiles, targets, unlisted
 from termwatch.session import new_folder
 from termwatch.sources.schemas import RECORD_SOURCES
-from termwatch.sources.tables import DATE_READERS, read_each, read_raw, read_records, read_sources
+from termwatch.sources.tables import TEXT_DATE_SOURCES, read_each, read_raw, read_records, read_sources
 
 
 def date_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows with an unreadable date or time, and count each bad text."""
-    raw = {source: read_raw(spark, data_dir, source) for source in DATE_READERS}
+    raw = {source: read_raw(spark, data_dir, source) for source in TEXT_DATE_SOURCES}
     return dates.quarantine_unreadable_dates(raw, new_folder(spark, "dates"))
 
 

@@ -10,7 +10,7 @@ from termwatch.models.boosting import fit_models
 from termwatch.models.saved import ModelSet
 from termwatch.models.train_sets import pooled
 from termwatch.plans.features import family_table
-from termwatch.plans.modelling import session_settings
+from termwatch.plans.modelling import POOLED_ROUNDS, session_settings
 from termwatch.session import materialize, new_folder
 from termwatch.sources.tables import read_each, read_records, table_path
 from termwatch.streaming import campus, features, ingest
@@ -73,7 +73,7 @@ def stream_dropout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score observations as they arrive with a saved admission model, beside its scores in a batch."""
     path = new_folder(spark, "scoring")
     rows = materialize(pooled(family_table(spark, data_dir, STATIC)))
-    fit_models(rows, session_settings(spark), f"{path}/model").raise_on_error()
+    fit_models(rows, session_settings(spark, POOLED_ROUNDS), f"{path}/model").raise_on_error()
     models = ModelSet.load(spark, f"{path}/model")
     job = features.DropoutScoring(spark, path, read_records(spark, data_dir, "admissions"), models)
     # Columns beyond the declared ones are model inputs too, so the stream must carry them.

@@ -13,7 +13,7 @@ from termwatch.features.movement import active_days
 from termwatch.functions.dates import midnight
 from termwatch.functions.labels import count_dropouts
 from termwatch.operators.joins import attach, stack
-from termwatch.operators.point_in_time import WINDOW, by_cut_off, inside_window
+from termwatch.operators.point_in_time import WINDOW, by_cut_off, inside_window, join_by_student
 from termwatch.sources.tables import Tables
 
 
@@ -70,7 +70,7 @@ def coverage_funnel(records: Tables) -> DataFrame:
         .when(never_met != 0, "incomplete")
         .otherwise("kept")
     )
-    pairs = windows.join(instants, ["family", "student_id"], "left")
+    pairs = join_by_student(windows, instants, "left", also_on=["family"])
     judged = pairs.groupBy(*windows.columns).agg(outcome.alias("outcome"))
     funnel = judged.groupBy("family", "cohort", "outcome").agg(
         F.sum("target_rows").alias("target_rows"), F.sum("dropouts").alias("dropouts")
@@ -105,7 +105,7 @@ def boundary_audit(records: Tables) -> DataFrame:
         .when(time == start, "on_start")
         .otherwise("inside")
     )
-    pairs = _cohort_windows(records["targets"]).join(instants, "student_id")
+    pairs = join_by_student(_cohort_windows(records["targets"]), instants)
     per_window = pairs.groupBy("source", "cohort", position.alias("position"), "target_rows", *WINDOW).agg(
         F.sum("facts").alias("facts")
     )

@@ -1,4 +1,4 @@
-"""Finding date and time texts that cannot be read."""
+"""Finding date and time texts that cannot be read, and saving sources with their dates typed."""
 
 from __future__ import annotations
 
@@ -7,43 +7,58 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termwatch.functions.dates import parse_format, parse_formats
 from termwatch.operators.joins import stack
 from termwatch.operators.reshape import melt
-from termwatch.session import side_by_side
+from termwatch.session import side_by_side, small_table
+from termwatch.sources.conventions import DEFAULT_CONVENTIONS, Conventions
 from termwatch.sources.stored import save
-from termwatch.sources.tables import DATE_READERS, Tables
+from termwatch.sources.tables import TEXT_DATE_SOURCES, Tables, table_path
 
 log = logging.getLogger(__name__)
 
 # A result without a date merely drops out of every window; other bad dates distort features.
 LENIENT_COLUMNS = ("period",)
 
+_FINDINGS = "source string, column_name string, bad_text string, row_count bigint, is_strict boolean"
+
 
 class UnreadableDateError(ValueError):
     """A job in strict mode met a date that it cannot read."""
 
 
-def unreadable_dates(raw: Tables) -> DataFrame:
+def unreadable_dates(raw: Tables, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Each distinct unreadable text in the date columns of the raw tables, with its number of rows."""
-    return stack(_findings(source, rows) for source, rows in raw.items() if source in DATE_READERS)
+    return stack(_findings(source, rows, conventions) for source, rows in raw.items())
+
+
+def has_strict_date_texts(source: str, rows: DataFrame) -> bool:
+    """Whether a raw table holds any date but a lenient one as text."""
+    dates = DEFAULT_CONVENTIONS.date_readers(source).keys() - LENIENT_COLUMNS
+    return any((name, "string") in rows.dtypes for name in dates)
 
 
-def _bad_texts(source: str) -> dict[str, Column]:
+def _bad_texts(source: str, rows: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> dict[str, Column]:
     """Each date column's text where it is unreadable, else null."""
-    return {name: F.when(read(F.col(name)).isNull(), F.col(name)) for name, read in DATE_READERS[source].items()}
+    readers = conventions.date_readers(source)
+    texts = [name for name in readers if (name, "string") in rows.dtypes]
+    return {name: F.when(readers[name](F.col(name)).isNull(), F.col(name)) for name in texts}
 
 
-def _findings(source: str, rows: DataFrame) -> DataFrame:
-    bad = _bad_texts(source)
+def _findings(source: str, rows: DataFrame, conventions: Conventions) -> DataFrame:
+    if not (bad := _bad_texts(source, rows, conventions)):
+        return small_table(rows.sparkSession, [], _FINDINGS)
     offending = rows.withColumns(bad).dropna(how="all", subset=list(bad))
     texts = offending.select(F.lit(source).alias("source"), melt(list(bad), "column_name", "bad_text", "string"))
     counts = texts.dropna().groupBy(*texts.columns).agg(F.count("*").alias("row_count"))
     return counts.withColumn("is_strict", ~F.col("column_name").isin(*LENIENT_COLUMNS))
 
 
-def report_unreadable_dates(raw: Tables, path: str, strict: bool = False) -> DataFrame:
+def report_unreadable_dates(
+    raw: Tables, path: str, strict: bool = False, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Save the unreadable texts and warn of them, or fail if ``strict`` and a strict column has any."""
-    findings = save(unreadable_dates(raw), path)
+    findings = save(unreadable_dates(raw, conventions), path)
     raise_or_warn(findings, path, strict)
     return findings
 
@@ -63,9 +78,38 @@ def quarantine_unreadable_dates(raw: Tables, path: str, strict: bool = False) ->
     """Copy each source's rows with an unreadable date to ``path/quarantine/<source>``, and report on them."""
 
     def quarantine(source: str) -> DataFrame:
-        offending = raw[source].where(F.coalesce(*_bad_texts(source).values()).isNotNull())
+        offending = raw[source].where(F.coalesce(*_bad_texts(source, raw[source]).values()).isNotNull())
         return save(offending, f"{path}/quarantine/{source}")
 
-    sources = [source for source in raw if source in DATE_READERS]
+    sources = [source for source in raw if source in TEXT_DATE_SOURCES]
     offending = side_by_side(raw[sources[0]].sparkSession, quarantine, sources)
     return report_unreadable_dates(dict(zip(sources, offending)), f"{path}/unreadable_dates", strict)
+
+
+def standardize_dates(raw: Tables, conventions: Conventions, data_dir: str) -> DataFrame:
+    """Save the sources in the new ``data_dir`` with timestamps in the columns that have formats, ready to featurize.
+
+    Unreadable texts become null and are listed in ``data_dir/unreadable_dates``. Returns the ``row_count`` per
+    ``source``, ``column_name``, ``parsed`` value and ``format``: the one that fitted, ``missing`` or ``unreadable``.
+    """
+    listed = {source: conventions.date_formats.get(source, {}) for source in raw}
+
+    def write(source: str) -> None:
+        typed = {name: parse_formats(F.col(name), formats) for name, formats in listed[source].items()}
+        raw[source].withColumns(typed).write.parquet(table_path(data_dir, source))
+
+    def tally(source: str, name: str) -> DataFrame:
+        text, formats = F.col(name), listed[source][name]
+        fitting = F.coalesce(*(F.when(parse_format(text, each).isNotNull(), each) for each in formats))
+        # Texts repeat a great deal, so they are counted before they are read.
+        texts = raw[source].groupBy(name).count()
+        return texts.groupBy(
+            F.lit(source).alias("source"),
+            F.lit(name).alias("column_name"),
+            F.coalesce(fitting, F.when(text.isNull(), "missing").otherwise("unreadable")).alias("format"),
+            parse_formats(text, formats).alias("parsed"),
+        ).agg(F.sum("count").alias("row_count"))
+
+    side_by_side(next(iter(raw.values())).sparkSession, write, raw)
+    report_unreadable_dates(raw, f"{data_dir}/unreadable_dates", conventions=conventions)
+    return stack(tally(source, name) for source, columns in listed.items() for name in columns)

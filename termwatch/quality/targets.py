@@ -14,6 +14,8 @@ from termwatch.operators.reshape import melt
 from termwatch.session import materialize
 from termwatch.vocabulary import CATEGORY_COLUMNS
 
+_PAIR_SLICES = 32
+
 
 def number_cohort_rows(targets: DataFrame) -> DataFrame:
     """Add ``id``: the row's position in its cohort's file, from 0 and without gaps."""
@@ -73,16 +75,21 @@ def category_drift(targets: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
     def as_base(rows: DataFrame, *kept: str) -> DataFrame:
         return rows.withColumnsRenamed({name: f"base_{name}" for name in rows.columns if name not in kept})
 
+    def pair_up(rows: DataFrame, *keys: str) -> DataFrame:
+        # There are few columns and values, so the pairs are also spread by a hash of the cohort.
+        dealt = rows.withColumn("_slice", F.pmod(F.hash("cohort"), F.lit(_PAIR_SLICES)))
+        copied = as_base(rows, *keys).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(_PAIR_SLICES - 1))))
+        return attach(dealt, copied, [*keys, "_slice"])
+
     # Shares are compared over a common denominator, so both directions give the very same distance.
     size, base_size = (F.col(name).cast("decimal(18, 0)") for name in ("all_rows", "base_all_rows"))
     pair = ["base_cohort", "cohort", "column_name"]
-    shared_values = attach(sized, as_base(sized, "column_name", "value"), ["column_name", "value"])
-    common = shared_values.groupBy(*pair).agg(
+    common = pair_up(sized, "column_name", "value").groupBy(*pair).agg(
         F.sum(F.least(F.col("rows") * base_size, F.col("base_rows") * size)).alias("overlap"),
         F.count("*").alias("seen_values"),
         F.sum("rows").alias("seen_rows"),
     )
-    pairs = totals.join(as_base(totals, "column_name"), "column_name").where("base_cohort <> cohort")
+    pairs = pair_up(totals, "column_name").where("base_cohort <> cohort")
     return pairs.join(common, pair, "left").fillna(0).select(
         *pair,
         ((size * base_size - F.col("overlap")).cast("double") / (size * base_size)).alias("distance"),

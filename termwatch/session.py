@@ -110,6 +110,18 @@ def materialize(rows: DataFrame, write_options: Mapping[str, str] | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_parts(parts: Iterable[DataFrame], none: DataFrame) -> DataFrame:
+    """Compute ``parts`` one after another into one table with the columns of the empty table ``none``.
+
+    Only one part's plan exists at a time, however many there are.
+    """
+    path, written = scratch_folder(none.sparkSession), False
+    for rows in parts:
+        none.unionByName(rows).write.mode("append").parquet(path)
+        written = True
+    return none.sparkSession.read.schema(none.schema).parquet(path) if written else none
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost does not show in its size."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -22,6 +22,11 @@ def split_records(text: str, separator: str) -> tuple[list[str], str]:
 
     A quote opens only at the start of a field; elsewhere it is plain text.
     """
+    if '"' not in text:
+        *ended, last = text.split("\n")
+        return [line + "\n" for line in ended] + [last] * bool(last), ""
+    if text.startswith('"') and text.count('"') == 1:
+        return [], text
     in_field = rf"[^{re.escape(separator)}\n]"
     record = rf'(?:[^"\n]++|(?<!{in_field})"{_INSIDE_QUOTES}"|(?<={in_field})")*+(?:\n|\Z)'
     *records, _ = re.findall(rf"{record}|(?s:.+)", text)

@@ -26,6 +26,7 @@ for _module in (csv_text, xlsx_sheet, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
 _ROWS_PER_BATCH = 10_000
+_SHEET_ROWS = pa.schema({"row_no": pa.int64(), "cells": pa.list_(pa.string()), "kinds": pa.string()})
 
 # A data row has a ``row_no``; the row that sums up a file, or a piece of one, has a ``summary``.
 _DECODED = """
@@ -73,7 +74,7 @@ class WorkbookLayout:
 
     def read(self, content: bytes) -> tuple[list[str], pa.Table]:
         """The sheet's header, and the rows below it that have a value under an expected header."""
-        columns, rows = {}, []
+        columns, rows, full_batches = {}, [], []
         for number, cells in xlsx_sheet.read_first_sheet(content):
             if number == self.header_row:
                 columns = {text: column for column, (text, _) in reversed(cells.items())}
@@ -81,7 +82,10 @@ class WorkbookLayout:
                 texts, kinds = zip(*(cells.get(columns.get(name), (None, xlsx_sheet.TEXT)) for name in self.headers))
                 if any(texts):
                     rows.append({"row_no": number, "cells": texts, "kinds": "".join(kinds)})
-        return list(columns), pa.Table.from_pylist(rows)
+            if len(rows) == _ROWS_PER_BATCH:
+                full_batches.append(pa.RecordBatch.from_pylist(rows, _SHEET_ROWS))
+                rows.clear()
+        return list(columns), pa.Table.from_batches([*full_batches, pa.RecordBatch.from_pylist(rows, _SHEET_ROWS)])
 
 
 Layout = CsvLayout | WorkbookLayout

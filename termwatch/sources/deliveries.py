@@ -7,23 +7,23 @@ nothing. Each ingest saves its rows together with a report of what it had to lea
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.functions.dates import combine_date_time, from_serial_days, parse_iso_timestamp
+from termwatch.functions.dates import from_serial_days
 from termwatch.functions.text import normalize_key, parse_integer, sorted_list
 from termwatch.operators.joins import stack
 from termwatch.quality.dates import raise_or_warn
 from termwatch.session import materialize, scratch_scope, side_by_side, together
 from termwatch.sources import xlsx_sheet
+from termwatch.sources.conventions import DEFAULT_CONVENTIONS, Conventions
 from termwatch.sources.decoding import CsvLayout, Layout, WorkbookLayout, decode, file_report
 from termwatch.sources.folders import PIECE_BYTES, read_folder
 from termwatch.sources.schemas import RECORD_SOURCES, SOURCES
 from termwatch.sources.stored import save
-from termwatch.sources.tables import DATE_READERS
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +49,6 @@ _ID_COLUMNS = {
     "admissions": ("admission_id", "sheet_row"),
 }
 
-# Beyond this many different unknown headers, their values stay in the map column ``extras``.
-_MAX_EXTRA_COLUMNS = 500
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -78,20 +75,22 @@ def decode_source(files: DataFrame, source: str) -> DataFrame:
     return decode(files.where(F.col("folder") == source), LAYOUTS)
 
 
-def ingest(files: DataFrame, source: str, path: str, strict: bool = False) -> Ingested:
+def ingest(
+    files: DataFrame, source: str, path: str, strict: bool = False, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> Ingested:
     """Decode one source's files once, and save ``rows`` and the three reports under ``path``.
 
     With ``strict``, an unreadable date stops the job after the reports and before the rows are saved.
     """
     with scratch_scope(files.sparkSession):
-        return _save_decoded(materialize(decode_source(files, source)), source, path, strict)
+        return _save_decoded(materialize(decode_source(files, source)), source, path, strict, conventions)
 
 
-def _save_decoded(decoded: DataFrame, source: str, path: str, strict: bool) -> Ingested:
+def _save_decoded(decoded: DataFrame, source: str, path: str, strict: bool, conventions: Conventions) -> Ingested:
     statuses = save(file_report(decoded), f"{path}/files")
     if skipped := statuses.where(F.col("status") != "ok").count():
         log.warning("%d %s files were skipped; they are listed in %s/files", skipped, source, path)
-    cells = _typed_cells(decoded, source)
+    cells = _typed_cells(decoded, source, conventions)
     surplus = decoded.select("file_id", "file_name", "row_no", F.col("surplus").alias("fields")).dropna()
     set_aside, dates = together(
         decoded.sparkSession,
@@ -99,26 +98,22 @@ def _save_decoded(decoded: DataFrame, source: str, path: str, strict: bool) -> I
         lambda: save(_unreadable_dates(cells, source), f"{path}/unreadable_dates"),
     )
     raise_or_warn(dates, f"{path}/unreadable_dates", strict)
-    rows = _identified(cells, source)
-    rows = save(_spread_extras(rows) if source == "targets" else rows, f"{path}/rows")
-    return Ingested(rows, statuses, set_aside, dates)
+    rows = _identified(cells, source, conventions)
+    if source == "targets":
+        rows = conventions.with_typed_extras(spread_extras(rows))
+    return Ingested(save(rows, f"{path}/rows"), statuses, set_aside, dates)
 
 
-def typed_rows(decoded: DataFrame, source: str) -> DataFrame:
+def typed_rows(decoded: DataFrame, source: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """The data rows with their types, each identified by its file and its number there."""
-    return _identified(_typed_cells(decoded, source), source)
-
+    return _identified(_typed_cells(decoded, source, conventions), source, conventions)
 
-def _date_readers(source: str) -> Mapping[str, Callable[[Column], Column]]:
-    timestamps = {field.name: parse_iso_timestamp for field in FIELDS[source] if field.data_type == "timestamp_ntz"}
-    return DATE_READERS.get(source, timestamps)
 
-
-def _typed_cells(decoded: DataFrame, source: str) -> DataFrame:
+def _typed_cells(decoded: DataFrame, source: str, conventions: Conventions) -> DataFrame:
     """A column per field, null where its cell cannot be read as its type; ``texts`` keeps the cells."""
     cells = ", ".join(f"nullif(cells[{index}], '') AS {field.name}" for index, field in enumerate(FIELDS[source]))
     texts = decoded.where("cells IS NOT NULL").withColumn("texts", F.expr(f"struct({cells})")).select("*", "texts.*")
-    values, readers = {}, _date_readers(source)
+    values, readers = {}, conventions.date_readers(source)
     for position, (name, data_type, _) in enumerate(FIELDS[source], start=1):
         if name == "guid":
             values[name] = normalize_key(F.col(name))
@@ -140,7 +135,7 @@ def _number_in(name: str, position: int, *kinds: str) -> Column:
     return F.when(F.substring("kinds", position, 1).isin(*kinds), number)
 
 
-def _identified(cells: DataFrame, source: str) -> DataFrame:
+def _identified(cells: DataFrame, source: str, conventions: Conventions) -> DataFrame:
     names, number = [field.name for field in FIELDS[source]], F.col("row_no")
     if source == "targets":
         extras = F.map_filter("extras", lambda header, _: header != "id")
@@ -153,22 +148,22 @@ def _identified(cells: DataFrame, source: str) -> DataFrame:
             F.transform_values(extras, lambda _, text: F.when(text != "", text)).alias("extras"),
         )
     if source == "swipes":
-        timed = cells.withColumn("swipe_time", combine_date_time(F.col("texts.swipe_date"), F.col("texts.swipe_time")))
+        moment = conventions.swipe_moment(F.col("texts.swipe_date"), F.col("texts.swipe_time"))
+        timed = cells.withColumn("swipe_time", moment)
         return timed.select("file_id", number.alias("record_no"), *names).withColumnRenamed("swipe_time", "swiped_at")
     return cells.select("file_id", number.try_cast("int").alias("sheet_row"), *names)
 
 
 def _unreadable_dates(cells: DataFrame, source: str) -> DataFrame:
-    unread = ", ".join(f"'{name}', if({name} IS NULL, texts.{name}, NULL)" for name in _date_readers(source))
+    dates = DEFAULT_CONVENTIONS.date_readers(source)
+    unread = ", ".join(f"'{name}', if({name} IS NULL, texts.{name}, NULL)" for name in dates)
     listed = F.explode(F.expr(f"map({unread})").cast("map<string, string>")).alias("column_name", "bad_text")
     return cells.select("file_id", "file_name", "row_no", listed).dropna()
 
 
-def _spread_extras(rows: DataFrame) -> DataFrame:
+def spread_extras(rows: DataFrame) -> DataFrame:
     """Give each unknown header a text column of its own, renamed only if the name is taken or unusable."""
-    found = rows.select(F.explode(F.map_keys("extras"))).distinct().head(_MAX_EXTRA_COLUMNS + 1)
-    if len(found) > _MAX_EXTRA_COLUMNS:
-        return rows
+    found = rows.select(F.explode(F.map_keys("extras"))).distinct().collect()
     taken, columns = {name.lower() for name in (*rows.columns, *_ORIGIN_COLUMNS)}, {}
     for (header,) in sorted(found):
         name = header.replace("${", "{")
@@ -193,11 +188,15 @@ def as_source_records(rows: DataFrame, source: str) -> DataFrame:
 
 
 def ingest_sources(
-    files: DataFrame, path: str, sources: Iterable[str] = RECORD_SOURCES, strict: bool = False
+    files: DataFrame,
+    path: str,
+    sources: Iterable[str] = RECORD_SOURCES,
+    strict: bool = False,
+    conventions: Conventions = DEFAULT_CONVENTIONS,
 ) -> dict[str, DataFrame]:
     """Ingest several sources under ``path/<source>`` and return their typed records by name."""
 
     def records(source: str) -> tuple[str, DataFrame]:
-        return source, as_source_records(ingest(files, source, f"{path}/{source}", strict).rows, source)
+        return source, as_source_records(ingest(files, source, f"{path}/{source}", strict, conventions).rows, source)
 
     return dict(side_by_side(files.sparkSession, records, sources))

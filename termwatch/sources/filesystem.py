@@ -22,6 +22,12 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    system, located = locate(spark, path)
+    return system.exists(located)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file rather than a folder or nothing."""
     system, located = locate(spark, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -122,8 +123,11 @@ def declared_schema(source: str) -> str:
     return ", ".join(f"{field.name} {field.data_type}" for field in SOURCES[source])
 
 
-def conform(rows: DataFrame, source: str) -> DataFrame:
-    """``rows`` with the source's declared types; columns that are not declared pass through."""
+def conform(rows: DataFrame, source: str, dates: Collection[str] = ()) -> DataFrame:
+    """``rows`` with the source's declared types; columns that are not declared pass through.
+
+    The columns ``dates`` may be either text or timestamps.
+    """
     found = dict(rows.dtypes)
     problems, casts = [], {}
     for name, data_type, _ in SOURCES[source]:
@@ -131,7 +135,7 @@ def conform(rows: DataFrame, source: str) -> DataFrame:
             problems.append(f"{name} is missing")
         elif found[name] == "void" or found[name] in _CONVERTIBLE.get(data_type, ()):
             casts[name] = F.col(name).cast(data_type)
-        elif found[name] != data_type:
+        elif found[name] != data_type and not (name in dates and found[name] in ("string", "timestamp_ntz")):
             problems.append(f"{name} is {found[name]}, not {data_type}")
     if problems:
         raise SchemaError(f"{source}: " + "; ".join(problems))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,10 @@ from termwatch.sources import filesystem
 _MARKER = "_COMMITTED"
 _VERSION = "table_version"
 _REMOVED = "row_removed"
+_BUCKET = "key_bucket"
+
+BUCKETS_SETTING = "spark.termwatch.stateBuckets"
+DEFAULT_BUCKETS = 16
 
 # An upserted table is rewritten whole after this many writes, which bounds the cost of reading it.
 _CHANGES_PER_REWRITE = 16
@@ -41,12 +45,15 @@ class StoredTable:
     """A table under ``path`` with one writer at a time. Only ``upsert`` needs a ``key``.
 
     Rows are written as they are partitioned, so gather them by ``partition_by`` to avoid small files.
+    With ``bucket_by``, a column of the key, they are also filed by its hash, which ``read_for`` makes use
+    of. The number of buckets is the session's when the table is first written, and then stays.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
 
     def last_version(self) -> int | None:
         """The number of the newest write, or None if nothing has been written."""
@@ -56,6 +63,11 @@ class StoredTable:
         """Whether any write has finished."""
         return self.last_version() is not None
 
+    def is_begun(self) -> bool:
+        """Whether any write has started, finished or not."""
+        system, pattern = filesystem.locate(self.spark, f"{filesystem.literal_pattern(self.path)}/{_VERSION}=*")
+        return bool(system.globStatus(pattern))
+
     def has(self, version: int) -> bool:
         """Whether the write with this number is done already, as for a batch that is replayed."""
         last = self.last_version()
@@ -76,17 +88,26 @@ class StoredTable:
 
     def read(self, **options: str) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
+        return self._read(F.lit(True), **options)
+
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` value, null included, occurs in ``rows``. Only their buckets are opened."""
+        wanted = rows.select(self.bucket_by).distinct()
+        buckets = [bucket for (bucket,) in rows.select(self._bucket(self._bucket_count())).distinct().collect()]
+        return attach(self._read(F.col(_BUCKET).isin(buckets)), wanted, wanted.columns, "left_semi")
+
+    def _read(self, opened: Column, **options: str) -> DataFrame:
         current = self._current()
         schema = StructType.fromJson(self._marker(current[-1])["schema"])
-        columns = [name for name in schema.names if name != _REMOVED]
+        columns = [name for name in schema.names if name not in (_REMOVED, _BUCKET)]
         stored = StructType([field for field in schema if field.name != _REMOVED])
         stored.add(_REMOVED, "boolean").add(_VERSION, "string")
         reader = self.spark.read.schema(stored).options(basePath=self.path, **options)
         first, *later = (filesystem.literal_pattern(f"{self.path}/{version.folder}") for version in current)
         if not self.key or not later:
-            return pick(reader.parquet(first, *later), columns)
-        changes = reader.parquet(*later)
-        untouched = attach(reader.parquet(first), changes.select(*self.key), self.key, "left_anti")
+            return pick(reader.parquet(first, *later).where(opened), columns)
+        changes = reader.parquet(*later).where(opened)
+        untouched = attach(reader.parquet(first).where(opened), changes.select(*self.key), self.key, "left_anti")
         newest = first_per_group(changes, self.key, [F.desc(_VERSION)], 1, "_age")
         return pick(untouched, columns).union(pick(newest.where(F.col(_REMOVED).isNull()), columns))
 
@@ -119,8 +140,21 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, whole: bool, note: Any = None) -> None:
         folder = f"{self.path}/{_VERSION}={number:010d}-{'whole' if whole else 'change'}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
-        filesystem.write_json(self.spark, f"{folder}/{_MARKER}", {"schema": rows.schema.jsonValue(), "note": note})
+        folders, buckets = list(self.partition_by), None
+        if self.bucket_by:
+            folders, buckets = [*folders, _BUCKET], self._bucket_count()
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        rows.write.partitionBy(*folders).parquet(folder)
+        marker = {"schema": rows.schema.jsonValue(), "note": note, "buckets": buckets}
+        filesystem.write_json(self.spark, f"{folder}/{_MARKER}", marker)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).cast("int")
+
+    def _bucket_count(self) -> int:
+        if self.exists():
+            return self._marker(self._current()[-1])["buckets"]
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     def _next_version(self) -> int:
         last = self.last_version()

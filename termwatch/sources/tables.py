@@ -7,18 +7,15 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.functions.dates import combine_date_time, parse_day_first, parse_intake, parse_iso_date, readable_clock
+from termwatch.functions.dates import combine_date_time
 from termwatch.functions.text import normalize_key
+from termwatch.sources.conventions import DEFAULT_CONVENTIONS, Conventions
 from termwatch.sources.schemas import RECORD_SOURCES, conform
 
 Tables = Mapping[str, DataFrame]
 
-# The columns that hold a date or a time as text, and how each is read.
-DATE_READERS = {
-    "assessments": {"period": parse_day_first},
-    "swipes": {"swipe_date": parse_iso_date, "swipe_time": readable_clock},
-    "admissions": {"dob": parse_day_first, "year_enrollment": parse_intake, "office_enrollment_date": parse_day_first},
-}
+# The sources whose tables usually hold their dates as text.
+TEXT_DATE_SOURCES = ("assessments", "swipes", "admissions")
 
 
 def table_path(data_dir: str, source: str) -> str:
@@ -28,21 +25,27 @@ def table_path(data_dir: str, source: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """A source as it is stored, checked against its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, source)), source)
+    return conform(spark.read.parquet(table_path(data_dir, source)), source, DEFAULT_CONVENTIONS.date_readers(source))
 
 
-def as_records(raw: DataFrame, source: str) -> DataFrame:
-    """Typed records: dates are read, with null for unreadable text, and pass keys are lower-cased.
+def as_records(raw: DataFrame, source: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
+    """Typed records: date texts are read, with null for unreadable ones, and pass keys are lower-cased.
 
     Swipes get their moment as ``swiped_at`` in place of ``swipe_time``. No row is dropped.
     """
-    typed = {name: read(F.col(name)) for name, read in DATE_READERS.get(source, {}).items()}
+    readers = conventions.date_readers(source)
+    typed = {name: readers[name](F.col(name)) for name, kind in raw.dtypes if name in readers and kind == "string"}
     if source in ("swipes", "identity_map"):
         typed["guid"] = normalize_key(F.col("guid"))
     if source == "swipes":
-        typed["swiped_at"] = combine_date_time(F.col("swipe_date"), F.col("swipe_time"))
+        if "swipe_date" in typed:
+            typed["swiped_at"] = conventions.swipe_moment(F.col("swipe_date"), F.col("swipe_time"))
+        else:
+            typed["swipe_date"] = F.col("swipe_date").cast("date")
+            typed["swiped_at"] = combine_date_time(typed["swipe_date"].cast("string"), F.col("swipe_time"))
         return raw.withColumns(typed).drop("swipe_time")
-    return raw.withColumns(typed) if typed else raw
+    records = raw.withColumns(typed) if typed else raw
+    return conventions.with_typed_extras(records) if source == "targets" else records
 
 
 def read_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,7 @@ from termwatch.sources.stored import StoredTable
 from termwatch.sources.tables import as_records
 
 FILES_PER_BATCH = 1_000
+LOGGED_TEXTS = ("guid", "swipe_date", "swipe_time")
 
 
 def stream_records(
@@ -35,7 +37,8 @@ def stream_records(
 ) -> DataFrame:
     """The typed records of the Parquet files that arrive in a folder, or of a single file.
 
-    The files are read with the source's declared schema, unless a wider ``schema`` is given.
+    The files are read with the source's declared schema, unless a wider ``schema`` is given. Swipes
+    also keep the texts that typing changes, in the struct ``logged``.
     """
     pattern = filesystem.literal_pattern(path)
     if filesystem.is_file(spark, path):
@@ -43,7 +46,13 @@ def stream_records(
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema or declared_schema(source)).option("maxFilesPerTrigger", files_per_batch)
-    return as_records(reader.parquet(pattern), source)
+    raw = reader.parquet(pattern)
+    return as_logged_swipes(raw) if source == "swipes" else as_records(raw, source)
+
+
+def as_logged_swipes(raw: DataFrame) -> DataFrame:
+    """Typed swipes that keep their original pass, date and time in the struct ``logged``."""
+    return as_records(raw.withColumn("logged", F.struct(*LOGGED_TEXTS)), "swipes")
 
 
 @dataclass(frozen=True)
@@ -83,9 +92,11 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = (), bucket_by: str | None = None
+    ) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.path}/{name}", key, partition_by)
+        return StoredTable(self.spark, f"{self.path}/{name}", key, partition_by, bucket_by)
 
 
 class AggregateJob(StreamJob):

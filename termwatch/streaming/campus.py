@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from termwatch.features.movement import active_days
 from termwatch.functions.buildings import type_code, type_name
 from termwatch.functions.dates import slot_start
-from termwatch.operators.joins import attach
-from termwatch.operators.point_in_time import with_history
 from termwatch.operators.spells import merge_spells
 from termwatch.session import materialize
 from termwatch.sources.stored import StoredTable
@@ -52,7 +50,7 @@ class CampusSessions(StreamJob):
 
     @property
     def sessions(self) -> StoredTable:
-        return self.table("sessions", ["guid", "first_at"])
+        return self.table("sessions", ["guid", "first_at"], bucket_by="guid")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         slot = slot_start(F.col("swiped_at"), self.max_gap).alias("slot")
@@ -66,7 +64,7 @@ class CampusSessions(StreamJob):
         ).drop("slot")
         before = None
         if self.sessions.exists():
-            before = materialize(attach(self.sessions.read(), batch.select("guid").distinct(), ["guid"], "left_semi"))
+            before = materialize(self.sessions.read_for(batch))
             spans = before.unionByName(spans)
         measures = F.sum("swipe_count").alias("swipe_count"), F.bit_or("type_bits").alias("type_bits")
         after = merge_spells(spans, "guid", "first_at", "last_at", F.lit(self.max_gap), *measures)
@@ -89,11 +87,11 @@ class AbsenceAlerts(StreamJob):
 
     @property
     def spells(self) -> StoredTable:
-        return self.table("spells", ["student_id", "first_seen"])
+        return self.table("spells", ["student_id", "first_seen"], bucket_by="student_id")
 
     @property
     def alerts(self) -> StoredTable:
-        return self.table("alerts", ["student_id", "last_seen"])
+        return self.table("alerts", ["student_id", "last_seen"], bucket_by="student_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = materialize(active_days(batch, self.identity_map).dropna())
@@ -104,7 +102,7 @@ class AbsenceAlerts(StreamJob):
             before = self.alerts.read()
             # A new day lengthens everybody's open absence; until then only the batch's students change.
             if self.alerts.note() == today:
-                spells, before = with_history(spells, days), with_history(before, days)
+                spells, before = self.spells.read_for(days), self.alerts.read_for(days)
         returned_on = F.lead("first_seen").over(Window.partitionBy("student_id").orderBy("first_seen"))
         gaps = spells.select("student_id", "last_seen", returned_on.alias("returned_on"))
         gap_end = F.coalesce("returned_on", F.lit(today).cast("date"))
@@ -116,7 +114,7 @@ class AbsenceAlerts(StreamJob):
         spans = days.select("student_id", day.alias("first_seen"), day.alias("last_seen"))
         if self.spells.exists():
             today = max(filter(None, (today, self.spells.note())), default=None)
-            before = materialize(with_history(self.spells.read(), days))
+            before = materialize(self.spells.read_for(days))
             spans = before.unionByName(spans)
         after = merge_spells(spans, "student_id", "first_seen", "last_seen", F.lit(timedelta(days=self.max_days)))
         store_difference(self.spells, before, after, batch_id, note=today)

@@ -13,7 +13,7 @@ from termwatch.models.saved import ModelSet
 from termwatch.models.train_sets import pooled
 from termwatch.models.vectors import MODEL
 from termwatch.operators.joins import attach
-from termwatch.operators.point_in_time import WINDOW, assemble_features, distinct_windows, interval_join, with_history
+from termwatch.operators.point_in_time import WINDOW, assemble_features, sums_in_windows, with_history
 from termwatch.session import materialize
 from termwatch.sources.stored import StoredTable
 from termwatch.streaming.base import AggregateJob, StreamJob
@@ -45,11 +45,12 @@ class AttestationFeatures(_FeatureJob):
         return attestation.distinct_results(stream.dropna(subset=["student_id", "period"]))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        tallies = self.table("tallies", WINDOW)
-        arrived = materialize(attestation.window_tallies(self.targets, batch))
+        tallies = self.table("tallies", WINDOW, bucket_by="student_id")
+        results = materialize(batch)
+        arrived = materialize(attestation.window_tallies(with_history(self.targets, results), results))
 
         def touched() -> DataFrame:
-            return attach(tallies.read(), arrived.select(*WINDOW), WINDOW, "left_semi")
+            return attach(tallies.read_for(arrived), arrived.select(*WINDOW), WINDOW, "left_semi")
 
         added = attestation.add_tallies(touched().unionByName(arrived)) if tallies.exists() else arrived
         tallies.upsert(added, batch_id)
@@ -82,7 +83,7 @@ class MovementFeatures(_FeatureJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         day = movement.STUDENT_DAY
-        ticks, days = self.table("ticks", partition_by=["month"]), self.table("days", day)
+        ticks, days = self.table("ticks", partition_by=["month"]), self.table("days", day, bucket_by="student_id")
         arrived = movement.swipe_ticks(batch.dropna(subset=["swipe_date"]), self.identity_map)
         arrived = materialize(arrived.withColumn("month", F.trunc("swipe_date", "month")))
         ticks.append(arrived.hint("rebalance", "month"), batch_id)
@@ -93,9 +94,10 @@ class MovementFeatures(_FeatureJob):
         history = attach(ticks.read().where(F.col("month").isin(months)), touched.select(*day), day, "left_semi")
         days.upsert(movement.daily_presence(history), batch_id)
 
-        windows = interval_join(distinct_windows(self.targets), touched, midnight(F.col("swipe_date")))
-        affected = attach(self.targets, windows.select(*WINDOW).distinct(), WINDOW, "left_semi")
-        features = movement.features_of_days(affected, with_history(days.read(), touched))
+        observed, marks = with_history(self.targets, touched), touched.withColumn("days", F.lit(1))
+        windows = sums_in_windows(observed, marks, midnight(F.col("swipe_date")), ["days"]).where("days > 0")
+        affected = materialize(attach(self.targets, windows.select(*WINDOW), WINDOW, "left_semi"))
+        features = movement.features_of_days(affected, days.read_for(touched))
         self.current.upsert(features.select("target_id", "cohort", *movement.FEATURES), batch_id)
 
 

@@ -13,58 +13,106 @@ from termwatch.session import materialize, task_count, together
 from termwatch.sources.decoding import file_report
 from termwatch.sources.deliveries import decode_source, typed_rows
 from termwatch.sources.stored import StoredTable
-from termwatch.streaming.base import StreamJob
+from termwatch.streaming.base import LOGGED_TEXTS, StreamJob, as_logged_swipes
 
 ACCEPTED = "accepted"
 
+_PLAIN_TEXTS = ("building", "direction", "access")
+_SWIPE_TEXTS = (*LOGGED_TEXTS, *_PLAIN_TEXTS)
+
 
 @dataclass(frozen=True)
 class SwipeIngest(StreamJob):
-    """Appends sound swipes of known students to a table by date, and quarantines the others."""
+    """Appends sound swipes of known students to a table by date, and quarantines the others as they were logged.
+
+    Corrected swipes are judged again by ``replay``. Its verdicts are a table of their own that both stores
+    are read through, so one commit moves a swipe from the quarantine to the accepted ones.
+    """
 
     identity_map: DataFrame
 
     @property
-    def accepted(self) -> StoredTable:
+    def _accepted(self) -> StoredTable:
         return self.table(ACCEPTED, partition_by=["swipe_date"])
 
     @property
-    def quarantine(self) -> StoredTable:
+    def _quarantined(self) -> StoredTable:
         return self.table("quarantine")
 
+    @property
+    def _replayed(self) -> StoredTable:
+        return self.table("replayed", ["swipe_id"])
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        passes = self.identity_map.dropna(subset=["guid", "student_id"]).select("guid", F.lit(True).alias("mapped"))
-        outcome = (
-            F.when(F.col("guid").isNull(), "no_guid")
-            .when(F.col("swipe_date").isNull(), "bad_date")
-            .when(F.col("swiped_at").isNull(), "bad_time")
-            .when(F.col("mapped").isNull(), "unmapped")
-            .otherwise(ACCEPTED)
-        )
-        looked_up = attach(batch, passes.distinct(), ["guid"], "left")
-        judged = materialize(looked_up.withColumn("outcome", outcome).drop("mapped"))
+        judged = materialize(self._judged(batch))
         sound = F.col("outcome") == ACCEPTED
         # Ranges keep each date in few files, yet spread a batch that is all of one date.
         by_date = judged.where(sound).repartitionByRange(task_count(self.spark), "swipe_date", "swipe_id")
+        as_logged = judged.where(~sound).select("swipe_id", "logged.*", *_PLAIN_TEXTS, "outcome")
         together(
             self.spark,
-            lambda: self.accepted.append(by_date, batch_id),
-            lambda: self.quarantine.append(judged.where(~sound), batch_id),
+            lambda: self._accepted.append(by_date.drop("logged"), batch_id),
+            lambda: self._quarantined.append(as_logged, batch_id),
         )
 
+    def replay(self, corrections: DataFrame) -> None:
+        """Correct quarantined swipes and judge them again. Doing so twice changes nothing.
+
+        ``corrections`` has a ``swipe_id`` and any of a swipe's texts; a null leaves the text as it is. Of
+        several corrections for a swipe the greatest text counts, and those for other swipes are ignored.
+        """
+        texts = [name for name in _SWIPE_TEXTS if name in corrections.columns]
+        fixes = corrections.groupBy("swipe_id").agg(F.struct(*(F.max(name).alias(name) for name in texts)).alias("fix"))
+        fixed = {name: F.coalesce(F.col("fix")[name], name) for name in texts}
+        corrected = self.quarantine().join(fixes, "swipe_id").withColumns(fixed).select("swipe_id", *_SWIPE_TEXTS)
+        self._replayed.upsert(self._judged(as_logged_swipes(corrected)))
+
+    def accepted(self) -> DataFrame:
+        """The typed swipes that were accepted at once or after a correction."""
+        if not self._replayed.exists():
+            return self._accepted.read()
+        repaired = self._replayed.read().where(F.col("outcome") == ACCEPTED).drop("logged")
+        return self._accepted.read().unionByName(repaired)
+
+    def quarantine(self) -> DataFrame:
+        """The other swipes, with their texts as logged or as last corrected, and their ``outcome``."""
+        first = self._quarantined.read()
+        if not self._replayed.exists():
+            return first
+        replayed = self._replayed.read().select("swipe_id", "logged.*", *_PLAIN_TEXTS, "outcome")
+        return first.join(replayed, "swipe_id", "left_anti").unionByName(replayed.where(F.col("outcome") != ACCEPTED))
+
+    def quarantine_history(self) -> DataFrame:
+        """Every swipe ever quarantined, as logged, with its first and present outcome and its moment if accepted."""
+        first = self._quarantined.read().withColumnRenamed("outcome", "first_outcome")
+        present = stack([self.accepted().select("swipe_id", "outcome", "swiped_at"), self.quarantine()])
+        return first.join(present.select("swipe_id", "outcome", "swiped_at"), "swipe_id")
+
     def result(self) -> DataFrame:
         """The stored swipes counted by date and outcome."""
-        return stack([self.accepted.read(), self.quarantine.read()]).groupBy("swipe_date", "outcome").agg(
+        stored = stack([self.accepted(), as_logged_swipes(self.quarantine())])
+        return stored.groupBy("swipe_date", "outcome").agg(
             F.count("*").alias("swipe_count"), F.min("swipe_id").alias("first_id"), F.max("swipe_id").alias("last_id")
         )
 
+    def _judged(self, swipes: DataFrame) -> DataFrame:
+        passes = self.identity_map.dropna(subset=["guid", "student_id"]).select("guid", F.lit(True).alias("mapped"))
+        outcome = (
+            F.when(F.col("guid").isNull(), "no_guid")
+            .when(F.col("swipe_date").isNull(), "bad_date")
+            .when(F.col("swiped_at").isNull(), "bad_time")
+            .when(F.col("mapped").isNull(), "unmapped")
+            .otherwise(ACCEPTED)
+        )
+        return attach(swipes, passes.distinct(), ["guid"], "left").withColumn("outcome", outcome).drop("mapped")
+
 
 class WorkbookIngest(StreamJob):
     """Merges arriving assessment workbooks into one table of distinct results; quarantines broken files."""
 
     @property
     def results(self) -> StoredTable:
-        return self.table("results", RESULT_COLUMNS)
+        return self.table("results", RESULT_COLUMNS, bucket_by="student_id")
 
     @property
     def quarantine(self) -> StoredTable:
@@ -80,7 +128,7 @@ class WorkbookIngest(StreamJob):
         )
         if self.results.exists():
             # A file arrives in one batch only, so counts of distinct files add up across batches.
-            known = attach(self.results.read(), found.select(*RESULT_COLUMNS), RESULT_COLUMNS, "left_semi")
+            known = attach(self.results.read_for(found), found.select(*RESULT_COLUMNS), RESULT_COLUMNS, "left_semi")
             found = known.unionByName(found).groupBy(*RESULT_COLUMNS).agg(
                 F.min("first_file_id").alias("first_file_id"),
                 F.sum("files").alias("files"),

@@ -57,6 +57,22 @@ def test_attestation_counts_distinct_results_strictly_inside_the_window(targets,
     assert "start_date" not in row
 
 
+def test_discovery_counts_unlisted_types_apart_and_changes_nothing_else(spark, targets, assessments):
+    unlisted = [("1.3.2023", "Практика"), ("2.3.2023", "Практика"), ("1.3.2023", "практика"), ("1.3.2019", "it's ${x}")]
+    rows = [{"student_id": 1, "period": period, "test_type": text} for period, text in unlisted]
+    results = assessments.unionByName(records(spark, "assessments", rows))
+    (plain,), (wider,) = (rows_of(attestation.attestation_features(targets, results, mode)) for mode in (False, True))
+    counts = {text: wider.pop(column) for text, column in attestation.counted_types(list(wider)).items()}
+    assert (counts, wider) == ({"Практика": 2, "практика": 1, "it's ${x}": 0}, plain)
+
+
+def test_numerals_before_a_window_leave_its_average_exact(spark, targets, assessments):
+    earlier = {"student_id": 1, "period": "1.1.2020", "test_type": "Зачет"}
+    rows = [earlier | {"grade": numeral} for numeral in ("0.1", "9" * 30)]
+    results = assessments.unionByName(records(spark, "assessments", rows))
+    assert [row["zachot_gpa"] for row in rows_of(attestation.attestation_features(targets, results))] == [0.5]
+
+
 def test_unknown_target_columns_pass_through(targets, assessments):
     wider = targets.withColumns({"stream.name": F.lit("evening"), "GPA": F.lit(1.5)})
     (row,) = rows_of(attestation.attestation_features(wider, assessments))

@@ -37,6 +37,24 @@ def test_day_first_dates(any_mode):
     check(any_mode, dates.parse_day_first, "text string", readable | dict.fromkeys(unreadable))
 
 
+def test_the_first_format_that_names_a_real_moment_wins(any_mode):
+    formats = ["MM/dd/yyyy[ HH:mm:ss]", "dd/MM/yyyy", "d.M.yyyyTH:mm"]
+    cases = {
+        "01/02/2023": datetime(2023, 1, 2),
+        "13/02/2023": datetime(2023, 2, 13),
+        "03/12/2023 02:30:00": datetime(2023, 3, 12, 2, 30),
+        "1.2.2023T7:05": datetime(2023, 2, 1, 7, 5),
+    }
+    unreadable = ["02/30/2023", "1/2/2023", "01/02/1899", "01/02/2023 ", "01/02/2023 23:59:60", "1x2x2023T7:05", None]
+    check(any_mode, lambda text: dates.parse_formats(text, formats), "text string", cases | dict.fromkeys(unreadable))
+
+
+@pytest.mark.parametrize("date_format", ["dd.MM.yy", "yyyy-MMM", "yyyy[-MM", "yyyy Q"])
+def test_unusable_date_formats_are_refused(spark, date_format):
+    with pytest.raises(ValueError):
+        dates.parse_format(F.col("text"), date_format)
+
+
 def test_an_intake_may_be_a_bare_year(any_mode):
     cases = {"2021": datetime(2021, 1, 1), "1.9.2021": datetime(2021, 9, 1), "1899": None, "21": None}
     check(any_mode, dates.parse_intake, "text string", cases)

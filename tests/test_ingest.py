@@ -3,8 +3,10 @@
 import csv
 import io
 import random
+import zipfile
 from contextlib import suppress
 from datetime import date, datetime
+from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
@@ -238,6 +240,30 @@ def test_sample_workbooks_give_the_rows_that_the_audit_counts(spark, small_dir,
     assert job(spark, small_dir).count() == sum(row["data_rows"] or 0 for row in audit if row["folder"] == folder) > 0
 
 
+def test_sample_workbooks_hold_the_pairs_that_their_xml_spells(spark, small_dir):
+    expected = []
+    for file in pq.read_table(f"{small_dir}/export_files.parquet").to_pylist():
+        if file["folder"] == "identity_map" and zipfile.is_zipfile(io.BytesIO(file["content"])):
+            archive = zipfile.ZipFile(io.BytesIO(file["content"]))
+            parts = [ElementTree.fromstring(archive.read(name)) for name in archive.namelist() if name.endswith(".xml")]
+            shared = ["".join(item.itertext()) for part in parts for item in part.iterfind("{*}si")]
+            for row in (row for part in parts for row in part.iterfind(".//{*}row")):
+                cells = [(cell.get("t"), "".join(cell.itertext())) for cell in row]
+                texts = sorted((shared[int(text)] if kind == "s" else text for kind, text in cells), key=len)
+                if len(texts) == 2 and texts[0].isdigit():
+                    expected.append((texts[1].lower(), int(texts[0])))
+    found = values(ingest_jobs.ingest_identity_workbooks(spark, small_dir).dropna(), "guid", "student_id")
+    assert sorted(found) == sorted(expected) != []
+
+
+@pytest.mark.parametrize("count", [5, 501])
+def test_any_number_of_extra_headers_become_columns(spark, tmp_path, count):
+    extras = {f"extra{number}": str(number) for number in range(count)}
+    files = delivered(spark, ("targets", "wide.csv", as_csv([["student_id", *extras], [1, *extras.values()]])))
+    (row,) = rows_of(ingest(files, "targets", str(tmp_path)).rows)
+    assert extras.items() <= row.items() and "extras" not in row
+
+
 def test_files_give_the_same_features_as_tables(spark, tmp_path):
     tables, files = odd_tables(), []
     for source, key in {"swipes": "swipe_id", "admissions": "admission_id"}.items():

@@ -4,6 +4,7 @@ import pytest
 
 from termwatch.cli import jobs
 from termwatch.operators.ordered import GROUP_ROWS_SETTING
+from termwatch.operators.point_in_time import SLICE_WINDOWS_SETTING
 from termwatch.plans import sql
 from tests.support import assert_same_rows, run_sql, session_settings, write_tables
 
@@ -17,7 +18,8 @@ def test_on_the_sample_tables(spark, small_dir, name):
 def test_on_odd_rows_with_large_groups_split(spark, odd_dir, name):
     expected = run_sql(odd_dir, sql.statement(name))
     assert expected
-    with session_settings(spark, {GROUP_ROWS_SETTING: 400 if name == "swipe_dwell_timeline" else 12}):
+    group_rows = 400 if name == "swipe_dwell_timeline" else 12
+    with session_settings(spark, {GROUP_ROWS_SETTING: group_rows, SLICE_WINDOWS_SETTING: 12}):
         assert_same_rows(jobs()[name](spark, odd_dir), expected)
 
 

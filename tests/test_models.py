@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwatch.features.movement import COUNT_FEATURES
-from termwatch.models import experiments, explaining, segments
+from termwatch.models import experiments, explaining, finished_fits, segments
 from termwatch.models.boosting import TrainingData, fit_models
 from termwatch.models.linear import PENALTY, logistic_baseline
 from termwatch.models.metrics import classification_metrics
@@ -25,7 +25,7 @@ from termwatch.operators.splitting import part
 from termwatch.session import materialize, small_table
 from tests.support import assert_same_rows, roc_auc, rows_of, session_settings
 
-SETTINGS = ModelSettings(rounds=4, depth=3)
+SETTINGS = ModelSettings(rounds=4, depth=3, min_leaf_rows=40, reuse_fits=False)
 SCHEMA = """
     target_id long, cohort string, student_id long, end_date timestamp_ntz, is_dropout int,
     gpa double, constant int, `odd.name` boolean, edu_year int, level string, nickname string, events string
@@ -55,6 +55,11 @@ def fitted(spark, features, tmp_path_factory):
     return models, rows, rows_of(models.score(rows, ["is_dropout", "split"]))
 
 
+def saved_classifier(spark, path, name):
+    models = ModelSet.load(spark, str(path))
+    return models.classifier(models.train_set(name))
+
+
 def loss(row):
     return -math.log(row["probability"] if row["is_dropout"] else 1 - row["probability"])
 
@@ -69,7 +74,7 @@ def subset(rows, **wanted):
 
 def test_models_predict_held_out_rows_and_drop_none(fitted):
     models, _, scores = fitted
-    outcomes = {each.name: (each.status, each.rounds) for each in models.outcomes}
+    outcomes = {each["model"]: (each["status"], each["rounds"]) for each in rows_of(models.outcomes)}
     assert outcomes == {
         "early": ("trained", 4), "поздний": ("trained", 4), "open": ("skipped", None), "stayers": ("failed", None)
     }
@@ -79,6 +84,36 @@ def test_models_predict_held_out_rows_and_drop_none(fitted):
     assert roc_auc(subset(scores, split="train")) < 0.97
 
 
+def test_rare_words_and_small_categories_decide_but_unique_ones_leak_nothing(spark, tmp_path):
+    generator, rows = random.Random(9), []
+    for number in range(3_000):
+        cohort, group, label = ("word", "category", "unique")[number % 3], number % 100, generator.randrange(2)
+        words = [f"common{index}" for index in range(100) if generator.random() < 0.8]
+        inputs = {
+            "word": (label, None, " ".join([*words, f"rare{label}-{generator.randrange(10)}"])),
+            "category": (group % 2, f"group{group}", " ".join(words)),
+            "unique": (label, f"own{number}", f"own{number}"),
+        }
+        rows.append((number, cohort, *inputs[cohort]))
+    table = small_table(spark, rows, "target_id long, cohort string, is_dropout int, level string, events string")
+    scores = rows_of(experiments.score_cohort_splits(materialize(table.coalesce(2)), SETTINGS, str(tmp_path)))
+    assert roc_auc(subset(scores, cohort="word", split="test")) > 0.9
+    assert roc_auc(subset(scores, cohort="category", split="test")) > 0.9
+    assert roc_auc(subset(scores, cohort="unique", split="train")) == 0.5
+
+
+def test_more_cohorts_than_a_group_holds_are_scored_alike(fitted, tmp_path):
+    _, rows, scores = fitted
+    one_by_one = fit_models(part(rows, "train"), replace(SETTINGS, models_per_group=1), str(tmp_path))
+    assert_same_rows(one_by_one.score(rows, ["is_dropout", "split"]), scores)
+
+
+def test_a_model_leaves_out_the_inputs_that_are_constant_in_its_rows(fitted):
+    models, _, _ = fitted
+    used = {models.encoder.inputs.slots[slot] for slot in models.train_set("early").used_slots}
+    assert used == {"gpa", "odd.name", "edu_year", "level", "events"}
+
+
 def test_test_labels_and_partitioning_do_not_reach_the_model(spark, fitted, tmp_path):
     _, rows, scores = fitted
     label = F.col("is_dropout")
@@ -98,7 +133,7 @@ def test_the_curve_falls_and_ends_at_the_reloaded_model(fitted):
     assert curve[-1]["logloss"] < curve[0]["logloss"] < math.log(2)
     assert curve[-1]["logloss"] == pytest.approx(fmean(fmean(map(loss, rows)) for rows in classes))
     assert curve[-1]["accuracy"] == pytest.approx(fmean(fmean(map(is_right, rows)) for rows in classes))
-    (saved,) = Path(models.folders["early"], "curve").glob("*.tsv")
+    (saved,) = Path(models.folder_of(models.train_set("early")), "curve").glob("*.tsv")
     assert saved.read_text().startswith("iteration\taccuracy\tlogloss\n0\t")
 
 
@@ -106,7 +141,7 @@ def test_a_cut_model_scores_as_its_curve_says(spark, fitted, tmp_path):
     models, rows, _ = fitted
     test = part(rows, "test").dropna(subset=["is_dropout"])
     (point,) = rows_of(models.curves_on(test, "is_dropout").where("model = 'early' AND iteration = 1"))
-    models.cut({"early": 2}, str(tmp_path))
+    models.cut(small_table(spark, [("early", 2)], "model string, rounds int"), str(tmp_path))
     scores = subset(rows_of(ModelSet.load(spark, str(tmp_path)).score(test, ["is_dropout"])), model="early")
     assert (fmean(map(loss, scores)), fmean(map(is_right, scores))) == pytest.approx(
         (point["logloss"], point["accuracy"])
@@ -152,15 +187,27 @@ def test_one_failed_fit_does_not_stop_the_others(features, tmp_path, monkeypatch
     monkeypatch.setattr(TrainingData, "_fit_one", fail_early)
     numbers_only = per_cohort(features.select("target_id", "cohort", "is_dropout", "gpa"))
     models = fit_models(numbers_only, replace(SETTINGS, rounds=1), str(tmp_path))
-    assert list(models.folders) == ["поздний"]
+    assert [each["model"] for each in rows_of(models.outcomes) if each["status"] == "trained"] == ["поздний"]
     with pytest.raises(RuntimeError, match="made up"):
         models.raise_on_error()
 
 
+def test_only_changed_sets_and_settings_are_fitted_again(features, tmp_path, monkeypatch):
+    fits, fit_anew = [], finished_fits.fit_anew
+    monkeypatch.setattr(finished_fits, "fit_anew", lambda *arguments: fits.append(1) or fit_anew(*arguments))
+    rows = per_cohort(features.select("target_id", "cohort", "is_dropout", "gpa"))
+    corrected = rows.withColumn("gpa", F.when(F.col("target_id") == 20, 2.0).otherwise(F.col("gpa")))
+    counts = []
+    for train, depth in ((rows, 1), (corrected, 1), (corrected, 2)):
+        fit_models(train, replace(SETTINGS, rounds=1, depth=depth, reuse_fits=True), str(tmp_path)).raise_on_error()
+        counts.append(len(fits))
+    assert counts == [2, 3, 5]
+
+
 def test_a_set_without_the_label_is_skipped(features, tmp_path):
     rows = pooled(features.drop("is_dropout"))
     models = fit_models(rows, SETTINGS, str(tmp_path))
-    assert [each.status for each in models.outcomes] == ["skipped"]
+    assert [each["status"] for each in rows_of(models.outcomes)] == ["skipped"]
     assert models.score(rows).count() == explaining.explain_scores(models, rows).count() == 0
 
 
@@ -174,7 +221,7 @@ def test_a_student_is_in_one_split_only(features, tmp_path):
 
 def test_the_backtest_learns_only_from_the_past(features, tmp_path):
     targets = features.withColumn("start_date", F.expr("end_date - INTERVAL 1 YEAR"))
-    scores = rows_of(experiments.backtest(targets, features, SETTINGS, str(tmp_path)))
+    scores = rows_of(experiments.backtest(targets, features, replace(SETTINGS, models_per_group=3), str(tmp_path)))
     pasts = Counter((row["cohort"], row["past_rows"]) for row in scores)
     assert pasts == {("поздний", 499): 500, ("open", 998): 60, ("stayers", 998): 5}
     assert roc_auc(subset(scores, cohort="поздний")) > 0.8
@@ -185,7 +232,7 @@ def test_the_most_accurate_number_of_trees_is_saved(spark, features, tmp_path):
     best = min(curve, key=lambda point: (-point["accuracy"], point["iteration"]))
     assert [point for point in curve if point["is_best"]] == [best]
     assert (len(curve), best["validation_rows"]) == (4, 100)
-    assert ModelSet.load(spark, str(tmp_path)).classifiers["поздний"].getNumTrees == best["iteration"] + 1
+    assert saved_classifier(spark, tmp_path, "поздний").getNumTrees == best["iteration"] + 1
 
 
 def test_tuning_prefers_trees_that_can_use_several_inputs(spark, features, tmp_path):
@@ -196,7 +243,7 @@ def test_tuning_prefers_trees_that_can_use_several_inputs(spark, features, tmp_p
         (1, 1_003, False), (4, 1_003, True)
     ]
     assert results[1]["mean_auc"] >= results[1]["min_auc"] > 0.8
-    assert ModelSet.load(spark, str(tmp_path)).classifiers[POOLED].getMaxDepth() == 4
+    assert saved_classifier(spark, tmp_path, POOLED).getMaxDepth() == 4
 
 
 def test_metrics_match_their_definitions(spark):

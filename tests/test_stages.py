@@ -1,6 +1,8 @@
 import math
+import shutil
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,21 +13,26 @@ from termwatch.features.families import FAMILIES
 from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
 from termwatch.plans import sql
+from termwatch.plans.features import family_table
 from termwatch.quality.dates import UnreadableDateError
 from termwatch.sources.feature_sets import import_csv_sets
+from termwatch.sources.stored import StoredTable
 from termwatch.stages import workflow
 from termwatch.stages.config import Config
 from termwatch.stages.featurize import featurize
 from termwatch.stages.record import Outputs
 from termwatch.stages.split import split
 from termwatch.stages.train import train
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 QUICK = ModelSettings(rounds=2, depth=2)
 
 
 def by_set(report):
-    return {(row["family"], row["cohort"]): row for row in rows_of(report)}
+    rows = rows_of(report)
+    keyed = {(row["family"], row["cohort"]): row for row in rows}
+    assert len(keyed) == len(rows), "a set is reported twice"
+    return keyed
 
 
 def files_under(folder):
@@ -99,6 +106,60 @@ def test_damaged_and_missing_sets_are_reported_and_stop_nothing(spark, small_dir
     assert {key: (divided[key]["status"], trained[key]["status"]) for key in expected} == expected
 
 
+def test_each_stage_runs_from_a_folder_of_sets_alone(spark, small_dir, tmp_path):
+    def starting_from(name, **locations):
+        return Config(f"{tmp_path}/{name}", locations=locations, families=("static",), csv_copies=True, model=QUICK)
+
+    family_table(spark, small_dir, FAMILIES["static"]).write.parquet(f"{tmp_path}/plain/static")
+    divided = by_set(split(spark, starting_from("first", features=f"{tmp_path}/plain")))
+    sizes = {key: row["train_rows"] for key, row in divided.items() if row["status"] == "split"}
+    assert len(sizes) > 3
+
+    (exported,) = (tmp_path / "first/train/static/csv").iterdir()
+    shutil.copytree(exported, tmp_path / "csv/static")
+    from_parquet, from_csv = (
+        by_set(train(spark, starting_from(name, train=f"{tmp_path}/{folder}")))
+        for name, folder in (("second", "first/train"), ("third", "csv"))
+    )
+    assert {key: row["train_rows"] for key, row in from_parquet.items()} == sizes
+    assert_same_rows(list(from_csv.values()), list(from_parquet.values()))
+
+
+def test_a_family_that_has_vanished_trains_nothing(spark, small_dir, tmp_path):
+    config = Config(str(tmp_path), tables=small_dir, families=("static",), model=QUICK)
+    workflow.run(spark, config)
+    moved = replace(config, locations={"features": f"{tmp_path}/nowhere"})
+    assert {row["status"] for row in by_set(split(spark, moved)).values()} == {"missing"}
+    assert {row["status"] for row in by_set(train(spark, moved)).values()} == {"skipped"}
+    assert ModelSet.load(spark, Outputs(spark, moved).models_path("static")).outcomes.isEmpty()
+
+
+def test_formats_extra_types_and_discovery_reach_the_file_readers(spark, tmp_path):
+    delivered = {
+        "targets": "student_id,end_date,essay,stream\n1,05/31/2023,3.5,07\n2,2023-05-31,n/a,\n".encode(),
+        "swipes": "GUID;Дата;Время\nA;01.03.2023;8:15:00\n".encode("windows-1251"),
+    }
+    files = [
+        {"file_id": number, "folder": folder, "file_name": "a.csv", "content": content}
+        for number, (folder, content) in enumerate(delivered.items())
+    ]
+    config = Config(
+        f"{tmp_path}/out",
+        file_table=f"{write_tables(tmp_path, {'export_files': files})}/export_files.parquet",
+        families=("attestation", "movement"),
+        discover_types=True,
+        date_formats={"targets": {"end_date": ["MM/dd/yyyy"]}, "swipes": {"swipe_date": ["yyyy-MM-dd", "dd.MM.yyyy"]}},
+        extra_columns={"essay": "double"},
+    )
+    featurize(spark, config)
+    targets, swipes = (StoredTable(spark, f"{tmp_path}/out/ingested/{name}/rows").read() for name in delivered)
+    assert [tuple(row) for row in targets.orderBy("id").select("end_date", "essay", "stream").collect()] == [
+        (datetime(2023, 5, 31), 3.5, "07"),
+        (None, None, None),
+    ]
+    assert [row["swiped_at"] for row in rows_of(swipes)] == [datetime(2023, 3, 1, 8, 15)]
+
+
 def test_strict_dates_stop_before_anything_is_saved(spark, odd_dir, tmp_path):
     with pytest.raises(UnreadableDateError):
         featurize(spark, Config(str(tmp_path), tables=odd_dir, strict_dates=True))

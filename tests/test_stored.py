@@ -1,6 +1,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -85,3 +86,18 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
         session.shared_folder(cluster)
+
+
+def test_reading_for_a_few_keys_opens_only_their_buckets(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), key=["id"], bucket_by="id")
+    table.upsert(spark.range(200).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(0, 200, 2).selectExpr("id", "'new' AS value"), removed=spark.range(9, 10))
+    damaged = []
+    for file in tmp_path.rglob("*.parquet"):
+        held = {row["id"] for part in tmp_path.glob(f"*/{file.parent.name}") for row in pq.read_table(part).to_pylist()}
+        if not held & {7, 8, 9}:
+            damaged.append(file)
+    for file in damaged:
+        # Damage made up for the test: reading such a file would fail.
+        file.write_bytes(b"junk" * 50)
+    assert damaged and dict(table.read_for(spark.range(7, 10)).collect()) == {7: "old", 8: "new"}

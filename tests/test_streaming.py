@@ -4,6 +4,7 @@ import io
 import random
 import zipfile
 from collections import defaultdict
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from termwatch.models.train_sets import pooled
 from termwatch.plans import sql
 from termwatch.plans.features import family_table
 from termwatch.plans.ingest import ingest_assessment_workbooks
-from termwatch.session import materialize
+from termwatch.session import materialize, small_table
 from termwatch.sources.stored import StoredTable
 from termwatch.sources.tables import read_each
 from termwatch.streaming import campus, features, ingest
@@ -72,6 +73,30 @@ def test_order_batches_and_stops_do_not_matter(spark, odd_dir, tmp_path, feed, n
     assert_same_rows(feed(job, source, odd_tables()[source]), expected)
 
 
+def test_a_quarantined_swipe_keeps_its_text_and_is_accepted_once_when_corrected(spark, tmp_path):
+    passes = records(spark, "identity_map", [{"guid": "A", "student_id": 1}])
+    job, inbox = ingest.SwipeIngest(spark, str(tmp_path / "job"), passes), tmp_path / "inbox"
+
+    def swipe(number, guid="A", day="2023-03-01"):
+        return {"swipe_id": number, "guid": guid, "swipe_date": day, "swipe_time": "8:15:00"}
+
+    def stores():
+        accepted = sorted((row["swipe_id"], row["swiped_at"]) for row in rows_of(job.accepted()))
+        return accepted, sorted(map(tuple, job.quarantine().select("swipe_id", "swipe_date", "outcome").collect()))
+
+    moment = datetime(2023, 3, 1, 8, 15)
+    deliver(job, inbox, "swipes", [swipe(1), swipe(2, day="01.03.2023"), swipe(3, "B", None)])
+    assert stores() == ([(1, moment)], [(2, "01.03.2023", "bad_date"), (3, None, "bad_date")])
+    dates = [(1, "2000-01-01"), (2, "2023-03-01"), (2, "2023-03-01"), (3, "2023-03-01"), (9, None)]
+    for _ in range(2):
+        job.replay(small_table(spark, dates, "swipe_id long, swipe_date string"))
+        assert stores() == ([(1, moment), (2, moment)], [(3, "2023-03-01", "unmapped")])
+    deliver(job, inbox, "swipes", [swipe(4)])
+    job.replay(small_table(spark, [(3, "a")], "swipe_id long, guid string"))
+    assert stores() == ([(number, moment) for number in (1, 2, 3, 4)], [])
+    assert {row["guid"] for row in rows_of(job.quarantine_history())} == {"A", "B"}
+
+
 def test_an_alert_opens_grows_closes_and_is_withdrawn(spark, tmp_path):
     job = campus.AbsenceAlerts(
         spark, str(tmp_path / "job"), records(spark, "identity_map", [{"guid": "A", "student_id": 1}])
