@@ -3,31 +3,32 @@
 Every document is seen in two views that share no input. The *content* view has its words and the kinds of
 characters that follow one another. The *metadata* view has what is known about the page without reading it: its
 source and language, its size, its layout and how well it compresses. Each view gets its own logistic regression.
-In every exchange both judge all unlabelled documents, and each is fitted again with the labels that the other is
-confident of. In the end both are calibrated on labels that neither has seen, and their evidence is added.
+Both are calibrated on labels that neither is fitted on. In every exchange they judge all unlabelled documents, and
+each is fitted again with labels that the other is confident of. In the end their evidence is added.
+
+The views are computed once and saved, so an exchange reads about 200 bytes per document. A training set has a
+bounded size and is fitted inside one task.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.llm.calibration import Calibration, calibrate, sigmoid
-from termwatch.llm.corpus import bounded_sample, known_labels
+from termwatch.llm.calibration import sigmoid
+from termwatch.llm.corpus import bounded_sample, known_labels, nested_literal
+from termwatch.llm.logistic import LinearModel, fit_calibrated
 from termwatch.llm.pieces import Pieces, spaced_words, strings, utf8, word_hashes
 from termwatch.llm.workers import from_texts
 from termwatch.operators.joins import stack
-from termwatch.session import materialize, side_by_side
+from termwatch.session import materialize
 
 VIEWS = ("content", "metadata")
 _OTHER_VIEW = dict(zip(VIEWS, reversed(VIEWS)))
@@ -47,10 +48,7 @@ _KIND_OF_BYTE = bytes(next((n for n, kind in enumerate(_BYTE_KINDS, 1) if byte i
 _WORD_BUCKETS = 62
 # The layout measures, and how many bins each has per doubling at the finest of three resolutions.
 _LAYOUT_BINS = {"bytes": 2, "line_words": 2, "word_length": 16, "word_length_spread": 16, "compression": 16}
-_METADATA_SLOTS = 1 << 12
-_ROWS_PER_FIT_TASK = 20_000
-
-Models = Mapping[str, LogisticRegressionModel]
+_METADATA_SLOTS = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -68,7 +66,6 @@ class CoTraining:
     pseudo_labels_per_exchange: int = 5_000
     confidence: float = 0.95
     regularisation: float = 0.01
-    iterations: int = 20
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
@@ -81,56 +78,48 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     """
     views = materialize(document_views(docs, settings.metadata_columns))
     known = materialize(known_labels(labels, "quality"))
-    labelled = materialize(_with_views(bounded_sample(known, settings.max_labelled), views))
     is_held_back = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0
-    taught = labelled.where(~is_held_back)
-    if taught.select("label").distinct().count() < 2:
+    chosen = bounded_sample(known, settings.max_labelled).withColumn("is_held_back", is_held_back)
+    labelled = materialize(_with_views(chosen, views))
+    sizes = dict(labelled.where(~F.col("is_held_back")).groupBy("label").count().collect())
+    if len(sizes) < 2:
         ones, total = labelled.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
         names = ("score", *(f"{view}_score" for view in VIEWS))
         return views.select("doc_id", *(F.lit((ones + 1) / (total + 2)).alias(name) for name in names))
 
-    models = co_train(views, taught, known, settings)
-    held_back = _with_margins(labelled.where(is_held_back), models)
-    calibrations: list[Calibration] = side_by_side(
-        docs.sparkSession, lambda view: calibrate(held_back.withColumnRenamed(f"{view}_margin", "margin")), VIEWS
-    )
-    content, metadata = (line.log_odds(F.col(f"{view}_margin")) for view, line in zip(VIEWS, calibrations))
-    return _with_margins(views, models).select(
+    models = _co_train(views, known, labelled, sizes, settings)
+    content, metadata = map(F.col, VIEWS)
+    return _log_odds(views, models).select(
         "doc_id",
         # Both views' log odds hold the prior, which must count only once.
-        sigmoid(content + metadata - calibrations[0].prior).alias("score"),
+        sigmoid(content + metadata - models["content"].prior).alias("score"),
         sigmoid(content).alias("content_score"),
         sigmoid(metadata).alias("metadata_score"),
     )
 
 
-def co_train(views: DataFrame, taught: DataFrame, known: DataFrame, settings: CoTraining) -> Models:
-    """Fit a model per view on the labelled rows ``taught``, then let them label for each other all not in ``known``."""
-    sizes = dict(taught.groupBy("label").count().collect())
-
-    def fit_views(votes: DataFrame | None, quota: int) -> Models:
-        def fit(view: str) -> LogisticRegressionModel:
-            rows = taught
-            if votes is not None:
-                # The labels keep their proportions, or the class that is easier to be sure of would take over.
-                offered = votes.select("doc_id", F.col(_OTHER_VIEW[view]).alias("label"))
-                shares = {label: quota * size // sum(sizes.values()) for label, size in sizes.items()}
-                chosen = stack(bounded_sample(offered.where(F.col("label") == n), share) for n, share in shares.items())
-                rows = rows.unionByName(_with_views(chosen, views))
-            return _fit(rows, view, sum(sizes.values()) + quota, settings)
-
-        return dict(zip(VIEWS, side_by_side(views.sparkSession, fit, VIEWS)))
-
-    models = fit_views(None, 0)
+def _co_train(
+    views: DataFrame, known: DataFrame, labelled: DataFrame, sizes: Mapping[int, int], settings: CoTraining
+) -> dict[str, LinearModel]:
+    """Fit a model per view on ``labelled``, then let them label for each other the documents not in ``known``."""
+    models = {view: _fit(labelled, view, settings) for view in VIEWS}
     for exchange in range(1, settings.exchanges + 1):
-        votes = _with_margins(views, models).select("doc_id", *(_vote(view, settings.confidence) for view in VIEWS))
-        votes = materialize(votes.where(F.col("doc_id").isNotNull()).join(known, "doc_id", "left_anti"))
-        models = fit_views(votes, exchange * settings.pseudo_labels_per_exchange)
+        judged = _log_odds(views.where(F.col("doc_id").isNotNull()), models)
+        votes = judged.select("doc_id", *(_vote(view, settings.confidence) for view in VIEWS))
+        votes = materialize(votes.join(known, "doc_id", "left_anti"))
+        # The labels keep their proportions, or the class that is easier to be sure of would take over.
+        quota = exchange * settings.pseudo_labels_per_exchange
+        shares = {label: quota * size // sum(sizes.values()) for label, size in sizes.items()}
+        for view in VIEWS:
+            offered = votes.select("doc_id", F.col(_OTHER_VIEW[view]).alias("label"))
+            chosen = stack(bounded_sample(offered.where(F.col("label") == n), share) for n, share in shares.items())
+            taught = _with_views(chosen.withColumn("is_held_back", F.lit(False)), views)
+            models[view] = _fit(labelled.unionByName(taught), view, settings)
     return models
 
 
 def document_views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
-    """Per row, its ``doc_id``, its ``content`` as 128 small numbers and its ``metadata`` as a list of facts."""
+    """Per row, its ``doc_id``, its ``content`` as 128 small numbers and its ``metadata`` as hashed facts."""
     data_type = "content array<tinyint>, " + ", ".join(f"{name} double" for name in _LAYOUT_BINS)
     declared = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in metadata_columns]
     described = docs.select(
@@ -143,7 +132,9 @@ def document_views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFram
         for name, bins in _LAYOUT_BINS.items()
         for coarseness in (1, 2, 4)
     ]
-    return described.select("doc_id", "page.content", F.concat("declared", F.array(*layout)).alias("metadata"))
+    facts = F.concat("declared", F.array(*layout))
+    slots = F.transform(facts, lambda fact: F.pmod(F.hash(fact), F.lit(_METADATA_SLOTS)))
+    return described.select("doc_id", "page.content", F.array_distinct(slots).alias("metadata"))
 
 
 def _describe(texts: pa.Array) -> pa.StructArray:
@@ -181,31 +172,40 @@ def _layout(texts: pa.Array, words: Pieces) -> dict[str, np.ndarray]:
 
 
 def _with_views(chosen: DataFrame, views: DataFrame) -> DataFrame:
-    """One row of views for each of a bounded number of ``chosen`` ids, which keep their ``label``."""
-    found = views.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
-    return found.agg(F.min(F.struct(*VIEWS)).alias("views")).select("doc_id", "label", "views.*")
-
-
-def _with_features(rows: DataFrame, view: str) -> DataFrame:
-    if view == "content":
-        return rows.withColumn("features", array_to_vector(F.col(view).cast("array<double>")))
-    return HashingTF(inputCol=view, outputCol="features", numFeatures=_METADATA_SLOTS, binary=True).transform(rows)
-
-
-def _fit(rows: DataFrame, view: str, most_rows: int, settings: CoTraining) -> LogisticRegressionModel:
-    points = materialize(rows.select("label", view).repartition(most_rows // _ROWS_PER_FIT_TASK + 1))
-    regression = LogisticRegression(regParam=settings.regularisation, maxIter=settings.iterations, family="binomial")
-    return regression.fit(_with_features(points, view))
-
-
-def _with_margins(rows: DataFrame, models: Models) -> DataFrame:
-    for view, model in models.items():
-        margin = vector_to_array(F.col("rawPrediction"))[1].alias(f"{view}_margin")
-        rows = model.transform(_with_features(rows, view)).select(*rows.columns, margin)
-    return rows
+    """Add one row's views to each of a bounded number of ``chosen`` ids."""
+    found = views.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns)
+    return found.agg(F.min(F.struct(*VIEWS)).alias("views")).select(*chosen.columns, "views.*")
+
+
+def _fit(rows: DataFrame, view: str, settings: CoTraining) -> LinearModel:
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).sort_by("doc_id")
+        values = pc.list_flatten(table[view]).to_numpy()
+        if view == "content":
+            features = values.reshape(len(table), -1)
+        else:
+            features = np.zeros((len(table), _METADATA_SLOTS), np.int8)
+            features[pc.list_parent_indices(table[view]).to_numpy(), values] = 1
+        labels, is_held_back = table["label"].to_numpy(), table["is_held_back"].to_numpy()
+        model = fit_calibrated(features, labels, is_held_back, settings.regularisation)
+        yield pa.RecordBatch.from_pylist([model._asdict()])
+
+    points = rows.select("doc_id", "label", "is_held_back", view).repartition(1)
+    (fitted,) = points.mapInArrow(fit_all, "prior double, intercept double, weights array<double>").collect()
+    return LinearModel(*fitted)
+
+
+def _log_odds(views: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Replace each view by the log odds that its model gives."""
+    weights = {view: nested_literal(model.weights, "array<double>") for view, model in models.items()}
+    terms = {
+        "content": F.zip_with("content", weights["content"], lambda value, weight: value * weight),
+        "metadata": F.transform("metadata", lambda slot: weights["metadata"][slot]),
+    }
+    sums = {view: F.aggregate(terms[view], F.lit(models[view].intercept), lambda a, b: a + b) for view in VIEWS}
+    return views.withColumns(sums)
 
 
 def _vote(view: str, confidence: float) -> Column:
-    """The label that a view is confident of, or null."""
-    margin = F.col(f"{view}_margin")
-    return F.when(sigmoid(F.abs(margin)) >= confidence, (margin > 0).cast("int")).alias(view)
+    """The label that a view's log odds are confident of, or null."""
+    return F.when(sigmoid(F.abs(view)) >= confidence, (F.col(view) > 0).cast("int")).alias(view)

@@ -4,16 +4,18 @@ import math
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from termwatch.llm import jobs
 from termwatch.llm.calibration import calibrate
+from termwatch.llm.logistic import fit_calibrated
 from termwatch.llm.quality_classifier import CoTraining, score_quality
 from termwatch.session import small_table
 from tests.llm.support import by_id, documents, odd_rows, prose, table_rows, with_clashing_columns
 from tests.support import rows_of
 
-QUICK = CoTraining(metadata_columns=("source",), exchanges=1, iterations=10, confidence=0.9)
+QUICK = CoTraining(metadata_columns=("source",), exchanges=1, confidence=0.9)
 
 
 def labels(spark, rows):
@@ -26,6 +28,9 @@ def test_calibration_recovers_the_true_odds(spark):
     rows = [(margin, int(generator.random() < 1 / (1 + math.exp(1 - 0.4 * margin)))) for margin in margins]
     line = calibrate(small_table(spark, rows, "margin double, label int"))
     assert (line.slope, line.intercept) == pytest.approx((0.4, -1), rel=0.12)
+    # So heavy a penalty flattens the fit, which the calibration has to undo.
+    model = fit_calibrated(np.array(margins)[:, None], np.array(rows)[:, 1].astype(int), np.arange(4_000) > 200, 10)
+    assert (*model.weights, model.intercept) == pytest.approx((0.4, -1), rel=0.12)
 
 
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
