@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.dates import parse_format, parse_formats
 from termwatch.operators.joins import stack
 from termwatch.operators.reshape import melt
 from termwatch.session import side_by_side, small_table
-from termwatch.sources.conventions import DEFAULT_CONVENTIONS, Conventions
+from termwatch.sources.conventions import DEFAULT_CONVENTIONS, Conventions, Reader
 from termwatch.sources.stored import save
 from termwatch.sources.tables import TEXT_DATE_SOURCES, Tables, table_path
 
@@ -34,24 +34,23 @@ def unreadable_dates(raw: Tables, conventions: Conventions = DEFAULT_CONVENTIONS
 
 def has_strict_date_texts(source: str, rows: DataFrame) -> bool:
     """Whether a raw table holds any date but a lenient one as text."""
-    dates = DEFAULT_CONVENTIONS.date_readers(source).keys() - LENIENT_COLUMNS
-    return any((name, "string") in rows.dtypes for name in dates)
+    return bool(_text_readers(source, rows).keys() - LENIENT_COLUMNS)
 
 
-def _bad_texts(source: str, rows: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> dict[str, Column]:
-    """Each date column's text where it is unreadable, else null."""
-    readers = conventions.date_readers(source)
-    texts = [name for name in readers if (name, "string") in rows.dtypes]
-    return {name: F.when(readers[name](F.col(name)).isNull(), F.col(name)) for name in texts}
+def _text_readers(source: str, rows: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> dict[str, Reader]:
+    """The reader of each date column that the table holds as text."""
+    return {name: read for name, read in conventions.date_readers(source).items() if (name, "string") in rows.dtypes}
 
 
 def _findings(source: str, rows: DataFrame, conventions: Conventions) -> DataFrame:
-    if not (bad := _bad_texts(source, rows, conventions)):
+    if not (readers := _text_readers(source, rows, conventions)):
         return small_table(rows.sparkSession, [], _FINDINGS)
-    offending = rows.withColumns(bad).dropna(how="all", subset=list(bad))
-    texts = offending.select(F.lit(source).alias("source"), melt(list(bad), "column_name", "bad_text", "string"))
+    texts = rows.select(F.lit(source).alias("source"), melt(list(readers), "column_name", "bad_text", "string"))
     counts = texts.dropna().groupBy(*texts.columns).agg(F.count("*").alias("row_count"))
-    return counts.withColumn("is_strict", ~F.col("column_name").isin(*LENIENT_COLUMNS))
+    # Texts repeat a great deal. Naming the count keeps Spark from moving the check back to every row.
+    column, text = F.col("column_name"), F.when(F.col("row_count") > 0, F.col("bad_text"))
+    is_unreadable = F.coalesce(*(F.when(column == name, read(text).isNull()) for name, read in readers.items()))
+    return counts.where(is_unreadable).withColumn("is_strict", ~column.isin(*LENIENT_COLUMNS))
 
 
 def report_unreadable_dates(
@@ -78,7 +77,9 @@ def quarantine_unreadable_dates(raw: Tables, path: str, strict: bool = False) ->
     """Copy each source's rows with an unreadable date to ``path/quarantine/<source>``, and report on them."""
 
     def quarantine(source: str) -> DataFrame:
-        offending = raw[source].where(F.coalesce(*_bad_texts(source, raw[source]).values()).isNotNull())
+        readers = _text_readers(source, raw[source])
+        bad_texts = (F.when(read(F.col(name)).isNull(), F.col(name)) for name, read in readers.items())
+        offending = raw[source].where(F.coalesce(*bad_texts).isNotNull())
         return save(offending, f"{path}/quarantine/{source}")
 
     sources = [source for source in raw if source in TEXT_DATE_SOURCES]
