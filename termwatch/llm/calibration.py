@@ -1,4 +1,4 @@
-"""Turning a classifier's margins into log odds that can be taken at face value (Platt, 1999)."""
+"""Turning a classifier's margins into log odds that can be taken at face value (Platt, 1999), on the JVM."""
 
 from __future__ import annotations
 
@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from termwatch.session import materialize
 
 
-def sigmoid(log_odds: Column) -> Column:
-    """The probability that log odds stand for."""
-    return 1 / (1 + F.exp(-log_odds))
-
-
 @dataclass(frozen=True)
 class Calibration:
     """A straight line from margins to log odds, and the log odds of the label when nothing is known."""

@@ -22,8 +22,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.llm.calibration import Calibration, calibrate, sigmoid
-from termwatch.llm.corpus import bounded_sample, nested_literal, whole_text
+from termwatch.llm.calibration import Calibration, calibrate
+from termwatch.llm.corpus import bounded_sample, nested_literal, sigmoid, whole_text
 from termwatch.llm.licence_texts import LOOK_ALIKES, TEMPLATES
 from termwatch.session import materialize
 

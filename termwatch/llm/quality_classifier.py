@@ -22,8 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.llm.calibration import sigmoid
-from termwatch.llm.corpus import bounded_sample, known_labels, nested_literal
+from termwatch.llm.corpus import bounded_sample, known_labels, nested_literal, sigmoid
 from termwatch.llm.logistic import LinearModel, fit_calibrated
 from termwatch.llm.pieces import Pieces, spaced_words, strings, utf8, word_hashes
 from termwatch.llm.workers import from_texts
