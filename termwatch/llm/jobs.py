@@ -151,3 +151,17 @@ def token_digests(round_trip: DataFrame, *more: str) -> DataFrame:
         F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
         *more,
     )
+
+
+JOBS = (
+    toxicity_scores,
+    fertility_rules,
+    quality_scores,
+    near_duplicates,
+    benchmark_leaks,
+    licence_scan,
+    shard_placement,
+    token_counts,
+    byte_pair_round_trip,
+    token_files,
+)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwatch.llm import jobs
+from termwatch.llm.__main__ import main
 from termwatch.llm.sharding import Shard, Topology, with_placement, with_slots
 from tests.llm.support import added_column, by_id, documents, odd_rows, plan_of, table_rows, with_clashing_columns
 from tests.support import rows_of
@@ -92,3 +93,8 @@ def test_the_job_describes_every_document_without_python(spark, small_dir):
     assert all(0 <= row["shard"] < 16 and row["grown_shard"] in (row["shard"], 16) for row in rows.values())
     assert_gapless(rows.values())
     assert not re.search("Python|Arrow|SinglePartition|from_json", plan_of(result))
+
+
+def test_the_command_line_writes_a_jobs_result(spark, small_dir, tmp_path):
+    main(["shard_placement", small_dir, f"{tmp_path}/shards.parquet"])
+    assert by_id(table_rows(tmp_path, "shards")).keys() == by_id(table_rows(small_dir, "documents")).keys()
