@@ -50,7 +50,7 @@ def test_cohort_models_get_a_thousand_trees_by_default(spark, small_dir, monkeyp
         model = getattr(settings, "model", settings)
         raise Reached(model.rounds, model.depth, model.learning_rate)
 
-    monkeypatch.setattr(modelling, "family_table", lambda *_: spark.range(1))
+    monkeypatch.setattr(modelling, "family_table", lambda *_: spark.range(1).toDF("is_dropout"))
     monkeypatch.setattr(modelling.experiments, "fit_cohort_models", stop)
     monkeypatch.setattr(stages.workflow, "run", stop)
     with pytest.raises(Reached) as reached:
