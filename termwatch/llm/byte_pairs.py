@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termwatch.llm.pieces import PieceCache, offsets_of, pre_tokens
 from termwatch.llm.vocabularies import BYTE_BPE_RANKS, TOKEN_IDS, parse_ranks, vocabulary_path
-from termwatch.llm.workers import PerWorker, bounded_slices, from_texts, ship_package
+from termwatch.llm.workers import PerWorker, bounded_slices, from_texts, prepare_workers
 
 _WORD_BITS = 256
 _BIT = [1 << place for place in range(_WORD_BITS)]
@@ -135,7 +135,7 @@ def with_decoded_bytes(
 
     The result is binary because a run of tokens may end in the middle of a character.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     codec = _codec(rows, rank_file)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from termwatch.llm.corpus import unused_name
-from termwatch.llm.workers import from_texts, ship_package
+from termwatch.llm.workers import from_texts, prepare_workers
 from termwatch.operators.components import lowest_reachable
 from termwatch.operators.joins import attach, stack
 from termwatch.session import materialize
@@ -114,7 +114,7 @@ def spanning_links(distinct: DataFrame, max_distance: int, pivots: int, max_cell
     """Links between distinct fingerprints that connect just what all pairs within ``max_distance`` would."""
     if not (0 <= max_distance <= 10 and pivots > 0 and max_cell_size >= 1 << max_distance):
         raise ValueError("needs a distance of 0 to 10 bits, a pivot, and cells of at least 2 ** max_distance")
-    ship_package(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     pivot_values = np.array([xxh64_intdigest(b"pivot", number) for number in range(pivots)], np.uint64)
 
     def link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -179,7 +179,7 @@ class PieceCache:
     """
 
     def __init__(
-        self, compute: Callable[[list[str]], pa.Array], capacity: int = 1 << 20, max_bytes: int = 48
+        self, compute: Callable[[list[str]], pa.Array], capacity: int = 1 << 19, max_bytes: int = 48
     ) -> None:
         self._compute, self._capacity, self._max_bytes = compute, capacity, max_bytes
         self._known = pa.record_batch({"piece": pa.array([], pa.large_string()), "value": compute([])})

@@ -77,7 +77,7 @@ class _Ruler:
         self._byte_level = tiktoken.Encoding(
             "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_file), special_tokens={}
         )
-        self._cache = PieceCache(self._describe, capacity=1 << 19)
+        self._cache = PieceCache(self._describe)
 
     def measure(self, texts: pa.Array) -> pa.StructArray:
         """The measures of a batch of texts."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from termwatch.llm.corpus import whole_text
 from termwatch.llm.pieces import utf8
 from termwatch.llm.vocabularies import BYTE_BPE_TOKENIZER, LibraryTokenizer, vocabulary_path
-from termwatch.llm.workers import PerWorker, from_texts, ship_package, text_slices
+from termwatch.llm.workers import PerWorker, from_texts, prepare_workers, text_slices
 
 MAX_TABLE_ENTRIES = 1 << 20
 _KEY_BYTES = 16
@@ -90,7 +90,7 @@ def frequent_lengths(docs: DataFrame, tokenizer_file: str = BYTE_BPE_TOKENIZER,
     if not 0 < entries <= MAX_TABLE_ENTRIES:
         raise ValueError(f"entries must be from 1 to {MAX_TABLE_ENTRIES}")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     tokenizer = PerWorker(spark, LibraryTokenizer, vocabulary_path(tokenizer_file))
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:

@@ -23,7 +23,7 @@ from termwatch.llm.corpus import whole_text
 from termwatch.llm.direct_codes import DEFAULT_WIDTHS, DOCUMENT, CodeReader, CodeWriter, check_widths
 from termwatch.llm.pieces import offsets_of
 from termwatch.llm.vocabularies import BYTE_BPE_TOKENIZER, LibraryTokenizer, vocabulary_path
-from termwatch.llm.workers import PerWorker, bounded_slices, ship_package, text_slices
+from termwatch.llm.workers import PerWorker, bounded_slices, prepare_workers, text_slices
 from termwatch.operators.ordered import in_order
 from termwatch.session import materialize, task_count
 from termwatch.sources import filesystem
@@ -50,7 +50,7 @@ def write_token_files(
     check_widths(widths)
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
-    ship_package(spark)
+    prepare_workers(spark)
     tokenizer = PerWorker(spark, LibraryTokenizer, vocabulary_path(tokenizer_file))
     codes_uri = _codes_uri(spark, folder)
 
@@ -88,7 +88,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's ``doc_id``, ``start``, ``n_tokens`` and ``ids``, the last as little-endian 32-bit integers."""
-    ship_package(spark)
+    prepare_workers(spark)
     codes_uri = _codes_uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     """The ``token_id`` at each distinct ``position`` of the corpus; null positions and those outside it get no row."""
     spark = positions.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     codes_uri = _codes_uri(spark, folder)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

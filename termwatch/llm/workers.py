@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import io
 import zipfile
@@ -13,7 +14,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +22,23 @@ from termwatch.llm.corpus import whole_text
 from termwatch.session import new_folder
 from termwatch.sources import filesystem
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 MAX_FILE_BYTES = 64 << 20
-_OBJECTS_PER_WORKER = 2
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 _worker_objects: dict[tuple[str, ...], object] = {}
+_last_users: dict[tuple[str, ...], int] = {}
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on all executors, those that join later included."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on all executors, those that join later included.
+
+    Unless the session has chosen a size, this also limits the Arrow batches that Spark sends to Python. By default
+    they take up to 64 MB per task, both outside the JVM's heap and in the worker.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, str(BATCH_BYTES))
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
         return
@@ -45,7 +53,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 class PerWorker[Built]:
-    """An object that every Python worker builds once from some files and then keeps between tasks.
+    """An object that every Python worker builds once from some files and keeps for as long as its tasks use it.
 
     The files are read where the application starts and broadcast; each may hold ``MAX_FILE_BYTES``.
     """
@@ -61,13 +69,22 @@ class PerWorker[Built]:
 
     def get(self) -> Built:
         """This worker's object."""
+        _last_users[self._key] = TaskContext.get().taskAttemptId()
         if self._key not in _worker_objects:
-            if len(_worker_objects) >= _OBJECTS_PER_WORKER:
-                del _worker_objects[next(iter(_worker_objects))]
+            _release_memory()
             _worker_objects[self._key] = self._build(*self._contents.value)
         return _worker_objects[self._key]
 
 
+def _release_memory() -> None:
+    """Drop the objects that this task has not used, and hand freed memory back. A worker outlives many operators."""
+    for key in list(_worker_objects):
+        if _last_users[key] != TaskContext.get().taskAttemptId():
+            del _worker_objects[key]
+            gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def bounded_slices(sizes: np.ndarray, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut rows into consecutive slices whose ``sizes``, without the last row's, add up to less than ``limit``."""
     firsts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)[1]
@@ -81,12 +98,15 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 def from_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A column that ``compute`` derives from bounded batches of the column ``text``, never given a null."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # With one allocator for Arrow and NumPy, each can reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         for texts in batches:
             for rows in text_slices(texts):
                 yield compute(texts[rows])
+        _release_memory()
 
     # The mark stops Spark from copying the call into a later filter and so running it twice.
     return F.arrow_udf(over_batches, data_type).asNondeterministic()(whole_text())
