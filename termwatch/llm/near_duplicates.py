@@ -85,9 +85,10 @@ def without_near_duplicates(
     fingerprinted = with_fingerprints(docs.select(identity.alias("doc_id"), "text"), shingle_words).drop("text")
     members = _members(materialize(fingerprinted), max_distance, PIVOTS, MAX_CELL_SIZE)
     key, copy = unused_name(), unused_name()
-    keepers = materialize(members.groupBy("component").agg(F.min("lowest_id").alias(key)).select(key))
+    keepers = materialize(members.groupBy("component").agg(F.min("lowest_id").cast("string").alias(key)).select(key))
 
-    copies = docs.withColumn(key, identity)
+    # As text, the key has one type on both sides, so the window and the join share one shuffle of the documents.
+    copies = docs.withColumn(key, identity.cast("string"))
     copies = copies.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
     return copies.where(F.col(copy) == 1).join(keepers, key, "left_semi").drop(key, copy)
 
