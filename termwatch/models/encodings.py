@@ -118,15 +118,21 @@ def value_rows(rows: DataFrame, categories: Sequence[str], texts: Sequence[str],
     return cells.select(*kept, "column_name", F.explode_outer(values).alias("value"))
 
 
-def label_effects(values: DataFrame, averages: DataFrame, groups: Sequence[str], folds: int) -> DataFrame:
-    """How far each value raises the dropout rate above its group's ``average``, shrunk towards 0 if it is rare.
+def label_effects(rows: DataFrame, values: DataFrame, groups: Sequence[str], folds: int) -> DataFrame:
+    """How far each value raises the dropout rate above its group's, shrunk towards 0 if the value is rare.
 
-    ``values`` are value rows with a ``label`` and a ``fold``. Entry ``k`` of the array ``effects`` leaves out
-    the rows of fold ``k``, and so can encode those rows without giving away their labels. Entry ``folds``
-    counts all rows.
+    ``rows`` and their ``values`` have a ``label`` and a ``fold``. Entry ``k`` of the array ``effects`` leaves
+    out the rows of fold ``k``, and so can encode those rows without giving away their labels. Entry
+    ``folds`` counts all rows. A value that every row has gets 0 throughout.
     """
     parts = [f"FILTER (WHERE fold <> {fold})" for fold in range(folds + 1)]
     counts = ", ".join(f"struct(count(*) {part} AS rows, count_if(label = 1) {part} AS dropouts)" for part in parts)
-    counted = values.groupBy(*groups, "column_name", "value").agg(F.expr(f"array({counts})").alias("counts"))
-    effects = f"transform(counts, seen -> (seen.dropouts - average * seen.rows) / (seen.rows + {_SHRINKAGE_ROWS}))"
-    return attach(counted, averages, groups).select(*groups, "column_name", "value", F.expr(effects).alias("effects"))
+    of_values = values.groupBy(*groups, "column_name", "value").agg(F.expr(f"array({counts})").alias("of_value"))
+    of_groups = rows.groupBy(*groups).agg(F.expr(f"array({counts})").alias("of_group"))
+
+    def effect(value: Column, group: Column) -> Column:
+        expected = value["rows"] * group["dropouts"] / F.greatest(group["rows"], F.lit(1))
+        return (value["dropouts"] - expected) / (value["rows"] + _SHRINKAGE_ROWS)
+
+    effects = F.zip_with("of_value", "of_group", effect).alias("effects")
+    return attach(of_values, of_groups, groups).select(*groups, "column_name", "value", effects)

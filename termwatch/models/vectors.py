@@ -135,8 +135,8 @@ class Encoder:
             outcome = F.struct(F.col(settings.label).alias("label"), _own_fold().alias("fold"))
             labelled = train.where(is_labelled(settings.label)).withColumn("_outcome", outcome)
             values = encodings.value_rows(labelled, inputs.categories, inputs.texts, MODEL, "_outcome")
-            averages = labelled.groupBy(MODEL).agg(F.avg(settings.label).alias("average"))
-            encodings.label_effects(values.select("*", "_outcome.*"), averages, [MODEL], _FOLDS).write.parquet(path)
+            rows, values = labelled.select(MODEL, "_outcome.*"), values.select("*", "_outcome.*")
+            encodings.label_effects(rows, values, [MODEL], _FOLDS).write.parquet(path)
         return cls(train.sparkSession, path, inputs)
 
     def encode(self, rows: DataFrame, kept: Sequence[str] = (), out_of_fold: bool = False) -> DataFrame:
