@@ -1,7 +1,7 @@
 """Academic features: exams, credits and grades known inside each observation's window.
 
 Every feature is a sum or a ratio of sums. Results are therefore turned into *tallies* that can be
-added up in any grouping: per instant, per window, or across the batches of a stream.
+added up in any grouping: per window, or across the batches of a stream.
 """
 
 from __future__ import annotations
@@ -46,13 +46,14 @@ _CREDIT_COUNTS = {
 _GRADE_COUNTS = {grade.feature: f"grade = '{grade.text}'" for grade in GRADES}
 _TYPE_COUNTS = {feature: f"test_type = '{text}'" for text, feature in TEST_TYPES.items()}
 _COUNTS = _CREDIT_COUNTS | _GRADE_COUNTS | _TYPE_COUNTS
+# What one result adds to each tally.
 _TALLIES = {
-    **{name: f"count_if({condition})" for name, condition in (_COUNTS | REQUIREMENTS).items()},
-    "exam_points": "sum(as_exam) FILTER (WHERE is_exam)",
+    **{name: f"int({condition})" for name, condition in (_COUNTS | REQUIREMENTS).items()},
+    "exam_points": "as_exam",
     # Decimals subtract exactly. A numeral too large for them is kept apart, so that it cannot blur other windows.
-    "credit_points": "sum(try_cast(as_credit AS decimal(18, 14))) FILTER (WHERE is_credit AND abs(as_credit) < 1000)",
-    "outsized_credit_points": "sum(as_credit) FILTER (WHERE is_credit AND abs(as_credit) >= 1000)",
-    "scored_credits": "count(as_credit) FILTER (WHERE is_credit)",
+    "credit_points": "if(abs(as_credit) < 1000, try_cast(as_credit AS decimal(18, 14)), NULL)",
+    "outsized_credit_points": "if(abs(as_credit) >= 1000, as_credit, NULL)",
+    "scored_credits": "int(as_credit IS NOT NULL)",
 }
 
 _UNLISTED_PREFIX = "unlisted_type_"
@@ -91,11 +92,14 @@ def with_kinds(results: DataFrame) -> DataFrame:
 def window_tallies(targets: DataFrame, assessments: DataFrame, more_types: Sequence[str] = ()) -> DataFrame:
     """The sums behind the features for each distinct window, and a count for each of ``more_types``."""
     grade = F.col("grade")
-    tallies = _TALLIES | {type_feature(text): f"count_if(test_type = {literal(text)})" for text in more_types}
-    results = with_kinds(distinct_results(assessments))
-    scored = results.withColumns({"as_exam": exam_points(grade), "as_credit": credit_points(grade)})
-    per_instant = scored.groupBy("student_id", "period").agg(*expressions(tallies))
-    return sums_in_windows(targets, per_instant, F.col("period"), list(tallies), fact_source=assessments)
+    tallies = _TALLIES | {type_feature(text): f"int(test_type = {literal(text)})" for text in more_types}
+    points = {
+        "as_exam": F.when(F.col("is_exam"), exam_points(grade)),
+        "as_credit": F.when(F.col("is_credit"), credit_points(grade)),
+    }
+    scored = with_kinds(distinct_results(assessments)).withColumns(points)
+    amounts = scored.select("student_id", "period", *expressions(tallies))
+    return sums_in_windows(targets, amounts, F.col("period"), list(tallies), fact_source=assessments)
 
 
 def unlisted_types(assessments: DataFrame) -> list[str]:

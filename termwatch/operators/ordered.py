@@ -61,8 +61,8 @@ def in_order(
     group. The other arguments map a new name to an existing column: its sum over the earlier rows,
     its sum over the group, and its value in the previous or the following row.
 
-    Counting the groups evaluates ``rows`` once more. For an expensive input, materialize it or give
-    ``most_rows``: a cheaper table of the ``keys`` and ``rows``, whose sum per group is at least its size.
+    Counting the groups evaluates ``rows`` once more, or twice if one is large. For an expensive input, materialize
+    it or give ``most_rows``: a cheaper table of the ``keys`` and ``rows``, whose sum per group is at least its size.
     """
     measures = _Measures(
         sum_before={**(sum_before or {}), **({position: "_one"} if position else {})},
@@ -72,13 +72,14 @@ def in_order(
     )
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     counted = rows.select(*keys, F.lit(1).alias("rows")) if most_rows is None else most_rows
-    large = materialize(counted.groupBy(*keys).agg(F.sum("rows").alias("_rows")).where(F.col("_rows") > limit))
+    large = counted.groupBy(*keys).agg(F.sum("rows").alias("_rows")).where(F.col("_rows") > limit)
+    rows_in_large = large.agg(F.sum("_rows")).first()[0]
     rows = rows.withColumn("_one", F.lit(1))
     in_one_task = measures.over(Window.partitionBy(*keys).orderBy(*order))
-    if large.isEmpty():
+    if not rows_in_large:
         return rows.withColumns(in_one_task).drop("_one")
 
-    block_count = math.ceil(large.agg(F.sum("_rows")).first()[0] / limit)
+    large, block_count = materialize(large), math.ceil(rows_in_large / limit)
     blocks = _cut_into_blocks(attach(rows, large, keys, "left_semi"), [*keys, *order], block_count)
     small = attach(rows, large, keys, "left_anti").withColumns(in_one_task)
     return small.unionByName(_across_blocks(blocks, keys, measures)).drop("_one")
