@@ -18,7 +18,8 @@ from termwatch.functions.dates import SECONDS_PER_HOUR, midnight, seconds_betwee
 from termwatch.functions.sql import expressions
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
-from termwatch.operators.point_in_time import WINDOW, assemble_features, interval_join, sums_in_windows
+from termwatch.operators.point_in_time import WINDOW, assemble_features, inside_window, interval_join, sums_in_windows
+from termwatch.session import materialize
 from termwatch.vocabulary import BUILDING_TYPES
 
 COUNT_FEATURES = tuple(kind.count_feature for kind in BUILDING_TYPES)
@@ -64,11 +65,15 @@ def swipe_ticks(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
     )
 
 
-def daily_presence(ticks: DataFrame) -> DataFrame:
-    """Per student and date: swipes and dwell seconds by building type, and how the day began and ended."""
+def _with_dwell(ticks: DataFrame) -> DataFrame:
+    """Add the seconds until the same day's next tick; null for a day's last tick and for those without a moment."""
     moment = F.col("swiped_at")
     day = Window.partitionBy(*STUDENT_DAY).orderBy(moment.asc_nulls_last(), "last_swipe_id")
-    timed = ticks.withColumn("dwell", seconds_between(moment, F.lead(moment).over(day)))
+    return ticks.withColumn("dwell", seconds_between(moment, F.lead(moment).over(day)))
+
+
+def daily_presence(ticks: DataFrame) -> DataFrame:
+    """Per student and date: swipes and dwell seconds by building type, and how the day began and ended."""
     summary = {
         **{name: _sum_where(f"type_code = {code}", "swipe_count") for code, name in enumerate(COUNT_FEATURES)},
         **{name: _sum_where(f"type_code = {code}", "dwell") for code, name in enumerate(DWELL_FEATURES)},
@@ -76,7 +81,7 @@ def daily_presence(ticks: DataFrame) -> DataFrame:
         "last_at": "max(swiped_at)",
         "last_type_code": "max(type_code) FILTER (WHERE swiped_at IS NOT NULL AND dwell IS NULL)",
     }
-    return timed.groupBy(*STUDENT_DAY).agg(*expressions(summary))
+    return _with_dwell(ticks).groupBy(*STUDENT_DAY).agg(*expressions(summary))
 
 
 def features_of_days(targets: DataFrame, days: DataFrame, hostel_in_hours: bool = False) -> DataFrame:
@@ -143,5 +148,36 @@ def dwell_timeline(targets: DataFrame, swipes: DataFrame, identity_map: DataFram
     )
 
 
+def dwell_counts(targets: DataFrame, swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
+    """The ``swipe_count`` of each ``cohort``, ``building_type`` and ``dwell_seconds`` that ``dwell_timeline`` has.
+
+    No timeline is built. A dwell within a day is the same in every window, so it is weighted by the observations
+    that hold the day. A night is weighted by those that hold the morning after it too. All other swipes dwell 0.
+    """
+    ticks = materialize(_with_dwell(swipe_ticks(swipes, identity_map)).drop("last_swipe_id"))
+    by_time = Window.partitionBy("student_id").orderBy(F.asc_nulls_last("first_at"))
+    days = ticks.groupBy(*STUDENT_DAY).agg(F.min("swiped_at").alias("first_at"))
+    days = days.select(*STUDENT_DAY, F.lead("first_at").over(by_time).alias("morning"))
+
+    windows = targets.groupBy("cohort", *WINDOW).count()
+    pairs = interval_join(windows, days, midnight(F.col("swipe_date")))
+    holds_morning = inside_window(midnight(F.col("morning").cast("date")))
+    holders = pairs.groupBy(F.struct("cohort", *STUDENT_DAY, "morning").alias("day")).agg(
+        F.sum("count").alias("with_day"), F.sum(F.when(holds_morning, F.col("count")).otherwise(0)).alias("with_night")
+    )
+
+    dwell, night = F.col("dwell"), seconds_between(F.col("swiped_at"), F.col("morning"))
+    dwelling = F.when(dwell.isNotNull(), F.col("with_day")).when(night.isNotNull(), F.col("with_night")).otherwise(0)
+    shares = F.array(
+        F.struct(F.coalesce(dwell, night).alias("seconds"), dwelling.alias("swipes")),
+        F.struct(F.lit(0).alias("seconds"), (F.col("swipe_count") * F.col("with_day") - dwelling).alias("swipes")),
+    )
+    weighted = ticks.join(holders.select("day.*", "with_day", "with_night"), list(STUDENT_DAY))
+    weighted = weighted.select("cohort", "type_code", F.inline(shares)).where(F.col("swipes") > 0)
+    counts = weighted.groupBy("cohort", "type_code", F.col("seconds").alias("dwell_seconds"))
+    counts = counts.agg(F.sum("swipes").alias("swipe_count"))
+    return counts.withColumn("building_type", type_name(F.col("type_code"))).drop("type_code")
+
+
 def _sum_where(condition: str, amount: str) -> str:
     return f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0)"

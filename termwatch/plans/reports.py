@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.analytics import dropout, presence, results
 from termwatch.features.families import ATTESTATION, build_all
-from termwatch.features.movement import dwell_timeline
+from termwatch.features.movement import dwell_counts
 from termwatch.plans.features import family_table
 from termwatch.session import new_folder
 from termwatch.sources.stored import save
@@ -73,7 +73,7 @@ def approx_building_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme dwell times, which show how much the nights inflate the totals."""
-    return presence.dwell_quantiles(dwell_timeline(*read_each(spark, data_dir, "targets", "swipes", "identity_map")))
+    return presence.dwell_quantiles(dwell_counts(*read_each(spark, data_dir, "targets", "swipes", "identity_map")))
 
 
 def admission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ import pytest
 
 from termwatch.analytics.presence import DWELL_QUANTILES, daily_visitor_sketches, visitors_between
 from termwatch.features.families import FAMILIES
+from termwatch.features.movement import dwell_counts
+from termwatch.operators.point_in_time import SLICE_WINDOWS_SETTING
 from termwatch.plans import quality, reports, sql
 from termwatch.quality.dates import UnreadableDateError, quarantine_unreadable_dates
 from termwatch.sources.schemas import RECORD_SOURCES, SOURCES
 from termwatch.sources.stored import StoredTable
-from termwatch.sources.tables import read_records
-from tests.support import assert_same_rows, raw_table, rows_of, run_sql
+from termwatch.sources.tables import read_each, read_records
+from tests.support import assert_same_rows, raw_table, rows_of, run_sql, session_settings
 
 
 @pytest.fixture(params=["odd_dir", "medium_dir"])
@@ -51,6 +53,14 @@ def test_visitors(spark, data_dir):
         assert_near(row["visitors"], len(set(seen)))
 
 
+def test_dwell_counts_are_those_of_the_timelines(spark, odd_dir):
+    timeline = f"({sql.statement('swipe_dwell_timeline')}) JOIN targets USING (target_id)"
+    columns = "cohort, building_type, dwell_seconds, count(*) AS swipe_count"
+    with session_settings(spark, {SLICE_WINDOWS_SETTING: 12}):
+        counts = dwell_counts(*read_each(spark, odd_dir, "targets", "swipes", "identity_map"))
+        assert_same_rows(counts, run_sql(odd_dir, f"SELECT {columns} FROM {timeline} GROUP BY ALL"))
+
+
 def test_dwell_quantiles(spark, data_dir):
     dwells = defaultdict(list)
     timeline = f"({sql.statement('swipe_dwell_timeline')}) JOIN targets USING (target_id)"
@@ -62,7 +72,7 @@ def test_dwell_quantiles(spark, data_dir):
         values = dwells[row["cohort"], row["building_type"]]
         assert (row["swipe_count"], row["max_seconds"]) == (len(values), max(values))
         for name, share in DWELL_QUANTILES.items():
-            assert_quantile(row[name], values, share, 0.005)
+            assert_quantile(row[name], values, share, 0)
 
 
 def test_feature_deciles(spark, data_dir):
