@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -40,6 +41,12 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
 
 
+def names_descending(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """The names directly under ``parent`` that start with ``prefix``, highest first, from a single listing."""
+    system, pattern = locate(spark, f"{literal_pattern(f'{parent}/{prefix}')}*")
+    return (status.getPath().getName() for status in reversed(system.globStatus(pattern) or ()))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
     system, located = locate(spark, path)

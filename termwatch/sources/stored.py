@@ -9,7 +9,7 @@ the folders that a retention policy may clear.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -57,7 +57,7 @@ class StoredTable:
 
     def last_version(self) -> int | None:
         """The number of the newest write, or None if nothing has been written."""
-        return max((version.number for version in self._versions()), default=None)
+        return next((version.number for version in self._newest_first()), None)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -65,8 +65,7 @@ class StoredTable:
 
     def is_begun(self) -> bool:
         """Whether any write has started, finished or not."""
-        system, pattern = filesystem.locate(self.spark, f"{filesystem.literal_pattern(self.path)}/{_VERSION}=*")
-        return bool(system.globStatus(pattern))
+        return any(filesystem.names_descending(self.spark, self.path, f"{_VERSION}="))
 
     def has(self, version: int) -> bool:
         """Whether the write with this number is done already, as for a batch that is replayed."""
@@ -83,8 +82,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders of earlier writes that readers no longer need."""
-        current = self._current()
-        return [f"{self.path}/{version.folder}" for version in self._versions() if version not in current]
+        oldest_needed = self._current()[0].folder
+        return sorted(f"{self.path}/{each.folder}" for each in self._newest_first() if each.folder < oldest_needed)
 
     def read(self, **options: str) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
@@ -138,6 +137,12 @@ class StoredTable:
             untouched = attach(self.read(), change.select(*self.key), self.key, "left_anti")
             self._write(untouched.unionByName(rows), version, whole=True, note=note)
 
+    def compact(self) -> None:
+        """Rewrite all changes as one version in few files. The rows, the note and ``last_version`` stay."""
+        *earlier, newest = self._current()
+        if earlier:
+            self._write(self.read().hint("rebalance", *self.partition_by), newest.number, whole=True, note=self.note())
+
     def _write(self, rows: DataFrame, number: int, whole: bool, note: Any = None) -> None:
         folder = f"{self.path}/{_VERSION}={number:010d}-{'whole' if whole else 'change'}-{uuid.uuid4().hex[:12]}"
         folders, buckets = list(self.partition_by), None
@@ -160,18 +165,20 @@ class StoredTable:
         last = self.last_version()
         return 0 if last is None else last + 1
 
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for folder in filesystem.folders_holding(self.spark, self.path, _MARKER):
-            number, kind, _ = folder.removeprefix(f"{_VERSION}=").split("-")
-            versions.append(_Version(int(number), kind == "whole", folder))
-        return versions
+    def _newest_first(self) -> Iterator[_Version]:
+        """The finished writes. A folder is opened only when it is asked for, so old ones cost a batch nothing."""
+        for folder in filesystem.names_descending(self.spark, self.path, f"{_VERSION}="):
+            if filesystem.exists(self.spark, f"{self.path}/{folder}/{_MARKER}"):
+                number, kind, _ = folder.removeprefix(f"{_VERSION}=").split("-")
+                yield _Version(int(number), kind == "whole", folder)
 
     def _current(self) -> list[_Version]:
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"no table has been saved under {self.path}")
-        return versions[max(index for index, version in enumerate(versions) if version.whole) :]
+        needed = []
+        for version in self._newest_first():
+            needed.append(version)
+            if version.whole:
+                return needed[::-1]
+        raise FileNotFoundError(f"no table has been saved under {self.path}")
 
     def _marker(self, version: _Version) -> dict[str, Any]:
         return filesystem.read_json(self.spark, f"{self.path}/{version.folder}/{_MARKER}")

@@ -55,6 +55,10 @@ class SwipeIngest(StreamJob):
             lambda: self._quarantined.append(as_logged, batch_id),
         )
 
+    def compact(self) -> None:
+        """Merge the small files that the batches have left, so that reading stays fast. Call it between runs."""
+        together(self.spark, self._accepted.compact, self._quarantined.compact)
+
     def replay(self, corrections: DataFrame) -> None:
         """Correct quarantined swipes and judge them again. Doing so twice changes nothing.
 

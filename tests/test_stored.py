@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termwatch import session
 from termwatch.session import small_table
-from termwatch.sources import stored
+from termwatch.sources import filesystem, stored
 from termwatch.sources.feature_sets import CohortSets
 from termwatch.sources.stored import StoredTable
 from tests.support import assert_same_rows, rows_of
@@ -45,6 +45,28 @@ def test_a_replayed_append_is_ignored(spark, tmp_path):
     assert_same_rows(table.read(), [{"key": "a", "value": 1}, {"key": "a", "value": 2}])
 
 
+def test_compacting_keeps_the_rows_and_still_ignores_a_replay(spark, tmp_path):
+    table, rows = StoredTable(spark, str(tmp_path), partition_by=["key"]), [("a", 1), ("a", 1), (None, 2)]
+    for version in range(3):
+        table.append(pairs(spark, rows), version)
+    for _ in range(2):
+        table.compact()
+        table.append(pairs(spark, rows), 2)
+        assert (table.last_version(), len(table.superseded()), len(table.read().inputFiles())) == (2, 3, 2)
+    table.append(pairs(spark, [("b", 3)]), 3)
+    assert_same_rows(table.read(), pairs(spark, [*rows * 3, ("b", 3)]))
+
+
+def test_an_append_opens_no_more_folders_as_the_table_ages(spark, tmp_path, monkeypatch):
+    table, looks = StoredTable(spark, str(tmp_path)), []
+    monkeypatch.setattr(filesystem, "exists", Mock(wraps=filesystem.exists))
+    for version in range(6):
+        filesystem.exists.reset_mock()
+        table.append(pairs(spark, [("a", version)]), version)
+        looks.append(filesystem.exists.call_count)
+    assert looks[1] == looks[-1] > 0
+
+
 def test_upserts_and_removals_survive_a_rewrite(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "_CHANGES_PER_REWRITE", 3)
     table, expected = StoredTable(spark, str(tmp_path), key=["key"]), {}

@@ -92,6 +92,7 @@ def test_a_quarantined_swipe_keeps_its_text_and_is_accepted_once_when_corrected(
         job.replay(small_table(spark, dates, "swipe_id long, swipe_date string"))
         assert stores() == ([(1, moment), (2, moment)], [(3, "2023-03-01", "unmapped")])
     deliver(job, inbox, "swipes", [swipe(4)])
+    job.compact()
     job.replay(small_table(spark, [(3, "a")], "swipe_id long, guid string"))
     assert stores() == ([(number, moment) for number in (1, 2, 3, 4)], [])
     assert {row["guid"] for row in rows_of(job.quarantine_history())} == {"A", "B"}
