@@ -20,7 +20,7 @@ from termwatch.llm.sharding import Topology, with_placement, with_slots
 from termwatch.llm.token_counts import frequent_lengths, with_token_counts
 from termwatch.llm.token_files import read_token_files, write_token_files
 from termwatch.llm.toxicity import fit_lexicon, with_toxicity
-from termwatch.session import new_folder
+from termwatch.session import materialize, new_folder
 
 END_OF_DOCUMENT_ID = 2
 SHARDS = 16
@@ -62,7 +62,8 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     topology = Topology.even(SHARDS)
     size = F.octet_length(whole_text()).cast("long") + 1
     described = _texts(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(whole_text()).alias("text_crc32"))
-    return with_placement(with_slots(described, topology), topology.grown(), output="grown").select(
+    slotted = with_slots(materialize(described), topology, identity=described.columns)
+    return with_placement(slotted, topology.grown(), output="grown").select(
         *described.columns,
         F.lit("key").alias("law"),
         "place.shard",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -111,15 +111,22 @@ def with_placement(docs: DataFrame, topology: Topology, key: str = "doc_id", out
     return descended.withColumn(output, place).drop(region, rack, shard)
 
 
-def with_slots(docs: DataFrame, topology: Topology, key: str = "doc_id", output: str = "place") -> DataFrame:
+def with_slots(
+    docs: DataFrame,
+    topology: Topology,
+    key: str = "doc_id",
+    output: str = "place",
+    identity: Sequence[str] = ("doc_id",),
+) -> DataFrame:
     """As ``with_placement``, with a ``slot`` in the struct that numbers each shard's rows from 0 without gaps.
 
-    The order is a repeatable shuffle by ``doc_id``; rows of one id, or without one, get neighbouring slots. No
-    task orders a whole shard: each is cut into buckets by a hash of the id, and a bucket's slots follow those of
-    the buckets before it. There are at most ``MAX_SHARDS`` buckets in all, which bounds the broadcast offsets.
+    The order is a repeatable shuffle by the ``identity`` columns; rows that are equal in them, nulls included, get
+    neighbouring slots. Where ids can be null or repeated, add a column that tells such rows apart. No task orders
+    a whole shard: each is cut into buckets by a hash of the identity, and a bucket's slots follow those of the
+    buckets before it. There are at most ``MAX_SHARDS`` buckets in all, which bounds the broadcast offsets.
     """
     place, shard, bucket, offset = unused_name(), unused_name(), unused_name(), unused_name()
-    shuffled = F.xxhash64(F.lit("slot"), "doc_id")
+    shuffled = F.xxhash64(F.lit("slot"), *identity)
     bucketed = with_placement(docs, topology, key, place).withColumns(
         {shard: F.col(place)["shard"], bucket: F.pmod(shuffled, F.lit(MAX_SHARDS // len(topology.shards)))}
     )
@@ -127,7 +134,7 @@ def with_slots(docs: DataFrame, topology: Topology, key: str = "doc_id", output:
     rows_before = F.sum("count").over(Window.partitionBy(shard).orderBy(bucket)) - F.col("count")
     offsets = sizes.select(shard, bucket, rows_before.alias(offset))
 
-    in_bucket = F.row_number().over(Window.partitionBy(shard, bucket).orderBy(shuffled, "doc_id")) - 1
+    in_bucket = F.row_number().over(Window.partitionBy(shard, bucket).orderBy(shuffled, *identity)) - 1
     slotted = bucketed.join(F.broadcast(offsets), [shard, bucket], "left")
     slotted = slotted.withColumn(output, F.col(place).withField("slot", F.col(offset) + in_bucket))
     return slotted.drop(place, shard, bucket, offset)

@@ -78,6 +78,14 @@ def test_a_hot_key_is_numbered_by_many_tasks_and_always_alike(spark):
     assert_gapless(row["place"] for row in first.values())
 
 
+def test_rows_without_an_id_are_spread_over_their_shard_and_always_alike(spark):
+    docs = spark.range(3_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), "id")
+    slotted = (with_slots(docs.repartition(parts), Topology.even(1), identity=docs.columns) for parts in (1, 5))
+    first, second = ({row["id"]: row["place"]["slot"] for row in rows_of(rows)} for rows in slotted)
+    assert first == second and sorted(first.values()) == list(range(3_000))
+    assert {slot // 300 for number, slot in first.items() if number % 3 == 0} == set(range(10))
+
+
 def test_impossible_topologies_are_refused():
     for shards in ([], [Shard(0, "a", "b", 0)], [Shard(0, "a", "b", -1)], [Shard(0, "a", "b"), Shard(0, "a", "c")]):
         with pytest.raises(ValueError):
