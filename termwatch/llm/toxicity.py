@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from termwatch.llm.corpus import bounded_sample, known_labels, unused_name, whole_text
 from termwatch.llm.lexicon import STEM_MARK, Matcher, folded_words
-from termwatch.llm.pieces import strings
+from termwatch.llm.pieces import pair_hashes, spaced_words, strings, word_hashes
 from termwatch.llm.workers import from_texts
 from termwatch.session import materialize
 
@@ -65,8 +66,12 @@ _PADDINGS = (20, 60, 200)
 _STEM_LENGTHS = range(4, 9)
 _LONGEST_TERM = 40
 _MIN_DOCUMENTS = 2
+# In nats. Chance gives so much evidence to fewer than one in 20,000 harmless terms.
+_CONCLUSIVE_EVIDENCE = 10
 # While learning, a term counts at most this often per document, so that one repetitive text cannot decide.
 _MAX_USES = 5
+_SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 32
 _HITS = "n_words long, n_hits long, weight double, terms array<string>"
 _HIT_FIELDS = {"n_words": pa.int64(), "n_hits": pa.int64(), "weight": pa.float64(), "terms": pa.list_(pa.string())}
 
@@ -87,6 +92,11 @@ class Lexicon:
             raise ValueError("weights, padding and threshold must be positive")
 
 
+class _Candidate(NamedTuple):
+    weight: float
+    is_proven: bool
+
+
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, output: str = "toxicity") -> DataFrame:
     """Add a struct of ``score``, ``is_toxic``, ``n_words``, ``n_hits``, their ``weight`` and the sorted ``terms``.
 
@@ -124,25 +134,49 @@ def fit_lexicon(
 ) -> Lexicon:
     """Extend ``start`` by the words and stems that mark the documents with ``labels.toxic`` 1, and set its threshold.
 
-    It learns from a repeatable sample of at most ``max_labelled`` labelled documents, in which equal texts count
-    once. Candidates are the ``max_candidates`` commonest terms that have at least ``min_precision`` of their
-    uses in toxic documents, and a term's weight is that share, smoothed. Null labels are ignored, and without a
-    toxic example the result is ``start``.
+    It learns from a repeatable sample of at most ``max_labelled`` labelled documents, in which copies and near
+    copies of a text count once. Candidates are the ``max_candidates`` commonest terms that have at least
+    ``min_precision`` of their uses in toxic documents, and a term's weight is that share, smoothed. Null labels are
+    ignored, and without a toxic example the result is ``start``.
     """
     chosen = bounded_sample(known_labels(labels, "toxic"), max_labelled)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     one_per_id = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     sample = one_per_id.groupBy("text").agg(F.max("label").alias("label"))
-    sample = materialize(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism))
+    sample = _originals(materialize(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)))
 
     candidates = _candidates(sample, max_candidates, min_precision)
     terms = _covering_terms(sample.where(F.col("label") == 1), candidates, start.exceptions)
-    lexicon = replace(start, weights={**start.weights, **{term: candidates[term] for term in terms}})
+    lexicon = replace(start, weights={**start.weights, **{term: candidates[term].weight for term in terms}})
 
     scored = with_toxicity(sample, lexicon).select("toxicity.weight", "toxicity.n_words", "label")
     return _with_best_threshold(lexicon, scored.where(F.col("weight") > 0).collect())
 
 
+def _originals(sample: DataFrame) -> DataFrame:
+    """The texts of a bounded sample that are the first of their label to hold at least half of their shingles.
+
+    Without this, every word of a toxic text with many edited copies would look like abuse.
+    """
+    keyed = sample.withColumn("key", F.xxhash64("text"))
+    sketched = keyed.select("key", "label", from_texts(sample.sparkSession, _sketches, "array<long>").alias("sketch"))
+    holder = F.struct("key", F.size("sketch").alias("shingles")).alias("holder")
+    shingles = sketched.select("label", holder, F.explode("sketch").alias("shingle"))
+    firsts = shingles.groupBy("label", "shingle").agg(F.min("holder").alias("holder")).groupBy("holder").count()
+    mostly_new = materialize(firsts.where(2 * F.col("count") >= F.col("holder.shingles")).select("holder.key"))
+    return keyed.join(F.broadcast(mostly_new), "key", "left_semi").drop("key")
+
+
+def _sketches(texts: pa.Array) -> pa.ListArray:
+    """Per text, the lowest hashes of its shingles: a sample of them that near copies draw alike."""
+    words, sketches = spaced_words(texts), []
+    for hashes in np.split(word_hashes(strings(words.distinct))[words.codes], words.bounds[1:-1]):
+        for _ in range(min(_SHINGLE_WORDS, len(hashes)) - 1):
+            hashes = pair_hashes(hashes)
+        sketches.append(np.unique(hashes)[:_SKETCH_SHINGLES].view(np.int64))
+    return pa.array(sketches, pa.list_(pa.int64()))
+
+
 def _term_uses(texts: pa.Array) -> pa.MapArray:
     """Per text, how often it uses each word and each stem."""
     rows = []
@@ -153,51 +187,73 @@ def _term_uses(texts: pa.Array) -> pa.MapArray:
     return pa.array(rows, pa.map_(pa.string(), pa.int32()))
 
 
-def _candidates(sample: DataFrame, limit: int, min_precision: float) -> dict[str, float]:
-    """The weight of each term that may enter the lexicon."""
+def _candidates(sample: DataFrame, limit: int, min_precision: float) -> dict[str, _Candidate]:
+    """The terms that may enter the lexicon."""
     terms = sample.select("label", from_texts(sample.sparkSession, _term_uses, "map<string, int>").alias("terms"))
     label, uses = F.col("label"), F.least("uses", F.lit(_MAX_USES))
     counts = terms.select(label, F.explode("terms").alias("term", "uses")).groupBy("term")
-    counts = counts.agg(F.sum(label).alias("documents"), F.sum(label * uses).alias("toxic"), F.sum(uses).alias("all"))
-    telling = counts.where((F.col("documents") >= _MIN_DOCUMENTS) & (F.col("toxic") >= min_precision * F.col("all")))
-    commonest = telling.orderBy(F.desc("toxic"), "term").limit(limit)
-    return dict(commonest.select("term", F.col("toxic") / (F.col("all") + _MAX_USES)).collect())
-
-
-def _covering_terms(toxic_docs: DataFrame, candidates: Mapping[str, float], exceptions: Sequence[str]) -> list[str]:
+    counts = counts.agg(
+        F.sum(label * uses).alias("toxic_uses"),
+        F.sum(uses).alias("uses"),
+        F.sum(label).alias("toxic_documents"),
+        F.count("*").alias("documents"),
+    )
+    is_telling = (F.col("toxic_documents") >= _MIN_DOCUMENTS) & (F.col("toxic_uses") >= min_precision * F.col("uses"))
+    commonest = counts.where(is_telling).orderBy(F.desc("toxic_uses"), "term").limit(limit)
+    base_rate = sample.agg(F.avg(label)).first()[0]
+    return {
+        row.term: _Candidate(
+            weight=row.toxic_uses / (row.uses + _MAX_USES),
+            is_proven=_evidence(row.toxic_documents, row.documents, base_rate) >= _CONCLUSIVE_EVIDENCE,
+        )
+        for row in commonest.collect()
+    }
+
+
+def _evidence(toxic: int, documents: int, base_rate: float) -> float:
+    """The log-likelihood ratio that the ``documents`` with a term are toxic more often than at the ``base_rate``."""
+    if toxic <= base_rate * documents:
+        return 0.0
+    outcomes = ((toxic, base_rate), (documents - toxic, 1 - base_rate))
+    return sum(found * math.log(found / (rate * documents)) for found, rate in outcomes if found)
+
+
+def _covering_terms(toxic: DataFrame, candidates: Mapping[str, _Candidate], exceptions: Sequence[str]) -> list[str]:
     terms = sorted(candidates)
     numbers = {term: number for number, term in enumerate(terms)}
-    matcher = Matcher(candidates, exceptions)
+    matcher = Matcher({term: candidates[term].weight for term in terms}, exceptions)
 
     def count_uses(texts: pa.Array) -> pa.Array:
         found = ([numbers[term] for _, term in matcher.occurrences(folded_words(text))] for text in strings(texts))
         counts = (np.bincount(np.array(some, int), minlength=len(terms)).clip(max=_MAX_USES) for some in found)
         return pa.array([some.astype(np.uint8).tobytes() for some in counts], pa.binary())
 
-    rows = toxic_docs.select(from_texts(toxic_docs.sparkSession, count_uses, "binary")).collect()
+    rows = toxic.select(from_texts(toxic.sparkSession, count_uses, "binary")).collect()
     uses = np.frombuffer(b"".join(row[0] for row in rows), np.uint8).reshape(len(rows), len(terms))
-    return _cover(terms, np.array([candidates[term] for term in terms]), uses)
+    return _cover(terms, [candidates[term] for term in terms], uses)
 
 
-def _cover(terms: Sequence[str], weights: np.ndarray, uses: np.ndarray) -> list[str]:
+def _cover(terms: Sequence[str], candidates: Sequence[_Candidate], uses: np.ndarray) -> list[str]:
     """Pick, one by one, the term that explains most, given the ``uses`` of each term by each toxic document.
 
     A document's worth halves with every picked term that it holds, and a term needs documents worth two whole
-    ones. The rare but innocent words of a much copied toxic document therefore stay out: the terms that it shares
-    with other toxic documents come first. Of equally good terms the most specific wins.
+    ones. Rare words that a few toxic documents share by chance therefore stay out. A proven term needs no such
+    worth, since a new document may hold it alone. Of equally good terms the most specific wins.
     """
-    worth = np.ones(len(uses))
+    weights = np.array([candidate.weight for candidate in candidates])
+    is_proven = np.array([candidate.is_proven for candidate in candidates], bool)
+    worth, is_open = np.ones(len(uses)), np.ones(len(terms), bool)
     documents, explained = np.count_nonzero(uses, axis=0).astype(float), uses.sum(axis=0, dtype=float)
     specificity = [len(term) - 1.5 * term.endswith(STEM_MARK) for term in terms]
     picked: list[str] = []
-    while (is_eligible := documents >= _MIN_DOCUMENTS).any():
+    while (is_eligible := is_open & (is_proven | (documents >= _MIN_DOCUMENTS))).any():
         best = np.lexsort((specificity, weights * explained, is_eligible))[-1]
         picked.append(terms[best])
         for document in np.flatnonzero(uses[:, best]):
             worth[document] /= 2
             documents -= worth[document] * (uses[document] > 0)
             explained -= worth[document] * uses[document]
-        documents[[_overlap(terms[best], term) for term in terms]] = 0
+        is_open[[_overlap(terms[best], term) for term in terms]] = False
     return picked
 
 

@@ -90,6 +90,27 @@ def test_stems_are_learnt_and_the_words_of_a_much_copied_text_are_not(spark):
     assert list(by_id(without_toxic(unseen, lexicon))) == [2]
 
 
+def test_edited_copies_of_one_toxic_text_teach_none_of_its_harmless_words(spark):
+    hobby = " ".join(f"{letter}quux" for letter in "abcdefghjkmnop")
+    labelled = [(prose(n), 0) for n in range(400)] + [(f"{prose(n)} zorg zorg", 1) for n in range(400, 420)]
+    labelled += [(f"{prose(999)} {hobby} zorg zorg {prose(n, 2)}", 1) for n in range(210)]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(labelled)])
+    labels = small_table(spark, [(n, label) for n, (_, label) in enumerate(labelled)], "doc_id long, toxic int")
+    lexicon = fit_lexicon(docs, labels)
+
+    assert lexicon.weights.keys() - Lexicon().weights.keys() == {"zorg"}
+    unseen = documents(spark, [(1, f"{prose(500)} {hobby}"), (2, labelled[-1][0])])
+    assert list(by_id(without_toxic(unseen, lexicon))) == [1]
+
+
+def test_insults_that_were_only_seen_together_are_each_learnt(spark):
+    insults = ["zorg", "snarg", "fnord", "gronk", "plugh", "xyzzy"]
+    labelled = [(prose(n), 0) for n in range(90)] + [(" ".join([prose(n), *insults]), 1) for n in range(90, 98)]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(labelled)])
+    labels = small_table(spark, [(n, label) for n, (_, label) in enumerate(labelled)], "doc_id long, toxic int")
+    assert fit_lexicon(docs, labels).weights.keys() - Lexicon().weights.keys() == set(insults)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0)]])
 def test_without_a_toxic_example_nothing_is_learnt(spark, rows):
     labels = small_table(spark, rows, "doc_id long, toxic int")
