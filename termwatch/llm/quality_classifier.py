@@ -12,6 +12,7 @@ bounded size and is fitted inside one task.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.llm.corpus import bounded_sample, known_labels, nested_literal, sigmoid
+from termwatch.llm.corpus import bounded_sample, known_labels, nested_literal, sigmoid, unused_name
 from termwatch.llm.logistic import LinearModel, fit_calibrated
 from termwatch.llm.pieces import Pieces, spaced_words, strings, utf8, word_hashes
 from termwatch.llm.workers import from_texts
@@ -67,6 +68,27 @@ class CoTraining:
     regularisation: float = 0.01
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """A calibrated classifier per view, and the columns that the metadata view reads."""
+
+    classifiers: Mapping[str, LinearModel]
+    metadata_columns: Sequence[str]
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
+    """Co-train as ``score_quality`` does, and keep the model for documents that arrive later."""
+    return _fit_views(materialize(document_views(docs, settings.metadata_columns)), labels, settings)
+
+
+def with_quality_scores(docs: DataFrame, model: QualityModel, output: str = "quality") -> DataFrame:
+    """Add a struct of the three scores of ``score_quality``. Nothing is shuffled, so ``docs`` may be a stream."""
+    seen = _with_both_views(docs, model.metadata_columns, output)
+    log_odds = (_log_odds(F.col(output)[view], view, model.classifiers[view]).alias(view) for view in VIEWS)
+    judged = seen.withColumn(output, F.struct(*log_odds))
+    return judged.withColumn(output, F.struct(*_scores(*(F.col(output)[view] for view in VIEWS), model)))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
     """Per input row, its ``doc_id`` and the probability that ``labels.quality`` is 1 for it.
 
@@ -76,6 +98,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     is one half without any. Columns other than the id, the text and the metadata columns are ignored.
     """
     views = materialize(document_views(docs, settings.metadata_columns))
+    model = _fit_views(views, labels, settings)
+    return _judged(views, model.classifiers).select("doc_id", *_scores(*map(F.col, VIEWS), model))
+
+
+def _scores(content: Column, metadata: Column, model: QualityModel) -> list[Column]:
+    """The combined and the single scores, from the log odds of the views."""
+    return [
+        # Both views' log odds hold the prior, which must count only once.
+        sigmoid(content + metadata - model.classifiers["content"].prior).alias("score"),
+        sigmoid(content).alias("content_score"),
+        sigmoid(metadata).alias("metadata_score"),
+    ]
+
+
+def _fit_views(views: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
     known = materialize(known_labels(labels, "quality"))
     is_held_back = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0
     chosen = bounded_sample(known, settings.max_labelled).withColumn("is_held_back", is_held_back)
@@ -83,18 +120,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     sizes = dict(labelled.where(~F.col("is_held_back")).groupBy("label").count().collect())
     if len(sizes) < 2:
         ones, total = labelled.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-        names = ("score", *(f"{view}_score" for view in VIEWS))
-        return views.select("doc_id", *(F.lit((ones + 1) / (total + 2)).alias(name) for name in names))
-
-    models = _co_train(views, known, labelled, sizes, settings)
-    content, metadata = map(F.col, VIEWS)
-    return _log_odds(views, models).select(
-        "doc_id",
-        # Both views' log odds hold the prior, which must count only once.
-        sigmoid(content + metadata - models["content"].prior).alias("score"),
-        sigmoid(content).alias("content_score"),
-        sigmoid(metadata).alias("metadata_score"),
-    )
+        prior = math.log((ones + 1) / (total - ones + 1))
+        return QualityModel(dict.fromkeys(VIEWS, LinearModel(prior, prior, [])), settings.metadata_columns)
+    return QualityModel(_co_train(views, known, labelled, sizes, settings), settings.metadata_columns)
 
 
 def _co_train(
@@ -103,7 +131,7 @@ def _co_train(
     """Fit a model per view on ``labelled``, then let them label for each other the documents not in ``known``."""
     models = {view: _fit(labelled, view, settings) for view in VIEWS}
     for exchange in range(1, settings.exchanges + 1):
-        judged = _log_odds(views.where(F.col("doc_id").isNotNull()), models)
+        judged = _judged(views.where(F.col("doc_id").isNotNull()), models)
         votes = judged.select("doc_id", *(_vote(view, settings.confidence) for view in VIEWS))
         votes = materialize(votes.join(known, "doc_id", "left_anti"))
         # The labels keep their proportions, or the class that is easier to be sure of would take over.
@@ -119,21 +147,22 @@ def _co_train(
 
 def document_views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
     """Per row, its ``doc_id``, its ``content`` as 128 small numbers and its ``metadata`` as hashed facts."""
+    return _with_both_views(docs, metadata_columns, "views").select("doc_id", "views.*")
+
+
+def _with_both_views(docs: DataFrame, metadata_columns: Sequence[str], output: str) -> DataFrame:
+    page = unused_name()
     data_type = "content array<tinyint>, " + ", ".join(f"{name} double" for name in _LAYOUT_BINS)
     declared = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in metadata_columns]
-    described = docs.select(
-        "doc_id",
-        F.array(*declared).cast("array<string>").alias("declared"),
-        from_texts(docs.sparkSession, _describe, data_type).alias("page"),
-    )
+    described = docs.withColumn(page, from_texts(docs.sparkSession, _describe, data_type))
     layout = [
-        F.concat(F.lit(f"{name}/{coarseness}:"), F.floor(F.log2(F.col("page")[name] + 1) * bins / coarseness))
+        F.concat(F.lit(f"{name}/{coarseness}:"), F.floor(F.log2(F.col(page)[name] + 1) * bins / coarseness))
         for name, bins in _LAYOUT_BINS.items()
         for coarseness in (1, 2, 4)
     ]
-    facts = F.concat("declared", F.array(*layout))
-    slots = F.transform(facts, lambda fact: F.pmod(F.hash(fact), F.lit(_METADATA_SLOTS)))
-    return described.select("doc_id", "page.content", F.array_distinct(slots).alias("metadata"))
+    slots = F.transform(F.array(*declared, *layout), lambda fact: F.pmod(F.hash(fact), F.lit(_METADATA_SLOTS)))
+    views = F.struct(F.col(page)["content"].alias("content"), F.array_distinct(slots).alias("metadata"))
+    return described.withColumn(output, views).drop(page)
 
 
 def _describe(texts: pa.Array) -> pa.StructArray:
@@ -194,15 +223,20 @@ def _fit(rows: DataFrame, view: str, settings: CoTraining) -> LinearModel:
     return LinearModel(*fitted)
 
 
-def _log_odds(views: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+def _judged(views: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Replace each view by the log odds that its model gives."""
-    weights = {view: nested_literal(model.weights, "array<double>") for view, model in models.items()}
-    terms = {
-        "content": F.zip_with("content", weights["content"], lambda value, weight: value * weight),
-        "metadata": F.transform("metadata", lambda slot: weights["metadata"][slot]),
-    }
-    sums = {view: F.aggregate(terms[view], F.lit(models[view].intercept), lambda a, b: a + b) for view in VIEWS}
-    return views.withColumns(sums)
+    return views.withColumns({view: _log_odds(F.col(view), view, models[view]) for view in VIEWS})
+
+
+def _log_odds(features: Column, view: str, model: LinearModel) -> Column:
+    if not model.weights:
+        return F.lit(model.intercept)
+    weights = nested_literal(model.weights, "array<double>")
+    if view == "content":
+        terms = F.zip_with(features, weights, lambda value, weight: value * weight)
+    else:
+        terms = F.transform(features, lambda slot: weights[slot])
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
 
 
 def _vote(view: str, confidence: float) -> Column:

@@ -10,10 +10,10 @@ import pytest
 from termwatch.llm import jobs
 from termwatch.llm.calibration import calibrate
 from termwatch.llm.logistic import fit_calibrated
-from termwatch.llm.quality_classifier import CoTraining, score_quality
+from termwatch.llm.quality_classifier import CoTraining, fit_quality_model, score_quality, with_quality_scores
 from termwatch.session import small_table
-from tests.llm.support import by_id, documents, odd_rows, prose, table_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.llm.support import added_column, by_id, documents, odd_rows, prose, table_rows, with_clashing_columns
+from tests.support import assert_same_rows, rows_of
 
 QUICK = CoTraining(metadata_columns=("source",), exchanges=1, confidence=0.9)
 
@@ -52,6 +52,24 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert all(after[n]["score"] < 0.5 for n in range(300, 400))
 
 
+def test_a_kept_model_scores_a_table_and_a_stream_as_the_fit_does(spark, tmp_path):
+    texts = [(n, prose(n).upper() if n % 2 else prose(n)) for n in range(100, 160)] + odd_rows()
+    docs = with_clashing_columns(documents(spark, texts))
+    known = labels(spark, [(n, 1 - n % 2) for n in range(100, 150)])
+    settings = CoTraining(metadata_columns=("page",), exchanges=0)
+    model, expected = fit_quality_model(docs, known, settings), rows_of(score_quality(docs, known, settings))
+
+    scored = with_quality_scores(docs, model)
+    added_column(docs, scored, "quality")
+    assert_same_rows(scored.select("doc_id", "quality.*"), expected)
+
+    docs.write.parquet(f"{tmp_path}/new")
+    arriving = with_quality_scores(spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/new"), model)
+    writer = arriving.select("doc_id", "quality.*").writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/scored", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scored"), expected)
+
+
 @pytest.mark.parametrize(("known", "expected"), [([], 0.5), ([(0, 1), (1, 1), (2, None), (77, 0)], 0.75)])
 def test_without_both_labels_every_score_is_the_prior(spark, known, expected):
     scores = score_quality(documents(spark, odd_rows()), labels(spark, known), CoTraining(metadata_columns=()))
