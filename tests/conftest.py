@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 
 def sample_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -44,6 +44,11 @@ def medium_dir():
     return sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())

@@ -12,9 +12,9 @@ from tests.support import roc_auc, rows_of, run_sql, session_settings
 
 @pytest.fixture
 def run(spark, medium_dir):
-    def run_job(job, columns, *key):
+    def run_job(job, columns, *key, data_dir=medium_dir):
         with session_settings(spark, {modelling.ROUNDS_SETTING: 5}):
-            result = job(spark, medium_dir)
+            result = job(spark, data_dir)
         assert ", ".join(map(" ".join, result.dtypes)) == " ".join(columns.split())
         rows = rows_of(result)
         assert len({tuple(row[name] for name in key) for row in rows}) == len(rows) > 0
@@ -75,17 +75,18 @@ def test_importance_ranks_all_37_inputs(run):
     assert Counter(row["importance_rank"] for row in rows) == dict.fromkeys(range(1, 38), len(cohorts))
 
 
-def test_the_evaluation_covers_every_family(run, medium_dir):
+def test_the_evaluation_covers_every_family(run, large_dir):
+    # In the smaller samples a cohort's test set may hold two dropouts, which leaves its AUC to chance.
     columns = """
         family string, cohort string, test_rows bigint, true_positives bigint, false_positives bigint,
         true_negatives bigint, false_negatives bigint, accuracy double, balanced_accuracy double, auc double,
         logloss double
     """
-    rows = run(stages.holdout_evaluation, columns, "family", "cohort")
+    rows = run(stages.holdout_evaluation, columns, "family", "cohort", data_dir=large_dir)
     for family in ("attestation", "movement", "static"):
-        own, sizes = [row for row in rows if row["family"] == family], cohort_sizes(medium_dir, family)
+        own, sizes = [row for row in rows if row["family"] == family], cohort_sizes(large_dir, family)
         assert [row["test_rows"] for row in own] == [math.ceil(sizes[row["cohort"]] / 5) for row in own]
-        assert sum(row["auc"] for row in own) / len(own) >= 0.6
+        assert min(row["auc"] for row in own) >= 0.6
 
 
 def test_streamed_scores_cover_all_rows_and_equal_the_batch(run, medium_dir):
