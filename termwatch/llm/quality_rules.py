@@ -3,12 +3,13 @@
 Public vocabularies were fitted to ordinary prose. Shouting, markup, symbol noise and garbled encodings fall apart
 into short tokens and raw bytes under them, and repetition shows as a low token entropy. What is normal depends on
 the language, so a document is held against a *band*: that of its language and script, set around the corpus's own
-medians, or a wide fixed band of its script where the corpus has too few such documents.
+medians. A median of few texts may be a poor text's, so each band starts as the wide fixed band of its script and
+moves towards the medians with every further text, by one rule for corpora of all sizes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, fields
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,10 @@ from termwatch.session import materialize
 
 # Entropy grows with length, but ever more slowly once a text has about this many tokens.
 _ENTROPY_HORIZON = 256
+# A length class is the number of binary digits of a word count, and a Spark string has fewer than 2 ** 31 bytes.
+_LENGTH_CLASSES = 31
+# What a length class says about another falls by this factor with each doubling between them.
+_WEIGHT_PER_DOUBLING = 0.25
 
 
 @dataclass(frozen=True)
@@ -53,14 +58,18 @@ _BAND = "struct<" + ", ".join(f"{limit.name} double" for limit in fields(Band))
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules, the vocabularies, and how far a document may lie from medians of ``min_documents`` or more."""
+    """The base rules, the vocabularies, and how far a document may lie from the medians.
+
+    A median of ``n`` texts has the weight ``1 - median_doubt ** (n - 1)``, so no text is its own norm. If a fifth of
+    all texts are poor, the chance that they hold the median falls by about the default factor with each text.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     piece_model: str = BYTE_FALLBACK_MODEL
     rank_file: str = MULTILINGUAL_RANKS
     script_bands: Mapping[str, Band] = field(default_factory=SCRIPT_BANDS.copy)
-    min_documents: int = 20
+    median_doubt: float = 0.8
     chars_per_token_ratios: tuple[float, float] = (0.86, 2.0)
     fallback_share_margin: float = 0.15
     entropy_ratio: float = 0.93
@@ -89,11 +98,9 @@ def with_quality_verdict(
     measured = materialize(measured.withColumns({output: _with_ratios(measures, rules), group: grouping}))
 
     bands = language_bands(measured.select(F.col(group).alias("language"), measures.alias("measures")), rules)
-    script_bands = {script: asdict(limits) for script, limits in rules.script_bands.items()}
-    of_script = F.try_element_at(nested_literal(script_bands, f"map<string, {_BAND}>"), measures["script"])
     of_length = F.try_element_at(F.col(band)["min_entropy_share"], _length_class(measures["n_words"]))
-    of_language = F.col(band).withField("min_entropy_share", F.coalesce(of_length, of_script["min_entropy_share"]))
-    faults = _faults(measures, F.coalesce(of_language, of_script))
+    of_language = F.col(band).withField("min_entropy_share", of_length)
+    faults = _faults(measures, F.coalesce(of_language, _script_band(measures["script"], rules)))
     verdict = measures.withField("faults", faults).withField("kept", ~measures["base_failed"] & (F.size(faults) == 0))
     banded = attach(measured, materialize(bands.toDF(group, band)), [group], "left")
     return banded.withColumn(output, verdict.dropFields("min_hash")).drop(group, band)
@@ -106,10 +113,10 @@ def without_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def language_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``band`` of each ``language`` with enough documents, from the ``measures`` of all that pass the base rules.
+    """The ``band`` of each ``language``, from the ``measures`` of all its texts that pass the base rules.
 
     Texts with the same ``min_hash`` count as one, so that a much copied text cannot become its language's norm.
-    Entropy depends on length, so its limit is a map with an entry per doubling of the number of words. The medians
+    Entropy depends on length, so its limit is an array with an entry per doubling of the number of words. The medians
     are exact to two decimals, which bounds what is gathered for a language of any size.
     """
     ratios = ("chars_per_token", "fallback_share", "entropy_share")
@@ -118,19 +125,51 @@ def language_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     originals = passing.groupBy("language", "min_hash").agg(F.min(described).alias("text")).select("language", "text.*")
 
     def medians(*keys: str) -> DataFrame:
-        grouped = originals.groupBy(*keys).agg(F.count("*").alias("texts"), *(F.median(n).alias(n) for n in ratios))
-        return grouped.where(F.col("texts") >= rules.min_documents)
+        trust = 1 - F.pow(F.lit(rules.median_doubt), F.count("*") - 1)
+        return originals.groupBy(*keys).agg(trust.alias("trust"), *(F.median(n).alias(n) for n in ratios))
 
-    floors = F.collect_list(F.struct("length", F.col("entropy_share") * rules.entropy_ratio))
-    by_length = medians("language", "length").groupBy("language").agg(F.map_from_entries(floors).alias("floors"))
+    def limit(name: str, learnt: Column) -> Column:
+        return _blend(learnt, F.col("trust"), F.col("fixed")[name])
+
+    classes = F.sort_array(F.collect_list(F.struct("length", "trust", "entropy_share")))
+    by_length = medians("language", "length").groupBy("language").agg(classes.alias("classes"))
     lowest, highest = rules.chars_per_token_ratios
-    band = F.struct(
-        (F.col("chars_per_token") * lowest).alias("min_chars_per_token"),
-        (F.col("chars_per_token") * highest).alias("max_chars_per_token"),
-        (F.col("fallback_share") + rules.fallback_share_margin).alias("max_fallback_share"),
-        F.col("floors").alias("min_entropy_share"),
-    )
-    return medians("language").join(by_length, "language", "left").select("language", band.alias("band"))
+    learnt = {
+        "min_chars_per_token": F.col("chars_per_token") * lowest,
+        "max_chars_per_token": F.col("chars_per_token") * highest,
+        "max_fallback_share": F.col("fallback_share") + rules.fallback_share_margin,
+    }
+    lengths = F.sequence(F.lit(1), F.lit(_LENGTH_CLASSES))
+    usual = F.transform(lengths, lambda length: _usual_entropy(length, F.col("classes"), F.col("entropy_share")))
+    floors = F.transform(usual, lambda share: limit("min_entropy_share", share * rules.entropy_ratio))
+    band = F.struct(*(limit(name, own).alias(name) for name, own in learnt.items()), floors.alias("min_entropy_share"))
+    languages = medians("language").withColumn("fixed", _script_band(F.col("language")["script"], rules))
+    return languages.join(by_length, "language").select("language", band.alias("band"))
+
+
+def _usual_entropy(length: Column, classes: Column, of_language: Column) -> Column:
+    """The median of a length class as far as it is trusted, and for the rest that of the nearest trusted classes."""
+
+    def total(some: Column, term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(some, F.lit(0.0), lambda so_far, one: so_far + term(one))
+
+    def weight(other: Column) -> Column:
+        return other["trust"] * F.pow(F.lit(_WEIGHT_PER_DOUBLING), F.abs(other["length"] - length))
+
+    own = F.get(F.filter(classes, lambda one: one["length"] == length), 0)
+    others = F.filter(classes, lambda one: one["length"] != length)
+    nearby = F.try_divide(total(others, lambda one: weight(one) * one["entropy_share"]), total(others, weight))
+    return _blend(own["entropy_share"], own["trust"], F.coalesce(nearby, of_language))
+
+
+def _blend(own: Column, trust: Column, otherwise: Column) -> Column:
+    """The mean of two values in which ``own`` weighs ``trust``, or the one that is not null."""
+    return F.coalesce(trust * own + (1 - trust) * otherwise, own, otherwise)
+
+
+def _script_band(script: Column, rules: QualityRules) -> Column:
+    bands = {name: asdict(limits) for name, limits in rules.script_bands.items()}
+    return F.try_element_at(nested_literal(bands, f"map<string, {_BAND}>"), script)
 
 
 def _length_class(n_words: Column) -> Column:

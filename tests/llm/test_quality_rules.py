@@ -97,6 +97,25 @@ def test_each_language_gets_its_own_band_and_copies_do_not_move_it(spark):
     assert kept == [True, False, False, True] + [True] * len(usual) + [False] * len(near_copies)
 
 
+@pytest.mark.parametrize("texts", [10, 18, 19])
+def test_a_small_language_rejects_shouting_too(spark, texts):
+    found = verdicts(spark, [(prose(0).upper(), "en")] + [(prose(n), "en") for n in range(1, texts + 1)])
+    assert [each["kept"] for each in found] == [False] + [True] * texts
+
+
+def test_a_rare_language_is_not_held_to_the_norm_of_a_common_one(spark):
+    rows = [(prose(n), "en") for n in range(40)] + [(backwards(prose(n)), "rare") for n in range(2)]
+    assert all(each["kept"] for each in verdicts(spark, rows))
+
+
+def test_a_sparse_length_class_takes_its_floor_from_the_nearest_ones(spark):
+    few_words = sorted(set(prose(0, 2_000).split()))[::3]
+    monotonous = " ".join(random.Random(3).choices(few_words, k=3_000))
+    texts = [monotonous, prose(0, 5_000), *(prose(n, 1_500) for n in range(1, 31))]
+    found = verdicts(spark, [(text, "en") for text in texts])
+    assert [each["faults"] for each in found] == [["low_entropy"]] + [[]] * 31
+
+
 def test_the_base_rules_at_their_limits(spark):
     distinct = [f"w{number}" for number in range(100)]
     texts = [distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:26], []]
