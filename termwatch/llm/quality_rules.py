@@ -103,7 +103,7 @@ def with_quality_verdict(
     faults = _faults(measures, F.coalesce(of_language, _script_band(measures["script"], rules)))
     verdict = measures.withField("faults", faults).withField("kept", ~measures["base_failed"] & (F.size(faults) == 0))
     banded = attach(measured, materialize(bands.toDF(group, band)), [group], "left")
-    return banded.withColumn(output, verdict.dropFields("min_hash")).drop(group, band)
+    return banded.withColumn(output, verdict.dropFields("copy_key", "words_hash")).drop(group, band)
 
 
 def without_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -115,14 +115,16 @@ def without_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -
 def language_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``band`` of each ``language``, from the ``measures`` of all its texts that pass the base rules.
 
-    Texts with the same ``min_hash`` count as one, so that a much copied text cannot become its language's norm.
+    Texts with the same ``copy_key`` count as one, so that a much copied text cannot become its language's norm.
+    The one with the lowest ``words_hash`` stands for them, which favours no length or fertility and needs no id.
     Entropy depends on length, so its limit is an array with an entry per doubling of the number of words. The medians
     are exact to two decimals, which bounds what is gathered for a language of any size.
     """
     ratios = ("chars_per_token", "fallback_share", "entropy_share")
     passing = measured.select("language", "measures.*").where(~F.col("base_failed"))
     described = F.struct(_length_class(F.col("n_words")).alias("length"), *(F.round(n, 2).alias(n) for n in ratios))
-    originals = passing.groupBy("language", "min_hash").agg(F.min(described).alias("text")).select("language", "text.*")
+    chosen = F.min(F.struct("words_hash", described.alias("text")))["text"]
+    originals = passing.groupBy("language", "copy_key").agg(chosen.alias("text")).select("language", "text.*")
 
     def medians(*keys: str) -> DataFrame:
         trust = 1 - F.pow(F.lit(rules.median_doubt), F.count("*") - 1)

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from xxhash import xxh3_64_intdigest
 
 from termwatch.llm.pieces import SPLIT_PATTERN, PieceCache, Pieces, pair_hashes, spaced_words, word_hashes
 from termwatch.llm.vocabularies import BYTE_FALLBACK_MODEL, MULTILINGUAL_RANKS, TOKEN_IDS, parse_ranks, vocabulary_path
@@ -31,10 +32,14 @@ SCRIPTS = {
     "Hangul": r"\p{Hangul}",
 }
 
+_SHINGLE_WORDS = 5
+# Odd multipliers, each of which puts the hashes of shingles in another order.
+_ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)[:, None]
 _SYMBOLS = r"[#*$%&|<>]"
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string,
-    n_piece_tokens long, n_byte_level_tokens long, n_fallback_tokens long, token_entropy double, min_hash long
+    n_piece_tokens long, n_byte_level_tokens long, n_fallback_tokens long, token_entropy double,
+    copy_key long, words_hash long
 """
 
 
@@ -61,8 +66,11 @@ def with_measures(
         and in the byte-level vocabulary ``rank_file``.
     ``n_fallback_tokens``, ``token_entropy``
         How many of the former are raw bytes or unknown, and the entropy of their distribution in bits.
-    ``min_hash``
-        The lowest hash of two neighbouring words, which near copies are likely to share.
+    ``copy_key``
+        A hash of four min-hashes of the runs of five words. Copies share it and near copies are likely to, but texts
+        that only have a phrase in common are not. A text of under five words has its ``words_hash``.
+    ``words_hash``
+        A hash of all words in order.
     """
     ruler = PerWorker(docs.sparkSession, _Ruler, vocabulary_path(piece_model), vocabulary_path(rank_file))
     return docs.withColumn(output, from_texts(docs.sparkSession, lambda texts: ruler.get().measure(texts), _MEASURES))
@@ -98,7 +106,7 @@ class _Ruler:
             "n_byte_level_tokens": words.totals(byte_level_tokens.to_numpy()),
             "n_fallback_tokens": [np.count_nonzero(self._is_fallback.take(some)) for some in tokens_by_text],
             "token_entropy": [_entropy(some) for some in tokens_by_text],
-            "min_hash": _min_hashes(words, hashes.to_numpy()),
+            **_identities(words, hashes.to_numpy()),
         }
         return pa.record_batch(measures).to_struct_array()
 
@@ -137,7 +145,15 @@ def _entropy(tokens: np.ndarray) -> float:
     return float(np.sum(shares * np.log2(1 / shares)))
 
 
-def _min_hashes(words: Pieces, hashes: np.ndarray) -> np.ndarray:
-    pairs = pair_hashes(hashes[words.codes]).view(np.int64)
-    lowest = [pairs[start : stop - 1].min() if stop - start > 1 else 0 for start, stop in pairwise(words.bounds)]
-    return np.array(lowest, np.int64)
+def _identities(words: Pieces, hashes: np.ndarray) -> dict[str, np.ndarray]:
+    shingles = in_order = hashes[words.codes]
+    for _ in range(_SHINGLE_WORDS - 1):
+        shingles = pair_hashes(shingles)
+    copy_keys, words_hashes = np.zeros((2, len(words.counts)), np.uint64)
+    for text, (start, stop) in enumerate(pairwise(words.bounds.tolist())):
+        if stop > start:
+            copy_keys[text] = words_hashes[text] = xxh3_64_intdigest(in_order[start:stop].tobytes())
+        if stop - start >= _SHINGLE_WORDS:
+            lowest = (_ORDERS * shingles[start : stop - _SHINGLE_WORDS + 1]).min(axis=1)
+            copy_keys[text] = xxh3_64_intdigest(lowest.tobytes())
+    return {"copy_key": copy_keys.view(np.int64), "words_hash": words_hashes.view(np.int64)}

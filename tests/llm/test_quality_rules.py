@@ -7,10 +7,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from termwatch.llm import jobs
-from termwatch.llm.quality_rules import with_quality_verdict, without_low_quality
+from termwatch.llm.pieces import pair_hashes, word_hashes
+from termwatch.llm.quality_rules import QualityRules, language_bands, with_quality_verdict, without_low_quality
 from termwatch.llm.text_measures import with_measures
 from termwatch.llm.vocabularies import BYTE_FALLBACK_MODEL, MULTILINGUAL_RANKS, vocabulary_path
 from termwatch.session import small_table
@@ -116,6 +118,25 @@ def test_a_sparse_length_class_takes_its_floor_from_the_nearest_ones(spark):
     assert [each["faults"] for each in found] == [["low_entropy"]] + [[]] * 31
 
 
+def test_texts_that_share_a_phrase_all_count_for_the_band(spark):
+    words = prose(0, 100_000).split()
+    lowest = pair_hashes(word_hashes(words)).view("int64").argmin()
+    phrase = " ".join(words[lowest : lowest + 2])
+    rows = [(prose(0).upper(), "en")] + [(f"{prose(n)} {phrase}", "en") for n in range(1, 41)]
+    assert [each["kept"] for each in verdicts(spark, rows)] == [False] + [True] * 40
+
+
+def test_the_shortest_and_poorest_copy_is_not_the_one_that_counts(spark):
+    columns = "words_hash long, n_words long, chars_per_token double"
+    measured = small_table(spark, [(2, 60, 2.0), (1, 70, 4.0)], columns).selectExpr(
+        "struct('en' AS lang, 'Latin' AS script) AS language",
+        "struct(*, 7L AS copy_key, false AS base_failed, 0D AS fallback_share, 0.9D AS entropy_share) AS measures",
+    )
+    other = measured.withColumn("measures", measured["measures"].withField("copy_key", F.lit(8).cast("long")))
+    (row,) = rows_of(language_bands(measured.union(other), QualityRules()))
+    assert row["band"]["min_chars_per_token"] == pytest.approx(0.2 * 0.86 * 4.0 + 0.8 * 1.5)
+
+
 def test_the_base_rules_at_their_limits(spark):
     distinct = [f"w{number}" for number in range(100)]
     texts = [distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:26], []]
