@@ -3,7 +3,8 @@
 Words are runs of letters and digits, compared without case, so spacing and punctuation do not hide an item. For
 every item size, a window of that many words slides over each whole text, one word at a time. Its SimHash, taken
 over neighbouring word pairs, is looked up among the items of that size, and every item within the radius becomes
-a candidate. A verbatim copy is at distance 0 and is therefore always found.
+a candidate. A text with fewer words than the item is one window. A verbatim copy is at distance 0 and is therefore
+always found.
 
 A candidate is then verified on the words themselves. Its *similarity* is the share of the item's shingle weight
 that the window holds. A shingle weighs its inverse frequency among the items, so a preamble that many items share
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from termwatch.llm.corpus import unused_name
 from termwatch.llm.pieces import pair_hashes, plain_words, strings, word_hashes
-from termwatch.llm.window_search import HammingIndex, RunningVotes
+from termwatch.llm.window_search import HammingIndex, RunningVotes, simhash
 from termwatch.llm.workers import from_texts
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
@@ -44,14 +46,16 @@ _LEAK = pa.struct(
     }
 )
 # What an item adds to the index beside its own words, at the default radius.
-_INDEX_BYTES_PER_ITEM = 4096
+_INDEX_BYTES_PER_ITEM = 22 << 10
+# The tables that the items of one size share.
+_INDEX_BYTES_PER_SIZE = 304 << 10
 
 
 @dataclass(frozen=True)
 class LeakSettings:
     """What counts as a leak, and about how many bytes of the benchmark's index are broadcast at a time."""
 
-    radius: int = 11
+    radius: int = 15
     shingle_words: int = 5
     min_similarity: float = 0.8
     block_bytes: int = 64 << 20
@@ -87,7 +91,7 @@ class _ItemIndex:
     """One block of the benchmark, with a Hamming index for each item size."""
 
     def __init__(self, rows: Sequence[dict], settings: LeakSettings) -> None:
-        self._min_similarity = settings.min_similarity
+        self._min_similarity, self._shingle_words = settings.min_similarity, settings.shingle_words
         self._items: dict[int, list[_Item]] = defaultdict(list)
         for row in rows:
             hashes = pair_hashes(word_hashes(row["words"]))
@@ -106,8 +110,8 @@ class _ItemIndex:
         folded = list(map(str.casefold, spellings))
         hashes, owners = pair_hashes(word_hashes(folded)[words.codes]), words.owners
         best: list[dict] = [{} for _ in range(len(texts))]
-        for first, item, distance in self._candidates(hashes, int(words.counts.max())):
-            last = first + item.size - 1
+        candidates = chain(self._windows(hashes, int(words.counts.max())), self._short_texts(hashes, words.bounds))
+        for first, last, item, distance in candidates:
             found = best[owners[first]]
             to_beat = found[item.item_id][-1] if item.item_id in found else 0.0
             if owners[first] != owners[last] or to_beat == 1:
@@ -118,8 +122,8 @@ class _ItemIndex:
                 found[item.item_id] = (item.item_id, starts[first], stop, distance, similarity)
         return pa.array([list(found.values()) for found in best], pa.list_(_LEAK))
 
-    def _candidates(self, hashes: np.ndarray, longest_text: int) -> Iterator[tuple[int, _Item, int]]:
-        """The first word, the item and the distance of every window within the radius of an item of its size."""
+    def _windows(self, hashes: np.ndarray, longest_text: int) -> Iterator[tuple[int, int, _Item, int]]:
+        """The first and last word, item and distance of every window within the radius of an item of its size."""
         sizes = [size for size in self._indexes if size <= longest_text]
         if not sizes:
             return
@@ -129,8 +133,20 @@ class _ItemIndex:
             for size in sizes:
                 windows = votes.fingerprints(size - 1)[:step]
                 for place, number in sorted(set(self._indexes[size].within_radius(windows))):
-                    item = self._items[size][number]
-                    yield offset + place, item, (item.fingerprint ^ int(windows[place])).bit_count()
+                    first, item = offset + place, self._items[size][number]
+                    yield first, first + size - 1, item, (item.fingerprint ^ int(windows[place])).bit_count()
+
+    def _short_texts(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, _Item, int]]:
+        """The same for every whole text within the radius of an item that has more words."""
+        counts = np.diff(bounds)
+        texts = np.flatnonzero((counts >= self._shingle_words) & (counts < max(self._indexes)))
+        texts = texts[np.argsort(counts[texts])]
+        spans = list(zip(bounds[texts].tolist(), (bounds[texts + 1] - 1).tolist()))
+        wholes = np.array([simhash(hashes[first:last]) for first, last in spans], np.uint64)
+        for size, index in self._indexes.items():
+            for place, number in sorted(set(index.within_radius(wholes[: counts[texts].searchsorted(size)]))):
+                item = self._items[size][number]
+                yield *spans[place], item, (item.fingerprint ^ int(wholes[place])).bit_count()
 
 
 def with_leaks(
@@ -193,8 +209,11 @@ def _item_blocks(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     weights = attach(shingles, holders, ["shingle"]).groupBy("item")
     weights = weights.agg(F.sort_array(F.collect_list(F.struct("place", weight)))["weight"].alias("weights"))
 
-    size = _INDEX_BYTES_PER_ITEM + F.octet_length(F.array_join(words, " ")) + 8 * F.size(words)
-    sized = materialize(items.join(weights, "item").withColumns({"bytes": size, "benchmark": F.lit(0)}))
+    counted = items.withColumn("n_words", F.size(words))
+    shares = counted.groupBy("n_words").agg(F.ceil(_INDEX_BYTES_PER_SIZE / F.count("*")).alias("share"))
+    size = _INDEX_BYTES_PER_ITEM + F.col("share") + F.octet_length(F.array_join(words, " ")) + 8 * F.size(words)
+    weighted = attach(counted, shares, ["n_words"]).join(weights, "item")
+    sized = materialize(weighted.withColumns({"bytes": size, "benchmark": F.lit(0)}))
     placed = in_order(sized, ["benchmark"], [F.size(words), "item"], sum_before={"bytes_before": "bytes"})
     block = F.floor(F.col("bytes_before") / settings.block_bytes)
     return materialize(placed.select("item_id", "words", "weights", block.alias("block")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 
@@ -11,11 +11,15 @@ from termwatch.llm.pieces import offsets_of
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
-# Byte ``b`` of this word selects the bit that stands for block ``b``.
-_OWN_BITS = np.array([1 << block for block in range(_BLOCKS)], np.uint8).view(np.uint32)[0]
 _CANDIDATES_AT_ONCE = 1 << 20
 
 
+def simhash(hashes: np.ndarray) -> int:
+    """The bits that more than half of the hashes have."""
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
+    return np.packbits(2 * votes > len(hashes)).view(np.uint64).item()
+
+
 class RunningVotes:
     """For each of the 64 bits, how many hashes so far have it set minus how many have not.
 
@@ -53,33 +57,51 @@ def _block_flips(bits: int) -> np.ndarray:
     return values[np.bitwise_count(values) <= bits]
 
 
+def _nearest_distances(values: np.ndarray) -> np.ndarray:
+    """For every possible block, the fewest bits in which it differs from one of ``values``."""
+    distances = np.full(_BLOCK_VALUES, 16, np.uint8)
+    distances[values] = 0
+    for bit in range(16):
+        halves = distances.reshape(-1, 2, 1 << bit)
+        np.minimum(halves, halves[:, ::-1] + 1, out=halves)
+    return distances
+
+
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over four blocks of 16 bits.
 
     Fingerprints within ``radius`` differ in at most ``radius // 4`` bits of some block. Each stored fingerprint is
-    filed under all such neighbours of its blocks, so four exact lookups find everything within the radius.
+    filed under all such neighbours of its blocks, so four exact lookups find everything within the radius. A probe
+    is spared them if the distances of its blocks to the nearest stored ones already add up to more than the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
         neighbours = fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ _block_flips(radius // _BLOCKS)
-        self._occupied = np.zeros(_BLOCK_VALUES, np.uint8)
-        for block in range(_BLOCKS):
-            self._occupied[neighbours[:, block]] |= 1 << block
+        self._nearest = [_nearest_distances(values) for values in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T]
         keys = (neighbours * _BLOCKS + np.arange(_BLOCKS, dtype=np.int32)[:, None]).ravel()
         self._filed = (np.argsort(keys) // neighbours[0].size).astype(np.int32)
-        self._keys, sizes = np.unique(keys, return_counts=True)
+        keys, sizes = np.unique(keys, return_counts=True)
+        # A bitmap of the keys with running counts gives a key's rank without a search.
+        is_key = np.zeros(_BLOCKS * _BLOCK_VALUES, bool)
+        is_key[keys] = True
+        self._key_bits = np.packbits(is_key, bitorder="little").view("<u8")
+        self._keys_up_to = np.bitwise_count(self._key_bits).cumsum(dtype=np.int32)
         self._bounds = offsets_of(sizes).astype(np.int32)
         self._hits_at_once = max(1, _CANDIDATES_AT_ONCE // int(sizes.max()))
 
     def within_radius(self, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         """The places of every probe and stored fingerprint within the radius, up to once for each block."""
         blocks = probes.view(np.uint16)
-        occupied = self._occupied.take(blocks, mode="wrap").view(np.uint32) & _OWN_BITS
-        all_hits = (occupied.view(np.uint8) != 0).nonzero()[0].astype(np.int32)
+        nearest = [table.take(blocks[block::_BLOCKS], mode="wrap") for block, table in enumerate(self._nearest)]
+        possible = (reduce(np.add, nearest) <= self._radius).nonzero()[0]
+        is_filed = (distances.take(possible) <= self._radius // _BLOCKS for distances in nearest)
+        all_hits = np.concatenate([possible[is_hit] * _BLOCKS + block for block, is_hit in enumerate(is_filed)])
         for first in range(0, len(all_hits), self._hits_at_once):
             hits = all_hits[first : first + self._hits_at_once]
-            found = self._keys.searchsorted(blocks.take(hits).astype(np.int32) * _BLOCKS + (hits & (_BLOCKS - 1)))
+            keys = blocks.take(hits).astype(np.int64) * _BLOCKS + (hits & (_BLOCKS - 1))
+            word, bit = keys >> 6, (keys & 63).view(np.uint64)
+            found = self._keys_up_to.take(word) - np.bitwise_count(self._key_bits.take(word) >> bit)
             stops = self._bounds.take(found + 1)
             sizes = stops - self._bounds.take(found)
             asking = (hits // _BLOCKS).repeat(sizes)

@@ -5,6 +5,7 @@ import pytest
 
 from termwatch.llm import jobs
 from termwatch.llm.decontamination import LeakSettings, with_leaks, without_leaks
+from termwatch.llm.pieces import pair_hashes, word_hashes
 from termwatch.llm.window_search import HammingIndex, RunningVotes
 from termwatch.session import small_table
 from tests.llm.support import (
@@ -74,6 +75,27 @@ def test_copies_are_found_anywhere_and_clean_texts_are_left(spark, block_bytes):
     assert leaks[103][0]["similarity"] == pytest.approx(51 / 56)
 
 
+def test_edited_copies_with_distant_fingerprints_are_found(spark):
+    def fingerprint(words):
+        return RunningVotes(pair_hashes(word_hashes(words)), 59).fingerprints(59).item()
+
+    words = ITEMS[2].split()
+    copies = [[*words[:20], f"one{n}", *words[21:40], f"two{n}", *words[41:]] for n in range(500)]
+    distant = [copy for copy in copies if 12 <= (fingerprint(copy) ^ fingerprint(words)).bit_count() <= 15]
+    docs = documents(spark, enumerate(map(" ".join, distant)))
+    found = leaked_items(rows_of(with_leaks(docs, benchmark(spark, ITEMS.items()))))
+    assert distant and found == dict.fromkeys(range(len(distant)), [2])
+
+
+def test_a_text_shorter_than_the_item_is_compared_whole(spark):
+    words = ITEMS[2].split()
+    texts = [" ".join(some) for some in (words[:-1], words[:30], words[3:], [], ITEMS[4].split()[:280])]
+    found = by_id(with_leaks(documents(spark, enumerate(texts)), benchmark(spark, ITEMS.items())))
+    assert leaked_items(found.values()) == {0: [2], 2: [2], 4: [4]}
+    (leak,) = found[0]["leaks"]
+    assert (leak["start_byte"], leak["stop_byte"], leak["similarity"]) == (0, len(texts[0]), pytest.approx(55 / 56))
+
+
 def test_a_preamble_that_items_share_weighs_little(spark):
     preamble = prose(200, 60)
     items = [(number, f"{preamble} {prose(number, 8)}") for number in range(30)]
