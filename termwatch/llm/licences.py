@@ -3,7 +3,8 @@
 The classifier is a multinomial logistic regression on the presence of words and word pairs. It learns each family
 from damaged copies of its notices, and the class *unknown* from look-alike sentences and from paragraphs of the
 corpus. The odds of *unknown* are calibrated on examples that the fit has not seen. A paragraph that is more likely
-a notice than not is then compared with the templates of its predicted family.
+a notice than not is then compared with the templates of its predicted family, and what that leaves of it with those of
+all families.
 
 Everything is DataFrame and SQL functions. The model has weights only for the n-grams of the given wordings, so its
 size does not depend on the corpus. It becomes a constant of the plan, and the scan is one pass without a shuffle.
@@ -39,7 +40,8 @@ _FUNCTION_WORDS = """
 _COPIES_PER_WORDING = 12
 _MAX_WORD_LOSS = 0.2
 _BACKGROUND_PER_DOCUMENT = 4
-_TEMPLATES = "array<struct<text string, pairs map<string, int>, weight int>>"
+_TEMPLATE_FIELDS = "text string, pairs map<string, int>, weight int"
+_TEMPLATES = f"array<struct<{_TEMPLATE_FIELDS}>>"
 
 
 @dataclass(frozen=True)
@@ -75,44 +77,49 @@ def with_licences(
     An entry has the ``paragraph`` number from 0, its ``text``, the ``family`` with its ``probability``, the
     ``unknown_probability``, and the family's closest ``template``. ``similarity`` is the share of that template's
     word pairs that the paragraph has, where a pair weighs the less the more families use it, and ``confirmed`` means
-    that it reaches ``min_similarity``. A paragraph gets one family, and of equally likely ones the first by name.
+    that it reaches ``min_similarity``. A paragraph's first entry is its likeliest family, and of equally likely ones
+    the first by name. A further entry follows for every other family that is confirmed on word pairs which no other
+    notice of the paragraph has used. The classifier expects one family, so such an entry's ``probability`` is low.
     Null and empty texts get an empty array.
     """
     lookup = model.weight_lookup()
-    templates = nested_literal(model.templates, f"map<string, {_TEMPLATES}>")
+    families = F.lit(list(model.families))
+    forms = [{**form, "family": family} for family, some in model.templates.items() for form in some]
+    every_template = nested_literal(forms, f"array<struct<{_TEMPLATE_FIELDS}, family string>>")
 
     def read(text: Column, number: Column) -> Column:
         return F.struct(number.alias("paragraph"), text.alias("text"), _words(text).alias("words"))
 
     def classify(scored: Column) -> Column:
         of_families = _without_first(scored["margins"])
-        best = F.array_max(of_families)
         unknown = sigmoid(model.unknown.log_odds(_unknown_margin(scored["margins"])))
-        family = F.element_at(F.lit(list(model.families)), F.array_position(of_families, best).cast("int"))
-        return (
-            scored.withField("family", family)
-            .withField("probability", (1 - unknown) * F.exp(best - _log_sum_exp(of_families)))
-            .withField("unknown_probability", unknown)
+        family = F.element_at(families, F.array_position(of_families, F.array_max(of_families)).cast("int"))
+        return scored.withField("family", family).withField("unknown_probability", unknown)
+
+    def conclude(notice: Column, match: Column) -> Column:
+        of_families, unknown = _without_first(notice["margins"]), notice["unknown_probability"]
+        margin = F.element_at(of_families, F.array_position(families, match["family"]).cast("int"))
+        return F.struct(
+            notice["paragraph"].alias("paragraph"),
+            notice["text"].alias("text"),
+            match["family"].alias("family"),
+            ((1 - unknown) * F.exp(margin - _log_sum_exp(of_families))).alias("probability"),
+            unknown.alias("unknown_probability"),
+            match["text"].alias("template"),
+            match["similarity"].alias("similarity"),
+            (match["similarity"] >= min_similarity).alias("confirmed"),
         )
 
     def compare(notice: Column) -> Column:
-        return notice.withField("closest", _closest(notice["words"], F.element_at(templates, notice["family"])))
-
-    def conclude(notice: Column) -> Column:
-        similarity = notice["closest"]["similarity"]
-        return (
-            notice.withField("template", notice["closest"]["text"])
-            .withField("similarity", similarity)
-            .withField("confirmed", similarity >= min_similarity)
-            .dropFields("words", "margins", "closest")
-        )
+        matches = _matches(notice["words"], notice["family"], every_template, min_similarity)
+        return F.transform(matches, lambda match: conclude(notice, match))
 
     # Every known n-gram has a known word, so the paragraphs that are skipped here have no feature at all.
     paragraphs = F.transform(F.split(whole_text(), _PARAGRAPH_BREAK), read)
     telling = F.filter(paragraphs, lambda some: F.exists(some["words"], lambda word: lookup(word).isNotNull()))
     scored = F.transform(telling, lambda some: some.withField("margins", model.margins(some["words"])))
     notices = F.filter(F.transform(scored, classify), lambda some: some["unknown_probability"] < 0.5)
-    return docs.withColumn(output, F.transform(F.transform(notices, compare), conclude))
+    return docs.withColumn(output, F.flatten(F.transform(notices, compare)))
 
 
 def fit_licence_model(
@@ -208,9 +215,13 @@ def _without_first(values: Column) -> Column:
     return F.slice(values, 2, F.size(values))
 
 
-def _pairs(words: Column) -> Column:
+def _pairs_in_order(words: Column) -> Column:
     joined = F.zip_with(words, _without_first(words), lambda word, following: F.concat(word, F.lit(" "), following))
-    return F.array_distinct(F.array_compact(joined))
+    return F.array_compact(joined)
+
+
+def _pairs(words: Column) -> Column:
+    return F.array_distinct(_pairs_in_order(words))
 
 
 def _grams(words: Column) -> Column:
@@ -221,16 +232,59 @@ def _telling_grams(words: Column) -> Column:
     return F.filter(_grams(words), lambda gram: F.size(F.array_except(F.split(gram, " "), F.lit(_FUNCTION_WORDS))) > 0)
 
 
+def _compared(pairs: Column, template: Column) -> Column:
+    shared = F.array_intersect(pairs, F.map_keys(template["pairs"]))
+    found = F.aggregate(shared, F.lit(0), lambda total, pair: total + template["pairs"][pair])
+    similarity = (found / template["weight"]).alias("similarity")
+    return F.struct(similarity, template["weight"].alias("weight"), template["text"].alias("text"))
+
+
 def _closest(words: Column, templates: Column) -> Column:
     """The ``similarity`` and ``text`` of the most similar template, and of equally similar ones the heaviest."""
+    return _let(_pairs(words), lambda pairs: F.array_max(F.transform(templates, lambda one: _compared(pairs, one))))
+
+
+def _matches(words: Column, likeliest: Column, templates: Column, min_similarity: float) -> Column:
+    """The closest template of the ``likeliest`` family, then that of each other family that reaches the similarity.
+
+    Every confirmed notice uses up its word pairs, or it would also pass for a notice of its sister licences. Repeats
+    of a notice go in one step, after which its template lacks a pair.
+    """
+
+    def closest(left: Column, among: Column) -> Column:
+        def compared(one: Column) -> Column:
+            return _compared(left, one).withField("family", one["family"]).withField("pairs", F.map_keys(one["pairs"]))
+
+        return F.array_max(F.transform(among, compared))
+
+    def unused(left: Column, match: Column) -> Column:
+        def thinned(repeats: Column) -> Column:
+            times = F.array_min(F.transform(repeats, lambda some: F.size(some)))
+            return F.flatten(F.transform(repeats, lambda some: F.slice(some, times + 1, F.size(some))))
+
+        shared = F.array_intersect(left, match["pairs"])
+        repeats = F.transform(shared, lambda pair: F.filter(left, lambda other: other == pair))
+        rest = F.concat(F.filter(left, lambda pair: ~F.array_contains(match["pairs"], pair)), _let(repeats, thinned))
+        return F.when(match["similarity"] >= min_similarity, rest)
+
+    def state(found: Column, left: Column) -> Column:
+        return F.struct(found.alias("found"), left.alias("left"))
+
+    def start(pairs: Column) -> Column:
+        first = closest(pairs, F.filter(templates, lambda one: one["family"] == likeliest))
+        return _let(first, lambda match: state(F.array(match), F.coalesce(unused(pairs, match), pairs)))
+
+    def step(before: Column, _: Column) -> Column:
+        found, left = before["found"], before["left"]
+
+        def take(match: Column) -> Column:
+            is_new = (match["similarity"] >= min_similarity) & ~F.array_contains(found["family"], match["family"])
+            return state(F.when(is_new, F.concat(found, F.array(match))).otherwise(found), unused(left, match))
 
-    def compared(pairs: Column, template: Column) -> Column:
-        shared = F.array_intersect(pairs, F.map_keys(template["pairs"]))
-        found = F.aggregate(shared, F.lit(0), lambda total, pair: total + template["pairs"][pair])
-        similarity = (found / template["weight"]).alias("similarity")
-        return F.struct(similarity, template["weight"].alias("weight"), template["text"].alias("text"))
+        return F.when(F.size(left) > 0, _let(closest(left, templates), take)).otherwise(before)
 
-    return _let(_pairs(words), lambda pairs: F.array_max(F.transform(templates, lambda one: compared(pairs, one))))
+    # Each step uses up a pair or ends the search, so one step per word is enough.
+    return F.aggregate(words, _let(_pairs_in_order(words), start), step)["found"]
 
 
 def _log_sum_exp(values: Column) -> Column:

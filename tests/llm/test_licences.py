@@ -63,6 +63,18 @@ def test_every_paragraph_of_a_long_text_is_scanned(spark, model):
     assert 0.9 < last["probability"] <= 1 - last["unknown_probability"]
 
 
+def test_every_notice_of_a_paragraph_is_found_on_its_own_words(spark, model):
+    lesser, general = (f"Licensed under the GNU {kind}General Public License." for kind in ("Lesser ", ""))
+    expected = {
+        "All rights reserved. Licensed under the MIT License.": ["MIT", "proprietary"],
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0": ["Apache", "MIT"],
+        f"{lesser} {general} All rights reserved.": ["GPL", "LGPL", "proprietary"],
+        f"{lesser} {lesser} {lesser}": ["LGPL"],
+    }
+    found = notices(spark, model, expected)
+    assert [sorted(each["family"] for each in some if each["confirmed"]) for some in found] == list(expected.values())
+
+
 def test_a_prediction_that_fits_no_template_stays_unconfirmed(spark, model):
     ((notice,),) = notices(spark, model, ["Licensed under the Affero GNU Public License"])
     assert (notice["family"], notice["confirmed"]) == ("AGPL", False)
