@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import combinations
+from collections.abc import Iterable, Mapping
 
 import ahocorasick
 
@@ -26,7 +25,6 @@ _HOMOGLYPHS = dict(
 _SIGNS = "@$!"
 _SUBSTITUTES = str.maketrans("0345789" + _SIGNS, "oeastbg" + "asi")
 _LIKE_ONE = "il"
-_MAX_ONES = 3
 _DISGUISE = re.compile(rf"[0-9{_SIGNS}]")
 # The combining marks that are left over once letters are composed, as in struck-through text.
 _STRAY_ACCENTS = range(0x300, 0x370)
@@ -96,26 +94,32 @@ class Matcher:
 
 
 def _automaton(terms: Iterable[str]) -> ahocorasick.Automaton:
-    """Spaces around the patterns stand for word boundaries. Of terms that fold alike, the last one stays."""
+    """Spaces around the patterns stand for word boundaries. Patterns that differ only in i, l and 1 share an entry."""
     automaton = ahocorasick.Automaton()
     for term in terms:
         if words := folded_words(term):
             pattern = " " + " ".join(words) + ("" if term.endswith(STEM_MARK) else " ")
-            for spelling in _spellings(pattern):
-                automaton.add_word(spelling, (len(spelling), term))
+            key = _with_ones(pattern)
+            automaton.add_word(key, [(pattern, term), *automaton.get(key, [])])
     automaton.make_automaton()
     return automaton
 
 
-def _spellings(pattern: str) -> Iterator[str]:
-    """The pattern with up to three of its letters typed as 1, which folding cannot undo."""
-    places = [place for place, letter in enumerate(pattern) if letter in _LIKE_ONE]
-    for count in range(_MAX_ONES + 1):
-        for typed in combinations(places, count):
-            yield "".join("1" if place in typed else letter for place, letter in enumerate(pattern))
+def _with_ones(text: str) -> str:
+    """The text with 1 for every letter that 1 can stand for, since folding cannot undo that digit."""
+    for letter in _LIKE_ONE:
+        text = text.replace(letter, "1")
+    return text
 
 
 def _spans(automaton: ahocorasick.Automaton, text: str) -> list[tuple[int, int, str]]:
-    """The start, stop and term of all matches, by ascending stop."""
-    matches = automaton.iter(text) if len(automaton) else ()
-    return [(last + 1 - length, last + 1, term) for last, (length, term) in matches]
+    """The start, stop and term of all matches, by ascending stop. Of terms that fit one span, the last given stays."""
+    spans = []
+    for last, entries in automaton.iter(_with_ones(text)) if len(automaton) else ():
+        for pattern, term in entries:
+            start = last + 1 - len(pattern)
+            typed = text[start : last + 1]
+            if typed == pattern or all(found in (wanted, "1") for found, wanted in zip(typed, pattern)):
+                spans.append((start, last + 1, term))
+                break
+    return spans

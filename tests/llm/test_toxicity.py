@@ -31,6 +31,20 @@ def test_disguises_are_folded_away(text):
     assert hits(f"what an {text}, really") == ["idiot"]
 
 
+def test_any_number_of_letters_may_be_typed_as_one():
+    matcher = Matcher({"kill yourself": 1.0, "fail": 0.5, "fall": 0.25}, ["will kill yourself"])
+    expected = {
+        "k111 yourse1f": ["kill yourself"],
+        "w111 k111 yourse1f": [],
+        "klii yourseif": [],
+        "fall": ["fall"],
+        "fail": ["fail"],
+        "fa1l": ["fail"],
+        "fal1": ["fall"],
+    }
+    assert {text: matcher.hits(folded_words(text)) for text in expected} == expected
+
+
 def test_numbers_and_accents_stay():
     assert folded_words("In 1337, $5 bought thé!") == ["in", "1337", "$5", "bought", "thé"]
 
