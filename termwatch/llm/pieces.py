@@ -78,6 +78,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts in a row, and the offsets of the texts in them."""
+    points = np.frombuffer(utf8(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return points, offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def word_hashes(words: Sequence[str]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
@@ -150,6 +156,16 @@ def spaced_words(texts: pa.Array) -> Pieces:
     return _runs(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))[0]
 
 
+def blank_led_words(texts: pa.Array) -> Pieces:
+    """The parts that cutting before each row of blanks leaves; together they are the whole text."""
+    data, offsets = utf8(texts)
+    is_blank, cuts = data == 0x20, np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = is_blank[1:] & ~is_blank[:-1]
+    cuts[offsets] = True
+    starts = np.flatnonzero(cuts)
+    return _pieces(data, starts, np.searchsorted(starts, offsets))
+
+
 def plain_words(texts: pa.Array) -> tuple[Pieces, np.ndarray]:
     """The runs of letters and digits, and the byte at which each starts in its text."""
     data, offsets = utf8(texts)
