@@ -1,4 +1,4 @@
-"""Ready-made jobs on a corpus folder, each a function of ``(spark, data_dir)`` with one row per document.
+"""Ready-made jobs on a corpus folder, each a function of ``(spark, data_dir)`` with a row per document or word.
 
 The folder holds ``documents.parquet``, and for some jobs ``labels.parquet`` or ``benchmark.parquet``. Jobs that
 learn from labels leave out the documents that they mark as ``held_out``, so their accuracy can be measured.
@@ -14,9 +14,12 @@ from termwatch.llm.corpus import is_held_out, read_table, whole_text
 from termwatch.llm.decontamination import with_leaks
 from termwatch.llm.licences import fit_licence_model, with_licences
 from termwatch.llm.near_duplicates import near_duplicate_groups
+from termwatch.llm.periodic_runs import with_periodic_runs
 from termwatch.llm.quality_classifier import score_quality
 from termwatch.llm.quality_rules import with_quality_verdict
+from termwatch.llm.sentence_pieces import with_piece_round_trip
 from termwatch.llm.sharding import Topology, with_placement, with_slots
+from termwatch.llm.spelling_variants import VariantRule, spelling_groups, word_occurrences
 from termwatch.llm.token_counts import frequent_lengths, with_token_counts
 from termwatch.llm.token_files import read_token_files, write_token_files
 from termwatch.llm.toxicity import fit_lexicon, with_toxicity
@@ -143,8 +146,23 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_digests(with_round_trip(_texts(spark, data_dir)))
 
 
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with a SentencePiece model, and with its end id after every document."""
+    return token_digests(with_piece_round_trip(_texts(spark, data_dir), add_end=True))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's longer words, each with the much commoner spelling that it is a variant of."""
+    return spelling_groups(word_occurrences(_texts(spark, data_dir), VariantRule.min_letters))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document repeats itself, and its text with each of them said once."""
+    return with_periodic_runs(_texts(spark, data_dir)).select("doc_id", "periodic.*")
+
+
 def token_digests(round_trip: DataFrame, *more: str) -> DataFrame:
-    """Sum up the result of ``with_round_trip``, keeping the columns ``more``."""
+    """Sum up the ``tokens`` of a round trip, keeping the columns ``more``."""
     return round_trip.select(
         "doc_id",
         F.size("tokens.ids").cast("long").alias("n_tokens"),
@@ -161,8 +179,11 @@ JOBS = (
     near_duplicates,
     benchmark_leaks,
     licence_scan,
+    spelling_variants,
+    periodic_runs,
     shard_placement,
     token_counts,
     byte_pair_round_trip,
+    sentence_piece_round_trip,
     token_files,
 )
