@@ -27,6 +27,8 @@ _ENTROPY_HORIZON = 256
 _LENGTH_CLASSES = 31
 # What a length class says about another falls by this factor with each doubling between them.
 _WEIGHT_PER_DOUBLING = 0.25
+# Prose of a small vocabulary keeps only about this much of its entropy share with each doubling of its length.
+_SHARE_PER_DOUBLING = 0.97
 
 
 @dataclass(frozen=True)
@@ -150,17 +152,24 @@ def language_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _usual_entropy(length: Column, classes: Column, of_language: Column) -> Column:
-    """The median of a length class as far as it is trusted, and for the rest that of the nearest trusted classes."""
+    """The median of a length class as far as it is trusted, and for the rest that of the nearest trusted classes.
+
+    A borrowed median is lowered for every doubling in between, so texts of other lengths set only a lenient floor.
+    """
 
     def total(some: Column, term: Callable[[Column], Column]) -> Column:
         return F.aggregate(some, F.lit(0.0), lambda so_far, one: so_far + term(one))
 
+    def faded(other: Column, name: str, factor: float) -> Column:
+        return other[name] * F.pow(F.lit(factor), F.abs(other["length"] - length))
+
     def weight(other: Column) -> Column:
-        return other["trust"] * F.pow(F.lit(_WEIGHT_PER_DOUBLING), F.abs(other["length"] - length))
+        return faded(other, "trust", _WEIGHT_PER_DOUBLING)
 
     own = F.get(F.filter(classes, lambda one: one["length"] == length), 0)
     others = F.filter(classes, lambda one: one["length"] != length)
-    nearby = F.try_divide(total(others, lambda one: weight(one) * one["entropy_share"]), total(others, weight))
+    borrowed = total(others, lambda one: weight(one) * faded(one, "entropy_share", _SHARE_PER_DOUBLING))
+    nearby = F.try_divide(borrowed, total(others, weight))
     return _blend(own["entropy_share"], own["trust"], F.coalesce(nearby, of_language))
 
 

@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +119,38 @@ def test_a_sparse_length_class_takes_its_floor_from_the_nearest_ones(spark):
     assert [each["faults"] for each in found] == [["low_entropy"]] + [[]] * 31
 
 
+def test_long_clean_texts_are_kept_among_short_ones(spark):
+    texts = [prose(100 + n, 120 << n) for n in range(1, 10)] + [prose(n) for n in range(60)]
+    assert all(each["kept"] for each in verdicts(spark, [(text, "en") for text in texts]))
+
+
+def test_a_band_follows_its_definition(spark):
+    generator = random.Random(5)
+    lengths = [60] * 9 + [300] * 4 + [5_000] * 2 + [90_000]
+    rows = [(n, words, *(generator.randrange(60, 99) / unit for unit in (25, 100))) for n, words in enumerate(lengths)]
+    columns = "copy_key long, n_words long, chars_per_token double, entropy_share double"
+    measured = small_table(spark, rows, columns).selectExpr(
+        "struct('en' AS lang, 'Latin' AS script) AS language",
+        "struct(*, 0L AS words_hash, false AS base_failed, 0D AS fallback_share) AS measures",
+    )
+
+    def blend(own, texts, otherwise):
+        return own + (otherwise - own) * 0.8 ** (texts - 1)
+
+    shares = {words.bit_length(): [row[3] for row in rows if row[1] == words] for words in lengths}
+    floors = []
+    for length in range(1, 32):
+        others = [(abs(other - length), some) for other, some in shares.items() if other != length]
+        weights = [blend(1, len(some), 0) * 0.25**apart for apart, some in others]
+        usual = math.sumprod(weights, [median(some) * 0.97**apart for apart, some in others]) / sum(weights)
+        usual = blend(median(shares[length]), len(shares[length]), usual) if length in shares else usual
+        floors.append(blend(0.93 * usual, len(rows), 0.5))
+    (found,) = rows_of(language_bands(measured, QualityRules()))
+    assert found["band"]["min_entropy_share"] == pytest.approx(floors)
+    lowest = 0.86 * median(row[2] for row in rows)
+    assert found["band"]["min_chars_per_token"] == pytest.approx(blend(lowest, len(rows), 1.5))
+
+
 def test_texts_that_share_a_phrase_all_count_for_the_band(spark):
     words = prose(0, 100_000).split()
     lowest = pair_hashes(word_hashes(words)).view("int64").argmin()
