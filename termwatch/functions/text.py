@@ -15,6 +15,11 @@ def has_form(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_plain_numeral(text: Column) -> Column:
+    """ASCII digits with an optional minus before them, and an optional point and more digits after them."""
+    return has_form(text, r"-?[0-9]+(?:\.[0-9]+)?")
+
+
 def look_up(text: Column, table: Mapping[str, object], default: object = None) -> Column:
     """The value that a short, fixed ``table`` gives for ``text``, else ``default``."""
     (key, value), *others = table.items()
@@ -51,9 +56,25 @@ def pad_and_concat(*texts: Column) -> Column:
     return F.concat(*(F.concat(F.coalesce(text, F.lit("")), F.lit(" ")) for text in texts))
 
 
+def tokens(text: Column) -> Column:
+    """The runs of characters between spaces, tabs and line breaks; none for null."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("[^ \t\n\r]+"), 0)
+
+
 def distinct_tokens(text: Column) -> Column:
-    """The different runs of characters between spaces, tabs and line breaks; none for null."""
-    return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("[^ \t\n\r]+"), 0))
+    """The different tokens of a text."""
+    return F.array_distinct(tokens(text))
+
+
+def distinct_token_pairs(text: Column) -> Column:
+    """The different pairs of neighbouring tokens, each in order and joined by one space."""
+
+    def pairs(words: Column) -> Column:
+        later = F.slice(words, 2, F.size(words))
+        return F.array_compact(F.zip_with(words, later, lambda left, right: F.concat(left, F.lit(" "), right)))
+
+    # Passing the tokens through a one-element array makes Spark cut the text once.
+    return F.array_distinct(F.transform(F.array(tokens(text)), pairs)[0])
 
 
 def sorted_list(texts: Column) -> Column:

@@ -1,48 +1,48 @@
 """Fitting sets of class-balanced boosted-tree classifiers.
 
-Encodings for the whole set come from the same few passes over the data. Each model is then a
-distributed ``pyspark.ml`` fit of its own, and several fits run side by side. Models are taken in
-groups of bounded size, so there can be any number of them.
+Encodings for the whole set come from the same few passes over the data, and the models then share their
+boosting passes too. They are taken in groups of bounded size, so there can be any number of them.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.models import trees
-from termwatch.models.finished_fits import fit_anew, fit_once
-from termwatch.models.saved import CURVE_FORMAT, ModelSet, new_run
+from termwatch.models.binning import find_grids
+from termwatch.models.ensembles import Ensembles
+from termwatch.models.passes import boost
+from termwatch.models.saved import ModelSet, new_run
 from termwatch.models.settings import ModelSettings
 from termwatch.models.train_sets import (
     FAILED,
     HAS_BOTH_CLASSES,
+    SKIPPED,
     TRAIN_SETS,
     TRAINED,
     TrainSet,
     count_train_sets,
-    in_groups,
+    with_own_rows,
 )
-from termwatch.models.vectors import MODEL, Encoder, Vectors, with_features
-from termwatch.operators.joins import attach
-from termwatch.session import materialize, materialize_parts, side_by_side, small_table
+from termwatch.models.trees import Trees
+from termwatch.models.vectors import MODEL, Encoder
+from termwatch.operators.joins import attach, stack
+from termwatch.session import materialize, materialize_parts, scratch_scope, small_table, together
 
 log = logging.getLogger(__name__)
 
-# Trees between two checkpoints. A longer lineage slows every job down, and a checkpoint is a job of its own.
-_CHECKPOINT_INTERVAL = 5
-
 
 @dataclass(frozen=True)
 class TrainingData:
     """Encoded train sets, on which any number of tree settings can be tried."""
 
     encoder: Encoder
-    vectors: Vectors
+    vectors: DataFrame
     sets: DataFrame
     rows: DataFrame
 
@@ -54,57 +54,58 @@ class TrainingData:
         sets = materialize(count_train_sets(train, settings.label))
         usable = attach(train, sets.where(HAS_BOTH_CLASSES).select(MODEL), [MODEL], "left_semi")
         encoder = Encoder.fit(usable, settings, encodings_path)
-        vectors = encoder.labelled_vectors(usable, settings.label, out_of_fold=True)
-        return cls(encoder, vectors, materialize(sets.join(vectors.varying_slots(), MODEL, "left")), usable)
+        vectors = materialize(encoder.labelled_vectors(usable, settings.label, out_of_fold=True))
+        return cls(encoder, vectors, sets, usable)
 
     def fit(self, settings: ModelSettings, folder: str, with_curves: bool = False) -> ModelSet:
         """Fit and save every model in the new ``folder``. One failed fit does not stop the others."""
         spark = self.encoder.spark
+        models = ModelSet(spark, folder, self.encoder, settings.group_size)
         # A curve describes the saved model, so its rows are encoded as they are for scoring.
-        as_scored = self.encoder.labelled_vectors(self.rows, settings.label) if with_curves else None
-
-        def attempt(train_set: TrainSet) -> TrainSet:
-            if train_set.labelled_rows == 0:
-                return train_set
-            if not train_set.has_both_classes:
-                return replace(train_set, status=FAILED, reason="only one class")
-            try:
-                rounds = self._fit_one(train_set, settings, f"{folder}/models/{train_set.folder}", as_scored)
-            except Exception as error:
-                log.exception("fitting the model %r failed", train_set.name)
-                return replace(train_set, status=FAILED, reason=f"{type(error).__name__}: {error}")
-            return replace(train_set, status=TRAINED, reason=None, rounds=rounds)
-
-        def fit_group(group: tuple[TrainSet, ...]) -> DataFrame:
-            outcomes = side_by_side(spark, attempt, group, settings.fits_at_once)
-            for each in outcomes:
+        as_scored = [self.encoder.labelled_vectors(self.rows, settings.label)] if with_curves else []
+
+        def fit_group(group: Sequence[TrainSet], vectors: DataFrame, for_curves: DataFrame | None = None) -> DataFrame:
+            with scratch_scope(spark):
+                fits, for_curves = together(
+                    spark,
+                    lambda: self._fit_or_halve(group, vectors, settings),
+                    lambda: for_curves and materialize(for_curves),
+                )
+                trees = {each.name: own for each, own in fits if own}
+                with closing(Ensembles(spark, trees)) as ensembles:
+                    models.add_trees(ensembles.table())
+                    if for_curves:
+                        models.add_curves(ensembles.curves(for_curves.where(F.col(MODEL).isin(list(trees))), True))
+            for each, _ in fits:
                 log.info("model %r: %s (%s)", each.name, each.status, each.reason or f"{each.rounds} rounds")
-            return small_table(spark, map(astuple, outcomes), TRAIN_SETS).coalesce(1)
-
-        groups = in_groups(self.sets, settings.models_per_group)
-        outcomes = materialize_parts(map(fit_group, groups), small_table(spark, [], TRAIN_SETS))
-        return ModelSet(spark, folder, self.encoder, settings.models_per_group).commit(outcomes)
-
-    def _fit_one(self, train_set: TrainSet, settings: ModelSettings, folder: str, for_curve: Vectors | None) -> int:
-        estimator = GBTClassifier(
-            weightCol="weight",
-            lossType="logistic",
-            maxIter=settings.rounds,
-            maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
-            minInstancesPerNode=settings.min_leaf_rows,
-            minInfoGain=settings.min_split_gain,
-            checkpointInterval=_CHECKPOINT_INTERVAL,
-            seed=settings.seed,
-        )
-        model = (fit_once if settings.reuse_fits else fit_anew)(estimator, train_set.weighted(self.vectors))
-        model.save(f"{folder}/trees")
-        if for_curve:
-            nodes = trees.read_nodes(self.encoder.spark, model, f"{folder}/trees")
-            vectors = with_features(for_curve.of(train_set.name), train_set.used_slots)
-            curve = trees.curve(model, nodes, vectors, balanced=True)
-            curve.coalesce(1).sortWithinPartitions("iteration").write.options(**CURVE_FORMAT).csv(f"{folder}/curve")
-        return model.getNumTrees
+            return small_table(spark, (astuple(each) for each, _ in fits), TRAIN_SETS).coalesce(1)
+
+        groups = with_own_rows(self.sets.where(HAS_BOTH_CLASSES), settings.group_size, self.vectors, *as_scored)
+        fitted = materialize_parts((fit_group(*group) for group in groups), small_table(spark, [], TRAIN_SETS))
+        has_labels = F.col("dropouts") + F.col("stayers") > 0
+        why_not = {
+            "status": F.when(has_labels, FAILED).otherwise(SKIPPED),
+            "reason": F.when(has_labels, "only one class").otherwise("no labelled rows"),
+        }
+        return models.commit(stack([fitted, self.sets.where(f"NOT ({HAS_BOTH_CLASSES})").withColumns(why_not)]))
+
+    def _fit_or_halve(
+        self, group: Sequence[TrainSet], vectors: DataFrame, settings: ModelSettings
+    ) -> list[tuple[TrainSet, Trees | None]]:
+        """Each set's outcome and trees. A group that fails is tried again in halves, down to the sets at fault."""
+        try:
+            grids = find_grids(vectors, group, self.encoder.inputs)
+            models = boost(vectors, group, grids, settings)
+        except Exception as error:
+            log.exception("fitting %d models, from %r on, failed", len(group), group[0].name)
+            if len(group) == 1:
+                return [(replace(group[0], status=FAILED, reason=f"{type(error).__name__}: {error}"), None)]
+            halves = group[: len(group) // 2], group[len(group) // 2 :]
+            return [fit for half in halves for fit in self._fit_or_halve(half, vectors, settings)]
+        return [
+            (replace(each, used_slots=grid.slots.tolist(), status=TRAINED, rounds=settings.rounds), trees)
+            for each, grid, trees in zip(group, grids, models)
+        ]
 
 
 def fit_models(train: DataFrame, settings: ModelSettings, path: str, with_curves: bool = False) -> ModelSet:

@@ -111,23 +111,16 @@ def encode_text(rows: DataFrame, dictionary: DataFrame, groups: Sequence[str], c
     return tokens.groupBy("target_id", *groups).agg(*expressions(known | unseen))
 
 
-def value_rows(rows: DataFrame, categories: Sequence[str], texts: Sequence[str], *kept: str) -> DataFrame:
-    """A row per column and ``value``: a category's own, or each distinct token of a text. Null is a value too."""
-    cells = rows.select(*kept, melt([*categories, *texts], "column_name", "cell", "string"))
-    values = F.when(F.col("column_name").isin(list(texts)), distinct_tokens(F.col("cell"))).otherwise(F.array("cell"))
-    return cells.select(*kept, "column_name", F.explode_outer(values).alias("value"))
-
-
 def label_effects(rows: DataFrame, values: DataFrame, groups: Sequence[str], folds: int) -> DataFrame:
     """How far each value raises the dropout rate above its group's, shrunk towards 0 if the value is rare.
 
-    ``rows`` and their ``values`` have a ``label`` and a ``fold``. Entry ``k`` of the array ``effects`` leaves
-    out the rows of fold ``k``, and so can encode those rows without giving away their labels. Entry
-    ``folds`` counts all rows. A value that every row has gets 0 throughout.
+    ``rows`` and their ``values``, each a ``value`` of a ``part``, have a ``label`` and a ``fold``. Entry ``k`` of
+    the array ``effects`` leaves out the rows of fold ``k``, and so can encode those rows without giving away their
+    labels. Entry ``folds`` counts all rows. A value that every row has gets 0 throughout.
     """
     parts = [f"FILTER (WHERE fold <> {fold})" for fold in range(folds + 1)]
     counts = ", ".join(f"struct(count(*) {part} AS rows, count_if(label = 1) {part} AS dropouts)" for part in parts)
-    of_values = values.groupBy(*groups, "column_name", "value").agg(F.expr(f"array({counts})").alias("of_value"))
+    of_values = values.groupBy(*groups, "part", "value").agg(F.expr(f"array({counts})").alias("of_value"))
     of_groups = rows.groupBy(*groups).agg(F.expr(f"array({counts})").alias("of_group"))
 
     def effect(value: Column, group: Column) -> Column:
@@ -135,4 +128,4 @@ def label_effects(rows: DataFrame, values: DataFrame, groups: Sequence[str], fol
         return (value["dropouts"] - expected) / (value["rows"] + _SHRINKAGE_ROWS)
 
     effects = F.zip_with("of_value", "of_group", effect).alias("effects")
-    return attach(of_values, of_groups, groups).select(*groups, "column_name", "value", effects)
+    return attach(of_values, of_groups, groups).select(*groups, "part", "value", effects)

@@ -18,8 +18,8 @@ from termwatch.models.boosting import TrainingData, fit_models
 from termwatch.models.metrics import classification_metrics, predicts_dropout
 from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
-from termwatch.models.train_sets import per_cohort, pooled
-from termwatch.models.vectors import MODEL, Vectors
+from termwatch.models.train_sets import SKIPPED, per_cohort, per_values, pooled
+from termwatch.models.vectors import MODEL, ROW_KEY
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.splitting import deal_folds, part, split_rows
 from termwatch.session import materialize, materialize_parts, scratch_folder, side_by_side, small_table
@@ -40,6 +40,27 @@ def score_cohort_splits(features: DataFrame, settings: ModelSettings, path: str)
     return scores.drop(MODEL).withColumn("prediction", predicts_dropout(F.col("probability")).cast("int"))
 
 
+def score_own_sets(
+    features: DataFrame, by: Sequence[str], settings: ModelSettings, path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Split, fit and score on its own each set of rows that agree in the columns ``by``, however small it is.
+
+    Returns every row with its ``set_rows``, its ``split`` (null in a set of one row) and its ``probability`` from the
+    reloaded model (null in a set without one), and a report of each set's outcome. A failed fit shows only there.
+    """
+    named = per_values(features, by)
+    rows = materialize(split_rows(named, [MODEL], seed=settings.seed))
+    fit_models(part(rows, "train"), settings, path)
+    models = ModelSet.load(features.sparkSession, path)
+
+    sizes = materialize(named.groupBy(MODEL, *by).agg(F.count("*").alias("set_rows")))
+    reason = F.when(F.col("status").isNull(), "too small to split").otherwise(F.col("reason"))
+    report = sizes.join(models.report(), MODEL, "left").withColumn("reason", reason)
+    sized = attach(named.select(*ROW_KEY, *by, settings.label), sizes.select(MODEL, "set_rows"), [MODEL])
+    scored = sized.join(rows.select(*ROW_KEY, "split"), ROW_KEY, "left").join(models.score(rows), ROW_KEY, "left")
+    return scored.drop(MODEL), report.fillna({"status": SKIPPED, "train_rows": 0})
+
+
 def score_unseen_students(features: DataFrame, settings: ModelSettings, path: str) -> DataFrame:
     """Fit one model on all cohorts and score every row; all rows of a student share one split."""
     students = split_rows(materialize(features.select("student_id").distinct()), (), "student_id", seed=settings.seed)
@@ -66,7 +87,7 @@ def backtest(targets: DataFrame, features: DataFrame, settings: ModelSettings, p
 
     cohorts = targets.groupBy("cohort").agg(F.min("start_date").cast("string")).dropna().toLocalIterator()
     none = features.selectExpr("target_id", "cohort", quoted(label), "0L AS past_rows", "0D AS probability").limit(0)
-    return materialize_parts(map(score_group, batched(cohorts, settings.models_per_group)), none)
+    return materialize_parts(map(score_group, batched(cohorts, settings.group_size)), none)
 
 
 def select_rounds(features: DataFrame, settings: ModelSettings, path: str) -> DataFrame:
@@ -100,7 +121,7 @@ def tune(
     other_folds = F.array_remove(F.lit([str(fold) for fold in range(folds)]), F.col(MODEL))
     train = rows.withColumn(MODEL, F.explode(other_folds))
     training = TrainingData.prepare(train, settings, scratch_folder(spark))
-    held_out = Vectors.write(training.encoder.encode(rows, [label]))
+    held_out = materialize(training.encoder.encode(rows, [label]))
 
     def scores_of(candidate: tuple[int, float]) -> DataFrame:
         choice = dict(zip(("depth", "learning_rate"), candidate))

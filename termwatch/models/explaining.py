@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions.labels import is_labelled
 from termwatch.functions.sql import quoted
-from termwatch.models import trees
+from termwatch.models.ensembles import Ensembles
 from termwatch.models.metrics import log_loss
 from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
-from termwatch.models.train_sets import TrainSet
-from termwatch.models.vectors import MODEL, Vectors, with_features
+from termwatch.models.vectors import MODEL, ROW_KEY, Encoder
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import first_per_group
 from termwatch.operators.reshape import one_row_each
 from termwatch.operators.splitting import shuffled
-from termwatch.session import materialize, small_table
+from termwatch.session import materialize
 
 SHORTLIST_LENGTH = 20
 
@@ -28,34 +28,29 @@ _NO_INPUT = ""
 def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSettings) -> DataFrame:
     """Per model and input, the log loss on the labelled ``test`` rows before and after shuffling that input.
 
-    Rows are encoded once and put in a random circle. Each then borrows one input at a time from its
-    neighbour, which equals shuffling the column because every input has slots of its own.
+    The rows are put in a random circle, and each borrows one input at a time from its neighbour.
     """
     inputs, label = models.encoder.inputs, settings.label
-    encoded = materialize(models.encoder.encode(models.with_model(test.where(is_labelled(label))), [label]))
-    circle = shuffled(encoded, [MODEL], "target_id", settings.seed)
-    neighbour = (F.col("draw") + 1) % F.col("group_rows")
-    lenders = circle.select(MODEL, neighbour.alias("draw"), F.col("slots").alias("lent"))
-
-    spans = {name: [str(inputs.slots.index(name)), str(inputs.slots.count(name))] for name in inputs.columns}
-    variants = one_row_each({**spans, _NO_INPUT: ["0", "0"]}, "feature", "start", "width")
-    start, width = F.col("start"), F.col("width")
-    mixed = F.concat(
-        F.slice("slots", 1, start),
-        F.slice("lent", start + 1, width),
-        F.slice("slots", start + width + 1, len(inputs.slots)),
-    )
-    pairs = Vectors.write(circle.join(lenders, [MODEL, "draw"]).select(MODEL, label, "slots", "lent"))
+    # Numbers and texts have slots of their own, so one version of a row can borrow them all. A category shares
+    # slots with the others, and is borrowed in a version of its own.
+    versions = dict.fromkeys(inputs.columns, 1) | {name: number for number, name in enumerate(inputs.categories, 2)}
+    encoded = _encoded_versions(models.encoder, models.with_model(test.where(is_labelled(label))), versions, settings)
+
+    def slots_of(name: str) -> str:
+        return f"array({', '.join(str(slot) for slot, columns in enumerate(inputs.slots) if name in columns)})"
+
+    spans = {name: [str(version), slots_of(name)] for name, version in versions.items()}
+    trials = one_row_each({**spans, _NO_INPUT: ["0", "array(0)"]}, "feature", "version", "borrowed")
+    mixed = F.expr("transform(versions[0], (own, i) -> if(array_contains(borrowed, i), versions[version][i], own))")
     # Decimals add up the same in any order, so an input without effect ties with the base exactly.
     loss = log_loss(F.col("probability"), F.col(label)).cast("decimal(18, 15)")
     mean_loss = (F.sum(loss).cast("double") / F.count("*")).alias("shuffled_logloss")
 
-    def losses_of(each: TrainSet) -> DataFrame:
-        trials = pairs.of(each.name).select("*", variants).withColumn("slots", mixed)
-        return models.apply(each, trials).groupBy(MODEL, "feature").agg(mean_loss)
+    def losses_of(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
+        vectors = rows.select("*", trials).select(MODEL, label, "feature", mixed.alias("slots"))
+        return ensembles.score(vectors).groupBy(MODEL, "feature").agg(mean_loss)
 
-    none = small_table(models.spark, [], f"{MODEL} string, feature string, shuffled_logloss double")
-    losses = models.gather(losses_of, none)
+    losses = models.apply(encoded, losses_of)
     of_model = Window.partitionBy(MODEL)
     base = F.max(F.when(F.col("feature") == _NO_INPUT, F.col("shuffled_logloss"))).over(of_model)
     rank = F.row_number().over(of_model.orderBy(F.desc("shuffled_logloss"), "feature"))
@@ -63,6 +58,25 @@ def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSet
     return compared.select(MODEL, "feature", "base_logloss", "shuffled_logloss", rank.alias("importance_rank"))
 
 
+def _encoded_versions(encoder: Encoder, rows: DataFrame, versions: dict[str, int], settings: ModelSettings) -> DataFrame:
+    """Each row's vectors as the array ``versions``: its own, and then those with some inputs from its neighbour."""
+    inputs, label, version = encoder.inputs, settings.label, F.col("version")
+    packed = rows.select(*ROW_KEY, label, F.struct(*map(quoted, inputs.columns)).alias("own"))
+    circle = materialize(shuffled(packed, [MODEL], "target_id", settings.seed))
+    neighbour = (F.col("draw") + 1) % F.col("group_rows")
+    lenders = circle.select(MODEL, neighbour.alias("draw"), F.col("own").alias("lent"))
+
+    def value(name: str) -> Column:
+        borrowed = F.when(version == versions[name], F.col("lent")[name])
+        return borrowed.when((version == 0) | F.lit(name in inputs.categories), F.col("own")[name]).alias(name)
+
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(1 + len(inputs.categories))))
+    copies = circle.join(lenders, [MODEL, "draw"]).withColumn("version", numbers)
+    copies = copies.select(F.struct("draw", version).alias("target_id"), MODEL, label, *map(value, inputs.columns))
+    in_turn = F.sort_array(F.collect_list(F.struct("target_id.version", "slots")))["slots"]
+    return encoder.encode(copies, [label]).groupBy(MODEL, "target_id.draw", label).agg(in_turn.alias("versions"))
+
+
 def shortlist(scores: DataFrame, length: int = SHORTLIST_LENGTH) -> DataFrame:
     """The observations at highest risk in each cohort and department, with how many were scored there."""
     group = ["cohort", "department"]
@@ -75,21 +89,14 @@ def explain_scores(models: ModelSet, rows: DataFrame) -> DataFrame:
     """A row per observation and input: its ``value``, and its ``contribution`` to the log odds of dropout.
 
     An observation's contributions and ``base_log_odds`` add up to the log odds of its ``probability``.
-    ``influence_rank`` orders its inputs by the size of their contributions.
+    ``influence_rank`` orders its inputs by the size of their contributions. What a pair of categories
+    contributes is shared equally between the two.
     """
     inputs = models.encoder.inputs
     values = F.array(*(F.expr(f"string({quoted(name)})") for name in inputs.columns))
-    shown = models.with_model(rows).withColumn("_values", values)
-    vectors = Vectors.write(models.encoder.encode(shown, ["cohort", "student_id", "_values"]))
-    input_of_slot = [inputs.columns.index(name) for name in inputs.slots]
-
-    def contributions_of(each: TrainSet) -> DataFrame:
-        model, own = models.classifier(each), with_features(vectors.of(each.name), each.used_slots)
-        credited = [input_of_slot[slot] for slot in each.used_slots or range(len(input_of_slot))]
-        return trees.contributions(model, models.nodes(each, model), own, credited, len(inputs.columns))
-
-    nothing = {"base_log_odds": F.lit(0.0), "contributions": F.lit(None).cast("array<double>")}
-    explained = models.gather(contributions_of, vectors.of("").drop("slots").withColumns(nothing))
+    vectors = models.encoder.encode(rows.withColumn("_values", values), ["cohort", "student_id", "_values"])
+    shares = np.array([[(name in columns) / len(columns) for name in inputs.columns] for columns in inputs.slots])
+    explained = models.apply(vectors, lambda ensembles, own: ensembles.explain(own, shares))
 
     log_odds = F.aggregate("contributions", F.col("base_log_odds"), lambda total, share: total + share)
     by_influence = F.sort_array(

@@ -5,26 +5,33 @@ On disk, every run has a folder of its own that counts once its manifest is writ
 
     <path>/run-000000-<id>/manifest.json
                            encodings, outcomes
-                           models/<name>/trees, models/<name>/curve
+                           models/folder=<name>/*.parquet (its trees), *.tsv (its curve)
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, replace
 
-import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.models import trees
-from termwatch.models.train_sets import FAILED, HAS_BOTH_CLASSES, TRAIN_SETS, TRAINED, TrainSet, in_groups
-from termwatch.models.vectors import MODEL, Encoder, Inputs, Vectors, with_features
-from termwatch.operators.joins import attach, stack
-from termwatch.session import materialize, materialize_parts, side_by_side, small_table
+from termwatch.functions.text import folder_name
+from termwatch.models.ensembles import TREES, Ensembles
+from termwatch.models.train_sets import (
+    FAILED,
+    HAS_BOTH_CLASSES,
+    TRAIN_SETS,
+    TRAINED,
+    TrainSet,
+    in_groups,
+    with_own_rows,
+)
+from termwatch.models.vectors import MODEL, Encoder, Inputs
+from termwatch.operators.joins import attach
+from termwatch.session import materialize, materialize_parts, small_table
 from termwatch.sources import filesystem
 
 CURVE_FORMAT = {"sep": "\t", "header": "true", "extension": "tsv"}
@@ -83,58 +90,63 @@ class ModelSet:
 
     def folder_of(self, train_set: TrainSet) -> str:
         """Where one model is saved."""
-        return f"{self.folder}/models/{train_set.folder}"
+        return f"{self.folder}/models/folder={train_set.folder}"
 
-    def classifier(self, train_set: TrainSet) -> GBTClassificationModel:
-        """One trained model, always as read back from disk."""
-        return GBTClassificationModel.load(f"{self.folder_of(train_set)}/trees")
+    @property
+    def trained(self) -> DataFrame:
+        """The train sets that have a model."""
+        return self.outcomes.where(F.col("status") == TRAINED)
+
+    def add_trees(self, trees: DataFrame) -> None:
+        """Save rows of ``TREES``, each in its model's folder, before the run is committed."""
+        _by_folder(trees).write.mode("append").partitionBy("folder").parquet(f"{self.folder}/models")
 
-    def nodes(self, train_set: TrainSet, classifier: GBTClassificationModel) -> pd.DataFrame:
-        """The nodes of one model's trees."""
-        return trees.read_nodes(self.spark, classifier, f"{self.folder_of(train_set)}/trees")
+    def add_curves(self, curves: DataFrame) -> None:
+        """Save each model's curve beside its trees, as tab-separated text."""
+        writer = _by_folder(curves).drop(MODEL).write.mode("append").options(**CURVE_FORMAT)
+        writer.partitionBy("folder").csv(f"{self.folder}/models")
 
-    def gather(self, rows_of: Callable[[TrainSet], DataFrame], none: DataFrame) -> DataFrame:
-        """The rows that every trained model gives, with the columns of ``none``, written out group by group."""
-        groups = in_groups(self.outcomes.where(F.col("status") == TRAINED), self.group_size)
-        return materialize_parts((stack(side_by_side(self.spark, rows_of, group)) for group in groups), none.limit(0))
+    def trees(self) -> DataFrame:
+        """The ``TREES`` of all models."""
+        return self._model_files(TREES, "parquet", pathGlobFilter="*.parquet").drop("folder")
+
+    def training_curves(self) -> DataFrame:
+        """The class-balanced accuracy and log loss after every round, as saved beside the models."""
+        curves = self._model_files(_CURVE, "csv", pathGlobFilter="*.tsv", **CURVE_FORMAT)
+        named = attach(curves, self.trained.select("folder", MODEL), ["folder"])
+        return named.select(MODEL, "iteration", "accuracy", "logloss")
 
     def with_model(self, rows: DataFrame) -> DataFrame:
         """The rows whose model is trained."""
-        return attach(rows, self.outcomes.where(F.col("status") == TRAINED).select(MODEL), [MODEL], "left_semi")
+        return attach(rows, self.trained.select(MODEL), [MODEL], "left_semi")
+
+    def apply(self, vectors: DataFrame, compute: Callable[[Ensembles, DataFrame], DataFrame]) -> DataFrame:
+        """Write out what ``compute`` gives for each group of models, as read back from disk, and its ``vectors``."""
+
+        def parts() -> Iterator[DataFrame]:
+            for group, own in with_own_rows(self.trained, self.group_size, self.with_model(vectors)):
+                folders = (filesystem.literal_pattern(self.folder_of(each)) for each in group)
+                trees = self.spark.read.schema(TREES).parquet(*folders, pathGlobFilter="*.parquet")
+                with closing(Ensembles.read(trees)) as ensembles:
+                    yield compute(ensembles, own)
+
+        return materialize_parts(parts(), compute(Ensembles(self.spark, {}), vectors).limit(0))
 
     def score(self, rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
         """``target_id``, ``model``, the ``kept`` columns and the ``probability`` of dropout.
 
         Rows whose model is not trained are left out; nulls and unseen values drop no row.
         """
-        return self.predict(Vectors.write(self.encoder.encode(self.with_model(rows), kept)))
+        return self.predict(self.encoder.encode(rows, kept))
 
-    def predict(self, vectors: Vectors) -> DataFrame:
+    def predict(self, vectors: DataFrame) -> DataFrame:
         """Replace the vectors by the ``probability`` that each row's own model gives."""
-        none = vectors.of("").drop("slots").withColumn("probability", F.lit(0.0))
-        return self.gather(lambda each: self.apply(each, vectors.of(each.name)), none)
-
-    def apply(self, train_set: TrainSet, rows: DataFrame) -> DataFrame:
-        """Replace the ``slots`` of ``rows`` by the ``probability`` that one model gives."""
-        scored = self.classifier(train_set).transform(with_features(rows, train_set.used_slots))
-        probability = vector_to_array("probability")[1]
-        return scored.withColumn("probability", probability).drop("features", "rawPrediction", "prediction")
-
-    def training_curves(self) -> DataFrame:
-        """The class-balanced accuracy and log loss after every round, as saved beside the models."""
-        return self._curves(
-            lambda each: self.spark.read.schema(_CURVE).options(**CURVE_FORMAT).csv(f"{self.folder_of(each)}/curve")
-        )
+        return self.apply(vectors, Ensembles.score)
 
     def curves_on(self, rows: DataFrame, label: str) -> DataFrame:
         """The plain accuracy and log loss on other labelled ``rows`` after every round."""
-        vectors = self.encoder.labelled_vectors(self.with_model(rows), label)
-
-        def curve_of(each: TrainSet) -> DataFrame:
-            model, own = self.classifier(each), with_features(vectors.of(each.name), each.used_slots)
-            return trees.curve(model, self.nodes(each, model), own, balanced=False)
-
-        return self._curves(curve_of)
+        vectors = self.encoder.labelled_vectors(rows, label)
+        return self.apply(vectors, lambda ensembles, own: ensembles.curves(own, balanced=False))
 
     def cut(self, rounds: DataFrame, path: str) -> ModelSet:
         """Save a new run under ``path`` in which each ``model`` of the table keeps only its first ``rounds`` trees.
@@ -144,17 +156,21 @@ class ModelSet:
         shorter = replace(self, folder=new_run(self.spark, path))
         outcomes = self.outcomes.join(rounds.select(MODEL, F.col("rounds").cast("int").alias("kept")), MODEL, "left")
         outcomes = materialize(outcomes.withColumn("rounds", F.coalesce("kept", "rounds")).drop("kept"))
+        trees = attach(self.trees(), outcomes.select(MODEL, "rounds"), [MODEL])
+        shorter.add_trees(trees.where(F.col("iteration") < F.col("rounds")).drop("rounds"))
+        return shorter.commit(outcomes)
 
-        def save_cut(each: TrainSet) -> None:
-            trees.first_rounds(self.spark, self.classifier(each), each.rounds).save(f"{shorter.folder_of(each)}/trees")
+    def _model_files(self, columns: str, file_format: str, **options: str) -> DataFrame:
+        path, schema = f"{self.folder}/models", f"{columns}, folder string"
+        if not filesystem.exists(self.spark, path):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.load(filesystem.literal_pattern(path), file_format, schema, **options)
 
-        for group in in_groups(outcomes.where(F.col("status") == TRAINED), self.group_size):
-            side_by_side(self.spark, save_cut, group)
-        return shorter.commit(outcomes)
 
-    def _curves(self, curve_of: Callable[[TrainSet], DataFrame]) -> DataFrame:
-        none = small_table(self.spark, [], f"{MODEL} string, {_CURVE}")
-        return self.gather(lambda each: curve_of(each).withColumn(MODEL, F.lit(each.name)), none)
+def _by_folder(rounds: DataFrame) -> DataFrame:
+    """Each model's rows together and in order; there is one per round."""
+    named = rounds.withColumn("folder", folder_name(F.col(MODEL)))
+    return named.repartition("folder").sortWithinPartitions("folder", "iteration")
 
 
 def latest_run(spark: SparkSession, path: str) -> str | None:

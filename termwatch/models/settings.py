@@ -7,27 +7,48 @@ from dataclasses import dataclass
 from termwatch.operators.splitting import SEED
 from termwatch.vocabulary import LABEL, TEXT_COLUMNS
 
+MAX_DEPTH = 8
+# The trees of one group of models are broadcast together, and may take this many bytes.
+MAX_GROUP_BYTES = 160 << 20
+
 
 @dataclass(frozen=True)
 class ModelSettings:
     """Every column but the label and ``drop_columns`` is an input.
 
-    ``text_columns`` are read as sets of words. Other strings and ``category_columns`` are categories.
-    A node is split only if both sides get ``min_leaf_rows`` rows and the variance of its residuals falls by
-    ``min_split_gain``. Models are fitted, loaded and scored in groups of ``models_per_group``. With
-    ``reuse_fits``, a fit that has finished before on the same rows and settings is not repeated.
+    ``text_columns`` are read as words and pairs of neighbouring words. Other strings and ``category_columns`` are
+    categories, and with ``pair_categories`` every two of them also form a category together.
+
+    A leaf may hold any number of rows. ``leaf_penalty`` is added to their weight, which draws the value of a small
+    leaf towards 0. A split is the best among ``inputs_per_split`` random inputs, and must lower the penalised loss
+    by more than ``min_split_gain``. Each pass over the rows finishes ``trees_per_pass`` trees for each of up to
+    ``models_per_group`` models.
     """
 
     label: str = LABEL
     drop_columns: tuple[str, ...] = ("target_id", "cohort", "student_id", "end_date", "file_id", "id")
     text_columns: tuple[str, ...] = TEXT_COLUMNS
     category_columns: tuple[str, ...] = ("edu_year",)
+    pair_categories: bool = True
     rounds: int = 1000
     depth: int = 6
     learning_rate: float = 0.1
-    min_leaf_rows: int = 50
+    leaf_penalty: float = 10.0
     min_split_gain: float = 0.0
+    inputs_per_split: int = 16
+    trees_per_pass: int = 10
     seed: int = SEED
-    fits_at_once: int = 8
-    models_per_group: int = 32
-    reuse_fits: bool = True
+    models_per_group: int = 256
+
+    def __post_init__(self) -> None:
+        counts = (self.rounds, self.depth, self.inputs_per_split, self.trees_per_pass, self.models_per_group)
+        if min(*counts, self.learning_rate, self.leaf_penalty) <= 0:
+            raise ValueError("the counts, the learning rate and the leaf penalty of a model must be positive")
+        if self.depth > MAX_DEPTH or self.group_size == 0:
+            raise ValueError(f"a model may have depth {MAX_DEPTH} and take {MAX_GROUP_BYTES >> 20} MiB")
+
+    @property
+    def group_size(self) -> int:
+        """How many models share their passes: ``models_per_group``, or as many as ``MAX_GROUP_BYTES`` holds."""
+        model_bytes = self.rounds * (12 * self.depth + 8 * 2**self.depth)
+        return min(self.models_per_group, MAX_GROUP_BYTES // model_bytes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def per_cohort(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MODEL, F.col("cohort"))
 
 
+def per_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Assign each row to the model of its values in ``columns``, null being one. Their JSON list is its name."""
+    return rows.withColumn(MODEL, F.to_json(F.array(*(F.col(name).cast("string") for name in columns))))
+
+
 def pooled(rows: DataFrame) -> DataFrame:
     """Assign all rows to one model."""
     return rows.withColumn(MODEL, F.lit(POOLED))
@@ -43,8 +48,8 @@ class TrainSet:
     dropouts: int
     stayers: int
     used_slots: Sequence[int] | None = None
-    status: str = SKIPPED
-    reason: str | None = "no labelled rows"
+    status: str | None = None
+    reason: str | None = None
     rounds: int | None = None
 
     @property
@@ -58,8 +63,8 @@ class TrainSet:
     def weighted(self, vectors: Vectors) -> DataFrame:
         """This set's vectors, with a ``weight`` of the larger class's size over the row's own class's."""
         weight = F.expr(f"{max(self.dropouts, self.stayers)} / if(label = 1, {self.dropouts}, {self.stayers})")
-        rows = lay_out_for_fitting(vectors.of(self.name), self.labelled_rows, ["target_id"])
-        return with_features(rows, self.used_slots).withColumn("weight", weight)
+        rows = lay_out_for_fitting(vectors.in_folders([self.folder]), self.labelled_rows, ["target_id"])
+        return with_features(rows).withColumn("weight", weight)
 
 
 def count_train_sets(train: DataFrame, label: str) -> DataFrame:
@@ -76,3 +81,20 @@ def in_groups(sets: DataFrame, size: int) -> Iterator[tuple[TrainSet, ...]]:
     """The rows of a table of train sets, ``size`` at a time. Cohorts grow with the data, so none holds them all."""
     rows = sets.withColumnRenamed(MODEL, "name").toLocalIterator()
     return batched((TrainSet(**row.asDict()) for row in rows), size)
+
+
+def with_own_rows(
+    sets: DataFrame, size: int, *tables: DataFrame
+) -> Iterator[tuple[Sequence[TrainSet], *tuple[DataFrame, ...]]]:
+    """Each group of train sets, with its rows of some ``tables`` that hold no rows of other models.
+
+    Where there are several groups, the tables are first saved by model, so that no group reads another's rows.
+    """
+    groups = in_groups(sets, size)
+    first_two = list(islice(groups, 2))
+    if len(first_two) < 2:
+        yield from ((group, *tables) for group in first_two)
+        return
+    saved = list(map(Vectors.write, tables))
+    for group in chain(first_two, groups):
+        yield group, *(vectors.in_folders([each.folder for each in group]) for vectors in saved)

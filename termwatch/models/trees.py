@@ -1,125 +1,54 @@
-"""Looking inside a fitted ensemble: how it improves round by round, and why it scores as it does.
+"""Symmetric decision trees as arrays.
 
-Spark routes the rows through the trees and returns the leaves they reach. What remains is to look
-those leaves up in a table of at most ``rounds * 2^depth`` entries, whatever the size of the data.
+All nodes on a level of such a tree ask the same question, whether one slot of the vector exceeds a border. The
+answers, read as a binary number, are the row's leaf, so a batch of rows passes many trees in a few array operations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_MAX_BROADCAST_BYTES = 512 << 20
 
-_SAVED_NODES = """
-    treeID int,
-    nodeData struct<id int, prediction double, leftChild int, rightChild int, split struct<featureIndex int>>
-"""
-
-
-def read_nodes(spark: SparkSession, model: GBTClassificationModel, path: str) -> pd.DataFrame:
-    """The nodes of the ensemble saved at ``path`` in preorder, each with what it adds to the log odds."""
-    saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").selectExpr("treeID", "nodeData.*")
-    nodes = saved.toDF("tree", "node", "prediction", "left", "right", "split").toArrow().flatten().to_pandas()
-    nodes = nodes.rename(columns={"split.featureIndex": "slot"})
-    # Spark's margin is half the log odds.
-    nodes["log_odds"] = 2 * nodes.prediction * np.array(model.treeWeights)[nodes.tree]
-    nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
-    nodes["leaf"] = (nodes.left < 0).groupby(nodes.tree).cumsum() - 1
+def nodes_reached(slots: np.ndarray, borders: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Per tree and row, the node after the given levels. ``columns`` has the rows' values of one slot in each line."""
+    nodes = np.zeros((len(slots), columns.shape[1]), np.uint8)
+    for level_slots, level_borders in zip(slots.T, borders.T):
+        nodes += nodes + (columns[level_slots] > level_borders[:, None])
     return nodes
 
 
-def with_leaves(model: GBTClassificationModel, vectors: DataFrame) -> DataFrame:
-    """Replace ``features`` by ``leaves``: the leaf that the row reaches in each tree."""
-    outputs = {model.leafCol: "leaves", model.predictionCol: "", model.probabilityCol: ""}
-    routed = model.transform(vectors, outputs)
-    return routed.withColumn("leaves", vector_to_array("leaves").cast("array<int>")).drop("features", "rawPrediction")
-
-
-def curve(model: GBTClassificationModel, nodes: pd.DataFrame, vectors: DataFrame, balanced: bool) -> DataFrame:
-    """``accuracy`` and ``logloss`` on the labelled ``vectors`` after each ``iteration``, from one pass.
-
-    With ``balanced``, both classes count equally, as they do in training.
-    """
-    leaves = nodes[nodes.left < 0]
-    rounds = int(nodes.tree.max()) + 1
-    worth = np.zeros((rounds, leaves.leaf.max() + 1))
-    worth[leaves.tree, leaves.leaf] = leaves.log_odds
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            reached = batch["leaves"].flatten().to_numpy().reshape(-1, rounds)
-            for label in (0, 1):
-                log_odds = worth[np.arange(rounds), reached[batch["label"].to_numpy() == label]].cumsum(axis=1)
-                sums = {
-                    "iteration": np.arange(rounds, dtype=np.int32),
-                    "label": np.full(rounds, label),
-                    "rows": np.full(rounds, len(log_odds)),
-                    "right": ((log_odds > 0) == label).sum(axis=0),
-                    "loss": np.logaddexp(0, -log_odds if label else log_odds).sum(axis=0),
-                }
-                yield pa.record_batch(sums)
-
-    routed = with_leaves(model, vectors).select("label", "leaves")
-    partial = routed.mapInArrow(add_up, "iteration int, label long, rows long, right long, loss double")
-    classes = partial.groupBy("iteration", *(["label"] if balanced else [])).agg(
-        F.try_divide(F.sum("right"), F.sum("rows")).alias("accuracy"),
-        F.try_divide(F.sum("loss"), F.sum("rows")).alias("logloss"),
-    )
-    return classes.groupBy("iteration").agg(F.avg("accuracy").alias("accuracy"), F.avg("logloss").alias("logloss"))
-
-
-def contributions(
-    model: GBTClassificationModel, nodes: pd.DataFrame, vectors: DataFrame, input_of_slot: Sequence[int], inputs: int
-) -> DataFrame:
-    """Replace ``features`` by ``base_log_odds`` and ``contributions``, one per input, that add up to the log odds.
+def at_nodes(values: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Per tree and row, the value that the tree has for the row's node."""
+    return values.take(nodes + np.arange(len(values))[:, None] * values.shape[1])
 
-    Each split on a row's path changes the expected outcome; the change is credited to the input
-    that was split on.
-    """
-    paths = []
-    for _, its_nodes in nodes.groupby("tree"):
-        log_odds, on_path = its_nodes.log_odds.to_numpy(), np.zeros((len(its_nodes), inputs))
-        for split in its_nodes[its_nodes.left >= 0].itertuples():
-            children = [split.left, split.right]
-            on_path[children] = on_path[split.node]
-            on_path[children, input_of_slot[split.slot]] += log_odds[children] - log_odds[split.node]
-        credited = np.flatnonzero(on_path.any(axis=0))
-        paths.append((credited, on_path[its_nodes.left < 0][:, credited]))
-    # A tree has a column only for the inputs that it splits on: at most 32 MB for 1000 trees of depth 6.
-    if sum(by_leaf.nbytes for _, by_leaf in paths) > _MAX_BROADCAST_BYTES:
-        raise ValueError("these trees are too many or too deep to explain")
-    shared = vectors.sparkSession.sparkContext.broadcast(paths)
 
-    @F.pandas_udf("array<double>")
-    def along_paths(leaves: pd.Series) -> pd.Series:
-        reached, sums = np.stack(leaves.to_numpy()), np.zeros((len(leaves), inputs))
-        for tree, (credited, by_leaf) in enumerate(shared.value):
-            sums[:, credited] += by_leaf[reached[:, tree]]
-        return pd.Series(list(sums))
+class Trees(NamedTuple):
+    """One model, with a line per tree: each level's question, each leaf's log odds, and the weight that it covers."""
 
-    base = float(nodes.log_odds[nodes.node == 0].sum())
-    columns = {"base_log_odds": F.lit(base), "contributions": along_paths("leaves")}
-    return with_leaves(model, vectors).withColumns(columns).drop("leaves")
+    slots: np.ndarray
+    borders: np.ndarray
+    leaves: np.ndarray
+    covers: np.ndarray
 
+    def steps(self, columns: np.ndarray) -> np.ndarray:
+        """What each tree adds to each row's log odds."""
+        return at_nodes(self.leaves, nodes_reached(self.slots, self.borders, columns))
 
-def first_rounds(spark: SparkSession, model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The model made of the first ``rounds`` trees, which saves fitting it again.
+    def expected(self, level: int) -> np.ndarray:
+        """For each node of a level, the mean of the leaves below it by their covers."""
+        leaves, covers = (part.astype(float).reshape(len(part), 2**level, -1) for part in (self.leaves, self.covers))
+        # The small addition gives a node that no train row reached the plain mean.
+        return np.average(leaves, axis=2, weights=covers + 1e-12)
 
-    PySpark does not expose this constructor of the model class, so it is called on the JVM.
-    """
-    whole, gateway = model._java_obj, spark.sparkContext._gateway
-    ml = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
-    weights = gateway.new_array(gateway.jvm.double, rounds)
-    for index, tree, weight in zip(range(rounds), whole.trees(), whole.treeWeights()):
-        trees[index], weights[index] = tree, weight
-    shape = whole.numFeatures(), whole.numClasses()
-    return GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights, *shape))
+    def contributions(self, columns: np.ndarray) -> np.ndarray:
+        """Per row and slot, how far the questions about that slot moved the expected log odds on the row's paths."""
+        depth, leaves = self.slots.shape[1], nodes_reached(self.slots, self.borders, columns)
+        by_slot, before = np.zeros(columns.shape), self.expected(0)
+        for level, slots in enumerate(self.slots.T, 1):
+            after = at_nodes(self.expected(level), leaves >> (depth - level))
+            for slot in np.unique(slots):
+                by_slot[slot] += (after[slots == slot] - before[slots == slot]).sum(axis=0)
+            before = after
+        return by_slot.T

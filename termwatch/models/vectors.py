@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain, combinations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from termwatch.functions.labels import is_labelled
-from termwatch.functions.sql import literal, quoted
-from termwatch.functions.text import folder_name
+from termwatch.functions.sql import quoted
+from termwatch.functions.text import distinct_token_pairs, distinct_tokens, folder_name
 from termwatch.models import encodings
 from termwatch.models.settings import ModelSettings
 from termwatch.operators.joins import attach
@@ -27,12 +28,14 @@ MODEL = "model"
 ROW_KEY = ["target_id", MODEL]
 
 _FOLDER = "model_folder"
-_EFFECTS = f"{MODEL} string, column_name string, value string, effects array<double>"
+_EFFECTS = f"{MODEL} string, part int, value string, effects array<double>"
 _FOLDS = 5
 
-# How the effects of a row's values fill a column's slots. A category has one value, and a text one per word.
-_CATEGORY_SLOTS = ("max(effect)",)
-_TEXT_SLOTS = ("sum(effect)", "max(effect)", "min(effect)", "count(value)")
+# How the effects of a text's words, and then those of its pairs of neighbouring words, fill its slots.
+_TEXT_SLOTS = (
+    ("sum(effect)", "max(effect)", "min(effect)", "count(value)"),
+    ("sum(effect)", "max(effect)", "min(effect)"),
+)
 # Effects become whole numbers of this unit, so that their sum does not depend on the order of adding.
 _EFFECT_UNIT = 1e-6
 
@@ -53,11 +56,12 @@ def lay_out_for_fitting(rows: DataFrame, count: int, key: Sequence[str]) -> Data
 
 @dataclass(frozen=True)
 class Inputs:
-    """The input columns by kind. A vector holds the numbers, then the categories, then the texts."""
+    """The input columns by kind. A vector holds the numbers, the categories, their ``pairs``, and the texts."""
 
     numbers: Sequence[str]
     categories: Sequence[str]
     texts: Sequence[str]
+    pairs: Sequence[Sequence[str]] = ()
 
     @classmethod
     def of(cls, schema: StructType, settings: ModelSettings) -> Inputs:
@@ -72,16 +76,40 @@ class Inputs:
                 numbers.append(field.name)
             else:
                 categories.append(field.name)
-        return cls(numbers, categories, texts)
+        return cls(numbers, categories, texts, list(combinations(categories, 2)) if settings.pair_categories else [])
 
     @property
     def columns(self) -> list[str]:
         return [*self.numbers, *self.categories, *self.texts]
 
     @property
-    def slots(self) -> list[str]:
-        """The input column behind each place in a vector."""
-        return [*self.numbers, *self.categories, *(name for name in self.texts for _ in _TEXT_SLOTS)]
+    def slots(self) -> list[Sequence[str]]:
+        """The one or two input columns behind each place in a vector."""
+        texts = [[name] for name in self.texts for summaries in _TEXT_SLOTS for _ in summaries]
+        return [*([name] for name in (*self.numbers, *self.categories)), *self.pairs, *texts]
+
+    @property
+    def effect_slots(self) -> dict[int, list[int]]:
+        """The places that hold effects on the label. That of a pair of categories comes with the places of the two."""
+        pairs = [list(map(self.columns.index, pair)) for pair in self.pairs]
+        texts = [[] if "effect" in summary else None for _ in self.texts for summary in chain(*_TEXT_SLOTS)]
+        encoded = enumerate([*([] for _ in self.categories), *pairs, *texts], len(self.numbers))
+        return {slot: parts for slot, parts in encoded if parts is not None}
+
+    def values(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """A row per ``part`` and ``value`` that gets an effect. Null is a value too.
+
+        Each category and each pair of them is a part with one value. Then every text has two parts, with its
+        different words and its different pairs of neighbouring words.
+        """
+        text = {name: F.col(quoted(name)).cast("string") for name in (*self.categories, *self.texts)}
+        single = [f"string({quoted(name)})" for name in self.categories]
+        for left, right in (map(quoted, pair) for pair in self.pairs):
+            single.append(f"hex(xxhash64(string({left}), isnull({left}), string({right})))")
+        words = [cut(text[name]) for name in self.texts for cut in (distinct_tokens, distinct_token_pairs)]
+        parts = F.array(*(F.expr(f"array({value})") for value in single), *words)
+        listed = rows.select(*kept, F.posexplode(parts).alias("part", "values"))
+        return listed.select(*kept, "part", F.explode_outer("values").alias("value"))
 
 
 @dataclass(frozen=True)
@@ -98,28 +126,21 @@ class Vectors:
         laid_out.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).parquet(path)
         return cls(rows.sparkSession.read.schema(laid_out.schema).parquet(path))
 
-    def of(self, model: str) -> DataFrame:
-        """One model's rows."""
-        return self.rows.where(F.col(_FOLDER) == folder_name(F.lit(model))).drop(_FOLDER)
+    def in_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of the models that have these folder names."""
+        return self.rows.where(F.col(_FOLDER).isin(list(folders))).drop(_FOLDER)
 
-    def varying_slots(self) -> DataFrame:
-        """Per ``model``, the places in the vector at which its rows differ, as ``used_slots``."""
-        values = self.rows.select(MODEL, F.posexplode("slots").alias("slot", "value"))
-        varying = values.groupBy(MODEL, "slot").agg((F.min("value") < F.max("value")).alias("varies")).where("varies")
-        return varying.groupBy(MODEL).agg(F.sort_array(F.collect_list("slot")).alias("used_slots"))
 
-
-def with_features(rows: DataFrame, used_slots: Sequence[int] | None = None) -> DataFrame:
-    """Replace ``slots`` by the vector ``features`` of those that a model uses, or of all."""
-    used = f"array({', '.join(f'slots[{slot}]' for slot in used_slots)})" if used_slots else "slots"
-    return rows.withColumn("features", array_to_vector(F.expr(used))).drop("slots")
+def with_features(rows: DataFrame) -> DataFrame:
+    """Replace ``slots`` by the vector ``features`` that ``pyspark.ml`` takes."""
+    return rows.withColumn("features", array_to_vector("slots")).drop("slots")
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """The effect of every category and word on the dropout rate, for a set of models, saved under ``path``.
+    """The effect of every category, word and pair on the dropout rate, for a set of models, saved under ``path``.
 
-    No category or word is left out, however rare. Rows to fit on get effects from the other folds
+    No value is left out, however rare. Rows to fit on get effects from the other folds
     only, so a value that is unique to a row says nothing. Rows to score get those of all train rows.
     """
 
@@ -134,15 +155,20 @@ class Encoder:
         if inputs.categories or inputs.texts:
             outcome = F.struct(F.col(settings.label).alias("label"), _own_fold().alias("fold"))
             labelled = train.where(is_labelled(settings.label)).withColumn("_outcome", outcome)
-            values = encodings.value_rows(labelled, inputs.categories, inputs.texts, MODEL, "_outcome")
+            values = inputs.values(labelled, MODEL, "_outcome")
             rows, values = labelled.select(MODEL, "_outcome.*"), values.select("*", "_outcome.*")
             encodings.label_effects(rows, values, [MODEL], _FOLDS).write.parquet(path)
         return cls(train.sparkSession, path, inputs)
 
     def encode(self, rows: DataFrame, kept: Sequence[str] = (), out_of_fold: bool = False) -> DataFrame:
-        """``target_id``, ``model``, the ``kept`` columns, and the inputs as the array ``slots``."""
+        """``target_id``, ``model``, the ``kept`` columns, and the inputs as the array ``slots``.
+
+        An input that the rows lack counts as null, and so does text where a number is expected.
+        """
         inputs = self.inputs
-        numbers = _array(f"double({quoted(name)})" for name in inputs.numbers)
+        if lacking := [name for name in inputs.columns if name not in rows.columns]:
+            rows = rows.withColumns(dict.fromkeys(lacking, F.lit(None)))
+        numbers = _array(f"try_cast({quoted(name)} AS double)" for name in inputs.numbers)
         finite = f"transform({numbers}, x -> least(greatest(nanvl(x, NULL), {_MISSING}), {-_MISSING}))"
         encoded = rows.selectExpr(*ROW_KEY, *map(quoted, kept), f"{finite} AS slots")
         if not (inputs.categories or inputs.texts):
@@ -150,22 +176,21 @@ class Encoder:
 
         effects = self.spark.read.schema(_EFFECTS).parquet(self.path)
         effect = F.get("effects", _own_fold() if out_of_fold else F.lit(_FOLDS))
-        values = encodings.value_rows(rows, inputs.categories, inputs.texts, *ROW_KEY)
-        values = attach(values, effects, [MODEL, "column_name", "value"], "left")
+        values = attach(inputs.values(rows, *ROW_KEY), effects, [MODEL, "part", "value"], "left")
         values = values.withColumn("effect", F.coalesce((effect / _EFFECT_UNIT).cast("long"), F.lit(0)))
+        first_text = len(inputs.categories) + len(inputs.pairs)
+        singles = f"sort_array(collect_list(struct(part, double(effect) AS effect)) FILTER (WHERE part < {first_text}))"
         summaries = _array(
-            f"{summary} FILTER (WHERE column_name = {literal(name)})"
-            for names, slots in ((inputs.categories, _CATEGORY_SLOTS), (inputs.texts, _TEXT_SLOTS))
-            for name in names
+            f"{summary} FILTER (WHERE part = {part})"
+            for part, slots in enumerate(_TEXT_SLOTS * len(inputs.texts), first_text)
             for summary in slots
         )
-        summed_up = values.groupBy(*ROW_KEY).agg(F.expr(summaries).alias("_effects"))
+        summed_up = values.groupBy(*ROW_KEY).agg(F.expr(f"concat(({singles}).effect, {summaries})").alias("_effects"))
         return encoded.join(summed_up, ROW_KEY).withColumn("slots", F.concat("slots", "_effects")).drop("_effects")
 
-    def labelled_vectors(self, rows: DataFrame, label: str, out_of_fold: bool = False) -> Vectors:
+    def labelled_vectors(self, rows: DataFrame, label: str, out_of_fold: bool = False) -> DataFrame:
         """The encoded rows whose outcome is known, with that outcome as ``label``."""
-        encoded = self.encode(rows.where(is_labelled(label)), [label], out_of_fold)
-        return Vectors.write(encoded.withColumnRenamed(label, "label"))
+        return self.encode(rows.where(is_labelled(label)), [label], out_of_fold).withColumnRenamed(label, "label")
 
 
 def _own_fold() -> Column:

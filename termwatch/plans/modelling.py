@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.features.families import ATTESTATION, MOVEMENT, STATIC, Family
-from termwatch.models import experiments, explaining
+from termwatch.models import calibration, experiments, explaining
 from termwatch.models.boosting import fit_models
 from termwatch.models.linear import logistic_baseline
 from termwatch.models.saved import ModelSet
@@ -19,6 +19,7 @@ from termwatch.models.segments import find_segments
 from termwatch.models.settings import ModelSettings
 from termwatch.models.train_sets import per_cohort, pooled
 from termwatch.models.vectors import MODEL
+from termwatch.operators.joins import attach
 from termwatch.operators.splitting import part
 from termwatch.plans.features import family_table, student_feature_table
 from termwatch.session import materialize, new_folder
@@ -58,6 +59,14 @@ def static_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.score_cohort_splits(*_experiment(spark, data_dir, STATIC))
 
 
+def department_dropout_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each department its own academic model per cohort and score all rows; saves every set's outcome."""
+    features, settings, path = _experiment(spark, data_dir, ATTESTATION)
+    scores, report = experiments.score_own_sets(features, ["cohort", "department"], settings, path)
+    save(report, f"{path}/report")
+    return scores
+
+
 def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the accuracy and loss of each cohort's academic model develop tree by tree."""
     models, _ = experiments.fit_cohort_models(*_experiment(spark, data_dir, ATTESTATION), with_curves=True)
@@ -100,6 +109,14 @@ def combined_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.score_unseen_students(features, settings, new_folder(spark, "combined-model"))
 
 
+def calibrated_dropout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated dropout probabilities, with their sum per cohort and department; saves that forecast."""
+    features, path = materialize(student_feature_table(spark, data_dir)), new_folder(spark, "calibrated-model")
+    rows = calibration.score_calibrated(features, session_settings(spark, POOLED_ROUNDS), path)
+    forecast, key = save(calibration.forecast(rows), f"{path}/forecast"), calibration.FORECAST_KEY
+    return attach(rows, forecast.select(*key, "expected_dropouts"), key)
+
+
 def _model_and_open_cases(spark: SparkSession, data_dir: str) -> tuple[ModelSet, DataFrame]:
     features = materialize(pooled(student_feature_table(spark, data_dir)))
     models = fit_models(features, session_settings(spark, POOLED_ROUNDS), new_folder(spark, "combined-model"))

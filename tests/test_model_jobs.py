@@ -1,7 +1,8 @@
-"""The ready-made model and stage jobs on the sample tables, with few boosting iterations."""
+"""The ready-made model and stage jobs on the sample tables, most of them with few boosting iterations."""
 
 import math
 from collections import Counter
+from statistics import fmean, pvariance
 
 import pytest
 
@@ -12,8 +13,8 @@ from tests.support import roc_auc, rows_of, run_sql, session_settings
 
 @pytest.fixture
 def run(spark, medium_dir):
-    def run_job(job, columns, *key, data_dir=medium_dir):
-        with session_settings(spark, {modelling.ROUNDS_SETTING: 5}):
+    def run_job(job, columns, *key, data_dir=medium_dir, rounds=5):
+        with session_settings(spark, {modelling.ROUNDS_SETTING: rounds}):
             result = job(spark, data_dir)
         assert ", ".join(map(" ".join, result.dtypes)) == " ".join(columns.split())
         rows = rows_of(result)
@@ -82,13 +83,40 @@ def test_the_evaluation_covers_every_family(run, large_dir):
         true_negatives bigint, false_negatives bigint, accuracy double, balanced_accuracy double, auc double,
         logloss double
     """
-    rows = run(stages.holdout_evaluation, columns, "family", "cohort", data_dir=large_dir)
+    rows = run(stages.holdout_evaluation, columns, "family", "cohort", data_dir=large_dir, rounds=1000)
     for family in ("attestation", "movement", "static"):
         own, sizes = [row for row in rows if row["family"] == family], cohort_sizes(large_dir, family)
         assert [row["test_rows"] for row in own] == [math.ceil(sizes[row["cohort"]] / 5) for row in own]
         assert min(row["auc"] for row in own) >= 0.6
 
 
+def test_departments_learn_from_small_sets_too(run, large_dir):
+    columns = """
+        target_id bigint, cohort string, department string, is_dropout int, set_rows bigint, split string,
+        probability double
+    """
+    rows = run(modelling.department_dropout_models, columns, "target_id", data_dir=large_dir, rounds=1000)
+    scored = [row for row in rows if row["probability"] is not None]
+    assert len(rows) == cohort_sizes(large_dir, "attestation").total()
+    assert roc_auc([row for row in scored if row["split"] == "train" and row["set_rows"] < 100]) >= 0.9
+    assert roc_auc([row for row in scored if row["split"] == "test"]) >= 0.7
+
+
+def test_the_forecast_is_right_for_unseen_students(run, large_dir):
+    columns = """
+        target_id bigint, cohort string, department string, student_id bigint, is_dropout int, split string,
+        score double, probability double, expected_dropouts double
+    """
+    rows, sums = run(modelling.calibrated_dropout_forecast, columns, "target_id", data_dir=large_dir, rounds=100), Counter()
+    test = [row for row in rows if row["split"] == "test" and row["is_dropout"] in (0, 1)]
+    errors = [row["probability"] - row["is_dropout"] for row in test]
+    assert abs(fmean(errors)) < 0.03 < fmean(row["score"] - row["is_dropout"] for row in test)
+    assert fmean(error**2 for error in errors) < 0.85 * pvariance(row["is_dropout"] for row in test)
+    for row in rows:
+        sums[row["cohort"], row["department"]] += row["probability"]
+    assert all(row["expected_dropouts"] == pytest.approx(sums[row["cohort"], row["department"]]) for row in rows)
+
+
 def test_streamed_scores_cover_all_rows_and_equal_the_batch(run, medium_dir):
     columns = "target_id bigint, cohort string, is_dropout int, probability double, batch_probability double"
     rows = run(streams.stream_dropout_scoring, columns, "target_id")

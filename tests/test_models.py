@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwatch.features.movement import COUNT_FEATURES
-from termwatch.models import experiments, explaining, finished_fits, segments
-from termwatch.models.boosting import TrainingData, fit_models
+from termwatch.models import boosting, calibration, experiments, explaining, segments
+from termwatch.models.boosting import fit_models
 from termwatch.models.linear import PENALTY, logistic_baseline
 from termwatch.models.metrics import classification_metrics
 from termwatch.models.saved import ModelSet
@@ -25,7 +25,7 @@ from termwatch.operators.splitting import part
 from termwatch.session import materialize, small_table
 from tests.support import assert_same_rows, roc_auc, rows_of, session_settings
 
-SETTINGS = ModelSettings(rounds=4, depth=3, min_leaf_rows=40, reuse_fits=False)
+SETTINGS = ModelSettings(rounds=4, depth=3)
 SCHEMA = """
     target_id long, cohort string, student_id long, end_date timestamp_ntz, is_dropout int,
     gpa double, constant int, `odd.name` boolean, edu_year int, level string, nickname string, events string
@@ -55,9 +55,8 @@ def fitted(spark, features, tmp_path_factory):
     return models, rows, rows_of(models.score(rows, ["is_dropout", "split"]))
 
 
-def saved_classifier(spark, path, name):
-    models = ModelSet.load(spark, str(path))
-    return models.classifier(models.train_set(name))
+def saved_trees(spark, path, name):
+    return rows_of(ModelSet.load(spark, str(path)).trees().where(F.col("model") == name))
 
 
 def loss(row):
@@ -108,10 +107,10 @@ def test_more_cohorts_than_a_group_holds_are_scored_alike(fitted, tmp_path):
     assert_same_rows(one_by_one.score(rows, ["is_dropout", "split"]), scores)
 
 
-def test_a_model_leaves_out_the_inputs_that_are_constant_in_its_rows(fitted):
+def test_a_model_leaves_out_constant_inputs_and_categories_that_tell_nothing(fitted):
     models, _, _ = fitted
-    used = {models.encoder.inputs.slots[slot] for slot in models.train_set("early").used_slots}
-    assert used == {"gpa", "odd.name", "edu_year", "level", "events"}
+    used = {name for slot in models.train_set("early").used_slots for name in models.encoder.inputs.slots[slot]}
+    assert used == {"gpa", "odd.name", "level", "events"}
 
 
 def test_test_labels_and_partitioning_do_not_reach_the_model(spark, fitted, tmp_path):
@@ -133,7 +132,7 @@ def test_the_curve_falls_and_ends_at_the_reloaded_model(fitted):
     assert curve[-1]["logloss"] < curve[0]["logloss"] < math.log(2)
     assert curve[-1]["logloss"] == pytest.approx(fmean(fmean(map(loss, rows)) for rows in classes))
     assert curve[-1]["accuracy"] == pytest.approx(fmean(fmean(map(is_right, rows)) for rows in classes))
-    (saved,) = Path(models.folder_of(models.train_set("early")), "curve").glob("*.tsv")
+    (saved,) = Path(models.folder_of(models.train_set("early"))).glob("*.tsv")
     assert saved.read_text().startswith("iteration\taccuracy\tlogloss\n0\t")
 
 
@@ -177,31 +176,54 @@ def test_contributions_add_up_to_the_score(fitted):
 
 
 def test_one_failed_fit_does_not_stop_the_others(features, tmp_path, monkeypatch):
-    fit_one = TrainingData._fit_one
+    boost = boosting.boost
 
-    def fail_early(self, train_set, *arguments):
-        if train_set.name == "early":
+    def fail_early(vectors, group, *arguments):
+        if any(train_set.name == "early" for train_set in group):
             raise OSError("a failure made up for the test")
-        return fit_one(self, train_set, *arguments)
+        return boost(vectors, group, *arguments)
 
-    monkeypatch.setattr(TrainingData, "_fit_one", fail_early)
+    monkeypatch.setattr(boosting, "boost", fail_early)
     numbers_only = per_cohort(features.select("target_id", "cohort", "is_dropout", "gpa"))
-    models = fit_models(numbers_only, replace(SETTINGS, rounds=1), str(tmp_path))
+    models = fit_models(numbers_only, replace(SETTINGS, rounds=1), str(tmp_path), with_curves=True)
     assert [each["model"] for each in rows_of(models.outcomes) if each["status"] == "trained"] == ["поздний"]
     with pytest.raises(RuntimeError, match="made up"):
         models.raise_on_error()
 
 
-def test_only_changed_sets_and_settings_are_fitted_again(features, tmp_path, monkeypatch):
-    fits, fit_anew = [], finished_fits.fit_anew
-    monkeypatch.setattr(finished_fits, "fit_anew", lambda *arguments: fits.append(1) or fit_anew(*arguments))
-    rows = per_cohort(features.select("target_id", "cohort", "is_dropout", "gpa"))
-    corrected = rows.withColumn("gpa", F.when(F.col("target_id") == 20, 2.0).otherwise(F.col("gpa")))
-    counts = []
-    for train, depth in ((rows, 1), (corrected, 1), (corrected, 2)):
-        fit_models(train, replace(SETTINGS, rounds=1, depth=depth, reuse_fits=True), str(tmp_path)).raise_on_error()
-        counts.append(len(fits))
-    assert counts == [2, 3, 5]
+def test_every_set_is_split_fitted_and_reported_on_its_own(features, tmp_path):
+    rows = features.withColumn("level", F.when(F.col("target_id") == 0, "null").otherwise(F.col("level")))
+    scores, report = map(rows_of, experiments.score_own_sets(rows, ["cohort", "level"], SETTINGS, str(tmp_path)))
+    outcomes = {(each["cohort"], each["level"]): each for each in report}
+    assert sorted(row["target_id"] for row in scores) == list(range(features.count()))
+    assert (outcomes["early", "null"]["reason"], outcomes["early", None]["rounds"]) == ("too small to split", 4)
+    for key, outcome in outcomes.items():
+        own = [row for row in scores if (row["cohort"], row["level"]) == key]
+        held_out = math.ceil(len(own) / 5)
+        splits = {"test": held_out, "train": len(own) - held_out} if len(own) > 1 else {None: 1}
+        has_both = len({row["is_dropout"] for row in subset(own, split="train")}) == 2
+        assert Counter(row["split"] for row in own) == splits and (outcome["status"] == "trained") == has_both
+        assert {(row["set_rows"], row["probability"] is not None) for row in own} == {(len(own), has_both)}
+
+
+def test_calibration_keeps_the_order_and_corrects_the_mean(spark, features, tmp_path):
+    rows = features.withColumn("department", F.col("level"))
+    scores = rows_of(calibration.score_calibrated(rows, SETTINGS, str(tmp_path)).orderBy("score"))
+    students = {(row["student_id"], row["split"]) for row in scores}
+    assert Counter(split for _, split in students) == {"train": 300, "calibration": 100, "test": 100}
+    assert [row["probability"] for row in scores] == sorted(row["probability"] for row in scores)
+    for split, tolerance in (("calibration", 1e-9), ("test", 0.06)):
+        assert abs(fmean(row["probability"] - row["is_dropout"] for row in subset(scores, split=split))) < tolerance
+
+    saved = calibration.Calibration.load(ModelSet.load(spark, str(tmp_path)))
+    again = saved.apply(small_table(spark, [(row["score"],) for row in scores], "score double"))
+    assert_same_rows(again, [{name: row[name] for name in ("score", "probability")} for row in scores])
+
+
+@pytest.mark.parametrize("kept", ["cohort = 'stayers'", "student_id < 4"])
+def test_calibration_needs_both_labels_to_train_and_to_calibrate(features, tmp_path, kept):
+    rows = features.where(kept).withColumn("department", F.col("level"))
+    assert calibration.forecast(calibration.score_calibrated(rows, SETTINGS, str(tmp_path))).isEmpty()
 
 
 def test_a_set_without_the_label_is_skipped(features, tmp_path):
@@ -232,7 +254,7 @@ def test_the_most_accurate_number_of_trees_is_saved(spark, features, tmp_path):
     best = min(curve, key=lambda point: (-point["accuracy"], point["iteration"]))
     assert [point for point in curve if point["is_best"]] == [best]
     assert (len(curve), best["validation_rows"]) == (4, 100)
-    assert saved_classifier(spark, tmp_path, "поздний").getNumTrees == best["iteration"] + 1
+    assert len(saved_trees(spark, tmp_path, "поздний")) == best["iteration"] + 1
 
 
 def test_tuning_prefers_trees_that_can_use_several_inputs(spark, features, tmp_path):
@@ -243,7 +265,7 @@ def test_tuning_prefers_trees_that_can_use_several_inputs(spark, features, tmp_p
         (1, 1_003, False), (4, 1_003, True)
     ]
     assert results[1]["mean_auc"] >= results[1]["min_auc"] > 0.8
-    assert saved_classifier(spark, tmp_path, POOLED).getMaxDepth() == 4
+    assert [len(tree["slots"]) for tree in saved_trees(spark, tmp_path, POOLED)] == [4]
 
 
 def test_metrics_match_their_definitions(spark):
