@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.analytics import dropout, presence, results
+from termwatch.analytics import dropout, patterns, presence, results
 from termwatch.features.families import ATTESTATION, build_all
 from termwatch.features.movement import dwell_counts
 from termwatch.plans.features import family_table
@@ -92,6 +92,11 @@ def dropout_by_gpa_and_presence(spark: SparkSession, data_dir: str) -> DataFrame
     return dropout.rate_by_gpa_and_presence(records["targets"], build_all(records))
 
 
+def dropout_risk_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common combinations of categories and two-word phrases, with their dropout rate and that of their best part."""
+    return patterns.risk_patterns(read_records(spark, data_dir, "targets"))
+
+
 def dropout_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of students still enrolled after each month of study, by level."""
     return dropout.survival_curve(read_records(spark, data_dir, "targets"))

@@ -2,11 +2,13 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from termwatch.operators.components import lowest_reachable
+from termwatch.operators.itemsets import frequent_itemsets
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.ordered import GROUP_ROWS_SETTING, in_order
 from termwatch.operators.ranking import medians
@@ -139,3 +141,16 @@ def test_spells_merge_across_contained_spans_and_exact_gaps(spark):
     )
     merged = merge_spells(spans, "key", "lo", "hi", F.lit(4), F.count("*").alias("spans"))
     assert {tuple(row.values()) for row in rows_of(merged)} == {("a", 0, 24, 3), ("a", 29, 30, 1), ("b", 21, 22, 1)}
+
+
+def test_frequent_itemsets_are_those_of_counting_every_subset(spark):
+    generator = random.Random(7)
+    items = ["a"] * 6 + ["b", "я"] * 3 + list("cdefg") + [None]
+    baskets = [(generator.choices(items, k=generator.randrange(9)), generator.randrange(3)) for _ in range(400)]
+    amounts = defaultdict(list)
+    for held, amount in baskets:
+        for itemset in (each for size in range(1, 5) for each in combinations(sorted(set(held) - {None}), size)):
+            amounts[itemset].append(amount)
+    expected = [{"itemset": list(key), "row_count": len(own), "paid": sum(own)} for key, own in amounts.items()]
+    found = frequent_itemsets(small_table(spark, [*baskets, (None, 1)], "items array<string>, paid int"), 9, 4, ["paid"])
+    assert_same_rows(found, [row for row in expected if row["row_count"] >= 9])
