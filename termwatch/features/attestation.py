@@ -50,11 +50,11 @@ _COUNTS = _CREDIT_COUNTS | _GRADE_COUNTS | _TYPE_COUNTS
 _TALLIES = {
     **{name: f"int({condition})" for name, condition in (_COUNTS | REQUIREMENTS).items()},
     "exam_points": "as_exam",
-    # Decimals subtract exactly. A numeral too large for them is kept apart, so that it cannot blur other windows.
-    "credit_points": "if(abs(as_credit) < 1000, try_cast(as_credit AS decimal(18, 14)), NULL)",
-    "outsized_credit_points": "if(abs(as_credit) >= 1000, as_credit, NULL)",
+    "credit_points": "as_decimal",
     "scored_credits": "int(as_credit IS NOT NULL)",
 }
+# One more tally, of the numerals that are too large or too fine for this type.
+_POINTS_TYPE, _OUTSIZED_POINTS = "decimal(18, 8)", "outsized_credit_points"
 
 _UNLISTED_PREFIX = "unlisted_type_"
 
@@ -90,16 +90,32 @@ def with_kinds(results: DataFrame) -> DataFrame:
 
 
 def window_tallies(targets: DataFrame, assessments: DataFrame, more_types: Sequence[str] = ()) -> DataFrame:
-    """The sums behind the features for each distinct window, and a count for each of ``more_types``."""
-    grade = F.col("grade")
+    """The sums behind the features for each distinct window, and a count for each of ``more_types``.
+
+    Running totals must subtract exactly, so they take credit points as decimals. A numeral that no decimal holds
+    exactly is joined to the windows that contain it, and so cannot touch any other.
+    """
     tallies = _TALLIES | {type_feature(text): f"int(test_type = {literal(text)})" for text in more_types}
+    amounts = _with_points(distinct_results(assessments)).select("student_id", "period", *expressions(tallies))
+    sums = sums_in_windows(targets, amounts, F.col("period"), list(tallies), fact_source=assessments)
+
+    outsized = _with_points(assessments).where("as_credit IS NOT NULL AND as_decimal IS NULL")
+    if outsized.isEmpty():
+        return sums.withColumn(_OUTSIZED_POINTS, F.lit(0.0))
+    numerals = _with_points(distinct_results(outsized)).select("student_id", "period", "as_credit")
+    pairs = interval_join(distinct_windows(targets), numerals, F.col("period"))
+    added = pairs.groupBy(*WINDOW).agg(F.sum("as_credit").alias(_OUTSIZED_POINTS))
+    return attach(sums, added, WINDOW, "left").withColumn(_OUTSIZED_POINTS, F.coalesce(_OUTSIZED_POINTS, F.lit(0.0)))
+
+
+def _with_points(results: DataFrame) -> DataFrame:
+    grade, as_decimal = F.col("grade"), F.col("as_credit").try_cast(_POINTS_TYPE)
     points = {
         "as_exam": F.when(F.col("is_exam"), exam_points(grade)),
         "as_credit": F.when(F.col("is_credit"), credit_points(grade)),
     }
-    scored = with_kinds(distinct_results(assessments)).withColumns(points)
-    amounts = scored.select("student_id", "period", *expressions(tallies))
-    return sums_in_windows(targets, amounts, F.col("period"), list(tallies), fact_source=assessments)
+    is_exact = as_decimal.cast("double") == F.col("as_credit")
+    return with_kinds(results).withColumns(points).withColumn("as_decimal", F.when(is_exact, as_decimal))
 
 
 def unlisted_types(assessments: DataFrame) -> list[str]:
@@ -121,12 +137,12 @@ def counted_types(columns: Sequence[str]) -> dict[str, str]:
 
 def add_tallies(tallies: DataFrame) -> DataFrame:
     """One tally per window from any number of them."""
-    return tallies.groupBy(*WINDOW).agg(*expressions({name: f"sum({name})" for name in _TALLIES}))
+    return tallies.groupBy(*WINDOW).agg(*expressions({name: f"sum({name})" for name in (*_TALLIES, _OUTSIZED_POINTS)}))
 
 
 def features_of_tallies(tallies: DataFrame) -> DataFrame:
     """The features of the windows whose tallies meet all requirements."""
-    credits = F.col("credit_points").cast("double") + F.col("outsized_credit_points")
+    credits = F.col("credit_points").cast("double") + F.col(_OUTSIZED_POINTS)
     means = {"zachot_gpa": F.try_divide(credits, "scored_credits"), "gpa": F.try_divide("exam_points", "exam")}
     complete = tallies.where(" AND ".join(f"{name} > 0" for name in REQUIREMENTS))
     return complete.withColumns(means).select(*WINDOW, *FEATURES, *counted_types(tallies.columns).values())

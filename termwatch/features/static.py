@@ -13,7 +13,13 @@ from termwatch.functions.sql import expressions
 from termwatch.functions.text import blank_if_null, pad_and_concat
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
-from termwatch.operators.point_in_time import CUT_OFF, assemble_features, cutoff_join, distinct_windows
+from termwatch.operators.point_in_time import (
+    CUT_OFF,
+    assemble_features,
+    cutoff_join,
+    distinct_windows,
+    summarise_histories,
+)
 from termwatch.vocabulary import NO, YES
 
 FEATURES = (
@@ -54,19 +60,24 @@ def latest_application(columns: Sequence[str]) -> Column:
 
 
 def static_features(targets: DataFrame, admissions: DataFrame) -> DataFrame:
-    """The observations with a decided application by their cut-off, and their 11 admission features.
-
-    One aggregate computes them all, in parts before the shuffle. Its sets of dates are bounded by
-    the calendar. Only ``subjects`` and ``spec_name`` grow with a student's applications, because
-    they are defined as the text of all of them.
-    """
+    """The observations with a decided application by their cut-off, and their 11 admission features."""
     texts = F.struct(
         "admission_id",
         pad_and_concat(F.col("subject_1"), F.col("subject_2"), F.col("subject_3")).alias("subjects"),
         pad_and_concat(F.col("spec_name")).alias("spec_name"),
     )
     applications = with_age_and_score(admissions).withColumn("texts", texts)
-    known = cutoff_join(distinct_windows(targets, CUT_OFF), applications, F.col(DECIDED_AT))
+    features = summarise_histories(distinct_windows(targets, CUT_OFF), applications, F.col(DECIDED_AT), _features_of)
+    return assemble_features(targets, features, CUT_OFF)
+
+
+def _features_of(known: DataFrame) -> DataFrame:
+    """The features of each cut-off from the applications that were known by then.
+
+    One aggregate computes them all, in parts before the shuffle. Its sets of dates are bounded by
+    the calendar. Only ``subjects`` and ``spec_name`` grow with a student's applications, because
+    they are defined as the text of all of them.
+    """
     summary = {
         "decided": f"bool_or({REQUIREMENT})",
         "applications": "count(*)",
@@ -88,7 +99,7 @@ def static_features(targets: DataFrame, admissions: DataFrame) -> DataFrame:
         "spec_name": F.array_join("texts.spec_name", ""),
     }
     features = history.where("decided").select("*", "latest.*").withColumns(derived)
-    return assemble_features(targets, features.select("cut_off.*", *FEATURES), CUT_OFF)
+    return features.select("cut_off.*", *FEATURES)
 
 
 def _whole_days_between(dates: Column) -> Column:

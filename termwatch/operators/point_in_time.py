@@ -4,13 +4,13 @@ A feature depends only on the student and the bounds of the observation, so feat
 computed once per distinct window and then attached to every observation that has it.
 
 One student may have very many windows and very many facts. Sums therefore come from running
-totals, which build no pairs at all. Where the pairs themselves are needed, such a student's
-windows are dealt into slices that different tasks join.
+totals, which build no pairs at all. Where the pairs themselves are needed, ``range_join`` finds
+them without comparing all of that student's windows with all the facts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,12 @@ from termwatch.functions.sql import expressions, pick
 from termwatch.functions.text import blank_if_null
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.ordered import in_order
+from termwatch.operators.range_join import AFTER, BEFORE, as_of, busy_students, candidate_pairs, join_in_slices
 from termwatch.session import materialize
 
 WINDOW = ("student_id", "global_start_date", "end_date")
 CUT_OFF = ("student_id", "end_date")
 
-SLICE_WINDOWS_SETTING = "spark.termwatch.windowsPerSlice"
-DEFAULT_SLICE_WINDOWS = 64
-
 # Columns that splitting and training add to a feature table.
 _ADDED_LATER = ("split", "draw", "group_rows", "model", "set_name")
 
@@ -48,30 +46,38 @@ def by_cut_off(time: Column) -> Column:
 
 
 def join_by_student(windows: DataFrame, facts: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
-    """An inner or left join on ``student_id`` in which no task pairs all windows and facts of a busy student.
-
-    Such a student's windows are dealt into slices by a hash, and each slice gets a copy of the facts.
-    """
-    limit = int(windows.sparkSession.conf.get(SLICE_WINDOWS_SETTING, str(DEFAULT_SLICE_WINDOWS)))
-    students = windows.groupBy("student_id").agg(F.ceil(F.count("student_id") / limit).alias("_slice"))
-    busy, keys = students.where(F.col("_slice") > 1), ["student_id", *also_on]
-    if busy.isEmpty():
-        return windows.join(facts, keys, how)
-    busy, slices = materialize(busy), F.coalesce("_slice", F.lit(1))
-    own_slice, every_slice = F.pmod(F.xxhash64(*windows.columns), slices), F.explode(F.sequence(F.lit(0), slices - 1))
-    dealt = attach(windows, busy, ["student_id"], "left").withColumn("_slice", own_slice)
-    copied = attach(facts, busy, ["student_id"], "left").withColumn("_slice", every_slice)
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+    """An inner or left join on ``student_id`` in which no task pairs all windows and facts of a busy student."""
+    return join_in_slices(windows, facts, ["student_id"], how, also_on)
 
 
 def interval_join(windows: DataFrame, facts: DataFrame, time: Column) -> DataFrame:
     """Each window with its student's facts that lie strictly inside it."""
-    return join_by_student(windows, facts).where(inside_window(time))
+    pairs = candidate_pairs(windows, facts, time, ("global_start_date", AFTER), ("end_date", BEFORE))
+    return pairs.where(inside_window(time))
 
 
 def cutoff_join(cut_offs: DataFrame, facts: DataFrame, time: Column) -> DataFrame:
     """Each cut-off with all its student's facts up to and including it."""
-    return join_by_student(cut_offs, facts).where(by_cut_off(time))
+    return candidate_pairs(cut_offs, facts, time, None, ("end_date", AFTER)).where(by_cut_off(time))
+
+
+def summarise_histories(
+    cut_offs: DataFrame, facts: DataFrame, time: Column, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``summarise`` makes of the ``cutoff_join`` of distinct ``cut_offs``: at most one row for each.
+
+    Cut-offs with no fact between them see the same history. Those of a busy student are therefore moved back to
+    their last fact, so that each history is summarised once.
+    """
+    busy = busy_students(cut_offs)
+    if busy is None:
+        return summarise(cut_offs.join(facts, "student_id").where(by_cut_off(time)))
+    own_cut_offs, own_facts = (attach(rows, busy, ["student_id"], "left_semi") for rows in (cut_offs, facts))
+    unmoved = attach(cut_offs, busy, ["student_id"], "left_anti").withColumn("_as_of", F.col("end_date"))
+    moved = materialize(stack([unmoved, as_of(own_cut_offs, own_facts, time, "end_date", "_as_of")]))
+    histories = cutoff_join(moved.select("student_id", F.col("_as_of").alias("end_date")).distinct(), facts, time)
+    summaries = summarise(histories).withColumnRenamed("end_date", "_as_of")
+    return attach(moved, summaries, ["student_id", "_as_of"]).drop("_as_of")
 
 
 def sums_in_windows(

@@ -10,7 +10,7 @@ import pytest
 from termwatch.analytics.presence import DWELL_QUANTILES, daily_visitor_sketches, visitors_between
 from termwatch.features.families import FAMILIES
 from termwatch.features.movement import dwell_counts
-from termwatch.operators.point_in_time import SLICE_WINDOWS_SETTING
+from termwatch.operators.range_join import SLICE_WINDOWS_SETTING
 from termwatch.plans import quality, reports, sql
 from termwatch.quality.dates import UnreadableDateError, quarantine_unreadable_dates
 from termwatch.sources.schemas import RECORD_SOURCES, SOURCES

@@ -44,6 +44,21 @@ def only(row, names):
     return {name: row[name] for name in names}
 
 
+def test_a_numeral_of_any_size_counts_only_inside_the_window(spark, targets):
+    before, inside, after = "01.01.2022", "01.01.2023", "01.01.2024"
+    credits = {
+        1: [(before, "9" * 30), (inside, "5000"), (after, "-" + "9" * 30)],
+        2: [(before, "9" * 400), (inside, "зачтено")],
+        3: [(before, "9" * 30), (inside, "0.000000000000000003"), (inside, "Не зачтено"), (inside, "Не зачтено")],
+    }
+    results = [(student, *each, "Зачет") for student, own in credits.items() for each in own]
+    results += [(student, inside, "хорошо", "Экзамен") for student in credits]
+    names = "student_id", "period", "grade", "test_type"
+    rows = records(spark, "assessments", [dict(zip(names, row), has_choice="Нет", chosen="Нет") for row in results * 2])
+    found = attestation.attestation_features(targets, rows).orderBy("student_id")
+    assert [row["zachot_gpa"] for row in rows_of(found)] == [5000.0, 1.0, 1.5e-18]
+
+
 def test_attestation_counts_distinct_results_strictly_inside_the_window(targets, assessments):
     (row,) = rows_of(attestation.attestation_features(targets, assessments))
     ones = "excellent good absent passed not_passed not_chosen optional_subject_zachot chosen_subject_zachot".split()

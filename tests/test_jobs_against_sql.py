@@ -4,7 +4,7 @@ import pytest
 
 from termwatch.cli import jobs
 from termwatch.operators.ordered import GROUP_ROWS_SETTING
-from termwatch.operators.point_in_time import SLICE_WINDOWS_SETTING
+from termwatch.operators.range_join import SLICE_WINDOWS_SETTING
 from termwatch.plans import sql
 from tests.support import assert_same_rows, run_sql, session_settings, write_tables
 
