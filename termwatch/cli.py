@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwatch.features.families import FAMILIES
 from termwatch.plans import features, ingest, modelling, preparation, quality, reports, stages, streams
 from termwatch.session import build_session, scratch_scope
 from termwatch.stages import transfer, workflow
 from termwatch.stages.config import Config
+from termwatch.stages.importing import SET_AREAS, import_sets
 from termwatch.stages.record import Outputs
 
 _SHOWN_ROWS = 100
@@ -40,6 +42,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in _POOLED_COMMANDS.items():
         summary = inspect.getdoc(command).partition(".")[0]
         commands.add_parser(name, help=summary).add_argument("config", help="a TOML file")
+    importing = commands.add_parser("import-sets", help="take over CSV sets that another pipeline has saved")
+    importing.add_argument("config", help="a TOML file")
+    importing.add_argument("family", choices=list(FAMILIES))
+    importing.add_argument("folder", help="the folder of CSV sets")
+    importing.add_argument("--area", choices=SET_AREAS, default="features", help="what kind of sets they are")
     commands.add_parser("jobs", help="list the ready-made jobs")
     job = commands.add_parser("job", help="run one ready-made job")
     job.add_argument("name", choices=list(jobs()), metavar="name")
@@ -69,6 +76,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command in _POOLED_COMMANDS:
         result = _POOLED_COMMANDS[options.command](spark, Config.from_toml(options.config))
+    elif options.command == "import-sets":
+        found = import_sets(spark, Config.from_toml(options.config), options.family, options.folder, options.area)
+        result = found.column_report().orderBy("set_name", "finding", "header")
     elif options.command == "run":
         config = Config.from_toml(options.config)
         workflow.run(spark, config, options.until)

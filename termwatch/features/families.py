@@ -20,12 +20,16 @@ from termwatch.sources.tables import Tables, as_records
 
 @dataclass(frozen=True)
 class Family:
-    """A feature table: the sources it reads besides ``targets``, and the columns it adds."""
+    """A feature table: the sources it reads besides ``targets``, and the columns it adds.
+
+    ``totals`` are the features that count or add up one kind of fact, and so are 0 where that kind never occurs.
+    """
 
     name: str
     sources: tuple[str, ...]
     builder: Callable[..., DataFrame]
     features: tuple[str, ...]
+    totals: tuple[str, ...]
     text_features: tuple[str, ...] = ()
 
     @property
@@ -42,12 +46,24 @@ class Family:
         return self.build({name: as_records(rows, name) for name, rows in empty.items()}).schema
 
 
-ATTESTATION = Family("attestation", ("assessments",), attestation.attestation_features, attestation.FEATURES)
+ATTESTATION = Family(
+    "attestation", ("assessments",), attestation.attestation_features, attestation.FEATURES, attestation.COUNT_FEATURES
+)
 MOVEMENT = Family(
-    "movement", ("swipes", "identity_map"), movement.movement_features, movement.FEATURES, ("most_visited",)
+    "movement",
+    ("swipes", "identity_map"),
+    movement.movement_features,
+    movement.FEATURES,
+    totals=movement.COUNT_FEATURES + movement.DWELL_FEATURES,
+    text_features=("most_visited",),
 )
 STATIC = Family(
-    "static", ("admissions",), static.static_features, static.FEATURES, ("country", "enrolled", "subjects", "spec_name")
+    "static",
+    ("admissions",),
+    static.static_features,
+    static.FEATURES,
+    totals=("num_times_enrolled", "num_times_not_enrolled"),
+    text_features=("country", "enrolled", "subjects", "spec_name"),
 )
 FAMILIES = {family.name: family for family in (ATTESTATION, MOVEMENT, STATIC)}
 

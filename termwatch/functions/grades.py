@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termwatch.functions.text import has_form, look_up
+from termwatch.functions.text import is_plain_numeral, look_up
 from termwatch.vocabulary import CREDIT, EXAM, GRADES, NOT_CHOSEN
 
 
@@ -36,7 +36,7 @@ def exam_points(grade: Column) -> Column:
 
 def credit_points(grade: Column) -> Column:
     """1 for a pass, 0 for a fail, the value of a plain numeral, and otherwise null."""
-    numeral = has_form(grade, r"-?[0-9]+(?:\.[0-9]+)?")
+    numeral = is_plain_numeral(grade)
     return F.when(is_passing(grade), 1.0).when(is_failing(grade), 0.0).when(numeral, grade.try_cast("double"))
 
 

@@ -5,20 +5,23 @@ Only the splitting into cells happens in Python. Types, dates and reports are Sp
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import batched, chain, dropwhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termwatch.functions.text import sorted_list
-from termwatch.session import task_count
+from termwatch.operators.joins import attach, stack
+from termwatch.session import materialize, task_count
 from termwatch.sources import csv_text, xlsx_sheet
 
 # These small modules travel with the tasks, so executors need no copy of the package.
@@ -26,6 +29,8 @@ for _module in (csv_text, xlsx_sheet, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
 _ROWS_PER_BATCH = 10_000
+# Files are hashed into lanes of this many tasks, and only one lane's sizes are ever sorted together.
+_TASKS_PER_LANE = 64
 _SHEET_ROWS = pa.schema({"row_no": pa.int64(), "cells": pa.list_(pa.string()), "kinds": pa.string()})
 
 # A data row has a ``row_no``; the row that sums up a file, or a piece of one, has a ``summary``.
@@ -46,7 +51,7 @@ class CsvLayout:
     separator: str = ","
     suffix: str = ".csv"
 
-    def read(self, content: bytes) -> tuple[list[str | None], pa.Table]:
+    def read(self, content: bytes) -> tuple[list[str | None], Iterable[pa.Table]]:
         """The file's header, and its data records bound to the expected headers."""
         lines = csv_text.read_csv(content, self.encoding, self.separator)
         header, records = lines[:1].flatten().to_pylist(), lines[1:]
@@ -61,7 +66,7 @@ class CsvLayout:
             "extras": pa.MapArray.from_arrays(extras.offsets, pa.array(others * len(fitting), "string"), extras.values),
         }
         set_aside = {"row_no": np.flatnonzero(too_wide), "surplus": records.filter(too_wide)}
-        return header, pa.concat_tables([pa.table(bound), pa.table(set_aside)], promote_options="default")
+        return header, [pa.table(bound), pa.table(set_aside)]
 
 
 @dataclass(frozen=True)
@@ -72,20 +77,24 @@ class WorkbookLayout:
     header_row: int = 1
     suffix: str = ".xlsx"
 
-    def read(self, content: bytes) -> tuple[list[str], pa.Table]:
-        """The sheet's header, and the rows below it that have a value under an expected header."""
-        columns, rows, full_batches = {}, [], []
-        for number, cells in xlsx_sheet.read_first_sheet(content):
-            if number == self.header_row:
-                columns = {text: column for column, (text, _) in reversed(cells.items())}
-            elif number > self.header_row:
+    def read(self, content: bytes) -> tuple[list[str], Iterable[pa.Table]]:
+        """The sheet's header, and the rows below it that have a value under an expected header.
+
+        The rows are decoded one batch at a time, as they are asked for.
+        """
+        sheet = dropwhile(lambda row: row[0] < self.header_row, xlsx_sheet.read_first_sheet(content))
+        first = next(sheet, (self.header_row, {}))
+        header = first[1] if first[0] == self.header_row else {}
+        columns = {text: column for column, (text, _) in reversed(header.items())}
+
+        def bound_rows() -> Iterator[dict]:
+            for number, cells in chain([first], sheet):
                 texts, kinds = zip(*(cells.get(columns.get(name), (None, xlsx_sheet.TEXT)) for name in self.headers))
-                if any(texts):
-                    rows.append({"row_no": number, "cells": texts, "kinds": "".join(kinds)})
-            if len(rows) == _ROWS_PER_BATCH:
-                full_batches.append(pa.RecordBatch.from_pylist(rows, _SHEET_ROWS))
-                rows.clear()
-        return list(columns), pa.Table.from_batches([*full_batches, pa.RecordBatch.from_pylist(rows, _SHEET_ROWS)])
+                if number > self.header_row and any(texts):
+                    yield {"row_no": number, "cells": texts, "kinds": "".join(kinds)}
+
+        batches = batched(bound_rows(), _ROWS_PER_BATCH)
+        return list(columns), (pa.Table.from_pylist(rows, _SHEET_ROWS) for rows in batches)
 
 
 Layout = CsvLayout | WorkbookLayout
@@ -93,29 +102,33 @@ Layout = CsvLayout | WorkbookLayout
 
 def _decode_file(file: dict, layout: Layout | None, with_rows: bool) -> Iterator[pa.Table]:
     ignored = layout is None or not file["file_name"].endswith(layout.suffix)
-    problem, rows, missing = file["problem"], [], None
+    identity = {name: file[name] for name in ("file_id", "file_name")}
+    problem, data_rows, missing = file["problem"], 0, None
     if not ignored and file["content"]:
         try:
-            header, rows = layout.read(file["content"])
+            header, batches = layout.read(file["content"])
             missing = [name for name in layout.headers if name not in header]
+            for rows in filter(len, batches):
+                data_rows += len(rows)
+                if with_rows:
+                    numbers = rows["row_no"].to_numpy() + file["first_record"]
+                    columns = dict(zip(rows.column_names, rows.columns), row_no=numbers)
+                    yield pa.table(columns | {name: pa.repeat(value, len(rows)) for name, value in identity.items()})
         except MemoryError:
             raise
         except Exception as error:
             # Damaged bytes fail in many ways in the zip, XML and text decoders; none may stop the job.
             problem = f"{type(error).__name__}: {error}"
-    identity = {name: file[name] for name in ("file_id", "file_name")}
-    findings = {"ignored": ignored, "problem": problem, "data_rows": len(rows), "missing": missing}
+    findings = {"ignored": ignored, "problem": problem, "data_rows": data_rows, "missing": missing}
     summary = {"folder": file["folder"], "size_bytes": file["size_bytes"], **findings}
     yield pa.Table.from_pylist([{**identity, "summary": summary}])
-    if with_rows and len(rows):
-        columns = dict(zip(rows.column_names, rows.columns), row_no=rows["row_no"].to_numpy() + file["first_record"])
-        yield pa.table(columns | {name: pa.repeat(value, len(rows)) for name, value in identity.items()})
 
 
 def decode(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool = True) -> DataFrame:
     """Split ``files`` into rows of cells, in the order of the headers that their folder's layout expects.
 
-    ``files`` has ``file_id``, ``folder``, ``file_name`` and ``content``.
+    ``files`` has ``file_id``, ``folder``, ``file_name`` and ``content``. A workbook's rows leave the task as they
+    are decoded, so one that breaks further down has given some; ``decode_whole`` takes them back.
     """
     schema = StructType.fromDDL(_DECODED)
     arrow_schema = to_arrow_schema(schema)
@@ -132,12 +145,43 @@ def decode(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool = Tr
     pieces = files.withColumns({name: value for name, value in whole_file.items() if name not in files.columns})
     pieces = pieces.select("file_id", "folder", "file_name", "content", *whole_file)
     # Decoding costs far more than moving the bytes, so the files are dealt out evenly first.
-    dealt = pieces.repartition(task_count(files.sparkSession), "file_id", "first_record")
-    return dealt.mapInArrow(decode_batches, schema)
+    tasks = task_count(files.sparkSession)
+    if all(isinstance(layout, WorkbookLayout) for layout in layouts.values()):
+        return pack_by_size(pieces, tasks).mapInArrow(decode_batches, schema)
+    return pieces.repartition(tasks, "file_id", "first_record").mapInArrow(decode_batches, schema)
+
+
+def decode_whole(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """The result of ``decode``, computed once, in which a broken file has its summary and no rows."""
+    decoded = materialize(decode(files, layouts))
+    broken_late = decoded.where("summary.problem IS NOT NULL AND summary.data_rows > 0").select("file_id")
+    if all(isinstance(layout, CsvLayout) for layout in layouts.values()) or broken_late.isEmpty():
+        return decoded
+    rows = attach(decoded.where("summary IS NULL"), broken_late, ["file_id"], "left_anti")
+    return stack([rows, decoded.where("summary IS NOT NULL")])
 
 
-def file_report(decoded: DataFrame) -> DataFrame:
-    """One row per file: is it ``ok``, ``empty``, ``broken`` or ``ignored``, and what does it lack?"""
+def pack_by_size(files: DataFrame, tasks: int) -> DataFrame:
+    """Deal files that cannot be cut into at least ``tasks`` partitions of about equal ``size_bytes``, largest first.
+
+    A hash would put two large files into one task as readily as two small ones.
+    """
+    lanes = math.ceil(tasks / _TASKS_PER_LANE)
+    per_lane, lane, size = math.ceil(tasks / lanes), F.col("lane"), F.col("size")
+    in_lanes = files.select("file_id", "size_bytes", F.pmod(F.xxhash64("file_id"), F.lit(lanes)).alias("lane"))
+    sizes = in_lanes.repartition(lane).groupBy(lane, "file_id").agg((F.sum("size_bytes") + 1).alias("size"))
+    of_lane = Window.partitionBy(lane)
+    middle = F.sum(size).over(of_lane.orderBy(size.desc(), "file_id")) - size / 2
+    task = (lane * per_lane + F.floor(per_lane * middle / F.sum(size).over(of_lane))).cast("int")
+    dealt = attach(files, sizes.select("file_id", task.alias("task")), ["file_id"])
+    return dealt.repartitionById(lanes * per_lane, F.col("task")).drop("task")
+
+
+def file_report(decoded: DataFrame, *more: str) -> DataFrame:
+    """One row per file: is it ``ok``, ``empty``, ``broken`` or ``ignored``, and what does it lack?
+
+    ``more`` names further fields of the summaries to keep.
+    """
     summaries = decoded.where(F.col("summary").isNotNull()).select("file_id", "file_name", "summary.*")
     files = summaries.groupBy("file_id", "folder", "file_name", "size_bytes", "ignored", "problem", "missing").agg(
         F.sum("data_rows").alias("data_rows")
@@ -157,4 +201,5 @@ def file_report(decoded: DataFrame) -> DataFrame:
         F.when(status.isin("ok", "empty"), F.col("data_rows")).alias("data_rows"),
         F.when(status == "ok", sorted_list(F.col("missing"))).alias("missing_headers"),
         "problem",
+        *more,
     )

@@ -17,10 +17,11 @@ from termwatch.functions.dates import from_serial_days
 from termwatch.functions.text import normalize_key, parse_integer, sorted_list
 from termwatch.operators.joins import stack
 from termwatch.quality.dates import raise_or_warn
-from termwatch.session import materialize, scratch_scope, side_by_side, together
+from termwatch.session import scratch_scope, side_by_side, together
 from termwatch.sources import xlsx_sheet
 from termwatch.sources.conventions import DEFAULT_CONVENTIONS, Conventions
-from termwatch.sources.decoding import CsvLayout, Layout, WorkbookLayout, decode, file_report
+from termwatch.sources.decoding import CsvLayout, Layout, WorkbookLayout, decode, decode_whole, file_report
+from termwatch.sources.extras import infer_types, spread_extras
 from termwatch.sources.folders import PIECE_BYTES, read_folder
 from termwatch.sources.schemas import RECORD_SOURCES, SOURCES
 from termwatch.sources.stored import save
@@ -71,8 +72,8 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def decode_source(files: DataFrame, source: str) -> DataFrame:
-    """The cells and file summaries of the files in the folder called ``source``."""
-    return decode(files.where(F.col("folder") == source), LAYOUTS)
+    """The cells and file summaries of the files in the folder called ``source``, decoded once."""
+    return decode_whole(files.where(F.col("folder") == source), {source: LAYOUTS[source]})
 
 
 def ingest(
@@ -83,7 +84,7 @@ def ingest(
     With ``strict``, an unreadable date stops the job after the reports and before the rows are saved.
     """
     with scratch_scope(files.sparkSession):
-        return _save_decoded(materialize(decode_source(files, source)), source, path, strict, conventions)
+        return _save_decoded(decode_source(files, source), source, path, strict, conventions)
 
 
 def _save_decoded(decoded: DataFrame, source: str, path: str, strict: bool, conventions: Conventions) -> Ingested:
@@ -100,7 +101,8 @@ def _save_decoded(decoded: DataFrame, source: str, path: str, strict: bool, conv
     raise_or_warn(dates, f"{path}/unreadable_dates", strict)
     rows = _identified(cells, source, conventions)
     if source == "targets":
-        rows = conventions.with_typed_extras(spread_extras(rows))
+        types = infer_types(rows, "cohort", as_text=conventions.extra_columns)
+        rows = conventions.with_typed_extras(spread_extras(rows, "cohort", types, reserved=_ORIGIN_COLUMNS))
     return Ingested(save(rows, f"{path}/rows"), statuses, set_aside, dates)
 
 
@@ -161,19 +163,6 @@ def _unreadable_dates(cells: DataFrame, source: str) -> DataFrame:
     return cells.select("file_id", "file_name", "row_no", listed).dropna()
 
 
-def spread_extras(rows: DataFrame) -> DataFrame:
-    """Give each unknown header a text column of its own, renamed only if the name is taken or unusable."""
-    found = rows.select(F.explode(F.map_keys("extras"))).distinct().collect()
-    taken, columns = {name.lower() for name in (*rows.columns, *_ORIGIN_COLUMNS)}, {}
-    for (header,) in sorted(found):
-        name = header.replace("${", "{")
-        while name.lower() in taken:
-            name += "_extra"
-        taken.add(name.lower())
-        columns[name] = F.try_element_at("extras", F.lit(header))
-    return rows.withColumns(columns).drop("extras")
-
-
 def as_source_records(rows: DataFrame, source: str) -> DataFrame:
     """Ingested rows as the typed records that the features take.
 

@@ -8,16 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from termwatch.functions.sql import pick
-from termwatch.functions.text import folder_name, parse_as
-from termwatch.operators.joins import attach
-from termwatch.session import materialize, small_table
+from termwatch.functions.text import folder_name
+from termwatch.session import small_table
 from termwatch.sources import filesystem
-from termwatch.sources.decoding import CsvLayout, decode, file_report
-from termwatch.sources.deliveries import spread_extras
-from termwatch.sources.folders import read_folder
 from termwatch.sources.stored import StoredTable
 
 # A set is named by its cohort, unless its rows have this column, as those read from files of their own do.
@@ -26,7 +20,6 @@ EMPTY, UNREADABLE = "empty", "unreadable"
 
 # The name stays in the rows, exactly as it is; this column only names the set's folder.
 _SET = "cohort_set"
-_SPARK_PART_FILE = r"\Apart-[0-9]{5,}-[0-9a-f-]{36}"
 
 # Spaces are data, quotes are doubled, null is an empty field and empty text is two quotes.
 CSV_OPTIONS = {
@@ -77,11 +70,11 @@ class CohortSets:
         rows = self.table.read(ignoreCorruptFiles=str(skip_damaged))
         return (rows if cohort is None else rows.where(F.col(_SET) == folder_name(F.lit(cohort)))).drop(_SET)
 
-    def find(self, schema: Callable[[], StructType]) -> tuple[DataFrame, DataFrame] | None:
+    def find(self, read_csv: Callable[[str], tuple[DataFrame, DataFrame]]) -> tuple[DataFrame, DataFrame] | None:
         """The readable sets under ``path`` whoever wrote them, and the ``set_name`` and ``status`` of unusable ones.
 
-        The folder may hold this library's versions, plain Parquet files with a ``cohort``, or CSV files
-        that ``read_set_files`` binds to the given schema. Without the folder, the result is None.
+        The folder may hold this library's versions, plain Parquet files with a ``cohort``, or CSV files,
+        which are left to ``read_csv``. Without the folder, the result is None.
         """
         none_unusable = small_table(self.spark, [], f"{SET_NAME} string, status string")
         if self.table.exists():
@@ -91,66 +84,9 @@ class CohortSets:
         reader, folder = self.spark.read.option("pathGlobFilter", "*.parquet"), filesystem.literal_pattern(self.path)
         if reader.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles():
             return reader.load(folder, "parquet", recursiveFileLookup=False), none_unusable
-        return read_set_files(self.spark, self.path, schema())
+        return read_csv(self.path)
 
 
 def export_csv_sets(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV files with a header to the new folder ``path``, one subfolder per cohort."""
     _by_set(rows).write.options(**CSV_OPTIONS).partitionBy(_SET).csv(path)
-
-
-def import_csv_sets(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """Read every CSV file below ``path``, binding its columns to ``schema`` by header.
-
-    Returns the rows, and the skipped files with a ``reason``. A file is skipped whole if it is
-    empty or broken, lacks a column, or has a record that does not fit the schema.
-    """
-    rows, skipped = _bound_files(spark, path, schema, needs_all_columns=True)
-    return pick(rows, schema.names), skipped.drop("status")
-
-
-def read_set_files(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """Read each CSV file below ``path`` as one set, named by the file. Returns the rows and the unusable sets.
-
-    Columns bind by header: those that a file lacks are null, unknown ones are text, and one without a
-    header, such as a row number, is dropped. A row without a ``target_id`` gets its number in the file.
-    The part files that ``export_csv_sets`` writes keep the sets that their rows name.
-    """
-    rows, skipped = _bound_files(spark, path, StructType([*schema]).add(SET_NAME, "string"), needs_all_columns=False)
-
-    def stem(file_name: str) -> Column:
-        return F.regexp_replace(file_name, r"\.csv\z", "")
-
-    exported = F.when(F.col("_file_name").rlike(_SPARK_PART_FILE), F.coalesce(SET_NAME, "cohort"))
-    named = rows.withColumns(
-        {SET_NAME: F.coalesce(exported, stem("_file_name")), "target_id": F.coalesce("target_id", "_row_no")}
-    )
-    unusable = skipped.where(F.col("status").isNotNull()).select(stem("file_name").alias(SET_NAME), "status")
-    return spread_extras(named.drop("_file_name", "_row_no")), unusable
-
-
-def _bound_files(
-    spark: SparkSession, path: str, schema: StructType, needs_all_columns: bool
-) -> tuple[DataFrame, DataFrame]:
-    layout = CsvLayout(tuple(schema.names))
-    decoded = materialize(decode(read_folder(spark, path, "sets", layout), {"sets": layout}))
-    texts = [F.col("cells")[index] for index in range(len(schema))]
-    values = [parse_as(text, field.dataType.simpleString()) for text, field in zip(texts, schema)]
-    lost = F.array_contains(F.array(*(text.isNotNull() & value.isNull() for text, value in zip(texts, values))), True)
-    misfits = decoded.where(F.col("surplus").isNotNull() | lost).groupBy("file_id").agg(F.min("row_no").alias("misfit"))
-    status, lacks_columns = F.col("status"), F.col("missing_headers").isNotNull() & F.lit(needs_all_columns)
-    reason = (
-        F.when(status == "ignored", "not a CSV file")
-        .when(status == "broken", F.concat(F.lit("unreadable: "), "problem"))
-        .when(F.col("size_bytes") == 0, "no bytes")
-        .when(status == "empty", "no rows")
-        .when(lacks_columns, F.concat(F.lit("missing columns: "), "missing_headers"))
-        .when(F.col("misfit").isNotNull(), F.format_string("record %d does not fit the schema", "misfit"))
-    )
-    as_set = F.when(status == "empty", EMPTY).when(status != "ignored", UNREADABLE)
-    files = file_report(decoded).join(misfits, "file_id", "left")
-    judged = files.select("file_id", "file_name", reason.alias("reason"), as_set.alias("status"))
-    skipped = materialize(judged.dropna(subset=["reason"]))
-    kept = attach(decoded.where(F.col("cells").isNotNull()), skipped.select("file_id"), ["file_id"], "left_anti")
-    origin = F.col("file_name").alias("_file_name"), F.col("row_no").alias("_row_no")
-    return kept.select(*(value.alias(name) for name, value in zip(schema.names, values)), "extras", *origin), skipped

@@ -123,7 +123,7 @@ class WorkbookIngest(StreamJob):
         return self.table("quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = materialize(decode_source(batch, "assessments"))
+        decoded = decode_source(batch, "assessments")
         broken = file_report(decoded).where(F.col("status") == "broken").select("file_id", "problem")
         found = typed_rows(decoded, "assessments").groupBy(*RESULT_COLUMNS).agg(
             F.min("file_id").alias("first_file_id"),

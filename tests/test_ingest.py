@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from termwatch.features.families import FAMILIES
 from termwatch.plans import ingest as ingest_jobs, sql
@@ -19,8 +20,10 @@ from termwatch.plans.stages import featurize_export_files
 from termwatch.quality.dates import UnreadableDateError
 from termwatch.session import small_table
 from termwatch.sources.csv_text import read_csv
+from termwatch.sources.decoding import pack_by_size
 from termwatch.sources.deliveries import FIELDS, LAYOUTS, audit_files, ingest, read_folders
-from termwatch.sources.feature_sets import export_csv_sets, import_csv_sets
+from termwatch.sources.feature_sets import export_csv_sets
+from termwatch.sources.set_files import import_csv_sets
 from termwatch.sources.stored import StoredTable
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, raw_table, rows_of, run_sql, session_settings, write_tables
@@ -202,6 +205,30 @@ def test_large_logs_read_in_pieces_equal_whole_ones(spark, tmp_path):
     assert_same_rows(cut.files.drop("problem"), whole.files.drop("problem"))
 
 
+def test_a_long_sheet_comes_in_batches_but_gives_no_rows_if_its_end_is_broken(spark, tmp_path):
+    layout = LAYOUTS["identity_map"]
+    rows = {1: layout.headers, **{number: [f"pass{number}", number] for number in range(2, 12_000)}}
+    good, broken = workbook(rows, shared=False), workbook(rows | {12_000: [Markup("<t>")]}, shared=False)
+    batches = iter(layout.read(broken)[1])
+    assert len(next(batches)) == 10_000
+    with pytest.raises(ElementTree.ParseError):
+        next(batches)
+
+    files = file_rows([("identity_map", "good.xlsx", good), ("identity_map", "broken.xlsx", broken)])
+    ingested = ingest(raw_table(spark, "export_files", files), "identity_map", str(tmp_path))
+    assert dict(ingested.rows.groupBy("file_id").count().collect()) == {1: 11_998}
+    assert dict(ingested.files.select("status", "data_rows").collect()) == {"ok": 11_998, "broken": None}
+
+
+@pytest.mark.parametrize(("tasks", "slack"), [(8, 1.05), (130, 2)])
+def test_files_are_packed_into_tasks_by_size(spark, tasks, slack):
+    sizes = [5_000] * (tasks // 2) + [50] * (50 * tasks) + [0, None]
+    packed = pack_by_size(small_table(spark, enumerate(sizes), "file_id long, size_bytes long"), tasks)
+    loads = packed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("size_bytes")).collect()
+    assert sum(files for _, files, _ in loads) == len(sizes)
+    assert max(load for _, _, load in loads) <= 5_000 * slack
+
+
 def test_a_single_workbook_can_stand_for_a_folder(spark, tmp_path):
     (tmp_path / "passes.xlsx").write_bytes(workbook({1: ["НСИ_ИД", "ФизическоеЛицо"], 2: [1, "AB "], 3: ["x"]}))
     files = read_folders(spark, {"identity_map": str(tmp_path / "passes.xlsx")}, piece_bytes=10)
@@ -258,7 +285,7 @@ def test_sample_workbooks_hold_the_pairs_that_their_xml_spells(spark, small_dir)
 
 @pytest.mark.parametrize("count", [5, 501])
 def test_any_number_of_extra_headers_become_columns(spark, tmp_path, count):
-    extras = {f"extra{number}": str(number) for number in range(count)}
+    extras = {f"extra{number}": number if number % 2 else f"no. {number}" for number in range(count)}
     files = delivered(spark, ("targets", "wide.csv", as_csv([["student_id", *extras], [1, *extras.values()]])))
     (row,) = rows_of(ingest(files, "targets", str(tmp_path)).rows)
     assert extras.items() <= row.items() and "extras" not in row

@@ -15,7 +15,7 @@ from termwatch.models.settings import ModelSettings
 from termwatch.plans import sql
 from termwatch.plans.features import family_table
 from termwatch.quality.dates import UnreadableDateError
-from termwatch.sources.feature_sets import import_csv_sets
+from termwatch.sources.set_files import import_csv_sets
 from termwatch.sources.stored import StoredTable
 from termwatch.stages import workflow
 from termwatch.stages.config import Config
@@ -136,7 +136,7 @@ def test_a_family_that_has_vanished_trains_nothing(spark, small_dir, tmp_path):
 
 def test_formats_extra_types_and_discovery_reach_the_file_readers(spark, tmp_path):
     delivered = {
-        "targets": "student_id,end_date,essay,stream\n1,05/31/2023,3.5,07\n2,2023-05-31,n/a,\n".encode(),
+        "targets": "student_id,end_date,essay,stream,age\n1,05/31/2023,3.5,07,19\n2,2023-05-31,n/a,,\n".encode(),
         "swipes": "GUID;Дата;Время\nA;01.03.2023;8:15:00\n".encode("windows-1251"),
     }
     files = [
@@ -149,13 +149,13 @@ def test_formats_extra_types_and_discovery_reach_the_file_readers(spark, tmp_pat
         families=("attestation", "movement"),
         discover_types=True,
         date_formats={"targets": {"end_date": ["MM/dd/yyyy"]}, "swipes": {"swipe_date": ["yyyy-MM-dd", "dd.MM.yyyy"]}},
-        extra_columns={"essay": "double"},
+        extra_columns={"essay": "double", "stream": "string"},
     )
     featurize(spark, config)
     targets, swipes = (StoredTable(spark, f"{tmp_path}/out/ingested/{name}/rows").read() for name in delivered)
-    assert [tuple(row) for row in targets.orderBy("id").select("end_date", "essay", "stream").collect()] == [
-        (datetime(2023, 5, 31), 3.5, "07"),
-        (None, None, None),
+    assert [tuple(row) for row in targets.orderBy("id").select("end_date", "essay", "stream", "age").collect()] == [
+        (datetime(2023, 5, 31), 3.5, "07", 19.0),
+        (None, None, None, None),
     ]
     assert [row["swiped_at"] for row in rows_of(swipes)] == [datetime(2023, 3, 1, 8, 15)]
 
