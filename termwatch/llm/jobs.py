@@ -107,7 +107,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each document is of good quality, from co-trained content and metadata classifiers."""
+    """The probability that each document is of good quality, from co-trained content and metadata classifiers.
+
+    A score of exactly one half counts as good.
+    """
     is_good = F.col("score") >= 0.5
     return score_quality(_texts(spark, data_dir, "source", "lang"), training_labels(spark, data_dir)).select(
         "doc_id",

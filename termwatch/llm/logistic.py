@@ -1,17 +1,53 @@
-"""A calibrated logistic regression for a training set that is small enough for one task."""
+"""A calibrated logistic regression on sparse features, for a training set that is small enough for one task."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 25
+SLOTS = 1 << 18
+
+# A row's slots together have this length, so a long text is no surer of itself than a short one.
+_SLOTS_NORM = 10.0
+_MAX_STEPS = 200
+_REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-4
 
 
+@dataclass(frozen=True)
+class Features:
+    """Rows with a few ``numbers`` each and a set of hashed slots: row ``i`` has ``slots[bounds[i]:bounds[i + 1]]``."""
+
+    numbers: np.ndarray
+    slots: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of_numbers(cls, numbers: np.ndarray) -> Features:
+        """Rows without slots."""
+        return cls(numbers, np.zeros(0, np.intp), np.zeros(len(numbers) + 1, np.intp))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum. The weights of the numbers come first, then those of the slots."""
+        of_numbers, of_slots = np.split(weights, [self.numbers.shape[1]])
+        sums, has_slots = np.zeros(len(self.numbers)), np.diff(self.bounds) > 0
+        sums[has_slots] = np.add.reduceat(of_slots.take(self.slots), self.bounds[:-1][has_slots])
+        return self.numbers @ of_numbers + sums * self._slot_values()
+
+    def transposed_times(self, per_row: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` weights, the sum over all rows of its feature times the row's factor."""
+        spread = (per_row * self._slot_values()).repeat(np.diff(self.bounds))
+        return np.append(per_row @ self.numbers, np.bincount(self.slots, spread, size - self.numbers.shape[1]))
+
+    def _slot_values(self) -> np.ndarray:
+        return _SLOTS_NORM / np.sqrt(np.diff(self.bounds).clip(1))
+
+
 class LinearModel(NamedTuple):
     """The log odds of the label 1 are ``intercept`` plus the weighted features, and ``prior`` without any."""
 
@@ -19,40 +55,71 @@ class LinearModel(NamedTuple):
     intercept: float
     weights: Sequence[float]
 
+    def log_odds(self, features: Features) -> np.ndarray:
+        """The log odds of each row; a model without weights gives all the intercept."""
+        return self.intercept + (features.times(self.weights) if len(self.weights) else np.zeros(len(features.numbers)))
+
 
-def fit_calibrated(features: np.ndarray, labels: np.ndarray, is_held_back: np.ndarray, penalty: float) -> LinearModel:
+def fit_calibrated(features: Features, labels: np.ndarray, is_held_back: np.ndarray, penalty: float) -> LinearModel:
     """Fit on the rows that are not held back, and rescale so that the odds are right on those that are (Platt, 1999).
 
     The calibration's targets stop just short of 0 and 1, so it stays finite when the labels are separated. If the
     rows held back lack a label, the fit stays as it is.
     """
-    intercept, weights = _newton(features[~is_held_back], labels[~is_held_back], penalty)
+    intercept, weights = _fit(features, labels, ~is_held_back, penalty)
     zeros, ones = np.bincount(labels[is_held_back], minlength=2)
     if not (zeros and ones):
         zeros, ones = np.bincount(labels[~is_held_back], minlength=2)
-        return LinearModel(math.log((ones + 1) / (zeros + 1)), intercept, weights.tolist())
-    margins = features[is_held_back] @ weights + intercept
-    targets = np.where(labels[is_held_back] == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-    shift, (slope,) = _newton(margins[:, None], targets, _TOLERANCE)
-    return LinearModel(math.log((ones + 1) / (zeros + 1)), float(slope * intercept + shift), (slope * weights).tolist())
-
-
-def _newton(features: np.ndarray, targets: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
-    """Minimise the mean log loss plus half the ``penalty`` times the squared weights of the standardised features."""
-    varies = features.min(axis=0) < features.max(axis=0)
-    points = np.column_stack([np.ones(len(features)), features[:, varies]])
-    means, scales = points[:, 1:].mean(axis=0), points[:, 1:].std(axis=0)
-    points[:, 1:] = (points[:, 1:] - means) / scales
-    ridge = np.array([_TOLERANCE * penalty, *[penalty] * len(means)]) * len(points)
-    solution = np.zeros(points.shape[1])
+        return LinearModel(math.log((ones + 1) / (zeros + 1)), intercept, weights)
+    margins = Features.of_numbers(features.times(weights)[:, None] + intercept)
+    targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+    shift, (slope, *_) = _fit(margins, targets, is_held_back, _TOLERANCE)
+    return LinearModel(math.log((ones + 1) / (zeros + 1)), float(slope * intercept + shift), slope * weights)
+
+
+def _fit(features: Features, targets: np.ndarray, is_used: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """Minimise the mean log loss of the used rows plus half the ``penalty`` times the squared weights.
+
+    The numbers are standardised for this, and only the slots that occur take part.
+    """
+    used = features.numbers[is_used]
+    means, scales = used.mean(axis=0), np.where(np.ptp(used, axis=0) > 0, used.std(axis=0), np.inf)
+    occurs = np.bincount(features.slots, minlength=SLOTS) > 0
+    numbers = np.column_stack([np.ones(len(targets)), (features.numbers - means) / scales])
+    points = Features(numbers, (occurs.cumsum() - 1)[features.slots], features.bounds)
+    ridge = np.append(_TOLERANCE, np.ones(len(means) + occurs.sum())) * penalty
+    shares = is_used / is_used.sum()
+
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = points.times(weights)
+        loss = shares @ (np.logaddexp(0, margins) - targets * margins) + ridge @ weights**2 / 2
+        errors = shares * ((1 + np.tanh(margins / 2)) / 2 - targets)
+        return loss, points.transposed_times(errors, len(weights)) + ridge * weights
+
+    (intercept,), of_numbers, of_slots = np.split(_minimise(loss_and_gradient, len(ridge)), [1, 1 + len(means)])
+    weights = np.append(of_numbers / scales, np.zeros(SLOTS))
+    weights[len(means) :][occurs] = of_slots
+    return float(intercept - weights[: len(means)] @ means), weights
+
+
+def _minimise(loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
+    """The minimum of a strictly convex function, by L-BFGS (Nocedal, 1980) with step halving."""
+    point, history = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
+    loss, gradient = loss_and_gradient(point)
     for _ in range(_MAX_STEPS):
-        predicted = np.exp(-np.logaddexp(0, -points @ solution))
-        weighted = points * np.sqrt(predicted * (1 - predicted))[:, None]
-        gradient = points.T @ (predicted - targets) + ridge * solution
-        step = np.linalg.solve(weighted.T @ weighted + np.diag(ridge), gradient)
-        solution -= step
-        if np.abs(step).max() < _TOLERANCE:
+        if np.abs(gradient).max() < _TOLERANCE:
             break
-    weights = np.zeros(features.shape[1])
-    weights[varies] = solution[1:] / scales
-    return float(solution[0] - weights[varies] @ means), weights
+        step, factors = -gradient, []
+        for moved, turned in reversed(history):
+            factors.append(moved @ step / (moved @ turned))
+            step -= factors[-1] * turned
+        if history:
+            moved, turned = history[-1]
+            step *= moved @ turned / (turned @ turned)
+        for moved, turned in history:
+            step += (factors.pop() - turned @ step / (moved @ turned)) * moved
+        while (reached := loss_and_gradient(point + step))[0] > loss + _TOLERANCE * gradient @ step:
+            step /= 2
+        history.append((step, reached[1] - gradient))
+        point, (loss, gradient) = point + step, reached
+    return point

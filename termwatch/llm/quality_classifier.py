@@ -6,8 +6,8 @@ source and language, its size, its layout and how well it compresses. Each view
 Both are calibrated on labels that neither is fitted on. In every exchange they judge all unlabelled documents, and
 each is fitted again with labels that the other is confident of. In the end their evidence is added.
 
-The views are computed once and saved, so an exchange reads about 200 bytes per document. A training set has a
-bounded size and is fitted inside one task.
+Words and metadata are hashed into 2^18 slots each and held sparsely. The views are computed once and saved, so an
+exchange reads no text. A training set has a bounded number of documents and is fitted inside one task.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.llm.corpus import bounded_sample, known_labels, nested_literal, sigmoid, unused_name
-from termwatch.llm.logistic import LinearModel, fit_calibrated
-from termwatch.llm.pieces import Pieces, spaced_words, strings, utf8, word_hashes
-from termwatch.llm.workers import from_texts
+from termwatch.llm.corpus import bounded_sample, known_labels, sigmoid, unused_name
+from termwatch.llm.logistic import SLOTS, Features, LinearModel, fit_calibrated
+from termwatch.llm.pieces import Pieces, offsets_of, spaced_words, strings, utf8, word_hashes
+from termwatch.llm.workers import from_texts, prepare_workers
 from termwatch.operators.joins import stack
 from termwatch.session import materialize
 
@@ -45,10 +45,10 @@ _BYTE_KINDS = (
 )
 _KIND_COUNT = len(_BYTE_KINDS) + 1
 _KIND_OF_BYTE = bytes(next((n for n, kind in enumerate(_BYTE_KINDS, 1) if byte in kind), 0) for byte in range(256))
-_WORD_BUCKETS = 62
+_AROUND_WORDS = ".,;:!?'\"()"
 # The layout measures, and how many bins each has per doubling at the finest of three resolutions.
 _LAYOUT_BINS = {"bytes": 2, "line_words": 2, "word_length": 16, "word_length_spread": 16, "compression": 16}
-_METADATA_SLOTS = 1 << 10
+_VIEW = "struct<numbers array<tinyint>, slots array<int>>"
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: CoTraining =
 def with_quality_scores(docs: DataFrame, model: QualityModel, output: str = "quality") -> DataFrame:
     """Add a struct of the three scores of ``score_quality``. Nothing is shuffled, so ``docs`` may be a stream."""
     seen = _with_both_views(docs, model.metadata_columns, output)
-    log_odds = (_log_odds(F.col(output)[view], view, model.classifiers[view]).alias(view) for view in VIEWS)
+    log_odds = (_log_odds(docs, F.col(output)[view], model.classifiers[view]).alias(view) for view in VIEWS)
     judged = seen.withColumn(output, F.struct(*log_odds))
     return judged.withColumn(output, F.struct(*_scores(*(F.col(output)[view] for view in VIEWS), model)))
 
@@ -146,13 +146,13 @@ def _co_train(
 
 
 def document_views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
-    """Per row, its ``doc_id``, its ``content`` as 128 small numbers and its ``metadata`` as hashed facts."""
+    """Per row, its ``doc_id`` and its ``content`` and ``metadata``, each as small ``numbers`` and hashed ``slots``."""
     return _with_both_views(docs, metadata_columns, "views").select("doc_id", "views.*")
 
 
 def _with_both_views(docs: DataFrame, metadata_columns: Sequence[str], output: str) -> DataFrame:
     page = unused_name()
-    data_type = "content array<tinyint>, " + ", ".join(f"{name} double" for name in _LAYOUT_BINS)
+    data_type = f"content {_VIEW}, " + ", ".join(f"{name} double" for name in _LAYOUT_BINS)
     declared = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in metadata_columns]
     described = docs.withColumn(page, from_texts(docs.sparkSession, _describe, data_type))
     layout = [
@@ -160,27 +160,37 @@ def _with_both_views(docs: DataFrame, metadata_columns: Sequence[str], output: s
         for name, bins in _LAYOUT_BINS.items()
         for coarseness in (1, 2, 4)
     ]
-    slots = F.transform(F.array(*declared, *layout), lambda fact: F.pmod(F.hash(fact), F.lit(_METADATA_SLOTS)))
-    views = F.struct(F.col(page)["content"].alias("content"), F.array_distinct(slots).alias("metadata"))
+    slots = F.transform(F.array(*declared, *layout), lambda fact: F.pmod(F.hash(fact), F.lit(SLOTS)))
+    metadata = F.struct(F.array(), F.array_distinct(slots)).cast(_VIEW)
+    views = F.struct(F.col(page)["content"].alias("content"), metadata.alias("metadata"))
     return described.withColumn(output, views).drop(page)
 
 
 def _describe(texts: pa.Array) -> pa.StructArray:
     words = spaced_words(texts)
-    return pa.record_batch({"content": _content(texts, words), **_layout(texts, words)}).to_struct_array()
+    content = pa.StructArray.from_arrays([_shares(texts, words), _word_slots(words)], ["numbers", "slots"])
+    return pa.record_batch({"content": content, **_layout(texts, words)}).to_struct_array()
 
 
-def _content(texts: pa.Array, words: Pieces) -> pa.ListArray:
-    """The square roots of the shares of byte-kind pairs, of hashed words and of words said just before."""
+def _word_slots(words: Pieces) -> pa.ListArray:
+    """Per text, the slots of its different words, without their case and the punctuation around them."""
+    plain = pc.utf8_trim(pc.utf8_lower(words.distinct), _AROUND_WORDS)
+    keys = np.sort(words.owners * SLOTS + (word_hashes(strings(plain)) % np.uint64(SLOTS)).astype(np.int64)[words.codes])
+    keys = keys[np.diff(keys, prepend=-1) > 0]
+    bounds = keys.searchsorted(np.arange(len(words.bounds)) * SLOTS)
+    return pa.ListArray.from_arrays(bounds, (keys % SLOTS).astype(np.int32))
+
+
+def _shares(texts: pa.Array, words: Pieces) -> pa.ListArray:
+    """The square roots of the shares of byte-kind pairs and of words said just before."""
     data, offsets = utf8(texts)
     kinds = np.split(np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8), offsets[1:-1])
     pairs = np.array([np.bincount(some[:-1] * _KIND_COUNT + some[1:], minlength=_KIND_COUNT**2) for some in kinds])
-    buckets = (word_hashes(strings(pc.utf8_lower(words.distinct))) % np.uint64(_WORD_BUCKETS)).astype(np.int64)
     owners, echoes = words.owners, []
     for gap in (1, 2):
         is_echo = (words.codes[gap:] == words.codes[:-gap]) & (owners[gap:] == owners[:-gap])
         echoes.append(np.bincount(owners[gap:][is_echo], minlength=len(texts)))
-    per_word = np.column_stack([words.histograms(buckets, _WORD_BUCKETS), *echoes])
+    per_word = np.column_stack(echoes)
     shares = np.hstack([pairs / np.diff(offsets).clip(1)[:, None], per_word / words.counts.clip(1)[:, None]])
     values = np.rint(127 * np.sqrt(shares)).astype(np.int8)
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * values.shape[1], values.ravel())
@@ -208,35 +218,35 @@ def _with_views(chosen: DataFrame, views: DataFrame) -> DataFrame:
 def _fit(rows: DataFrame, view: str, settings: CoTraining) -> LinearModel:
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).sort_by("doc_id")
-        values = pc.list_flatten(table[view]).to_numpy()
-        if view == "content":
-            features = values.reshape(len(table), -1)
-        else:
-            features = np.zeros((len(table), _METADATA_SLOTS), np.int8)
-            features[pc.list_parent_indices(table[view]).to_numpy(), values] = 1
         labels, is_held_back = table["label"].to_numpy(), table["is_held_back"].to_numpy()
-        model = fit_calibrated(features, labels, is_held_back, settings.regularisation)
-        yield pa.RecordBatch.from_pylist([model._asdict()])
+        model = fit_calibrated(_features(table[view].combine_chunks()), labels, is_held_back, settings.regularisation)
+        yield pa.RecordBatch.from_pylist([model._replace(weights=model.weights.tobytes())._asdict()])
 
     points = rows.select("doc_id", "label", "is_held_back", view).repartition(1)
-    (fitted,) = points.mapInArrow(fit_all, "prior double, intercept double, weights array<double>").collect()
-    return LinearModel(*fitted)
+    (fitted,) = points.mapInArrow(fit_all, "prior double, intercept double, weights binary").collect()
+    return LinearModel(fitted.prior, fitted.intercept, np.frombuffer(fitted.weights))
+
+
+def _features(view: pa.StructArray) -> Features:
+    numbers, slots = view.flatten()
+    matrix = numbers.flatten().to_numpy().reshape(len(view), -1)
+    return Features(matrix, slots.flatten().to_numpy(), offsets_of(slots.value_lengths().to_numpy()))
 
 
 def _judged(views: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Replace each view by the log odds that its model gives."""
-    return views.withColumns({view: _log_odds(F.col(view), view, models[view]) for view in VIEWS})
-
-
-def _log_odds(features: Column, view: str, model: LinearModel) -> Column:
-    if not model.weights:
-        return F.lit(model.intercept)
-    weights = nested_literal(model.weights, "array<double>")
-    if view == "content":
-        terms = F.zip_with(features, weights, lambda value, weight: value * weight)
-    else:
-        terms = F.transform(features, lambda slot: weights[slot])
-    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return views.withColumns({view: _log_odds(views, F.col(view), models[view]) for view in VIEWS})
+
+
+def _log_odds(rows: DataFrame, view: Column, model: LinearModel) -> Column:
+    """A model has a weight for each of the ``SLOTS``, so 2 MB are broadcast."""
+    prepare_workers(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batch: pa.Array) -> pa.Array:
+        return pa.array(shared.value.log_odds(_features(batch)))
+
+    return F.arrow_udf(judge, "double").asNondeterministic()(view)
 
 
 def _vote(view: str, confidence: float) -> Column:

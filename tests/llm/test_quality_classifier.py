@@ -6,11 +6,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termwatch.llm import jobs
 from termwatch.llm.calibration import calibrate
-from termwatch.llm.logistic import fit_calibrated
-from termwatch.llm.quality_classifier import CoTraining, fit_quality_model, score_quality, with_quality_scores
+from termwatch.llm.logistic import Features, fit_calibrated
+from termwatch.llm.quality_classifier import (
+    VIEWS,
+    CoTraining,
+    document_views,
+    fit_quality_model,
+    score_quality,
+    with_quality_scores,
+)
 from termwatch.session import small_table
 from tests.llm.support import added_column, by_id, documents, odd_rows, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -29,8 +37,9 @@ def test_calibration_recovers_the_true_odds(spark):
     line = calibrate(small_table(spark, rows, "margin double, label int"))
     assert (line.slope, line.intercept) == pytest.approx((0.4, -1), rel=0.12)
     # So heavy a penalty flattens the fit, which the calibration has to undo.
-    model = fit_calibrated(np.array(margins)[:, None], np.array(rows)[:, 1].astype(int), np.arange(4_000) > 200, 10)
-    assert (*model.weights, model.intercept) == pytest.approx((0.4, -1), rel=0.12)
+    features = Features.of_numbers(np.array(margins)[:, None])
+    model = fit_calibrated(features, np.array(rows)[:, 1].astype(int), np.arange(4_000) > 200, 10)
+    assert (model.weights[0], model.intercept) == pytest.approx((0.4, -1), rel=0.12)
 
 
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
@@ -52,6 +61,61 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert all(after[n]["score"] < 0.5 for n in range(300, 400))
 
 
+def worded(number, label):
+    """Random words of one shape. Five of the hundred come from a list that only texts of this label use."""
+    generator = random.Random(number)
+    chosen = generator.choices(range(5_000), k=95) + generator.choices(range(6_000 + label, 6_200, 2), k=5)
+    return " ".join("".join(random.Random(word).choices("abcdefghijklmnop", k=6)) for word in chosen)
+
+
+def test_wording_alone_is_learnt(spark):
+    docs = documents(spark, [(n, worded(n, n % 2)) for n in range(2_000)])
+    scores = by_id(score_quality(docs, labels(spark, [(n, n % 2) for n in range(1_500)]), CoTraining(metadata_columns=())))
+    assert np.mean([(scores[n]["score"] >= 0.5) == n % 2 for n in range(1_500, 2_000)]) > 0.95
+
+
+def plain_margins(numbers, words, targets, is_used, penalty):
+    """Dense logistic regression by Newton's method."""
+    numbers = numbers[:, np.ptp(numbers[is_used], axis=0) > 0]
+    x = np.column_stack([np.ones(len(targets)), (numbers - numbers[is_used].mean(0)) / numbers[is_used].std(0), words])
+    ridge, weights = np.diag([0, *[penalty * is_used.sum()] * (x.shape[1] - 1)]), np.zeros(x.shape[1])
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-x @ weights))
+        gradient = x.T @ (is_used * (p - targets)) + ridge @ weights
+        weights -= np.linalg.solve((x.T * is_used * p * (1 - p)) @ x + ridge, gradient)
+    return x @ weights
+
+
+def test_scores_equal_those_of_a_plain_co_training(spark):
+    generator, truth = random.Random(4), np.arange(300) % 2
+    rows = [(n, prose(n, 30) + " cheap" * (n % 2 == 0 and n % 7 > 0), f"site{(n + (generator.random() < 0.1)) % 2}") for n in range(300)]
+    docs, settings = small_table(spark, rows, "doc_id long, text string, source string"), replace(QUICK, confidence=0.8)
+    held_back = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0
+    views = rows_of(document_views(docs, ["source"]).withColumn("held_back", held_back).orderBy("doc_id"))
+    is_labelled = np.arange(300) < 120
+    is_held_back = is_labelled & [row["held_back"] for row in views]
+    zeros, ones = np.bincount(truth[is_held_back])
+
+    def log_odds(view, targets, is_known):
+        slots = sorted({slot for row in views for slot in row[view]["slots"]})
+        words = np.array([np.isin(slots, row[view]["slots"]) * 10 / len(row[view]["slots"]) ** 0.5 for row in views])
+        numbers = np.array([row[view]["numbers"] for row in views], float)
+        margins = plain_margins(numbers, words, targets, is_known & ~is_held_back, settings.regularisation)
+        softened = np.where(truth, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+        return plain_margins(margins[:, None], words[:, :0], softened, is_held_back, 1e-4)
+
+    first = [log_odds(view, truth, is_labelled) for view in VIEWS]
+    is_sure = [~is_labelled & (abs(odds) >= math.log(4)) for odds in first]
+    assert all(0 < sure.sum() for sure in is_sure)
+    second = [
+        log_odds(view, np.where(is_labelled, truth, odds > 0), is_labelled | sure)
+        for view, odds, sure in zip(VIEWS, first[::-1], is_sure[::-1])
+    ]
+    scores = score_quality(docs, labels(spark, [(n, n % 2) for n in range(120)]), settings).orderBy("doc_id")
+    expected = 1 / (1 + np.exp(math.log((ones + 1) / (zeros + 1)) - sum(second)))
+    assert [row["score"] for row in rows_of(scores)] == pytest.approx(expected, abs=0.01)
+
+
 def test_a_kept_model_scores_a_table_and_a_stream_as_the_fit_does(spark, tmp_path):
     texts = [(n, prose(n).upper() if n % 2 else prose(n)) for n in range(100, 160)] + odd_rows()
     docs = with_clashing_columns(documents(spark, texts))
