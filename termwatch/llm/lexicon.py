@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 import ahocorasick
 
@@ -26,6 +29,10 @@ _SIGNS = "@$!"
 _SUBSTITUTES = str.maketrans("0345789" + _SIGNS, "oeastbg" + "asi")
 _LIKE_ONE = "il"
 _DISGUISE = re.compile(rf"[0-9{_SIGNS}]")
+# A sign before a word or between two may also be what it is, as in "@name" or "Stop!now". These are read as spaces
+# in turn: all signs, and then just those that punctuation is likely to have put there.
+_SIGN_BEFORE_WORD = re.compile(rf"[{_SIGNS}]\w")
+_AS_SEPARATORS = (re.compile(f"[{_SIGNS}]"), re.compile(r"!|@(?<!\S@)"))
 # The combining marks that are left over once letters are composed, as in struck-through text.
 _STRAY_ACCENTS = range(0x300, 0x370)
 
@@ -55,7 +62,21 @@ def folded_words(text: str) -> list[str]:
     most languages tell words apart by them. Digits and signs become letters inside a word that has a letter, so
     numbers and closing exclamation marks stay what they are.
     """
-    text = unicodedata.normalize("NFKC", text).translate(_FOLDED)
+    return _words(_folded(text))
+
+
+def readings(text: str) -> list[list[str]]:
+    """The ``folded_words`` of a text, and then its words with signs taken as separators, where that differs."""
+    text = _folded(text)
+    others = (signs.sub(" ", text) for signs in _AS_SEPARATORS) if _SIGN_BEFORE_WORD.search(text) else ()
+    return list(map(_words, dict.fromkeys([text, *others])))
+
+
+def _folded(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).translate(_FOLDED)
+
+
+def _words(text: str) -> list[str]:
     if not _DISGUISE.search(text):
         return text.split()
     return [plain for word in text.split() if (plain := word if word.isalpha() else _without_substitutes(word))]
@@ -92,6 +113,10 @@ class Matcher:
         by_weight = sorted(self.occurrences(words), key=lambda found: (self._weights[found[1]], found[1]))
         return list(dict(by_weight).values())
 
+    def hits_in_any(self, readings: Iterable[list[str]]) -> list[str]:
+        """Each term as often as it counts in the reading that holds it most."""
+        return list(reduce(or_, (Counter(self.hits(words)) for words in readings)).elements())
+
 
 def _automaton(terms: Iterable[str]) -> ahocorasick.Automaton:
     """Spaces around the patterns stand for word boundaries. Patterns that differ only in i, l and 1 share an entry."""

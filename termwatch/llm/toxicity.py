@@ -8,8 +8,9 @@ documents, so the lexicon follows the languages of the corpus.
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import accumulate, pairwise
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.llm.corpus import bounded_sample, known_labels, unused_name, whole_text
-from termwatch.llm.lexicon import STEM_MARK, Matcher, folded_words
+from termwatch.llm.lexicon import STEM_MARK, Matcher, folded_words, readings
 from termwatch.llm.pieces import pair_hashes, spaced_words, strings, word_hashes
 from termwatch.llm.workers import from_texts
 from termwatch.session import materialize
@@ -64,7 +65,6 @@ EXCEPTION_PHRASES = (
 MAX_TERMS = 100_000
 _PADDINGS = (20, 60, 200)
 _STEM_LENGTHS = range(4, 9)
-_LONGEST_TERM = 40
 _MIN_DOCUMENTS = 2
 # In nats. Chance gives so much evidence to fewer than one in 20,000 harmless terms.
 _CONCLUSIVE_EVIDENCE = 10
@@ -106,9 +106,9 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, output: str = "toxicity") -
 
     def match(texts: pa.Array) -> pa.StructArray:
         rows = []
-        for words in map(folded_words, strings(texts)):
-            hits = matcher.hits(words)
-            rows.append((len(words), len(hits), math.fsum(map(lexicon.weights.get, hits)), sorted(set(hits))))
+        for versions in map(readings, strings(texts)):
+            hits = matcher.hits_in_any(versions)
+            rows.append((len(versions[0]), len(hits), math.fsum(map(lexicon.weights.get, hits)), sorted(set(hits))))
         return pa.array(rows, pa.struct(_HIT_FIELDS))
 
     found = F.col(output)
@@ -129,13 +129,12 @@ def fit_lexicon(
     labels: DataFrame,
     start: Lexicon = Lexicon(),
     max_labelled: int = 10_000,
-    max_candidates: int = 5_000,
     min_precision: float = 0.75,
 ) -> Lexicon:
     """Extend ``start`` by the words and stems that mark the documents with ``labels.toxic`` 1, and set its threshold.
 
     It learns from a repeatable sample of at most ``max_labelled`` labelled documents, in which copies and near
-    copies of a text count once. Candidates are the ``max_candidates`` commonest terms that have at least
+    copies of a text count once. Candidates are all terms of two toxic documents or more that have at least
     ``min_precision`` of their uses in toxic documents, and a term's weight is that share, smoothed. Null labels are
     ignored, and without a toxic example the result is ``start``.
     """
@@ -145,7 +144,7 @@ def fit_lexicon(
     sample = one_per_id.groupBy("text").agg(F.max("label").alias("label"))
     sample = _originals(materialize(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)))
 
-    candidates = _candidates(sample, max_candidates, min_precision)
+    candidates = _candidates(sample, min_precision)
     terms = _covering_terms(sample.where(F.col("label") == 1), candidates, start.exceptions)
     lexicon = replace(start, weights={**start.weights, **{term: candidates[term].weight for term in terms}})
 
@@ -181,13 +180,13 @@ def _term_uses(texts: pa.Array) -> pa.MapArray:
     """Per text, how often it uses each word and each stem."""
     rows = []
     for text in strings(texts):
-        words = [word for word in folded_words(text) if len(word) <= _LONGEST_TERM]
+        words = folded_words(text)
         stems = [word[:length] + STEM_MARK for length in _STEM_LENGTHS for word in words if len(word) >= length]
         rows.append(list(Counter(words + stems).items()))
     return pa.array(rows, pa.map_(pa.string(), pa.int32()))
 
 
-def _candidates(sample: DataFrame, limit: int, min_precision: float) -> dict[str, _Candidate]:
+def _candidates(sample: DataFrame, min_precision: float) -> dict[str, _Candidate]:
     """The terms that may enter the lexicon."""
     terms = sample.select("label", from_texts(sample.sparkSession, _term_uses, "map<string, int>").alias("terms"))
     label, uses = F.col("label"), F.least("uses", F.lit(_MAX_USES))
@@ -199,14 +198,13 @@ def _candidates(sample: DataFrame, limit: int, min_precision: float) -> dict[str
         F.count("*").alias("documents"),
     )
     is_telling = (F.col("toxic_documents") >= _MIN_DOCUMENTS) & (F.col("toxic_uses") >= min_precision * F.col("uses"))
-    commonest = counts.where(is_telling).orderBy(F.desc("toxic_uses"), "term").limit(limit)
     base_rate = sample.agg(F.avg(label)).first()[0]
     return {
         row.term: _Candidate(
             weight=row.toxic_uses / (row.uses + _MAX_USES),
             is_proven=_evidence(row.toxic_documents, row.documents, base_rate) >= _CONCLUSIVE_EVIDENCE,
         )
-        for row in commonest.collect()
+        for row in counts.where(is_telling).collect()
     }
 
 
@@ -225,42 +223,49 @@ def _covering_terms(toxic: DataFrame, candidates: Mapping[str, _Candidate], exce
 
     def count_uses(texts: pa.Array) -> pa.Array:
         found = ([numbers[term] for _, term in matcher.occurrences(folded_words(text))] for text in strings(texts))
-        counts = (np.bincount(np.array(some, int), minlength=len(terms)).clip(max=_MAX_USES) for some in found)
-        return pa.array([some.astype(np.uint8).tobytes() for some in counts], pa.binary())
+        return pa.array([list(Counter(some).items()) for some in found], pa.map_(pa.int32(), pa.int32()))
 
-    rows = toxic.select(from_texts(toxic.sparkSession, count_uses, "binary")).collect()
-    uses = np.frombuffer(b"".join(row[0] for row in rows), np.uint8).reshape(len(rows), len(terms))
+    uses: list[dict[int, int]] = [{} for _ in terms]
+    for document, (found,) in enumerate(toxic.select(from_texts(toxic.sparkSession, count_uses, "map<int, int>")).collect()):
+        for number, count in found.items():
+            uses[number][document] = min(count, _MAX_USES)
     return _cover(terms, [candidates[term] for term in terms], uses)
 
 
-def _cover(terms: Sequence[str], candidates: Sequence[_Candidate], uses: np.ndarray) -> list[str]:
-    """Pick, one by one, the term that explains most, given the ``uses`` of each term by each toxic document.
+def _cover(terms: Sequence[str], candidates: Sequence[_Candidate], uses: Sequence[Mapping[int, int]]) -> list[str]:
+    """Pick, one by one, the term that explains most, given each term's ``uses`` by the toxic documents that hold it.
 
     A document's worth halves with every picked term that it holds, and a term needs documents worth two whole
     ones. Rare words that a few toxic documents share by chance therefore stay out. A proven term needs no such
     worth, since a new document may hold it alone. Of equally good terms the most specific wins.
     """
-    weights = np.array([candidate.weight for candidate in candidates])
-    is_proven = np.array([candidate.is_proven for candidate in candidates], bool)
-    worth, is_open = np.ones(len(uses)), np.ones(len(terms), bool)
-    documents, explained = np.count_nonzero(uses, axis=0).astype(float), uses.sum(axis=0, dtype=float)
-    specificity = [len(term) - 1.5 * term.endswith(STEM_MARK) for term in terms]
-    picked: list[str] = []
-    while (is_eligible := is_open & (is_proven | (documents >= _MIN_DOCUMENTS))).any():
-        best = np.lexsort((specificity, weights * explained, is_eligible))[-1]
-        picked.append(terms[best])
-        for document in np.flatnonzero(uses[:, best]):
+    worth: dict[int, float] = defaultdict(lambda: 1.0)
+
+    def standing(number: int) -> tuple[float, float, int]:
+        term, explained = terms[number], math.fsum(worth[document] * count for document, count in uses[number].items())
+        return -candidates[number].weight * explained, 1.5 * term.endswith(STEM_MARK) - len(term), -number
+
+    # What a term explains only falls, so it is brought up to date when it reaches the top.
+    queue, picked, stems_of_picked = sorted(map(standing, range(len(terms)))), {}, set()
+    while queue:
+        number = -heapq.heappop(queue)[-1]
+        term, documents = terms[number], math.fsum(worth[document] for document in uses[number])
+        stems = {stem + STEM_MARK for stem in _stems(term.removesuffix(STEM_MARK))}
+        overlaps = term in stems_of_picked or any(stem in picked for stem in stems)
+        if overlaps or not (candidates[number].is_proven or documents >= _MIN_DOCUMENTS):
+            continue
+        if queue and standing(number) > queue[0]:
+            heapq.heappush(queue, standing(number))
+            continue
+        picked[term] = None
+        stems_of_picked |= stems
+        for document in uses[number]:
             worth[document] /= 2
-            documents -= worth[document] * (uses[document] > 0)
-            explained -= worth[document] * uses[document]
-        is_open[[_overlap(terms[best], term) for term in terms]] = False
-    return picked
+    return list(picked)
 
 
-def _overlap(one: str, other: str) -> bool:
-    """Whether two terms can match the same word."""
-    stems = ((stem[:-1], term) for stem, term in ((one, other), (other, one)) if stem.endswith(STEM_MARK))
-    return one == other or any(term.startswith(stem) for stem, term in stems)
+def _stems(word: str) -> list[str]:
+    return [word[:length] for length in _STEM_LENGTHS if length <= len(word)]
 
 
 def _with_best_threshold(lexicon: Lexicon, with_hits: Sequence[tuple[float, int, int]]) -> Lexicon:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termwatch.llm import jobs
 from termwatch.llm.corpus import is_held_out, read_table
-from termwatch.llm.lexicon import Matcher, folded_words
+from termwatch.llm.lexicon import Matcher, folded_words, readings
 from termwatch.llm.toxicity import Lexicon, fit_lexicon, with_toxicity, without_toxic
 from termwatch.session import small_table
 from tests.llm.support import added_column, by_id, documents, odd_rows, prose, table_rows, with_clashing_columns
@@ -21,7 +21,7 @@ LEXICON = Lexicon({"idiot": 1.0, "loser": 0.5, "trash*": 0.5, "trashy": 0.25, "s
 
 
 def hits(text):
-    return sorted(Matcher(LEXICON.weights, LEXICON.exceptions).hits(folded_words(text)))
+    return sorted(Matcher(LEXICON.weights, LEXICON.exceptions).hits_in_any(readings(text)))
 
 
 @pytest.mark.parametrize(
@@ -56,6 +56,11 @@ def test_numbers_and_accents_stay():
         ("1o$er l053r loser", ["loser"] * 3),
         ("Shut...  UP", ["shut up"]),
         ("trashy", ["trash*"]),
+        ("@loser go away", ["loser"]),
+        ("Stop!loser, you id!ot", ["idiot", "loser"]),
+        ("Shut up!Loser!You", ["loser", "shut up"]),
+        ("@lo$er loser!lo$er", ["loser"] * 3),
+        ("idiot, mail me@example.org", ["idiot"]),
         ("an idiot-proof trash can", []),
         ("idiot, a trash can is no trash canal", ["idiot", "trash*"]),
     ],
@@ -125,6 +130,16 @@ def test_insults_that_were_only_seen_together_are_each_learnt(spark):
     assert fit_lexicon(docs, labels).weights.keys() - Lexicon().weights.keys() == set(insults)
 
 
+def test_a_rare_long_term_is_learnt_beside_thousands_of_commoner_candidates(spark):
+    generator, rare = random.Random(6), "housework" + "zorg" * 10
+    jargon = ["".join(generator.choices("bcdfgkpqvxz", k=8)) for _ in range(1_500)]
+    labelled = [(f"{prose(n)} housework", 0) for n in range(40)] + [(f"{prose(n)} {rare}", 1) for n in range(40, 43)]
+    labelled += [(" ".join(generator.sample(jargon * 2, 3_000)), 1) for _ in range(3)]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(labelled)])
+    labels = small_table(spark, [(n, label) for n, (_, label) in enumerate(labelled)], "doc_id long, toxic int")
+    assert rare in fit_lexicon(docs, labels).weights
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0)]])
 def test_without_a_toxic_example_nothing_is_learnt(spark, rows):
     labels = small_table(spark, rows, "doc_id long, toxic int")
