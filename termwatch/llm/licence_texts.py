@@ -13,6 +13,8 @@ _NAMES = {
         "CC BY-NC-SA 3.0",
         "CC BY-NC-ND 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     ),
     "CC-BY-ND": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -51,7 +53,7 @@ _SPDX_IDENTIFIERS = {
     "Apache": ("Apache-2.0",),
     "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
     "CC-BY": ("CC-BY-4.0",),
-    "CC-BY-NC": ("CC-BY-NC-4.0",),
+    "CC-BY-NC": ("CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"),
     "CC-BY-ND": ("CC-BY-ND-4.0",),
     "CC-BY-SA": ("CC-BY-SA-4.0",),
     "GPL": ("GPL-2.0", "GPL-3.0"),
@@ -106,6 +108,18 @@ TEMPLATES = (
     *((family, grant) for family, grants in _GRANTS.items() for grant in grants),
 )
 
+# The word pairs that name what sets each Creative Commons family apart, in their usual spellings.
+_CONDITIONS = {
+    "CC-BY": (),
+    "CC-BY-NC": ("by nc", "attribution noncommercial", "attribution non"),
+    "CC-BY-ND": ("by nd", "attribution noderivatives", "attribution noderivs", "attribution no"),
+    "CC-BY-SA": ("by sa", "attribution sharealike", "attribution share"),
+}
+# Per family, the word pairs which show that a notice is that of a sister licence.
+CONTRADICTIONS = {
+    family: [pair for other, pairs in _CONDITIONS.items() if other != family for pair in pairs] for family in _CONDITIONS
+}
+
 # Sentences with the words of a notice that grant no listed licence.
 LOOK_ALIKES = (
     *(form.format(name) for name in _OTHER_NAMES for form in _SENTENCES),

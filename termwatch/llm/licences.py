@@ -4,7 +4,7 @@ The classifier is a multinomial logistic regression on the presence of words and
 from damaged copies of its notices, and the class *unknown* from look-alike sentences and from paragraphs of the
 corpus. The odds of *unknown* are calibrated on examples that the fit has not seen. A paragraph that is more likely
 a notice than not is then compared with the templates of its predicted family, and what that leaves of it with those of
-all families.
+all families. Clauses that deny a grant take no part in that, and a sister licence's condition counts against a template.
 
 Everything is DataFrame and SQL functions. The model has weights only for the n-grams of the given wordings, so its
 size does not depend on the corpus. It becomes a constant of the plan, and the scan is one pass without a shuffle.
@@ -25,13 +25,18 @@ from pyspark.sql import functions as F
 
 from termwatch.llm.calibration import Calibration, calibrate
 from termwatch.llm.corpus import bounded_sample, nested_literal, sigmoid, whole_text
-from termwatch.llm.licence_texts import LOOK_ALIKES, TEMPLATES
+from termwatch.llm.licence_texts import CONTRADICTIONS, LOOK_ALIKES, TEMPLATES
 from termwatch.session import materialize
 
 MAX_VOCABULARY = 50_000
 
 # A paragraph ends at an empty line or with a line that ends a sentence; other line breaks are only wrapping.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*+\n)\s*+"
+# A denied grant, up to the end of its sentence or to a "but".
+_DENIAL = (
+    r"(?is)(?:\b(?:not|never|nor|neither|no\s+longer)|n['’]t)\s+(?:(?:be|been|being|currently|yet)\s+)?"
+    r"(?:licen[cs]ed|released|distributed|available|dedicated|subject|covered|under)\b.*?(?=[.;!?](?!\S)|\bbut\b|\z)"
+)
 # These say nothing alone or next to each other, only next to another word.
 _FUNCTION_WORDS = """
     a an and any are as at be by for has have her in is it its may not of on one or she that the this to was with you
@@ -40,7 +45,7 @@ _FUNCTION_WORDS = """
 _COPIES_PER_WORDING = 12
 _MAX_WORD_LOSS = 0.2
 _BACKGROUND_PER_DOCUMENT = 4
-_TEMPLATE_FIELDS = "text string, pairs map<string, int>, weight int"
+_TEMPLATE_FIELDS = "text string, pairs map<string, int>, weight int, against array<string>"
 _TEMPLATES = f"array<struct<{_TEMPLATE_FIELDS}>>"
 
 
@@ -76,11 +81,12 @@ def with_licences(
 
     An entry has the ``paragraph`` number from 0, its ``text``, the ``family`` with its ``probability``, the
     ``unknown_probability``, and the family's closest ``template``. ``similarity`` is the share of that template's
-    word pairs that the paragraph has, where a pair weighs the less the more families use it, and ``confirmed`` means
-    that it reaches ``min_similarity``. A paragraph's first entry is its likeliest family, and of equally likely ones
-    the first by name. A further entry follows for every other family that is confirmed on word pairs which no other
-    notice of the paragraph has used. The classifier expects one family, so such an entry's ``probability`` is low.
-    Null and empty texts get an empty array.
+    word pairs that the paragraph has outside denials such as "not licensed under". A pair weighs the less the more
+    families use it, and each pair that contradicts the family halves the share. ``confirmed`` means that it reaches
+    ``min_similarity``. A paragraph's first entry is its likeliest family, and of equally likely ones the first by
+    name. A further entry follows for every other family that is confirmed on word pairs which no other notice of
+    the paragraph has used. The classifier expects one family, so such an entry's ``probability`` is low. Null and
+    empty texts get an empty array.
     """
     lookup = model.weight_lookup()
     families = F.lit(list(model.families))
@@ -111,7 +117,8 @@ def with_licences(
         )
 
     def compare(notice: Column) -> Column:
-        matches = _matches(notice["words"], notice["family"], every_template, min_similarity)
+        affirmed = _words(F.regexp_replace(notice["text"], _DENIAL, " "))
+        matches = _matches(affirmed, notice["family"], every_template, min_similarity)
         return F.transform(matches, lambda match: conclude(notice, match))
 
     # Every known n-gram has a known word, so the paragraphs that are skipped here have no feature at all.
@@ -169,7 +176,8 @@ def _weighted_templates(templates: Sequence[tuple[str, str, Sequence[str]]]) ->
     by_family: dict[str, list[dict]] = {}
     for family, text, pairs in templates:
         weights = {pair: math.ceil(100 / families_using[pair]) for pair in pairs}
-        by_family.setdefault(family, []).append({"text": text, "pairs": weights, "weight": sum(weights.values())})
+        form = {"text": text, "pairs": weights, "weight": sum(weights.values())}
+        by_family.setdefault(family, []).append({**form, "against": CONTRADICTIONS.get(family, [])})
     return by_family
 
 
@@ -235,7 +243,8 @@ def _telling_grams(words: Column) -> Column:
 def _compared(pairs: Column, template: Column) -> Column:
     shared = F.array_intersect(pairs, F.map_keys(template["pairs"]))
     found = F.aggregate(shared, F.lit(0), lambda total, pair: total + template["pairs"][pair])
-    similarity = (found / template["weight"]).alias("similarity")
+    doubt = F.pow(F.lit(2.0), F.size(F.array_intersect(pairs, template["against"])))
+    similarity = (found / template["weight"] / doubt).alias("similarity")
     return F.struct(similarity, template["weight"].alias("weight"), template["text"].alias("text"))
 
 
@@ -278,7 +287,8 @@ def _matches(words: Column, likeliest: Column, templates: Column, min_similarity
         found, left = before["found"], before["left"]
 
         def take(match: Column) -> Column:
-            is_new = (match["similarity"] >= min_similarity) & ~F.array_contains(found["family"], match["family"])
+            confirmed = F.filter(found, lambda earlier: earlier["similarity"] >= min_similarity)
+            is_new = (match["similarity"] >= min_similarity) & ~F.array_contains(confirmed["family"], match["family"])
             return state(F.when(is_new, F.concat(found, F.array(match))).otherwise(found), unused(left, match))
 
         return F.when(F.size(left) > 0, _let(closest(left, templates), take)).otherwise(before)

@@ -1,6 +1,7 @@
 """The notices and their holders in these tests are made up for them."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -54,6 +55,53 @@ def test_unseen_wordings_get_their_family_and_look_alikes_none(spark, model):
     assert confirmed == [[family] for family in NOTICES.values()] + [[]] * len(NO_NOTICES)
 
 
+def confirmed_families(spark, model, texts):
+    found = notices(spark, model, texts)
+    return {text: sorted(each["family"] for each in some if each["confirmed"]) for text, some in zip(texts, found)}
+
+
+def test_every_family_is_recognised(spark, model):
+    more = {
+        "The fonts are distributed under the terms of the Mozilla Public License 2.0 only.": "MPL",
+        "Our icons are released under CC0 1.0 Universal, so help yourself.": "public-domain",
+        "The essay is licensed under CC BY-ND 4.0 by its author.": "CC-BY-ND",
+    }
+    assert {*NOTICES.values(), *more.values()} == set(model.families)
+    assert confirmed_families(spark, model, more) == {text: [family] for text, family in more.items()}
+
+
+def test_no_creative_commons_licence_loses_a_condition(spark, model):
+    spelt = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    expected = {}
+    for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        name = "-".join(map(spelt.get, code.split("-")))
+        long_form = f"This guide is licensed under a Creative Commons {name} 4.0 International License."
+        texts = long_form, f"The data is released under CC {code} 4.0.", f"SPDX-License-Identifier: CC-{code}-4.0"
+        expected |= dict.fromkeys(texts, [f"CC-{code[:5]}"])
+    assert confirmed_families(spark, model, expected) == expected
+
+    spellings = ("Non-Commercial-Share Alike 4.0 International", "NonCommercial-NoDerivs 3.0 Unported")
+    others = [f"This work is licensed under a Creative Commons Attribution-{name} License." for name in spellings]
+    assert all(set(families) <= {"CC-BY-NC"} for families in confirmed_families(spark, model, others).values())
+
+
+def test_a_denied_grant_is_not_confirmed(spark, model):
+    expected = {
+        "This work is not licensed under the MIT License.": [],
+        "The tool is no longer released under the Apache License, Version 2.0": [],
+        "It isn't distributed under the terms of the GNU GPL, but licensed under the MIT License.": ["MIT"],
+        "This work is not licensed under CC BY 4.0. All rights reserved.": ["proprietary"],
+    }
+    assert confirmed_families(spark, model, expected) == expected
+
+
+def test_of_equally_likely_families_the_first_by_name_leads(spark, model):
+    even = {gram: [0.0] + [9.0] * len(model.families) for gram in model.weights}
+    undecided = replace(model, weights=even, intercepts=[0.0] * len(model.intercepts))
+    (found,) = notices(spark, undecided, ["Licensed under the MIT License."])
+    assert [(each["family"], each["confirmed"]) for each in found] == [("AGPL", False), ("MIT", True)]
+
+
 def test_every_paragraph_of_a_long_text_is_scanned(spark, model):
     filler = [f"{prose(n, 20)}." for n in range(2_000)]
     text = "\r\n".join(["All rights reserved\n", *filler, "Licensed under the AGPL."])
