@@ -1,17 +1,18 @@
 """Finding benchmark items inside documents.
 
-Words are runs of letters and digits, compared without case, so spacing and punctuation do not hide an item. For
-every item size, a window of that many words slides over each whole text, one word at a time. Its SimHash, taken
-over neighbouring word pairs, is looked up among the items of that size, and every item within the radius becomes
-a candidate. A text with fewer words than the item is one window. A verbatim copy is at distance 0 and is therefore
-always found.
+Words are runs of letters and digits, or single characters in scripts without spaces. They are compared without
+case, so spacing and punctuation do not hide an item. For every item size, a window of that many words slides over
+each whole text, one word at a time. Its SimHash, taken over neighbouring word pairs, is looked up among the items
+of that size, and every item within the radius becomes a candidate. A text with fewer words than the item is one
+window. A verbatim copy is at distance 0 and is therefore always found.
 
 A candidate is then verified on the words themselves. Its *similarity* is the share of the item's shingle weight
 that the window holds. A shingle weighs its inverse frequency among the items, so a preamble that many items share
-counts for little.
+counts for little. An item no longer than a shingle is one shingle, so only its verbatim copies count.
 
-The benchmark is broadcast in blocks of bounded size, each of which takes one pass over the documents. Documents
-are never shuffled, so neither copies nor popular passages can overload a task.
+The benchmark is broadcast in blocks of bounded size, each of which takes one pass over the documents. The search
+shuffles no document, so neither copies nor popular passages can overload a task. Passes before the last save only
+the leaks that they find, under a digest of the text.
 """
 
 from __future__ import annotations
@@ -23,16 +24,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.llm.corpus import unused_name
+from termwatch.llm.corpus import unused_name, whole_text
 from termwatch.llm.pieces import pair_hashes, plain_words, strings, word_hashes
 from termwatch.llm.window_search import HammingIndex, RunningVotes, simhash
 from termwatch.llm.workers import from_texts
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
-from termwatch.session import materialize
+from termwatch.session import materialize, materialize_parts, small_table
 
 _WINDOWS_AT_ONCE = 12_000
 _LEAKS = "array<struct<item_id long, start_byte long, stop_byte long, distance int, similarity double>>"
@@ -94,23 +96,24 @@ class _ItemIndex:
         self._min_similarity, self._shingle_words = settings.min_similarity, settings.shingle_words
         self._items: dict[int, list[_Item]] = defaultdict(list)
         for row in rows:
-            hashes = pair_hashes(word_hashes(row["words"]))
-            fingerprint = RunningVotes(hashes, len(hashes)).fingerprints(len(hashes)).item()
-            item = _Item(row["item_id"], " ".join(row["words"]), np.array(row["weights"]), len(hashes) + 1, fingerprint)
+            words = word_hashes(row["words"])
+            fingerprint = simhash(pair_hashes(words) if len(words) > 1 else words)
+            item = _Item(row["item_id"], " ".join(row["words"]), np.array(row["weights"]), len(words), fingerprint)
             self._items[item.size].append(item)
-        self._indexes = {
-            size: HammingIndex(np.array([item.fingerprint for item in items], np.uint64), settings.radius)
-            for size, items in self._items.items()
-        }
+        self._indexes = {}
+        for size, items in self._items.items():
+            radius = settings.radius if size > settings.shingle_words else 0
+            self._indexes[size] = HammingIndex(np.array([item.fingerprint for item in items], np.uint64), radius)
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         """Per text, the most similar window of each item that it holds, and of equal ones the first."""
         words, starts = plain_words(texts)
         spellings = strings(words.distinct)
         folded = list(map(str.casefold, spellings))
-        hashes, owners = pair_hashes(word_hashes(folded)[words.codes]), words.owners
+        singles, owners = word_hashes(folded)[words.codes], words.owners
+        hashes, longest = pair_hashes(singles), int(words.counts.max())
         best: list[dict] = [{} for _ in range(len(texts))]
-        candidates = chain(self._windows(hashes, int(words.counts.max())), self._short_texts(hashes, words.bounds))
+        candidates = chain(self._words(singles), self._windows(hashes, longest), self._short_texts(hashes, words.bounds))
         for first, last, item, distance in candidates:
             found = best[owners[first]]
             to_beat = found[item.item_id][-1] if item.item_id in found else 0.0
@@ -124,7 +127,7 @@ class _ItemIndex:
 
     def _windows(self, hashes: np.ndarray, longest_text: int) -> Iterator[tuple[int, int, _Item, int]]:
         """The first and last word, item and distance of every window within the radius of an item of its size."""
-        sizes = [size for size in self._indexes if size <= longest_text]
+        sizes = [size for size in self._indexes if 1 < size <= longest_text]
         if not sizes:
             return
         step = max(_WINDOWS_AT_ONCE, *sizes)
@@ -136,6 +139,11 @@ class _ItemIndex:
                     first, item = offset + place, self._items[size][number]
                     yield first, first + size - 1, item, (item.fingerprint ^ int(windows[place])).bit_count()
 
+    def _words(self, hashes: np.ndarray) -> Iterator[tuple[int, int, _Item, int]]:
+        """The same for items of one word, whose fingerprint is that word's hash."""
+        found = sorted(set(self._indexes[1].within_radius(hashes))) if 1 in self._indexes else ()
+        return ((place, place, self._items[1][number], 0) for place, number in found)
+
     def _short_texts(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, _Item, int]]:
         """The same for every whole text within the radius of an item that has more words."""
         counts = np.diff(bounds)
@@ -157,16 +165,32 @@ def with_leaks(
     An entry gives the ``item_id``, the window's ``start_byte`` and ``stop_byte`` in the text's UTF-8, the
     ``distance`` of the fingerprints and the ``similarity``. Of several windows it describes the most similar, and
     of those the first. A clean, null or empty text gets an empty array. Repeated items count once, and an item
-    with a null text or with fewer words than one shingle matches nothing.
+    without a word matches nothing. Every other item counts, so leave out those too short to prove a leak.
     """
-    items = _item_blocks(benchmark, settings)
+    spark, items = docs.sparkSession, _item_blocks(benchmark, settings)
     blocks = sorted(row["block"] for row in items.select("block").distinct().collect())
-    leaks = unused_name()
-    searched = docs.withColumn(leaks, F.array().cast(_LEAKS))
-    for block in blocks:
-        index = _ItemIndex(items.where(F.col("block") == block).toArrow().to_pylist(), settings)
-        searched = _search(searched, index, leaks, is_last=block == blocks[-1])
-    return searched.withColumn(output, F.sort_array(leaks)).drop(leaks)
+    none, digest, earlier = F.array().cast(_LEAKS), unused_name(), unused_name()
+
+    def index_of(block: int) -> Broadcast:
+        rows = items.where(F.col("block") == block).toArrow().to_pylist()
+        return spark.sparkContext.broadcast(_ItemIndex(rows, settings))
+
+    def found_by(index: Broadcast) -> Column:
+        return from_texts(spark, lambda texts: index.value.leaks(texts), _LEAKS)
+
+    def earlier_passes() -> Iterator[DataFrame]:
+        for index in map(index_of, blocks[:-1]):
+            found = docs.select("text", found_by(index).alias("leaks")).where(F.size("leaks") > 0)
+            yield found.select(F.sha2(whole_text(), 256).alias(digest), "leaks").distinct()
+            index.destroy()
+
+    if len(blocks) < 2:
+        return docs.withColumn(output, F.sort_array(found_by(index_of(blocks[0])) if blocks else none))
+    saved = materialize_parts(earlier_passes(), small_table(spark, [], f"{digest} string, leaks {_LEAKS}"))
+    by_text = materialize(saved.groupBy(digest).agg(F.flatten(F.collect_list("leaks")).alias(earlier)))
+    searched = docs.withColumns({digest: F.sha2(whole_text(), 256), output: found_by(index_of(blocks[-1]))})
+    every_leak = F.sort_array(F.concat(output, F.coalesce(earlier, none)))
+    return attach(searched, by_text, [digest], "left").withColumn(output, every_leak).drop(digest, earlier)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -175,17 +199,6 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings
     return with_leaks(docs, benchmark, settings, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
-def _search(docs: DataFrame, index: _ItemIndex, leaks: str, is_last: bool) -> DataFrame:
-    """Append one block's leaks. Earlier passes are written out, so that a worker holds one block at a time."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    found = from_texts(docs.sparkSession, lambda texts: shared.value.leaks(texts), _LEAKS)
-    searched = docs.withColumn(leaks, F.concat(leaks, found))
-    if not is_last:
-        searched = materialize(searched)
-        shared.destroy()
-    return searched
-
-
 def _folded_words(texts: pa.Array) -> pa.ListArray:
     words = plain_words(texts)[0]
     folded = pa.array(map(str.casefold, strings(words.distinct)), pa.string())
@@ -194,9 +207,10 @@ def _folded_words(texts: pa.Array) -> pa.ListArray:
 
 def _item_blocks(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """The usable items with their ``words``, the ``weights`` of their shingles in order, and their ``block``."""
-    length, words = settings.shingle_words, F.col("words")
+    words = F.col("words")
+    length = F.least(F.size(words), F.lit(settings.shingle_words))
     folded = from_texts(benchmark.sparkSession, _folded_words, "array<string>")
-    items = benchmark.select(F.col("item_id").cast("long"), folded.alias("words")).where(F.size(words) >= length)
+    items = benchmark.select(F.col("item_id").cast("long"), folded.alias("words")).where(F.size(words) > 0)
     items = materialize(items.distinct().withColumn("item", F.sha2(F.to_json(F.struct("item_id", words)), 256)))
 
     def shingle_at(start: Column) -> Column:

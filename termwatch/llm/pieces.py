@@ -23,6 +23,10 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 OTHER, SPACE, LETTER, NUMBER = range(4)
 _LAST_PLANE_WITH_LETTERS = 3
+# Where the blocks of scripts without spaces start and stop: Thai and Lao, Myanmar, Khmer, kana, and three of Han.
+_UNSPACED_BLOCKS = np.array(
+    [0xE00, 0xF00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000]
+)
 
 
 @dataclass(frozen=True)
@@ -153,7 +157,7 @@ def pre_tokens(texts: pa.Array, uncut: np.ndarray | None = None) -> Pieces:
 def spaced_words(texts: pa.Array) -> Pieces:
     """The runs of characters other than ASCII white space."""
     data, offsets = utf8(texts)
-    return _runs(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))[0]
+    return _runs(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)[0]
 
 
 def blank_led_words(texts: pa.Array) -> Pieces:
@@ -167,16 +171,30 @@ def blank_led_words(texts: pa.Array) -> Pieces:
 
 
 def plain_words(texts: pa.Array) -> tuple[Pieces, np.ndarray]:
-    """The runs of letters and digits, and the byte at which each starts in its text."""
+    """The runs of letters and digits, and the byte at which each starts in its text.
+
+    In a script that is written without spaces, every character is a word.
+    """
     data, offsets = utf8(texts)
-    words, starts = _runs(data, offsets, byte_kinds(data) >= LETTER)
+    edges = np.concatenate([offsets, *_unspaced_characters(data)])
+    words, starts = _runs(data, offsets, byte_kinds(data) >= LETTER, edges)
     return words, starts - offsets[words.owners]
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, is_inside: np.ndarray) -> tuple[Pieces, np.ndarray]:
+def _unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which the characters of ``_UNSPACED_BLOCKS`` start and stop. All take three or four bytes."""
+    starts = np.flatnonzero(data >= 0xE0)
+    first, second, third = (data[starts + step].astype(np.int64) for step in range(3))
+    takes_four = first >= 0xF0
+    points = ((first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F) << 6 * takes_four
+    is_unspaced = _UNSPACED_BLOCKS.searchsorted(points, "right") % 2 == 1
+    return starts[is_unspaced], (starts + 3 + takes_four)[is_unspaced]
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, is_inside: np.ndarray, edges: np.ndarray) -> tuple[Pieces, np.ndarray]:
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = is_inside[1:] & is_inside[:-1]
-    continues[offsets] = False
+    continues[edges] = False
     starts = np.flatnonzero(is_inside & ~continues[:-1])
     stops = np.flatnonzero(is_inside & ~continues[1:]) + 1
     return _pieces(data[is_inside], offsets_of(stops - starts), np.searchsorted(starts, offsets)), starts

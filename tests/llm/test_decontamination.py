@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -67,7 +68,7 @@ def test_copies_are_found_anywhere_and_clean_texts_are_left(spark, block_bytes):
     items = benchmark(spark, [*ITEMS.items(), (1, ITEMS[1]), (5, ITEMS[1]), (6, None), (7, ""), (8, "Two Words")])
     docs = with_clashing_columns(documents(spark, odd_rows() + list(planted.items())))
     rows = added_column(docs, with_leaks(docs, items, LeakSettings(block_bytes=block_bytes)), "leaks")
-    assert leaked_items(rows) == {100: [1, 5], 101: [1, 3, 5], 102: [3], 103: [2], 104: [2, 4]}
+    assert leaked_items(rows) == {4: [8], 100: [1, 5], 101: [1, 3, 5], 102: [3], 103: [2], 104: [2, 4]}
 
     leaks = {row["doc_id"]: row["leaks"] for row in rows}
     stop = len(f"é {ITEMS[3]}".encode()) - len("?")
@@ -96,6 +97,43 @@ def test_a_text_shorter_than_the_item_is_compared_whole(spark):
     assert (leak["start_byte"], leak["stop_byte"], leak["similarity"]) == (0, len(texts[0]), pytest.approx(55 / 56))
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    # Questions made up for the test.
+    chinese = "如果一列火车每小时行驶一百二十公里那么它在三个半小时之内一共可以行驶多少公里请写出过程"
+    items = [(1, "Who wrote Finnegans Wake?"), (2, "Qwxzzy"), (3, chinese), (4, "\U00020bb7野家とは何ですか")]
+    texts = {
+        f"{prose(1)} WHO wrote 'Finnegans Wake'? {prose(2)}": [1],
+        "Who wrote Finnegans Sleep? qwxzzyy": [],
+        "qwxzzy": [2],
+        chinese: [3],
+        f"下面是今天的题目{chinese.replace('火', '汽')}谢谢大家": [3],
+        chinese[::-1]: [],
+        "さて\U00020bb7\U00020bb7野家とは何ですかqwxzzy": [2, 4],
+    }
+    found = by_id(with_leaks(documents(spark, enumerate(texts)), benchmark(spark, items)))
+    assert [[leak["item_id"] for leak in found[n]["leaks"]] for n in range(len(texts))] == list(texts.values())
+
+
+def test_edited_copies_are_judged_as_by_trying_every_window(spark):
+    generator, item, texts = random.Random(8), ITEMS[2].split(), []
+    for number in range(600):
+        copy = list(item)
+        for _ in range(1 + number % 3):
+            place, (taken, added) = generator.randrange(len(copy)), [(0, 1), (1, 0), (1, 1)][number // 200]
+            copy[place : place + taken] = [f"new{number}"] * added
+        texts.append([*prose(number + 2_000, 20).split(), *copy, *prose(number + 1_000, 20).split()])
+
+    def shingles(words):
+        return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+
+    best = [max(len(shingles(text[start : start + 60]) & shingles(item)) for start in range(40)) / 56 for text in texts]
+    found = by_id(with_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, ITEMS.items())))
+    assert all(0.8 <= leak["similarity"] <= best[n] + 1e-9 for n, row in found.items() for leak in row["leaks"])
+    for first in (0, 200, 400):
+        due = [n for n in range(first, first + 200) if best[n] >= 0.8]
+        assert sum(bool(found[n]["leaks"]) for n in due) >= 0.98 * len(due) > 80
+
+
 def test_a_preamble_that_items_share_weighs_little(spark):
     preamble = prose(200, 60)
     items = [(number, f"{preamble} {prose(number, 8)}") for number in range(30)]
