@@ -17,7 +17,7 @@ from itertools import combinations, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -80,17 +80,27 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of near duplicates: that with the lowest id, a null id counting as highest."""
+    """Exactly one row of each group of near duplicates: that with the lowest id, a null id counting as highest.
+
+    Under one id, the lowest hash of the text wins. Of rows with the same id and text, the first as JSON stays.
+    Only the keys of the rows that go are joined to the documents, so Spark moves no text unless they are too many
+    to broadcast.
+    """
     identity = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     fingerprinted = with_fingerprints(docs.select(identity.alias("doc_id"), "text"), shingle_words).drop("text")
-    members = _members(materialize(fingerprinted), max_distance, PIVOTS, MAX_CELL_SIZE)
-    key, copy = unused_name(), unused_name()
-    keepers = materialize(members.groupBy("component").agg(F.min("lowest_id").cast("string").alias(key)).select(key))
-
-    # As text, the key has one type on both sides, so the window and the join share one shuffle of the documents.
-    copies = docs.withColumn(key, identity.cast("string"))
-    copies = copies.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
-    return copies.where(F.col(copy) == 1).join(keepers, key, "left_semi").drop(key, copy)
+    fingerprinted, key, row = materialize(fingerprinted), unused_name(), unused_name()
+    members = _members(fingerprinted, max_distance, PIVOTS, MAX_CELL_SIZE)
+    keepers = members.groupBy("component").agg(F.min("lowest_id").alias("doc_id"), F.lit(True).alias("stays"))
+    fates = stack([fingerprinted, keepers]).groupBy(F.col("doc_id").alias(key))
+    fates = fates.agg(F.count("fingerprint").alias("rows"), (F.count("stays") > 0).alias("stays"))
+    exceptions = materialize(fates.where("rows > 1 OR NOT stays").drop("rows"))
+
+    keyed, repeated = docs.withColumn(key, identity), exceptions.where("stays").select(key)
+    plain = attach(keyed, exceptions.select(key), [key], "left_anti").drop(key)
+    if repeated.isEmpty():
+        return plain
+    repeats = attach(docs.select(identity.alias(key), F.struct("*").alias(row)), repeated, [key], "left_semi")
+    return plain.union(repeats.groupBy(key).agg(F.min_by(row, F.to_json(row)).alias(row)).select(f"{row}.*"))
 
 
 def group_fingerprints(

@@ -15,7 +15,7 @@ from termwatch.llm.near_duplicates import (
     without_near_duplicates,
 )
 from termwatch.session import small_table
-from tests.llm.support import TRICKY_TEXTS, documents, odd_rows, prose, table_rows, with_clashing_columns
+from tests.llm.support import TRICKY_TEXTS, documents, odd_rows, plan_of, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, session_settings
 
 
@@ -102,6 +102,13 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_same_rows(without_near_duplicates(docs), with_clashing_columns(documents(spark, kept)))
 
 
+def test_of_rows_that_differ_only_in_other_columns_the_first_stays(spark):
+    rows = [(1, "same text", "web"), (1, "same text", "book"), (1, "same text", "news"), (2, "same text", "archive")]
+    docs = small_table(spark, rows, "doc_id long, text string, source string")
+    assert [row["source"] for row in rows_of(without_near_duplicates(docs))] == ["book"]
+    assert "Exchange hashpartitioning" not in plan_of(without_near_duplicates(docs.where("source < 'c'")))
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert rows_of(near_duplicate_groups(docs)) == rows_of(without_near_duplicates(docs)) == []
