@@ -1,9 +1,13 @@
+import json
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from termwatch.llm import jobs
 from termwatch.llm.__main__ import main
@@ -29,6 +33,26 @@ def reweighted(topology, weights):
     return replace(topology, shards=shards)
 
 
+def test_places_equal_those_of_a_plain_descent(spark):
+    topology = replace(reweighted(Topology.even(14), {0: 4, 5: 0.5, 9: 0}), pinned={("region-1", "rack-0"): 7})
+    leaves = {(shard.region, shard.rack, str(shard.number)): shard.weight for shard in topology.shards if shard.weight}
+
+    def children(node):
+        return {leaf[: len(node) + 1] for leaf in leaves if leaf[: len(node)] == node}
+
+    def weight(node):
+        return topology.pinned.get(node) or leaves.get(node) or sum(map(weight, children(node)))
+
+    def descend(key, node=()):
+        def straw(child):
+            draw = xxh64_intdigest(str(key).encode(), xxh64_intdigest(json.dumps(child).encode(), 42))
+            return math.log(draw / 2**64) / weight(child)
+
+        return (*node[:2], int(node[2])) if node in leaves else descend(key, max(children(node), key=straw))
+
+    assert places(spark, topology)[:5_000] == [descend(key) for key in range(5_000)]
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     topology = reweighted(Topology.even(10), {0: 4, 5: 2, 8: 0, 9: 0})
     sizes = Counter(shard for *_, shard in places(spark, topology))
@@ -95,8 +119,9 @@ def test_impossible_topologies_are_refused():
 def test_the_job_describes_every_document_without_python(spark, small_dir):
     result = jobs.shard_placement(spark, small_dir)
     rows = by_id(result)
-    assert {doc_id: row["size"] for doc_id, row in rows.items()} == {
-        row["doc_id"]: len(row["text"].encode()) + 1 for row in table_rows(small_dir, "documents")
+    texts = {row["doc_id"]: row["text"].encode() for row in table_rows(small_dir, "documents")}
+    assert {doc_id: (row["size"], row["text_crc32"]) for doc_id, row in rows.items()} == {
+        doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()
     }
     assert all(0 <= row["shard"] < 16 and row["grown_shard"] in (row["shard"], 16) for row in rows.values())
     assert_gapless(rows.values())
