@@ -4,7 +4,8 @@ A stage is a function of ``(spark, docs, sf_dir)``. It works on ``docs``, which
 kept, and takes only labels and benchmark items from the corpus folder ``sf_dir``. The four filters return some of
 their input rows unchanged, whatever other columns those have. Null and empty texts are not toxic and hold no
 benchmark item; the quality rules drop them. A null id or language is no reason to drop a row. Repeated rows are
-judged alike until the near-duplicate stage keeps one. An empty input gives an empty result at every stage.
+judged alike until the near-duplicate stage keeps one. Texts of any length are judged and encoded whole. An empty
+input gives an empty result at every stage.
 """
 
 from __future__ import annotations
