@@ -113,8 +113,8 @@ class _ItemIndex:
         singles, owners = word_hashes(folded)[words.codes], words.owners
         hashes, longest = pair_hashes(singles), int(words.counts.max())
         best: list[dict] = [{} for _ in range(len(texts))]
-        candidates = chain(self._words(singles), self._windows(hashes, longest), self._short_texts(hashes, words.bounds))
-        for first, last, item, distance in candidates:
+        searches = self._words(singles), self._windows(hashes, longest), self._short_texts(hashes, words.bounds)
+        for first, last, item, distance in chain(*searches):
             found = best[owners[first]]
             to_beat = found[item.item_id][-1] if item.item_id in found else 0.0
             if owners[first] != owners[last] or to_beat == 1:

@@ -117,7 +117,8 @@ _CONDITIONS = {
 }
 # Per family, the word pairs which show that a notice is that of a sister licence.
 CONTRADICTIONS = {
-    family: [pair for other, pairs in _CONDITIONS.items() if other != family for pair in pairs] for family in _CONDITIONS
+    family: [pair for other, pairs in _CONDITIONS.items() if other != family for pair in pairs]
+    for family in _CONDITIONS
 }
 
 # Sentences with the words of a notice that grant no listed licence.

@@ -4,7 +4,8 @@ The classifier is a multinomial logistic regression on the presence of words and
 from damaged copies of its notices, and the class *unknown* from look-alike sentences and from paragraphs of the
 corpus. The odds of *unknown* are calibrated on examples that the fit has not seen. A paragraph that is more likely
 a notice than not is then compared with the templates of its predicted family, and what that leaves of it with those of
-all families. Clauses that deny a grant take no part in that, and a sister licence's condition counts against a template.
+all families. Clauses that deny a grant take no part in that, and a sister licence's condition counts
+against a template.
 
 Everything is DataFrame and SQL functions. The model has weights only for the n-grams of the given wordings, so its
 size does not depend on the corpus. It becomes a constant of the plan, and the scan is one pass without a shuffle.

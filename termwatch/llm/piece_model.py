@@ -9,6 +9,11 @@ from dataclasses import dataclass
 # The kinds of piece, and the code of the BPE model type, as the public format numbers them.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _BPE = 2
+# Its field numbers: of the model, of a piece, of the trainer's settings and of the normalizer's.
+_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_TEXT, _SCORE, _KIND = 1, 2, 3
+_MODEL_TYPE, _BLANK_AS_SUFFIX, _UNKNOWN_TEXT, _BEGIN_PIECE, _END_PIECE = 3, 24, 44, 46, 47
+_RULES, _ADDS_BLANK, _TRIMS, _ESCAPES = 2, 3, 4, 5
 
 # The sign that stands for a blank in a model's pieces.
 BLANK_SIGN = "▁"
@@ -30,23 +35,25 @@ class PieceModel:
     def parse(cls, content: bytes) -> PieceModel:
         """Read a lossless BPE model: one with byte fallback that neither rewrites characters nor trims blanks."""
         parts = list(_fields(content))
-        entries = [dict(_fields(value)) for number, value in parts if number == 1]
-        trainer, normalizer = (dict(_fields(dict(parts).get(number, b""))) for number in (2, 3))
+        entries = [dict(_fields(value)) for number, value in parts if number == _PIECES]
+        trainer, normalizer = (dict(_fields(dict(parts).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
         model = cls(
-            pieces=[entry[1].decode().replace(BLANK_SIGN, " ") for entry in entries],
-            scores=[struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries],
-            kinds=[entry.get(3, NORMAL) for entry in entries],
-            starts_with_blank=bool(normalizer.get(3, True)),
-            begin_piece=trainer.get(46, b"<s>").decode(),
-            end_piece=trainer.get(47, b"</s>").decode(),
-            unknown_text=trainer.get(44, " ⁇ ".encode()).decode(),
+            pieces=[entry[_TEXT].decode().replace(BLANK_SIGN, " ") for entry in entries],
+            scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
+            kinds=[entry.get(_KIND, NORMAL) for entry in entries],
+            starts_with_blank=bool(normalizer.get(_ADDS_BLANK, True)),
+            begin_piece=trainer.get(_BEGIN_PIECE, b"<s>").decode(),
+            end_piece=trainer.get(_END_PIECE, b"</s>").decode(),
+            unknown_text=trainer.get(_UNKNOWN_TEXT, " ⁇ ".encode()).decode(),
         )
         ids = model.ids_of(NORMAL)
+        is_rewritten = normalizer.get(_RULES) or normalizer.get(_TRIMS, True) or not normalizer.get(_ESCAPES, True)
         needs = {
-            "be of type BPE": trainer.get(3) == _BPE,
+            "be of type BPE": trainer.get(_MODEL_TYPE) == _BPE,
             "have byte fallback": len(model.ids_of(BYTE)) == 256,
-            "leave the text as it is": not normalizer.get(2) and not normalizer.get(4, True) and normalizer.get(5, True),
-            "put blanks before words": not trainer.get(24) and not any(" " in piece.lstrip(" ") for piece in ids),
+            "leave the text as it is": not is_rewritten,
+            "put blanks before words": not trainer.get(_BLANK_AS_SUFFIX),
+            "keep its pieces within words": not any(" " in piece.lstrip(" ") for piece in ids),
             "have no user-defined or unused pieces": set(model.kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE},
             "have the blank and each character of its pieces as a piece": set(" ".join(["", *ids])) <= ids.keys(),
         }

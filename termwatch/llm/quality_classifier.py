@@ -175,7 +175,8 @@ def _describe(texts: pa.Array) -> pa.StructArray:
 def _word_slots(words: Pieces) -> pa.ListArray:
     """Per text, the slots of its different words, without their case and the punctuation around them."""
     plain = pc.utf8_trim(pc.utf8_lower(words.distinct), _AROUND_WORDS)
-    keys = np.sort(words.owners * SLOTS + (word_hashes(strings(plain)) % np.uint64(SLOTS)).astype(np.int64)[words.codes])
+    slots = (word_hashes(strings(plain)) % np.uint64(SLOTS)).astype(np.int64)
+    keys = np.sort(words.owners * SLOTS + slots[words.codes])
     keys = keys[np.diff(keys, prepend=-1) > 0]
     bounds = keys.searchsorted(np.arange(len(words.bounds)) * SLOTS)
     return pa.ListArray.from_arrays(bounds, (keys % SLOTS).astype(np.int32))

@@ -101,8 +101,9 @@ def _neighbours(vocabulary: DataFrame, cell_searches: int) -> DataFrame:
 
 
 def _searches_in_small_cells(vocabulary: DataFrame, limit: int) -> DataFrame:
-    """Every word's searches for shorter, equally long and longer words. A cell of one place cannot be halved,
-    but then only the alphabet's letters can stand in that place.
+    """Every word's searches for shorter, equally long and longer words.
+
+    A cell of one place cannot be halved, but then only the alphabet's letters can stand in that place.
     """
     letters = F.length("word")
     lengths = vocabulary.select("*", F.explode(F.array(letters - 1, letters, letters + 1)).alias("length"))

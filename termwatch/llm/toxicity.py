@@ -226,7 +226,8 @@ def _covering_terms(toxic: DataFrame, candidates: Mapping[str, _Candidate], exce
         return pa.array([list(Counter(some).items()) for some in found], pa.map_(pa.int32(), pa.int32()))
 
     uses: list[dict[int, int]] = [{} for _ in terms]
-    for document, (found,) in enumerate(toxic.select(from_texts(toxic.sparkSession, count_uses, "map<int, int>")).collect()):
+    counted = toxic.select(from_texts(toxic.sparkSession, count_uses, "map<int, int>"))
+    for document, (found,) in enumerate(counted.collect()):
         for number, count in found.items():
             uses[number][document] = min(count, _MAX_USES)
     return _cover(terms, [candidates[term] for term in terms], uses)

@@ -16,13 +16,13 @@ def letter_runs(text: str | None) -> list[str]:
     return re.findall("[a-zÀ-ÿ]+", (text or "").translate(_LOWER_CASE))
 
 
-def spelling_groups(occurrences: Iterable[str], min_letters: int = 7, min_count: int = 2, ratio: int = 10) -> list[dict]:
+def spelling_groups(words: Iterable[str], min_letters: int = 7, min_count: int = 2, ratio: int = 10) -> list[dict]:
     """Tries every edit of every word."""
-    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_letters and n >= min_count}
+    counts = {word: n for word, n in Counter(words).items() if len(word) >= min_letters and n >= min_count}
     letters, rows = {"", *"".join(counts)}, {}
     for word, n in counts.items():
         cuts = [(word[:place], word[place + taken :]) for place in range(len(word) + 1) for taken in (0, 1)]
-        near = {edit for left, right in cuts for letter in letters if (edit := left + letter + right) in counts} - {word}
+        near = ({left + letter + right for left, right in cuts for letter in letters} & counts.keys()) - {word}
         form = min(near, key=lambda other: (-counts[other], other), default=None)
         form = form if form and counts[form] >= ratio * n else None
         rows[word] = {"word": word, "form": form, "root": word, "n": n, "n_near": len(near), "form_n": counts.get(form)}

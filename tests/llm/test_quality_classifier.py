@@ -70,7 +70,8 @@ def worded(number, label):
 
 def test_wording_alone_is_learnt(spark):
     docs = documents(spark, [(n, worded(n, n % 2)) for n in range(2_000)])
-    scores = by_id(score_quality(docs, labels(spark, [(n, n % 2) for n in range(1_500)]), CoTraining(metadata_columns=())))
+    known = labels(spark, [(n, n % 2) for n in range(1_500)])
+    scores = by_id(score_quality(docs, known, CoTraining(metadata_columns=())))
     assert np.mean([(scores[n]["score"] >= 0.5) == n % 2 for n in range(1_500, 2_000)]) > 0.95
 
 
@@ -88,7 +89,8 @@ def plain_margins(numbers, words, targets, is_used, penalty):
 
 def test_scores_equal_those_of_a_plain_co_training(spark):
     generator, truth = random.Random(4), np.arange(300) % 2
-    rows = [(n, prose(n, 30) + " cheap" * (n % 2 == 0 and n % 7 > 0), f"site{(n + (generator.random() < 0.1)) % 2}") for n in range(300)]
+    texts = [prose(n, 30) + " cheap" * (n % 2 == 0 and n % 7 > 0) for n in range(300)]
+    rows = [(n, text, f"site{(n + (generator.random() < 0.1)) % 2}") for n, text in enumerate(texts)]
     docs, settings = small_table(spark, rows, "doc_id long, text string, source string"), replace(QUICK, confidence=0.8)
     held_back = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0
     views = rows_of(document_views(docs, ["source"]).withColumn("held_back", held_back).orderBy("doc_id"))
