@@ -7,7 +7,7 @@ boosting passes too. They are taken in groups of bounded size, so there can be a
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from dataclasses import astuple, dataclass, replace
 
@@ -69,13 +69,13 @@ class TrainingData:
                 fits, for_curves = together(
                     spark,
                     lambda: self._fit_or_halve(group, vectors, settings),
-                    lambda: for_curves and materialize(for_curves),
+                    lambda: materialize(for_curves) if with_curves else None,
                 )
                 trees = {each.name: own for each, own in fits if own}
                 with closing(Ensembles(spark, trees)) as ensembles:
                     models.add_trees(ensembles.table())
-                    if for_curves:
-                        models.add_curves(ensembles.curves(for_curves.where(F.col(MODEL).isin(list(trees))), True))
+                    if with_curves:
+                        models.add_curves(ensembles.curves(_rows_of(for_curves, trees), balanced=True))
             for each, _ in fits:
                 log.info("model %r: %s (%s)", each.name, each.status, each.reason or f"{each.rounds} rounds")
             return small_table(spark, (astuple(each) for each, _ in fits), TRAIN_SETS).coalesce(1)
@@ -100,14 +100,21 @@ class TrainingData:
             log.exception("fitting %d models, from %r on, failed", len(group), group[0].name)
             if len(group) == 1:
                 return [(replace(group[0], status=FAILED, reason=f"{type(error).__name__}: {error}"), None)]
-            halves = group[: len(group) // 2], group[len(group) // 2 :]
-            return [fit for half in halves for fit in self._fit_or_halve(half, vectors, settings)]
+            return [
+                fit
+                for half in (group[: len(group) // 2], group[len(group) // 2 :])
+                for fit in self._fit_or_halve(half, _rows_of(vectors, (each.name for each in half)), settings)
+            ]
         return [
             (replace(each, used_slots=grid.slots.tolist(), status=TRAINED, rounds=settings.rounds), trees)
             for each, grid, trees in zip(group, grids, models)
         ]
 
 
+def _rows_of(rows: DataFrame, models: Iterable[str]) -> DataFrame:
+    return rows.where(F.col(MODEL).isin(list(models)))
+
+
 def fit_models(train: DataFrame, settings: ModelSettings, path: str, with_curves: bool = False) -> ModelSet:
     """Fit one classifier per value of ``model`` on its rows labelled 0 or 1, as a new run under ``path``.
 

@@ -12,7 +12,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.functions.labels import count_dropouts, is_labelled
+from termwatch.functions.labels import is_labelled
 from termwatch.models.boosting import fit_models
 from termwatch.models.saved import ModelSet
 from termwatch.models.settings import ModelSettings
@@ -39,8 +39,8 @@ class Calibration:
     @classmethod
     def fit(cls, scores: DataFrame, label: str) -> Calibration | None:
         """Learn from the rows labelled 0 or 1; None unless they hold both labels."""
-        points = scores.where(is_labelled(label)).groupBy(F.round("score", _DECIMALS).alias("_point"))
-        points = materialize(points.agg(F.count("*").alias("rows"), (count_dropouts(label) / F.count("*")).alias("rate")))
+        by_score = scores.where(is_labelled(label)).groupBy(F.round("score", _DECIMALS).alias("_point"))
+        points = materialize(by_score.agg(F.count("*").alias("rows"), F.avg(label).alias("rate")))
         if not points.agg((F.min("rate") < 1) & (F.max("rate") > 0)).first()[0]:
             return None
         columns = {"featuresCol": "_point", "labelCol": "rate", "weightCol": "rows", "predictionCol": "probability"}
@@ -83,8 +83,9 @@ def score_calibrated(features: DataFrame, settings: ModelSettings, path: str) ->
 
 
 def forecast(probabilities: DataFrame) -> DataFrame:
-    """Per cohort and department, its ``observations``, their ``expected_dropouts``, and the ``standard_deviation``
-    of that number if students decide independently.
+    """Per cohort and department, its ``observations`` and their ``expected_dropouts``.
+
+    ``standard_deviation`` is that of the number of dropouts, if students decide independently.
     """
     probability = F.col("probability")
     return probabilities.groupBy(*FORECAST_KEY).agg(

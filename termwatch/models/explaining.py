@@ -58,7 +58,9 @@ def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSet
     return compared.select(MODEL, "feature", "base_logloss", "shuffled_logloss", rank.alias("importance_rank"))
 
 
-def _encoded_versions(encoder: Encoder, rows: DataFrame, versions: dict[str, int], settings: ModelSettings) -> DataFrame:
+def _encoded_versions(
+    encoder: Encoder, rows: DataFrame, versions: dict[str, int], settings: ModelSettings
+) -> DataFrame:
     """Each row's vectors as the array ``versions``: its own, and then those with some inputs from its neighbour."""
     inputs, label, version = encoder.inputs, settings.label, F.col("version")
     packed = rows.select(*ROW_KEY, label, F.struct(*map(quoted, inputs.columns)).alias("own"))

@@ -71,7 +71,9 @@ def boost(vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid],
     sizes = np.array([(train_set.stayers, train_set.dropouts) for train_set in group])
     block_rows = int(vectors.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     block_counts = -(-sizes.sum(axis=1) // block_rows)
-    blocks = _save_blocks(vectors, group, grids, block_counts)
+    total, cores = int(block_counts.sum()), vectors.sparkSession.sparkContext.defaultParallelism
+    files = min(total, max(cores, math.ceil(total / _BLOCKS_PER_FILE), 2))
+    blocks, senders = _save_blocks(vectors, group, grids, block_counts, files), min(int(block_counts.max()), files)
     input_counts = np.array([len(grid.slots) for grid in grids])
 
     rounds, depth, width = settings.rounds, settings.depth, settings.trees_per_pass
@@ -96,7 +98,7 @@ def boost(vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid],
             blocks = materialize(blocks.mapInArrow(partial(_with_margins, step), blocks.schema))
             saved += unsaved
             step = describe(number, saved)
-        for model, level, values in _decisions(blocks, step, is_spread=block_counts.max() > 1):
+        for model, level, values in _decisions(blocks, step, senders):
             trees = slice(saved + step.waves[level].start, saved + step.waves[level].stop)
             if level == depth:
                 leaves[model, trees], covers[model, trees] = values.reshape(2, -1, 2**depth)
@@ -108,9 +110,11 @@ def boost(vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid],
     ]
 
 
-def _save_blocks(vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid], counts: np.ndarray) -> DataFrame:
+def _save_blocks(
+    vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid], counts: np.ndarray, files: int
+) -> DataFrame:
     """Deal each model's rows into its count of blocks, and keep one byte per row and input."""
-    spark, total, plain_grids = vectors.sparkSession, int(counts.sum()), list(map(tuple, grids))
+    spark, plain_grids = vectors.sparkSession, list(map(tuple, grids))
     layout = zip((each.name for each in group), range(len(group)), (counts.cumsum() - counts).tolist(), counts.tolist())
     numbers = small_table(spark, layout, f"{MODEL} string, number int, first_block long, blocks long")
     block = F.col("first_block") + F.pmod(F.xxhash64("target_id"), F.col("blocks"))
@@ -123,13 +127,15 @@ def _save_blocks(vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[
         bins = np.array([line.searchsorted(columns[slot]) for slot, line in zip(*plain_grids[number])], np.uint8)
         return pa.table(_Block(number, bins, own["label"].to_numpy(), np.zeros(len(own))).packed())
 
-    files = min(total, max(spark.sparkContext.defaultParallelism, math.ceil(total / _BLOCKS_PER_FILE)))
     dealt = rows.repartitionByRange(files, "block").groupBy("block")
     return materialize(dealt.applyInArrow(to_block, from_arrow_schema(_BLOCKS)))
 
 
-def _decisions(blocks: DataFrame, step: Pass, is_spread: bool) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Run one pass, and return what was decided for every model and level."""
+def _decisions(blocks: DataFrame, step: Pass, senders: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Run one pass, and return what was decided for every model and level.
+
+    ``senders`` is about how many tasks read blocks of one model, and 1 only if no model has two blocks.
+    """
     sums = blocks.mapInArrow(partial(_add_up_blocks, step), from_arrow_schema(_SUMS))
 
     def add_up_tasks(parts: pa.Table) -> pa.Table:
@@ -139,11 +145,10 @@ def _decisions(blocks: DataFrame, step: Pass, is_spread: bool) -> Iterator[tuple
         total = sum(np.frombuffer(values.as_buffer()) for values in parts["values"])
         return pa.table(_settled(step, *key, sum(parts["rows"].to_pylist()), total))
 
-    senders = blocks.rdd.getNumPartitions() if is_spread else 0
-    while senders:
-        gathered = sums.withColumn("task", F.floor(F.col("task") / _FAN_IN).cast("int"))
-        sums = gathered.groupBy("number", "level", "task").applyInArrow(add_up_tasks, sums.schema)
-        senders = math.ceil(senders / _FAN_IN) if senders > _FAN_IN else 0
+    while senders > 1:
+        senders = math.ceil(senders / _FAN_IN)
+        gathered = sums.withColumn("task", F.col("task") % senders).groupBy("number", "level", "task")
+        sums = gathered.applyInArrow(add_up_tasks, sums.schema)
     return ((row["number"], row["level"], np.frombuffer(row["values"])) for row in sums.toArrow().to_pylist())
 
 
@@ -164,7 +169,8 @@ def _add_up_blocks(step: Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for number, blocks in groupby(_unpacked(batches), attrgetter("number")):
         each = ([len(block.labels), *step.sums(*block)] for block in blocks)
         rows, *totals = reduce(lambda so_far, more: list(map(np.add, so_far, more)), each)
-        yield pa.concat_batches(_settled(step, number, level, task, rows, sums) for level, sums in zip(step.waves, totals))
+        by_level = zip(step.waves, totals)
+        yield pa.concat_batches(_settled(step, number, level, task, rows, sums) for level, sums in by_level)
 
 
 def _settled(step: Pass, number: int, level: int, task: int, rows: int, sums: np.ndarray) -> pa.RecordBatch:

@@ -24,7 +24,8 @@ def frequent_itemsets(baskets: DataFrame, min_rows: int, max_size: int, amounts:
     counted = ["row_count", *amounts]
     sums = [F.sum(name).alias(name) for name in counted]
     later = F.sort_array(F.array_distinct(F.array_compact("items"))).alias("later")
-    open_sets = baskets.select(F.array().cast("array<string>").alias("parent"), later, F.lit(1).alias("row_count"), *amounts)
+    empty_set = F.array().cast("array<string>").alias("parent")
+    open_sets = baskets.select(empty_set, later, F.lit(1).alias("row_count"), *amounts)
     grown = F.array_append("parent", F.col("item"))
 
     levels = []

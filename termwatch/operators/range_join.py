@@ -30,7 +30,7 @@ _STUDENT = ["student_id"]
 def busy_students(spans: DataFrame) -> DataFrame | None:
     """The students with more spans than one slice holds; None if there are none."""
     crowded = _crowded(spans, _STUDENT)
-    return crowded and crowded.select(*_STUDENT)
+    return None if crowded is None else crowded.select(*_STUDENT)
 
 
 def join_in_slices(
@@ -76,7 +76,7 @@ def as_of(rows: DataFrame, facts: DataFrame, time: Column, moment: str, output:
 
 
 def _ranked(spans: DataFrame, facts: DataFrame, time: Column, bounds: dict[str, Bound]) -> tuple[DataFrame, DataFrame]:
-    """The spans with the number of their student's facts before each of ``bounds``, and the facts with their ``_rank``."""
+    """The spans with their student's count of facts before each of ``bounds``, and the facts with their ``_rank``."""
     events = [facts.withColumns({"_time": time, "_side": F.lit(0), "_facts": F.lit(1)})]
     for column, side in bounds.values():
         events.append(spans.select(*_STUDENT, F.col(column).alias("_time"), F.lit(side).alias("_side")).distinct())

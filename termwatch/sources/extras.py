@@ -66,7 +66,8 @@ def spread_extras(rows: DataFrame, set_column: str, types: DataFrame, reserved:
             columns[name] = own.try_cast(data_type)
     if mixed := [header for header, data_types in found if len(data_types) > 1]:
         of_set = F.map_from_entries(F.collect_list(F.struct("header", "data_type"))).alias("_types")
-        rows = attach(rows, types.where(F.col("header").isin(mixed)).groupBy(set_column).agg(of_set), [set_column], "left")
+        by_set = types.where(F.col("header").isin(mixed)).groupBy(set_column).agg(of_set)
+        rows = attach(rows, by_set, [set_column], "left")
     return rows.withColumns(columns).drop("extras", "_types")
 
 

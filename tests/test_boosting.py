@@ -92,7 +92,7 @@ def test_a_model_is_the_same_in_any_blocks_and_beside_any_other_sets(spark, tmp_
 
 def test_forty_models_take_no_more_passes_than_one_and_are_scored_in_one_scan(spark, tmp_path, monkeypatch, capsys):
     run_pass, counts = passes._decisions, []
-    monkeypatch.setattr(passes, "_decisions", lambda *given, **named: counts.append(1) or run_pass(*given, **named))
+    monkeypatch.setattr(passes, "_decisions", lambda *given: counts.append(1) or run_pass(*given))
     rows = table(spark, [row for number in range(40) for row in made_up_rows(f"set {number}", 60, number)])
     models = fit_models(rows, ModelSettings(rounds=40), str(tmp_path))
     assert (len(counts), models.trained.count()) == (40 // 10 + 6, 40)
@@ -103,7 +103,8 @@ def test_forty_models_take_no_more_passes_than_one_and_are_scored_in_one_scan(sp
 def test_a_separable_set_of_sixty_rows_is_learnt_with_the_default_settings(spark, tmp_path):
     rows = table(spark, [(number, "m", int(number >= 47), float(number), number % 7.0, None) for number in range(60)])
     models = fit_models(rows, ModelSettings(), str(tmp_path), with_curves=True)
-    assert all(abs(row["probability"] - row["is_dropout"]) < 0.05 for row in rows_of(models.score(rows, ["is_dropout"])))
+    scores = rows_of(models.score(rows, ["is_dropout"]))
+    assert all(abs(row["probability"] - row["is_dropout"]) < 0.05 for row in scores)
     losses = [row["logloss"] for row in rows_of(models.training_curves().orderBy("iteration"))]
     assert len(losses) == 1000 and losses == sorted(losses, reverse=True)
 
@@ -113,8 +114,8 @@ def test_two_categories_or_two_neighbouring_words_decide_together(spark, tmp_pat
     for number in range(2_000):
         level, form, label = generator.randrange(4), generator.randrange(4), generator.randrange(2)
         events = ("leave granted return refused", "return granted leave refused")[label]
-        by_categories = ("categories", (level + form) % 2, "enrolled")
-        rows.append((number, str(level), str(form) if form else None, *(by_categories, ("words", label, events))[number % 2]))
+        outcome = ("words", label, events) if number % 2 else ("categories", (level + form) % 2, "enrolled")
+        rows.append((number, str(level), str(form) if form else None, *outcome))
     schema = "target_id long, level string, form string, cohort string, is_dropout int, events string"
     features = materialize(small_table(spark, rows, schema).coalesce(2))
     scores = rows_of(experiments.score_cohort_splits(features, ModelSettings(rounds=10, depth=1), str(tmp_path)))

@@ -107,11 +107,12 @@ def test_the_forecast_is_right_for_unseen_students(run, large_dir):
         target_id bigint, cohort string, department string, student_id bigint, is_dropout int, split string,
         score double, probability double, expected_dropouts double
     """
-    rows, sums = run(modelling.calibrated_dropout_forecast, columns, "target_id", data_dir=large_dir, rounds=100), Counter()
+    rows = run(modelling.calibrated_dropout_forecast, columns, "target_id", data_dir=large_dir, rounds=100)
     test = [row for row in rows if row["split"] == "test" and row["is_dropout"] in (0, 1)]
     errors = [row["probability"] - row["is_dropout"] for row in test]
     assert abs(fmean(errors)) < 0.03 < fmean(row["score"] - row["is_dropout"] for row in test)
     assert fmean(error**2 for error in errors) < 0.85 * pvariance(row["is_dropout"] for row in test)
+    sums = Counter()
     for row in rows:
         sums[row["cohort"], row["department"]] += row["probability"]
     assert all(row["expected_dropouts"] == pytest.approx(sums[row["cohort"], row["department"]]) for row in rows)

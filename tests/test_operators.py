@@ -152,5 +152,6 @@ def test_frequent_itemsets_are_those_of_counting_every_subset(spark):
         for itemset in (each for size in range(1, 5) for each in combinations(sorted(set(held) - {None}), size)):
             amounts[itemset].append(amount)
     expected = [{"itemset": list(key), "row_count": len(own), "paid": sum(own)} for key, own in amounts.items()]
-    found = frequent_itemsets(small_table(spark, [*baskets, (None, 1)], "items array<string>, paid int"), 9, 4, ["paid"])
+    table = small_table(spark, [*baskets, (None, 1)], "items array<string>, paid int")
+    found = frequent_itemsets(table, min_rows=9, max_size=4, amounts=["paid"])
     assert_same_rows(found, [row for row in expected if row["row_count"] >= 9])

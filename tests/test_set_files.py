@@ -29,7 +29,8 @@ def starting_from(folder, family, area="features"):
 
 def saved_set(last_room):
     """Thirty rows in which the undeclared ``score`` decides the label."""
-    rows = [f"{n},{n + 100},4.5,2.0,{n % 2}.0,{n % 2}.{n:02d},{last_room if n == 29 else f'0{n % 3}'}" for n in range(30)]
+    rooms = [*(f"0{n % 3}" for n in range(29)), last_room]
+    rows = [f"{n},{n + 100},4.5,2.0,{n % 2}.0,{n % 2}.{n:02d},{room}" for n, room in enumerate(rooms)]
     return "\n".join(["Unnamed: 0,id,GPA,exam,is_dropout,score,room", *rows])
 
 
@@ -47,7 +48,7 @@ def test_imported_sets_are_bound_typed_reported_and_trained_on(spark, tmp_path):
         ("spring", 129, 4.5, 2, 0, None, 1.29, None, None),
     ]
     reports = f"{tmp_path}/out/reports/import/features/attestation"
-    columns, skipped = (set(map(tuple, StoredTable(spark, f"{reports}/{name}").read().collect())) for name in ("columns", "skipped"))
+    columns, skipped = (StoredTable(spark, f"{reports}/{name}").read().collect() for name in ("columns", "skipped"))
     assert {row[1:] for row in columns if row[0] == "autumn" and row[2] != "omitted"} == {
         ("Unnamed: 0", "discarded", None),
         ("id", "renamed", "target_id"),
@@ -55,7 +56,7 @@ def test_imported_sets_are_bound_typed_reported_and_trained_on(spark, tmp_path):
         ("score", "undeclared", "double"),
         ("room", "undeclared", "string"),
     }
-    omitted = {header: read_as for name, header, finding, read_as in columns if (name, finding) == ("spring", "omitted")}
+    omitted = {row.header: row.read_as for row in columns if (row.set_name, row.finding) == ("spring", "omitted")}
     assert (omitted["thesis"], omitted["level"]) == ("0", None) and not {"gpa", "target_id", "exam"} & omitted.keys()
     assert {name for name, _, _ in skipped} == {"none", "junk"}
 
@@ -71,7 +72,8 @@ def test_the_train_stage_reads_such_sets_directly(spark, tmp_path):
     config = starting_from(tmp_path, "attestation", "train")
     assert workflow.run(spark, config) == ["train"]
     models = ModelSet.load(spark, f"{tmp_path}/out/models/attestation")
-    assert [models.encoder.inputs.slots[slot] for slot in models.train_set("train_0").used_slots] == [["room"], ["score"]]
+    used = [models.encoder.inputs.slots[slot] for slot in models.train_set("train_0").used_slots]
+    assert used == [["room"], ["score"]]
 
 
 def test_part_files_form_the_set_that_their_folder_or_rows_name(spark, tmp_path):
