@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termwatch.operators.joins import attach
-from termwatch.session import materialize
+from termwatch.session import materialize, unless_empty
 
 GROUP_ROWS_SETTING = "spark.termwatch.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
@@ -72,10 +72,10 @@ def in_order(
     )
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     counted = rows.select(*keys, F.lit(1).alias("rows")) if most_rows is None else most_rows
-    large = materialize(counted.groupBy(*keys).agg(F.sum("rows").alias("_rows")).where(F.col("_rows") > limit))
+    large = unless_empty(counted.groupBy(*keys).agg(F.sum("rows").alias("_rows")).where(F.col("_rows") > limit))
     rows = rows.withColumn("_one", F.lit(1))
     in_one_task = measures.over(Window.partitionBy(*keys).orderBy(*order))
-    if large.isEmpty():
+    if large is None:
         return rows.withColumns(in_one_task).drop("_one")
 
     block_count = math.ceil(large.agg(F.sum("_rows")).first()[0] / limit)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.ordered import in_order
-from termwatch.session import materialize
+from termwatch.session import materialize, unless_empty
 
 SLICE_WINDOWS_SETTING = "spark.termwatch.windowsPerSlice"
 DEFAULT_SLICE_WINDOWS = 64
@@ -95,5 +95,4 @@ def _slice_size(spans: DataFrame) -> int:
 def _crowded(spans: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys whose spans need several slices, with that number as ``_slice``; None if there are none."""
     counted = spans.groupBy(*keys).agg(F.ceil(F.count(keys[0]) / _slice_size(spans)).alias("_slice"))
-    crowded = counted.where(F.col("_slice") > 1)
-    return None if crowded.isEmpty() else materialize(crowded)
+    return unless_empty(counted.where(F.col("_slice") > 1))

@@ -17,14 +17,16 @@ TEST_SHARE = 0.2
 MIN_ROWS_TO_SPLIT = 2
 
 
-def shuffled(rows: DataFrame, groups: Sequence[str], key: str, seed: int = SEED) -> DataFrame:
+def shuffled(
+    rows: DataFrame, groups: Sequence[str], key: str, seed: int = SEED, sizes: DataFrame | None = None
+) -> DataFrame:
     """Add ``draw``, a row's position in a random order of its group, and the ``group_rows``.
 
     The order is that of a seeded hash of ``key``, which must be unique in a group. Without
-    ``groups`` the whole table is one group.
+    ``groups`` the whole table is one group. Known ``sizes``, as the groups' ``rows``, save counting them.
     """
     hashed = rows.withColumns({"_seed": F.lit(seed), "_hash": _hash(key, seed)})
-    drawn = in_order(hashed, groups or ["_seed"], ["_hash", key], position="draw", size="group_rows")
+    drawn = in_order(hashed, groups or ["_seed"], ["_hash", key], position="draw", size="group_rows", most_rows=sizes)
     return drawn.drop("_seed", "_hash")
 
 
@@ -36,18 +38,19 @@ def split_rows(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     min_rows: int = MIN_ROWS_TO_SPLIT,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``split``: ``test`` for exactly ``ceil(test_share * n)`` of a group's n rows, else ``train``.
 
     Labels play no part. Groups with fewer than ``min_rows`` rows are left out. Only the keys are
-    ranked, to find each group's last test row; whole rows are just compared with it.
+    ranked, to find each group's last test row; whole rows are just compared with it. ``sizes`` is as for ``shuffled``.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
     # Decimal arithmetic, because 0.07 * 100 is a little over 7 in floating point.
     is_last_test = F.col("draw") + 1 == F.ceil(F.col("group_rows") * F.lit(Decimal(str(test_share))))
     group, place = F.struct(F.lit(0), *groups), F.struct(_hash(key, seed), key)
-    drawn = shuffled(rows.select(*groups, key), groups, key, seed).where(F.col("group_rows") >= min_rows)
+    drawn = shuffled(rows.select(*groups, key), groups, key, seed, sizes).where(F.col("group_rows") >= min_rows)
     borders = materialize(drawn.where(is_last_test).select(group.alias("_group"), place.alias("_last_test")))
     split = F.when(place <= F.col("_last_test"), "test").otherwise("train")
     compared = attach(rows.withColumn("_group", group), borders, ["_group"])

@@ -122,6 +122,17 @@ def materialize_parts(parts: Iterable[DataFrame], none: DataFrame) -> DataFrame:
     return none.sparkSession.read.schema(none.schema).parquet(path) if written else none
 
 
+def unless_empty(rows: DataFrame, few: int = 1_000) -> DataFrame | None:
+    """Compute a table of rare exceptions, such as oversized groups; None if there are none.
+
+    Up to ``few`` rows are kept in the plan, which spares writing them and reading them back.
+    """
+    found = rows.limit(few + 1).toArrow()
+    if len(found) > few:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(found, rows.schema) if len(found) else None
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost does not show in its size."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -38,9 +38,10 @@ def set_name(rows: DataFrame) -> Column:
     return F.col(SET_NAME if SET_NAME in rows.columns else "cohort")
 
 
-def _by_set(rows: DataFrame) -> DataFrame:
+def _by_set(rows: DataFrame, is_laid_out: bool = False) -> DataFrame:
     """Rebalancing gathers a small cohort into one file and spreads a large one over many tasks."""
-    return rows.withColumn(_SET, folder_name(set_name(rows))).hint("rebalance", _SET)
+    named = rows.withColumn(_SET, folder_name(set_name(rows)))
+    return named if is_laid_out else named.hint("rebalance", _SET)
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,12 @@ class CohortSets:
     def table(self) -> StoredTable:
         return StoredTable(self.spark, self.path, partition_by=[_SET])
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace the sets by those of ``rows``, and return them as read back."""
-        saved = self.table.replace(_by_set(rows)).drop(_SET)
+    def write(self, rows: DataFrame, is_laid_out: bool = False) -> DataFrame:
+        """Replace the sets by those of ``rows``, and return them as read back.
+
+        Rows that come from saved sets are laid out by set already, and need no shuffle.
+        """
+        saved = self.table.replace(_by_set(rows, is_laid_out)).drop(_SET)
         if self.csv_copies:
             export_csv_sets(saved, f"{self.path}/csv/{posixpath.basename(self.table.location())}")
         return saved
@@ -82,7 +86,7 @@ class CohortSets:
         if not filesystem.exists(self.spark, self.path) or self.table.is_begun():
             return None
         reader, folder = self.spark.read.option("pathGlobFilter", "*.parquet"), filesystem.literal_pattern(self.path)
-        if reader.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles():
+        if not reader.load(folder, "binaryFile", recursiveFileLookup=True).isEmpty():
             return reader.load(folder, "parquet", recursiveFileLookup=False), none_unusable
         return read_csv(self.path)
 
