@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.features.attestation import distinct_results, exam_results, results_per_window
+from termwatch.features.static import DAYS_PER_YEAR, DECIDED_AT
+from termwatch.functions.dates import periods_between
 from termwatch.functions.grades import is_failing, is_passing
 from termwatch.operators.joins import attach
 from termwatch.operators.point_in_time import WINDOW, distinct_windows, interval_join
+from termwatch.operators.range_join import as_of
 from termwatch.operators.ranking import distribution
 from termwatch.session import materialize
-from termwatch.vocabulary import ABSENT
+from termwatch.vocabulary import ABSENT, YES
 
 # Turns within one plan share their shuffles of the exams; a cut after this many keeps plans small.
 _TURNS_PER_PLAN = 5
@@ -40,6 +43,25 @@ def term_versus_history(targets: DataFrame, assessments: DataFrame) -> DataFrame
     return attach(targets.select("target_id", "cohort", *bounds), compared, bounds).drop(*bounds)
 
 
+def gpa_by_programme(assessments: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The exam average per programme and year in it, each exam counting where its student was enrolled at the time.
+
+    That is the programme of the last enrolment ordered by then, or of simultaneous ones the first listed. Exams
+    before a student's first enrolment are left out.
+    """
+    programme, order = ["spec_code", "edu_level"], ["student_id", DECIDED_AT]
+    enrolments = admissions.where(F.col("enrolled") == YES).groupBy(*order)
+    enrolments = enrolments.agg(F.min_by(F.struct(*programme), "admission_id").alias("first")).select(*order, "first.*")
+    enrolments, exams = materialize(enrolments), materialize(exam_totals(assessments, "student_id", "period"))
+    placed = attach(as_of(exams, enrolments, F.col(DECIDED_AT), "period", DECIDED_AT), enrolments, order)
+    year = periods_between(F.col(DECIDED_AT), F.col("period"), DAYS_PER_YEAR) + 1
+    return placed.groupBy(*programme, year.alias("programme_year")).agg(
+        F.count_distinct("student_id").alias("students"),
+        F.sum("exams").alias("exams"),
+        (F.sum("points") / F.sum("exams")).alias("gpa"),
+    )
+
+
 def gpa_trajectory(assessments: DataFrame) -> DataFrame:
     """Every student's exam average by semester, with the running average and streaks of decline.
 

@@ -24,7 +24,7 @@ from termwatch.operators.point_in_time import (
     sums_in_windows,
 )
 from termwatch.session import materialize
-from termwatch.sources.schemas import SOURCES
+from termwatch.sources.schemas import MAX_EXTRA_COLUMNS, SOURCES
 from termwatch.vocabulary import CREDIT, GRADES, NO, TEST_TYPES, YES
 
 RESULT_COLUMNS = tuple(field.name for field in SOURCES["assessments"] if field.name != "src_file")
@@ -121,7 +121,10 @@ def _with_points(results: DataFrame) -> DataFrame:
 def unlisted_types(assessments: DataFrame) -> list[str]:
     """The assessment types that occur but have no feature of their own, sorted by code point."""
     found = assessments.select("test_type").where(~F.col("test_type").isin(*TEST_TYPES)).distinct()
-    return sorted(row.test_type for row in found.collect())
+    types = sorted(row.test_type for row in found.limit(MAX_EXTRA_COLUMNS + 1).collect())
+    if len(types) > MAX_EXTRA_COLUMNS:
+        raise ValueError("too many unlisted types for a column each; discovered_type_counts gives them as rows")
+    return types
 
 
 def type_feature(text: str) -> str:

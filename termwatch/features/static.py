@@ -40,14 +40,14 @@ FEATURES = (
 REQUIREMENT = "enrolled IS NOT NULL"
 
 DECIDED_AT = "office_enrollment_date"
-_DAYS_PER_YEAR = 365
+DAYS_PER_YEAR = 365
 
 
 def with_age_and_score(admissions: DataFrame) -> DataFrame:
     """Add ``age_at_enrollment``, in years of 365 days, and ``mean_grade``, the mean entrance score."""
     return admissions.withColumns(
         {
-            "age_at_enrollment": periods_between(F.col("dob"), F.col(DECIDED_AT), _DAYS_PER_YEAR),
+            "age_at_enrollment": periods_between(F.col("dob"), F.col(DECIDED_AT), DAYS_PER_YEAR),
             "mean_grade": mean_score(F.col("grade_1"), F.col("grade_2"), F.col("grade_3")),
         }
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.models.train_sets import TrainSet
-from termwatch.models.vectors import MODEL, Inputs
+from termwatch.models.vectors import MODEL, Inputs, Slot
 from termwatch.models.waves import BINS
 from termwatch.operators.ordered import in_order
 from termwatch.session import materialize
@@ -29,7 +29,7 @@ class Grid(NamedTuple):
 
 
 def slot_borders(vectors: DataFrame) -> DataFrame:
-    """Per ``model`` and ``slot`` of labelled vectors, fewer than ``BINS`` ``borders`` and the dropouts' ``rank_sum``.
+    """Per ``model`` and ``slot`` of labelled vectors, fewer than ``BINS`` ``borders``, and the slot's own ``auc``.
 
     A border lies halfway between two neighbouring values, unless all their rows have one label: the best split
     is never there (Fayyad and Irani, 1992). Borders are spaced half by rows and half by distinct values, so that
@@ -58,10 +58,11 @@ def slot_borders(vectors: DataFrame) -> DataFrame:
     stretches = ranked.groupBy(*key, F.floor(share * (BINS - 1))).agg(
         F.min(F.when(is_boundary, halfway)).alias("border"),
         F.sum(F.col("dropouts") * (F.col("rows_below") + F.col("rows") / 2)).alias("rank_sum"),
+        *(F.sum(name).cast("double").alias(name) for name in ("dropouts", "rows")),
     )
-    return stretches.groupBy(*key).agg(
-        F.sort_array(F.collect_list("border")).alias("borders"), F.sum("rank_sum").alias("rank_sum")
-    )
+    dropouts = F.sum("dropouts")
+    auc = F.try_divide(F.sum("rank_sum") - dropouts * dropouts / 2, dropouts * (F.sum("rows") - dropouts))
+    return stretches.groupBy(*key).agg(F.sort_array(F.collect_list("border")).alias("borders"), auc.alias("auc"))
 
 
 def find_grids(vectors: DataFrame, group: Sequence[TrainSet], inputs: Inputs) -> list[Grid]:
@@ -78,14 +79,14 @@ def _grid(slots: dict[int, dict], train_set: TrainSet, inputs: Inputs) -> Grid:
     The other folds give a telling value an effect that points the right way. Any other effect points slightly the
     wrong way, because it lacks the row's own label, and trees would learn that artefact.
     """
-    by_chance = train_set.dropouts * train_set.labelled_rows / 2
-    margin = _PAIR_EVIDENCE * math.sqrt(train_set.dropouts * train_set.stayers * (train_set.labelled_rows + 1) / 12)
+    margin = _PAIR_EVIDENCE * math.sqrt((train_set.labelled_rows + 1) / (12 * train_set.dropouts * train_set.stayers))
+    alone = {name: slots[place]["auc"] for place, name in enumerate(inputs.categories, len(inputs.numbers))}
 
-    def to_beat(parts: Sequence[int]) -> float:
-        return max(by_chance, *(slots[part]["rank_sum"] for part in parts)) + margin if parts else by_chance
+    def to_beat(slot: Slot) -> float:
+        return max(0.5, *map(alone.get, slot.columns)) + margin if len(slot.columns) > 1 else 0.5
 
-    weak = {slot for slot, parts in inputs.effect_slots.items() if slots[slot]["rank_sum"] <= to_beat(parts)}
-    used = [slot for slot in sorted(slots.keys() - weak) if slots[slot]["borders"]] or [0]
+    varying = ((place, slot) for place, slot in enumerate(inputs.slots) if slots[place]["borders"])
+    used = [place for place, slot in varying if not slot.is_effect or slots[place]["auc"] > to_beat(slot)] or [0]
     borders = np.full((len(used), BINS), np.inf)
     for line, slot in zip(borders, used):
         line[: len(slots[slot]["borders"])] = slots[slot]["borders"]

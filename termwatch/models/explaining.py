@@ -37,7 +37,7 @@ def permutation_importance(models: ModelSet, test: DataFrame, settings: ModelSet
     encoded = _encoded_versions(models.encoder, models.with_model(test.where(is_labelled(label))), versions, settings)
 
     def slots_of(name: str) -> str:
-        return f"array({', '.join(str(slot) for slot, columns in enumerate(inputs.slots) if name in columns)})"
+        return f"array({', '.join(str(place) for place, slot in enumerate(inputs.slots) if name in slot.columns)})"
 
     spans = {name: [str(version), slots_of(name)] for name, version in versions.items()}
     trials = one_row_each({**spans, _NO_INPUT: ["0", "array(0)"]}, "feature", "version", "borrowed")
@@ -97,7 +97,7 @@ def explain_scores(models: ModelSet, rows: DataFrame) -> DataFrame:
     inputs = models.encoder.inputs
     values = F.array(*(F.expr(f"string({quoted(name)})") for name in inputs.columns))
     vectors = models.encoder.encode(rows.withColumn("_values", values), ["cohort", "student_id", "_values"])
-    shares = np.array([[(name in columns) / len(columns) for name in inputs.columns] for columns in inputs.slots])
+    shares = np.array([np.isin(inputs.columns, slot.columns) / len(slot.columns) for slot in inputs.slots])
     explained = models.apply(vectors, lambda ensembles, own: ensembles.explain(own, shares))
 
     log_odds = F.aggregate("contributions", F.col("base_log_odds"), lambda total, share: total + share)

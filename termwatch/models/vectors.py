@@ -8,7 +8,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain, combinations
+from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +33,8 @@ _EFFECTS = f"{MODEL} string, part int, value string, effects array<double>"
 _FOLDS = 5
 
 # How the effects of a text's words, and then those of its pairs of neighbouring words, fill its slots.
-_TEXT_SLOTS = (
-    ("sum(effect)", "max(effect)", "min(effect)", "count(value)"),
-    ("sum(effect)", "max(effect)", "min(effect)"),
-)
+_SUMMARIES = {"sum": "sum(effect)", "highest": "max(effect)", "lowest": "min(effect)"}
+_TEXT_SLOTS = {"words": _SUMMARIES | {"count": "count(value)"}, "word pairs": _SUMMARIES}
 # Effects become whole numbers of this unit, so that their sum does not depend on the order of adding.
 _EFFECT_UNIT = 1e-6
 
@@ -54,6 +53,14 @@ def lay_out_for_fitting(rows: DataFrame, count: int, key: Sequence[str]) -> Data
     return rows.repartition(max(1, math.ceil(count / _ROWS_PER_TASK)), *key).sortWithinPartitions(*key)
 
 
+class Slot(NamedTuple):
+    """A place in a vector: the one or two input ``columns`` behind it, and whether it is learnt from the labels."""
+
+    name: str
+    columns: Sequence[str]
+    is_effect: bool
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The input columns by kind. A vector holds the numbers, the categories, their ``pairs``, and the texts."""
@@ -83,18 +90,19 @@ class Inputs:
         return [*self.numbers, *self.categories, *self.texts]
 
     @property
-    def slots(self) -> list[Sequence[str]]:
-        """The one or two input columns behind each place in a vector."""
-        texts = [[name] for name in self.texts for summaries in _TEXT_SLOTS for _ in summaries]
-        return [*([name] for name in (*self.numbers, *self.categories)), *self.pairs, *texts]
-
-    @property
-    def effect_slots(self) -> dict[int, list[int]]:
-        """The places that hold effects on the label. That of a pair of categories comes with the places of the two."""
-        pairs = [list(map(self.columns.index, pair)) for pair in self.pairs]
-        texts = [[] if "effect" in summary else None for _ in self.texts for summary in chain(*_TEXT_SLOTS)]
-        encoded = enumerate([*([] for _ in self.categories), *pairs, *texts], len(self.numbers))
-        return {slot: parts for slot, parts in encoded if parts is not None}
+    def slots(self) -> list[Slot]:
+        """What each place in a vector holds."""
+        return [
+            *(Slot(name, [name], False) for name in self.numbers),
+            *(Slot(name, [name], True) for name in self.categories),
+            *(Slot(" & ".join(pair), pair, True) for pair in self.pairs),
+            *(
+                Slot(f"{name} {kind}: {summary}", [name], summary in _SUMMARIES)
+                for name in self.texts
+                for kind, summaries in _TEXT_SLOTS.items()
+                for summary in summaries
+            ),
+        ]
 
     def values(self, rows: DataFrame, *kept: str) -> DataFrame:
         """A row per ``part`` and ``value`` that gets an effect. Null is a value too.
@@ -182,8 +190,8 @@ class Encoder:
         singles = f"sort_array(collect_list(struct(part, double(effect) AS effect)) FILTER (WHERE part < {first_text}))"
         summaries = _array(
             f"{summary} FILTER (WHERE part = {part})"
-            for part, slots in enumerate(_TEXT_SLOTS * len(inputs.texts), first_text)
-            for summary in slots
+            for part, slots in enumerate([*_TEXT_SLOTS.values()] * len(inputs.texts), first_text)
+            for summary in slots.values()
         )
         summed_up = values.groupBy(*ROW_KEY).agg(F.expr(f"concat(({singles}).effect, {summaries})").alias("_effects"))
         return encoded.join(summed_up, ROW_KEY).withColumn("slots", F.concat("slots", "_effects")).drop("_effects")

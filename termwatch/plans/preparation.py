@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termwatch.features.families import ATTESTATION
 from termwatch.models import encodings
+from termwatch.models.binning import slot_borders
+from termwatch.models.settings import ModelSettings
+from termwatch.models.train_sets import per_cohort
+from termwatch.models.vectors import MODEL, Encoder
 from termwatch.operators.splitting import split_rows
+from termwatch.plans.features import family_table
 from termwatch.session import materialize, new_folder
 from termwatch.sources.stored import save
 from termwatch.sources.tables import read_records
@@ -48,3 +55,22 @@ def text_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = read_records(spark, data_dir, "targets")
     dictionary = materialize(encodings.token_dictionary(targets, [], TEXT_COLUMNS))
     return encodings.encode_text(targets, dictionary, [], TEXT_COLUMNS)
+
+
+def encoded_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a cohort's trees see of each observation's categories, words and their pairs: effects in millionths."""
+    columns = ("target_id", "cohort", LABEL, *CATEGORY_COLUMNS, *TEXT_COLUMNS)
+    rows = per_cohort(read_records(spark, data_dir, "targets").select(*columns))
+    encoder = Encoder.fit(rows, ModelSettings(), new_folder(spark, "encodings"))
+    named = F.map_from_arrays(F.lit([slot.name for slot in encoder.inputs.slots]), "slots")
+    return encoder.encode(rows, ["cohort"]).select("target_id", "cohort", F.explode(named).alias("input", "value"))
+
+
+def feature_split_borders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upper border of each bin in which a cohort's trees see an academic feature, and that feature's own AUC."""
+    features = family_table(spark, data_dir, ATTESTATION)
+    rows = per_cohort(features.select("target_id", "cohort", LABEL, *ATTESTATION.features))
+    encoder = Encoder.fit(rows, ModelSettings(), new_folder(spark, "encodings"))
+    name, bins = F.lit(list(ATTESTATION.features))[F.col("slot")], F.posexplode("borders").alias("bin", "border")
+    borders = slot_borders(encoder.labelled_vectors(rows, LABEL))
+    return borders.select(F.col(MODEL).alias("cohort"), name.alias("feature"), "auc", bins)

@@ -18,6 +18,11 @@ def term_versus_history_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.term_versus_history(*read_each(spark, data_dir, "targets", "assessments"))
 
 
+def gpa_by_programme(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam averages by the programme that each student was enrolled in at the time, and the year in it."""
+    return results.gpa_by_programme(*read_each(spark, data_dir, "assessments", "admissions"))
+
+
 def gpa_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's exam average from semester to semester, with streaks of decline."""
     return results.gpa_trajectory(read_records(spark, data_dir, "assessments"))
@@ -50,6 +55,11 @@ def attendance_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.attendance_recency(*read_each(spark, data_dir, "targets", "swipes", "identity_map"))
 
 
+def presence_before_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each student came to campus in the week before each exam, beside the marks that followed."""
+    return presence.presence_before_exams(*read_each(spark, data_dir, "assessments", "swipes", "identity_map"))
+
+
 def building_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real stays in a building: entries paired with their exits."""
     return presence.building_visits(read_records(spark, data_dir, "swipes"))

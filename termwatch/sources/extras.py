@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from termwatch.functions.text import is_plain_numeral
 from termwatch.operators.joins import attach
 from termwatch.session import materialize
+from termwatch.sources.schemas import MAX_EXTRA_COLUMNS
 
 NUMBER, TEXT = "double", "string"
 
-# More headers than this are a sign that data was read as a header, and no Spark table could hold them.
-MAX_EXTRA_COLUMNS = 10_000
-
 
 def infer_types(rows: DataFrame, set_column: str, as_text: Collection[str] = ()) -> DataFrame:
     """Per set and extra ``header``, its ``data_type`` and its count of non-empty ``fields``, from all rows."""

@@ -8,6 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Where the data decides the columns, more than this many are an error: no Spark plan could hold them.
+MAX_EXTRA_COLUMNS = 10_000
+
 
 class Field(NamedTuple):
     name: str

@@ -109,7 +109,8 @@ def test_more_cohorts_than_a_group_holds_are_scored_alike(fitted, tmp_path):
 
 def test_a_model_leaves_out_constant_inputs_and_categories_that_tell_nothing(fitted):
     models, _, _ = fitted
-    used = {name for slot in models.train_set("early").used_slots for name in models.encoder.inputs.slots[slot]}
+    slots = models.encoder.inputs.slots
+    used = {name for place in models.train_set("early").used_slots for name in slots[place].columns}
     assert used == {"gpa", "odd.name", "level", "events"}
 
 

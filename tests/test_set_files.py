@@ -72,8 +72,8 @@ def test_the_train_stage_reads_such_sets_directly(spark, tmp_path):
     config = starting_from(tmp_path, "attestation", "train")
     assert workflow.run(spark, config) == ["train"]
     models = ModelSet.load(spark, f"{tmp_path}/out/models/attestation")
-    used = [models.encoder.inputs.slots[slot] for slot in models.train_set("train_0").used_slots]
-    assert used == [["room"], ["score"]]
+    used = [models.encoder.inputs.slots[slot].name for slot in models.train_set("train_0").used_slots]
+    assert used == ["room", "score"]
 
 
 def test_part_files_form_the_set_that_their_folder_or_rows_name(spark, tmp_path):
