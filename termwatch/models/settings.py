@@ -17,7 +17,7 @@ class ModelSettings:
     """Every column but the label and ``drop_columns`` is an input.
 
     ``text_columns`` are read as words and pairs of neighbouring words. Other strings and ``category_columns`` are
-    categories, and with ``pair_categories`` every two of them also form a category together.
+    categories, and every two of the first ``paired_categories`` also form a category together.
 
     A leaf may hold any number of rows. ``leaf_penalty`` is added to their weight, which draws the value of a small
     leaf towards 0. A split is the best among ``inputs_per_split`` random inputs, and must lower the penalised loss
@@ -29,7 +29,7 @@ class ModelSettings:
     drop_columns: tuple[str, ...] = ("target_id", "cohort", "student_id", "end_date", "file_id", "id")
     text_columns: tuple[str, ...] = TEXT_COLUMNS
     category_columns: tuple[str, ...] = ("edu_year",)
-    pair_categories: bool = True
+    paired_categories: int = 16
     rounds: int = 1000
     depth: int = 6
     learning_rate: float = 0.1

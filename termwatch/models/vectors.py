@@ -83,7 +83,7 @@ class Inputs:
                 numbers.append(field.name)
             else:
                 categories.append(field.name)
-        return cls(numbers, categories, texts, list(combinations(categories, 2)) if settings.pair_categories else [])
+        return cls(numbers, categories, texts, list(combinations(categories[: settings.paired_categories], 2)))
 
     @property
     def columns(self) -> list[str]:
@@ -110,11 +110,11 @@ class Inputs:
         Each category and each pair of them is a part with one value. Then every text has two parts, with its
         different words and its different pairs of neighbouring words.
         """
-        text = {name: F.col(quoted(name)).cast("string") for name in (*self.categories, *self.texts)}
         single = [f"string({quoted(name)})" for name in self.categories]
         for left, right in (map(quoted, pair) for pair in self.pairs):
             single.append(f"hex(xxhash64(string({left}), isnull({left}), string({right})))")
-        words = [cut(text[name]) for name in self.texts for cut in (distinct_tokens, distinct_token_pairs)]
+        texts = (F.col(quoted(name)).cast("string") for name in self.texts)
+        words = [cut(text) for text in texts for cut in (distinct_tokens, distinct_token_pairs)]
         parts = F.array(*(F.expr(f"array({value})") for value in single), *words)
         listed = rows.select(*kept, F.posexplode(parts).alias("part", "values"))
         return listed.select(*kept, "part", F.explode_outer("values").alias("value"))
@@ -148,8 +148,8 @@ def with_features(rows: DataFrame) -> DataFrame:
 class Encoder:
     """The effect of every category, word and pair on the dropout rate, for a set of models, saved under ``path``.
 
-    No value is left out, however rare. Rows to fit on get effects from the other folds
-    only, so a value that is unique to a row says nothing. Rows to score get those of all train rows.
+    No value is left out, however rare. Rows to fit on get effects from the other folds only, so a value
+    that is unique to a row says nothing. Rows to score get those of all train rows.
     """
 
     spark: SparkSession

@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from termwatch.models.trees import Trees
 from termwatch.models.waves import BINS
 from termwatch.operators.ordered import GROUP_ROWS_SETTING
 from termwatch.session import materialize, small_table
-from tests.support import roc_auc, rows_of, session_settings
+from tests.support import assert_same_rows, roc_auc, rows_of, session_settings
 
 
 def made_up_rows(model, size, seed=0):
@@ -100,6 +101,22 @@ def test_forty_models_take_no_more_passes_than_one_and_are_scored_in_one_scan(sp
     assert capsys.readouterr().out.count("FileScan") == 1
 
 
+def test_sql_over_the_saved_trees_gives_the_same_scores(spark, tmp_path):
+    rows = table(spark, made_up_rows("one", 200) + made_up_rows("другой", 300, 1))
+    models = fit_models(rows, ModelSettings(rounds=12, depth=3), str(tmp_path))
+    with duckdb.connect() as connection:
+        connection.register("observations", rows.toArrow())
+        expected = connection.sql(f"""
+            SELECT target_id, model, 1 / (1 + exp(-sum(leaves[1 + leaf]::DOUBLE))) AS probability
+            FROM (
+                SELECT *,
+                    list_sum([([a, b, c][slots[n] + 1] > borders[n])::INT << (3 - n) FOR n IN [1, 2, 3]])::INT AS leaf
+                FROM observations JOIN read_parquet('{models.folder}/models/*/*.parquet') USING (model))
+            GROUP BY ALL
+        """).fetchall()
+    assert_same_rows(models.score(rows), [dict(zip(("target_id", "model", "probability"), row)) for row in expected])
+
+
 def test_a_separable_set_of_sixty_rows_is_learnt_with_the_default_settings(spark, tmp_path):
     rows = table(spark, [(number, "m", int(number >= 47), float(number), number % 7.0, None) for number in range(60)])
     models = fit_models(rows, ModelSettings(), str(tmp_path), with_curves=True)

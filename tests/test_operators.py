@@ -11,11 +11,13 @@ from termwatch.operators.components import lowest_reachable
 from termwatch.operators.itemsets import frequent_itemsets
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.ordered import GROUP_ROWS_SETTING, in_order
+from termwatch.operators.point_in_time import cutoff_join, interval_join
+from termwatch.operators.range_join import SLICE_WINDOWS_SETTING, as_of
 from termwatch.operators.ranking import medians
 from termwatch.operators.spells import merge_spells
 from termwatch.operators.splitting import deal_folds, split_rows
 from termwatch.quality.targets import split_overlap
-from termwatch.session import small_table
+from termwatch.session import small_table, unless_empty
 from tests.support import assert_same_rows, rows_of, session_settings
 
 
@@ -155,3 +157,33 @@ def test_frequent_itemsets_are_those_of_counting_every_subset(spark):
     table = small_table(spark, [*baskets, (None, 1)], "items array<string>, paid int")
     found = frequent_itemsets(table, min_rows=9, max_size=4, amounts=["paid"])
     assert_same_rows(found, [row for row in expected if row["row_count"] >= 9])
+
+
+@pytest.mark.parametrize("windows_per_slice", [1_000, 4])
+def test_range_joins_equal_comparing_every_pair(spark, windows_per_slice):
+    generator, students, times = random.Random(9), [1] * 8 + [2, 3, None], [*range(30), *[12] * 9, None]
+    spans = [(n, generator.choice(students), *generator.choices(times, k=2)) for n in range(60)]
+    events = [(n, generator.choice(students), generator.choice(times)) for n in range(90)]
+    windows = small_table(spark, spans, "span int, student_id long, global_start_date int, end_date int")
+    facts = small_table(spark, events, "fact int, student_id long, time int")
+    known = [
+        (span, fact, start, time, end)
+        for span, student, start, end in spans
+        for fact, owner, time in events
+        if None not in (student, time, end) and student == owner and time <= end
+    ]
+
+    def listed(rows, column):
+        return sorted(map(tuple, rows.select("span", column).collect()))
+
+    with session_settings(spark, {SLICE_WINDOWS_SETTING: windows_per_slice}):
+        inside = [(span, fact) for span, fact, start, time, end in known if start is not None and start < time < end]
+        assert listed(interval_join(windows, facts, F.col("time")), "fact") == inside
+        assert listed(cutoff_join(windows, facts, F.col("time")), "fact") == [pair[:2] for pair in known]
+    last_times = dict(sorted((span, time) for span, _, _, time, _ in known))
+    assert listed(as_of(windows, facts, F.col("time"), "end_date", "last"), "last") == list(last_times.items())
+
+
+def test_a_table_of_exceptions_is_whole_however_many_there_are(spark):
+    assert unless_empty(spark.range(0)) is None
+    assert [unless_empty(spark.range(size), few=5).count() for size in (5, 6, 50)] == [5, 6, 50]
