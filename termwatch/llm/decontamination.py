@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,9 @@ from termwatch.operators.joins import attach
 from termwatch.operators.ordered import in_order
 from termwatch.session import materialize, materialize_parts, small_table
 
-_WINDOWS_AT_ONCE = 12_000
+# Fingerprints are made in steps that fit the processor's cache, and those of several steps are looked up together.
+_WINDOWS_AT_ONCE = 24_000
+_STEPS_PER_LOOKUP = 16
 _LEAKS = "array<struct<item_id long, start_byte long, stop_byte long, distance int, similarity double>>"
 _LEAK = pa.struct(
     {
@@ -82,6 +84,10 @@ class _Item:
     def similarity(self, window: Sequence[str]) -> float:
         """The share of the shingle weight found in ``window``; a repeated shingle has to be there as often."""
         length = self.size - len(self.weights) + 1
+        # Most candidates share no shingle, and every shingle of the window holds a whole run of half its length.
+        half = (length + 1) // 2
+        if not any(" ".join(run) in self.wording for run in batched(window, half) if len(run) == half):
+            return 0.0
         offered, is_found = Counter(_shingles(window, length)), []
         for shingle in _shingles(self.wording.split(" "), length):
             is_found.append(offered[shingle] > 0)
@@ -131,12 +137,18 @@ class _ItemIndex:
         if not sizes:
             return
         step = max(_WINDOWS_AT_ONCE, *sizes)
-        for offset in range(0, len(hashes), step):
-            votes = RunningVotes(hashes[offset : offset + step + max(sizes)], max(sizes))
-            for size in sizes:
-                windows = votes.fingerprints(size - 1)[:step]
+        for offsets in batched(range(0, len(hashes), step), _STEPS_PER_LOOKUP):
+            probes = defaultdict(list)
+            for offset in offsets:
+                votes = RunningVotes(hashes[offset : offset + step + max(sizes)], max(sizes))
+                for size in sizes:
+                    windows = votes.fingerprints(size - 1)[:step]
+                    places = self._indexes[size].possible(windows)
+                    probes[size].append((offset + places, windows[places]))
+            for size, parts in probes.items():
+                firsts, windows = map(np.concatenate, zip(*parts))
                 for place, number in sorted(set(self._indexes[size].within_radius(windows))):
-                    first, item = offset + place, self._items[size][number]
+                    first, item = int(firsts[place]), self._items[size][number]
                     yield first, first + size - 1, item, (item.fingerprint ^ int(windows[place])).bit_count()
 
     def _words(self, hashes: np.ndarray) -> Iterator[tuple[int, int, _Item, int]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 from functools import cache, reduce
 
@@ -33,21 +34,23 @@ class RunningVotes:
         for digit in self._digits:
             np.bitwise_xor.accumulate(flips, out=digit[1:])
             flips &= ~(digit[:-1] ^ hashes)
+        self._changed = self._digits[:-1] ^ self._digits[1:]
+        # The lowest digit only alternates, so what it carries depends on nothing but the parity of a window's size.
+        self._first_carries = ~(self._changed[0] ^ self._digits[0]), ~self._changed[0]
+        self._inverted = ~self._digits
 
     def fingerprints(self, size: int) -> np.ndarray:
         """For every run of ``size`` hashes, the bits that more than half of them have."""
         sign = size.bit_length()
         before, after = self._digits[:, :-size], self._digits[:, size:]
-        borrow = ~before[0] & after[0]
-        differs, change = np.empty_like(borrow), np.empty_like(borrow)
-        for first, second in zip(before[1:sign], after[1:sign]):
-            np.bitwise_xor(first, second, differs)
-            np.bitwise_xor(borrow, second, change)
-            change &= differs
-            borrow ^= change
-        borrow ^= before[sign]
-        borrow ^= after[sign]
-        return borrow
+        # The subtraction carries whether its borrow equals the next digit of ``after``, which saves a step per digit.
+        carried = self._first_carries[size % 2][size:]
+        for digit in range(1, sign):
+            step = before[digit] ^ after[digit]
+            step |= carried
+            step ^= self._changed[digit, size:]
+            carried = step
+        return carried ^ self._inverted[sign, :-size]
 
 
 @cache
@@ -90,12 +93,15 @@ class HammingIndex:
         self._bounds = offsets_of(sizes).astype(np.int32)
         self._hits_at_once = max(1, _CANDIDATES_AT_ONCE // int(sizes.max()))
 
+    def possible(self, probes: np.ndarray) -> np.ndarray:
+        """The places of the probes that are worth looking up."""
+        first, *others = self._block_distances(probes)
+        return (reduce(operator.iadd, others, first) <= self._radius).nonzero()[0]
+
     def within_radius(self, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         """The places of every probe and stored fingerprint within the radius, up to once for each block."""
-        blocks = probes.view(np.uint16)
-        nearest = [table.take(blocks[block::_BLOCKS], mode="wrap") for block, table in enumerate(self._nearest)]
-        possible = (reduce(np.add, nearest) <= self._radius).nonzero()[0]
-        is_filed = (distances.take(possible) <= self._radius // _BLOCKS for distances in nearest)
+        blocks, possible = probes.view(np.uint16), self.possible(probes)
+        is_filed = (distances <= self._radius // _BLOCKS for distances in self._block_distances(probes[possible]))
         all_hits = np.concatenate([possible[is_hit] * _BLOCKS + block for block, is_hit in enumerate(is_filed)])
         for first in range(0, len(all_hits), self._hits_at_once):
             hits = all_hits[first : first + self._hits_at_once]
@@ -108,3 +114,7 @@ class HammingIndex:
             stored = self._filed.take((stops - sizes.cumsum()).repeat(sizes) + np.arange(len(asking)))
             is_close = np.bitwise_count(probes.take(asking) ^ self._fingerprints.take(stored)) <= self._radius
             yield from zip(asking[is_close].tolist(), stored[is_close].tolist())
+
+    def _block_distances(self, probes: np.ndarray) -> list[np.ndarray]:
+        blocks = probes.view(np.uint16)
+        return [table.take(blocks[block::_BLOCKS], mode="wrap") for block, table in enumerate(self._nearest)]

@@ -2,9 +2,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from termwatch.llm import jobs
+from termwatch.llm import decontamination, jobs
 from termwatch.llm.decontamination import LeakSettings, with_leaks, without_leaks
 from termwatch.llm.pieces import pair_hashes, word_hashes
 from termwatch.llm.window_search import HammingIndex, RunningVotes
@@ -76,6 +77,14 @@ def test_copies_are_found_anywhere_and_clean_texts_are_left(spark, block_bytes):
     assert leaks[103][0]["similarity"] == pytest.approx(51 / 56)
 
 
+def test_no_window_is_lost_between_steps_or_lookups(monkeypatch):
+    monkeypatch.setattr(decontamination, "_WINDOWS_AT_ONCE", 20)
+    monkeypatch.setattr(decontamination, "_STEPS_PER_LOOKUP", 3)
+    index = decontamination._ItemIndex([{"item_id": 1, "words": ITEMS[1].split(), "weights": [1] * 10}], LeakSettings())
+    found = index.leaks(pa.array([f"{prose(0, before)} {ITEMS[1]}" for before in range(130)]))
+    assert [[leak["similarity"] for leak in leaks] for leaks in found.to_pylist()] == [[1]] * 130
+
+
 def test_edited_copies_with_distant_fingerprints_are_found(spark):
     def fingerprint(words):
         return RunningVotes(pair_hashes(word_hashes(words)), 59).fingerprints(59).item()
