@@ -15,7 +15,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -43,6 +43,8 @@ BLOCK_ROWS_SETTING = "spark.termwatch.blockRows"
 DEFAULT_BLOCK_ROWS = 8_192
 
 _BLOCKS_PER_FILE = 64
+# Spark reads a row group at once, and a row here is a whole block.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "8"}
 # The most tasks whose sums one task adds up.
 _FAN_IN = 32
 # Margins are saved again once they lack this many trees, which bounds what a pass is sent and has to apply.
@@ -66,56 +68,67 @@ class _Block(NamedTuple):
         return pa.record_batch([[self.number], *([values.tobytes()] for values in self[1:])], schema=_BLOCKS)
 
 
-def boost(vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid], settings: ModelSettings) -> list[Trees]:
-    """Fit each model of a group on all its labelled ``vectors``, with both classes counting equally."""
-    sizes = np.array([(train_set.stayers, train_set.dropouts) for train_set in group])
-    block_rows = int(vectors.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    block_counts = -(-sizes.sum(axis=1) // block_rows)
-    total, cores = int(block_counts.sum()), vectors.sparkSession.sparkContext.defaultParallelism
-    files = min(total, max(cores, math.ceil(total / _BLOCKS_PER_FILE), 2))
-    blocks, senders = _save_blocks(vectors, group, grids, block_counts, files), min(int(block_counts.max()), files)
-    input_counts = np.array([len(grid.slots) for grid in grids])
-
-    rounds, depth, width = settings.rounds, settings.depth, settings.trees_per_pass
-    slots, borders = (np.zeros((len(group), rounds, depth), kind) for kind in (np.int32, np.uint8))
-    leaves, covers = np.zeros((2, len(group), rounds, 2**depth), np.float32)
-
-    def describe(number: int, saved: int) -> Pass:
-        firsts = {level: (number - level) * width for level in range(depth + 1)}
+class _Progress:
+    """The trees of a group as far as they have grown, of which the blocks' margins hold the first ``saved``."""
+
+    def __init__(self, group: Sequence[TrainSet], grids: Sequence[Grid], settings: ModelSettings) -> None:
+        self.saved, self._grids, self._settings = 0, grids, settings
+        self._class_sizes = np.array([(train_set.stayers, train_set.dropouts) for train_set in group])
+        shape = len(group), settings.rounds
+        self._slots, self._borders = (np.zeros((*shape, settings.depth), kind) for kind in (np.int32, np.uint8))
+        self._leaves, self._covers = np.zeros((2, *shape, 2**settings.depth), np.float32)
+
+    def describe(self, number: int) -> Pass:
+        """What the tasks of one pass need to know."""
+        settings, saved, width = self._settings, self.saved, self._settings.trees_per_pass
+        firsts = [(number - level) * width for level in range(settings.depth + 1)]
         waves = {
-            level: slice(first - saved, min(first + width, rounds) - saved)
-            for level, first in firsts.items()
-            if 0 <= first < rounds
+            level: slice(first - saved, min(first + width, settings.rounds) - saved)
+            for level, first in enumerate(firsts)
+            if 0 <= first < settings.rounds
         }
-        begun, finished = slice(saved, firsts[0] + width), slice(saved, max(firsts[depth], 0))
-        trees = slots[:, begun], borders[:, begun], leaves[:, finished]
-        return Pass(settings, number, waves, sizes, input_counts, *trees)
-
-    saved = 0
-    for number in range(math.ceil(rounds / width) + depth):
-        step = describe(number, saved)
-        if (unsaved := step.leaves.shape[1]) >= _TREES_BETWEEN_SAVES:
-            blocks = materialize(blocks.mapInArrow(partial(_with_margins, step), blocks.schema))
-            saved += unsaved
-            step = describe(number, saved)
-        for model, level, values in _decisions(blocks, step, senders):
-            trees = slice(saved + step.waves[level].start, saved + step.waves[level].stop)
-            if level == depth:
-                leaves[model, trees], covers[model, trees] = values.reshape(2, -1, 2**depth)
-            else:
-                slots[model, trees, level], borders[model, trees, level] = values.reshape(2, -1)
-    return [
-        Trees(grid.slots[slots[model]], grid.borders[slots[model], borders[model]], leaves[model], covers[model])
-        for model, grid in enumerate(grids)
-    ]
+        begun, finished = slice(saved, firsts[0] + width), slice(saved, max(firsts[-1], 0))
+        trees = self._slots[:, begun], self._borders[:, begun], self._leaves[:, finished]
+        return Pass(settings, number, waves, self._class_sizes, [len(grid.slots) for grid in self._grids], *trees)
+
+    def record(self, step: Pass, model: int, level: int, decision: np.ndarray) -> None:
+        """Give one wave of a model its next level, or its leaves."""
+        trees = model, slice(self.saved + step.waves[level].start, self.saved + step.waves[level].stop)
+        if level == self._settings.depth:
+            self._leaves[trees], self._covers[trees] = decision.reshape(2, -1, 2**level)
+        else:
+            self._slots[*trees, level], self._borders[*trees, level] = decision.reshape(2, -1)
+
+    def models(self) -> list[Trees]:
+        """The trees in terms of whole vectors and their values, no longer of a model's own inputs and bins."""
+        parts = zip(self._grids, self._slots, self._borders, self._leaves, self._covers)
+        return [Trees(grid.slots[slots], grid.borders[slots, bins], *rest) for grid, slots, bins, *rest in parts]
+
+
+def boost(vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid], settings: ModelSettings) -> list[Trees]:
+    """Fit each model of a group on all its labelled ``vectors``, with both classes counting equally."""
+    spark = vectors.sparkSession
+    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    counts = [math.ceil(train_set.labelled_rows / block_rows) for train_set in group]
+    files = min(sum(counts), max(spark.sparkContext.defaultParallelism, math.ceil(sum(counts) / _BLOCKS_PER_FILE), 2))
+    blocks, progress = _save_blocks(vectors, group, grids, counts, files), _Progress(group, grids, settings)
+
+    for number in range(math.ceil(settings.rounds / settings.trees_per_pass) + settings.depth):
+        step = progress.describe(number)
+        for decision in _decisions(blocks, step, min(max(counts), files)):
+            progress.record(step, *decision)
+        if step.finished_trees >= _TREES_BETWEEN_SAVES:
+            blocks = materialize(blocks.mapInArrow(partial(_with_margins, step), blocks.schema), _SMALL_ROW_GROUPS)
+            progress.saved += step.finished_trees
+    return progress.models()
 
 
 def _save_blocks(
-    vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid], counts: np.ndarray, files: int
+    vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid], counts: Sequence[int], files: int
 ) -> DataFrame:
     """Deal each model's rows into its count of blocks, and keep one byte per row and input."""
     spark, plain_grids = vectors.sparkSession, list(map(tuple, grids))
-    layout = zip((each.name for each in group), range(len(group)), (counts.cumsum() - counts).tolist(), counts.tolist())
+    layout = zip((each.name for each in group), range(len(group)), accumulate(counts, initial=0), counts)
     numbers = small_table(spark, layout, f"{MODEL} string, number int, first_block long, blocks long")
     block = F.col("first_block") + F.pmod(F.xxhash64("target_id"), F.col("blocks"))
     label = F.col("label").cast("byte")
@@ -128,7 +141,7 @@ def _save_blocks(
         return pa.table(_Block(number, bins, own["label"].to_numpy(), np.zeros(len(own))).packed())
 
     dealt = rows.repartitionByRange(files, "block").groupBy("block")
-    return materialize(dealt.applyInArrow(to_block, from_arrow_schema(_BLOCKS)))
+    return materialize(dealt.applyInArrow(to_block, from_arrow_schema(_BLOCKS)), _SMALL_ROW_GROUPS)
 
 
 def _decisions(blocks: DataFrame, step: Pass, senders: int) -> Iterator[tuple[int, int, np.ndarray]]:

@@ -40,14 +40,18 @@ class Pass:
     number: int
     waves: dict[int, slice]
     class_sizes: np.ndarray
-    input_counts: np.ndarray
+    input_counts: list[int]
     slots: np.ndarray
     borders: np.ndarray
     leaves: np.ndarray
 
+    @property
+    def finished_trees(self) -> int:
+        return self.leaves.shape[1]
+
     def margins(self, model: int, bins: np.ndarray, saved: np.ndarray) -> np.ndarray:
         """The log odds that all finished trees give to a block's rows."""
-        finished = self.leaves.shape[1]
+        finished = self.finished_trees
         nodes = nodes_reached(self.slots[model, :finished], self.borders[model, :finished], bins)
         return saved + at_nodes(self.leaves[model], nodes).sum(axis=0, dtype=float)
 
