@@ -11,23 +11,25 @@ traits AS (
         FROM labelled
         UNION
         SELECT target_id, is_dropout, name || '=' || unnest(list) || ' ' || unnest(list[2:]) FROM words)
-    WHERE trait IS NOT NULL),
+    WHERE trait IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY trait) >= greatest(20, (SELECT count(*) FROM labelled) // 100)),
+baskets AS (SELECT is_dropout, list(trait ORDER BY trait) AS t FROM traits GROUP BY target_id, is_dropout),
+singles AS (SELECT *, unnest(generate_series(1, len(t))) AS i FROM baskets),
+pairs AS (SELECT *, unnest(generate_series(i + 1, len(t))) AS j FROM singles),
 held AS (
-    SELECT [trait] AS pattern, is_dropout FROM traits
+    SELECT [t[i]] AS pattern, is_dropout FROM singles
     UNION ALL
-    SELECT [a.trait, b.trait], a.is_dropout FROM traits a JOIN traits b USING (target_id) WHERE a.trait < b.trait
+    SELECT [t[i], t[j]], is_dropout FROM pairs
     UNION ALL
-    SELECT [a.trait, b.trait, c.trait], a.is_dropout
-    FROM traits a JOIN traits b USING (target_id) JOIN traits c USING (target_id)
-    WHERE a.trait < b.trait AND b.trait < c.trait),
+    SELECT [t[i], t[j], unnest(t[j + 1:])], is_dropout FROM pairs),
 patterns AS (
     SELECT pattern, count(*) AS row_count, sum(is_dropout)::BIGINT AS dropouts, avg(is_dropout) AS dropout_rate
     FROM held
     GROUP BY pattern
     HAVING count(*) >= 20 AND 100 * count(*) >= (SELECT count(*) FROM labelled))
 SELECT pattern[1] AS trait_1, pattern[2] AS trait_2, pattern[3] AS trait_3, row_count, dropouts, dropout_rate,
-    coalesce(
-        (SELECT max(part.dropout_rate) FROM patterns part
-            WHERE len(part.pattern) = len(whole.pattern) - 1 AND list_has_all(whole.pattern, part.pattern)),
-        (SELECT avg(is_dropout) FROM labelled)) AS best_part_rate
-FROM patterns whole
+    coalesce(max(part_rate), (SELECT avg(is_dropout) FROM labelled)) AS best_part_rate
+FROM (SELECT *, unnest(pattern) AS left_out FROM patterns)
+LEFT JOIN (SELECT pattern AS part, dropout_rate AS part_rate FROM patterns)
+    ON part = list_filter(pattern, lambda trait: trait <> left_out)
+GROUP BY pattern, row_count, dropouts, dropout_rate
