@@ -37,8 +37,8 @@ from termwatch.operators.ordered import in_order
 from termwatch.session import materialize, materialize_parts, small_table
 
 # Fingerprints are made in steps that fit the processor's cache, and those of several steps are looked up together.
-_WINDOWS_AT_ONCE = 24_000
-_STEPS_PER_LOOKUP = 16
+_WINDOWS_AT_ONCE = 48_000
+_STEPS_PER_LOOKUP = 8
 _LEAKS = "array<struct<item_id long, start_byte long, stop_byte long, distance int, similarity double>>"
 _LEAK = pa.struct(
     {

@@ -37,7 +37,7 @@ class RunningVotes:
         self._changed = self._digits[:-1] ^ self._digits[1:]
         # The lowest digit only alternates, so what it carries depends on nothing but the parity of a window's size.
         self._first_carries = ~(self._changed[0] ^ self._digits[0]), ~self._changed[0]
-        self._inverted = ~self._digits
+        self._spare = np.empty_like(self._digits[0])
 
     def fingerprints(self, size: int) -> np.ndarray:
         """For every run of ``size`` hashes, the bits that more than half of them have."""
@@ -45,12 +45,11 @@ class RunningVotes:
         before, after = self._digits[:, :-size], self._digits[:, size:]
         # The subtraction carries whether its borrow equals the next digit of ``after``, which saves a step per digit.
         carried = self._first_carries[size % 2][size:]
+        result, differs = np.empty_like(carried), self._spare[size:]
         for digit in range(1, sign):
-            step = before[digit] ^ after[digit]
-            step |= carried
-            step ^= self._changed[digit, size:]
-            carried = step
-        return carried ^ self._inverted[sign, :-size]
+            carried = np.bitwise_or(carried, np.bitwise_xor(before[digit], after[digit], differs), result)
+            carried ^= self._changed[digit, size:]
+        return np.invert(np.bitwise_xor(carried, before[sign], result), result)
 
 
 @cache
