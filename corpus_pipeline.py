@@ -21,6 +21,9 @@ from termwatch.llm.quality_rules import without_low_quality
 from termwatch.llm.toxicity import fit_lexicon, without_toxic
 from termwatch.session import scratch_folder, scratch_scope
 
+# A task reads whole row groups, and texts cost far more to judge than to read. Small groups spread the next stage.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn a lexicon from the labelled documents, and drop those that it scores as toxic."""
@@ -62,6 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         path = scratch_folder(spark)
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
+            stage(spark, docs, sf_dir).write.options(**_SMALL_ROW_GROUPS).parquet(path)
         docs = spark.read.parquet(path)
     return docs
