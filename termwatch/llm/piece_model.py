@@ -7,10 +7,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 # The kinds of piece, and the code of the BPE model type, as the public format numbers them.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 _BPE = 2
 # Its field numbers: of the model, of a piece, of the trainer's settings and of the normalizer's.
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _BLANK_AS_SUFFIX, _UNKNOWN_TEXT, _BEGIN_PIECE, _END_PIECE = 3, 24, 44, 46, 47
 _RULES, _ADDS_BLANK, _TRIMS, _ESCAPES = 2, 3, 4, 5
@@ -21,40 +21,50 @@ BLANK_SIGN = "▁"
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces in the order of their ids, with plain blanks in place of ``BLANK_SIGN``."""
+    """The pieces in the order of their ids, with plain blanks in place of ``BLANK_SIGN``.
+
+    A model that ``trims_blanks`` keeps one blank of each row and none at a text's ends. One that ``has_rules``
+    rewrites characters first, as NFKC does.
+    """
 
     pieces: list[str]
     scores: list[float]
     kinds: list[int]
     starts_with_blank: bool
+    trims_blanks: bool
+    has_rules: bool
     begin_piece: str
     end_piece: str
     unknown_text: str
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
-        """Read a lossless BPE model: one with byte fallback that neither rewrites characters nor trims blanks."""
+        """Read a BPE model whose words can be encoded one by one. Any other is refused with the reason."""
         parts = list(_fields(content))
         entries = [dict(_fields(value)) for number, value in parts if number == _PIECES]
-        trainer, normalizer = (dict(_fields(dict(parts).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
+        trainer, normalizer, denormalizer = (
+            dict(_fields(dict(parts).get(number, b""))) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+        )
         model = cls(
             pieces=[entry[_TEXT].decode().replace(BLANK_SIGN, " ") for entry in entries],
             scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
             kinds=[entry.get(_KIND, NORMAL) for entry in entries],
             starts_with_blank=bool(normalizer.get(_ADDS_BLANK, True)),
+            trims_blanks=bool(normalizer.get(_TRIMS, True)),
+            has_rules=bool(normalizer.get(_RULES)),
             begin_piece=trainer.get(_BEGIN_PIECE, b"<s>").decode(),
             end_piece=trainer.get(_END_PIECE, b"</s>").decode(),
             unknown_text=trainer.get(_UNKNOWN_TEXT, " ⁇ ".encode()).decode(),
         )
-        ids = model.ids_of(NORMAL)
-        is_rewritten = normalizer.get(_RULES) or normalizer.get(_TRIMS, True) or not normalizer.get(_ESCAPES, True)
+        ids, fixed = model.ids_of(NORMAL), model.ids_of(USER_DEFINED)
         needs = {
             "be of type BPE": trainer.get(_MODEL_TYPE) == _BPE,
-            "have byte fallback": len(model.ids_of(BYTE)) == 256,
-            "leave the text as it is": not is_rewritten,
+            "have a piece for every byte or for none": len(model.ids_of(BYTE)) in (0, 256),
+            "write blanks as their sign": normalizer.get(_ESCAPES, True),
+            "leave decoded text as it is": not denormalizer.get(_RULES),
             "put blanks before words": not trainer.get(_BLANK_AS_SUFFIX),
-            "keep its pieces within words": not any(" " in piece.lstrip(" ") for piece in ids),
-            "have no user-defined or unused pieces": set(model.kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE},
+            "keep its pieces within words": not any(" " in piece.lstrip(" ") for piece in ids | fixed),
+            "have no unused pieces": UNUSED not in model.kinds,
             "have the blank and each character of its pieces as a piece": set(" ".join(["", *ids])) <= ids.keys(),
         }
         if unmet := [need for need, is_met in needs.items() if not is_met]:

@@ -2,10 +2,15 @@
 
 Documents are never shuffled. Each bounded batch of texts is cut into words, the characters of its distinct words
 become one flat array of symbols, and ``MergeRounds`` merges them all together.
+
+A character that is no piece falls back to its bytes if the model has pieces for them, and otherwise a row of such
+characters gives one unknown id. User-defined pieces are taken whole and merge with nothing. A model's normalisation
+rules, if it has any, are applied by the library that compiled them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,10 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from termwatch.llm.merge_rounds import ABSORBED, MergeRounds
-from termwatch.llm.piece_model import BLANK_SIGN, BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
-from termwatch.llm.pieces import blank_led_words, code_points, offsets_of
+from termwatch.llm.piece_model import BLANK_SIGN, BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
+from termwatch.llm.pieces import blank_led_words, code_points, offsets_of, strings
 from termwatch.llm.vocabularies import BYTE_FALLBACK_MODEL, vocabulary_path
 from termwatch.llm.workers import PerWorker, bounded_slices, from_texts, prepare_workers
 
@@ -36,21 +42,28 @@ class PieceCodec:
         self._symbols = np.arange(self._size, self._size + _CODE_POINTS, dtype=np.int32)
         characters = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
         self._symbols[list(characters)] = list(characters.values())
-        self._byte_ids = np.array([number for _, number in sorted(model.ids_of(BYTE).items())])
+        self._byte_ids = np.array([number for _, number in sorted(model.ids_of(BYTE).items())], np.int32)
+        self._fixed_ids = model.ids_of(USER_DEFINED)
+        self._fixed = re.compile("|".join(map(re.escape, sorted(self._fixed_ids, key=len, reverse=True))))
         self._blank_step = self._longest_blank_if_greedy(ids)
+        is_rewritten = model.has_rules or model.trims_blanks
+        self._normalize = SentencePieceProcessor(model_proto=content).normalize if is_rewritten else None
 
         self._is_shown = np.array(model.kinds) != CONTROL
+        self._is_shown[ids[" "]] = not model.trims_blanks
         self._bytes = np.zeros(self._size, np.uint8)
-        self._bytes[self._byte_ids] = range(256)
+        self._bytes[self._byte_ids] = range(len(self._byte_ids))
         inner, leading = ([self._surface(number, leads) for number in range(self._size)] for leads in (False, True))
         self._surfaces = pa.array([*inner, *leading, "�".encode()], pa.binary())
 
     def encode(self, texts: pa.Array, add_begin: bool = False, add_end: bool = False) -> pa.ListArray:
         """The ids of each text."""
-        texts = pc.replace_substring(texts.cast(pa.string()), BLANK_SIGN, " ")
-        if self._model.starts_with_blank:
+        texts = texts.cast(pa.string())
+        if self._normalize:
+            texts = pa.array(map(self._normalize, strings(texts)), pa.string())
+        elif self._model.starts_with_blank:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        words = blank_led_words(texts)
+        words = blank_led_words(pc.replace_substring(texts, BLANK_SIGN, " "))
         lists = words.chained(self._encode_words(words.distinct))
         ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
         if add_begin:
@@ -69,8 +82,9 @@ class PieceCodec:
         is_whole = (np.diff(offsets_of(ids != given)[bounds]) == 0) & lists.is_valid().to_numpy(zero_copy_only=False)
 
         surfaces, shown = ids.astype(np.int64), np.append(np.flatnonzero(self._is_shown[ids]), len(ids))
-        leading = shown[shown.searchsorted(bounds[:-1])]
-        surfaces[leading[leading < bounds[1:]]] += self._size
+        # Ids lead their text up to the first that shows, and those have surfaces of their own.
+        leading = np.minimum(shown[shown.searchsorted(bounds[:-1])] + 1, bounds[1:]) - bounds[:-1]
+        surfaces[(bounds - offsets_of(leading))[:-1].repeat(leading) + np.arange(leading.sum())] += self._size
         surfaces[self._stray_bytes(ids, bounds)] = len(self._surfaces) - 1
         texts = pc.binary_join(pa.ListArray.from_arrays(bounds, self._surfaces.take(surfaces)), b"")
         return pc.if_else(is_whole, texts.cast(pa.string()), None)
@@ -81,15 +95,32 @@ class PieceCodec:
         if self._blank_step:
             within = np.arange(len(points)) - starts.repeat(np.diff(bounds))
             starts = np.flatnonzero((within == 0) | ((points == ord(" ")) & (within % self._blank_step == 0)))
-        pieces = self._rounds.merge(self._symbols[points], starts)
+        symbols, is_inside_fixed = self._symbols[points], np.zeros(len(points), bool)
+        for start, stop, number in self._fixed_pieces(words, bounds):
+            symbols[start:stop], is_inside_fixed[start + 1 : stop] = number, True
+        pieces = self._rounds.merge(symbols, starts)
+        pieces[is_inside_fixed] = ABSORBED
 
         is_foreign, sizes = pieces >= self._size, (pieces != ABSORBED).astype(np.int64)
-        sizes[is_foreign] += _WIDER_FROM.searchsorted(points[is_foreign], "right")
+        if len(self._byte_ids):
+            sizes[is_foreign] += _WIDER_FROM.searchsorted(points[is_foreign], "right")
+            as_bytes = points[is_foreign].tobytes().decode("utf-32-le").encode()
+            fallback = self._byte_ids[np.frombuffer(as_bytes, np.uint8)]
+        else:
+            sizes[np.setdiff1d(np.flatnonzero(is_foreign & np.roll(is_foreign, 1)), bounds)] = 0
+            fallback = self._model.kinds.index(UNKNOWN)
         ids = pieces.repeat(sizes).astype(np.int32)
-        as_bytes = points[is_foreign].tobytes().decode("utf-32-le").encode()
-        ids[ids >= self._size] = self._byte_ids[np.frombuffer(as_bytes, np.uint8)]
+        ids[ids >= self._size] = fallback
         return pa.ListArray.from_arrays(offsets_of(sizes)[bounds], ids)
 
+    def _fixed_pieces(self, words: pa.Array, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The start, stop and id of each user-defined piece: from the left, and the longest at each place."""
+        if not self._fixed_ids:
+            return
+        for word, first in zip(strings(words), bounds.tolist()):
+            for found in self._fixed.finditer(word):
+                yield first + found.start(), first + found.end(), self._fixed_ids[found.group()]
+
     def _longest_blank_if_greedy(self, ids: dict[str, int]) -> int | None:
         """The length at whose multiples a row of blanks can be cut, if there is one.
 
@@ -97,7 +128,8 @@ class PieceCodec:
         """
         blanks = {len(piece): number for piece, number in ids.items() if len(piece) > 1 and not piece.strip(" ")}
         has_indented_words = any(piece.startswith("  ") and piece.strip(" ") for piece in ids)
-        if has_indented_words or len({self._model.scores[number] for number in blanks.values()}) != 1:
+        scores = {self._model.scores[number] for number in blanks.values()}
+        if has_indented_words or len(scores) != 1 or " " in "".join(self._fixed_ids):
             return None
         longest = max(blanks)
         return longest if self._rounds.merge(np.full(longest, ids[" "]), np.array([0]))[0] == blanks[longest] else None
@@ -106,8 +138,9 @@ class PieceCodec:
         model, kind = self._model, self._model.kinds[number]
         if kind == BYTE:
             return self._bytes[number].tobytes()
-        piece = model.pieces[number].removeprefix(" " if leads_text and model.starts_with_blank else "")
-        return {NORMAL: piece, UNKNOWN: model.unknown_text, CONTROL: ""}[kind].encode()
+        loses_blank = leads_text and (model.starts_with_blank or model.trims_blanks)
+        piece = model.pieces[number].removeprefix(" " if loses_blank else "")
+        return {UNKNOWN: model.unknown_text, CONTROL: ""}.get(kind, piece).encode()
 
     def _stray_bytes(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Whether each id is a byte that makes no character with the bytes beside it."""
@@ -159,7 +192,8 @@ def with_piece_round_trip(
 ) -> DataFrame:
     """Add a struct of each text's ``ids`` and the text ``decoded`` from them, in one visit to the Python worker.
 
-    That is the text itself, except that a null is empty and the model's sign for a blank, U+2581, is a blank.
+    With byte fallback and no normalisation that is the text itself, except that a null is empty and the model's
+    sign for a blank, U+2581, is a blank.
     """
     codec = _codec(docs, model_file)
 

@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from termwatch.llm import jobs, merge_rounds
-from termwatch.llm.piece_model import BLANK_SIGN, BYTE, CONTROL, NORMAL, UNKNOWN
+from termwatch.llm.piece_model import BLANK_SIGN, BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED
 from termwatch.llm.sentence_pieces import PieceCodec, with_decoded_text, with_piece_ids, with_piece_round_trip
 from termwatch.llm.vocabularies import BYTE_FALLBACK_MODEL, TOKEN_IDS, vocabulary_path
 from termwatch.session import small_table
@@ -38,19 +38,24 @@ def library():
     return SentencePieceProcessor(model_file=str(vocabulary_path(BYTE_FALLBACK_MODEL)))
 
 
-def model_file(scores, starts_with_blank=True, model_type=2):
-    """A model that is made up for the test from pieces and their scores."""
+def field(number, content):
+    """A length-prefixed field of a Protocol Buffers message."""
+    *low, high = [len(content) >> shift & 0x7F for shift in range(0, len(content).bit_length() or 1, 7)]
+    return bytes([number << 3 | 2, *(digit | 0x80 for digit in low), high]) + content
+
 
-    def field(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
+def model_file(scores, starts_with_blank=True, model_type=2, has_bytes=True, trims=False, rules=None, user_pieces=()):
+    """A model that is made up for the test from pieces and their scores."""
 
     def entry(piece, score, kind):
         return field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
-    fixed = [("<unk>", UNKNOWN), ("<s>", CONTROL), ("</s>", CONTROL), *((f"<0x{n:02X}>", BYTE) for n in range(256))]
+    fixed = [("<unk>", UNKNOWN), ("<s>", CONTROL), ("</s>", CONTROL), *((piece, USER_DEFINED) for piece in user_pieces)]
+    fixed += [(f"<0x{n:02X}>", BYTE) for n in range(256) if has_bytes]
     pieces = [entry(piece, 0, kind) for piece, kind in fixed] + [entry(*each, NORMAL) for each in scores.items()]
-    trainer, normalizer = bytes([0x18, model_type, 0x98, 0x02, 1]), bytes([0x18, starts_with_blank, 0x20, 0])
-    return b"".join(pieces) + field(2, trainer) + field(3, normalizer)
+    trainer, normalizer = bytes([0x18, model_type, 0x98, 2, has_bytes]), bytes([0x18, starts_with_blank, 0x20, trims])
+    compiled = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec() if rules else b""
+    return b"".join(pieces) + field(2, trainer) + field(3, compiled + normalizer)
 
 
 @settings(deadline=None, max_examples=200)
@@ -92,6 +97,24 @@ def test_tied_scores_and_merges_that_uncover_better_ones(seed):
     assert own.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("rules", [None, "nmt_nfkc_cf"])
+@pytest.mark.parametrize("user_pieces", [(), ("<A>", "<A>b", "bab", "\n", "é"), (3 * BLANK_SIGN, f"{BLANK_SIGN}ﬁ")])
+@pytest.mark.parametrize(("starts_with_blank", "has_bytes", "trims"), list(product((False, True), repeat=3)))
+def test_normalisation_unknown_ids_and_user_defined_pieces(starts_with_blank, has_bytes, trims, user_pieces, rules):
+    generator = random.Random(5)
+    pieces = [piece.replace(" ", BLANK_SIGN) for piece in (*"abfi ", "ab", "ba", "aba", "fi", " a", " ab", " fi")]
+    scores = {piece: -generator.randrange(5) for piece in pieces} | {2 * BLANK_SIGN: -9}
+    content = model_file(scores, starts_with_blank, 2, has_bytes, trims, rules, user_pieces)
+    own, theirs = PieceCodec(content), SentencePieceProcessor(model_proto=content)
+    parts = [*"aabbAＢﬁé世\t\n\x01\u00a0", "e\u0301", "<A>", "<unk>", " ", " ", "    ", BLANK_SIGN]
+    texts = ["".join(generator.choices(parts, k=n % 30)) for n in range(600)]
+    lists = own.encode(pa.array(texts), add_end=True).to_pylist()
+    assert lists == [theirs.encode(text, add_eos=True) for text in texts]
+    numbers = [*range(8), *range(len(theirs) - len(scores), len(theirs)), *[theirs[BLANK_SIGN]] * 8]
+    lists += [generator.choices(numbers, k=n % 6) for n in range(600)]
+    assert own.decode(pa.array(lists, TOKEN_IDS)).to_pylist() == [theirs.decode(ids) or "" for ids in lists]
+
+
 @pytest.mark.parametrize("unit", [" ", "a", "ab", "=", "世", prose(1, 50).replace(" ", "")])
 def test_a_very_long_word_takes_few_rounds(monkeypatch, unit):
     rounds, choose, text = [], merge_rounds._without_overlaps, "x" + unit * (200_000 // len(unit))
@@ -105,6 +128,13 @@ def test_a_model_of_another_type_is_refused():
         PieceCodec(model_file({BLANK_SIGN: 0}, model_type=1))
 
 
+def test_a_model_that_needs_whole_texts_is_refused():
+    with pytest.raises(ValueError, match="within words"):
+        PieceCodec(model_file({BLANK_SIGN: 0}, user_pieces=[f"a{BLANK_SIGN}b"]))
+    with pytest.raises(ValueError, match="decoded text"):
+        PieceCodec(model_file({BLANK_SIGN: 0}) + field(5, field(2, b"rules")))
+
+
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (20, f"<s>a{BLANK_SIGN}b</s> <0x41>")]))
     there_and_back = with_piece_round_trip(docs, add_end=True)
