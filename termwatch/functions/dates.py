@@ -138,10 +138,15 @@ def since_1900(moment: Column) -> Column:
     return moment - F.expr(_START_OF_1900)
 
 
+def after_1900(elapsed: Column) -> Column:
+    """The timestamp that ``since_1900`` turns into the interval ``elapsed``."""
+    return F.expr(_START_OF_1900) + elapsed
+
+
 def slot_start(moment: Column, length: timedelta) -> Column:
     """The start of the slot that holds ``moment``, when time since 1900 is cut into equal slots."""
     slots = F.floor(since_1900(moment).cast("long") / length.total_seconds())
-    return F.expr(_START_OF_1900) + slots * F.lit(length)
+    return after_1900(slots * F.lit(length))
 
 
 def next_month_start(moment: Column) -> Column:

@@ -1,20 +1,94 @@
-"""Merging spans of time that lie close together."""
+"""Keeping each key's *spells* over a stream: runs of events that lie at most ``max_gap`` apart.
+
+Spark's session windows close on a watermark and then drop late events. Here an event counts however late it comes,
+so a spell may still grow or join its neighbour. A key's spells are its value in Spark's state store, and a batch
+touches only the keys that it holds. Times are whole numbers in any unit.
+
+A *span* is a stretch of one spell: its ``key``, its ``first`` and ``last`` time, its number of ``events``, and the
+bitwise or of their ``flags``. Spells are more than ``max_gap`` apart, so the calendar bounds a key's state.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SPAN = ["first", "last", "events", "flags"]
+_CHANGES = "key string, first long, last long, events long, flags long, next_first long, is_current boolean"
+_SLOT_MEASURES = [("first", "min"), ("last", "max"), ("events", "sum")]
+# A task adds up what it holds on reaching this many rows, and passes them on if over half are left.
+_HELD_ROWS = 400_000
 
 
-def merge_spells(spans: DataFrame, key: str, start: str, end: str, max_gap: Column, *measures: Column) -> DataFrame:
-    """Merge each key's spans that overlap or lie at most ``max_gap`` apart, aggregating ``measures``.
+def local_spans(events: DataFrame, key: Column, time: Column, flags: Column, max_gap: int) -> DataFrame:
+    """Reduce each task's events to spans within fixed slots of time, so that a busy key sends few rows on.
 
-    Merged spells are spans again, so new ones can be folded into stored ones. Callers first reduce
-    raw events to one span per fixed slot of time, which bounds a key's rows by the calendar.
+    Events without a time are left out; a null key is a key. A stream cannot aggregate before a stateful
+    operator, so this stands in for the first half of an aggregation.
     """
-    by_start = Window.partitionBy(key).orderBy(start, end)
-    reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("_opens", F.col(start) - reach > max_gap)
-    numbered = marked.withColumn("_spell", F.count_if("_opens").over(by_start))
-    spells = numbered.groupBy(key, "_spell").agg(F.min(start).alias(start), F.max(end).alias(end), *measures)
-    return spells.drop("_spell")
+    slot = time - F.pmod(time, F.lit(max_gap + 1))
+    numbers = {"slot": slot, "flags": flags, "first": time, "last": time, "events": F.lit(1)}
+    spans = events.where(time.isNotNull()).select(
+        key.cast("string").alias("key"), *(value.cast("long").alias(name) for name, value in numbers.items())
+    )
+    return spans.mapInArrow(_add_up_slots, spans.schema.toNullable()).drop("slot")
+
+
+def spell_changes(spans: DataFrame, max_gap: int) -> DataFrame:
+    """How each batch of a stream of spans changes the spells.
+
+    A changed spell is listed as it was, with ``is_current`` false, and as it now is. ``next_first`` is the start of
+    the key's next spell, or null; a spell also changes when that does.
+    """
+    schema = StructType.fromDDL(_CHANGES)
+
+    def update(key: tuple[str | None], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = after = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(_SPAN))
+        for some in arrived:
+            after = _merged(np.vstack([after, np.column_stack([some[name] for name in _SPAN])]), max_gap)
+        state.update((after.tobytes(),))
+        old, new = _with_next_starts(before), _with_next_starts(after)
+        yield pd.DataFrame([(*key, *spell, spell in new) for spell in old ^ new], columns=schema.names, dtype=object)
+
+    keys = spans.groupBy("key")
+    return keys.applyInPandasWithState(update, schema, "spells binary", "append", GroupStateTimeout.NoTimeout)
+
+
+def _add_up_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(pa.table(batch))
+        if sum(map(len, held)) >= _HELD_ROWS:
+            held = [_by_slot(held)]
+            if 2 * len(held[0]) > _HELD_ROWS:
+                yield from held.pop().to_batches()
+    if held:
+        yield from _by_slot(held).to_batches()
+
+
+def _by_slot(parts: list[pa.Table]) -> pa.Table:
+    slots = pa.concat_tables(parts).group_by(["key", "slot", "flags"], use_threads=False).aggregate(_SLOT_MEASURES)
+    return slots.rename_columns({f"{name}_{how}": name for name, how in _SLOT_MEASURES}).cast(parts[0].schema)
+
+
+def _merged(spans: np.ndarray, max_gap: int) -> np.ndarray:
+    """The spells, in order, that one key's spans make up."""
+    first, last, events, flags = spans[spans[:, 0].argsort()].T
+    opens = np.flatnonzero(np.append(True, first[1:] - np.maximum.accumulate(last)[:-1] > max_gap))
+    measures = (np.minimum, first), (np.maximum, last), (np.add, events), (np.bitwise_or, flags)
+    return np.column_stack([combine.reduceat(values, opens) for combine, values in measures])
+
+
+def _with_next_starts(spells: np.ndarray) -> set[tuple[int | None, ...]]:
+    return {(*spell, start) for spell, start in zip(spells.tolist(), [*spells[1:, 0].tolist(), None])}

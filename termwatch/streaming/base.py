@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from termwatch.operators.joins import attach
-from termwatch.session import materialize, scratch_scope
+from termwatch.session import scratch_scope
 from termwatch.sources import filesystem
 from termwatch.sources.schemas import declared_schema
 from termwatch.sources.stored import StoredTable
@@ -117,13 +117,9 @@ class AggregateJob(StreamJob):
         return self.table("current", self.key).read()
 
 
-def store_difference(
-    table: StoredTable, before: DataFrame | None, after: DataFrame, batch_id: int, note: object = None
+def store_changes(
+    table: StoredTable, current: DataFrame, former: DataFrame, batch_id: int, note: object = None
 ) -> None:
-    """Replace the stored rows ``before`` by the rows ``after``, writing only what differs."""
-    if before is None:
-        table.upsert(after, batch_id, note=note)
-        return
-    after = materialize(after)
-    changed = attach(after, before, after.columns, "left_anti")
-    table.upsert(changed, batch_id, removed=attach(before, after.select(*table.key), table.key, "left_anti"), note=note)
+    """Upsert the ``current`` rows, and remove the ``former`` ones whose key none of them has."""
+    gone = attach(former, current.select(*table.key), table.key, "left_anti")
+    table.upsert(current, batch_id, removed=gone, note=note)

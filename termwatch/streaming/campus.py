@@ -5,18 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.features.movement import active_days
 from termwatch.functions.buildings import type_code, type_name
-from termwatch.functions.dates import slot_start
-from termwatch.operators.spells import merge_spells
+from termwatch.functions.dates import after_1900, since_1900, slot_start
+from termwatch.operators.joins import stack
+from termwatch.operators.spells import local_spans, spell_changes
 from termwatch.session import materialize
 from termwatch.sources.stored import StoredTable
-from termwatch.streaming.base import AggregateJob, StreamJob, store_difference
+from termwatch.streaming.base import AggregateJob, StreamJob, store_changes
 from termwatch.vocabulary import DENIED, ENTRY, EXIT
 
+_SECOND = timedelta(seconds=1)
+
 
 class BuildingTraffic(AggregateJob):
     """Entries, exits and refusals per building type and hour of event time. The state is six rows an hour."""
@@ -41,83 +43,88 @@ class BuildingTraffic(AggregateJob):
 class CampusSessions(StreamJob):
     """Each pass's spells on campus: runs of swipes at most ``max_gap`` apart.
 
-    A batch is reduced to one span per pass and slot of ``max_gap`` before any shuffle, so a very
-    busy pass costs no more than the calendar has slots. The spans are merged with the stored
-    sessions of their passes; sessions that a late swipe bridges are removed.
+    The spells are kept in Spark's state store. A batch writes only the sessions that it changes, and
+    removes those that a late swipe has bridged.
     """
 
     max_gap: timedelta = timedelta(hours=4)
 
     @property
     def sessions(self) -> StoredTable:
-        return self.table("sessions", ["guid", "first_at"], bucket_by="guid")
+        return self.table("sessions", ["guid", "first_at"])
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        slot = slot_start(F.col("swiped_at"), self.max_gap).alias("slot")
+    def transform(self, stream: DataFrame) -> DataFrame:
+        second, max_gap = since_1900(F.col("swiped_at")).cast("long"), self.max_gap // _SECOND
         type_bit = F.call_function("shiftleft", F.lit(1), type_code(F.col("building")))
-        slots = batch.dropna(subset=["guid", "swiped_at"]).groupBy("guid", slot)
-        spans = slots.agg(
-            F.min("swiped_at").alias("first_at"),
-            F.max("swiped_at").alias("last_at"),
-            F.count("*").alias("swipe_count"),
-            F.bit_or(type_bit).alias("type_bits"),
-        ).drop("slot")
-        before = None
-        if self.sessions.exists():
-            before = materialize(self.sessions.read_for(batch))
-            spans = before.unionByName(spans)
-        measures = F.sum("swipe_count").alias("swipe_count"), F.bit_or("type_bits").alias("type_bits")
-        after = merge_spells(spans, "guid", "first_at", "last_at", F.lit(self.max_gap), *measures)
-        store_difference(self.sessions, before, after, batch_id)
+        spans = local_spans(stream.dropna(subset=["guid"]), F.col("guid"), second, type_bit, max_gap)
+        return spell_changes(spans, max_gap).select(
+            F.col("key").alias("guid"),
+            *(after_1900(F.col(end) * F.lit(_SECOND)).alias(f"{end}_at") for end in ("first", "last")),
+            F.col("events").alias("swipe_count"),
+            F.bit_count("flags").alias("building_types"),
+            "is_current",
+        )
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        store_changes(self.sessions, *_current_and_former(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().withColumn("building_types", F.bit_count("type_bits")).drop("type_bits")
+        return self.sessions.read()
 
 
 @dataclass(frozen=True)
 class AbsenceAlerts(StreamJob):
     """An alert for every absence of more than ``max_days``, open until the student is seen again.
 
-    Active days are stored merged into spells, and alerts are the gaps after the spells. *Today* is
-    the latest date in the log; it is committed together with the spells.
+    Spark's state store keeps each student's active days merged into spells, and alerts are the gaps
+    after the spells. *Today* is the latest date in the log: the end of the spells that all swipes make
+    together, which are kept under a null student.
     """
 
     identity_map: DataFrame
     max_days: int = 14
 
     @property
-    def spells(self) -> StoredTable:
-        return self.table("spells", ["student_id", "first_seen"], bucket_by="student_id")
+    def last_seen(self) -> StoredTable:
+        return self.table("last_seen", ["student_id"])
 
     @property
     def alerts(self) -> StoredTable:
-        return self.table("alerts", ["student_id", "last_seen"], bucket_by="student_id")
+        return self.table("alerts", ["student_id", "last_seen"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        of_passes, of_all = (
+            local_spans(stream, key, F.unix_date("swipe_date"), F.lit(0), self.max_days)
+            for key in (F.col("guid"), F.lit(None))
+        )
+        holders = self.identity_map.select(F.col("guid").alias("key"), "student_id").dropna().distinct()
+        of_students = of_passes.join(holders, "key").withColumn("key", F.col("student_id").cast("string"))
+        return spell_changes(of_all.unionByName(of_students.drop("student_id")), self.max_days).select(
+            F.col("key").cast("long").alias("student_id"),
+            F.date_from_unix_date(F.col("last").cast("int")).alias("last_seen"),
+            F.date_from_unix_date(F.col("next_first").cast("int")).alias("returned_on"),
+            "is_current",
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = materialize(active_days(batch, self.identity_map).dropna())
-        self._store_spells(days, batch.agg(F.max("swipe_date").cast("string")).first()[0], batch_id)
-
-        today, spells, before = self.spells.note(), self.spells.read(), None
-        if self.alerts.exists():
-            before = self.alerts.read()
-            # A new day lengthens everybody's open absence; until then only the batch's students change.
-            if self.alerts.note() == today:
-                spells, before = self.spells.read_for(days), self.alerts.read_for(days)
-        returned_on = F.lead("first_seen").over(Window.partitionBy("student_id").orderBy("first_seen"))
-        gaps = spells.select("student_id", "last_seen", returned_on.alias("returned_on"))
+        gaps, former = _current_and_former(batch)
+        until_now = self.alerts.note() if self.alerts.exists() else None
+        today = gaps.agg(F.greatest(F.max("last_seen"), F.lit(until_now).cast("date")).cast("string")).first()[0]
+        gaps = gaps.dropna(subset=["student_id"])
+        away = gaps.where("returned_on IS NULL")
+        self.last_seen.upsert(away.drop("returned_on"), batch_id)
+
+        # A new day lengthens everybody's open absence; until then only the batch's students change.
+        gaps = stack([gaps.where("returned_on IS NOT NULL"), away if today == until_now else self.last_seen.read()])
         gap_end = F.coalesce("returned_on", F.lit(today).cast("date"))
         gaps = gaps.withColumn("gap_days", F.datediff(gap_end, "last_seen"))
-        store_difference(self.alerts, before, gaps.where(F.col("gap_days") > self.max_days), batch_id, note=today)
-
-    def _store_spells(self, days: DataFrame, today: str | None, batch_id: int) -> None:
-        day, before = F.col("swipe_date"), None
-        spans = days.select("student_id", day.alias("first_seen"), day.alias("last_seen"))
-        if self.spells.exists():
-            today = max(filter(None, (today, self.spells.note())), default=None)
-            before = materialize(self.spells.read_for(days))
-            spans = before.unionByName(spans)
-        after = merge_spells(spans, "student_id", "first_seen", "last_seen", F.lit(timedelta(days=self.max_days)))
-        store_difference(self.spells, before, after, batch_id, note=today)
+        store_changes(self.alerts, gaps.where(F.col("gap_days") > self.max_days), former, batch_id, note=today)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _current_and_former(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Run a batch of ``spell_changes`` once, which commits its state even on a replay, and divide its rows."""
+    changes = materialize(changes)
+    return changes.where("is_current").drop("is_current"), changes.where("NOT is_current").drop("is_current")

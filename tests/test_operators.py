@@ -14,7 +14,6 @@ from termwatch.operators.ordered import GROUP_ROWS_SETTING, in_order
 from termwatch.operators.point_in_time import cutoff_join, interval_join
 from termwatch.operators.range_join import SLICE_WINDOWS_SETTING, as_of
 from termwatch.operators.ranking import medians
-from termwatch.operators.spells import merge_spells
 from termwatch.operators.splitting import deal_folds, split_rows
 from termwatch.quality.targets import split_overlap
 from termwatch.session import small_table, unless_empty
@@ -137,14 +136,6 @@ def test_medians_are_exact(spark):
     assert all(math.isclose(row["median"], statistics.median(groups[row["key"]])) for row in found)
 
 
-def test_spells_merge_across_contained_spans_and_exact_gaps(spark):
-    spans = small_table(
-        spark, [("a", 0, 20), ("a", 2, 3), ("a", 24, 24), ("a", 29, 30), ("b", 21, 22)], "key string, lo int, hi int"
-    )
-    merged = merge_spells(spans, "key", "lo", "hi", F.lit(4), F.count("*").alias("spans"))
-    assert {tuple(row.values()) for row in rows_of(merged)} == {("a", 0, 24, 3), ("a", 29, 30, 1), ("b", 21, 22, 1)}
-
-
 def test_frequent_itemsets_are_those_of_counting_every_subset(spark):
     generator = random.Random(7)
     items = ["a"] * 6 + ["b", "я"] * 3 + list("cdefg") + [None]

@@ -115,6 +115,18 @@ def test_an_alert_opens_grows_closes_and_is_withdrawn(spark, tmp_path):
         assert [(alert["returned_on"] is not None, alert["gap_days"]) for alert in alerts] == expected
 
 
+def test_a_late_swipe_bridges_two_sessions_without_reading_the_stored_ones(spark, tmp_path, monkeypatch):
+    job, reads, read = campus.CampusSessions(spark, str(tmp_path / "job")), [], StoredTable._read
+    monkeypatch.setattr(StoredTable, "_read", lambda *given: reads.append(1) or read(*given))
+    # The session's time zone skips 2:30 on this day.
+    steps = [([], []), (["2:30", "10:30"], [(2, 2, 1), (10, 10, 1)]), (["6:30", "6:30"], [(2, 10, 4)])]
+    for times, expected in steps:
+        rows = [{"guid": "A", "swipe_date": "2023-03-12", "swipe_time": f"{time}:00"} for time in times]
+        found = rows_of(deliver(job, tmp_path / "inbox", "swipes", rows))
+        assert sorted((row["first_at"].hour, row["last_at"].hour, row["swipe_count"]) for row in found) == expected
+    assert len(reads) == len(steps)
+
+
 def test_workbooks_merge_into_distinct_results(spark, medium_dir, tmp_path, feed):
     holders = defaultdict(list)
     for row in rows_of(ingest_assessment_workbooks(spark, medium_dir)):
