@@ -6,6 +6,8 @@ image in the mirrored text, and the number of its occurrences. The intervals of
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import numpy as np
 
 LEFT, RIGHT = -1, 1
@@ -47,7 +49,7 @@ class BidirectionalIndex:
 
     def __init__(self, text: np.ndarray, alphabet: int) -> None:
         forward, mirrored = np.append(text, 0), np.append(text[::-1], 0)
-        self._suffixes = suffix_array(forward)
+        self._suffixes, self._spelt = suffix_array(forward), _spelt(forward)
         self._transforms = {
             LEFT: _Transform(forward[self._suffixes - 1], alphabet),
             RIGHT: _Transform(mirrored[suffix_array(mirrored) - 1], alphabet),
@@ -84,6 +86,16 @@ class BidirectionalIndex:
         """Where in the text one occurrence of each pattern starts."""
         return self._suffixes[intervals[RANK]]
 
+    def occurrences(self, pattern: np.ndarray) -> np.ndarray:
+        """All starts of one pattern. Its interval is found by bisection, which takes few steps however long it is."""
+        wanted = _spelt(pattern)
+
+        def head(suffix: int) -> bytes:
+            return self._spelt[4 * suffix : 4 * suffix + len(wanted)]
+
+        first, stop = (bisect(self._suffixes, wanted, key=head) for bisect in (bisect_left, bisect_right))
+        return self._suffixes[first:stop]
+
     def _intervals(
         self, first: np.ndarray, stop: np.ndarray, other: np.ndarray, symbols: np.ndarray, side: int
     ) -> np.ndarray:
@@ -91,6 +103,11 @@ class BidirectionalIndex:
         return np.stack([own, other, stop - first] if side == LEFT else [other, own, stop - first])
 
 
+def _spelt(symbols: np.ndarray) -> bytes:
+    """Four bytes per symbol, which sort as the symbols do."""
+    return symbols.astype(">u4").tobytes()
+
+
 def _facing(intervals: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bounds of the interval that is searched to extend on ``side``, and the start of the other one."""
     own, other = (RANK, MIRRORED_RANK) if side == LEFT else (MIRRORED_RANK, RANK)

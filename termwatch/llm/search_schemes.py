@@ -6,11 +6,14 @@ half with one error. The other is its mirror image.
 
 An edit's *place* is the first position at which the two words differ. A search answers for a range of places, so
 a pair of words is found once even if several edits lead from one to the other.
+
+Searches advance together, one letter per step, so a single very long word would hold up all others. If its exact
+half leaves only a few words, its search is finished in the text instead (Renders, Depuydt and Fostier, 2022).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +24,7 @@ from termwatch.llm.pieces import code_points
 
 _DELIMITER, _FIRST_LETTER = 1, 2
 _SEARCHES_AT_ONCE = 8_192
+_LONG_WORD, _FEW_WORDS = 500, 64
 
 
 @dataclass(frozen=True)
@@ -46,17 +50,19 @@ class _Scheme:
     def __init__(self, words: pa.Array, searches: Searches) -> None:
         (points, bounds), (asked_points, asked_bounds) = code_points(words), code_points(searches.words)
         letters, symbols = np.unique(np.concatenate([points, asked_points]), return_inverse=True)
-        text, self._word_starts = _delimited(symbols[: len(points)] + _FIRST_LETTER, bounds)
+        self._text, self._word_starts = _delimited(symbols[: len(points)] + _FIRST_LETTER, bounds)
         self._asked, self._starts = _delimited(symbols[len(points) :] + _FIRST_LETTER, asked_bounds)
-        self._index = BidirectionalIndex(text, len(letters) + _FIRST_LETTER)
+        self._index = BidirectionalIndex(self._text, len(letters) + _FIRST_LETTER)
+        self._word_lengths, self._asked_lengths = np.diff(bounds), np.diff(asked_bounds)
+        self._lengths = searches.lengths
         # A replacement takes a letter away and adds one, a deletion or an insertion does only one of the two.
-        growth = searches.lengths - np.diff(asked_bounds)
+        growth = self._lengths - self._asked_lengths
         self._takes, self._adds = growth <= 0, growth >= 0
         self._firsts, self._lasts = searches.firsts, np.minimum(searches.stops - 1, searches.lengths - self._adds)
 
     def run(self, numbers: np.ndarray, side: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Match the exact part of some searches, then move towards ``side`` and try the edit at every place."""
-        numbers = numbers[self._firsts[numbers] <= self._lasts[numbers]]
+        numbers = yield from self._finish_long_words(numbers[self._firsts[numbers] <= self._lasts[numbers]], side)
         nearest, farthest = (self._firsts, self._lasts) if side == RIGHT else (self._lasts, self._firsts)
         empty = self._index.empty_patterns(len(numbers))
         numbers, intervals = self._match_rest(numbers, nearest[numbers], empty, -side)
@@ -72,6 +78,35 @@ class _Scheme:
             occurs = intervals[SIZE] > 0
             numbers, places, intervals = numbers[occurs], places[occurs], intervals[:, occurs]
 
+    def _finish_long_words(
+        self, numbers: np.ndarray, side: int
+    ) -> Generator[tuple[np.ndarray, np.ndarray], None, np.ndarray]:
+        """Give the hits of the searches that are finished in the text, and return the other searches."""
+        is_open = np.ones(len(numbers), bool)
+        for row in np.flatnonzero(self._lengths[numbers] >= _LONG_WORD):
+            number = numbers[row]
+            word = self._asked[self._starts[number] - 1 :][: self._asked_lengths[number] + 2]
+            if side == RIGHT:
+                inside = self._index.occurrences(word[: self._firsts[number] + 1]) + 1
+            else:
+                inside = self._index.occurrences(word[self._lasts[number] + self._takes[number] + 1 :])
+            if len(inside) <= _FEW_WORDS:
+                owners = self._word_starts.searchsorted(inside[inside > 0], "right") - 1
+                found = owners[[self._is_hit(number, word[1:], owner) for owner in owners]]
+                is_open[row] = False
+                yield np.full(len(found), number), found
+        return numbers[is_open]
+
+    def _is_hit(self, number: int, word: np.ndarray, owner: int) -> bool:
+        """Whether the search's edit turns its ``word``, closing delimiter included, into the indexed word ``owner``."""
+        if self._word_lengths[owner] != self._lengths[number]:
+            return False
+        other = self._text[self._word_starts[owner] :][: self._lengths[number] + 1]
+        differs = word[: len(other)] != other[: len(word)]
+        place = differs.argmax()
+        is_due = differs[place] and self._firsts[number] <= place <= self._lasts[number]
+        return is_due and np.array_equal(word[place + self._takes[number] :], other[place + self._adds[number] :])
+
     def _edits(
         self, numbers: np.ndarray, places: np.ndarray, intervals: np.ndarray, side: int
     ) -> tuple[np.ndarray, np.ndarray]:

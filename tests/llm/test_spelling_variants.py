@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from termwatch.llm import jobs
+from termwatch.llm import jobs, search_schemes
 from termwatch.llm.fm_index import LEFT, RIGHT, SIZE, BidirectionalIndex, suffix_array
 from termwatch.llm.search_schemes import Searches, one_edit_away
 from termwatch.llm.spelling_variants import VariantRule, _searches_in_small_cells, spelling_groups, word_occurrences
@@ -55,8 +55,26 @@ def test_both_intervals_follow_a_pattern_that_grows_on_either_side(seed):
             assert text[index.locate(intervals)[0] :][: len(pattern)] == pattern
 
 
+def test_very_long_near_words_take_no_step_per_letter(monkeypatch):
+    varied, size = "".join(random.Random(1).choices("abé", k=100_000)), 100_000
+    words = ["a" * size, "a" * (size - 1), varied, "z" + varied[1:], varied[:-1], f"z{varied[1:-1]}z"]
+    asked = [
+        (word, length, *places)
+        for word, length in product(words, (size - 1, size))
+        for places in ((0, length // 2), (length // 2, length + 1))
+    ]
+    texts, *numbers = zip(*asked)
+    monkeypatch.delattr(BidirectionalIndex, "extend")
+    hits = one_edit_away(pa.array(words), Searches(pa.array(texts), *map(np.array, numbers)))
+    pairs = sorted((words.index(texts[search]), found) for batch in hits for search, found in zip(*batch))
+    assert pairs == [(0, 1), (1, 0), (2, 3), (2, 4), (3, 2), (3, 5), (4, 2), (5, 3)]
+
+
+@pytest.mark.parametrize(("long_word", "few_words"), [(500, 64), (1, 1_000), (4, 8)])
 @pytest.mark.parametrize("seed", range(5))
-def test_any_division_of_the_places_finds_each_near_word_once(seed):
+def test_any_division_of_the_places_finds_each_near_word_once(monkeypatch, seed, long_word, few_words):
+    monkeypatch.setattr(search_schemes, "_LONG_WORD", long_word)
+    monkeypatch.setattr(search_schemes, "_FEW_WORDS", few_words)
     generator = random.Random(seed)
     words = generator.sample(["".join(letters) for n in range(1, 7) for letters in product("aé😀", repeat=n)], 400)
     asked = []
