@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from termwatch.models.binning import find_grids
 from termwatch.models.ensembles import Ensembles
 from termwatch.models.passes import boost
-from termwatch.models.saved import ModelSet, new_run
+from termwatch.models.saved import ModelSet, new_run, stopped_runs
 from termwatch.models.settings import ModelSettings
+from termwatch.models.snapshots import Snapshots
 from termwatch.models.train_sets import (
     FAILED,
     HAS_BOTH_CLASSES,
@@ -57,10 +58,16 @@ class TrainingData:
         vectors = materialize(encoder.labelled_vectors(usable, settings.label, out_of_fold=True))
         return cls(encoder, vectors, sets, usable)
 
-    def fit(self, settings: ModelSettings, folder: str, with_curves: bool = False) -> ModelSet:
-        """Fit and save every model in the new ``folder``. One failed fit does not stop the others."""
+    def fit(
+        self, settings: ModelSettings, folder: str, with_curves: bool = False, resume_from: Sequence[str] = ()
+    ) -> ModelSet:
+        """Fit and save every model in the new ``folder``. One failed fit does not stop the others.
+
+        A group goes on where one of the runs in ``resume_from`` stopped, if that had the same rows and settings.
+        """
         spark = self.encoder.spark
         models = ModelSet(spark, folder, self.encoder, settings.group_size)
+        snapshots = Snapshots(spark, folder, resume_from)
         # A curve describes the saved model, so its rows are encoded as they are for scoring.
         as_scored = [self.encoder.labelled_vectors(self.rows, settings.label)] if with_curves else []
 
@@ -68,7 +75,7 @@ class TrainingData:
             with scratch_scope(spark):
                 fits, for_curves = together(
                     spark,
-                    lambda: self._fit_or_halve(group, vectors, settings),
+                    lambda: self._fit_or_halve(group, vectors, settings, snapshots),
                     lambda: materialize(for_curves) if with_curves else None,
                 )
                 trees = {each.name: own for each, own in fits if own}
@@ -80,22 +87,26 @@ class TrainingData:
                 log.info("model %r: %s (%s)", each.name, each.status, each.reason or f"{each.rounds} rounds")
             return small_table(spark, (astuple(each) for each, _ in fits), TRAIN_SETS).coalesce(1)
 
-        groups = with_own_rows(self.sets.where(HAS_BOTH_CLASSES), settings.group_size, self.vectors, *as_scored)
+        # Sorted, so that a resumed run forms the same groups.
+        usable = self.sets.where(HAS_BOTH_CLASSES).orderBy(MODEL)
+        groups = with_own_rows(usable, settings.group_size, self.vectors, *as_scored)
         fitted = materialize_parts((fit_group(*group) for group in groups), small_table(spark, [], TRAIN_SETS))
         has_labels = F.col("dropouts") + F.col("stayers") > 0
         why_not = {
             "status": F.when(has_labels, FAILED).otherwise(SKIPPED),
             "reason": F.when(has_labels, "only one class").otherwise("no labelled rows"),
         }
-        return models.commit(stack([fitted, self.sets.where(f"NOT ({HAS_BOTH_CLASSES})").withColumns(why_not)]))
+        models.commit(stack([fitted, self.sets.where(f"NOT ({HAS_BOTH_CLASSES})").withColumns(why_not)]))
+        snapshots.clear()
+        return models
 
     def _fit_or_halve(
-        self, group: Sequence[TrainSet], vectors: DataFrame, settings: ModelSettings
+        self, group: Sequence[TrainSet], vectors: DataFrame, settings: ModelSettings, snapshots: Snapshots
     ) -> list[tuple[TrainSet, Trees | None]]:
         """Each set's outcome and trees. A group that fails is tried again in halves, down to the sets at fault."""
         try:
             grids = find_grids(vectors, group, self.encoder.inputs)
-            models = boost(vectors, group, grids, settings)
+            models = boost(vectors, group, grids, settings, snapshots)
         except Exception as error:
             log.exception("fitting %d models, from %r on, failed", len(group), group[0].name)
             if len(group) == 1:
@@ -103,7 +114,7 @@ class TrainingData:
             return [
                 fit
                 for half in (group[: len(group) // 2], group[len(group) // 2 :])
-                for fit in self._fit_or_halve(half, _rows_of(vectors, (each.name for each in half)), settings)
+                for fit in self._fit_or_halve(half, _rows_of(vectors, (one.name for one in half)), settings, snapshots)
             ]
         return [
             (replace(each, used_slots=grid.slots.tolist(), status=TRAINED, rounds=settings.rounds), trees)
@@ -118,7 +129,9 @@ def _rows_of(rows: DataFrame, models: Iterable[str]) -> DataFrame:
 def fit_models(train: DataFrame, settings: ModelSettings, path: str, with_curves: bool = False) -> ModelSet:
     """Fit one classifier per value of ``model`` on its rows labelled 0 or 1, as a new run under ``path``.
 
-    ``target_id`` must be unique within a model's rows.
+    ``target_id`` must be unique within a model's rows. If the last run under ``path`` was stopped, its trees are
+    taken up again as far as it had saved them.
     """
     folder = new_run(train.sparkSession, path)
-    return TrainingData.prepare(train, settings, f"{folder}/encodings").fit(settings, folder, with_curves)
+    training = TrainingData.prepare(train, settings, f"{folder}/encodings")
+    return training.fit(settings, folder, with_curves, stopped_runs(train.sparkSession, folder))

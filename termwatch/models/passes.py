@@ -11,10 +11,12 @@ that a pass reads is in the shared folder or in the job itself, so a lost execut
 
 from __future__ import annotations
 
+import logging
 import math
 import sys
+import time
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import accumulate, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -28,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from termwatch.models.binning import Grid
 from termwatch.models.settings import ModelSettings
+from termwatch.models.snapshots import Snapshots, fit_digest
 from termwatch.models.train_sets import TrainSet
 from termwatch.models.trees import Trees
 from termwatch.models.vectors import MODEL
@@ -35,6 +38,8 @@ from termwatch.models.waves import Pass
 from termwatch.operators.joins import attach
 from termwatch.session import materialize, small_table
 
+log = logging.getLogger(__name__)
+
 # These small modules travel with the tasks, so executors need no copy of the package.
 for _name in (__name__, ModelSettings.__module__, Pass.__module__, Trees.__module__):
     cloudpickle.register_pickle_by_value(sys.modules[_name])
@@ -49,6 +54,7 @@ _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "8"}
 _FAN_IN = 32
 # Margins are saved again once they lack this many trees, which bounds what a pass is sent and has to apply.
 _TREES_BETWEEN_SAVES = 250
+_PASSES_BETWEEN_LOGS = 10
 
 _BLOCKS = pa.schema({"number": pa.int32(), "bins": pa.binary(), "labels": pa.binary(), "margins": pa.binary()})
 _SUMS = pa.schema(
@@ -78,6 +84,10 @@ class _Progress:
         self._slots, self._borders = (np.zeros((*shape, settings.depth), kind) for kind in (np.int32, np.uint8))
         self._leaves, self._covers = np.zeros((2, *shape, 2**settings.depth), np.float32)
 
+    @property
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        return self._slots, self._borders, self._leaves, self._covers
+
     def describe(self, number: int) -> Pass:
         """What the tasks of one pass need to know."""
         settings, saved, width = self._settings, self.saved, self._settings.trees_per_pass
@@ -101,25 +111,35 @@ class _Progress:
 
     def models(self) -> list[Trees]:
         """The trees in terms of whole vectors and their values, no longer of a model's own inputs and bins."""
-        parts = zip(self._grids, self._slots, self._borders, self._leaves, self._covers)
+        parts = zip(self._grids, *self.arrays)
         return [Trees(grid.slots[slots], grid.borders[slots, bins], *rest) for grid, slots, bins, *rest in parts]
 
 
-def boost(vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid], settings: ModelSettings) -> list[Trees]:
+def boost(
+    vectors: DataFrame, group: Sequence[TrainSet], grids: Sequence[Grid], settings: ModelSettings, snapshots: Snapshots
+) -> list[Trees]:
     """Fit each model of a group on all its labelled ``vectors``, with both classes counting equally."""
     spark = vectors.sparkSession
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     counts = [math.ceil(train_set.labelled_rows / block_rows) for train_set in group]
     files = min(sum(counts), max(spark.sparkContext.defaultParallelism, math.ceil(sum(counts) / _BLOCKS_PER_FILE), 2))
     blocks, progress = _save_blocks(vectors, group, grids, counts, files), _Progress(group, grids, settings)
+    passes = math.ceil(settings.rounds / settings.trees_per_pass) + settings.depth
+    digest = cache(partial(fit_digest, vectors, group, settings))
+    restored, started = snapshots.restore(digest, progress.arrays), time.monotonic()
 
-    for number in range(math.ceil(settings.rounds / settings.trees_per_pass) + settings.depth):
+    for number in range(restored, passes):
         step = progress.describe(number)
         for decision in _decisions(blocks, step, min(max(counts), files)):
             progress.record(step, *decision)
         if step.finished_trees >= _TREES_BETWEEN_SAVES:
             blocks = materialize(blocks.mapInArrow(partial(_with_margins, step), blocks.schema), _SMALL_ROW_GROUPS)
             progress.saved += step.finished_trees
+        done = number + 1
+        snapshots.offer(digest, progress.arrays, done, is_last=done == passes)
+        if done % _PASSES_BETWEEN_LOGS == 0:
+            left = (time.monotonic() - started) * (passes - done) / (done - restored)
+            log.info("%d models from %r on: pass %d of %d, %.0f s left", len(group), group[0].name, done, passes, left)
     return progress.models()
 
 

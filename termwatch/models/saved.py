@@ -183,3 +183,10 @@ def new_run(spark: SparkSession, path: str) -> str:
     latest = latest_run(spark, path)
     number = int(latest.split("-")[1]) + 1 if latest else 0
     return f"{path}/run-{number:06d}-{uuid.uuid4().hex[:12]}"
+
+
+def stopped_runs(spark: SparkSession, run: str) -> list[str]:
+    """The folders of the runs since the last finished one, given that of a ``new_run``. They share its number."""
+    path, _, name = run.rpartition("/")
+    begun = filesystem.names_descending(spark, path, name.rpartition("-")[0] + "-")
+    return [f"{path}/{other}" for other in begun if other != name]

@@ -26,6 +26,7 @@ BINS = 32
 _UNIT = 2.0**-20
 # A wave's first tree takes the best split. The others scale each input's gain by a random factor between this and 1.
 _LEAST_FAVOUR = 0.5
+_TREES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,12 @@ class Pass:
 
     def margins(self, model: int, bins: np.ndarray, saved: np.ndarray) -> np.ndarray:
         """The log odds that all finished trees give to a block's rows."""
-        finished = self.finished_trees
-        nodes = nodes_reached(self.slots[model, :finished], self.borders[model, :finished], bins)
-        return saved + at_nodes(self.leaves[model], nodes).sum(axis=0, dtype=float)
+        margins = saved.copy()
+        for first in range(0, self.finished_trees, _TREES_AT_ONCE):
+            some = model, slice(first, min(first + _TREES_AT_ONCE, self.finished_trees))
+            nodes = nodes_reached(self.slots[some], self.borders[some], bins)
+            margins += at_nodes(self.leaves[some], nodes).sum(axis=0, dtype=float)
+        return margins
 
     def sums(self, model: int, bins: np.ndarray, labels: np.ndarray, saved: np.ndarray) -> list[np.ndarray]:
         """What a block contributes to each of the ``waves``, which are keyed by the number of levels that they have."""

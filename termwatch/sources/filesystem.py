@@ -65,11 +65,16 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value, indent=1, ensure_ascii=False).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, located = locate(spark, path)
     stream = system.open(located)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    return json.loads(read_bytes(spark, path))
