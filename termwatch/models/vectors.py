@@ -21,7 +21,7 @@ from termwatch.functions.sql import quoted
 from termwatch.functions.text import distinct_token_pairs, distinct_tokens, folder_name
 from termwatch.models import encodings
 from termwatch.models.settings import ModelSettings
-from termwatch.operators.joins import attach
+from termwatch.operators.joins import attach, never_broadcast
 from termwatch.session import scratch_folder
 from termwatch.sources.feature_sets import SET_NAME
 
@@ -194,7 +194,8 @@ class Encoder:
             for summary in slots.values()
         )
         summed_up = values.groupBy(*ROW_KEY).agg(F.expr(f"concat(({singles}).effect, {summaries})").alias("_effects"))
-        return encoded.join(summed_up, ROW_KEY).withColumn("slots", F.concat("slots", "_effects")).drop("_effects")
+        whole = encoded.join(never_broadcast(summed_up), ROW_KEY)
+        return whole.withColumn("slots", F.concat("slots", "_effects")).drop("_effects")
 
     def labelled_vectors(self, rows: DataFrame, label: str, out_of_fold: bool = False) -> DataFrame:
         """The encoded rows whose outcome is known, with that outcome as ``label``."""
