@@ -1,10 +1,16 @@
 """Joins of tables that grow with the data, on rows that are made up for the test."""
 
 import re
+from datetime import datetime
 
+from termwatch.features.static import static_features
 from termwatch.models.settings import ModelSettings
 from termwatch.models.vectors import Encoder
+from termwatch.operators.point_in_time import WINDOW, assemble_features
 from termwatch.session import materialize, small_table
+from tests.support import records
+
+TERM = {"cohort": "spring", "global_start_date": datetime(2023, 2, 1), "end_date": datetime(2023, 7, 1)}
 
 
 def broadcast_keys(rows, capsys):
@@ -20,3 +26,18 @@ def test_encoding_broadcasts_no_rows_however_small_their_files(spark, tmp_path,
     vectors = Encoder.fit(rows, ModelSettings(), str(tmp_path / "encodings")).encode(rows)
     assert "target_id" not in broadcast_keys(vectors, capsys)
     assert sorted(row.target_id for row in vectors.collect()) == list(range(40))
+
+
+def test_neither_observations_nor_their_features_are_broadcast(spark, capsys):
+    targets = materialize(records(spark, "targets", [{"target_id": n, "student_id": n % 5, **TERM} for n in range(10)]))
+    assembled = assemble_features(targets, materialize(targets.groupBy(*WINDOW).count()))
+    assert not broadcast_keys(assembled, capsys)
+    assert [row["count"] for row in assembled.collect()] == [2] * 10
+
+
+def test_neither_cut_offs_nor_applications_are_broadcast(spark, capsys):
+    targets = records(spark, "targets", [{"target_id": 0, "student_id": 1, **TERM}])
+    application = {"admission_id": 0, "student_id": 1, "enrolled": "Да", "office_enrollment_date": "01.08.2022"}
+    features = static_features(materialize(targets), materialize(records(spark, "admissions", [application])))
+    assert not broadcast_keys(features, capsys)
+    assert [row.num_times_enrolled for row in features.collect()] == [1]
