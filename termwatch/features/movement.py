@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from termwatch.functions.buildings import type_code, type_name
 from termwatch.functions.dates import SECONDS_PER_HOUR, midnight, seconds_between
 from termwatch.functions.sql import expressions
-from termwatch.operators.joins import attach
+from termwatch.operators.hot_keys import join_spread
+from termwatch.operators.joins import attach, never_broadcast
 from termwatch.operators.ordered import in_order
 from termwatch.operators.point_in_time import WINDOW, assemble_features, inside_window, interval_join, sums_in_windows
-from termwatch.session import materialize
+from termwatch.session import materialize, task_count
 from termwatch.vocabulary import BUILDING_TYPES
 
 COUNT_FEATURES = tuple(kind.count_feature for kind in BUILDING_TYPES)
@@ -29,6 +30,11 @@ FEATURES = ("most_visited", "most_visited_freq", *COUNT_FEATURES, *DWELL_FEATURE
 STUDENT_DAY = ("student_id", "swipe_date")
 
 
+def join_by_pass(swipes: DataFrame, passes: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join on ``guid`` in which no task gets all the swipes of a heavily used pass."""
+    return join_spread(swipes, passes, "guid", "swipe_id", how)
+
+
 def resolve_swipes(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
     """Each swipe once per row that maps its pass; swipes of unmapped passes vanish."""
     building_type = type_name(type_code(F.col("building"))).alias("building_type")
@@ -38,13 +44,16 @@ def resolve_swipes(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
 
 
 def student_swipes(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
-    """Each swipe once per student who holds its pass.
+    """Swipes that are added up by pass already, each row once per student who holds the pass.
 
     A pair that the map repeats makes a swipe count again; ``copies`` says how often, so repeats
     in the map do not multiply rows.
     """
-    holders = identity_map.groupBy("guid", "student_id").agg(F.count("*").alias("copies")).dropna()
-    return swipes.join(holders, "guid")
+    return swipes.join(_holders(identity_map), "guid")
+
+
+def _holders(identity_map: DataFrame) -> DataFrame:
+    return identity_map.groupBy("guid", "student_id").agg(F.count("*").alias("copies")).dropna()
 
 
 def active_days(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def swipe_ticks(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
 
     Of the swipes in one second only the last can have any dwell, so its id is all the order needs.
     """
-    resolved = student_swipes(swipes, identity_map)
+    resolved = join_by_pass(swipes, _holders(identity_map))
     return resolved.groupBy(*STUDENT_DAY, "swiped_at", type_code(F.col("building")).alias("type_code")).agg(
         F.sum("copies").alias("swipe_count"), F.max("swipe_id").alias("last_swipe_id")
     )
@@ -124,7 +133,7 @@ def movement_features(
 
 def dwell_timeline(targets: DataFrame, swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
     """Each observation's swipes, numbered in time order, with the seconds until its next one."""
-    resolved = swipes.join(identity_map.select("guid", "student_id"), "guid")
+    resolved = join_by_pass(swipes, identity_map.select("guid", "student_id"))
     resolved = resolved.select(*STUDENT_DAY, "swipe_id", "swiped_at", type_code(F.col("building")).alias("type_code"))
     pairs = interval_join(targets.select("target_id", "cohort", *WINDOW), resolved, midnight(F.col("swipe_date")))
     per_pass = student_swipes(swipes.groupBy("guid").count(), identity_map)
@@ -157,10 +166,12 @@ def dwell_counts(targets: DataFrame, swipes: DataFrame, identity_map: DataFrame)
     ticks = materialize(_with_dwell(swipe_ticks(swipes, identity_map)).drop("last_swipe_id"))
     by_time = Window.partitionBy("student_id").orderBy(F.asc_nulls_last("first_at"))
     days = ticks.groupBy(*STUDENT_DAY).agg(F.min("swiped_at").alias("first_at"))
+    # Days compress well and then multiply by their windows, so tasks that are sized by bytes would get too many.
+    days = days.repartition(task_count(targets.sparkSession), "student_id")
     days = days.select(*STUDENT_DAY, F.lead("first_at").over(by_time).alias("morning"))
 
     windows = targets.groupBy("cohort", *WINDOW).count()
-    pairs = interval_join(windows, days, midnight(F.col("swipe_date")))
+    pairs = interval_join(windows, never_broadcast(days), midnight(F.col("swipe_date")))
     holds_morning = inside_window(midnight(F.col("morning").cast("date")))
     holders = pairs.groupBy(F.struct("cohort", *STUDENT_DAY, "morning").alias("day")).agg(
         F.sum("count").alias("with_day"), F.sum(F.when(holds_morning, F.col("count")).otherwise(0)).alias("with_night")
