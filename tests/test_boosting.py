@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termwatch.models import experiments, passes
+from termwatch.models import experiments, passes, waves
 from termwatch.models.binning import slot_borders
 from termwatch.models.boosting import fit_models
 from termwatch.models.ensembles import Ensembles
@@ -157,3 +157,15 @@ def test_the_trees_of_a_group_have_a_bounded_size():
     for impossible in ({"rounds": 10**6}, {"depth": 9}, {"leaf_penalty": 0.0}):
         with pytest.raises(ValueError):
             replace(deep, **impossible)
+
+
+@pytest.mark.parametrize(("inputs", "node_count"), [(1, 1), (8, 1), (3, 4), (16, 128), (40, 128)])
+def test_histograms_are_exact_and_take_no_sweep_per_amount(inputs, node_count, monkeypatch):
+    generator = np.random.default_rng(3)
+    bins = generator.integers(0, BINS, (2, inputs, 300), np.uint8)
+    nodes = generator.integers(0, node_count, (2, 300), np.uint8)
+    amounts, expected = generator.integers(-999, 999, (2, 300)) / 1024, np.zeros((2, 2, BINS, node_count, inputs))
+    for (tree, place, row), own_bin in np.ndenumerate(bins):
+        expected[tree, :, own_bin, nodes[tree, row], place] += amounts[:, row]
+    monkeypatch.delattr(np, "bincount")
+    assert np.array_equal(waves._histograms(bins, nodes, node_count, amounts), expected.ravel())
