@@ -38,7 +38,7 @@ def join_by_pass(swipes: DataFrame, passes: DataFrame, how: str = "inner") -> Da
 def resolve_swipes(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
     """Each swipe once per row that maps its pass; swipes of unmapped passes vanish."""
     building_type = type_name(type_code(F.col("building"))).alias("building_type")
-    return swipes.join(identity_map.select("guid", "student_id"), "guid").select(
+    return join_by_pass(swipes, identity_map.select("guid", "student_id")).select(
         "swipe_id", "guid", "student_id", "swipe_date", "swiped_at", building_type, "direction", "access"
     )
 

@@ -70,3 +70,10 @@ def test_ticks_and_dwells_of_a_hot_pass_come_from_slices(spark, log_dir, capsys)
 def test_jobs_over_a_sliced_pass_equal_their_sql(spark, log_dir, job):
     with session_settings(spark, AT_SCALE):
         assert_same_rows(job(spark, log_dir), run_sql(log_dir, sql.statement(job.__name__)))
+
+
+def test_no_task_resolves_all_swipes_of_a_hot_pass(spark, log_dir):
+    with session_settings(spark, AT_SCALE):
+        resolved = features.resolved_swipes(spark, log_dir)
+        assert most_in_one_task(resolved) < HOT_SWIPES / 2
+        assert_same_rows(resolved, run_sql(log_dir, sql.statement("resolved_swipes")))
