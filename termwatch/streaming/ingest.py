@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.features.attestation import RESULT_COLUMNS
+from termwatch.features.movement import join_by_pass
+from termwatch.functions.sql import pick
 from termwatch.operators.joins import attach, stack
+from termwatch.operators.ordered import max_group_rows
 from termwatch.session import materialize, task_count, together
 from termwatch.sources.decoding import file_report
 from termwatch.sources.deliveries import decode_source, typed_rows
@@ -47,7 +51,8 @@ class SwipeIngest(StreamJob):
         judged = materialize(self._judged(batch))
         sound = F.col("outcome") == ACCEPTED
         # Ranges keep each date in few files, yet spread a batch that is all of one date.
-        by_date = judged.where(sound).repartitionByRange(task_count(self.spark), "swipe_date", "swipe_id")
+        ranges = max(task_count(self.spark), math.ceil(judged.count() / max_group_rows(self.spark)))
+        by_date = judged.where(sound).repartitionByRange(ranges, "swipe_date", "swipe_id")
         as_logged = judged.where(~sound).select("swipe_id", "logged.*", *_PLAIN_TEXTS, "outcome")
         together(
             self.spark,
@@ -108,7 +113,8 @@ class SwipeIngest(StreamJob):
             .when(F.col("mapped").isNull(), "unmapped")
             .otherwise(ACCEPTED)
         )
-        return attach(swipes, passes.distinct(), ["guid"], "left").withColumn("outcome", outcome).drop("mapped")
+        judged = join_by_pass(swipes, passes.distinct(), "left").withColumn("outcome", outcome)
+        return pick(judged, [*swipes.drop("outcome").columns, "outcome"])
 
 
 class WorkbookIngest(StreamJob):

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from termwatch.features import movement
 from termwatch.operators.ordered import GROUP_ROWS_SETTING
-from termwatch.plans import features, sql
+from termwatch.plans import features, sql, streams
+from termwatch.session import materialize
 from termwatch.sources.tables import read_each
+from termwatch.streaming import ingest
 from tests.support import assert_same_rows, rows_of, run_sql, session_settings, write_tables
 
 HOT_SWIPES = 600
@@ -77,3 +79,17 @@ def test_no_task_resolves_all_swipes_of_a_hot_pass(spark, log_dir):
         resolved = features.resolved_swipes(spark, log_dir)
         assert most_in_one_task(resolved) < HOT_SWIPES / 2
         assert_same_rows(resolved, run_sql(log_dir, sql.statement("resolved_swipes")))
+
+
+def test_no_task_judges_all_streamed_swipes_of_a_hot_pass(spark, log_dir, monkeypatch):
+    loads = []
+
+    def measured(judged):
+        loads.append(most_in_one_task(judged.where(F.col("outcome") == ingest.ACCEPTED)))
+        return materialize(judged)
+
+    monkeypatch.setattr(ingest, "materialize", measured)
+    with session_settings(spark, AT_SCALE):
+        stored = streams.stream_swipe_ingest(spark, log_dir)
+        assert_same_rows(stored, run_sql(log_dir, sql.statement("stream_swipe_ingest")))
+    assert max(loads) < HOT_SWIPES / 2
