@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termwatch.features import movement
 from termwatch.operators.ordered import GROUP_ROWS_SETTING
-from termwatch.plans import features, sql, streams
+from termwatch.plans import features, modelling, sql, streams
 from termwatch.session import materialize
 from termwatch.sources.tables import read_each
 from termwatch.streaming import ingest
@@ -93,3 +93,26 @@ def test_no_task_judges_all_streamed_swipes_of_a_hot_pass(spark, log_dir, monkey
         stored = streams.stream_swipe_ingest(spark, log_dir)
         assert_same_rows(stored, run_sql(log_dir, sql.statement("stream_swipe_ingest")))
     assert max(loads) < HOT_SWIPES / 2
+
+
+class SwipesJoined(Exception):
+    """Ends a job once its swipes have met the identity map, and carries them."""
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        modelling.presence_segments,
+    ],
+)
+def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
+    join_by_pass = movement.join_by_pass
+
+    def stop(*tables):
+        raise SwipesJoined(join_by_pass(*tables))
+
+    monkeypatch.setattr(movement, "join_by_pass", stop)
+    with session_settings(spark, AT_SCALE):
+        with pytest.raises(SwipesJoined) as stopped:
+            job(spark, log_dir)
+        assert most_in_one_task(*stopped.value.args) < HOT_SWIPES / 2
