@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termwatch.features import movement
 from termwatch.operators.ordered import GROUP_ROWS_SETTING
-from termwatch.plans import features, modelling, sql, streams
+from termwatch.plans import features, modelling, reports, sql, streams
 from termwatch.session import materialize
 from termwatch.sources.tables import read_each
 from termwatch.streaming import ingest
@@ -103,6 +103,7 @@ class SwipesJoined(Exception):
     "job",
     [
         modelling.presence_segments,
+        reports.dropout_by_gpa_and_presence,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
