@@ -104,6 +104,7 @@ class SwipesJoined(Exception):
     [
         modelling.presence_segments,
         reports.dropout_by_gpa_and_presence,
+        modelling.at_risk_students,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
