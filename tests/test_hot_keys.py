@@ -105,6 +105,7 @@ class SwipesJoined(Exception):
         modelling.presence_segments,
         reports.dropout_by_gpa_and_presence,
         modelling.at_risk_students,
+        modelling.calibrated_dropout_forecast,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
