@@ -106,6 +106,7 @@ class SwipesJoined(Exception):
         reports.dropout_by_gpa_and_presence,
         modelling.at_risk_students,
         modelling.calibrated_dropout_forecast,
+        modelling.combined_dropout_model,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
