@@ -107,6 +107,7 @@ class SwipesJoined(Exception):
         modelling.at_risk_students,
         modelling.calibrated_dropout_forecast,
         modelling.combined_dropout_model,
+        modelling.risk_explanations,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
