@@ -108,6 +108,7 @@ class SwipesJoined(Exception):
         modelling.calibrated_dropout_forecast,
         modelling.combined_dropout_model,
         modelling.risk_explanations,
+        features.student_feature_table,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
