@@ -109,6 +109,7 @@ class SwipesJoined(Exception):
         modelling.combined_dropout_model,
         modelling.risk_explanations,
         features.student_feature_table,
+        features.movement_preview,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
