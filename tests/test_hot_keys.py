@@ -95,6 +95,21 @@ def test_no_task_judges_all_streamed_swipes_of_a_hot_pass(spark, log_dir, monkey
     assert max(loads) < HOT_SWIPES / 2
 
 
+def test_streamed_presence_features_of_a_hot_pass_come_from_slices(spark, log_dir, monkeypatch):
+    join_by_pass, loads = movement.join_by_pass, []
+
+    def measured(*tables):
+        joined = join_by_pass(*tables)
+        loads.append(most_in_one_task(joined))
+        return joined
+
+    monkeypatch.setattr(movement, "join_by_pass", measured)
+    with session_settings(spark, AT_SCALE):
+        stored = streams.stream_movement_features(spark, log_dir)
+        assert_same_rows(stored, run_sql(log_dir, sql.statement("stream_movement_features")))
+    assert max(loads) < HOT_SWIPES / 2
+
+
 class SwipesJoined(Exception):
     """Ends a job once its swipes have met the identity map, and carries them."""
 
