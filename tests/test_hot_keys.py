@@ -126,6 +126,7 @@ class SwipesJoined(Exception):
         features.student_feature_table,
         features.movement_preview,
         modelling.movement_dropout_model,
+        features.movement_features,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
