@@ -128,6 +128,7 @@ class SwipesJoined(Exception):
         modelling.movement_dropout_model,
         features.movement_features,
         modelling.validated_round_selection,
+        reports.feature_label_correlation,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
