@@ -129,6 +129,7 @@ class SwipesJoined(Exception):
         features.movement_features,
         modelling.validated_round_selection,
         reports.feature_label_correlation,
+        reports.approx_feature_deciles,
     ],
 )
 def test_jobs_on_presence_features_spread_a_hot_pass(spark, log_dir, monkeypatch, job):
