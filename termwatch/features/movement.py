@@ -98,8 +98,11 @@ def daily_presence(ticks: DataFrame) -> DataFrame:
     return _with_dwell(ticks).groupBy(*STUDENT_DAY).agg(*expressions(summary))
 
 
-def features_of_days(targets: DataFrame, days: DataFrame, hostel_in_hours: bool = False) -> DataFrame:
-    """The observations with a day of presence in their window, and their 14 features."""
+def features_of_days(targets: DataFrame, days: DataFrame, hostel_in_hours: bool = False, load: int = 0) -> DataFrame:
+    """The observations with a day of presence in their window, and their 14 features.
+
+    ``load`` sizes the tasks: the number of days, or of the swipes behind them if that is cheaper to count.
+    """
     by_time = Window.partitionBy("student_id").orderBy(F.asc_nulls_last("first_at"))
     nights = {
         "night_after": seconds_between(F.col("last_at"), F.lead("first_at").over(by_time)),
@@ -116,8 +119,9 @@ def features_of_days(targets: DataFrame, days: DataFrame, hostel_in_hours: bool
         seconds[at_start[name]] = f"{name} + coalesce(if(last_type_code = {code}, night_after, 0), 0)"
         unit = 1 if kind.name == "Hostel" and not hostel_in_hours else SECONDS_PER_HOUR
         dwell[name] = F.expr(f"greatest({name}, 0) / {unit}")
+    days, time = spread(days, load, "student_id"), midnight(F.col("swipe_date"))
     amounts = days.withColumns(nights).select(*STUDENT_DAY, *COUNT_FEATURES, *expressions(seconds))
-    sums = sums_in_windows(targets, amounts, midnight(F.col("swipe_date")), COUNT_FEATURES + DWELL_FEATURES, at_start)
+    sums = sums_in_windows(targets, amounts, time, COUNT_FEATURES + DWELL_FEATURES, at_start, load=load)
     most = F.greatest(*COUNT_FEATURES)
     totals = sums.where(most > 0).withColumns(dwell)
     first_with_most = F.array_position(F.array(*COUNT_FEATURES), most) - 1
@@ -133,7 +137,9 @@ def movement_features(
     Dwell totals are hours, except that ``total_time_hostel`` is seconds, as in existing feature
     sets, unless ``hostel_in_hours`` is set. Ties for the most visited type go to the first by name.
     """
-    return features_of_days(targets, daily_presence(swipe_ticks(swipes, identity_map)), hostel_in_hours)
+    load = swipes.count()
+    ticks = spread(swipe_ticks(swipes, identity_map), load, *STUDENT_DAY)
+    return features_of_days(targets, daily_presence(ticks), hostel_in_hours, load)
 
 
 def dwell_timeline(targets: DataFrame, swipes: DataFrame, identity_map: DataFrame) -> DataFrame:

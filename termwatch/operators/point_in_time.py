@@ -87,6 +87,7 @@ def sums_in_windows(
     amounts: Sequence[str],
     at_start: Mapping[str, str] | None = None,
     fact_source: DataFrame | None = None,
+    load: int = 0,
 ) -> DataFrame:
     """Per distinct window that ends after it starts, the sums of ``amounts`` over the facts strictly inside it.
 
@@ -95,7 +96,7 @@ def sums_in_windows(
     for an amount, another column whose total is subtracted instead of its own.
 
     ``fact_source`` is a cheap table with at least as many rows per student as ``facts``. Leave it out
-    only if a student's facts always fit one task.
+    only if a student's facts always fit one task. ``load``, about the number of all facts, sizes the tasks.
     """
     subtracted = {name: name for name in amounts} | dict(at_start or {})
     totals = {f"_total_{name}": name for name in (*amounts, *subtracted.values())}
@@ -108,7 +109,8 @@ def sums_in_windows(
     sizes = [targets.select("student_id", F.lit(2).alias("rows"))]
     sizes += [] if fact_source is None else [fact_source.select("student_id", F.lit(1).alias("rows"))]
     order = [F.asc_nulls_last("_time"), F.coalesce("_side", F.lit(0))]
-    running = in_order(stack(events), ["student_id"], order, sum_before=totals, most_rows=stack(sizes).dropna())
+    most_rows, load = stack(sizes).dropna(), load + 2 * targets.count()
+    running = in_order(stack(events), ["student_id"], order, sum_before=totals, most_rows=most_rows, load=load)
     sums = {name: f"sum(if(_side < 0, _total_{name}, -_total_{other}))" for name, other in subtracted.items()}
     return running.where("_side IS NOT NULL").groupBy(*WINDOW).agg(*expressions(sums))
 

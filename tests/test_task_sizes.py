@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from termwatch.features import movement
 from termwatch.operators.ordered import GROUP_ROWS_SETTING, in_order
 from termwatch.operators.sizing import TASK_ROWS_SETTING
-from termwatch.plans import reports
-from tests.support import assert_same_rows, rows_of, session_settings, write_tables
+from termwatch.plans import features, modelling, reports, sql
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings, write_tables
 
 ROWS = 600
 
@@ -73,3 +73,32 @@ def test_ordered_groups_are_shared_among_tasks_by_their_rows(spark, group_rows):
         placed = in_order(rows, ["key"], ["id"], position="place", load=ROWS)
         assert largest_share(placed) < 0.3
         assert_same_rows(placed.drop("key"), [{"id": n, "place": n if n < 60 else n % 3} for n in range(ROWS)])
+
+
+def test_presence_features_from_small_tasks_equal_their_sql(spark, log_dir, sorted_shares):
+    with small_tasks(spark):
+        table = features.movement_features(spark, log_dir)
+        assert_same_rows(table, run_sql(log_dir, sql.statement("movement_features")))
+    assert max(sorted_shares) < 0.25
+
+
+class TicksSorted(Exception):
+    """Ends a job once its ticks are sorted, and carries them."""
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        modelling.presence_segments,
+    ],
+)
+def test_jobs_on_presence_features_sort_their_ticks_in_small_tasks(spark, log_dir, monkeypatch, job):
+    with_dwell = movement._with_dwell
+
+    def stop(ticks):
+        raise TicksSorted(with_dwell(ticks))
+
+    monkeypatch.setattr(movement, "_with_dwell", stop)
+    with small_tasks(spark), pytest.raises(TicksSorted) as stopped:
+        job(spark, log_dir)
+    assert largest_share(*stopped.value.args) < 0.25
