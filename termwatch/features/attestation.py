@@ -23,11 +23,14 @@ from termwatch.operators.point_in_time import (
     interval_join,
     sums_in_windows,
 )
+from termwatch.operators.sizing import spread
 from termwatch.session import materialize
 from termwatch.sources.schemas import MAX_EXTRA_COLUMNS, SOURCES
 from termwatch.vocabulary import CREDIT, GRADES, NO, TEST_TYPES, YES
 
 RESULT_COLUMNS = tuple(field.name for field in SOURCES["assessments"] if field.name != "src_file")
+# With its many texts, a result takes the memory of this many ordinary rows.
+_RESULT_WEIGHT = 2
 
 # An observation gets features only if each of these holds for some result in its window.
 REQUIREMENTS = {
@@ -64,7 +67,9 @@ FEATURES = (*_CREDIT_COUNTS, "zachot_gpa", "gpa", *_GRADE_COUNTS, *_TYPE_COUNTS)
 
 def distinct_results(assessments: DataFrame) -> DataFrame:
     """Each result once, however many extracts repeat it."""
-    return assessments.select(*RESULT_COLUMNS).distinct()
+    results = assessments.select(*RESULT_COLUMNS)
+    load = 0 if results.isStreaming else _RESULT_WEIGHT * results.count()
+    return spread(results, load, *RESULT_COLUMNS).distinct()
 
 
 def exam_results(assessments: DataFrame) -> DataFrame:
@@ -97,7 +102,8 @@ def window_tallies(targets: DataFrame, assessments: DataFrame, more_types: Seque
     """
     tallies = _TALLIES | {type_feature(text): f"int(test_type = {literal(text)})" for text in more_types}
     amounts = _with_points(distinct_results(assessments)).select("student_id", "period", *expressions(tallies))
-    sums = sums_in_windows(targets, amounts, F.col("period"), list(tallies), fact_source=assessments)
+    load = assessments.count()
+    sums = sums_in_windows(targets, amounts, F.col("period"), list(tallies), fact_source=assessments, load=load)
 
     outsized = _with_points(assessments).where("as_credit IS NOT NULL AND as_decimal IS NULL")
     if outsized.isEmpty():

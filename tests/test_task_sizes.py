@@ -5,11 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from termwatch.features import movement
+from termwatch.features import attestation, movement
 from termwatch.operators.ordered import GROUP_ROWS_SETTING, in_order
 from termwatch.operators.sizing import TASK_ROWS_SETTING
 from termwatch.plans import features, modelling, reports, sql
-from tests.support import assert_same_rows, rows_of, run_sql, session_settings, write_tables
+from tests.support import assert_same_rows, records, rows_of, run_sql, session_settings, write_tables
 
 ROWS = 600
 
@@ -102,3 +102,11 @@ def test_jobs_on_presence_features_sort_their_ticks_in_small_tasks(spark, log_di
     with small_tasks(spark), pytest.raises(TicksSorted) as stopped:
         job(spark, log_dir)
     assert largest_share(*stopped.value.args) < 0.25
+
+
+def test_repeated_results_are_merged_in_small_tasks(spark):
+    extracts = [{"student_id": 1, "semester": n // 2, "src_file": f"{n % 2}.xlsx"} for n in range(ROWS)]
+    with small_tasks(spark):
+        results = attestation.distinct_results(records(spark, "assessments", extracts))
+    assert largest_share(results) < 0.25
+    assert sorted(row.semester for row in results.collect()) == list(range(ROWS // 2))
