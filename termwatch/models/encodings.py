@@ -116,7 +116,8 @@ def label_effects(rows: DataFrame, values: DataFrame, groups: Sequence[str], fol
 
     ``rows`` and their ``values``, each a ``value`` of a ``part``, have a ``label`` and a ``fold``. Entry ``k`` of
     the array ``effects`` leaves out the rows of fold ``k``, and so can encode those rows without giving away their
-    labels. Entry ``folds`` counts all rows. A value that every row has gets 0 throughout.
+    labels. Entry ``folds`` counts all rows. A value that every row has gets 0 throughout. ``row_count`` is the
+    number of rows that have the value.
     """
     parts = [f"FILTER (WHERE fold <> {fold})" for fold in range(folds + 1)]
     counts = ", ".join(f"struct(count(*) {part} AS rows, count_if(label = 1) {part} AS dropouts)" for part in parts)
@@ -128,4 +129,5 @@ def label_effects(rows: DataFrame, values: DataFrame, groups: Sequence[str], fol
         return (value["dropouts"] - expected) / (value["rows"] + _SHRINKAGE_ROWS)
 
     effects = F.zip_with("of_value", "of_group", effect).alias("effects")
-    return attach(of_values, of_groups, groups).select(*groups, "part", "value", effects)
+    row_count = F.col("of_value")[folds]["rows"].alias("row_count")
+    return attach(of_values, of_groups, groups).select(*groups, "part", "value", effects, row_count)

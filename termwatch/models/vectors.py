@@ -22,6 +22,7 @@ from termwatch.functions.text import distinct_token_pairs, distinct_tokens, fold
 from termwatch.models import encodings
 from termwatch.models.settings import ModelSettings
 from termwatch.operators.joins import attach, never_broadcast
+from termwatch.operators.sizing import spread
 from termwatch.session import scratch_folder
 from termwatch.sources.feature_sets import SET_NAME
 
@@ -29,14 +30,21 @@ MODEL = "model"
 ROW_KEY = ["target_id", MODEL]
 
 _FOLDER = "model_folder"
-_EFFECTS = f"{MODEL} string, part int, value string, effects array<double>"
+_EFFECTS = f"{MODEL} string, part int, value string, effects array<double>, row_count bigint"
+_VALUE_KEY = [MODEL, "part", "value"]
 _FOLDS = 5
 
+# The effects of the commonest values are broadcast, up to this many bytes. Each takes some besides its texts.
+_BROADCAST_BYTES = 24 << 20
+_ENTRY_BYTES = 160
+
 # How the effects of a text's words, and then those of its pairs of neighbouring words, fill its slots.
 _SUMMARIES = {"sum": "sum(effect)", "highest": "max(effect)", "lowest": "min(effect)"}
 _TEXT_SLOTS = {"words": _SUMMARIES | {"count": "count(value)"}, "word pairs": _SUMMARIES}
 # Effects become whole numbers of this unit, so that their sum does not depend on the order of adding.
 _EFFECT_UNIT = 1e-6
+# A word of about eight characters gives two values: itself, and its pair with the next word.
+_CHARACTERS_PER_VALUE = 4
 
 # Trees take no nulls, so a missing number is put below all others, where one split can single it out.
 _MISSING = -1e30
@@ -119,6 +127,13 @@ class Inputs:
         listed = rows.select(*kept, F.posexplode(parts).alias("part", "values"))
         return listed.select(*kept, "part", F.explode_outer("values").alias("value"))
 
+    def value_count(self, rows: DataFrame) -> int:
+        """About how many ``values`` the rows have, without listing them."""
+        lengths = (f"length(coalesce(string({quoted(name)}), ''))" for name in self.texts)
+        parts = len(self.categories) + len(self.pairs) + len(_TEXT_SLOTS) * len(self.texts)
+        per_row = " + ".join([str(parts), *(f"{length} DIV {_CHARACTERS_PER_VALUE}" for length in lengths)])
+        return rows.selectExpr(f"sum({per_row})").first()[0] or 0
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -163,7 +178,7 @@ class Encoder:
         if inputs.categories or inputs.texts:
             outcome = F.struct(F.col(settings.label).alias("label"), _own_fold().alias("fold"))
             labelled = train.where(is_labelled(settings.label)).withColumn("_outcome", outcome)
-            values = inputs.values(labelled, MODEL, "_outcome")
+            values = inputs.values(spread(labelled, inputs.value_count(labelled), *ROW_KEY), MODEL, "_outcome")
             rows, values = labelled.select(MODEL, "_outcome.*"), values.select("*", "_outcome.*")
             encodings.label_effects(rows, values, [MODEL], _FOLDS).write.parquet(path)
         return cls(train.sparkSession, path, inputs)
@@ -182,9 +197,8 @@ class Encoder:
         if not (inputs.categories or inputs.texts):
             return encoded
 
-        effects = self.spark.read.schema(_EFFECTS).parquet(self.path)
         effect = F.get("effects", _own_fold() if out_of_fold else F.lit(_FOLDS))
-        values = attach(inputs.values(rows, *ROW_KEY), effects, [MODEL, "part", "value"], "left")
+        values = self._with_effects(inputs.values(spread(rows, inputs.value_count(rows), *ROW_KEY), *ROW_KEY))
         values = values.withColumn("effect", F.coalesce((effect / _EFFECT_UNIT).cast("long"), F.lit(0)))
         first_text = len(inputs.categories) + len(inputs.pairs)
         singles = f"sort_array(collect_list(struct(part, double(effect) AS effect)) FILTER (WHERE part < {first_text}))"
@@ -197,6 +211,22 @@ class Encoder:
         whole = encoded.join(never_broadcast(summed_up), ROW_KEY)
         return whole.withColumn("slots", F.concat("slots", "_effects")).drop("_effects")
 
+    def _with_effects(self, values: DataFrame) -> DataFrame:
+        """Add each value's ``effects``, null if it is unseen. Only values too rare for the broadcast are shuffled."""
+        saved = self.spark.read.schema(_EFFECTS).parquet(self.path)
+        doublings = F.floor(F.log2(F.coalesce("row_count", F.lit(1))))
+        size = F.sum(_ENTRY_BYTES + 2 * F.octet_length(F.concat_ws("", MODEL, "value")))
+        room = _BROADCAST_BYTES
+        for rarest, needed in sorted(saved.groupBy(doublings).agg(size).collect(), reverse=True):
+            room -= needed
+            if room < 0:
+                common, rare = F.broadcast(saved.where(doublings > rarest)), saved.where(doublings <= rarest)
+                looked_up = attach(values, common, _VALUE_KEY, "left")
+                missed = looked_up.where("effects IS NULL").select(*values.columns)
+                found = attach(missed, never_broadcast(rare), _VALUE_KEY, "left")
+                return looked_up.where("effects IS NOT NULL").unionByName(found)
+        return attach(values, F.broadcast(saved), _VALUE_KEY, "left")
+
     def labelled_vectors(self, rows: DataFrame, label: str, out_of_fold: bool = False) -> DataFrame:
         """The encoded rows whose outcome is known, with that outcome as ``label``."""
         return self.encode(rows.where(is_labelled(label)), [label], out_of_fold).withColumnRenamed(label, "label")

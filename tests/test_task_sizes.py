@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwatch.features import attestation, movement
+from termwatch.models import vectors
+from termwatch.models.settings import ModelSettings
 from termwatch.operators.ordered import GROUP_ROWS_SETTING, in_order
 from termwatch.operators.sizing import TASK_ROWS_SETTING
 from termwatch.plans import features, modelling, reports, sql
@@ -110,3 +112,19 @@ def test_repeated_results_are_merged_in_small_tasks(spark):
         results = attestation.distinct_results(records(spark, "assessments", extracts))
     assert largest_share(results) < 0.25
     assert sorted(row.semester for row in results.collect()) == list(range(ROWS // 2))
+
+
+@pytest.mark.parametrize("out_of_fold", [False, True])
+def test_only_rare_values_are_shuffled_to_their_effects(spark, tmp_path, monkeypatch, capsys, out_of_fold):
+    inputs = "string(nullif(id % 3, 0)) AS level", "string(id DIV 2) AS room", "concat('a b ', id % 200) AS events"
+    rows = spark.range(ROWS).selectExpr("id AS target_id", "'m' AS model", "int(id % 6 < 2) AS is_dropout", *inputs)
+    encoder = vectors.Encoder.fit(rows.where("target_id < 500"), ModelSettings(), str(tmp_path / "encodings"))
+    expected = rows_of(encoder.encode(rows, out_of_fold=out_of_fold))
+    monkeypatch.setattr(vectors, "_BROADCAST_BYTES", 5_000)
+    with small_tasks(spark, 6 * ROWS), session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        encoded = encoder.encode(rows, out_of_fold=out_of_fold)
+        encoded.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "Union" in plan
+        assert len(expected) == ROWS
+        assert_same_rows(encoded, expected)
