@@ -42,8 +42,9 @@ def slot_borders(vectors: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("dropouts"),
         F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
     )
+    counts = materialize(counts)
     ranked = in_order(
-        materialize(counts),
+        counts,
         key,
         ["value"],
         position="values_below",
@@ -51,6 +52,7 @@ def slot_borders(vectors: DataFrame) -> DataFrame:
         sum_before={"rows_below": "rows"},
         total={"all_rows": "rows"},
         previous={"value_below": "value", "only_label_below": "only_label"},
+        load=counts.count(),
     )
     share = (F.col("rows_below") / F.col("all_rows") + F.col("values_below") / F.col("all_values")) / 2
     halfway = F.when((below + value) / 2 < value, (below + value) / 2).otherwise(below)

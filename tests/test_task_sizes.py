@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwatch.features import attestation, movement
-from termwatch.models import vectors
+from termwatch.models import binning, vectors
 from termwatch.models.settings import ModelSettings
 from termwatch.operators.ordered import GROUP_ROWS_SETTING, in_order
 from termwatch.operators.sizing import TASK_ROWS_SETTING
@@ -128,3 +128,19 @@ def test_only_rare_values_are_shuffled_to_their_effects(spark, tmp_path, monkeyp
         assert "BroadcastHashJoin" in plan and "Union" in plan
         assert len(expected) == ROWS
         assert_same_rows(encoded, expected)
+
+
+def test_slot_values_are_ranked_in_small_tasks(spark, monkeypatch):
+    slots = "transform(sequence(1, 60), slot -> double((id + slot) % 10)) AS slots"
+    rows, shares = spark.range(30).selectExpr("'m' AS model", "int(id % 2) AS label", slots), []
+    expected = rows_of(binning.slot_borders(rows))
+
+    def measured(*arguments, **options):
+        ranked = in_order(*arguments, **options)
+        shares.append(largest_share(ranked))
+        return ranked
+
+    monkeypatch.setattr(binning, "in_order", measured)
+    with small_tasks(spark):
+        assert_same_rows(binning.slot_borders(rows), expected)
+    assert max(shares) < 0.3
