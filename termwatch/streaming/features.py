@@ -14,6 +14,7 @@ from termwatch.models.train_sets import pooled
 from termwatch.models.vectors import MODEL
 from termwatch.operators.joins import attach
 from termwatch.operators.point_in_time import WINDOW, assemble_features, sums_in_windows, with_history
+from termwatch.operators.sizing import spread
 from termwatch.session import materialize
 from termwatch.sources.stored import StoredTable
 from termwatch.streaming.base import AggregateJob, StreamJob
@@ -91,13 +92,15 @@ class MovementFeatures(_FeatureJob):
         touched = materialize(arrived.select(*day, "month").distinct())
         # Naming the few months of the batch keeps the scan away from the rest of the history.
         months = [row.month for row in touched.select("month").distinct().collect()]
-        history = attach(ticks.read().where(F.col("month").isin(months)), touched.select(*day), day, "left_semi")
+        recent = ticks.read().where(F.col("month").isin(months))
+        history = spread(attach(recent, touched.select(*day), day, "left_semi"), recent.count(), *day)
         days.upsert(movement.daily_presence(history), batch_id)
 
         observed, marks = with_history(self.targets, touched), touched.withColumn("days", F.lit(1))
-        windows = sums_in_windows(observed, marks, midnight(F.col("swipe_date")), ["days"]).where("days > 0")
-        affected = materialize(attach(self.targets, windows.select(*WINDOW), WINDOW, "left_semi"))
-        features = movement.features_of_days(affected, days.read_for(touched))
+        windows = sums_in_windows(observed, marks, midnight(F.col("swipe_date")), ["days"], load=touched.count())
+        affected = materialize(attach(self.targets, windows.where("days > 0").select(*WINDOW), WINDOW, "left_semi"))
+        their_days = days.read_for(touched)
+        features = movement.features_of_days(affected, their_days, load=their_days.count())
         self.current.upsert(features.select("target_id", "cohort", *movement.FEATURES), batch_id)
 
 

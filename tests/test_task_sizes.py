@@ -10,7 +10,7 @@ from termwatch.models import binning, vectors
 from termwatch.models.settings import ModelSettings
 from termwatch.operators.ordered import GROUP_ROWS_SETTING, in_order
 from termwatch.operators.sizing import TASK_ROWS_SETTING
-from termwatch.plans import features, modelling, reports, sql
+from termwatch.plans import features, modelling, reports, sql, streams
 from tests.support import assert_same_rows, records, rows_of, run_sql, session_settings, write_tables
 
 ROWS = 600
@@ -148,3 +148,10 @@ def test_slot_values_are_ranked_in_small_tasks(spark, monkeypatch):
     with small_tasks(spark):
         assert_same_rows(binning.slot_borders(rows), expected)
     assert max(shares) < 0.3
+
+
+def test_streamed_presence_features_sort_their_ticks_in_small_tasks(spark, log_dir, sorted_shares):
+    with small_tasks(spark):
+        stored = streams.stream_movement_features(spark, log_dir)
+        assert_same_rows(stored, run_sql(log_dir, sql.statement("stream_movement_features")))
+    assert max(sorted_shares) < 0.25
