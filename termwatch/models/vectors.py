@@ -124,7 +124,8 @@ class Inputs:
         texts = (F.col(quoted(name)).cast("string") for name in self.texts)
         words = [cut(text) for text in texts for cut in (distinct_tokens, distinct_token_pairs)]
         parts = F.array(*(F.expr(f"array({value})") for value in single), *words)
-        listed = rows.select(*kept, F.posexplode(parts).alias("part", "values"))
+        # Spark compiles the parts only as a column of their own, and evaluates them once only for an outer explode.
+        listed = rows.withColumn("_parts", parts).select(*kept, F.posexplode_outer("_parts").alias("part", "values"))
         return listed.select(*kept, "part", F.explode_outer("values").alias("value"))
 
     def value_count(self, rows: DataFrame) -> int:
