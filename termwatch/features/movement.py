@@ -31,9 +31,9 @@ FEATURES = ("most_visited", "most_visited_freq", *COUNT_FEATURES, *DWELL_FEATURE
 STUDENT_DAY = ("student_id", "swipe_date")
 
 
-def join_by_pass(swipes: DataFrame, passes: DataFrame, how: str = "inner") -> DataFrame:
+def join_by_pass(swipes: DataFrame, passes: DataFrame, how: str = "inner", load: int = 0) -> DataFrame:
     """An inner or left join on ``guid`` in which no task gets all the swipes of a heavily used pass."""
-    return join_spread(swipes, passes, "guid", "swipe_id", how)
+    return join_spread(swipes, passes, "guid", "swipe_id", how, load)
 
 
 def resolve_swipes(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
@@ -64,13 +64,15 @@ def active_days(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
     return student_swipes(per_pass, identity_map).groupBy(*STUDENT_DAY).agg(swipe_count)
 
 
-def swipe_ticks(swipes: DataFrame, identity_map: DataFrame) -> DataFrame:
+def swipe_ticks(swipes: DataFrame, identity_map: DataFrame, load: int = 0) -> DataFrame:
     """Swipes added up per student, moment and building type.
 
     Of the swipes in one second only the last can have any dwell, so its id is all the order needs.
+    ``load``, about the number of swipes, sizes the tasks that match them to students and add them up.
     """
-    resolved = join_by_pass(swipes, _holders(identity_map))
-    return resolved.groupBy(*STUDENT_DAY, "swiped_at", type_code(F.col("building")).alias("type_code")).agg(
+    typed = swipes.withColumn("type_code", type_code(F.col("building")))
+    resolved = join_by_pass(typed, _holders(identity_map), "inner", load)
+    return resolved.groupBy(*STUDENT_DAY, "swiped_at", "type_code").agg(
         F.sum("copies").alias("swipe_count"), F.max("swipe_id").alias("last_swipe_id")
     )
 
@@ -138,7 +140,7 @@ def movement_features(
     sets, unless ``hostel_in_hours`` is set. Ties for the most visited type go to the first by name.
     """
     load = swipes.count()
-    ticks = spread(swipe_ticks(swipes, identity_map), load, *STUDENT_DAY)
+    ticks = spread(swipe_ticks(swipes, identity_map, load), load, *STUDENT_DAY)
     return features_of_days(targets, daily_presence(ticks), hostel_in_hours, load)
 
 
@@ -175,7 +177,7 @@ def dwell_counts(targets: DataFrame, swipes: DataFrame, identity_map: DataFrame)
     that hold the day. A night is weighted by those that hold the morning after it too. All other swipes dwell 0.
     """
     load = swipes.count()
-    ticks = spread(swipe_ticks(swipes, identity_map), load, *STUDENT_DAY)
+    ticks = spread(swipe_ticks(swipes, identity_map, load), load, *STUDENT_DAY)
     ticks = materialize(_with_dwell(ticks).drop("last_swipe_id"))
     by_time = Window.partitionBy("student_id").orderBy(F.asc_nulls_last("first_at"))
     days = ticks.where("opens_day").select(*STUDENT_DAY, F.col("swiped_at").alias("first_at"))

@@ -12,25 +12,29 @@ from pyspark.sql import functions as F
 
 from termwatch.operators.joins import attach
 from termwatch.operators.ordered import max_group_rows
+from termwatch.operators.sizing import spread
 from termwatch.session import unless_empty
 
 # Slices reach their tasks by a hash, so they are small enough for several to meet in one.
 _SLICES_PER_TASK = 16
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, key: str, deal_by: str, how: str = "inner") -> DataFrame:
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, key: str, deal_by: str, how: str = "inner", load: int = 0
+) -> DataFrame:
     """An inner or left join on ``key`` that spreads the ``rows`` of a hot key, null included, over many tasks.
 
-    ``deal_by`` is a column that tells the rows of one key apart, such as their id.
+    ``deal_by`` is a column that tells the rows of one key apart, such as their id. Given ``load``, about the number
+    of all rows, the keys are shared among tasks by rows and not by bytes.
     """
     limit = max_group_rows(rows.sparkSession)
     large = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
     hot = unless_empty(large.select(key, F.ceil(F.col("_rows") * _SLICES_PER_TASK / limit).alias("_slice")))
     if hot is None:
-        return rows.join(lookup, key, how)
+        return spread(rows, load, key).join(lookup, key, how)
     slices = F.coalesce("_slice", F.lit(1))
     own_slice, every_slice = F.pmod(F.xxhash64(deal_by), slices), F.explode(F.sequence(F.lit(0), slices - 1))
     dealt = attach(rows, F.broadcast(hot), [key], "left").withColumn("_slice", own_slice)
     copied = attach(lookup, F.broadcast(hot), [key], "left").withColumn("_slice", every_slice)
     # A task holds only its share of the lookup, and the rows pass through it unsorted.
-    return dealt.join(copied.hint("shuffle_hash"), [key, "_slice"], how).drop("_slice")
+    return spread(dealt, load, key, "_slice").join(copied.hint("shuffle_hash"), [key, "_slice"], how).drop("_slice")
