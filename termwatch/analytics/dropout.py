@@ -13,6 +13,7 @@ from termwatch.functions.dates import periods_between, since_1900
 from termwatch.functions.labels import count_dropouts, is_labelled
 from termwatch.operators.joins import attach, stack
 from termwatch.operators.ranking import medians
+from termwatch.operators.reshape import one_row_each
 from termwatch.session import small_table
 from termwatch.vocabulary import LABEL, YES
 
@@ -126,10 +127,17 @@ def label_correlations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def feature_deciles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Estimated deciles of every numeric feature per cohort; each border is a value that occurs."""
-    values = numeric_values(tables, "cohort").where(F.col("value").isNotNull())
+
+    # Features are summarised as columns. With many cohorts Spark sorts the input, which would be a row per value.
+    def summarise(family: str, table: DataFrame) -> DataFrame:
+        names = FAMILIES[family].numeric_features
+        counts = (F.count(name).alias(f"{name}_count") for name in names)
+        deciles = (F.percentile_approx(F.col(name).cast("double"), DECILES, _DECILE_ACCURACY) for name in names)
+        per_cohort = table.groupBy("cohort").agg(*counts, *(each.alias(name) for name, each in zip(names, deciles)))
+        listed = one_row_each({name: [f"{name}_count", name] for name in names}, "feature", "value_count", "borders")
+        return per_cohort.select(F.lit(family).alias("family"), "cohort", listed)
+
     keys = ["family", "cohort", "feature"]
-    summaries = values.groupBy(*keys).agg(
-        F.count("*").alias("value_count"), F.percentile_approx("value", DECILES, _DECILE_ACCURACY).alias("borders")
-    )
+    summaries = stack(summarise(family, table) for family, table in tables.items())
     borders = summaries.select("*", F.posexplode("borders").alias("index", "border"))
     return borders.select(*keys, (F.col("index") + 1).alias("decile"), "value_count", "border")
