@@ -199,7 +199,8 @@ class Encoder:
             return encoded
 
         effect = F.get("effects", _own_fold() if out_of_fold else F.lit(_FOLDS))
-        values = self._with_effects(inputs.values(spread(rows, inputs.value_count(rows), *ROW_KEY), *ROW_KEY))
+        load = inputs.value_count(rows)
+        values = self._with_effects(inputs.values(spread(rows, load, *ROW_KEY), *ROW_KEY), load)
         values = values.withColumn("effect", F.coalesce((effect / _EFFECT_UNIT).cast("long"), F.lit(0)))
         first_text = len(inputs.categories) + len(inputs.pairs)
         singles = f"sort_array(collect_list(struct(part, double(effect) AS effect)) FILTER (WHERE part < {first_text}))"
@@ -212,8 +213,11 @@ class Encoder:
         whole = encoded.join(never_broadcast(summed_up), ROW_KEY)
         return whole.withColumn("slots", F.concat("slots", "_effects")).drop("_effects")
 
-    def _with_effects(self, values: DataFrame) -> DataFrame:
-        """Add each value's ``effects``, null if it is unseen. Only values too rare for the broadcast are shuffled."""
+    def _with_effects(self, values: DataFrame, load: int) -> DataFrame:
+        """Add each value's ``effects``, null if it is unseen. Only values too rare for the broadcast are shuffled.
+
+        Those then return to the tasks that their rows were spread over for this ``load``.
+        """
         saved = self.spark.read.schema(_EFFECTS).parquet(self.path)
         doublings = F.floor(F.log2(F.coalesce("row_count", F.lit(1))))
         size = F.sum(_ENTRY_BYTES + 2 * F.octet_length(F.concat_ws("", MODEL, "value")))
@@ -225,7 +229,7 @@ class Encoder:
                 looked_up = attach(values, common, _VALUE_KEY, "left")
                 missed = looked_up.where("effects IS NULL").select(*values.columns)
                 found = attach(missed, never_broadcast(rare), _VALUE_KEY, "left")
-                return looked_up.where("effects IS NOT NULL").unionByName(found)
+                return looked_up.where("effects IS NOT NULL").unionByName(spread(found, load, *ROW_KEY))
         return attach(values, F.broadcast(saved), _VALUE_KEY, "left")
 
     def labelled_vectors(self, rows: DataFrame, label: str, out_of_fold: bool = False) -> DataFrame:
