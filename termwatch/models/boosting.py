@@ -33,55 +33,55 @@ from termwatch.models.train_sets import (
 from termwatch.models.trees import Trees
 from termwatch.models.vectors import MODEL, Encoder
 from termwatch.operators.joins import attach, stack
-from termwatch.session import materialize, materialize_parts, scratch_scope, small_table, together
+from termwatch.session import materialize, materialize_parts, scratch_scope, small_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Encoded train sets, on which any number of tree settings can be tried."""
+    """Encoded train sets, on which any number of tree settings can be tried.
+
+    A training curve describes the saved model, so it needs the rows ``as_scored``, with the effects of all folds.
+    """
 
     encoder: Encoder
     vectors: DataFrame
     sets: DataFrame
-    rows: DataFrame
+    as_scored: DataFrame | None = None
 
     @classmethod
-    def prepare(cls, train: DataFrame, settings: ModelSettings, encodings_path: str) -> TrainingData:
+    def prepare(
+        cls, train: DataFrame, settings: ModelSettings, encodings_path: str, with_curves: bool = False
+    ) -> TrainingData:
         """Fit and save the encodings of the sets that hold both labels, and encode their labelled rows."""
         if settings.label not in train.columns:
             train = train.withColumn(settings.label, F.lit(None).cast("int"))
         sets = materialize(count_train_sets(train, settings.label))
         usable = attach(train, sets.where(HAS_BOTH_CLASSES).select(MODEL), [MODEL], "left_semi")
         encoder = Encoder.fit(usable, settings, encodings_path)
-        vectors = materialize(encoder.labelled_vectors(usable, settings.label, out_of_fold=True))
-        return cls(encoder, vectors, sets, usable)
+        if with_curves:
+            vectors, as_scored = encoder.labelled_both_ways(usable, settings.label)
+            return cls(encoder, vectors, sets, as_scored)
+        return cls(encoder, materialize(encoder.labelled_vectors(usable, settings.label, out_of_fold=True)), sets)
 
-    def fit(
-        self, settings: ModelSettings, folder: str, with_curves: bool = False, resume_from: Sequence[str] = ()
-    ) -> ModelSet:
-        """Fit and save every model in the new ``folder``. One failed fit does not stop the others.
+    def fit(self, settings: ModelSettings, folder: str, resume_from: Sequence[str] = ()) -> ModelSet:
+        """Fit and save every model in the new ``folder``, and its curve if prepared. A failed fit stops no other.
 
         A group goes on where one of the runs in ``resume_from`` stopped, if that had the same rows and settings.
         """
         spark = self.encoder.spark
         models = ModelSet(spark, folder, self.encoder, settings.group_size)
         snapshots = Snapshots(spark, folder, resume_from)
-        # A curve describes the saved model, so its rows are encoded as they are for scoring.
-        as_scored = [self.encoder.labelled_vectors(self.rows, settings.label)] if with_curves else []
+        as_scored = [] if self.as_scored is None else [self.as_scored]
 
         def fit_group(group: Sequence[TrainSet], vectors: DataFrame, for_curves: DataFrame | None = None) -> DataFrame:
             with scratch_scope(spark):
-                fits, for_curves = together(
-                    spark,
-                    lambda: self._fit_or_halve(group, vectors, settings, snapshots),
-                    lambda: materialize(for_curves) if with_curves else None,
-                )
+                fits = self._fit_or_halve(group, vectors, settings, snapshots)
                 trees = {each.name: own for each, own in fits if own}
                 with closing(Ensembles(spark, trees)) as ensembles:
                     models.add_trees(ensembles.table())
-                    if with_curves:
+                    if for_curves is not None:
                         models.add_curves(ensembles.curves(_rows_of(for_curves, trees), balanced=True))
             for each, _ in fits:
                 log.info("model %r: %s (%s)", each.name, each.status, each.reason or f"{each.rounds} rounds")
@@ -133,5 +133,5 @@ def fit_models(train: DataFrame, settings: ModelSettings, path: str, with_curves
     taken up again as far as it had saved them.
     """
     folder = new_run(train.sparkSession, path)
-    training = TrainingData.prepare(train, settings, f"{folder}/encodings")
-    return training.fit(settings, folder, with_curves, stopped_runs(train.sparkSession, folder))
+    training = TrainingData.prepare(train, settings, f"{folder}/encodings", with_curves)
+    return training.fit(settings, folder, stopped_runs(train.sparkSession, folder))

@@ -6,7 +6,7 @@ Rows carry the name of their model in the column ``model``, so one pass serves a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from termwatch.models import encodings
 from termwatch.models.settings import ModelSettings
 from termwatch.operators.joins import attach, never_broadcast
 from termwatch.operators.sizing import spread
-from termwatch.session import scratch_folder
+from termwatch.session import materialize, scratch_folder
 from termwatch.sources.feature_sets import SET_NAME
 
 MODEL = "model"
@@ -39,7 +39,7 @@ _BROADCAST_BYTES = 24 << 20
 _ENTRY_BYTES = 160
 
 # How the effects of a text's words, and then those of its pairs of neighbouring words, fill its slots.
-_SUMMARIES = {"sum": "sum(effect)", "highest": "max(effect)", "lowest": "min(effect)"}
+_SUMMARIES = {"sum": "sum({effect})", "highest": "max({effect})", "lowest": "min({effect})"}
 _TEXT_SLOTS = {"words": _SUMMARIES | {"count": "count(value)"}, "word pairs": _SUMMARIES}
 # Effects become whole numbers of this unit, so that their sum does not depend on the order of adding.
 _EFFECT_UNIT = 1e-6
@@ -189,29 +189,38 @@ class Encoder:
 
         An input that the rows lack counts as null, and so does text where a number is expected.
         """
+        return self._encode(rows, kept, {"slots": _own_fold() if out_of_fold else F.lit(_FOLDS)})
+
+    def _encode(self, rows: DataFrame, kept: Sequence[str], left_out: Mapping[str, Column]) -> DataFrame:
+        """An array of the inputs for each name in ``left_out``, with the effects that leave out the fold it gives."""
         inputs = self.inputs
         if lacking := [name for name in inputs.columns if name not in rows.columns]:
             rows = rows.withColumns(dict.fromkeys(lacking, F.lit(None)))
         numbers = _array(f"try_cast({quoted(name)} AS double)" for name in inputs.numbers)
         finite = f"transform({numbers}, x -> least(greatest(nanvl(x, NULL), {_MISSING}), {-_MISSING}))"
-        encoded = rows.selectExpr(*ROW_KEY, *map(quoted, kept), f"{finite} AS slots")
+        encoded = rows.selectExpr(*ROW_KEY, *map(quoted, kept), *(f"{finite} AS {name}" for name in left_out))
         if not (inputs.categories or inputs.texts):
             return encoded
 
-        effect = F.get("effects", _own_fold() if out_of_fold else F.lit(_FOLDS))
         load = inputs.value_count(rows)
         values = self._with_effects(inputs.values(spread(rows, load, *ROW_KEY), *ROW_KEY), load)
-        values = values.withColumn("effect", F.coalesce((effect / _EFFECT_UNIT).cast("long"), F.lit(0)))
+        effects = {
+            f"_{name}_effect": F.coalesce((F.get("effects", fold) / _EFFECT_UNIT).cast("long"), F.lit(0))
+            for name, fold in left_out.items()
+        }
         first_text = len(inputs.categories) + len(inputs.pairs)
-        singles = f"sort_array(collect_list(struct(part, double(effect) AS effect)) FILTER (WHERE part < {first_text}))"
+        fields = ", ".join(f"double({effect}) AS {effect}" for effect in effects)
+        singles = f"sort_array(collect_list(struct(part, {fields})) FILTER (WHERE part < {first_text}))"
         summaries = _array(
             f"{summary} FILTER (WHERE part = {part})"
             for part, slots in enumerate([*_TEXT_SLOTS.values()] * len(inputs.texts), first_text)
             for summary in slots.values()
         )
-        summed_up = values.groupBy(*ROW_KEY).agg(F.expr(f"concat(({singles}).effect, {summaries})").alias("_effects"))
+        arrays = (f"concat(({singles}).{effect}, {summaries.format(effect=effect)}) AS {effect}" for effect in effects)
+        summed_up = values.withColumns(effects).groupBy(*ROW_KEY).agg(*map(F.expr, arrays))
         whole = encoded.join(never_broadcast(summed_up), ROW_KEY)
-        return whole.withColumn("slots", F.concat("slots", "_effects")).drop("_effects")
+        joined = {name: F.concat(name, effect) for name, effect in zip(left_out, effects)}
+        return whole.withColumns(joined).drop(*effects)
 
     def _with_effects(self, values: DataFrame, load: int) -> DataFrame:
         """Add each value's ``effects``, null if it is unseen. Only values too rare for the broadcast are shuffled.
@@ -236,6 +245,13 @@ class Encoder:
         """The encoded rows whose outcome is known, with that outcome as ``label``."""
         return self.encode(rows.where(is_labelled(label)), [label], out_of_fold).withColumnRenamed(label, "label")
 
+    def labelled_both_ways(self, rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        """The ``labelled_vectors`` out of fold and as for scoring, computed from one listing of the rows' values."""
+        left_out = {"slots": _own_fold(), "_scored": F.lit(_FOLDS)}
+        encoded = self._encode(rows.where(is_labelled(label)), [label], left_out)
+        both = materialize(encoded.withColumnRenamed(label, "label"))
+        return both.drop("_scored"), both.drop("slots").withColumnRenamed("_scored", "slots")
+
 
 def _own_fold() -> Column:
     return F.pmod(F.xxhash64(F.lit("fold"), "target_id"), F.lit(_FOLDS)).cast("int")

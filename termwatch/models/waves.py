@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 
 from termwatch.models.settings import ModelSettings
-from termwatch.models.trees import at_nodes, nodes_reached
+from termwatch.models.trees import nodes_reached
 
 BINS = 32
 
@@ -56,7 +56,9 @@ class Pass:
         for first in range(0, self.finished_trees, _TREES_AT_ONCE):
             some = model, slice(first, min(first + _TREES_AT_ONCE, self.finished_trees))
             nodes = nodes_reached(self.slots[some], self.borders[some], bins)
-            margins += at_nodes(self.leaves[some], nodes).sum(axis=0, dtype=float)
+            # Tree by tree, so that the values looked up stay in the processor's cache.
+            for leaves, reached in zip(self.leaves[some].astype(float), nodes):
+                margins += leaves.take(reached)
         return margins
 
     def sums(self, model: int, bins: np.ndarray, labels: np.ndarray, saved: np.ndarray) -> list[np.ndarray]:
@@ -69,6 +71,8 @@ class Pass:
             nodes = nodes_reached(self.slots[model, trees, :level], self.borders[model, trees, :level], bins)
             if level == self.settings.depth:
                 sums.append(_leaf_sums(nodes.astype(np.intp), 2**level, amounts))
+            elif level == 0:
+                sums.append(_root_histograms(bins, self._draw(model, level)[0], amounts))
             else:
                 sums.append(_histograms(bins[self._draw(model, level)[0]], nodes, 2**level, amounts))
         return sums
@@ -131,6 +135,13 @@ def _histograms(bins: np.ndarray, nodes: np.ndarray, node_count: int, amounts: n
     return sums.view(float).reshape(trees, inputs, node_count, BINS, 2).transpose(0, 4, 3, 2, 1).ravel()
 
 
+def _root_histograms(bins: np.ndarray, inputs: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """The ``_histograms`` of trees without a split. They share their one node, so each input is added up once."""
+    drawn, places = np.unique(inputs, return_inverse=True)
+    sums = _histograms(bins[drawn][None], np.zeros_like(bins[:1]), 1, amounts).reshape(2, BINS, -1)
+    return sums[..., places.reshape(inputs.shape)].transpose(2, 0, 1, 3).ravel()
+
+
 def _leaf_sums(leaves: np.ndarray, size: int, amounts: np.ndarray) -> np.ndarray:
     """Both amounts by tree and leaf, and then the weights by the leaves of every two trees."""
     own = [np.bincount(reached, amount, size) for amount in amounts for reached in leaves]
